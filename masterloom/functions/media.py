@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # From thumbnail to large image: the size folder, and the size suffix before the extension.
 IMAGE_REWRITES = (
     ("/small/", "/large/"),
-    (r"([-_])sm(\.[A-Za-z0-9]+)\z", "$1lrg$2"),
+    (r"sm(?<=[-_]sm)(?=\.[A-Za-z0-9]+\z)", "lrg"),
 )
 
 

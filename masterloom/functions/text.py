@@ -1,6 +1,8 @@
 """Descriptions and search keywords."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,14 +10,21 @@ from pyspark.sql import functions as F
 # Superscript tags and the trademark entity that the shop puts into titles.
 TITLE_MARKUP = r"<sup[^>]*>|</sup>/?|&reg;"
 
-# Any run of white space or no-break spaces, except a lone space, which needs no rewriting.
-IRREGULAR_BLANKS = r"[\s\xA0]{2,}|[\t-\r\xA0]"
+# ASCII white space other than the space itself, and the no-break space.
+ODD_BLANKS = "\t\n\v\f\r\xa0"
 
 
-def strip_title_markup(title: Column | str) -> Column:
+def contains_any(text: Column, *fragments: str) -> Column:
+    """A byte search that spares most rows a regular expression, which costs ten times as much."""
+    return reduce(or_, (text.contains(fragment) for fragment in fragments))
+
+
+def strip_title_markup(title: Column) -> Column:
     """Replace markup by spaces, keeping the text between tags, and tidy the spaces."""
     unmarked = F.regexp_replace(title, TITLE_MARKUP, " ")
-    return F.trim(F.regexp_replace(unmarked, IRREGULAR_BLANKS, " "))
+    tidied = F.regexp_replace(unmarked, f"[ {ODD_BLANKS}]+", " ")
+    is_untidy = contains_any(title, "<", "&", "  ", *ODD_BLANKS)
+    return F.trim(F.when(is_untidy, tidied).otherwise(title))
 
 
 def description(title: Column, max_len: int | None = None) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from masterloom.functions.text import empty_to_null
+from masterloom.functions.text import contains_any, empty_to_null
 
 # Sales units and their UN/ECE codes, then the second name some customers use for a code.
 ORDER_UNITS = {"EACH": "C62", "METER": "MTR"}
@@ -45,17 +45,22 @@ def unit_alias(unit: Column, mapping: Mapping[str, str] = UNIT_ALIASES) -> Colum
 def content_unit(title: Column, unit: Column) -> Column:
     """A pair if the title names one, else a pack if it names one, else the order unit."""
     return (
-        F.when(title.rlike(PAIR), PAIR_UNIT)
+        F.when(~_may_name_pack_or_pair(title), unit)
+        .when(title.rlike(PAIR), PAIR_UNIT)
         .when(title.rlike(PACK_OF_N) | title.rlike(N_PACK), PACK_UNIT)
         .otherwise(unit)
     )
 
 
-def pack_quantity(title: Column | str, default: int = 1) -> Column:
+def pack_quantity(title: Column, default: int = 1) -> Column:
     """The pack size in "Pack of 25", else in "25 Pack"; a size beyond an integer is skipped."""
     # A failing cast costs an exception per row, so titles without a match never reach it.
     sizes = [
         empty_to_null(F.regexp_extract(title, pattern, 1)).try_cast("int")
         for pattern in (PACK_OF_N, N_PACK)
     ]
-    return F.coalesce(*sizes, F.lit(default))
+    return F.coalesce(F.when(_may_name_pack_or_pair(title), F.coalesce(*sizes)), F.lit(default))
+
+
+def _may_name_pack_or_pair(title: Column) -> Column:
+    return contains_any(title, "Pa", "pa", "PA", "pA")

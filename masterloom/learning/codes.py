@@ -86,6 +86,7 @@ def suspect_trade_codes(coded: DataFrame, min_confidence: float = 0.8) -> DataFr
     confident = rules.where(F.col("confidence") >= min_confidence)
     suspects = apply_rules(examples, confident, "src_row", by).where("predicted <> code")
     doubts = suspects.withColumn("plausibility", 1 - F.col("confidence"))
-    return number_rows(doubts, ["code_kind"], ["plausibility", "src_row"], "review_rank").selectExpr(
+    ranked = number_rows(doubts, ["code_kind"], ["plausibility", "src_row"], "review_rank")
+    return ranked.selectExpr(
         "code_kind", "review_rank", "partnum", "given_code", "predicted expected_code", "confidence"
     )

@@ -38,10 +38,11 @@ def learn_expected_prices(articles: DataFrame) -> Learned:
             "level2",
             "level3",
             F.regexp_extract_all(F.lower("title"), F.lit(TOKEN), 0).alias("tokens"),
-            F.log(F.greatest(pack_quantity("title"), F.lit(1))).alias("log_pack"),
+            F.log(F.greatest(pack_quantity(F.col("title")), F.lit(1))).alias("log_pack"),
         )
     ).rows
-    predictions = stage(_predict(examples).select("partnum", "subset", "price", "expected_price")).rows
+    predicted = _predict(examples).select("partnum", "subset", "price", "expected_price")
+    predictions = stage(predicted).rows
     error = F.abs(F.log("expected_price") - F.log("price"))
     quality = predictions.where(in_subset(HOLDOUT)).agg(
         F.count("*").alias("held_out"), F.percentile_approx(error, 0.5).alias("median_log_error")

@@ -25,7 +25,7 @@ MEDIA_DESCRIPTORS = {
 def add_descriptions(df: DataFrame, rules: MasterRules = MasterRules()) -> DataFrame:
     """Add the title without markup as the long description, and its start as the short one."""
     short = description(F.col("description_long"), rules.short_description_length)
-    cleaned = df.withColumn("description_long", strip_title_markup("ptitle"))
+    cleaned = df.withColumn("description_long", strip_title_markup(F.col("ptitle")))
     return cleaned.withColumn("description_short", short)
 
 

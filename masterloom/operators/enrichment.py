@@ -35,10 +35,10 @@ def first_seen_ids(
 
 
 def attach_group_id(
-    articles: DataFrame, groups: DataFrame, key: str = "level2", by: Sequence[str] = ()
+    articles: DataFrame, groups: DataFrame | Measured, key: str = "level2", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the ``catalog_group_id`` that :func:`first_seen_ids` gave the article's category."""
-    return attach(articles, groups.select(*by, key, "catalog_group_id"), [*by, key])
+    """Add the number that :func:`first_seen_ids` gave the article's category, null included."""
+    return attach(articles, groups, [*by, key])
 
 
 def attach_keywords(

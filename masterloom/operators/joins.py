@@ -47,7 +47,7 @@ def salted_join(
     """Shuffle join that deals each hot key over as many tasks as its share of the rows needs.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a task that
-    is run again sends every row to the same place.
+    is run again sends every row to the same place. Exact copies share a salt: drop them first.
     """
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 

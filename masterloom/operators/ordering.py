@@ -115,7 +115,7 @@ def _with_other_slices(
     """Summarise a group per slice, and hand each slice the ``context`` drawn from the summaries.
 
     Only a slice's first and last group can continue elsewhere, which bounds the broadcast at
-    two rows per slice. All other groups get nulls.
+    two rows per slice. All other groups get nulls, as do all groups of a lone slice.
     """
     on_border = sliced
     if by:
@@ -125,4 +125,6 @@ def _with_other_slices(
         on_border = join_null_safe(sliced, border_groups, by, "semi")
     summaries = on_border.groupBy(*by, SLICE).agg(*(c.alias(n) for n, c in summary.items()))
     handed = summaries.withColumns(dict(context)).drop(*summary)
+    if sliced.rdd.getNumPartitions() <= 1:
+        handed = handed.limit(0)
     return join_null_safe(sliced, F.broadcast(handed), [*by, SLICE])

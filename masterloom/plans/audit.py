@@ -161,7 +161,8 @@ def readings_since(readings: DataFrame, run_date: date, currency: str) -> DataFr
 
 def price_list(articles: DataFrame, by: Sequence[str] = ()) -> Measured:
     """Store the prices that readings are judged by. An article without a number has no page."""
-    return stage(articles.dropna(subset="partnum").selectExpr(*by, "partnum", "price", "true listed"))
+    numbered = articles.dropna(subset="partnum")
+    return stage(numbered.selectExpr(*by, "partnum", "price", "true AS listed"))
 
 
 def judge_readings(
@@ -189,10 +190,9 @@ def mismatch_episodes(
     """
     recent = readings_since(readings, run_date, rules.currency).dropna(subset="observed_price")
     judged = (
-        judge_readings(recent, price_list(articles), rules.tolerance)
+        judge_readings(recent.distinct(), price_list(articles), rules.tolerance)
         .where(F.col("status").isin(MATCH, MISMATCH))
         .select("partnum", "observed_at", "reading_id", _failed().alias("wrong"))
-        .distinct()
     )
     wrong, seen = F.col("wrong"), F.col("observed_at")
     right = (~wrong).cast("long")

@@ -13,7 +13,8 @@ from masterloom.plans.deliveries import label_deliveries
 from masterloom.plans.master import build_master
 from masterloom.sinks.ledger import append_run_ledger, read_ledger
 from masterloom.sinks.versions import VERSION_KEYS, Version, VersionStore, version_location
-from masterloom.sources.crosswalk import Crosswalk
+from masterloom.sources.crosswalk import Crosswalk, load_crosswalk
+from masterloom.sources.tables import Tables
 from masterloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,12 @@ class Backfill:
     store: VersionStore
     rules: MasterRules = MasterRules()
 
+    @classmethod
+    def of(cls, tables: Tables, root: str, rules: MasterRules = MasterRules()) -> "Backfill":
+        """A backfill into ``root`` with the register, items and crosswalk of a table folder."""
+        store = VersionStore(tables.spark, root)
+        return cls(tables.deliveries, tables.items, load_crosswalk(tables.crosswalk), store, rules)
+
     def run(self, history: DataFrame, installments: int = 1) -> None:
         """Publish and log everything that ``history`` calls for."""
         for step in self.steps(history, installments):

@@ -22,11 +22,9 @@ def buyer_versions(
     Titles are parsed once per article, which is then repeated in place for each buyer.
     """
     names = checkpoint(buyer_units)
-    buyers = checkpoint(number_rows(names.rows.select("buyer").distinct(), [], ["buyer"], "copy"))
     units = add_units(add_descriptions(articles, rules), rules)
-    copy = F.explode(F.sequence(F.lit(1), F.lit(buyers.count).cast("bigint"))).alias("copy")
-    copies = units.select("partnum", *UNIT_COLUMNS, "pack_quantity", "price", copy)
-    versions = attach(copies, buyers, ["copy"], "inner")
+    listed = units.select("partnum", *UNIT_COLUMNS, "pack_quantity", "price")
+    versions = _for_each_buyer(listed, names.rows)
     for unit in UNIT_COLUMNS:
         lookup = replace(names, rows=names.rows.withColumnRenamed("unit_code", unit))
         named = attach(versions, lookup, ["buyer", unit])
@@ -45,3 +43,21 @@ def publish_buyer_versions(versions: DataFrame, root: str) -> DataFrame:
         .parquet(folder, mode="overwrite")
     )
     return versions.sparkSession.read.schema(versions.schema).parquet(folder).drop("recipient")
+
+
+def vocabulary_gaps(
+    articles: DataFrame, buyer_units: DataFrame, rules: MasterRules = MasterRules()
+) -> DataFrame:
+    """The unit codes in use that a buyer has no name for, with the number of articles affected."""
+    units = add_units(add_descriptions(articles, rules), rules)
+    codes = units.select(F.explode(F.array_distinct(F.array(*UNIT_COLUMNS))).alias("unit_code"))
+    in_use = codes.dropna().groupBy("unit_code").agg(F.count("*").alias("articles"))
+    named = buyer_units.dropna(subset="unit_name")
+    return _for_each_buyer(in_use, buyer_units).join(named, ["buyer", "unit_code"], "anti")
+
+
+def _for_each_buyer(rows: DataFrame, buyer_units: DataFrame) -> DataFrame:
+    """Repeat each row where it lies, once per ``buyer``."""
+    buyers = checkpoint(number_rows(buyer_units.select("buyer").distinct(), [], ["buyer"], "copy"))
+    copies = rows.withColumn("copy", F.expr(f"explode(sequence(1L, {buyers.count}))"))
+    return attach(copies, buyers, ["copy"], "inner").drop("copy")

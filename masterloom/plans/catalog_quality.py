@@ -38,7 +38,8 @@ def import_checks() -> dict[str, Column]:
 def validate_master(master: DataFrame) -> DataFrame:
     """One row per article and check that it fails."""
     faults = F.array(*(F.when(failed, name) for name, failed in import_checks().items()))
-    checks = master.select("supplier_aid", F.explode(faults).alias("check_name"), "catalog_group_id")
+    check_name = F.explode(faults).alias("check_name")
+    checks = master.select("supplier_aid", check_name, "catalog_group_id")
     return checks.dropna(subset="check_name")
 
 
@@ -51,10 +52,11 @@ def dropped_rows(catalog: DataFrame) -> DataFrame:
         .otherwise("duplicate")
     )
     rows = catalog.select("src_row", "partnum", reason.alias("reason"), "volumeprice")
+    same_price = F.col("volumeprice").eqNullSafe(F.col("kept_price"))
     return (
         attach(rows, kept, ["partnum"])
         .where("NOT src_row <=> kept_src_row")
-        .selectExpr("*", "reason = 'duplicate' AND NOT volumeprice <=> kept_price AS price_conflict")
+        .withColumn("price_conflict", (F.col("reason") == "duplicate") & ~same_price)
         .drop("volumeprice", "kept_price")
     )
 
@@ -116,13 +118,14 @@ def image_manifest(articles: DataFrame, rules: MasterRules = MasterRules()) -> D
 def source_coverage(catalog: DataFrame, item_master: DataFrame, readings: DataFrame) -> DataFrame:
     """For every article number: how often each source names it. One aggregation, no join."""
     is_offer = in_price_tier() & ~has_zero_price()
-    in_catalog = catalog.select("partnum", F.lit("catalog").alias("source"), is_offer.alias("offer"))
+    in_catalog = catalog.select("partnum", F.lit("catalog"), is_offer)
     in_items = item_master.selectExpr("item_number", "'items'", "false")
     in_shop = readings.select("partnum", "reading_id").distinct()
     source = F.col("source")
     return (
         in_catalog.union(in_items)
         .union(in_shop.selectExpr("partnum", "'shop'", "false"))
+        .toDF("partnum", "source", "offer")
         .where(F.col("partnum").isNotNull())
         .groupBy("partnum")
         .agg(

@@ -15,7 +15,7 @@ def profile_targets(crosswalk: Crosswalk) -> DataFrame:
     """The crosswalk, with how many of each code's later versions are missing or malformed."""
     targets = [F.col(version) for version in ECLASS_TARGETS]
     malformed = [code.isNotNull() & ~is_eight_digits(code) for code in targets]
-    return crosswalk.codes.withColumns(
+    return crosswalk.codes.rows.withColumns(
         {
             "missing_targets": sum(code.isNull().cast("int") for code in targets),
             "malformed_targets": sum(flag.cast("int") for flag in malformed),
@@ -26,7 +26,7 @@ def profile_targets(crosswalk: Crosswalk) -> DataFrame:
 def crosswalk_gaps(articles: DataFrame, crosswalk: Crosswalk) -> DataFrame:
     """The codes in use that some later version has no code for, and the articles affected."""
     joined = _codes_in_use(articles).join(
-        crosswalk.codes, F.col("eclass") == F.col(ECLASS_SOURCE), "left"
+        crosswalk.codes.rows, F.col("eclass") == F.col(ECLASS_SOURCE), "left"
     )
     reason = F.when(F.col(ECLASS_SOURCE).isNull(), "unknown_code").otherwise("no_target")
     return (
@@ -64,7 +64,7 @@ def _codes_in_use(articles: DataFrame) -> DataFrame:
 
 def _with_article_counts(articles: DataFrame, crosswalk: Crosswalk) -> DataFrame:
     counts = _codes_in_use(articles).selectExpr(f"eclass AS {ECLASS_SOURCE}", "articles")
-    return crosswalk.codes.join(counts, ECLASS_SOURCE, "left").fillna({"articles": 0})
+    return crosswalk.codes.rows.join(counts, ECLASS_SOURCE, "left").fillna({"articles": 0})
 
 
 def _by_target(df: DataFrame) -> DataFrame:

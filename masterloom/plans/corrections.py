@@ -45,7 +45,7 @@ class CorrectedPrices:
                 "corrected_by": F.col("reading_id"),
             }
         )
-        self.table.merge(corrections)
+        self.table.merge(corrections, unique=True)
 
     def read(self) -> DataFrame:
         """Every article with its price; ``corrected_at`` is null if that is the catalog's."""

@@ -9,11 +9,11 @@ from masterloom.plans.deliveries import RUN_ORDER
 from masterloom.plans.history import articles_of
 from masterloom.schemas import Schema
 from masterloom.sinks.merge_table import MergeTable
-from masterloom.workspace import checkpoint
+from masterloom.workspace import checkpoint, stage
 
 RECENCY = "struct<run_at: timestamp_ntz, delivery_id: bigint>"
 KEYS = ("currency", "partnum")
-LISTING = ("price", "ptitle", "level2", "last_period")
+OFFER = ("price", "ptitle", "level2")
 
 PRICES: Schema = {
     "currency": "string",
@@ -40,37 +40,35 @@ class CurrentPrices:
         )
 
     def merge_by_period(self, labels: DataFrame, history: DataFrame) -> None:
-        """Merge the current deliveries among ``labels``, one batch per period."""
-        labels = checkpoint(labels).rows
-        versions = current_versions(labels)
-        for period in sorted({version.period for version in versions}):
-            ids = [version.delivery_id for version in versions if version.period == period]
-            in_period = F.col("delivery_id").isin(ids)
-            self.merge(labels.where(in_period), history.where(in_period))
+        """Merge the current deliveries, one batch per period, from a single scan of their rows."""
+        versions = checkpoint(labels.where("is_current"))
+        articles = articles_of(versions, history).select(*KEYS, *OFFER, *RUN_ORDER, "period")
+        by_period = stage(articles, partition_by=["period"]).rows
+        for period in sorted({version.period for version in current_versions(versions.rows)}):
+            in_period = F.col("period") == period
+            self.merge(versions.rows.where(in_period), by_period.where(in_period))
 
-    def merge(self, labels: DataFrame, history: DataFrame) -> None:
-        """Merge these labelled deliveries as one batch."""
-        versions = labels.select(
-            "delivery_id",
-            "currency",
-            F.col("period").alias("first_period"),
-            F.col("period").alias("last_period"),
-            F.struct(*RUN_ORDER).alias("recency"),
-        )
-        self.prices.merge(articles_of(versions, history))
-        self.versions.merge(versions)
+    def merge(self, versions: DataFrame, articles: DataFrame) -> None:
+        """Merge one period: its current deliveries, and their articles from ``articles_of``."""
+        stamps = {
+            "first_period": F.col("period"),
+            "last_period": F.col("period"),
+            "recency": F.struct(*RUN_ORDER),
+        }
+        self.prices.merge(articles.withColumns(stamps), unique=True)
+        self.versions.merge(versions.withColumns(stamps))
 
     def read(self) -> DataFrame:
         """One row per currency and article; it is ``listed`` if the latest version has it."""
         latest = self.versions.read().withColumnRenamed("recency", "latest")
         joined = attach(self.prices.read(), latest, ["currency"])
-        return joined.withColumn("listed", F.expr("recency = latest")).drop("recency", "latest")
+        return joined.withColumn("listed", F.expr("recency >= latest")).drop("recency", "latest")
 
 
 def _latest_listing(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy(*KEYS).agg(
         F.min("first_period").alias("first_period"),
-        F.max(F.struct("recency", *LISTING)).alias("listing"),
+        F.max(F.struct("recency", "last_period", *OFFER)).alias("listing"),
     )
     return merged.select(*KEYS, "first_period", "listing.*")
 

@@ -68,7 +68,8 @@ def quality_gate(
     labels = label_deliveries(deliveries, history, *counts).where("row_count > 0")
 
     month = F.year("run_at") * 12 + F.month("run_at")
-    earlier = Window.partitionBy("currency").orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+    by_month = Window.partitionBy("currency").orderBy(month)
+    earlier = by_month.rangeBetween(Window.unboundedPreceding, -1)
     as_baseline = F.when(F.col("is_current"), F.struct("period", "delivery_id", "row_count", *gaps))
 
     # Shares are compared by cross-multiplying, in decimals that neither blur nor overflow.

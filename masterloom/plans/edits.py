@@ -10,6 +10,7 @@ from masterloom.operators.dedupe import keep_first
 from masterloom.schemas import CATALOG, EDITS, Schema, empty_table
 from masterloom.sinks.merge_table import MergeTable
 from masterloom.sinks.reports import write_report
+from masterloom.workspace import stage
 
 REVISED_MASTER: Schema = {ARTICLE_KEY: "string", **MASTER, "revision": "int", "removed": "boolean"}
 
@@ -21,7 +22,7 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     """The catalog after its edits. Each replaces, inserts or deletes a whole row."""
-    latest = latest_edits(edits)
+    latest = stage(latest_edits(edits)).rows
     return catalog.join(latest, "src_row", "anti").unionByName(_live_rows(latest))
 
 
@@ -89,10 +90,8 @@ class StoredMaster:
             "coalesce(new, old) AS article",
         )
         changes = write_report(differences, self.root, f"master_changes/revision={revision}")
-        self.table.merge(
-            changes.selectExpr("article.*", f"{revision} revision", "change_type = 'removed' removed"),
-            revision,
-        )
+        stamps = (f"{revision} AS revision", "change_type = 'removed' AS removed")
+        self.table.merge(changes.selectExpr("article.*", *stamps), revision, unique=True)
         return changes.drop("article")
 
     def read(self) -> DataFrame:

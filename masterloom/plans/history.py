@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from masterloom.functions.prices import is_positive_price
 from masterloom.functions.text import names_where
 from masterloom.functions.versions import CURRENCIES
-from masterloom.operators.articles import sellable
-from masterloom.operators.changes import describe_changes, pair_steps
+from masterloom.operators.articles import ARTICLE_KEY, sellable
+from masterloom.operators.changes import describe_changes, pair_steps, pair_tables
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import lower_median
+from masterloom.operators.profiling import detect_currency
 from masterloom.plans.audit import judge_readings, price_list
 from masterloom.plans.deliveries import RUN_ORDER
 from masterloom.sinks.versions import VERSION_KEYS
 from masterloom.workspace import Measured, checkpoint, stage
 
 TRACKED_COLUMNS = ("price", "ptitle", "units", "level2", "level3", "unspsccode", "eclass")
+CHANGE_COLUMNS = (
+    "change_type",
+    "changed_columns",
+    "old.price AS old_price",
+    "new.price AS new_price",
+)
 
 
 def number_deliveries(labels: DataFrame, series: Sequence[str]) -> Measured:
@@ -54,13 +61,21 @@ def version_changes(labels: DataFrame, history: DataFrame) -> DataFrame:
     """The articles added, removed or changed since the previous version in the same currency."""
     pairs = _consecutive(monthly_versions(labels), history, ["currency"], TRACKED_COLUMNS)
     return describe_changes(pairs, TRACKED_COLUMNS).selectExpr(
-        *VERSION_KEYS,
-        "partnum",
-        "previous_period",
-        "change_type",
-        "changed_columns",
-        "old.price AS old_price",
-        "new.price AS new_price",
+        *VERSION_KEYS, "partnum", "previous_period", *CHANGE_COLUMNS
+    )
+
+
+def pending_changes(labels: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What publishing ``catalog`` would change against the latest version in its currency."""
+    same_currency = F.col("currency") == detect_currency(catalog).scalar()
+    versions = labels.where(F.col("is_current") & same_currency)
+    latest = versions.agg(F.max_by("delivery_id", "period").alias("delivery_id"))
+    old, new = (
+        articles.select(ARTICLE_KEY, "partnum", *TRACKED_COLUMNS)
+        for articles in (articles_of(latest, history), sellable(catalog))
+    )
+    return describe_changes(pair_tables(old, new, ARTICLE_KEY), TRACKED_COLUMNS).selectExpr(
+        "coalesce(new.partnum, old.partnum) AS partnum", *CHANGE_COLUMNS
     )
 
 

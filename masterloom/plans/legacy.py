@@ -103,7 +103,8 @@ def _both_inputs(
     """Current master rows, along with what only the legacy rules look up in other rows."""
     current = derive_columns(enrich_articles(catalog, item_master, crosswalk, rules), rules)
     filled = with_article_key(impute_global_mode(catalog, ["level3"]))
-    levels = [F.coalesce(_if_categorised(c), F.lit(LEGACY_MISSING_TEXT)) for c in ("level2", "level3")]
+    missing = F.lit(LEGACY_MISSING_TEXT)
+    levels = [F.coalesce(_if_categorised(level), missing) for level in ("level2", "level3")]
     keywords = keep_first(filled, [ARTICLE_KEY], ["src_row"]).select(
         ARTICLE_KEY, category_keyword(*levels).alias("legacy_keyword")
     )
@@ -124,13 +125,14 @@ def _legacy_cells(rules: MasterRules) -> dict[str, LegacyCell]:
     large_url = large_image_url(F.col("productimage"), LEGACY_IMAGE_REWRITES)
     large_name = media_file_name(large_url, rules.large_image_base)
     short_title = description(title, rules.short_description_length)
+    keyword = cap_keyword("legacy_keyword", rules.keyword_length)
     cells = {
         "unspsc": LegacyCell(_if_categorised("unspsc"), "code_kept_without_category"),
         "content_unit": LegacyCell(unit.otherwise(F.col("order_unit")), "pack_phrase_reread"),
         "pack_quantity": LegacyCell(F.coalesce(*reversed(sizes), F.lit(1)), "pack_phrase_reread"),
         "description_short": LegacyCell(short_title, "title_cleaned"),
         "description_long": LegacyCell(title, "title_cleaned"),
-        "keyword": LegacyCell(cap_keyword("legacy_keyword", rules.keyword_length), "keyword_cleaned"),
+        "keyword": LegacyCell(keyword, "keyword_cleaned"),
         "image_large": LegacyCell(large_name, "image_name_kept"),
         "image_large_url": LegacyCell(large_url, "image_name_kept"),
     }

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.operators import attributes, enrichment
 from masterloom.operators.articles import project_catalog, sellable
 from masterloom.operators.imputation import impute_group_mode
 from masterloom.sources.crosswalk import Crosswalk
+from masterloom.workspace import checkpoint
 
 # Catalog columns whose gaps take the most frequent value of the whole raw catalog.
 GAP_COLUMNS = ("level3", "unspsccode")
@@ -43,12 +45,14 @@ def enrich_articles(
     same partitions, and what is known per category is computed beforehand from a few columns.
     """
     filled = impute_group_mode(project_catalog(catalog, by), GAP_COLUMNS, by)
-    groups = enrichment.first_seen_ids(catalog, start=rules.first_group_id, by=by)
+    coded = enrichment.attach_trade_codes(sellable(filled, by), item_master)
+    articles, groups = side_by_side(
+        catalog.sparkSession,
+        lambda: enrichment.guess_trade_codes(coded, by),
+        lambda: checkpoint(enrichment.first_seen_ids(catalog, start=rules.first_group_id, by=by)),
+    )
     return (
-        sellable(filled, by)
-        .transform(enrichment.attach_trade_codes, item_master)
-        .transform(enrichment.guess_trade_codes, by)
-        .transform(enrichment.attach_keywords, filled, rules.keyword_length, by)
+        articles.transform(enrichment.attach_keywords, filled, rules.keyword_length, by)
         .transform(enrichment.attach_group_id, groups, by=by)
         .transform(enrichment.translate_codes, crosswalk.codes)
     )

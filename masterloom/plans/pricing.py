@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.functions.prices import is_positive_price
-from masterloom.functions.text import strip_title_markup
 from masterloom.functions.units import pack_quantity
 from masterloom.operators.articles import BASE_TIER
+from masterloom.operators.attributes import add_descriptions
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import lower_median, with_neighbours
 from masterloom.workspace import stage
@@ -38,8 +38,8 @@ def piece_price_outliers(articles: DataFrame, low: float = 0.05, high: float = 2
     The usual causes are a slipped decimal point and a pack size that the title gets wrong.
     """
     group = ["level2", "level3"]
-    piece_price = F.try_divide("price", pack_quantity(strip_title_markup("ptitle")))
-    priced = articles.where(is_positive_price(F.col("price")))
+    piece_price = F.try_divide("price", pack_quantity(F.col("description_long")))
+    priced = add_descriptions(articles.where(is_positive_price(F.col("price"))))
     pieces = stage(priced.select("partnum", *group, piece_price.alias("piece_price"))).rows
     medians = lower_median(pieces, group, "piece_price", "median_piece_price")
     deviation = F.col("piece_price") / F.col("median_piece_price")

@@ -24,9 +24,12 @@ def code_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def missing_codes_by_category(coded: DataFrame) -> DataFrame:
     """Per category: how many articles lack each code, and the guess that they will get."""
-    votes = code_rows(coded, ["level2", "matched"]).groupBy("level2", "code_kind", "code")
-    tally = votes.agg(F.count("*").alias("votes"), F.count_if(~F.col("matched")).alias("unmatched"))
-    kind, code = F.col("code_kind"), F.col("code")
+    tally = (
+        code_rows(coded, ["level2", "matched"])
+        .groupBy("level2", "code_kind", "code")
+        .agg(F.count("*").alias("votes"), F.count_if(~F.col("matched")).alias("unmatched"))
+    )
+    kind, code, votes = F.col("code_kind"), F.col("code"), F.col("votes")
 
     def total(column: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
@@ -36,7 +39,7 @@ def missing_codes_by_category(coded: DataFrame) -> DataFrame:
         total("votes", once_per_article).alias("articles"),
         total("unmatched", once_per_article).alias("unmatched"),
         *(total("votes", (kind == k) & code.isNull()).alias(f"missing_{k}") for k in TRADE_CODES),
-        *(top_value(F.when(kind == k, code), F.col("votes")).alias(f"fill_{k}") for k in TRADE_CODES),
+        *(top_value(F.when(kind == k, code), votes).alias(f"fill_{k}") for k in TRADE_CODES),
     )
 
 
@@ -63,38 +66,48 @@ def backtest_group_guess(coded: DataFrame) -> DataFrame:
 
 def item_conflicts(item_master: DataFrame) -> DataFrame:
     """Items whose later rows carry a code that keeping only the first row throws away."""
-    group = ["item_number", "code_kind"]
     numbered = item_master.where(F.col("item_number").isNotNull())
-    codes = stage(
-        code_rows(numbered, ["item_number", "src_row"])
+    codes = F.struct(*TRADE_CODES)
+    inconsistent = (
+        numbered.groupBy("item_number")
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.min_by(codes, "src_row").alias("kept"),
+            (F.min(codes) != F.max(codes)).alias("varies"),
+        )
+        .where("varies")
+    )
+    rows = attach(numbered, inconsistent, ["item_number"], "inner")
+    kept = F.coalesce(*(F.when(F.col("code_kind") == k, F.col("kept")[k]) for k in TRADE_CODES))
+    group = ["item_number", "code_kind", "kept_code", "item_rows"]
+    return (
+        code_rows(rows, ["item_number", "item_rows", "kept"])
+        .withColumn("kept_code", kept)
+        .where("code IS NOT NULL AND NOT code <=> kept_code")
         .groupBy(*group, "code")
-        .agg(F.count("*").alias("rows"), F.min("src_row").alias("first_row"))
-    ).rows
-    stated_rows = F.when(F.col("code").isNotNull(), F.col("rows")).otherwise(0)
-    kept_code = F.min_by("code", "first_row")
-    items = codes.groupBy(*group).agg(
-        kept_code.alias("kept_code"),
-        F.sum("rows").alias("item_rows"),
-        (F.sum(stated_rows) - F.min_by(stated_rows, "first_row")).alias("disagreeing_rows"),
-        (F.count("code") - kept_code.isNotNull().cast("long")).alias("other_codes"),
+        .count()
+        .groupBy(*group)
+        .agg(
+            F.sum("count").alias("disagreeing_rows"),
+            F.count("*").alias("other_codes"),
+            top_value(F.col("code"), F.col("count")).alias("top_other_code"),
+        )
     )
-    # The most frequent code other than the kept one is among the two most frequent codes.
-    leaders = keep_leading(codes.dropna(subset="code"), group, [F.desc("rows"), "code"], 2, "place")
-    rivals = items.join(leaders, group).where("NOT code <=> kept_code")
-    return keep_first(rivals, group, ["place"]).selectExpr(*items.columns, "code top_other_code")
 
 
 def suggest_item_matches(articles: DataFrame, item_master: DataFrame) -> DataFrame:
     """For each article that misses the item master: the items with another spelling of it."""
-    items = keep_first(with_article_key(item_master, "item_number"), [ARTICLE_KEY], ["src_row"])
+    known = with_article_key(item_master, "item_number").select(ARTICLE_KEY).distinct()
     unmatched = stage(
         articles.where(F.col("partnum").isNotNull())
-        .join(items, ARTICLE_KEY, "anti")
+        .join(known, ARTICLE_KEY, "anti")
         .select("partnum", match_key("partnum").alias("match_key"))
     ).rows
     wanted = unmatched.select("match_key").where("match_key <> ''").distinct()
+    keyed = item_master.withColumn("match_key", match_key("item_number"))
+    similar = attach(keyed, wanted, ["match_key"], "semi")
     candidates = (
-        attach(items.withColumn("match_key", match_key("item_number")), wanted, ["match_key"], "semi")
+        keep_first(similar, ["item_number"], ["src_row"])
         .groupBy("match_key")
         .agg(
             F.count("*").alias("candidate_numbers"),

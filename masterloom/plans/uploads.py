@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.plans.master import build_master
 from masterloom.sinks.reports import write_report
@@ -56,8 +57,11 @@ def master_from_sheets(
     The files of a kind form one table, in the order of their names. Bad lines and rejected
     files take no part: they neither vote, nor win as a first row, nor take a group number.
     """
-    catalog = with_source_order(ingest_sheets(catalog_lines, sheets.CATALOG_SHEET, root).rows)
-    items = with_source_order(ingest_sheets(item_lines, sheets.ITEM_SHEET, root).rows)
+    catalog, items = side_by_side(
+        catalog_lines.sparkSession,
+        lambda: with_source_order(ingest_sheets(catalog_lines, sheets.CATALOG_SHEET, root).rows),
+        lambda: with_source_order(ingest_sheets(item_lines, sheets.ITEM_SHEET, root).rows),
+    )
     master = stage(build_master(catalog, items, crosswalk, rules)).rows
     export_sheet(master, root, name)
     return master

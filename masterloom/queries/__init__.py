@@ -22,7 +22,18 @@ from masterloom.queries import (
     versions,
 )
 
-MODULES = (master, articles, uploads, deliveries, versions, audits, catalog, codes, proposals, streams)
+MODULES = (
+    master,
+    articles,
+    uploads,
+    deliveries,
+    versions,
+    audits,
+    catalog,
+    codes,
+    proposals,
+    streams,
+)
 
 
 def available() -> dict[str, Callable[..., DataFrame]]:

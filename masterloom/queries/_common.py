@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.operators.articles import sellable
 from masterloom.operators.enrichment import attach_trade_codes
-from masterloom.plans.backfill import Backfill
 from masterloom.plans.deliveries import label_deliveries
 from masterloom.plans.master import build_master
-from masterloom.sinks.versions import VersionStore
 from masterloom.sources.crosswalk import load_crosswalk
 from masterloom.sources.tables import Tables
 from masterloom.workspace import new_folder
@@ -28,7 +26,7 @@ def coded_articles(tables: Tables) -> DataFrame:
     return attach_trade_codes(sellable(tables.catalog), tables.items)
 
 
-def full_master(tables: Tables) -> DataFrame:
+def master_of(tables: Tables) -> DataFrame:
     """The 62-column master of the current catalog."""
     return build_master(tables.catalog, tables.items, load_crosswalk(tables.crosswalk))
 
@@ -36,9 +34,3 @@ def full_master(tables: Tables) -> DataFrame:
 def delivery_labels(tables: Tables) -> DataFrame:
     """The register of deliveries with their currencies and versions."""
     return label_deliveries(tables.deliveries, tables.history)
-
-
-def backfill_into(tables: Tables, root: str) -> Backfill:
-    """A backfill of the registered deliveries into ``root``."""
-    store = VersionStore(tables.spark, root)
-    return Backfill(tables.deliveries, tables.items, load_crosswalk(tables.crosswalk), store)

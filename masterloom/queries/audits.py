@@ -14,11 +14,16 @@ from masterloom.sources.tables import Tables
 
 def audit_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Spot-check one article in a thousand, store the worklist and return the verdict."""
-    tables = Tables(spark, data_dir)
-    worklist = audit.audit_worklist(sellable(tables.catalog), tables.readings)
+    worklist = audit_worklist(spark, data_dir)
     return audit.audit_verdict(write_report(worklist, output_root(spark, root), "audit_worklist"))
 
 
+def audit_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's draws, each with its shop link, the price the shop showed and the outcome."""
+    tables = Tables(spark, data_dir)
+    return audit.audit_worklist(sellable(tables.catalog), tables.readings)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible draw of one article in a thousand, with price and shop link."""
     return audit.audit_sample(sellable(Tables(spark, data_dir).catalog))

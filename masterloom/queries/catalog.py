@@ -18,6 +18,12 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(Tables(spark, data_dir).catalog, CATALOG_FIELDS)
 
 
+def catalog_currency_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency labels in the catalog, beside the one currency it will be published in."""
+    labels = profiling.distinct_currencies(Tables(spark, data_dir).catalog)
+    return labels.withColumn("currency", profiling.detect_currency(labels).scalar())
+
+
 def approx_catalog_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct article numbers, titles and images, per category and overall."""
     catalog = Tables(spark, data_dir).catalog

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.operators.articles import sellable
+from masterloom.operators.profiling import count_missing_codes
 from masterloom.plans import classification, families, trade_codes
 from masterloom.queries._common import coded_articles, output_root
 from masterloom.sinks.reports import write_report
@@ -10,6 +11,11 @@ from masterloom.sources import crosswalk
 from masterloom.sources.tables import Tables
 
 
+def missing_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many articles in all lack each trade code, and so are published with a guess."""
+    return count_missing_codes(coded_articles(Tables(spark, data_dir)))
+
+
 def missing_trade_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: how many articles lack trade codes, and which guess they will get."""
     return trade_codes.missing_codes_by_category(coded_articles(Tables(spark, data_dir)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masterloom.layout import CONTENT_COLUMNS
 from masterloom.plans import backfill, deliveries
-from masterloom.queries._common import backfill_into, delivery_labels, output_root
+from masterloom.queries._common import delivery_labels, output_root
 from masterloom.sinks import archive, ledger
 from masterloom.sinks.versions import VERSION_KEYS
 from masterloom.sources.tables import Tables
@@ -48,7 +48,7 @@ def publish_master_versions(
 ) -> DataFrame:
     """Publish the master of every month and currency, and read their content columns back."""
     tables = Tables(spark, data_dir)
-    job = backfill_into(tables, output_root(spark, root))
+    job = backfill.Backfill.of(tables, output_root(spark, root))
     job.run(tables.history)
     return job.store.read().selectExpr(*VERSION_KEYS, "delivery_id", *CONTENT_COLUMNS)
 
@@ -58,10 +58,10 @@ def resume_master_versions(
 ) -> DataFrame:
     """Rehearse a restart: stop a backfill halfway, before it logs, resume it and sum it up."""
     tables, root = Tables(spark, data_dir), output_root(spark, root)
-    for step in backfill_into(tables, root).steps(tables.history, installments=2):
+    for step in backfill.Backfill.of(tables, root).steps(tables.history, installments=2):
         if step.action == backfill.PUBLISHED:
             break
-    restarted = backfill_into(tables, root)
+    restarted = backfill.Backfill.of(tables, root)
     restarted.run(tables.history)
     return backfill.stored_summary(restarted.store)
 

@@ -44,5 +44,6 @@ def flag_suspect_trade_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(learned: Learned, root: str | None, model: str) -> DataFrame:
-    write_report(learned.quality, output_root(learned.quality.sparkSession, root), f"{model}_quality")
+    root = output_root(learned.quality.sparkSession, root)
+    write_report(learned.quality, root, f"{model}_quality")
     return learned.predictions

@@ -1,7 +1,7 @@
--- uses: audit_sample, reconcile_all_prices
+-- uses: audit_worklist
 SELECT
     count(*) AS checked,
     count(*) FILTER (status <> 'match') AS failed,
-    first(s.partnum ORDER BY draw) FILTER (status <> 'match') AS first_failure,
+    first(partnum ORDER BY draw) FILTER (status <> 'match') AS first_failure,
     bool_and(status = 'match') AS passed
-FROM audit_sample s JOIN reconcile_all_prices r ON s.partnum IS NOT DISTINCT FROM r.partnum
+FROM audit_worklist

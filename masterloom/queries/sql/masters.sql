@@ -44,7 +44,8 @@ WITH voted AS (
         ) AS large_url
     FROM sellable s
     LEFT JOIN (
-        SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY item_number ORDER BY src_row) = 1
+        SELECT * FROM items
+        QUALIFY row_number() OVER (PARTITION BY item_number ORDER BY src_row) = 1
     ) i ON s.partnum IS NOT DISTINCT FROM i.item_number
 )
 SELECT

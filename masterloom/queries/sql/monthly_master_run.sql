@@ -1,17 +1,9 @@
--- uses: audit_sample, coded_articles, stream_latest_shop_prices
-WITH detected AS (
-    SELECT CASE
-        WHEN bool_or(curr = 'Dollar') THEN 'USD'
-        WHEN bool_or(curr = 'Euro') THEN 'EUR'
-        WHEN bool_or(curr = 'GBPound') THEN 'GBP'
-        ELSE 'SEK'
-    END AS code
-    FROM price_catalog
-), checks AS (
+-- uses: audit_sample, catalog_currency, coded_articles, stream_latest_shop_prices
+WITH checks AS (
     SELECT coalesce(s.price = round_even(r.observed_price * 100, 0) / 100, false) AS agrees
     FROM audit_sample s
     LEFT JOIN (
-        SELECT * FROM stream_latest_shop_prices WHERE currency = (SELECT code FROM detected)
+        SELECT * FROM stream_latest_shop_prices WHERE currency = (SELECT code FROM catalog_currency)
     ) r ON s.partnum = r.partnum
 )
 SELECT
@@ -22,4 +14,4 @@ SELECT
     (SELECT count(*) FROM checks) AS checked,
     (SELECT count(*) FROM checks WHERE NOT agrees) AS failed,
     (SELECT bool_and(agrees) FROM checks) AS passed
-FROM detected
+FROM catalog_currency

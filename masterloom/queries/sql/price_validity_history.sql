@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT
         *,
-        version_no - row_number() OVER (PARTITION BY currency, partnum, price ORDER BY period) AS spell
+        version_no - row_number() OVER (PARTITION BY currency, partnum, price ORDER BY period)
+            AS spell
     FROM version_articles
 )
 GROUP BY currency, partnum, price, spell

@@ -17,7 +17,8 @@ WITH redeliveries AS (
     SELECT
         *,
         (SELECT count(*) FROM delivered_articles WHERE delivery_id = r.delivery_id) AS newer,
-        (SELECT count(*) FROM delivered_articles WHERE delivery_id = r.replaced_delivery_id) AS older,
+        (SELECT count(*) FROM delivered_articles WHERE delivery_id = r.replaced_delivery_id)
+            AS older,
         (SELECT count(*) FROM kept WHERE delivery_id = r.delivery_id) AS in_both,
         (SELECT count(*) FROM kept WHERE delivery_id = r.delivery_id AND repriced) AS moved
     FROM redeliveries r

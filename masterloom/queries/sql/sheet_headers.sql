@@ -2,8 +2,8 @@
 SELECT
     file_name, kind,
     if(kind = 'items', ['Item Number', 'Commodity', 'ECCN'], [
-        'PARTNUM', 'PTITLE', 'QTYAMOUNT', 'VOLUMEPRICE', 'CURR', 'PRODUCTIMAGE', 'PAGELINK', 'UNITS',
-        'LEVEL2', 'LEVEL3', 'LEVEL4', 'PRODUCTWEIGHT', 'UNSPSCCODE', 'ECLASS', 'KEYWORDS'
+        'PARTNUM', 'PTITLE', 'QTYAMOUNT', 'VOLUMEPRICE', 'CURR', 'PRODUCTIMAGE', 'PAGELINK',
+        'UNITS', 'LEVEL2', 'LEVEL3', 'LEVEL4', 'PRODUCTWEIGHT', 'UNSPSCCODE', 'ECLASS', 'KEYWORDS'
     ]) AS required,
     [trim(field, ' ') FOR field IN coalesce(header, [])] AS headers,
     list_sort([wanted FOR wanted IN required IF NOT list_contains(headers, wanted)]) AS lacking

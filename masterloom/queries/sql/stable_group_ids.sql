@@ -1,7 +1,8 @@
 WITH appearances AS (
     SELECT
         delivery_id, level2,
-        200 + row_number() OVER (PARTITION BY delivery_id ORDER BY min(src_row)) AS catalog_group_id,
+        200 + row_number() OVER (PARTITION BY delivery_id ORDER BY min(src_row))
+            AS catalog_group_id,
         row_number() OVER (ORDER BY run_at, delivery_id, min(src_row)) AS appearance
     FROM catalog_history JOIN catalog_deliveries USING (delivery_id)
     GROUP BY delivery_id, run_at, level2

@@ -5,8 +5,11 @@ WITH pairs AS (
         coalesce(n.currency, o.currency) AS currency,
         coalesce(n.partnum, o.partnum) AS partnum,
         coalesce(n.previous_period, o.period) AS previous_period,
-        CASE WHEN o.period IS NULL THEN 'added' WHEN n.period IS NULL THEN 'removed' ELSE 'changed' END
-            AS change_type,
+        CASE
+            WHEN o.period IS NULL THEN 'added'
+            WHEN n.period IS NULL THEN 'removed'
+            ELSE 'changed'
+        END AS change_type,
         CASE WHEN change_type = 'changed' THEN concat_ws(
             ',',
             if(o.price IS DISTINCT FROM n.price, 'price', NULL),

@@ -34,6 +34,16 @@ def validate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts(CATALOG_SHEET).unionByName(receipts(ITEM_SHEET))
 
 
+def quarantined_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable line of an accepted upload, with the reason, for its sender to correct."""
+    lines = Tables(spark, data_dir).sheet_lines
+    catalog, items = (
+        sheets.quarantined_lines(sheets.parse_lines(lines_of_kind(lines, layout), layout))
+        for layout in (CATALOG_SHEET, ITEM_SHEET)
+    )
+    return catalog.unionByName(items)
+
+
 def master_from_uploaded_sheets(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,12 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_changes(delivery_labels(tables), tables.history)
 
 
+def pending_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current catalog adds, removes and changes against its currency's last version."""
+    tables = Tables(spark, data_dir)
+    return history.pending_changes(delivery_labels(tables), tables.history, tables.catalog)
+
+
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each redelivery changed in the delivery that it replaced."""
     tables = Tables(spark, data_dir)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task that writes to a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Micro-batches and graph passes repeat their stages, and should find the code compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",

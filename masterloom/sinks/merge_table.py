@@ -47,24 +47,30 @@ class MergeTable:
         if not self.exists():
             self._commit(rows, 0, SNAPSHOT)
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge rows in as the next batch. A batch number that was already merged is skipped."""
+    def merge(self, rows: DataFrame, batch: int | None = None, unique: bool = False) -> None:
+        """Merge rows in as the next batch. A batch number that was already merged is skipped.
+
+        Rows that are known to be ``unique`` per key are stored without a shuffle.
+        """
         commits = self._live_commits()
         last = commits[-1].batch if commits else 0
         batch = last + 1 if batch is None else batch
         if batch <= last:
             return
-        changes = rows.selectExpr(*self.schema)
+        rows = rows.selectExpr(*self.schema)
+        changes = rows if unique else self.resolve(rows)
         if sum(commit.kind == CHANGES for commit in commits) < self.compact_after:
-            self._commit(self.resolve(changes), batch, CHANGES)
+            self._commit(changes, batch, CHANGES)
         else:
             changes = changes.unionByName(self._scan(commits, CHANGES))
-            self._commit(self._apply(self._scan(commits, SNAPSHOT), changes), batch, SNAPSHOT)
+            self._commit(self._apply(commits, changes), batch, SNAPSHOT)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
         commits = self._live_commits(before)
-        return self._apply(self._scan(commits, SNAPSHOT), self._scan(commits, CHANGES))
+        if all(commit.kind == SNAPSHOT for commit in commits):
+            return self._scan(commits, SNAPSHOT)
+        return self._apply(commits, self._scan(commits, CHANGES))
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
@@ -74,8 +80,11 @@ class MergeTable:
         """The number that the next merge gets unless it is given one."""
         return max((commit.batch for commit in self._live_commits()), default=0) + 1
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        touched = changes.select(*self.keys)
+    def _apply(self, commits: Sequence[Commit], changes: DataFrame) -> DataFrame:
+        """Resolve changes against the snapshot among ``commits``, if there is one."""
+        if all(commit.kind == CHANGES for commit in commits):
+            return self.resolve(changes).selectExpr(*self.schema)
+        snapshot, touched = self._scan(commits, SNAPSHOT), changes.select(*self.keys)
         contested = join_null_safe(snapshot, touched, self.keys, "semi").unionByName(changes)
         untouched = join_null_safe(snapshot, touched, self.keys, "anti")
         return untouched.unionByName(self.resolve(contested))

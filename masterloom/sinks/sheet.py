@@ -22,7 +22,8 @@ def export_sheet(master: DataFrame, root: str, name: str) -> str:
     """Write or replace an export and return its folder. Every file in it has the header line."""
     folder = f"{root}/exports/{name}"
     price = F.col("price")
-    without_exponent = F.coalesce(price.try_cast("decimal(38, 2)").cast("string"), price.cast("string"))
+    in_cents = price.try_cast("decimal(38, 2)")
+    without_exponent = F.coalesce(in_cents.cast("string"), price.cast("string"))
     sheet = export_layout(master.withColumn("price", without_exponent))
     sheet.write.options(**DIALECT).csv(folder, mode="overwrite")
     return folder

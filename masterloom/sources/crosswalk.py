@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from masterloom.functions.identifiers import is_eight_digits
-from masterloom.schemas import CROSSWALK, ECLASS_SOURCE, InputError, conform
+from masterloom.schemas import CROSSWALK, ECLASS_SOURCE, ECLASS_TARGETS, InputError, conform
+from masterloom.workspace import Measured, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -16,31 +17,39 @@ log = logging.getLogger(__name__)
 class Crosswalk:
     """``codes`` has one row per well-formed 5.1 code; ``dropped`` holds all other rows."""
 
-    codes: DataFrame
+    codes: Measured
     dropped: DataFrame
 
 
+def read_crosswalk(spark: SparkSession, path: str) -> Crosswalk:
+    """Load a crosswalk from Parquet, or from a ``.csv`` file whose header names the versions."""
+    is_csv = path.lower().endswith(".csv")
+    return load_crosswalk(spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path))
+
+
 def load_crosswalk(raw: DataFrame) -> Crosswalk:
     """Validate the crosswalk, and drop rows such as a header that was loaded as data.
 
     Fails if a version is missing or a 5.1 code repeats, since that would multiply articles.
     """
     table = conform(raw, CROSSWALK, "the crosswalk")
-    code = F.col(ECLASS_SOURCE)
+    code, copies = F.col(ECLASS_SOURCE), F.col("copies")
     usable = is_eight_digits(code)
-    findings = (
+    observation = Observation()
+    codes = checkpoint(
         table.groupBy(code)
-        .count()
-        .agg(
-            F.min(F.when(usable & (F.col("count") > 1), code)).alias("repeated"),
-            F.sum(F.when(~usable, F.col("count"))).alias("dropped"),
-            F.min(F.when(~usable, code)).alias("example"),
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*ECLASS_TARGETS)).alias("targets"))
+        .observe(
+            observation,
+            F.min(F.when(usable & (copies > 1), code)).alias("repeated"),
+            F.sum(F.when(~usable, copies)).alias("dropped"),
         )
-        .first()
+        .where(usable)
+        .select(code, "targets.*")
     )
-    if findings.repeated:
-        raise InputError(f"the crosswalk repeats the 5.1 code {findings.repeated}")
-    if findings.dropped:
-        message = "dropped %d crosswalk rows without an eight-digit 5.1 code, such as %r"
-        log.info(message, findings.dropped, findings.example)
-    return Crosswalk(codes=table.where(usable), dropped=table.where(~usable))
+    findings = observation.get
+    if findings["repeated"]:
+        raise InputError(f"the crosswalk repeats the 5.1 code {findings['repeated']}")
+    if findings["dropped"]:
+        log.info("dropped %d crosswalk rows without an eight-digit 5.1 code", findings["dropped"])
+    return Crosswalk(codes, dropped=table.where(~usable))

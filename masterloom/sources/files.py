@@ -4,19 +4,24 @@ Source order decides which duplicate wins and how groups are numbered. Spark's t
 order, so it is made a column: files in the order of their names, rows in the order of the file.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterloom.functions.records import RECORD
 from masterloom.operators.joins import attach
-from masterloom.operators.ordering import running_total
+from masterloom.operators.ordering import number_rows, running_total
 from masterloom.schemas import CATALOG, ITEM_MASTER, InputError, Schema, conform
 from masterloom.sources import sheets
 from masterloom.workspace import stage
 
 FORMATS = ("parquet", "csv")
 
+# Two unbalanced quotes that lie further apart than this are two mistakes, not one field.
+MAX_RECORD_LINES = 10_000
+
 
 def read_catalog(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read a catalog export from one file or a folder of them."""
@@ -43,22 +48,50 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    numbered = number_across_runs(stage(scanned).rows, "block", "position", "line_no", ["file_name"])
+    numbered = _number_through(stage(scanned).rows, "block", "position", "line_no", ["file_name"])
     return numbered.select("file_name", "line_no", "line_text")
 
 
+def read_records(spark: SparkSession, path: str, layout: sheets.SheetLayout) -> DataFrame:
+    """Like :func:`read_lines`, but a record with quoted line breaks stands whole on its first line.
+
+    Such a record runs from one line with an odd number of quotes to the next. Lines that don't
+    add up to a well-formed record stay apart, to be reported as broken.
+    """
+    lines = read_lines(spark, path)
+    is_unbalanced = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    unbalanced = lines.where((F.col("line_no") > layout.header_line) & is_unbalanced)
+    spans = (
+        number_rows(unbalanced.drop("line_text"), ["file_name"], ["line_no"], "nth", start=0)
+        .groupBy("file_name", F.expr("nth DIV 2"))
+        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
+        .where(F.col("end") - F.col("start") < MAX_RECORD_LINES)
+        .selectExpr("file_name", "start", "explode(sequence(start, end)) AS line_no")
+    )
+    tagged = attach(lines, spans, ["file_name", "line_no"])
+    text = F.array_join("parts.line_text", "\n")
+    whole = F.array(F.struct(F.col("start").alias("line_no"), text.alias("line_text")))
+    records = (
+        tagged.where("start IS NOT NULL")
+        .groupBy("file_name", "start")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
+        .select("file_name", F.inline(F.when(text.rlike(RECORD), whole).otherwise(F.col("parts"))))
+    )
+    return tagged.where("start IS NULL").drop("start").unionByName(records)
+
+
 def with_source_order(rows: DataFrame) -> DataFrame:
     """Replace ``file_name`` and ``line_no`` by one number, ``src_row``, that sorts alike."""
-    return number_across_runs(rows, "file_name", "line_no", "src_row").drop("file_name", "line_no")
+    return _number_through(rows, "file_name", "line_no", "src_row").drop("file_name", "line_no")
 
 
-def number_across_runs(
-    rows: DataFrame, run: str, position: str, name: str, by: list[str] | None = None
+def _number_through(
+    rows: DataFrame, run: str, position: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Lay runs of rows end to end, in the order of ``run``, and number them through from 1."""
-    keys = [*(by or ()), run]
+    keys = [*by, run]
     extents = rows.groupBy(*keys).agg(F.min(position).alias("_low"), F.max(position).alias("_high"))
-    ends = running_total(extents, by or (), [run], F.expr("_high - _low + 1"), "_end")
+    ends = running_total(extents, by, [run], F.expr("_high - _low + 1"), "_end")
     placed = attach(rows, ends.drop("_low"), keys)
     number = F.col("_end") - (F.col("_high") - F.col(position))
     return placed.withColumn(name, number).drop("_end", "_high")
@@ -81,7 +114,7 @@ def _read_ordered(
 
 def _read_flawless_sheets(spark: SparkSession, path: str, layout: sheets.SheetLayout) -> DataFrame:
     """Read CSV files, failing on any that would lose rows. To quarantine instead, ingest them."""
-    lines = read_lines(spark, path)
+    lines = read_records(spark, path, layout)
     parsed = stage(sheets.parse_lines(lines, layout)).rows
     flawed = sheets.file_receipts(lines, parsed, layout).where("NOT accepted OR bad_lines > 0")
     receipt = flawed.orderBy("file_name").first()

@@ -61,7 +61,7 @@ class CatalogEditsJob(StreamJob):
         current = sellable(attach(self.catalog.read(), touched, ["partnum"], "semi"))
         # An article that lost its last sellable row is stored without a source row.
         revised = with_article_key(touched.rows).join(current.drop("partnum"), ARTICLE_KEY, "left")
-        self.articles.merge(revised.withColumn("revision", F.lit(batch)), batch)
+        self.articles.merge(revised.withColumn("revision", F.lit(batch)), batch, unique=True)
 
     def read(self) -> DataFrame:
         return self.articles.read().dropna(subset="src_row").drop(ARTICLE_KEY, "revision")

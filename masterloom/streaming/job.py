@@ -41,7 +41,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Look into the inbox at an interval like ``"1 minute"``, or just work off what is there."""
+        """Poll the inbox at an interval like ``"1 minute"``, or just work off what is there."""
         reader = self.spark.readStream.schema(ddl(self.schema))
         reader = reader.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
         if files_per_batch:

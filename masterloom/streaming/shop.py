@@ -98,7 +98,8 @@ class DailyAuditJob(_MasterWatch):
 
     @property
     def counts(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/counts", DAILY_COUNTS, ["audit_date"], _add_up)
+        folder = f"{self.folder}/counts"
+        return MergeTable(self.spark, folder, DAILY_COUNTS, ["audit_date"], _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream).dropDuplicates(["reading_id"])

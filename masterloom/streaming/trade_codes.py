@@ -55,7 +55,7 @@ class TradeCodesJob(StreamJob):
         cast = code_rows(takeovers, ["level2"]).withColumn("votes", F.lit(1))
         withdrawn = code_rows(takeovers.select("held.*"), ["level2"]).withColumn("votes", F.lit(-1))
         self.votes.merge(cast.unionByName(withdrawn).dropna(subset="code"), batch)
-        self.given.merge(takeovers, batch)
+        self.given.merge(takeovers, batch, unique=True)
 
     def read(self) -> DataFrame:
         kind, code, votes = F.col("code_kind"), F.col("code"), F.col("votes")

@@ -3,6 +3,7 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,8 +57,8 @@ def checkpoint(df: DataFrame) -> Measured:
     return Measured(observed.checkpoint(), **observation.get)
 
 
-def stage(df: DataFrame) -> Measured:
-    """Compute ``df`` once into a Parquet table.
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> Measured:
+    """Compute ``df`` once into a Parquet table, optionally in parts that are read separately.
 
     Suits row-level data and loops: readers prune its columns, and the optimizer sees its real
     size instead of an estimate that compounds from one iteration to the next.
@@ -65,7 +66,7 @@ def stage(df: DataFrame) -> Measured:
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     observed, observation = _observe_size(df)
-    observed.write.parquet(folder)
+    observed.write.partitionBy(*partition_by).parquet(folder)
     return Measured(spark.read.schema(df.schema).parquet(folder), **observation.get)
 
 
