@@ -107,7 +107,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
 
 def _number(rng: random.Random, numbers: int) -> str | None:
-    choices = [HOT_NUMBER, rng.choice(ODD_NUMBERS), f"P{rng.randrange(40)}", f"P{rng.randrange(numbers)}"]
+    common, rare = f"P{rng.randrange(40)}", f"P{rng.randrange(numbers)}"
+    choices = [HOT_NUMBER, rng.choice(ODD_NUMBERS), common, rare]
     return rng.choices(choices, weights=[33, 4, 8, 55])[0]
 
 
@@ -137,7 +138,8 @@ def _item(rng: random.Random, numbers: int) -> dict:
 
 
 def _crosswalk_row(rng: random.Random, code: str) -> tuple:
-    return code, *(rng.choice([None, "12", f"{rng.randrange(60):08d}", *[code] * 9]) for _ in ECLASS_TARGETS)
+    shared = (f"{rng.randrange(60):08d}" for _ in ECLASS_TARGETS)
+    return code, *(rng.choice([None, "12", other, *[code] * 9]) for other in shared)
 
 
 def _history(rng: random.Random):
@@ -161,7 +163,8 @@ def _edit(rng: random.Random, edit_id: int, catalog: list[dict]) -> dict:
 
 def _reading(rng: random.Random, reading_id: int) -> dict:
     near = rng.choice(DELIVERIES)[1] if rng.random() < 0.3 else RUN_DATE
-    offset = rng.choice([timedelta(), timedelta(microseconds=-1), timedelta(hours=rng.randrange(99))])
+    later = timedelta(hours=rng.randrange(99))
+    offset = rng.choice([timedelta(microseconds=-1), timedelta(), later])
     return {
         "reading_id": reading_id,
         "partnum": _number(rng, 9000),
@@ -204,7 +207,8 @@ def _sheet(rng: random.Random, headers: list[str], start: str = "", quoting=csv.
     for _ in range(80):
         row = {**_catalog_row(rng, 60), **_item(rng, 60)}
         line = record([row.pop(h.strip().lower().replace(" ", "_"), "x,y") for h in headers])
-        damaged = ["", " ", line + ",", line + '"', '"' + line, line.replace(".5", '",5"'), line[:-9]]
+        decimal_comma = line.replace(",0.5,", ',"0,5",')
+        damaged = ["", " ", line + ",", line + '"', '"' + line, line[:-9], decimal_comma]
         lines.append(rng.choice(damaged) if rng.random() < 0.15 else line)
     return lines
 

@@ -3,11 +3,14 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom import schemas
@@ -52,7 +55,9 @@ def arrow_table(schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> pa.T
     return pa.Table.from_pylist(records, types)
 
 
-def table(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def table(
+    spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping | tuple]
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schemas.ddl(schema))
 
 
@@ -119,6 +124,21 @@ def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> No
     )
 
 
+@contextmanager
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: int = 0):
+    """Expect the block to be stopped by a crash in ``owner.name``, after that many good calls."""
+    original, calls = getattr(owner, name), count()
+
+    def crashing(*args, **kwargs):
+        if next(calls) == after:
+            raise RuntimeError("simulated crash")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(owner, name, crashing)
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
