@@ -67,13 +67,13 @@ def attach_trade_codes(articles: DataFrame, item_master: DataFrame) -> DataFrame
     return joined.withColumn("matched", F.col("item_src_row").isNotNull()).drop("item_src_row")
 
 
-def guess_trade_codes(coded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def guess_trade_codes(coded: DataFrame) -> DataFrame:
     """Fill missing codes with the category's most frequent one, at one vote per article.
 
     The codes as given remain in ``source_eccn`` and ``source_commodity``.
     """
     given = coded.withColumns({f"source_{code}": F.col(code) for code in TRADE_CODES})
-    return impute_group_mode(given, TRADE_CODES, [*by, "level2"])
+    return impute_group_mode(given, TRADE_CODES, ["level2"])
 
 
 def translate_codes(

@@ -113,6 +113,5 @@ def _elect(node: Column, seed: int) -> Column:
 
 
 def _relabel(df: DataFrame, column: str, labels: Measured) -> DataFrame:
-    lookup = replace(labels, rows=labels.rows.selectExpr(f"node AS {column}", "label AS _label"))
-    labelled = attach(df, lookup, [column])
+    labelled = attach(df, labels.renamed({"label": "_label", "node": column}), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

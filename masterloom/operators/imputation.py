@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.operators.joins import attach
+from masterloom.workspace import Measured, measured
 
 
 def top_value(value: Column, votes: Column) -> Column:
@@ -39,9 +40,10 @@ def impute_group_mode(df: DataFrame, columns: Sequence[str], by: Sequence[str])
     return fill_from(df, group_modes(df, columns, by), by)
 
 
-def fill_from(df: DataFrame, defaults: DataFrame, by: Sequence[str]) -> DataFrame:
+def fill_from(df: DataFrame, defaults: DataFrame | Measured, by: Sequence[str]) -> DataFrame:
     """Fill nulls from the equally named columns of a table with one row per group."""
-    aliases = {name: f"_default_{name}" for name in defaults.columns if name not in by}
-    joined = attach(df, defaults.withColumnsRenamed(aliases), by)
+    defaults = measured(defaults)
+    aliases = {name: f"_default_{name}" for name in defaults.rows.columns if name not in by}
+    joined = attach(df, defaults.renamed(aliases), by)
     filled = {name: F.coalesce(name, alias) for name, alias in aliases.items()}
     return joined.withColumns(filled).drop(*aliases.values())

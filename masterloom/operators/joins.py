@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masterloom.workspace import Measured, checkpoint
+from masterloom.workspace import Measured, checkpoint, measured
 
 BROADCAST_LIMIT_SETTING = "spark.masterloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -25,14 +25,14 @@ def attach(
 ) -> DataFrame:
     """Join a table with one row per key onto rows whose keys may be heavily skewed.
 
-    The lookup is computed and measured first. If it is within ``spark.masterloom.
-    maxBroadcastBytes`` it is broadcast and ``rows`` never moves; otherwise the join is salted.
+    The lookup is computed and measured first. If it fits the session's broadcast limit, it is
+    broadcast and ``rows`` never moves; otherwise the join is salted.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    measured = lookup if isinstance(lookup, Measured) else checkpoint(lookup)
-    if fits_broadcast(measured):
-        return join_null_safe(rows, F.broadcast(measured.rows), keys, how)
-    return salted_join(rows, measured.rows, keys, how)
+    lookup = measured(lookup)
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup.rows), keys, how)
+    return salted_join(rows, lookup.rows, keys, how)
 
 
 def fits_broadcast(table: Measured) -> bool:

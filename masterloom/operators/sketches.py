@@ -1,10 +1,13 @@
 """Approximate profiles. Tasks exchange small sketches instead of the values themselves."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masterloom.workspace import checkpoint
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
 
@@ -19,10 +22,10 @@ def approx_cardinalities(df: DataFrame, by: str, columns: Sequence[str]) -> Data
     """
     # Sketches skip empty text, which is a value here, so they are fed hashes.
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
-    groups = df.groupBy(by).agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(value, HLL_BITS).alias(name) for name, value in hashes.items()),
-    )
+    sketched = [F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in columns]
+    groups = checkpoint(
+        df.withColumns(hashes).groupBy(by).agg(F.count("*").alias("row_count"), *sketched)
+    ).rows
     total = groups.agg(
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in columns),
@@ -40,7 +43,7 @@ def approx_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     The sketch miscounts by less than a quarter of that share. Reporting from three quarters
     upward therefore misses no such value and includes none below half the share.
     """
-    tracked, reported = round(15 / share), round(2 / share)
+    tracked, reported = math.ceil(15 / share), math.ceil(2 / share)
     cells = df.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
     partial = (
         cells.withColumn("_merger", F.spark_partition_id() % MERGE_FAN_IN)

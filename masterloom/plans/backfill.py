@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from masterloom.config import MasterRules
 from masterloom.plans.deliveries import label_deliveries
-from masterloom.plans.master import build_master
+from masterloom.plans.master import derive_columns, enrich_articles
 from masterloom.sinks.ledger import append_run_ledger, read_ledger
 from masterloom.sinks.versions import VERSION_KEYS, Version, VersionStore, version_location
 from masterloom.sources.crosswalk import Crosswalk, load_crosswalk
@@ -75,7 +75,11 @@ class Backfill:
 
     def _publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
         rows = history.where(F.col("delivery_id").isin([v.delivery_id for v in versions]))
-        masters = build_master(rows, self.item_master, self.crosswalk, self.rules, ["delivery_id"])
+        by = ["delivery_id"]
+        articles = enrich_articles(rows, self.item_master, self.crosswalk, self.rules, by)
+        # Regroup by delivery, splitting large ones, or every task would write a sliver of every
+        # version. The rows are a third as wide before the remaining columns are derived.
+        masters = derive_columns(articles.hint("rebalance", *by), self.rules)
         self.store.publish_all(masters, versions)
 
 

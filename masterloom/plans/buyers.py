@@ -1,7 +1,5 @@
 """One article list per customer, with units named in that customer's vocabulary."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,7 @@ def buyer_versions(
     listed = units.select("partnum", *UNIT_COLUMNS, "pack_quantity", "price")
     versions = _for_each_buyer(listed, names.rows)
     for unit in UNIT_COLUMNS:
-        lookup = replace(names, rows=names.rows.withColumnRenamed("unit_code", unit))
-        named = attach(versions, lookup, ["buyer", unit])
+        named = attach(versions, names.renamed({"unit_code": unit}), ["buyer", unit])
         versions = named.withColumn(f"{unit}_name", F.coalesce("unit_name", unit)).drop("unit_name")
     unit_names = [f"{unit}_name" for unit in UNIT_COLUMNS]
     return versions.select("buyer", "partnum", *unit_names, "pack_quantity", "price")

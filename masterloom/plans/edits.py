@@ -70,8 +70,7 @@ class StoredMaster:
 
     def load(self, master: DataFrame) -> None:
         """Store the first master, unless one is stored already."""
-        rows = with_article_key(master, "supplier_aid")
-        self.table.load(rows.withColumns({"revision": F.lit(0), "removed": F.lit(False)}))
+        self.table.load(_keyed(master).withColumns({"revision": F.lit(0), "removed": F.lit(False)}))
 
     def refresh(self, rebuilt: DataFrame) -> DataFrame:
         """Make the stored master equal to ``rebuilt``, and return the change set that did it.
@@ -80,7 +79,7 @@ class StoredMaster:
         or shift a most frequent value, and so change articles that nobody edited.
         """
         revision = self.table.next_batch()
-        old, new = (with_article_key(side, "supplier_aid") for side in (self.read(), rebuilt))
+        old, new = _keyed(self.read()), _keyed(rebuilt)
         differences = describe_changes(pair_tables(old, new, ARTICLE_KEY), list(MASTER)).selectExpr(
             "coalesce(new.supplier_aid, old.supplier_aid) AS supplier_aid",
             "change_type",
@@ -104,5 +103,12 @@ def latest_revision(rows: DataFrame) -> DataFrame:
     return keep_first(rows, [ARTICLE_KEY], [F.desc("revision")])
 
 
+def _keyed(master: DataFrame) -> DataFrame:
+    """A master that kept its article key is still partitioned by it and needs no new shuffle."""
+    if ARTICLE_KEY not in master.columns:
+        master = with_article_key(master, "supplier_aid")
+    return master.selectExpr(ARTICLE_KEY, *MASTER)
+
+
 def _live_rows(edited: DataFrame) -> DataFrame:
     return edited.where("NOT is_delete").selectExpr(*CATALOG)

@@ -8,7 +8,7 @@ from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.operators import attributes, enrichment
 from masterloom.operators.articles import project_catalog, sellable
-from masterloom.operators.imputation import impute_group_mode
+from masterloom.operators.imputation import fill_from, group_modes, impute_group_mode
 from masterloom.sources.crosswalk import Crosswalk
 from masterloom.workspace import checkpoint
 
@@ -21,15 +21,11 @@ def build_master(
     item_master: DataFrame,
     crosswalk: Crosswalk,
     rules: MasterRules = MasterRules(),
-    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Build the master, with the columns of ``layout.MASTER``.
-
-    With ``by``, the table holds many catalogs and all their masters are built in the same
-    stages. Most frequent values, first rows and group numbers never cross catalogs.
-    """
-    articles = enrich_articles(catalog, item_master, crosswalk, rules, by)
-    return attributes.export_layout(derive_columns(articles, rules), headers=False, keep=by)
+    """Build the master: the working columns named in ``keep``, then ``layout.MASTER``."""
+    articles = enrich_articles(catalog, item_master, crosswalk, rules)
+    return attributes.export_layout(derive_columns(articles, rules), headers=False, keep=keep)
 
 
 def enrich_articles(
@@ -41,18 +37,25 @@ def enrich_articles(
 ) -> DataFrame:
     """The sellable articles with everything that depends on other rows or tables.
 
-    A catalog's wide rows are shuffled once, by article. Item codes and keywords arrive in the
-    same partitions, and what is known per category is computed beforehand from a few columns.
+    A catalog's wide rows are shuffled once, by article. Keywords and item codes arrive in the
+    same partitions, and what holds per category is computed beforehand from a few columns.
+
+    With ``by``, the table holds many catalogs, which are all enriched in the same stages. Most
+    frequent values, first rows and group numbers never cross catalogs.
     """
-    filled = impute_group_mode(project_catalog(catalog, by), GAP_COLUMNS, by)
-    coded = enrichment.attach_trade_codes(sellable(filled, by), item_master)
-    articles, groups = side_by_side(
+    rows = project_catalog(catalog, by)
+    voters = enrichment.attach_trade_codes(sellable(rows, by), item_master)
+    filled, groups, guesses = side_by_side(
         catalog.sparkSession,
-        lambda: enrichment.guess_trade_codes(coded, by),
-        lambda: checkpoint(enrichment.first_seen_ids(catalog, start=rules.first_group_id, by=by)),
+        lambda: impute_group_mode(rows, GAP_COLUMNS, by),
+        lambda: checkpoint(enrichment.first_seen_ids(rows, start=rules.first_group_id, by=by)),
+        lambda: checkpoint(group_modes(voters, enrichment.TRADE_CODES, [*by, "level2"])),
     )
     return (
-        articles.transform(enrichment.attach_keywords, filled, rules.keyword_length, by)
+        sellable(filled, by)
+        .transform(enrichment.attach_keywords, filled, rules.keyword_length, by)
+        .transform(enrichment.attach_trade_codes, item_master)
+        .transform(fill_from, guesses, [*by, "level2"])
         .transform(enrichment.attach_group_id, groups, by=by)
         .transform(enrichment.translate_codes, crosswalk.codes)
     )

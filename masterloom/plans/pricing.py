@@ -9,7 +9,7 @@ from masterloom.operators.articles import BASE_TIER
 from masterloom.operators.attributes import add_descriptions
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import lower_median, with_neighbours
-from masterloom.workspace import stage
+from masterloom.workspace import checkpoint, stage
 
 CATEGORY_LEVELS = ("level2", "level3", "level4")
 
@@ -51,13 +51,14 @@ def category_rollup(articles: DataFrame) -> DataFrame:
 
     Articles are summed up per leaf first, so only the leaves are repeated for every depth.
     """
-    leaves = articles.groupBy(*CATEGORY_LEVELS).agg(
+    sums = articles.groupBy(*CATEGORY_LEVELS).agg(
         F.count("*").alias("articles"),
         F.count("price").alias("priced"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
         F.sum("price").alias("total"),
     )
+    leaves = checkpoint(sums).rows
     measures = [
         F.zeroifnull(F.sum("articles")).alias("articles"),
         F.zeroifnull(F.sum("priced")).alias("priced_articles"),

@@ -1,5 +1,7 @@
 """The append-only log under ``<root>/ledger`` of which version was created, when and where."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def append_run_ledger(runs: DataFrame, root: str) -> None:
         version_location().alias("location"),
     )
     new = join_null_safe(entries, read_ledger(runs.sparkSession, root), list(LEDGER), "anti")
-    new.hint("rebalance").write.parquet(f"{root}/ledger", mode="append")
+    # Appending to one folder would also commit whatever a killed append had left in there.
+    new.hint("rebalance").write.parquet(f"{root}/ledger/append={uuid.uuid4()}")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """All entries; none before the first run."""
     if not storage.exists(spark, f"{root}/ledger"):
         return empty_table(spark, LEDGER)
-    return spark.read.schema(ddl(LEDGER)).parquet(f"{root}/ledger")
+    return spark.read.schema(ddl(LEDGER)).parquet(f"{root}/ledger").drop("append")

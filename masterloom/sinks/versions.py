@@ -91,13 +91,8 @@ class VersionStore:
         self._replace(master.withColumns(labels), [version])
 
     def publish_all(self, masters: DataFrame, versions: Sequence[Version]) -> None:
-        """Replace several versions in one job; ``delivery_id`` tells their rows apart.
-
-        Rows are regrouped by version first, splitting large versions. Otherwise every task would
-        write a sliver of every version.
-        """
-        labelled = masters.join(F.broadcast(self.register(versions)), "delivery_id")
-        self._replace(labelled.hint("rebalance", *VERSION_KEYS), versions)
+        """Replace several versions in one job; ``delivery_id`` tells their rows apart."""
+        self._replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Read all or some published versions: their keys, ``delivery_id`` and 62 columns."""

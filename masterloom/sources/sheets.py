@@ -89,12 +89,13 @@ def read_headers(lines: DataFrame, layout: SheetLayout) -> DataFrame:
 def parse_lines(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     """Give every line a ``status``: accepted ones get typed columns, bad ones a ``reason``.
 
-    Lines that are not accepted keep their ``line_text``. Nothing is filtered, so each line is
-    split exactly once.
+    Lines that are not accepted keep their ``line_text``.
     """
     headers = read_headers(lines, layout).where("size(missing) = 0").drop("missing")
     is_data = (F.col("line_no") > layout.header_line) & (F.col("line_text") != "")
     readable = is_data & F.col("width").isNotNull()
+    # As a generator the split runs once per line; a later filter would inline it at every use.
+    fields = F.explode(F.array(F.when(readable, split_record(F.col("line_text")))))
     cells = [
         f"nullif(get(fields, int(positions[{index}]) - 1), '') AS {column.name}"
         for index, column in enumerate(layout.columns)
@@ -107,7 +108,7 @@ def parse_lines(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     )
     return (
         attach(lines, headers, ["file_name"])
-        .withColumn("fields", F.when(readable, split_record(F.col("line_text"))))
+        .withColumn("fields", fields)
         .selectExpr("*", *cells)
         .withColumn("reason", F.when(readable, _fault(layout)))
         .withColumn("status", status)

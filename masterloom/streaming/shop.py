@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from masterloom.config import AuditRules
 from masterloom.functions.prices import MATCH, MISMATCH, MISSING
+from masterloom.operators.joins import attach
 from masterloom.plans import audit
 from masterloom.schemas import READINGS, Schema
 from masterloom.sinks.merge_table import MergeTable
@@ -81,11 +82,13 @@ class PriceAlertsJob(_MasterWatch):
     @property
     def alerts(self) -> MergeTable:
         folder = f"{self.folder}/alerts"
-        return MergeTable(self.spark, folder, ALERTS, ["reading_id"], lambda rows: rows.distinct())
+        # Only new readings are ever stored, so there is nothing to resolve.
+        return MergeTable(self.spark, folder, ALERTS, ["reading_id"], resolve=lambda rows: rows)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        contradictions = self.judge(rows.distinct()).where(F.col("status") == MISMATCH)
-        self.alerts.merge(contradictions.join(self.alerts.read(), "reading_id", "anti"), batch)
+        found = checkpoint(self.judge(rows.distinct()).where(F.col("status") == MISMATCH))
+        known = attach(self.alerts.read().select("reading_id"), found, ["reading_id"], "semi")
+        self.alerts.merge(found.rows.join(known, "reading_id", "anti"), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ class Measured:
     count: int
     size_in_bytes: int
 
+    def renamed(self, names: dict[str, str]) -> "Measured":
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.withColumnsRenamed(names))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -57,6 +61,11 @@ def checkpoint(df: DataFrame) -> Measured:
     return Measured(observed.checkpoint(), **observation.get)
 
 
+def measured(table: DataFrame | Measured) -> Measured:
+    """Checkpoint a table unless its size is known already."""
+    return table if isinstance(table, Measured) else checkpoint(table)
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> Measured:
     """Compute ``df`` once into a Parquet table, optionally in parts that are read separately.
 
