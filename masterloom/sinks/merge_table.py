@@ -12,16 +12,17 @@ from masterloom import storage
 from masterloom.operators.joins import join_null_safe
 from masterloom.schemas import Schema, ddl, empty_table
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-MARKER = "_committed"
-COMMIT_PATH = re.compile(rf"(.*/(\d+)-({SNAPSHOT}|{CHANGES})-\w+)/{MARKER}$")
+MARKER_PREFIX = "_committed_"
+MARKER_PATH = re.compile(rf"(.*/(\d+)-(\d+)-\w+)/{MARKER_PREFIX}(\d+)$")
 
 
-class Commit(NamedTuple):
-    batch: int
-    kind: str
+class Part(NamedTuple):
+    """A finished folder that holds the batches ``first`` to ``last``, with one row per key."""
+
     folder: str
+    first: int
+    last: int
+    size_in_bytes: int
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,9 @@ class MergeTable:
     """A stored table with one row per key, for a single writer.
 
     ``resolve`` reduces rows of ``schema`` to one per key, and must give the same result however
-    they are split into batches. A merge stores the resolved batch beside the last snapshot, and
-    reading resolves just the keys that were touched since. After ``compact_after`` batches the
-    next merge writes a new snapshot. Each batch goes to a new folder that counts once its marker
-    exists; no folder is ever changed, so a stopped merge leaves the table as it was.
+    they are split into batches. A merge writes just its batch, to a new folder that counts once
+    its marker exists; reading resolves the folders against each other. No folder is ever changed
+    or removed, so a stopped merge leaves the table as it was and readers are never disturbed.
     """
 
     spark: SparkSession
@@ -40,70 +40,75 @@ class MergeTable:
     schema: Schema
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
-    compact_after: int = 16
+    max_parts: int = 16
 
     def load(self, rows: DataFrame) -> None:
         """Store the initial rows, one per key, as batch 0. Does nothing on an existing table."""
-        if not self.exists():
-            self._commit(rows, 0, SNAPSHOT)
+        if not self._parts():
+            self._write(rows, 0, 0)
 
     def merge(self, rows: DataFrame, batch: int | None = None, unique: bool = False) -> None:
         """Merge rows in as the next batch. A batch number that was already merged is skipped.
 
         Rows that are known to be ``unique`` per key are stored without a shuffle.
         """
-        commits = self._live_commits()
-        last = commits[-1].batch if commits else 0
-        batch = last + 1 if batch is None else batch
-        if batch <= last:
-            return
-        rows = rows.selectExpr(*self.schema)
-        changes = rows if unique else self.resolve(rows)
-        if sum(commit.kind == CHANGES for commit in commits) < self.compact_after:
-            self._commit(changes, batch, CHANGES)
-        else:
-            changes = changes.unionByName(self._scan(commits, CHANGES))
-            self._commit(self._apply(commits, changes), batch, SNAPSHOT)
+        upcoming = self.next_batch()
+        batch = upcoming if batch is None else batch
+        if batch >= upcoming:
+            rows = rows.selectExpr(*self.schema)
+            self._write(rows if unique else self.resolve(rows), batch, batch)
+            self._compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        commits = self._live_commits(before)
-        if all(commit.kind == SNAPSHOT for commit in commits):
-            return self._scan(commits, SNAPSHOT)
-        return self._apply(commits, self._scan(commits, CHANGES))
-
-    def exists(self) -> bool:
-        """Whether anything was stored yet."""
-        return bool(self._live_commits())
+        return self._combine(self._parts(before))
 
     def next_batch(self) -> int:
         """The number that the next merge gets unless it is given one."""
-        return max((commit.batch for commit in self._live_commits()), default=0) + 1
-
-    def _apply(self, commits: Sequence[Commit], changes: DataFrame) -> DataFrame:
-        """Resolve changes against the snapshot among ``commits``, if there is one."""
-        if all(commit.kind == CHANGES for commit in commits):
-            return self.resolve(changes).selectExpr(*self.schema)
-        snapshot, touched = self._scan(commits, SNAPSHOT), changes.select(*self.keys)
-        contested = join_null_safe(snapshot, touched, self.keys, "semi").unionByName(changes)
-        untouched = join_null_safe(snapshot, touched, self.keys, "anti")
-        return untouched.unionByName(self.resolve(contested))
-
-    def _live_commits(self, before: int | None = None) -> list[Commit]:
-        """The latest snapshot and the changes since, oldest first."""
-        markers = map(COMMIT_PATH.match, storage.find(self.spark, f"{self.folder}/*/{MARKER}"))
-        commits = sorted(Commit(int(found[2]), found[3], found[1]) for found in markers)
-        commits = [commit for commit in commits if before is None or commit.batch < before]
-        start = max((commit.batch for commit in commits if commit.kind == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.batch >= start]
-
-    def _scan(self, commits: Sequence[Commit], kind: str) -> DataFrame:
-        folders = [commit.folder for commit in commits if commit.kind == kind]
-        if not folders:
+        return max((part.last for part in self._parts()), default=0) + 1
+
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) < 2:
+            return self._scan(parts)
+        if not _oldest_dominates(parts):
+            return self.resolve(self._scan(parts)).selectExpr(*self.schema)
+        # Of a large old part, only the keys that were touched since need resolving.
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        touched = changes.select(*self.keys)
+        contested = join_null_safe(base, touched, self.keys, "semi").unionByName(changes)
+        return join_null_safe(base, touched, self.keys, "anti").unionByName(self.resolve(contested))
+
+    def _compact(self) -> None:
+        """Combine the newest parts when there are too many, leaving far larger old ones alone."""
+        parts = self._parts()
+        if len(parts) > self.max_parts:
+            while len(parts) > 2 and _oldest_dominates(parts):
+                parts = parts[1:]
+            self._write(self._combine(parts), parts[0].first, parts[-1].last)
+
+    def _parts(self, before: int | None = None) -> list[Part]:
+        """The parts that no compacted one stands in for, oldest first."""
+        markers = storage.find(self.spark, f"{self.folder}/*/{MARKER_PREFIX}*")
+        fields = (MARKER_PATH.match(marker).groups() for marker in markers)
+        stored = [Part(folder, *map(int, numbers)) for folder, *numbers in fields]
+        live: list[Part] = []
+        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+            is_covered = live and part.first <= live[-1].last
+            if not is_covered and (before is None or part.last < before):
+                live.append(part)
+        return live
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(part.folder for part in parts))
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
-        folder = f"{self.folder}/{batch:010d}-{kind}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
         rows.selectExpr(*self.schema).write.parquet(folder)
-        storage.make_marker(self.spark, f"{folder}/{MARKER}")
+        size = storage.size_in_bytes(self.spark, folder)
+        storage.make_marker(self.spark, f"{folder}/{MARKER_PREFIX}{size}")
+
+
+def _oldest_dominates(parts: Sequence[Part]) -> bool:
+    return parts[0].size_in_bytes > 2 * sum(part.size_in_bytes for part in parts[1:])

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-No row is ever too late, so the jobs use no watermarks. Their results depend neither on the order
-of arrival nor on how rows fall into batches.
+No row is ever too late, so the jobs use no watermarks and keep their state in those tables. Their
+results depend neither on the order of arrival nor on how rows fall into batches.
 """

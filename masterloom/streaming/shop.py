@@ -1,6 +1,7 @@
 """Jobs that follow the readings of the web shop."""
 
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,14 @@ class LatestShopPricesJob(StreamJob):
 
 
 class _MasterWatch(StreamJob):
-    """Judges readings by one master. Each master gets a new root, which bounds what is kept."""
+    """Judges readings by one master. Each master gets a new root, which bounds what is kept.
+
+    A reading may come again at any later time, so the ones that were dealt with are kept in a
+    table of the columns ``remembered``. Without a watermark, executors could not hold them all.
+    """
 
     schema = READINGS
+    remembered: ClassVar[Schema]
 
     def __init__(
         self, articles: DataFrame, root: str, run_date: date, rules: AuditRules = AuditRules()
@@ -66,53 +72,58 @@ class _MasterWatch(StreamJob):
         self.prices = audit.price_list(articles)
         self.run_date = run_date
         self.rules = rules
+        # Only unseen readings are ever stored, so there is nothing to resolve.
+        self.seen = MergeTable(
+            self.spark, f"{self.folder}/readings", self.remembered, ["reading_id"], lambda df: df
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return audit.readings_since(stream, self.run_date, self.rules.currency)
 
-    def judge(self, readings: DataFrame) -> DataFrame:
-        return audit.judge_readings(readings, self.prices, self.rules.tolerance)
+    def _judge(self, readings: DataFrame) -> DataFrame:
+        return audit.judge_readings(readings.distinct(), self.prices, self.rules.tolerance)
+
+    def _unseen(self, readings: DataFrame, batch: int) -> DataFrame:
+        """Drop what earlier batches stored. Ids rise with arrival, so old files are skipped."""
+        candidates = checkpoint(readings)
+        low, high = candidates.rows.agg(F.min("reading_id"), F.max("reading_id")).first()
+        earlier = self.seen.read(before=batch).select("reading_id")
+        in_range = earlier.where(F.col("reading_id").between(low, high))
+        repeats = attach(in_range, candidates, ["reading_id"], "semi")
+        return candidates.rows.join(repeats, "reading_id", "anti")
 
 
 class PriceAlertsJob(_MasterWatch):
     """Appends one alert per reading that contradicts the master, however often it arrives."""
 
     name = "price_alerts"
-
-    @property
-    def alerts(self) -> MergeTable:
-        folder = f"{self.folder}/alerts"
-        # Only new readings are ever stored, so there is nothing to resolve.
-        return MergeTable(self.spark, folder, ALERTS, ["reading_id"], resolve=lambda rows: rows)
+    remembered = ALERTS
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        found = checkpoint(self.judge(rows.distinct()).where(F.col("status") == MISMATCH))
-        known = attach(self.alerts.read().select("reading_id"), found, ["reading_id"], "semi")
-        self.alerts.merge(found.rows.join(known, "reading_id", "anti"), batch)
+        contradictions = self._judge(rows).where(F.col("status") == MISMATCH)
+        self.seen.merge(self._unseen(contradictions, batch), batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.seen.read()
 
 
 class DailyAuditJob(_MasterWatch):
-    """Counts each day's readings by outcome. Spark's state store remembers the ids it has seen."""
+    """Counts each day's readings by outcome, each reading once."""
 
     name = "daily_audit"
+    remembered = {"reading_id": "bigint"}
 
     @property
     def counts(self) -> MergeTable:
         folder = f"{self.folder}/counts"
         return MergeTable(self.spark, folder, DAILY_COUNTS, ["audit_date"], _add_up)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).dropDuplicates(["reading_id"])
-
     def process(self, rows: DataFrame, batch: int) -> None:
-        # The state store must see the batch exactly once, even if its counts are already stored.
-        readings = checkpoint(rows).rows
-        ones = [(F.col("status") == s).cast("bigint").alias(name) for name, s in COUNTERS.items()]
         day = F.to_date("observed_at").alias("audit_date")
-        self.counts.merge(self.judge(readings).select(day, *ones), batch)
+        unseen = self._unseen(self._judge(rows).select("reading_id", day, "status"), batch)
+        ones = {name: (F.col("status") == s).cast("bigint") for name, s in COUNTERS.items()}
+        self.counts.merge(unseen.withColumns(ones), batch)
+        self.seen.merge(unseen, batch)
 
     def read(self) -> DataFrame:
         total = sum(F.col(name) for name in COUNTERS)

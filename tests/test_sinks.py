@@ -81,15 +81,21 @@ def test_a_version_without_its_marker_is_not_published(spark, root, monkeypatch)
     assert store.pending([JANUARY]) == [JANUARY] and store.read().isEmpty()
 
 
-def test_merges_count_once_through_compactions(spark, root):
-    counts = counts_table(spark, root, compact_after=2)
-    counts.load(table(spark, COUNTS, [("untouched", 5), (None, 10)]))
+@pytest.mark.parametrize("size", [1, 5000])
+def test_merges_count_once_and_compaction_spares_a_large_table(spark, root, size):
+    untouched = {f"key {n}": n for n in range(size)}
+    counts = counts_table(spark, root, max_parts=2)
+    counts.load(table(spark, COUNTS, [*untouched.items(), (None, 10)]).coalesce(1))
+    loaded_files = set(counts.read().inputFiles())
     for batch in (1, 1, 2, 3, 2, 4):
         counts.merge(table(spark, COUNTS, [(None, 1), (None, 1), ("new", batch)]), batch)
     counts.load(table(spark, COUNTS, []))
-    assert as_dict(counts.read(), "key", "count") == {"untouched": 5, None: 18, "new": 10}
-    assert as_dict(counts.read(before=3), "key", "count") == {"untouched": 5, None: 14, "new": 3}
-    assert len({Path(name).parent for name in counts.read().inputFiles()}) == 2
+
+    assert as_dict(counts.read(), "key", "count") == {**untouched, None: 18, "new": 10}
+    assert as_dict(counts.read(before=3), "key", "count") == {**untouched, None: 14, "new": 3}
+    files = set(counts.read().inputFiles())
+    assert len({Path(name).parent for name in files}) <= 2
+    assert (loaded_files <= files) == (size > 1)
 
 
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, root, monkeypatch):
