@@ -7,6 +7,7 @@ from masterloom.config import MasterRules
 from masterloom.operators.attributes import add_descriptions, add_units
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import number_rows
+from masterloom.sinks.folders import own_folder
 from masterloom.workspace import checkpoint
 
 UNIT_COLUMNS = ("order_unit", "content_unit")
@@ -32,7 +33,7 @@ def buyer_versions(
 
 def publish_buyer_versions(versions: DataFrame, root: str) -> DataFrame:
     """Write each list to ``<root>/buyers/recipient=<buyer>`` and return them as stored."""
-    folder = f"{root}/buyers"
+    folder = own_folder(versions.sparkSession, root, "buyers")
     (
         versions.withColumn("recipient", F.col("buyer"))
         .write.partitionBy("recipient")

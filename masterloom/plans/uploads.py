@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.plans.master import build_master
+from masterloom.sinks.folders import own_folder
 from masterloom.sinks.reports import write_report
 from masterloom.sinks.sheet import export_sheet
 from masterloom.sources import sheets
@@ -27,10 +28,10 @@ class Ingested:
 def ingest_sheets(lines: DataFrame, layout: sheets.SheetLayout, root: str) -> Ingested:
     """Parse the lines once and file them by outcome, with a receipt for every file.
 
-    ``<root>/uploads/<kind>/status=accepted`` is the table of typed rows, and ``status=
-    quarantined`` beside it holds the bad lines with their reasons.
+    ``<root>/ingested/<kind>/status=accepted`` is the table of typed rows. Beside it,
+    ``status=quarantined`` holds the bad lines with their reasons.
     """
-    folder = f"{root}/uploads/{layout.kind}"
+    folder = own_folder(lines.sparkSession, root, "ingested", layout.kind)
     parsed = sheets.parse_lines(lines, layout)
     parsed.write.partitionBy("status").option("partitionOverwriteMode", "static").parquet(
         folder, mode="overwrite"

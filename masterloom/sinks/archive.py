@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.schemas import CATALOG, Schema, ddl
+from masterloom.sinks.folders import own_folder
 
 FILING: Schema = {"period": "string", "currency": "string", "delivery_id": "bigint"}
 
@@ -16,7 +17,7 @@ def snapshot_raw(labelled: DataFrame, root: str) -> None:
         labelled.selectExpr(*CATALOG, *FILING)
         .write.partitionBy(*FILING)
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(f"{root}/archive", mode="overwrite")
+        .parquet(own_folder(labelled.sparkSession, root, "archive"), mode="overwrite")
     )
 
 

@@ -18,9 +18,11 @@ from masterloom import storage
 from masterloom.layout import EXPORT, MASTER
 from masterloom.operators.attributes import export_layout
 from masterloom.schemas import ddl, empty_table
+from masterloom.sinks.folders import own_folder
 
 VERSION_KEYS = ("period", "currency")
-LOCATION = "master/period=%s/currency=%s"
+AREA = "master"
+LOCATION = f"{AREA}/period=%s/currency=%s"
 MARKER_PREFIX = "_published_"
 MARKER_PATH = re.compile(rf"period=([^/]+)/currency=([^/]+)/{MARKER_PREFIX}([^_]+)(?:_(-?\d+))?$")
 REGISTER = pa.schema({"period": pa.string(), "currency": pa.string(), "delivery_id": pa.int64()})
@@ -69,7 +71,7 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.folder = f"{root}/master"
+        self.folder = f"{root}/{AREA}"
 
     def published(self) -> list[Version]:
         """The complete versions, as told by their markers."""
@@ -118,7 +120,7 @@ class VersionStore:
             .observe(written, F.collect_set(F.struct(*VERSION_KEYS)).alias("keys"))
             .write.partitionBy(*VERSION_KEYS)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder, mode="overwrite")
+            .parquet(own_folder(self.spark, self.root, AREA), mode="overwrite")
         )
         with_rows = {tuple(keys) for keys in written.get["keys"]}
         for version in versions:

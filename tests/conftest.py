@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = local_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -44,6 +44,17 @@ def test_an_export_is_replaced_and_spells_prices_plainly(spark, root):
     assert rows_of(sheet.read_sheet(spark, folder), "PREIS") == [("12500000.00",)]
 
 
+def test_other_peoples_files_are_never_replaced(spark, tmp_path):
+    foreign = tmp_path / "exports" / "july" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(FileExistsError, match="not made by these jobs"):
+        sheet.export_sheet(master(spark), str(tmp_path), "july")
+    with pytest.raises(ValueError, match="does not name a folder"):
+        sheet.export_sheet(master(spark), str(tmp_path / "output"), "../..")
+    assert foreign.exists()
+
+
 def test_publishing_replaces_only_its_own_version(spark, root):
     store = VersionStore(spark, root)
     store.publish(master(spark, "A", "B"), JANUARY)

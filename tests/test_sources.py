@@ -76,7 +76,7 @@ def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, roo
         (6, "wrong_field_count"),
     ]
     assert rows_of(ingested.receipts, "accepted", "data_lines", "bad_lines") == [(True, 4, 3)]
-    assert spark.read.parquet(f"{root}/uploads/items/status=quarantined").count() == 3
+    assert spark.read.parquet(f"{root}/ingested/items/status=quarantined").count() == 3
 
 
 def test_parquet_without_positions_is_ordered_by_file_and_row(spark, tmp_path):
