@@ -17,7 +17,7 @@ from masterloom.plans.backfill import Backfill, stored_summary
 from masterloom.plans.deliveries import archive_deliveries, label_deliveries
 from masterloom.plans.monthly_run import MonthlyRun
 from masterloom.plans.uploads import master_from_sheets
-from masterloom.session import build_session
+from masterloom.session import build_session, local_session
 from masterloom.sinks.reports import write_report
 from masterloom.sources import files
 from masterloom.sources.crosswalk import read_crosswalk
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.command(build_session(), args)
+        args.command(local_session(args.local) if args.local else build_session(), args)
     except schemas.InputError as error:
         log.error("%s", error)
         return 1
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     option([watch], "--inbox", "folder in which new Parquet files appear", required=True)
     option([watch], "--every", "keep running at this interval, like '1 minute'")
     option([run, sheets, backfill, watch], "--rules", 'JSON file: {"master": {}, "audit": {}}')
+    option(list(parsers), "--local", "run on this machine alone", type=int, metavar="CORES")
     return parser
 
 

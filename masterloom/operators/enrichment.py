@@ -15,6 +15,7 @@ from masterloom.schemas import ECLASS_SOURCE, ITEM_MASTER, require_columns
 from masterloom.workspace import Measured
 
 TRADE_CODES = ("eccn", "commodity")
+SOURCE_CODES = {f"source_{code}": code for code in TRADE_CODES}
 
 
 def first_seen_ids(
@@ -62,18 +63,21 @@ def first_item_rows(item_master: DataFrame) -> DataFrame:
 
 
 def attach_trade_codes(articles: DataFrame, item_master: DataFrame) -> DataFrame:
-    """Add ``eccn``, ``commodity`` and whether the item master ``matched`` the article at all."""
-    joined = articles.join(first_item_rows(item_master), ARTICLE_KEY, "left")
-    return joined.withColumn("matched", F.col("item_src_row").isNotNull()).drop("item_src_row")
+    """Add ``eccn``, ``commodity`` and whether the item master ``matched`` the article at all.
 
+    ``source_eccn`` and ``source_commodity`` are copies that stay as given when gaps are filled.
+    """
+    given = {copy: F.col(code) for copy, code in SOURCE_CODES.items()}
+    return (
+        articles.join(first_item_rows(item_master), ARTICLE_KEY, "left")
+        .withColumns({"matched": F.col("item_src_row").isNotNull(), **given})
+        .drop("item_src_row")
+    )
 
-def guess_trade_codes(coded: DataFrame) -> DataFrame:
-    """Fill missing codes with the category's most frequent one, at one vote per article.
 
-    The codes as given remain in ``source_eccn`` and ``source_commodity``.
-    """
-    given = coded.withColumns({f"source_{code}": F.col(code) for code in TRADE_CODES})
-    return impute_group_mode(given, TRADE_CODES, ["level2"])
+def guess_trade_codes(coded: DataFrame) -> DataFrame:
+    """Fill missing codes with the category's most frequent one, at one vote per article."""
+    return impute_group_mode(coded, TRADE_CODES, ["level2"])
 
 
 def translate_codes(

@@ -19,26 +19,28 @@ from masterloom.workspace import Measured, checkpoint, stage
 def link_families(df: DataFrame, node: str, links: Sequence[str]) -> DataFrame:
     """Group rows through chains of links of any length, given at least two link columns.
 
-    Adds ``family_id``, the family's smallest value of the unique column ``node``, and
-    ``family_size``.
+    The link columns are replaced by ``family_id``, the family's smallest value of the unique
+    column ``node``, and by ``family_size``.
     """
-    rows = stage(df).rows
+    # Rows that share the first link become one node at once; the other links connect those nodes.
     first, *others = links
+    rows = stage(df).rows
     heads = rows.dropna(subset=first).groupBy(first).agg(F.min(node).alias("_node"))
-    rows = attach(rows, heads, [first]).withColumn("_node", F.coalesce("_node", node))
+    merged = attach(rows, heads, [first]).withColumn("_node", F.coalesce("_node", node))
+    rows = stage(merged.drop(first)).rows
 
     hub = ["_link", "_value"]
     members = rows.unpivot("_node", others, *hub).dropna(subset="_value")
     centres = (
         members.groupBy(*hub)
         .agg(
-            _elect(F.col("_node"), seed=0).alias("_centre"),
+            F.min_by("_node", _lot("_node", seed=0)).alias("_centre"),
             (F.min("_node") != F.max("_node")).alias("_bridges"),
         )
         .where("_bridges")
     )
     edges = attach(members, centres, hub, "inner").selectExpr("_node AS a", "_centre AS b")
-    rows = _relabel(rows, "_node", connected_components(edges))
+    rows = _relabel(rows.drop(*others), "_node", connected_components(edges))
 
     families = rows.groupBy("_node").agg(
         F.min(node).alias("family_id"), F.count("*").alias("family_size")
@@ -61,9 +63,10 @@ def connected_components(edges: DataFrame) -> Measured:
             break
         choices = remaining.rows.select(
             F.explode(F.array("a", "b")).alias("node"),
-            F.least(_ballot(F.col("a"), seed), _ballot(F.col("b"), seed)).alias("ballot"),
+            F.when(_lot("a", seed) < _lot("b", seed), F.col("a")).otherwise(F.col("b")).alias("to"),
         )
-        merge = checkpoint(choices.groupBy("node").agg(F.min("ballot")["node"].alias("label")))
+        label = F.min_by("to", _lot("to", seed)).alias("label")
+        merge = checkpoint(choices.groupBy("node").agg(label))
         merges.append(merge)
         edges = _relabel(_relabel(remaining.rows, "a", merge), "b", merge)
 
@@ -103,13 +106,9 @@ def nearest_source(df: DataFrame, links: Sequence[str], source: str) -> DataFram
         layers.append(rows.where(has_source).withColumn("hops", F.lit(hops)))
 
 
-def _ballot(node: Column, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), node.alias("node"))
-
-
-def _elect(node: Column, seed: int) -> Column:
-    """The node that the contraction pass with this seed would choose among a group."""
-    return F.min(_ballot(node, seed))["node"]
+def _lot(node: str, seed: int) -> Column:
+    """A node's random rank in one contraction pass."""
+    return F.xxhash64(F.lit(seed), node)
 
 
 def _relabel(df: DataFrame, column: str, labels: Measured) -> DataFrame:

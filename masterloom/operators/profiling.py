@@ -2,23 +2,29 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from masterloom.functions.versions import CURRENCY_PRIORITY, DEFAULT_CURRENCY, file_currency
 from masterloom.operators.enrichment import TRADE_CODES
 
 
+class NullTally:
+    """A :func:`null_profile` that is taken while ``rows`` are written, and so costs no scan."""
+
+    def __init__(self, df: DataFrame, columns: Iterable[str]):
+        self._observation = Observation()
+        self.rows = df.observe(self._observation, *_null_counts(df, columns))
+
+    def profile(self) -> DataFrame:
+        """The counts, once ``rows`` have been written."""
+        counts = [F.lit(n).cast("bigint").alias(name) for name, n in self._observation.get.items()]
+        return _as_profile(self.rows.sparkSession.range(1, numPartitions=1).select(*counts))
+
+
 def null_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per column with its ``null_count``. NaN counts as null; empty text doesn't."""
-    types = dict(df.dtypes)
-    counts = [
-        f"count_if(`{name}` IS NULL OR isnan(`{name}`)) AS `{name}`"
-        if types[name] in ("float", "double")
-        else f"count_if(`{name}` IS NULL) AS `{name}`"
-        for name in (types if columns is None else columns)
-    ]
-    return df.selectExpr(*counts).unpivot([], None, "column_name", "null_count")
+    return _as_profile(df.agg(*_null_counts(df, df.columns if columns is None else columns)))
 
 
 def count_missing_codes(coded: DataFrame, columns: Sequence[str] = TRADE_CODES) -> DataFrame:
@@ -40,3 +46,13 @@ def detect_currency(
 ) -> DataFrame:
     """The one ``currency`` under which a catalog, or each catalog in ``by``, is published."""
     return df.groupBy(*by).agg(file_currency(F.col(label), priority, default).alias("currency"))
+
+
+def _null_counts(df: DataFrame, columns: Iterable[str]) -> list[Column]:
+    floating = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    gaps = {c: F.isnull(c) | F.isnan(c) if c in floating else F.isnull(c) for c in columns}
+    return [F.count_if(is_gap).alias(name) for name, is_gap in gaps.items()]
+
+
+def _as_profile(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([], None, "column_name", "null_count")

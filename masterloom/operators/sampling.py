@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.operators.joins import attach
+from masterloom.operators.ordering import running_total
 from masterloom.workspace import stage
 
-ROWS_PER_BUCKET = 4096
-MAX_BUCKET_DIGITS = 5
+ROWS_PER_BUCKET = 65_536
 
 
 def draw_sample(
@@ -22,28 +22,21 @@ def draw_sample(
     """Draw ``size(population)`` rows of each group without replacement.
 
     Rows are drawn in the order of the MD5 of seed and ``key``, which must be unique, and get
-    their ``draw`` number and the group's ``population``. A hash's leading digits cut any group
-    into even buckets, at most 16^5. Counting those tells which buckets hold the sample and
-    where each one starts, so only they are sorted, each in its own task.
+    their ``draw`` number and the group's ``population``. The hash's leading digits cut any group
+    into even buckets. Counting those tells which buckets hold the sample and where each one
+    starts, so only they are sorted, each by itself.
     """
     population = stage(df)
-    buckets_needed = max(population.count // ROWS_PER_BUCKET, 1)
-    digits = min(len(f"{buckets_needed:x}"), MAX_BUCKET_DIGITS)
-    tickets = population.rows.withColumn(
-        "_ticket", F.md5(F.concat_ws(":", F.lit(str(seed)), key))
-    ).withColumn("_bucket", F.substring("_ticket", 1, digits))
+    hex_digits = len(f"{population.count // ROWS_PER_BUCKET:x}")
+    ticket = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
+    tickets = population.rows.withColumn("_ticket", ticket)
+    tickets = tickets.withColumn("_bucket", F.substring("_ticket", 1, hex_digits))
 
-    group = Window.partitionBy(*by)
     sample_size = size(F.col("population"))
+    counts = tickets.groupBy(*by, "_bucket").count()
     buckets = (
-        tickets.groupBy(*by, "_bucket")
-        .count()
-        .select(
-            *by,
-            "_bucket",
-            (F.sum("count").over(group.orderBy("_bucket")) - F.col("count")).alias("_before"),
-            F.sum("count").over(group).alias("population"),
-        )
+        running_total(counts, by, ["_bucket"], F.col("count"), "_through", "population")
+        .selectExpr(*by, "_bucket", "population", "_through - count AS _before")
         .where(F.col("_before") < sample_size)
     )
     within = Window.partitionBy(*by, "_bucket").orderBy("_ticket", key)

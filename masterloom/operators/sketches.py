@@ -11,8 +11,9 @@ from masterloom.workspace import checkpoint
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
 
-# Sketches of frequent values are merged in this many tasks before they meet in one.
-MERGE_FAN_IN = 256
+# A group's sketches, one per input task, are merged in this many tasks before they meet in one.
+MERGERS = 256
+MERGER = "_merger"
 
 
 def approx_cardinalities(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
@@ -22,14 +23,20 @@ def approx_cardinalities(df: DataFrame, by: str, columns: Sequence[str]) -> Data
     """
     # Sketches skip empty text, which is a value here, so they are fed hashes.
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
-    sketched = [F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in columns]
-    groups = checkpoint(
-        df.withColumns(hashes).groupBy(by).agg(F.count("*").alias("row_count"), *sketched)
-    ).rows
-    total = groups.agg(
+    partial = (
+        _with_merger(df.withColumns(hashes))
+        .groupBy(by, MERGER)
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in columns),
+        )
+    )
+    unions = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in columns),
-    )
+    ]
+    groups = checkpoint(partial.groupBy(by).agg(*unions)).rows
+    total = groups.agg(*unions)
     sketches = groups.withColumn("is_total", F.lit(False)).unionByName(
         total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )
@@ -46,8 +53,8 @@ def approx_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     tracked, reported = math.ceil(15 / share), math.ceil(2 / share)
     cells = df.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
     partial = (
-        cells.withColumn("_merger", F.spark_partition_id() % MERGE_FAN_IN)
-        .groupBy("column_name", "_merger")
+        _with_merger(cells)
+        .groupBy("column_name", MERGER)
         .agg(
             F.expr("count(*) AS cells"),
             F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"),
@@ -78,3 +85,7 @@ def approx_quantiles(
         .withColumn("pct", F.lit(list(percents)))
     )
     return groups.select(*by, "size", F.inline(F.arrays_zip("pct", value)))
+
+
+def _with_merger(df: DataFrame) -> DataFrame:
+    return df.withColumn(MERGER, F.spark_partition_id() % MERGERS)

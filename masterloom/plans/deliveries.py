@@ -18,6 +18,7 @@ from masterloom.operators.joins import attach
 from masterloom.operators.profiling import distinct_currencies
 from masterloom.sinks.archive import FILING, snapshot_raw
 from masterloom.sinks.versions import VERSION_KEYS
+from masterloom.workspace import checkpoint
 
 # Of two deliveries, the one that is greater in these columns is the more recent.
 RUN_ORDER = ("run_at", "delivery_id")
@@ -50,7 +51,8 @@ def archive_deliveries(labels: DataFrame, history: DataFrame, root: str) -> None
 def currency_labels(history: DataFrame) -> DataFrame:
     """The labels in each delivery. It is ``mixed`` if several could decide its currency."""
     known = F.coalesce(F.col("curr").isin(*CURRENCY_PRIORITY), F.lit(False))
-    labels = distinct_currencies(history, by=["delivery_id"]).withColumn("known", known)
+    counted = checkpoint(distinct_currencies(history, by=["delivery_id"])).rows
+    labels = counted.withColumn("known", known)
     mixes = labels.groupBy("delivery_id").agg((F.count_if("known") > 1).alias("mixed"))
     return attach(labels, mixes, ["delivery_id"])
 

@@ -7,6 +7,7 @@ from masterloom.operators.articles import sellable
 from masterloom.plans import catalog_quality, families, pricing
 from masterloom.schemas import CATALOG_FIELDS
 from masterloom.sources.tables import Tables
+from masterloom.workspace import checkpoint
 
 COUNTED_COLUMNS = {"partnum": "partnums", "ptitle": "titles", "productimage": "images"}
 KEY_COLUMNS = ("partnum", "level3", "unspsccode", "eclass", "productimage")
@@ -20,7 +21,7 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_currency_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency labels in the catalog, beside the one currency it will be published in."""
-    labels = profiling.distinct_currencies(Tables(spark, data_dir).catalog)
+    labels = checkpoint(profiling.distinct_currencies(Tables(spark, data_dir).catalog)).rows
     return labels.withColumn("currency", profiling.detect_currency(labels).scalar())
 
 

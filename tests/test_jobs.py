@@ -60,6 +60,8 @@ def test_monthly_run_completes_after_a_stop_and_repeats_nothing(spark, tmp_path,
     assert rows_of(read_ledger(spark, root)) == [entry]
     worklist = spark.read.parquet(f"{root}/reports/2024USD-MAR/audit_worklist")
     assert rows_of(worklist, "partnum", "status") == [("A", "match"), ("B", "missing")]
+    gaps = spark.read.parquet(f"{root}/reports/2024USD-MAR/null_profile")
+    assert_matches_definition(gaps, folder, "catalog_null_profile")
 
     april = replace(job, run_date=date(2024, 4, 1)).run()
     assert rows_of(april, "archived_rows", "published_rows") == [(3, 2)]

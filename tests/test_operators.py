@@ -131,9 +131,9 @@ def test_null_profile_counts_nan_but_not_empty_text(spark):
 @pytest.mark.parametrize("population", [999, 1000, 70_000])
 def test_sample_is_the_head_of_the_hash_order(spark, population):
     df = spark.range(population).selectExpr("string(id) AS key")
-    drawn = draw_sample(df, "key", lambda size: F.floor(size / 1000) * 9, seed=7)
+    drawn = draw_sample(df, "key", lambda size: F.floor(size / 1000) * 200, seed=7)
     tickets = {str(n): hashlib.md5(f"7:{n}".encode()).hexdigest() for n in range(population)}
-    expected = sorted(tickets, key=tickets.get)[: population // 1000 * 9]
+    expected = sorted(tickets, key=tickets.get)[: population // 1000 * 200]
     assert rows_of(drawn, "draw", "key") == list(enumerate(expected, start=1))
 
 
