@@ -46,8 +46,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals each hot key over as many tasks as its share of the rows needs.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a task that
-    is run again sends every row to the same place. Exact copies share a salt: drop them first.
+    Only the lookup rows of hot keys are copied. The salt is a hash of the row and its partition:
+    it spreads exact copies too, and a task that is run again sends every row to the same place.
     """
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
@@ -56,8 +56,10 @@ def salted_join(
         return hashed.join(hot_keys, "_key_hash", "left").fillna({"_salts": 1})
 
     helpers = ("_key_hash", "_salts")
-    salted = with_salt_count(rows).withColumn("_salt", F.expr("pmod(xxhash64(*), _salts)"))
-    copied = with_salt_count(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    one_salt = F.expr("pmod(xxhash64(spark_partition_id(), *), _salts)")
+    every_salt = F.expr("explode(sequence(0, _salts - 1))")
+    salted = with_salt_count(rows).withColumn("_salt", one_salt)
+    copied = with_salt_count(lookup).withColumn("_salt", every_salt)
     joined = join_null_safe(salted.drop(*helpers), copied.drop(*helpers), [*keys, "_salt"], how)
     return joined.drop("_salt")
 

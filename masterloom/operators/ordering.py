@@ -126,5 +126,5 @@ def _with_other_slices(
     summaries = on_border.groupBy(*by, SLICE).agg(*(c.alias(n) for n, c in summary.items()))
     handed = summaries.withColumns(dict(context)).drop(*summary)
     if sliced.rdd.getNumPartitions() <= 1:
-        handed = handed.limit(0)
+        handed = handed.where("false")
     return join_null_safe(sliced, F.broadcast(handed), [*by, SLICE])

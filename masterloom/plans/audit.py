@@ -190,9 +190,10 @@ def mismatch_episodes(
     """
     recent = readings_since(readings, run_date, rules.currency).dropna(subset="observed_price")
     judged = (
-        judge_readings(recent.distinct(), price_list(articles), rules.tolerance)
+        judge_readings(recent, price_list(articles), rules.tolerance)
         .where(F.col("status").isin(MATCH, MISMATCH))
         .select("partnum", "observed_at", "reading_id", _failed().alias("wrong"))
+        .distinct()
     )
     wrong, seen = F.col("wrong"), F.col("observed_at")
     right = (~wrong).cast("long")

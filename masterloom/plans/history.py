@@ -195,19 +195,15 @@ def audit_against_price_in_force(
     )
     delivered = labels.where("row_count > 0").select("currency", *RUN_ORDER)
     catalogs = delivered.unionByName(export, allowMissingColumns=True)
-    dated = _attach_catalog_in_force(readings.distinct(), catalogs)
+    dated = _attach_catalog_in_force(readings, catalogs)
 
     rows = history.unionByName(catalog, allowMissingColumns=True)
     prices = price_list(sellable(rows, by=["delivery_id"]), by=["delivery_id"])
     has_version = F.col("run_at").isNotNull()
     answerable = dated.withColumn("partnum", F.when(has_version, F.col("partnum")))
-    return judge_readings(answerable, prices, by=["delivery_id"]).select(
-        "reading_id",
-        "delivery_id",
-        "run_at",
-        "price",
-        F.when(has_version, F.col("status")).otherwise("no_version").alias("status"),
-    )
+    judged = judge_readings(answerable, prices, by=["delivery_id"])
+    status = F.when(has_version, F.col("status")).otherwise("no_version").alias("status")
+    return judged.select("reading_id", "delivery_id", "run_at", "price", status).distinct()
 
 
 def _attach_catalog_in_force(readings: DataFrame, catalogs: DataFrame) -> DataFrame:

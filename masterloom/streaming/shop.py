@@ -81,11 +81,11 @@ class _MasterWatch(StreamJob):
         return audit.readings_since(stream, self.run_date, self.rules.currency)
 
     def _judge(self, readings: DataFrame) -> DataFrame:
-        return audit.judge_readings(readings.distinct(), self.prices, self.rules.tolerance)
+        return audit.judge_readings(readings, self.prices, self.rules.tolerance)
 
     def _unseen(self, readings: DataFrame, batch: int) -> DataFrame:
-        """Drop what earlier batches stored. Ids rise with arrival, so old files are skipped."""
-        candidates = checkpoint(readings)
+        """Each reading that no earlier batch stored, once. The id range skips most old files."""
+        candidates = checkpoint(readings.distinct())
         low, high = candidates.rows.agg(F.min("reading_id"), F.max("reading_id")).first()
         earlier = self.seen.read(before=batch).select("reading_id")
         in_range = earlier.where(F.col("reading_id").between(low, high))

@@ -69,8 +69,10 @@ def test_attach_broadcasts_by_bytes_not_rows(spark):
         assert ("_salt" in physical_plan(joined)) == is_salted
 
 
-def test_salted_join_spreads_a_hot_key(spark_at_scale):
-    rows = spark_at_scale.range(40_000).selectExpr("id", "if(id < 36000, 0, id) AS key")
+@pytest.mark.parametrize("payload", ["id", "'exact copy'"])
+def test_salted_join_spreads_a_hot_key(spark_at_scale, payload):
+    ids = spark_at_scale.range(40_000, numPartitions=40)
+    rows = ids.selectExpr(f"{payload} AS payload", "if(id < 36000, 0, id) AS key")
     lookup = spark_at_scale.range(40_000).selectExpr("id AS key", "-id AS name")
     sizes = task_sizes(joins.salted_join(rows, lookup, ["key"]))
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
