@@ -33,7 +33,7 @@ log = logging.getLogger("masterloom")
 
 STREAM_JOBS: dict[str, Callable[[Tables, argparse.Namespace], StreamJob]] = {
     MasterVersionsJob.name: lambda tables, args: MasterVersionsJob(
-        Backfill.of(tables, args.output, _master_rules(args))
+        tables, args.output, _master_rules(args)
     ),
     SellableArticlesJob.name: lambda tables, args: SellableArticlesJob(tables.spark, args.output),
     CatalogEditsJob.name: lambda tables, args: CatalogEditsJob(tables.catalog, args.output),

@@ -52,8 +52,8 @@ def connected_components(edges: DataFrame) -> Measured:
     """Give every ``node`` of the edges ``a``-``b`` the ``label`` of its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the
-    neighbour with the lowest hash, or stays. Every pass shrinks the graph by a constant factor
-    in expectation, so even a long chain takes a logarithmic number of passes.
+    lowest hash among itself and its neighbours. Every pass is expected to shrink the graph by a
+    constant factor, so even a long chain takes logarithmically many passes.
     """
     merges = []
     for seed in count():
@@ -72,9 +72,8 @@ def connected_components(edges: DataFrame) -> Measured:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        # Relabelling swaps one node id for another, so the measured size still holds.
-        labels = replace(merge, rows=_relabel(merge.rows, "label", labels))
-    return labels
+        labels = _followed_by(merge, labels)
+    return checkpoint(labels.rows)
 
 
 def nearest_source(df: DataFrame, links: Sequence[str], source: str) -> DataFrame:
@@ -111,6 +110,11 @@ def _lot(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
+def _followed_by(first: Measured, second: Measured) -> Measured:
+    """Chain two labellings. That swaps one node id for another, so the measured size holds."""
+    return replace(first, rows=_relabel(first.rows, "label", second))
+
+
 def _relabel(df: DataFrame, column: str, labels: Measured) -> DataFrame:
     labelled = attach(df, labels.renamed({"label": "_label", "node": column}), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

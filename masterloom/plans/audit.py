@@ -5,7 +5,6 @@
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,7 @@ from masterloom.functions.media import product_check_url
 from masterloom.functions.prices import MATCH, MISMATCH, MISSING, cents, price_status, round_price
 from masterloom.operators.articles import ARTICLE_KEY, BASE_TIER, with_article_key
 from masterloom.operators.dedupe import keep_first
-from masterloom.operators.joins import attach
-from masterloom.operators.ordering import number_rows, running_total
 from masterloom.operators.sampling import draw_sample
-from masterloom.workspace import Measured, stage
-
-NOT_LISTED = "not_listed"
 
 
 def latest_readings(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -153,66 +147,6 @@ def explain_mismatches(checks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def readings_since(readings: DataFrame, run_date: date, currency: str) -> DataFrame:
-    """The readings that a master published on ``run_date`` has to answer for."""
-    start = F.lit(run_date).cast("timestamp_ntz")
-    return readings.where((F.col("currency") == currency) & (F.col("observed_at") >= start))
-
-
-def price_list(articles: DataFrame, by: Sequence[str] = ()) -> Measured:
-    """Store the prices that readings are judged by. An article without a number has no page."""
-    numbered = articles.dropna(subset="partnum")
-    return stage(numbered.selectExpr(*by, "partnum", "price", "true AS listed"))
-
-
-def judge_readings(
-    readings: DataFrame, prices: Measured, tolerance: float = 0.0, by: Sequence[str] = ()
-) -> DataFrame:
-    """Give every reading the listed ``price`` and a ``status``, which can also be not_listed."""
-    status = F.when(F.col("listed").isNull(), NOT_LISTED).otherwise(
-        price_status(F.col("price"), F.col("observed_price"), tolerance)
-    )
-    return (
-        attach(readings, prices, [*by, "partnum"])
-        .withColumn("observed_price", round_price(F.col("observed_price")))
-        .withColumn("status", status)
-        .drop("listed")
-    )
-
-
-def mismatch_episodes(
-    articles: DataFrame, readings: DataFrame, run_date: date, rules: AuditRules = AuditRules()
-) -> DataFrame:
-    """One row per unbroken run of readings that contradict an article's price.
-
-    The wrong readings of a run and the right one that ends it have the same number of right
-    readings before them, which makes that number the key to group by.
-    """
-    recent = readings_since(readings, run_date, rules.currency).dropna(subset="observed_price")
-    judged = (
-        judge_readings(recent, price_list(articles), rules.tolerance)
-        .where(F.col("status").isin(MATCH, MISMATCH))
-        .select("partnum", "observed_at", "reading_id", _failed().alias("wrong"))
-        .distinct()
-    )
-    wrong, seen = F.col("wrong"), F.col("observed_at")
-    right = (~wrong).cast("long")
-    runs = (
-        running_total(judged, ["partnum"], ["observed_at", "reading_id"], right, "right_so_far")
-        .groupBy("partnum", (F.col("right_so_far") - right).alias("run"))
-        .agg(
-            F.min(F.when(wrong, seen)).alias("first_seen"),
-            F.max(F.when(wrong, seen)).alias("last_seen"),
-            F.count_if(wrong).alias("readings"),
-            F.min(F.when(~wrong, seen)).alias("resolved_at"),
-        )
-        .where("readings > 0")
-    )
-    return number_rows(runs, ["partnum"], ["run"], "episode").select(
-        "partnum", "episode", "first_seen", "last_seen", "readings", "resolved_at"
-    )
-
-
 def _failed() -> Column:
     return F.col("status") != MATCH
 

@@ -1,6 +1,7 @@
 """Publishing the masters of many deliveries, in a way that can be stopped and resumed."""
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from typing import NamedTuple
@@ -58,20 +59,19 @@ class Backfill:
     def steps(self, history: DataFrame, installments: int = 1) -> Iterator[Step]:
         """Do the work step by step. More installments lose less of it when a job is stopped."""
         labels = checkpoint(label_deliveries(self.deliveries, history).where("row_count > 0")).rows
-        current = current_versions(labels)
-        pending = self.store.pending(current)
-        unlogged = [version for version in current if version not in pending]
-        for start in range(installments):
-            versions = pending[start::installments]
+        pending = self.store.pending(current_versions(labels))
+        size = math.ceil(len(pending) / installments)
+        while True:
+            versions, pending = pending[:size], pending[size:]
             if versions:
                 self._publish(history, versions)
                 yield Step(PUBLISHED, versions)
-            unlogged += versions
-            if unlogged:
-                is_settled = version_location().isin([version.location for version in unlogged])
-                append_run_ledger(labels.where(is_settled), self.store.root)
-                yield Step(LOGGED, unlogged)
-            unlogged = []
+            # This also logs what an earlier run published just before it was stopped.
+            is_pending = version_location().isin([version.location for version in pending])
+            append_run_ledger(labels.where(~is_pending), self.store.root)
+            yield Step(LOGGED, versions)
+            if not pending:
+                return
 
     def _publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
         rows = history.where(F.col("delivery_id").isin([v.delivery_id for v in versions]))

@@ -1,4 +1,4 @@
-"""How articles and prices move between versions, redeliveries and currencies.
+"""How articles and prices move from one version or redelivery to the next.
 
 ``labels`` is the result of ``plans.deliveries.label_deliveries`` and ``history`` holds the
 delivered rows. Each delivery is first reduced to one row per article, so a window over an
@@ -6,23 +6,18 @@ article sees one row per delivery however often the raw files repeat its number.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.functions.prices import is_positive_price
-from masterloom.functions.text import names_where
-from masterloom.functions.versions import CURRENCIES
 from masterloom.operators.articles import ARTICLE_KEY, sellable
 from masterloom.operators.changes import describe_changes, pair_steps, pair_tables
 from masterloom.operators.joins import attach
-from masterloom.operators.ordering import lower_median
 from masterloom.operators.profiling import detect_currency
-from masterloom.plans.audit import judge_readings, price_list
 from masterloom.plans.deliveries import RUN_ORDER
 from masterloom.sinks.versions import VERSION_KEYS
-from masterloom.workspace import Measured, checkpoint, stage
+from masterloom.workspace import Measured, checkpoint
 
 TRACKED_COLUMNS = ("price", "ptitle", "units", "level2", "level3", "unspsccode", "eclass")
 CHANGE_COLUMNS = (
@@ -34,7 +29,7 @@ CHANGE_COLUMNS = (
 
 
 def number_deliveries(labels: DataFrame, series: Sequence[str]) -> Measured:
-    """Number the deliveries of each series as ``step`` 1, 2, ... and name their predecessors."""
+    """Number the deliveries of each series as ``step`` 1, 2, ... and name their neighbours."""
     in_order = Window.partitionBy(*series).orderBy(*RUN_ORDER)
     return checkpoint(
         labels.select(
@@ -42,6 +37,7 @@ def number_deliveries(labels: DataFrame, series: Sequence[str]) -> Measured:
             *VERSION_KEYS,
             F.row_number().over(in_order).alias("step"),
             F.lag("period").over(in_order).alias("previous_period"),
+            F.lead("period").over(in_order).alias("next_period"),
             F.lag("delivery_id").over(in_order).alias("previous_delivery_id"),
         )
     )
@@ -122,13 +118,10 @@ def price_validity(labels: DataFrame, history: DataFrame) -> DataFrame:
 
     ``valid_to`` is the period of the version that ended the spell, or null while it lasts.
     """
-    versions = monthly_versions(labels).rows
-    series = Window.partitionBy("currency").orderBy("step")
-    dated = versions.withColumn("next_period", F.lead("period").over(series))
     timeline = Window.partitionBy("currency", "partnum").orderBy("step")
     previous = F.lag(F.struct(F.col("step") + 1, "price")).over(timeline)
     return (
-        articles_of(dated, history)
+        articles_of(monthly_versions(labels), history)
         .withColumn("starts", ~previous.eqNullSafe(F.struct("step", "price")))
         .withColumn("spell", F.count_if("starts").over(timeline))
         .groupBy("currency", "partnum", "spell")
@@ -142,98 +135,6 @@ def price_validity(labels: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def currency_matrix(labels: DataFrame, history: DataFrame) -> DataFrame:
-    """Per period and article: its price in each currency, and the versions that lack it."""
-    offered = F.collect_set("currency").over(Window.partitionBy("period")).alias("offered")
-    versions = labels.where("is_current").select("delivery_id", *VERSION_KEYS, offered)
-    currency = F.col("currency")
-    prices = [
-        F.max(F.when(currency == code, F.col("price"))).alias(f"price_{code.lower()}")
-        for code in CURRENCIES
-    ]
-    absences = {
-        code: F.bool_and(F.array_contains("offered", code) & (currency != code))
-        for code in sorted(CURRENCIES)
-    }
-    articles = articles_of(versions, history).groupBy("period", "partnum")
-    return articles.agg(*prices, names_where(absences).alias("absent_from"))
-
-
-def cross_currency_outliers(
-    labels: DataFrame, history: DataFrame, low: float = 0.95, high: float = 1.05
-) -> DataFrame:
-    """Prices whose ratio to the euro price strays from the median ratio of their version."""
-    versions = labels.where("is_current").select("delivery_id", *VERSION_KEYS)
-    price, in_euros = F.col("price"), F.col("currency") == "EUR"
-    same_article = Window.partitionBy("period", "partnum")
-    pairs = stage(
-        articles_of(versions, history)
-        .where(F.col("partnum").isNotNull() & is_positive_price(price))
-        .withColumn("eur_price", F.max(F.when(in_euros, price)).over(same_article))
-        .where(~in_euros & F.col("eur_price").isNotNull())
-        .selectExpr(*VERSION_KEYS, "partnum", "price", "eur_price", "price / eur_price AS ratio")
-    ).rows
-    usual = lower_median(pairs, VERSION_KEYS, "ratio", "usual_ratio")
-    deviation = F.col("ratio") / F.col("usual_ratio")
-    return attach(pairs, usual, VERSION_KEYS).where(~deviation.between(low, high))
-
-
-def audit_against_price_in_force(
-    labels: DataFrame,
-    history: DataFrame,
-    catalog: DataFrame,
-    readings: DataFrame,
-    run_date: date,
-    currency: str = "EUR",
-) -> DataFrame:
-    """Judge each reading by the catalog that stood in its currency when it was taken.
-
-    ``catalog`` is the current export, in force from ``run_date``. It has no ``delivery_id``.
-    """
-    export = catalog.sparkSession.range(1).select(
-        F.lit(currency).alias("currency"), F.lit(run_date).cast("timestamp_ntz").alias("run_at")
-    )
-    delivered = labels.where("row_count > 0").select("currency", *RUN_ORDER)
-    catalogs = delivered.unionByName(export, allowMissingColumns=True)
-    dated = _attach_catalog_in_force(readings, catalogs)
-
-    rows = history.unionByName(catalog, allowMissingColumns=True)
-    prices = price_list(sellable(rows, by=["delivery_id"]), by=["delivery_id"])
-    has_version = F.col("run_at").isNotNull()
-    answerable = dated.withColumn("partnum", F.when(has_version, F.col("partnum")))
-    judged = judge_readings(answerable, prices, by=["delivery_id"])
-    status = F.when(has_version, F.col("status")).otherwise("no_version").alias("status")
-    return judged.select("reading_id", "delivery_id", "run_at", "price", status).distinct()
-
-
-def _attach_catalog_in_force(readings: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """As-of join on currency and time that adds ``run_at`` and ``delivery_id``.
-
-    Each catalog is listed under the days on which it stood. A reading looks up its own day and
-    chooses among that day's few catalogs, so the readings are neither sorted nor multiplied.
-    """
-    succession = Window.partitionBy("currency").orderBy("run_at", F.asc_nulls_last("delivery_id"))
-    terms = checkpoint(catalogs.withColumn("ends_at", F.lead("run_at").over(succession))).rows
-    last_day = terms.agg(F.max(F.to_date("run_at"))).scalar()
-    days = F.sequence(F.to_date("run_at"), F.coalesce(F.to_date("ends_at"), "last_day"))
-    calendar = (
-        terms.withColumn("last_day", last_day)
-        .withColumn("day", F.explode(days))
-        .groupBy("currency", "day")
-        .agg(F.collect_list(F.struct(*RUN_ORDER, "ends_at")).alias("terms"))
-    )
-    moment = F.col("observed_at")
-    standing = F.filter(
-        "terms", lambda t: (t.run_at <= moment) & (t.ends_at.isNull() | (moment < t.ends_at))
-    )
-    return (
-        readings.withColumn("day", F.least(F.to_date(moment), last_day))
-        .transform(attach, calendar, ["currency", "day"])
-        .select(*readings.columns, F.get(standing, 0).alias("term"))
-        .select(*readings.columns, "term.run_at", "term.delivery_id")
-    )
-
-
 def _consecutive(
     deliveries: Measured, history: DataFrame, series: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.operators.articles import sellable
-from masterloom.plans import audit
+from masterloom.plans import audit, readings
 from masterloom.plans.corrections import CorrectedPrices
 from masterloom.queries._common import RUN_DATE, output_root
 from masterloom.sinks.reports import write_report
@@ -73,7 +73,7 @@ def price_mismatch_episodes(
 ) -> DataFrame:
     """The spells during which the shop showed another price than the master, and their ends."""
     tables = Tables(spark, data_dir)
-    return audit.mismatch_episodes(sellable(tables.catalog), tables.readings, run_date)
+    return readings.mismatch_episodes(sellable(tables.catalog), tables.readings, run_date)
 
 
 def _checks(tables: Tables) -> DataFrame:

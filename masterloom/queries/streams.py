@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.layout import CONTENT_COLUMNS
 from masterloom.operators.articles import sellable
-from masterloom.plans.backfill import Backfill
 from masterloom.queries._common import RUN_DATE, output_root
 from masterloom.sinks.versions import VERSION_KEYS
 from masterloom.sources.tables import Tables
@@ -22,7 +21,7 @@ def stream_master_versions(
 ) -> DataFrame:
     """Publish each delivery's master as it arrives, and read the versions back."""
     tables = Tables(spark, data_dir)
-    job = MasterVersionsJob(Backfill.of(tables, output_root(spark, root)))
+    job = MasterVersionsJob(tables, output_root(spark, root))
     published = replay(job, tables.history, whole="delivery_id")
     return published.selectExpr(*VERSION_KEYS, "delivery_id", *CONTENT_COLUMNS)
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masterloom.plans import history
+from masterloom.plans import currencies, history, readings
 from masterloom.plans.current_prices import CurrentPrices
 from masterloom.queries._common import RUN_DATE, delivery_labels, output_root
 from masterloom.sources.tables import Tables
@@ -43,13 +43,13 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's four price lists side by side, with the ones that lack an article."""
     tables = Tables(spark, data_dir)
-    return history.currency_matrix(delivery_labels(tables), tables.history)
+    return currencies.currency_matrix(delivery_labels(tables), tables.history)
 
 
 def cross_currency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that were converted from the euro list wrongly or not at all."""
     tables = Tables(spark, data_dir)
-    return history.cross_currency_outliers(delivery_labels(tables), tables.history)
+    return currencies.cross_currency_outliers(delivery_labels(tables), tables.history)
 
 
 def upsert_current_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -65,6 +65,6 @@ def audit_against_price_in_force(
 ) -> DataFrame:
     """Every shop reading, judged by the catalog that stood in its currency at that moment."""
     tables = Tables(spark, data_dir)
-    return history.audit_against_price_in_force(
+    return readings.audit_against_price_in_force(
         delivery_labels(tables), tables.history, tables.catalog, tables.readings, run_date
     )

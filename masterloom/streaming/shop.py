@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from masterloom.config import AuditRules
 from masterloom.functions.prices import MATCH, MISMATCH, MISSING
 from masterloom.operators.joins import attach
-from masterloom.plans import audit
+from masterloom.plans.audit import latest_readings
+from masterloom.plans.readings import NOT_LISTED, judge_readings, price_list, readings_since
 from masterloom.schemas import READINGS, Schema
 from masterloom.sinks.merge_table import MergeTable
 from masterloom.streaming.job import StreamJob
@@ -27,7 +28,7 @@ ALERTS: Schema = {
 
 # The daily counters, and the status that each one counts.
 COUNTERS = {
-    "not_listed": audit.NOT_LISTED,
+    "not_listed": NOT_LISTED,
     "missing": MISSING,
     "matches": MATCH,
     "mismatches": MISMATCH,
@@ -69,7 +70,7 @@ class _MasterWatch(StreamJob):
         self, articles: DataFrame, root: str, run_date: date, rules: AuditRules = AuditRules()
     ):
         super().__init__(articles.sparkSession, root)
-        self.prices = audit.price_list(articles)
+        self.prices = price_list(articles)
         self.run_date = run_date
         self.rules = rules
         # Only unseen readings are ever stored, so there is nothing to resolve.
@@ -78,10 +79,10 @@ class _MasterWatch(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return audit.readings_since(stream, self.run_date, self.rules.currency)
+        return readings_since(stream, self.run_date, self.rules.currency)
 
     def _judge(self, readings: DataFrame) -> DataFrame:
-        return audit.judge_readings(readings, self.prices, self.rules.tolerance)
+        return judge_readings(readings, self.prices, self.rules.tolerance)
 
     def _unseen(self, readings: DataFrame, batch: int) -> DataFrame:
         """Each reading that no earlier batch stored, once. The id range skips most old files."""
@@ -131,7 +132,7 @@ class DailyAuditJob(_MasterWatch):
 
 
 def _most_recent(readings: DataFrame) -> DataFrame:
-    return audit.latest_readings(readings, PRICE_KEYS)
+    return latest_readings(readings, PRICE_KEYS)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

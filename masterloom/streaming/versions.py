@@ -1,10 +1,14 @@
 """Master versions, published as catalog deliveries arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from masterloom.config import MasterRules
 from masterloom.plans.backfill import Backfill
 from masterloom.schemas import HISTORY
+from masterloom.sources.tables import Tables
 from masterloom.streaming.job import StreamJob
 from masterloom.workspace import stage
 
@@ -12,15 +16,17 @@ from masterloom.workspace import stage
 class MasterVersionsJob(StreamJob):
     """Publishes and logs each delivery, unless a more recent one already holds its version.
 
-    A delivery must be in the register and arrive whole: move its finished folder into the inbox.
+    A delivery must be registered first and then arrive whole: move its finished folder into the
+    inbox. The register is read anew for each batch; item master and crosswalk are read once.
     """
 
     name = "master_versions"
     schema = HISTORY
 
-    def __init__(self, backfill: Backfill):
-        super().__init__(backfill.store.spark, backfill.store.root)
-        self.backfill = backfill
+    def __init__(self, tables: Tables, root: str, rules: MasterRules = MasterRules()):
+        super().__init__(tables.spark, root)
+        self.data_dir = tables.folder
+        self.backfill = Backfill.of(tables, root, rules)
 
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
@@ -30,8 +36,9 @@ class MasterVersionsJob(StreamJob):
         return super().start(inbox, every)
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        register = Tables(self.spark, self.data_dir).deliveries
         # Building a master takes several narrow scans, and a raw batch can only be read whole.
-        self.backfill.run(stage(rows).rows)
+        replace(self.backfill, deliveries=register).run(stage(rows).rows)
 
     def read(self) -> DataFrame:
         return self.backfill.store.read()

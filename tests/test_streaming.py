@@ -7,7 +7,6 @@ import pytest
 
 from masterloom import storage
 from masterloom.operators.articles import sellable
-from masterloom.plans.backfill import Backfill
 from masterloom.sinks.ledger import read_ledger
 from masterloom.sources.tables import Tables
 from masterloom.streaming.catalog import CatalogEditsJob, SellableArticlesJob
@@ -123,9 +122,11 @@ def test_a_reading_counts_once_however_late(spark, root, deliver, deliver_twice)
 
 
 def test_only_a_more_recent_delivery_replaces_a_version(spark, tmp_path, root, deliver):
-    folder = write_tables(tmp_path / "tables", catalog_deliveries=[(n, july(n)) for n in (1, 2, 3)])
-    job = MasterVersionsJob(Backfill.of(Tables(spark, folder), root))
+    folder, register = tmp_path / "tables", []
+    job = MasterVersionsJob(Tables(spark, write_tables(folder)), root)
     for arriving, standing in ((1, 1), (3, 3), (2, 3)):
+        register.append((arriving, july(arriving)))
+        write_tables(folder, catalog_deliveries=register)
         deliver(job, *offers(*({"delivery_id": n, "partnum": f"P{n}"} for n in (arriving, 99))))
         assert rows_of(job.read(), "delivery_id", "supplier_aid") == [(standing, f"P{standing}")]
     assert rows_of(read_ledger(spark, root), "delivery_id") == [(1,), (2,), (3,)]
