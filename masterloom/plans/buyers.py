@@ -7,7 +7,7 @@ from masterloom.config import MasterRules
 from masterloom.operators.attributes import add_descriptions, add_units
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import number_rows
-from masterloom.sinks.folders import own_folder
+from masterloom.sinks.folders import write_folder
 from masterloom.workspace import checkpoint
 
 UNIT_COLUMNS = ("order_unit", "content_unit")
@@ -33,14 +33,10 @@ def buyer_versions(
 
 def publish_buyer_versions(versions: DataFrame, root: str) -> DataFrame:
     """Write each list to ``<root>/buyers/recipient=<buyer>`` and return them as stored."""
-    folder = own_folder(versions.sparkSession, root, "buyers")
-    (
-        versions.withColumn("recipient", F.col("buyer"))
-        .write.partitionBy("recipient")
-        .option("partitionOverwriteMode", "static")
-        .parquet(folder, mode="overwrite")
-    )
-    return versions.sparkSession.read.schema(versions.schema).parquet(folder).drop("recipient")
+    spark = versions.sparkSession
+    writer = versions.withColumn("recipient", F.col("buyer")).write.partitionBy("recipient")
+    folder = write_folder(spark, writer.format("parquet"), root, "buyers")
+    return spark.read.schema(versions.schema).parquet(folder).drop("recipient")
 
 
 def vocabulary_gaps(

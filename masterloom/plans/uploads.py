@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.plans.master import build_master
-from masterloom.sinks.folders import own_folder
+from masterloom.sinks.folders import write_folder
 from masterloom.sinks.reports import write_report
 from masterloom.sinks.sheet import export_sheet
 from masterloom.sources import sheets
@@ -31,12 +31,11 @@ def ingest_sheets(lines: DataFrame, layout: sheets.SheetLayout, root: str) -> In
     ``<root>/ingested/<kind>/status=accepted`` is the table of typed rows. Beside it,
     ``status=quarantined`` holds the bad lines with their reasons.
     """
-    folder = own_folder(lines.sparkSession, root, "ingested", layout.kind)
+    spark = lines.sparkSession
     parsed = sheets.parse_lines(lines, layout)
-    parsed.write.partitionBy("status").option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite"
-    )
-    stored = lines.sparkSession.read.schema(parsed.schema).parquet(folder)
+    writer = parsed.write.format("parquet").partitionBy("status")
+    folder = write_folder(spark, writer, root, f"ingested/{layout.kind}")
+    stored = spark.read.schema(parsed.schema).parquet(folder)
     receipts = sheets.file_receipts(lines, stored, layout)
     return Ingested(
         rows=sheets.accepted_rows(stored),

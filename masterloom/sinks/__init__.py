@@ -1 +1 @@
-"""Writers. Each owns one subfolder of an output root, and repeating a write is harmless."""
+"""Writers. Each fills one subfolder of an output root. None ever deletes a file."""

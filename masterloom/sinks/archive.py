@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masterloom.schemas import CATALOG, Schema, ddl
-from masterloom.sinks.folders import own_folder
+from masterloom import storage
+from masterloom.schemas import CATALOG, Schema, ddl, empty_table
+from masterloom.sinks.folders import new_draft, put_in_place
 
 FILING: Schema = {"period": "string", "currency": "string", "delivery_id": "bigint"}
+ARCHIVE: Schema = {**FILING, **CATALOG}
 
 
 def snapshot_raw(labelled: DataFrame, root: str) -> None:
@@ -13,15 +15,15 @@ def snapshot_raw(labelled: DataFrame, root: str) -> None:
 
     A delivery that is filed again replaces its own copy only. The source stays where it is.
     """
-    (
-        labelled.selectExpr(*CATALOG, *FILING)
-        .write.partitionBy(*FILING)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(own_folder(labelled.sparkSession, root, "archive"), mode="overwrite")
-    )
+    spark, draft = labelled.sparkSession, new_draft(root)
+    labelled.selectExpr(*ARCHIVE).write.partitionBy(*FILING).parquet(draft)
+    for delivery in storage.find(spark, "/".join([draft, *(f"{key}=*" for key in FILING)])):
+        filing = delivery.split("/")[-len(FILING) :]
+        put_in_place(spark, delivery, root, "/".join(["archive", *filing]))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """All archived rows. A filter on the filing columns reads only the matching folders."""
-    schema = {**FILING, **CATALOG}
-    return spark.read.schema(ddl(schema)).parquet(f"{root}/archive").selectExpr(*schema)
+    if not storage.exists(spark, f"{root}/archive"):
+        return empty_table(spark, ARCHIVE)
+    return spark.read.schema(ddl(ARCHIVE)).parquet(f"{root}/archive").selectExpr(*ARCHIVE)

@@ -1,24 +1,34 @@
-"""The subfolders of an output root in which earlier output may be replaced."""
+"""Replacing earlier output without destroying it, and without ever showing half of the new.
 
-from pyspark.sql import SparkSession
+Output is written as a draft under ``<root>/_drafts`` and renamed into place once it is complete.
+Whatever stood there is kept under ``<root>/_replaced``, so a wrong run can be rolled back.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from masterloom import storage
 
-OWNER_PREFIX = "_masterloom_"
 
+def new_draft(root: str) -> str:
+    """Name an unused folder on the same file system as the output."""
+    return f"{root}/_drafts/{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, root: str, location: str) -> str:
+    """Make a finished draft the folder ``<root>/<location>``, and return that."""
+    if {"", ".", ".."} & set(location.split("/")):
+        raise ValueError(f"{location!r} does not name a folder inside the output root")
+    folder = f"{root}/{location}"
+    if storage.exists(spark, folder):
+        storage.move(spark, folder, f"{root}/_replaced/{location}/{uuid.uuid4().hex}")
+    storage.move(spark, draft, folder)
+    return folder
 
-def own_folder(spark: SparkSession, root: str, area: str, name: str | None = None) -> str:
-    """Claim ``<root>/<area>`` and return it, or the folder ``name`` inside it.
 
-    A rerun replaces its earlier output. So that it can replace nothing else, an area that
-    already holds someone else's files is refused, as is a name that leads out of the area.
-    """
-    if name is not None and {"", ".", ".."} & set(name.split("/")):
-        raise ValueError(f"{name!r} does not name a folder inside {area}")
-    folder, claim = f"{root}/{area}", f"{root}/{OWNER_PREFIX}{area}"
-    is_occupied = storage.exists(spark, folder)
-    if not storage.exists(spark, claim):
-        if is_occupied:
-            raise FileExistsError(f"{folder} was not made by these jobs; choose another root")
-        storage.make_folder(spark, claim)
-    return folder if name is None else f"{folder}/{name}"
+def write_folder(spark: SparkSession, writer: DataFrameWriter, root: str, location: str) -> str:
+    """Run a prepared writer so that its output becomes ``<root>/<location>``, and return that."""
+    draft = new_draft(root)
+    writer.save(draft)
+    return put_in_place(spark, draft, root, location)

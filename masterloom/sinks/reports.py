@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from masterloom.sinks.folders import own_folder
+from masterloom.sinks.folders import write_folder
 
 
 def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
     """Write or replace a report, and return it as stored."""
-    folder = own_folder(report.sparkSession, root, "reports", name)
-    report.write.parquet(folder, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(folder)
+    spark = report.sparkSession
+    folder = write_folder(spark, report.write.format("parquet"), root, f"reports/{name}")
+    return spark.read.schema(report.schema).parquet(folder)

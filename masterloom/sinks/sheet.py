@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from masterloom.layout import EXPORT
 from masterloom.operators.attributes import export_layout
 from masterloom.schemas import ddl
-from masterloom.sinks.folders import own_folder
+from masterloom.sinks.folders import write_folder
 
 # RFC 4180 quoting, and none of Spark's trimming, so that every value survives unchanged.
 DIALECT = {
@@ -21,13 +21,12 @@ DIALECT = {
 
 def export_sheet(master: DataFrame, root: str, name: str) -> str:
     """Write or replace an export and return its folder. Every file in it has the header line."""
-    folder = own_folder(master.sparkSession, root, "exports", name)
     price = F.col("price")
     in_cents = price.try_cast("decimal(38, 2)")
     without_exponent = F.coalesce(in_cents.cast("string"), price.cast("string"))
     sheet = export_layout(master.withColumn("price", without_exponent))
-    sheet.write.options(**DIALECT).csv(folder, mode="overwrite")
-    return folder
+    writer = sheet.write.format("csv").options(**DIALECT)
+    return write_folder(master.sparkSession, writer, root, f"exports/{name}")
 
 
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Published masters: one folder per period and currency under ``<root>/master``.
 
-A folder holds the 62 export columns as Parquet and can be read alone. It counts as published
-only once it also holds a marker file, which names the delivery it was built from. The marker is
-written last and goes when the folder is replaced, so a stopped job leaves no version half done.
+A folder holds the 62 export columns as Parquet and can be read alone. It also holds a marker
+file that names the delivery it was built from. Folders are put in place only when complete, so a
+stopped job leaves no version half done, and the markers tell a restart what remains.
 """
 
 import re
@@ -11,14 +11,14 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterloom import storage
 from masterloom.layout import EXPORT, MASTER
 from masterloom.operators.attributes import export_layout
 from masterloom.schemas import ddl, empty_table
-from masterloom.sinks.folders import own_folder
+from masterloom.sinks.folders import new_draft, put_in_place
 
 VERSION_KEYS = ("period", "currency")
 AREA = "master"
@@ -71,7 +71,6 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.folder = f"{root}/{AREA}"
 
     def published(self) -> list[Version]:
         """The complete versions, as told by their markers."""
@@ -101,7 +100,7 @@ class VersionStore:
         chosen = [found for found in self.published() if versions is None or found in versions]
         stored = {**EXPORT, **dict.fromkeys(VERSION_KEYS, "string")}
         if chosen:
-            reader = self.spark.read.schema(ddl(stored)).option("basePath", self.folder)
+            reader = self.spark.read.schema(ddl(stored)).option("basePath", f"{self.root}/{AREA}")
             rows = reader.parquet(*(f"{self.root}/{version.location}" for version in chosen))
         else:
             rows = empty_table(self.spark, stored)
@@ -114,18 +113,13 @@ class VersionStore:
         return self.spark.createDataFrame(table)
 
     def _replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
-        written = Observation()
-        (
-            export_layout(labelled, keep=VERSION_KEYS)
-            .observe(written, F.collect_set(F.struct(*VERSION_KEYS)).alias("keys"))
-            .write.partitionBy(*VERSION_KEYS)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(own_folder(self.spark, self.root, AREA), mode="overwrite")
-        )
-        with_rows = {tuple(keys) for keys in written.get["keys"]}
+        draft = new_draft(self.root)
+        export = export_layout(labelled, keep=VERSION_KEYS)
+        export.write.partitionBy(*VERSION_KEYS).parquet(f"{draft}/{AREA}")
         for version in versions:
+            folder = f"{draft}/{version.location}"
             # A version without articles still replaces its predecessor.
-            if (version.period, version.currency) not in with_rows:
-                folder = f"{self.root}/{version.location}"
-                empty_table(self.spark, EXPORT).write.parquet(folder, mode="overwrite")
-            storage.make_marker(self.spark, f"{self.root}/{version.marker}")
+            if not storage.exists(self.spark, folder):
+                empty_table(self.spark, EXPORT).write.parquet(folder)
+            storage.make_marker(self.spark, f"{draft}/{version.marker}")
+            put_in_place(self.spark, folder, self.root, version.location)

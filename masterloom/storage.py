@@ -24,12 +24,6 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-
-
 def make_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which either exists in full or not at all."""
     file_system, path = _resolve(spark, location)
@@ -37,9 +31,11 @@ def make_marker(spark: SparkSession, location: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
+    """Rename a folder within one file system, creating the target's parents."""
+    file_system, old_path = _resolve(spark, source)
+    _, new_path = _resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(old_path, new_path):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -157,6 +157,7 @@ def test_version_labels(check):
 
 
 def test_broken_quoting_is_refused(evaluate):
+    # These damaged records are made up for the test.
     broken = ['"open', 'a,b"c', '"a"b', ' "a"', '"a""']
     assert evaluate(records.split_record, broken) == [None] * len(broken)
 

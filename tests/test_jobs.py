@@ -69,7 +69,7 @@ def test_monthly_run_completes_after_a_stop_and_repeats_nothing(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "after"), [(storage, "make_marker", 3), (backfill, "append_run_ledger", 1)]
+    ("owner", "step", "after"), [(storage, "move", 3), (backfill, "append_run_ledger", 1)]
 )
 def test_backfill_resumes_wherever_it_stopped(tables, root, monkeypatch, owner, step, after):
     job = Backfill.of(tables, root)

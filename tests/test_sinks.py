@@ -38,21 +38,23 @@ def test_every_text_survives_the_csv_export(spark, root):
     assert rows_of(read, "SUPPLIER_AID", "UNSPSCCODE") == [(text, None) for text in sorted(texts)]
 
 
-def test_an_export_is_replaced_and_spells_prices_plainly(spark, root):
-    sheet.export_sheet(master(spark, "old"), root, "july")
+def test_an_export_spells_prices_plainly(spark, root):
     folder = sheet.export_sheet(table(spark, MASTER, [{"price": 1.25e7}]), root, "july")
     assert rows_of(sheet.read_sheet(spark, folder), "PREIS") == [("12500000.00",)]
 
 
-def test_other_peoples_files_are_never_replaced(spark, tmp_path):
-    foreign = tmp_path / "exports" / "july" / "notes.txt"
-    foreign.parent.mkdir(parents=True)
-    foreign.touch()
-    with pytest.raises(FileExistsError, match="not made by these jobs"):
-        sheet.export_sheet(master(spark), str(tmp_path), "july")
+def test_an_export_is_replaced_and_the_old_one_is_kept(spark, root):
+    sheet.export_sheet(master(spark, "old"), root, "july")
+    folder = sheet.export_sheet(master(spark, "new"), root, "july")
+    (kept,) = Path(root, "_replaced", "exports", "july").iterdir()
+    assert rows_of(sheet.read_sheet(spark, folder), "SUPPLIER_AID") == [("new",)]
+    assert rows_of(sheet.read_sheet(spark, str(kept)), "SUPPLIER_AID") == [("old",)]
+
+
+@pytest.mark.parametrize("name", ["", "../.."])
+def test_a_name_cannot_lead_out_of_its_folder(spark, root, name):
     with pytest.raises(ValueError, match="does not name a folder"):
-        sheet.export_sheet(master(spark), str(tmp_path / "output"), "../..")
-    assert foreign.exists()
+        sheet.export_sheet(master(spark), root, name)
 
 
 def test_publishing_replaces_only_its_own_version(spark, root):
@@ -85,11 +87,14 @@ def test_a_failing_build_leaves_the_old_version_standing(spark, root):
     assert rows_of(store.read(), "delivery_id", "supplier_aid") == [(-3, "A")]
 
 
-def test_a_version_without_its_marker_is_not_published(spark, root, monkeypatch):
+@pytest.mark.parametrize(("step", "after"), [("make_marker", 0), ("move", 0), ("move", 1)])
+def test_an_unfinished_version_is_never_visible(spark, root, monkeypatch, step, after):
     store = VersionStore(spark, root)
-    with fail_once(monkeypatch, storage, "make_marker"):
-        store.publish(master(spark, "A"), JANUARY)
-    assert store.pending([JANUARY]) == [JANUARY] and store.read().isEmpty()
+    store.publish(master(spark, "A"), JANUARY)
+    with fail_once(monkeypatch, storage, step, after):
+        store.publish(master(spark, "B"), JANUARY_AGAIN)
+    assert store.pending([JANUARY_AGAIN]) == [JANUARY_AGAIN]
+    assert rows_of(store.read(), "supplier_aid") == ([] if after else [("A",)])
 
 
 @pytest.mark.parametrize("size", [1, 5000])
