@@ -4,8 +4,8 @@ The legacy rules have known flaws that the current ones correct: "Pack of 50" co
 reaches the descriptions, a missing category reads "nan". Customers have imported those values
 for years, so the switch needs a list of every cell that will change.
 
-Where a legacy run would have stopped, on a missing title or a category without any trade code,
-it is taken to have carried on with the default value.
+A legacy run stops at a missing title and at a category without any trade code. Here it carries on
+with the default value, and the list of differences names those cells too.
 """
 
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from masterloom.layout import FEATURES
 from masterloom.operators.articles import ARTICLE_KEY, with_article_key
 from masterloom.operators.attributes import export_layout
 from masterloom.operators.dedupe import keep_first
+from masterloom.operators.enrichment import TRADE_CODES
 from masterloom.operators.imputation import impute_global_mode
 from masterloom.operators.joins import attach
 from masterloom.plans.master import derive_columns, enrich_articles
@@ -50,12 +51,15 @@ LEGACY_PACK_SIZES = {
 LEGACY_IMAGE_REWRITES = (("small", "large"), ("sm", "lrg"))
 LEGACY_MISSING_TEXT = "nan"
 
+RUN_STOPS = "legacy_run_stops"
+
 
 class LegacyCell(NamedTuple):
     """A master column's legacy value, and why the current one may differ."""
 
     value: Column
     cause: str
+    stops_if_null: str | None = None
 
 
 def legacy_master(
@@ -81,19 +85,23 @@ def legacy_differences(
     Both values are derived from the same row, so comparing needs no join. Null and empty text
     are equal here, because both are exported as a blank cell.
     """
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            cell.value.cast("string").alias("legacy_value"),
-            F.col(name).cast("string").alias("current_value"),
-            F.lit(cell.cause).alias("cause"),
-        )
-        for name, cell in _legacy_cells(rules).items()
-    ]
+    comparisons = [_compare(name, cell) for name, cell in _legacy_cells(rules).items()]
     return (
         _both_inputs(catalog, item_master, crosswalk, rules)
         .select("supplier_aid", F.inline(F.array(*comparisons)))
-        .where("coalesce(legacy_value, '') <> coalesce(current_value, '')")
+        .where("stops OR coalesce(legacy_value, '') <> coalesce(current_value, '')")
+        .drop("stops")
+    )
+
+
+def _compare(name: str, cell: LegacyCell) -> Column:
+    stops = F.isnull(cell.stops_if_null) if cell.stops_if_null else F.lit(False)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.when(~stops, cell.value.cast("string")).alias("legacy_value"),
+        F.col(name).cast("string").alias("current_value"),
+        F.when(stops, RUN_STOPS).otherwise(cell.cause).alias("cause"),
+        stops.alias("stops"),
     )
 
 
@@ -121,26 +129,30 @@ def _legacy_cells(rules: MasterRules) -> dict[str, LegacyCell]:
         return title.rlike(f"(?U){pattern}")
 
     unit = F.when(matches(LEGACY_PAIR), PAIR_UNIT).when(matches(LEGACY_PACK), PACK_UNIT)
+    unit = unit.otherwise(F.col("order_unit"))
     sizes = [F.when(matches(pattern), size) for size, pattern in LEGACY_PACK_SIZES.items()]
+    quantity = F.coalesce(*reversed(sizes), F.lit(1))
     large_url = large_image_url(F.col("productimage"), LEGACY_IMAGE_REWRITES)
     large_name = media_file_name(large_url, rules.large_image_base)
     short_title = description(title, rules.short_description_length)
     keyword = cap_keyword("legacy_keyword", rules.keyword_length)
     cells = {
         "unspsc": LegacyCell(_if_categorised("unspsc"), "code_kept_without_category"),
-        "content_unit": LegacyCell(unit.otherwise(F.col("order_unit")), "pack_phrase_reread"),
-        "pack_quantity": LegacyCell(F.coalesce(*reversed(sizes), F.lit(1)), "pack_phrase_reread"),
+        "content_unit": LegacyCell(unit, "pack_phrase_reread", stops_if_null="ptitle"),
+        "pack_quantity": LegacyCell(quantity, "pack_phrase_reread", stops_if_null="ptitle"),
         "description_short": LegacyCell(short_title, "title_cleaned"),
         "description_long": LegacyCell(title, "title_cleaned"),
         "keyword": LegacyCell(keyword, "keyword_cleaned"),
         "image_large": LegacyCell(large_name, "image_name_kept"),
         "image_large_url": LegacyCell(large_url, "image_name_kept"),
     }
+    by_code = {code: LegacyCell(F.col(code), RUN_STOPS, stops_if_null=code) for code in TRADE_CODES}
+    for code in ECLASS_TARGETS:
+        by_code[code] = LegacyCell(F.coalesce(code, f"unchecked_{code}"), "crosswalk_row_dropped")
     for feature in FEATURES:
-        if feature.source in ECLASS_TARGETS:
-            code = F.coalesce(feature.source, f"unchecked_{feature.source}")
-            for column in ("group_id", "fvalue"):
-                cells[f"{feature.prefix}_{column}"] = LegacyCell(code, "crosswalk_row_dropped")
+        if feature.source in by_code:
+            copies = (f"{feature.prefix}_group_id", f"{feature.prefix}_fvalue")
+            cells.update(dict.fromkeys(copies, by_code[feature.source]))
     return cells
 
 

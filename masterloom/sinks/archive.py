@@ -17,7 +17,7 @@ def snapshot_raw(labelled: DataFrame, root: str) -> None:
     """
     spark, draft = labelled.sparkSession, new_draft(root)
     labelled.selectExpr(*ARCHIVE).write.partitionBy(*FILING).parquet(draft)
-    for delivery in storage.find(spark, "/".join([draft, *(f"{key}=*" for key in FILING)])):
+    for delivery in storage.find(spark, draft, "/".join(f"{key}=*" for key in FILING)):
         filing = delivery.split("/")[-len(FILING) :]
         put_in_place(spark, delivery, root, "/".join(["archive", *filing]))
 

@@ -88,7 +88,7 @@ class MergeTable:
 
     def _parts(self, before: int | None = None) -> list[Part]:
         """The parts that no compacted one stands in for, oldest first."""
-        markers = storage.find(self.spark, f"{self.folder}/*/{MARKER_PREFIX}*")
+        markers = storage.find(self.spark, self.folder, f"*/{MARKER_PREFIX}*")
         fields = (MARKER_PATH.match(marker).groups() for marker in markers)
         stored = [Part(folder, *map(int, numbers)) for folder, *numbers in fields]
         live: list[Part] = []

@@ -74,8 +74,8 @@ class VersionStore:
 
     def published(self) -> list[Version]:
         """The complete versions, as told by their markers."""
-        pattern = f"{self.root}/{LOCATION % ('*', '*')}/{MARKER_PREFIX}*"
-        return [Version.from_marker(path) for path in storage.find(self.spark, pattern)]
+        pattern = f"{LOCATION % ('*', '*')}/{MARKER_PREFIX}*"
+        return [Version.from_marker(path) for path in storage.find(self.spark, self.root, pattern)]
 
     def pending(self, candidates: Iterable[Version]) -> list[Version]:
         """The candidates that are more recent than what is published in their place."""

@@ -3,12 +3,15 @@
 They go through Hadoop, so a path may lie on any file system that Spark itself can reach.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 

@@ -19,7 +19,7 @@ def replay(job: StreamJob, table: DataFrame, waves: int = 3, whole: str | None =
     wave = F.pmod(F.xxhash64(whole), F.lit(waves)) if whole else F.floor(F.rand(0) * waves)
     table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/pending")
     inbox = f"{folder}/inbox"
-    for number, pending in enumerate(storage.find(spark, f"{folder}/pending/wave=*")):
+    for number, pending in enumerate(storage.find(spark, folder, "pending/wave=*")):
         storage.move(spark, pending, f"{inbox}/{number}")
         job.catch_up(inbox)
     return job.read()

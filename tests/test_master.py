@@ -128,7 +128,7 @@ def test_legacy_titles_keep_their_flaws(spark, lookups):
 
 
 def test_legacy_differences_name_both_values(rows, lookups):
-    differences = legacy.legacy_differences(rows, *lookups)
+    differences = legacy.legacy_differences(rows.fillna("Post", "ptitle"), *lookups)
     found = rows_of(differences, "supplier_aid", "column_name", "legacy_value", "current_value")
     assert [row for row in found if not row[1].startswith("eclass")] == [
         (None, "description_long", MARKED_UP, "Film"),
@@ -147,6 +147,20 @@ def test_legacy_differences_name_both_values(rows, lookups):
     assert (None, "eclass_6_0_fvalue", "a", None) in found
 
 
+def test_cells_at_which_a_legacy_run_stops_are_listed(spark, lookups):
+    untitled = catalog(spark, {"partnum": "Z", "level2": "Posts", "level3": "Steel"})
+    differences = legacy.legacy_differences(untitled, *lookups)
+    assert set(rows_of(differences, "legacy_value", "cause")) == {(None, legacy.RUN_STOPS)}
+    assert as_dict(differences, "column_name", "current_value") == {
+        "content_unit": None,
+        "pack_quantity": "1",
+        "eccn_group_id": None,
+        "eccn_fvalue": None,
+        "commodity_group_id": None,
+        "commodity_fvalue": None,
+    }
+
+
 def test_legacy_differences_are_all_the_cells_in_which_the_masters_differ(spark, awkward_dir):
     def cells(query):
         return {
@@ -157,6 +171,6 @@ def test_legacy_differences_are_all_the_cells_in_which_the_masters_differ(spark,
 
     old, new = cells(queries.legacy_master), cells(queries.build_master)
     parity = queries.legacy_output_parity(spark, awkward_dir)
-    listed = rows_of(parity, "supplier_aid", "column_name")
+    listed = rows_of(parity.where(parity.cause != legacy.RUN_STOPS), "supplier_aid", "column_name")
     assert old.keys() == new.keys() and len(listed) == len(set(listed))
     assert old.keys() & listed == {cell for cell in old if old[cell] != new[cell]}
