@@ -7,17 +7,18 @@ quoting. Uploads differ in order and must be refused when broken, hence these ex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-RECORD = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+# A field and its comma, right after the previous one. Possessive quantifiers keep matching
+# linear and off the stack, however long the field is.
+NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
 def split_record(line: Column) -> Column:
     """The fields of a record without their quoting, or null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(RECORD), F.transform(quoted, _unquote)
-    )
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(NEXT_FIELD), 1)
+    # Matching stops at the first fault, and then the fields don't add up to the line.
+    if_whole = F.filter(F.array(matched), lambda fields: F.array_join(fields, ",") == line)
+    unquoted = F.transform(F.get(if_whole, 0), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

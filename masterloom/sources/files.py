@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterloom.functions.records import RECORD
+from masterloom.functions.records import split_record
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import number_rows, running_total
 from masterloom.schemas import CATALOG, ITEM_MASTER, InputError, Schema, conform
@@ -71,11 +71,12 @@ def read_records(spark: SparkSession, path: str, layout: sheets.SheetLayout) ->
     tagged = attach(lines, spans, ["file_name", "line_no"])
     text = F.array_join("parts.line_text", "\n")
     whole = F.array(F.struct(F.col("start").alias("line_no"), text.alias("line_text")))
+    restored = F.when(split_record(text).isNotNull(), whole).otherwise(F.col("parts"))
     records = (
         tagged.where("start IS NOT NULL")
         .groupBy("file_name", "start")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
-        .select("file_name", F.inline(F.when(text.rlike(RECORD), whole).otherwise(F.col("parts"))))
+        .select("file_name", F.inline(restored))
     )
     return tagged.where("start IS NULL").drop("start").unionByName(records)
 
