@@ -63,3 +63,11 @@ def sellable(catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by`` names the columns that tell several catalogs in one table apart.
     """
     return keep_first(with_article_key(base_price_rows(catalog)), [*by, ARTICLE_KEY], ["src_row"])
+
+
+def join_by_article(articles: DataFrame, details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Left-join a table that was deduplicated on the article key.
+
+    That left it partitioned and sorted, so merging is cheaper at any size than broadcasting it.
+    """
+    return articles.join(details.hint("merge"), [*by, ARTICLE_KEY], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.functions.text import cap_keyword, category_keyword, decode_ampersand
-from masterloom.operators.articles import ARTICLE_KEY, with_article_key
+from masterloom.operators.articles import ARTICLE_KEY, join_by_article, with_article_key
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.imputation import impute_group_mode
 from masterloom.operators.joins import attach
@@ -52,7 +52,7 @@ def attach_keywords(
     keys = [*by, ARTICLE_KEY]
     first_rows = keep_first(with_article_key(catalog), keys, ["src_row"])
     keyword = cap_keyword(decode_ampersand(category_keyword("level2", "level3")), max_len)
-    return articles.join(first_rows.select(*keys, keyword.alias("keyword")), keys, "left")
+    return join_by_article(articles, first_rows.select(*keys, keyword.alias("keyword")), by)
 
 
 def first_item_rows(item_master: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def attach_trade_codes(articles: DataFrame, item_master: DataFrame) -> DataFrame
     """
     given = {copy: F.col(code) for copy, code in SOURCE_CODES.items()}
     return (
-        articles.join(first_item_rows(item_master), ARTICLE_KEY, "left")
+        join_by_article(articles, first_item_rows(item_master))
         .withColumns({"matched": F.col("item_src_row").isNotNull(), **given})
         .drop("item_src_row")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from masterloom.config import AuditRules
 from masterloom.functions.media import product_check_url
 from masterloom.functions.prices import MATCH, MISMATCH, MISSING, cents, price_status, round_price
-from masterloom.operators.articles import ARTICLE_KEY, BASE_TIER, with_article_key
+from masterloom.operators.articles import ARTICLE_KEY, BASE_TIER, join_by_article, with_article_key
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.sampling import draw_sample
 
@@ -34,7 +34,7 @@ def reconcile_prices(
         "observed_at",
     )
     status = price_status(F.col("price"), F.col("observed_price"), rules.tolerance)
-    return articles.join(latest, ARTICLE_KEY, "left").withColumn("status", status)
+    return join_by_article(articles, latest).withColumn("status", status)
 
 
 def audit_sample(articles: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:

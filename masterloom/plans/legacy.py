@@ -18,7 +18,7 @@ from masterloom.functions.media import large_image_url, media_file_name
 from masterloom.functions.text import cap_keyword, category_keyword, description
 from masterloom.functions.units import PACK_UNIT, PAIR_UNIT
 from masterloom.layout import FEATURES
-from masterloom.operators.articles import ARTICLE_KEY, with_article_key
+from masterloom.operators.articles import ARTICLE_KEY, join_by_article, with_article_key
 from masterloom.operators.attributes import export_layout
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.enrichment import TRADE_CODES
@@ -119,7 +119,7 @@ def _both_inputs(
     unchecked = keep_first(crosswalk.dropped, [ECLASS_SOURCE], ECLASS_TARGETS).withColumnsRenamed(
         {version: f"unchecked_{version}" for version in ECLASS_TARGETS}
     )
-    return attach(current.join(keywords, ARTICLE_KEY, "left"), unchecked, [ECLASS_SOURCE])
+    return attach(join_by_article(current, keywords), unchecked, [ECLASS_SOURCE])
 
 
 def _legacy_cells(rules: MasterRules) -> dict[str, LegacyCell]:

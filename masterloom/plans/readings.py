@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from masterloom.concurrency import side_by_side
 from masterloom.config import AuditRules
 from masterloom.functions.prices import MATCH, MISMATCH, price_status, round_price
 from masterloom.operators.articles import sellable
@@ -98,10 +99,13 @@ def audit_against_price_in_force(
     )
     delivered = labels.where("row_count > 0").select("currency", *RUN_ORDER)
     catalogs = delivered.unionByName(export, allowMissingColumns=True)
-    dated = _attach_catalog_in_force(readings, catalogs)
-
     rows = history.unionByName(catalog, allowMissingColumns=True)
-    prices = price_list(sellable(rows, by=["delivery_id"]), by=["delivery_id"])
+    dated, prices = side_by_side(
+        catalog.sparkSession,
+        lambda: _attach_catalog_in_force(readings, catalogs),
+        lambda: price_list(sellable(rows, by=["delivery_id"]), by=["delivery_id"]),
+    )
+    # A reading without a catalog has no delivery id either, but must not meet the export's prices.
     has_version = F.col("run_at").isNotNull()
     answerable = dated.withColumn("partnum", F.when(has_version, F.col("partnum")))
     judged = judge_readings(answerable, prices, by=["delivery_id"])
