@@ -43,9 +43,16 @@ def label_deliveries(deliveries: DataFrame, history: DataFrame, *measures: Colum
     )
 
 
-def archive_deliveries(labels: DataFrame, history: DataFrame, root: str) -> None:
-    """File each known delivery whole under its period and currency, replaced ones included."""
-    snapshot_raw(attach(history, labels.select(*FILING), ["delivery_id"], "inner"), root)
+def archive_deliveries(
+    labels: DataFrame, history: DataFrame, root: str, regroup: bool = True
+) -> None:
+    """File each known delivery whole under its period and currency, replaced ones included.
+
+    ``regroup`` gathers the rows by delivery first, splitting large ones, so that files come out
+    at full size. Save that shuffle if ``history`` is already stored delivery by delivery.
+    """
+    rows = history.hint("rebalance", "delivery_id") if regroup else history
+    snapshot_raw(attach(rows, labels.select(*FILING), ["delivery_id"], "inner"), root)
 
 
 def currency_labels(history: DataFrame) -> DataFrame:

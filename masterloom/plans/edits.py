@@ -49,7 +49,8 @@ class StoredCatalog:
     def merge_in_batches(self, edits: DataFrame, batches: int) -> None:
         """Work off a backlog of edits in order of arrival, in batches of about equal size."""
         shares = [part / batches for part in range(1, batches)]
-        for cut in edits.approxQuantile("edit_id", shares, 0.01):
+        cuts = edits.approxQuantile("edit_id", shares, 0.01) if shares else []
+        for cut in cuts:
             self.merge(edits.where(F.col("edit_id") < cut))
             edits = edits.where(F.col("edit_id") >= cut)
         self.merge(edits)

@@ -48,7 +48,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    numbered = _number_through(stage(scanned).rows, "block", "position", "line_no", ["file_name"])
+    lines = stage(scanned)
+    if not lines.count:
+        raise InputError(f"{path} holds no lines")
+    numbered = _number_through(lines.rows, "block", "position", "line_no", ["file_name"])
     return numbered.select("file_name", "line_no", "line_text")
 
 

@@ -83,6 +83,19 @@ def test_backfill_resumes_wherever_it_stopped(tables, root, monkeypatch, owner,
     assert_matches_definition(read_ledger(tables.spark, root), tables.folder, "append_run_ledger")
 
 
+def test_a_huge_delivery_is_written_by_several_tasks(spark, tmp_path, root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = offers(*({"delivery_id": 1, "partnum": f"P{n}"} for n in range(20_000)))
+    register = [(1, datetime(2025, 1, 1))]
+    folder = write_tables(tmp_path, catalog_history=rows, catalog_deliveries=register)
+    inputs = Tables(session, folder)
+    job = Backfill.of(inputs, root)
+    job.run(inputs.history)
+    assert job.store.read().count() == 20_000 and len(job.store.read().inputFiles()) > 1
+
+
 def test_archiving_again_adds_nothing(tables, root):
     labels = label_deliveries(tables.deliveries, tables.history)
     for selection in (labels, labels.where("delivery_id = 3")):
@@ -99,6 +112,13 @@ def test_older_edits_never_win_by_arriving_later(tables, root):
     assert_matches_definition(stored.read(), tables.folder, "merge_catalog_edits")
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_a_backlog_of_edits_can_be_cut_into_any_number_of_batches(tables, root, batches):
+    merged = queries.merge_catalog_edits(tables.spark, tables.folder, root, batches)
+    assert_matches_definition(merged, tables.folder, "merge_catalog_edits")
+    assert StoredCatalog(tables.spark, root).table.next_batch() == batches + 1
+
+
 def test_a_refreshed_master_equals_a_full_rebuild(tables, root):
     queries.refresh_master_after_edits(tables.spark, tables.folder, root)
     corrected = apply_edits(tables.catalog, tables.edits)

@@ -54,6 +54,7 @@ def test_csv_item_master_is_read_past_its_banner(spark, tmp_path):
 @pytest.mark.parametrize(
     ("text", "message"),
     [
+        ("", "holds no lines"),
         ("Items\nItem Number,Commodity\nA,1\n", "lacks required columns: ECCN"),
         ("Items\nItem Number,Commodity,ECCN\nA,1,N\nB,1\n", "unreadable at line 4"),
     ],
