@@ -13,15 +13,11 @@ UNIT_ALIASES = {"C62": "PCE"}
 PACK_UNIT = "PK"
 PAIR_UNIT = "PR"
 
-
-def _phrase(pattern: str) -> str:
-    """Match whole words in any case. ``\\b`` is avoided: its meaning depends on the JVM version."""
-    return rf"(?i)(?<!\w){pattern}(?!\w)"
-
-
-PACK_OF_N = _phrase(r"pack(?:age)?\s+of\s+(\d+)")
-N_PACK = _phrase(r"(\d+)\s*pack(?:et|age)?s?")
-PAIR = _phrase("pair")
+# Pack and pair phrases as whole words in any case. Word boundaries are spelt out, since the meaning
+# of \b depends on the JVM version. Looking back only where a phrase starts is much faster.
+PACK_OF_N = r"(?i)pack(?<!\wpack)(?:age)?\s+of\s+(\d+)(?!\w)"
+N_PACK = r"(?i)(\d(?<!\w\d)\d*)\s*pack(?:et|age)?s?(?!\w)"
+PAIR = r"(?i)pair(?<!\wpair)(?!\w)"
 
 
 def recode(value: Column, mapping: Mapping[str, str]) -> Column:
