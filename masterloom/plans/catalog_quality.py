@@ -14,7 +14,7 @@ from masterloom.schemas import ECLASS_VERSIONS
 from masterloom.workspace import stage
 
 
-def import_checks() -> dict[str, Column]:
+def import_faults() -> dict[str, Column]:
     """The faults for which a customer's import rejects a master row, by name."""
 
     def is_empty(text: Column | str) -> Column:
@@ -37,7 +37,7 @@ def import_checks() -> dict[str, Column]:
 
 def validate_master(master: DataFrame) -> DataFrame:
     """One row per article and check that it fails."""
-    faults = F.array(*(F.when(failed, name) for name, failed in import_checks().items()))
+    faults = F.array(*(F.when(failed, name) for name, failed in import_faults().items()))
     check_name = F.explode(faults).alias("check_name")
     checks = master.select("supplier_aid", check_name, "catalog_group_id")
     return checks.dropna(subset="check_name")

@@ -36,13 +36,13 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's price beside the one that the shop last showed."""
-    checks = _checks(Tables(spark, data_dir))
+    checks = _reconciled(Tables(spark, data_dir))
     return checks.select("partnum", "price", "observed_price", "observed_at", "status")
 
 
 def audit_verdict_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on all the prices of each category."""
-    return audit.verdict_by_category(_checks(Tables(spark, data_dir)))
+    return audit.verdict_by_category(_reconciled(Tables(spark, data_dir)))
 
 
 def estimate_price_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def estimate_price_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each wrong price is likely wrong: a duplicate row, a bulk tier or a slipped decimal."""
     tables = Tables(spark, data_dir)
-    return audit.explain_mismatches(_checks(tables), tables.catalog)
+    return audit.explain_mismatches(_reconciled(tables), tables.catalog)
 
 
 def apply_price_corrections(
@@ -76,5 +76,5 @@ def price_mismatch_episodes(
     return readings.mismatch_episodes(sellable(tables.catalog), tables.readings, run_date)
 
 
-def _checks(tables: Tables) -> DataFrame:
+def _reconciled(tables: Tables) -> DataFrame:
     return audit.reconcile_prices(sellable(tables.catalog), tables.readings)
