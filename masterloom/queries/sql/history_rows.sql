@@ -1,6 +1,6 @@
 -- The delivered catalogs, with NaN as null.
 SELECT * REPLACE (
-    if(isnan(volumeprice), NULL, volumeprice) AS volumeprice,
-    if(isnan(productweight), NULL, productweight) AS productweight
+    if(volumeprice::TEXT LIKE '%nan', NULL, volumeprice) AS volumeprice,
+    if(productweight::TEXT LIKE '%nan', NULL, productweight) AS productweight
 )
 FROM catalog_history

@@ -1,5 +1,6 @@
+-- uses: catalog_rows
 WITH breaks AS (
-    SELECT * FROM price_catalog
+    SELECT * FROM catalog_rows
     WHERE partnum IS NOT NULL AND qtyamount >= 1 AND volumeprice > 0 AND isfinite(volumeprice)
     QUALIFY row_number() OVER (PARTITION BY partnum, qtyamount ORDER BY src_row) = 1
 )
