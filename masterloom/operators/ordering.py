@@ -82,6 +82,27 @@ def with_neighbours(
     return sliced.withColumns(neighbours).drop(SLICE)
 
 
+def carry_forward(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], column: str
+) -> DataFrame:
+    """Fill the nulls of a column with the latest earlier value in the group.
+
+    Over the union of two tables, this is an as-of join.
+    """
+    across = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col(column).isNotNull(), F.struct(*order_by))
+    sliced = _with_other_slices(
+        _slice(df, by, order_by),
+        by,
+        summary={"_tail": F.max_by(column, place)},
+        context={"_carried": F.last("_tail", ignorenulls=True).over(across)},
+    )
+    within = Window.partitionBy(*by, SLICE).orderBy(*order_by)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce(F.last(column, ignorenulls=True).over(so_far), "_carried")
+    return sliced.withColumn(column, latest).drop(SLICE, "_carried")
+
+
 def lower_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact ceil(n / 2)-th smallest non-null value of each group. Reads ``df`` twice.
 
