@@ -26,6 +26,9 @@ HASH_BITS = 26
 # A word is a term, and so is its beginning, which stands in for its inflected forms.
 STEM_LETTERS = 4
 
+# The value of a term that is beyond doubt found in toxic texts only.
+MAX_EMPHASIS = 5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -192,7 +195,7 @@ def _choose_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most widespread terms of those in two texts or more, and their emphasis.
 
-    Emphasis says how much more than its due a term is found in toxic texts, from 0 to 1. It is
+    Emphasis grows with the square of how far beyond its due a term is found in toxic texts. That is
     weighed by the likelihood ratio against chance, allowing for the number of terms tried.
     """
 
@@ -207,9 +210,10 @@ def _choose_terms(
     in_toxic = look_up(toxic_terms, toxic_counts, terms, 0)
 
     share = np.clip(in_toxic / in_all, 1e-6, 1 - 1e-6)
-    evidence = in_toxic * np.log(share / due) + (in_all - in_toxic) * np.log((1 - share) / (1 - due))
-    belief = _sigmoid(evidence - np.log(len(terms) + 1))
-    return terms, (belief * np.maximum(share - due, 0) / (1 - due)).astype(np.float32)
+    in_clean = in_all - in_toxic
+    evidence = in_toxic * np.log(share / due) + in_clean * np.log((1 - share) / (1 - due))
+    excess = _sigmoid(evidence - np.log(len(terms) + 1)) * np.maximum(share - due, 0) / (1 - due)
+    return terms, (MAX_EMPHASIS * np.square(excess)).astype(np.float32)
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
