@@ -8,12 +8,13 @@ recur become a repeated group, and tokens that only one side has become optional
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nlargest
 from itertools import groupby
 from zlib import crc32
 
-from masterloom.llm.html_tokens import NOISE, PROSE_TAGS, Block, Element, Label
+from masterloom.llm.html_tokens import NOISE, PROSE_TAGS, SUSPECT, Block, Element, Label
 
-# A text belongs to the template once it is unchanged on this many pages that differ in substance.
+# A text is template once it is unchanged on this many pages whose longest texts differ.
 WITNESSES = 3
 
 # A wrapper keeps this many of its most common terms. A page that has others adds them again when
@@ -66,8 +67,7 @@ def page_wrapper(page: Element) -> Term:
     """The wrapper of a single page, with its texts in their slots."""
     wrapper = _term(page)
     slots = [term for term in wrapper.walk() if term.blocks]
-    longest = max((block.text for slot in slots for block in slot.blocks), key=len, default="")
-    witness = crc32(longest.encode())
+    witness = crc32("".join(nlargest(2, _unsuspected_texts(wrapper), key=len)).encode())
     for slot in slots:
         text = "\n".join(block.text for block in slot.blocks)
         slot.chars, slot.value, slot.witnesses = len(text), crc32(text.encode()), [witness]
@@ -167,6 +167,13 @@ def _term(node: Element | Block) -> Term:
     return Term(node.label, _fold(children) if len(children) > 1 else children)
 
 
+def _unsuspected_texts(term: Term) -> Iterator[str]:
+    yield from (block.text for block in term.blocks)
+    for child in term.children:
+        if child.label.role != SUSPECT or child.label.tag == "form":
+            yield from _unsuspected_texts(child)
+
+
 def _kind(term: Term) -> tuple:
     """Siblings are occurrences of one thing if their labels agree, and those of their children."""
     if term.label.tag in PROSE_TAGS:
