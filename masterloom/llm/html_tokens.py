@@ -23,7 +23,8 @@ BLOCK_TAGS = PROSE_TAGS | set(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOISE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 TAG_ROLES = {"article": ARTICLE, "main": MAIN, "form": SUSPECT, "header": SUSPECT}
 
@@ -57,6 +58,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits; eight are beyond Unicode already.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _STATE_NAME = re.compile(r"(has|no|with|without|tag|category)[-_]")
 
 
@@ -153,7 +156,7 @@ class _Reader:
         content = self.open[-1][1]
         if content is not None:
             self.target = content
-            self.run.append(unescape(raw))
+            self.run.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             self.linked += len(self.run[-1].strip()) if self.in_link else 0
 
     def end_block(self) -> None:

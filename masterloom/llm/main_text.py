@@ -21,7 +21,7 @@ RECORD_DISCOUNT = 0.1
 
 @dataclass(eq=False)
 class _Part:
-    """A term that has text on this page. ``weight`` is the varying text it has on an average page."""
+    """A term that has text on this page. ``weight`` is its varying text on an average page."""
 
     term: Term
     children: list["_Part"]
@@ -90,7 +90,7 @@ def _part(term: Term, candidates: list[_Part | None]) -> _Part | None:
 
 
 def _without_suspects(part: _Part, page_weight: float, in_article: bool = False) -> _Part | None:
-    """Drop what calls itself furniture, unless it encloses the article or the article's headline."""
+    """Drop what calls itself furniture, unless it encloses the article or its headline."""
     if SUSPECT not in part.marks:
         return part
     if part.term.label.role == SUSPECT:

@@ -80,7 +80,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, word: int) -> int:
-        """The state whose longest stretch is that of ``state`` and the word, split off if needed."""
+        """The state whose longest stretch is that of ``state`` and the word; made if need be."""
         target = self.moves[state][word]
         if self.length[target] == self.length[state] + 1:
             return target

@@ -49,7 +49,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(captures: DataFrame, intervals: DataFrame, verdict: str = "verdict") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, intervals: DataFrame, verdict: str = "verdict"
+) -> DataFrame:
     """Add a struct column, or replace it, that judges each row's ``url`` at its ``fetched_at``.
 
     Of the entries active at that time, the one with the most path segments decides, then that with
@@ -109,7 +111,7 @@ def _patterns(url: Column, max_labels: int, max_segments: int) -> Column:
 
 
 def _active_at_fetch(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """As-of join: each probe with its entry's latest interval to have begun, unless that is over."""
+    """As-of join: each probe with its entry's latest interval to have begun, if not yet over."""
     openings = intervals.select(
         *_ENTRY,
         F.col("valid_from").alias("fetched_at"),

@@ -117,7 +117,7 @@ def prune(wrapper: Term) -> Term:
 
 
 def expression(term: Term, constants: bool = True) -> str:
-    """The wrapper as text, such as ``<ul>(<li>#text</li>)+</ul>``; template texts are ``#const``."""
+    """The wrapper as text, like ``<ul>(<li>#text</li>)+</ul>``. Template texts are ``#const``."""
     if term.is_text:
         return "#const" if constants and term.is_constant else term.label.tag
     groups: list[list[Term]] = []

@@ -11,6 +11,7 @@ from masterloom.llm.tables import read
 from tests.llm.corpus import QUESTION, bag, defined, documents, frame
 from tests.support import rows_of
 
+FRAGMENT = "The twelve old bridges across"
 WORDS = st.lists(st.integers(0, 2), max_size=12)
 
 
@@ -25,8 +26,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, text, lim
     automaton, found = SuffixAutomaton(items, sizes), set()
     for end, state, size, longest in automaton.scan(text):
         found.update((end, number) for number in automaton.windows[state][size])
-        shared = (n for n in range(end + 1) for i in items if text[end - n : end] in stretches(i, n))
-        assert longest == max(shared)
+        suffixes = [text[start:end] for start in range(end)]
+        assert longest == max(len(s) for s in suffixes for i in items if s in stretches(i, len(s)))
     assert found == {
         (start + size, number)
         for number, (item, size) in enumerate(zip(items, sizes))
@@ -46,11 +47,15 @@ def test_a_benchmark_in_many_blocks_gives_the_same_findings(spark, odd_corpus):
     assert ["10", "2", "9"] in [row["items"] for row in whole]
 
 
-@pytest.mark.parametrize(("share", "left"), [(1.0, "The twelve old bridges across it"), (0.3, "\n it")])
+@pytest.mark.parametrize(("share", "left"), [(1.0, FRAGMENT), (0.3, "\n")])
 def test_passages_are_cut_and_all_else_stays_as_it_is(spark, share, left):
     filler = " and so on" * 9
-    texts = [f"Ünï 😀 {QUESTION}{filler}", QUESTION, None, f"The twelve old bridges across it{filler}"]
-    docs = documents(spark, *texts)
-    cleaned = decontaminate(docs, frame(spark, "benchmark", [("1", QUESTION)]), max_item_share=share)
+    texts = [f"Ünï 😀 {QUESTION}{filler}", QUESTION, None, FRAGMENT + filler]
+    docs, benchmark = documents(spark, *texts), frame(spark, "benchmark", [("1", QUESTION)])
+    cleaned = decontaminate(docs, benchmark, max_item_share=share)
     assert cleaned.columns == docs.columns
-    assert rows_of(cleaned, "doc_id", "text") == [(0, f"Ünï 😀 \n?{filler}"), (2, None), (3, left + filler)]
+    assert rows_of(cleaned, "doc_id", "text") == [
+        (0, f"Ünï 😀 \n?{filler}"),
+        (2, None),
+        (3, left + filler),
+    ]

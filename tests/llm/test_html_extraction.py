@@ -88,7 +88,8 @@ def test_articles_are_told_from_the_furniture_of_each_site(any_spark):
 def test_wrappers_do_not_depend_on_partitions(spark):
     rows = [(n, f"http://{host}", site_page(host, n)[0]) for host in SITES for n in range(12)]
     pages = frame(spark, "pages", rows)
-    assert rows_of(infer_wrappers(pages.coalesce(1))) == rows_of(infer_wrappers(pages.repartition(3)))
+    together, apart = (infer_wrappers(pages.repartition(tasks)) for tasks in (1, 3))
+    assert rows_of(together) == rows_of(apart)
 
 
 def test_the_sample_pages_give_their_articles(spark, small_corpus):
@@ -151,8 +152,9 @@ def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks(monkeypatch):
         ("<nav>only a menu</nav><header>and a header</header>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("kept" + "<a " * 50_000, "kept"),
+        (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_by_itself(html, text):
     assert main_text(wrapper_of(html)) == text
@@ -162,7 +164,8 @@ def test_a_page_by_itself(html, text):
 @given(st.randoms(use_true_random=True))
 def test_no_markup_makes_extraction_fail(rng):
     tags = "div p a h1 li ul td article main header nav form span".split()
-    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), *"xyz" * 4, "<div class=ad>"]
+    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), *"xyz" * 4]
+    pieces.append("<div class=ad>")
     pages = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4)]
     wrapper = wrappers.loads(wrappers.dumps(wrapper_of(*pages)))
     assert set(main_text(generalise(wrapper, wrapper_of(pages[0])))) <= set("xyz\n")

@@ -39,7 +39,8 @@ def test_every_source_gives_its_target_and_no_document_is_taken_too_often(corpus
         taken[row.source] += row.taken
     targets = reshared_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         whole_epochs = taken[row.source] // max(row.source_size, 1)
         assert whole_epochs * row.size <= row.taken <= min(whole_epochs + 1, 2) * row.size
@@ -50,7 +51,7 @@ def test_blocks_hold_just_the_words_that_are_taken_whatever_the_partitions(spark
     rows = [(n, text, None, "abc"[n % 3]) for n, text in enumerate(texts)]
     docs = frame(spark, "documents", [*rows, rows[1]])
     options = {"budget": 1.1, "max_epochs": 3, "block_words": 16, "blocks_per_shard": 10}
-    mixture, again = (mix_sources(d, {"a": 3, "b": 1}, **options) for d in (docs, docs.repartition(3)))
+    mixture, again = (mix_sources(docs.repartition(n), {"a": 3, "b": 1}, **options) for n in (1, 3))
     blocks = sorted(mixture.blocks().collect())
     assert blocks == sorted(again.blocks().collect())
     assert [(b.shard, b.slot) for b in blocks] == [divmod(n, 10) for n in range(len(blocks))]
@@ -60,7 +61,8 @@ def test_blocks_hold_just_the_words_that_are_taken_whatever_the_partitions(spark
     for block in blocks:
         owners = [int(word.split(".")[0]) for word in block.text.split()]
         assert len(owners) == block.n_words and set(owners) == set(block.doc_ids)
-        assert all(part.strip() in texts[n] for n, part in zip(block.doc_ids, block.text.split("\n\n")))
+        for doc_id, part in zip(block.doc_ids, block.text.split("\n\n"), strict=True):
+            assert part in texts[doc_id]
         taken.update(owners)
     usage = bag(mixture.usage(), "doc_id", "taken").elements()
     assert taken == Counter(doc_id for doc_id, words in usage for _ in range(words))
@@ -69,8 +71,8 @@ def test_blocks_hold_just_the_words_that_are_taken_whatever_the_partitions(spark
 
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_each_key_selects_a_permutation(size):
-    indices = np.arange(size)
-    first, second = (permute(indices, np.full(size, size), np.full(size, k, np.uint64)) for k in (1, 9))
+    indices, sizes = np.arange(size), np.full(size, size)
+    first, second = (permute(indices, sizes, np.full(size, key, np.uint64)) for key in (1, 9))
     assert sorted(first) == sorted(second) == list(indices)
     assert size < 64 or (first != second).mean() > 0.8
 

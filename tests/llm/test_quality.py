@@ -55,7 +55,8 @@ def test_documents_whose_labels_are_withheld_are_judged_well(spark, sample_dir):
     assert kept.columns == docs.columns
     ids = {doc_id for (doc_id,) in rows_of(kept, "doc_id")}
     outcomes = Counter((good, n in ids) for n, good in labels.items() if n % 4 == 0)
-    assert outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 2 * outcomes[0, True]
+    assert outcomes[1, True] > 20 * outcomes[1, False]
+    assert outcomes[0, False] > 2 * outcomes[0, True]
 
 
 def test_every_row_gets_a_verdict_and_blank_texts_are_rejected(corpus):

@@ -79,4 +79,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = frame(spark, "documents", rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text", "group") == [(1, LONG_TEXT, "extra"), (2, "another", "extra")]
+    assert rows_of(kept, "doc_id", "text", "group") == [
+        (1, LONG_TEXT, "extra"),
+        (2, "another", "extra"),
+    ]

@@ -11,7 +11,13 @@ import pyarrow as pa
 import pytest
 
 from masterloom.llm import queries, toxicity
-from masterloom.llm.toxicity import Training, fit, hashed_terms, score_toxicity, train_toxicity_model
+from masterloom.llm.toxicity import (
+    Training,
+    fit,
+    hashed_terms,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm.conftest import write_corpus
 from tests.llm.corpus import documents, frame, stored
 from tests.support import rows_of
@@ -22,7 +28,7 @@ def is_held_out(doc_id):
 
 
 def paired_texts(count, seed):
-    """Made-up texts that are toxic only by a pair of words: each word alone is as often harmless."""
+    """Made-up texts that are toxic only by a pair of words: no word alone tells anything."""
     rng = random.Random(seed)
     picks = [(rng.randrange(2), rng.randrange(2)) for _ in range(count)]
     filler = [f"w{n}" for n in range(50)]
@@ -40,7 +46,8 @@ def fitted(texts, toxic, **options):
 
 def test_every_row_gets_a_score(corpus):
     rows = queries.toxicity_scores(*corpus).collect()
-    assert Counter((row.doc_id,) for row in rows) == Counter(stored(corpus[1], "documents", "doc_id"))
+    ids = stored(corpus[1], "documents", "doc_id")
+    assert Counter((row.doc_id,) for row in rows) == Counter(ids)
     for doc_id, held_out, score, predicted in rows:
         assert 0 <= score <= 1 and predicted == (score >= 0.7) and held_out == is_held_out(doc_id)
 
@@ -64,7 +71,8 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
 
 
 def test_the_score_is_the_sum_over_all_terms_and_pairs():
-    model, text = fitted(*paired_texts(100, seed=3), min_steps=30), pa.array(["Puppies swarm w1 w2"])
+    model = fitted(*paired_texts(100, seed=3), min_steps=30)
+    text = pa.array(["Puppies swarm w1 w2"])
     positions, values, _ = model.features(*hashed_terms(text))
     terms = model.parameters[positions] * values[:, None]
     logit = model.bias + terms[:, 0].sum() + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))

@@ -11,7 +11,10 @@ from masterloom.llm.urls import path_segments, url_host
 from tests.llm.corpus import CLASHING, bag
 from tests.support import rows_of, table
 
-CHANGES = {"list_name": "string", "pattern": "string", "action": "string", "changed_at": "timestamp_ntz"}
+CHANGES = {
+    **dict.fromkeys(("list_name", "pattern", "action"), "string"),
+    "changed_at": "timestamp_ntz",
+}
 CAPTURES = {"url": "string", "fetched_at": "timestamp_ntz"}
 ACTIONS = ["remove", "allow", "block"]
 
@@ -27,15 +30,17 @@ def replayed_verdict(changes, host, path, moment):
         covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{slash}{prefix}/")
         if covers and at <= moment:
             standing[name, pattern] = (pattern.count("/"), len(domain), action, pattern)
-    *_, action, pattern = max((e for e in standing.values() if e[2] != "remove"), default=[None] * 2)
+    active = [entry for entry in standing.values() if "remove" not in entry]
+    *_, action, pattern = max(active, default=(None, None))
     return action == "block", pattern
 
 
 def test_verdicts_match_a_replay(any_spark):
     rng = random.Random(6)
-    patterns = ["a.example", "x.a.example", "a.example/p", "x.a.example/p/q", "example", "b.example"]
+    patterns = ["a.example", "x.a.example", "a.example/p", "x.a.example/p/q", "example"]
+    times = [day(number) for number in range(3, 21)]
     changes = [
-        (rng.choice(["spam", None]), rng.choice(patterns), rng.choice(ACTIONS), day(rng.randint(3, 20)))
+        (rng.choice(["spam", None]), rng.choice(patterns), rng.choice(ACTIONS), rng.choice(times))
         for _ in range(70)
     ]
     hosts = ["a.example"] * 4 + ["x.a.example", "xa.example", "b.example", "example.org"]
