@@ -1,7 +1,7 @@
 """From raw documents to shards of training blocks.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. All but the last return the columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then that with the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id."""
     return build_hash_index(docs).survivors()
 
 
