@@ -7,9 +7,12 @@ quoting. Uploads differ in order and must be refused when broken, hence these ex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field and its comma, right after the previous one. Possessive quantifiers keep matching
-# linear and off the stack, however long the field is.
-NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:{OPEN_FIELD}"|[^",]*+)'
+
+# A field and its comma, right after the previous one.
+NEXT_FIELD = rf"\G({FIELD}),"
 
 
 def split_record(line: Column) -> Column:
@@ -21,6 +24,21 @@ def split_record(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether the text is a well-formed record."""
+    return line.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the text is the well-formed beginning of a record, and ends inside a quoted field."""
+    return line.rlike(rf"\A(?:{FIELD},)*+{OPEN_FIELD}\z")
+
+
+def count_separators(line: Column) -> Column:
+    """The number of commas outside quotes."""
+    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', ""))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -2,17 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
+from masterloom.operators.ordering import number_rows
 from masterloom.plans.master import build_master
 from masterloom.sinks.folders import write_folder
 from masterloom.sinks.reports import write_report
 from masterloom.sinks.sheet import export_sheet
 from masterloom.sources import sheets
 from masterloom.sources.crosswalk import Crosswalk
-from masterloom.sources.files import with_source_order
+from masterloom.sources.files import read_records, with_source_order
 from masterloom.workspace import stage
 
 
@@ -44,6 +45,19 @@ def ingest_sheets(lines: DataFrame, layout: sheets.SheetLayout, root: str) -> In
     )
 
 
+def recover_export(
+    spark: SparkSession, path: str, layout: sheets.SheetLayout, root: str
+) -> DataFrame:
+    """Ingest CSV files that are damaged in places, and list all that they hold by ``position``.
+
+    A sound record has its typed values, and any other line just its text, as ``broken_line``.
+    """
+    ingested = ingest_sheets(read_records(spark, path, layout), layout, root)
+    broken = ingested.quarantine.withColumnRenamed("line_text", "broken_line")
+    everything = ingested.rows.unionByName(broken, allowMissingColumns=True)
+    return number_rows(everything, [], ["file_name", "line_no"], "position")
+
+
 def master_from_sheets(
     catalog_lines: DataFrame,
     item_lines: DataFrame,

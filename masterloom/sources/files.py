@@ -10,18 +10,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterloom.functions.records import split_record
 from masterloom.operators.joins import attach
-from masterloom.operators.ordering import number_rows, running_total
+from masterloom.operators.ordering import running_total
 from masterloom.schemas import CATALOG, ITEM_MASTER, InputError, Schema, conform
 from masterloom.sources import sheets
+from masterloom.sources.records import assemble_records
 from masterloom.workspace import stage
 
 FORMATS = ("parquet", "csv")
 
-# Two unbalanced quotes that lie further apart than this are two mistakes, not one field.
-MAX_RECORD_LINES = 10_000
-
 
 def read_catalog(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read a catalog export from one file or a folder of them."""
@@ -40,9 +37,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     A large file is read in many blocks at once. Lines are numbered within their block, and the
-    blocks' sizes give each its starting number, so the lines themselves are never shuffled.
+    blocks' sizes give each its starting number, so the lines themselves are never shuffled. A line
+    ends at a line feed, and keeps any carriage return.
     """
-    scanned = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
@@ -58,30 +56,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str, layout: sheets.SheetLayout) -> DataFrame:
     """Like :func:`read_lines`, but a record with quoted line breaks stands whole on its first line.
 
-    Such a record runs from one line with an odd number of quotes to the next. Lines that don't
-    add up to a well-formed record stay apart, to be reported as broken.
+    Lines that start no well-formed record stay apart, to be reported as broken. Lines may end in
+    LF or in CR LF; files that use a bare CR are refused.
     """
     lines = read_lines(spark, path)
-    is_unbalanced = F.regexp_count("line_text", F.lit('"')) % 2 == 1
-    unbalanced = lines.where((F.col("line_no") > layout.header_line) & is_unbalanced)
-    spans = (
-        number_rows(unbalanced.drop("line_text"), ["file_name"], ["line_no"], "nth", start=0)
-        .groupBy("file_name", F.expr("nth DIV 2"))
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(F.col("end") - F.col("start") < MAX_RECORD_LINES)
-        .selectExpr("file_name", "start", "explode(sequence(start, end)) AS line_no")
-    )
-    tagged = attach(lines, spans, ["file_name", "line_no"])
-    text = F.array_join("parts.line_text", "\n")
-    whole = F.array(F.struct(F.col("start").alias("line_no"), text.alias("line_text")))
-    restored = F.when(split_record(text).isNotNull(), whole).otherwise(F.col("parts"))
-    records = (
-        tagged.where("start IS NOT NULL")
-        .groupBy("file_name", "start")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
-        .select("file_name", F.inline(restored))
-    )
-    return tagged.where("start IS NULL").drop("start").unionByName(records)
+    unsplit = lines.where((F.col("line_no") == 1) & F.col("line_text").rlike(r"\r[^\r]"))
+    if found := unsplit.select("file_name").first():
+        raise InputError(f"{found.file_name} ends its lines without a line feed")
+    return assemble_records(lines, layout)
 
 
 def with_source_order(rows: DataFrame) -> DataFrame:

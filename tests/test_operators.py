@@ -78,6 +78,19 @@ def test_salted_join_spreads_a_hot_key(spark_at_scale, payload):
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
 
 
+def test_carry_forward_fills_across_slices(any_spark, skewed):
+    rare = F.expr("if(pmod(position, 150) = 7, position, NULL)")
+    df = table(any_spark, SCHEMA, skewed).withColumn("value", rare)
+    expected = []
+    for group in in_order(skewed).values():
+        latest = None
+        for key, position, _ in group:
+            latest = position if position % 150 == 7 else latest
+            expected.append((key, position, latest))
+    filled = ordering.carry_forward(df, ["key"], ["position"], "value")
+    assert Counter(rows_of(filled)) == Counter(expected)
+
+
 def test_running_total_and_group_total(any_spark, skewed):
     df = table(any_spark, SCHEMA, skewed)
     totals = ordering.running_total(df, ["key"], ["position"], F.col("value"), "so_far", "total")

@@ -2,6 +2,8 @@
 
 import csv
 import math
+import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +57,7 @@ def test_csv_item_master_is_read_past_its_banner(spark, tmp_path):
     ("text", "message"),
     [
         ("", "holds no lines"),
+        ("Items\rItem Number,Commodity,ECCN\rA,1,N\r", "without a line feed"),
         ("Items\nItem Number,Commodity\nA,1\n", "lacks required columns: ECCN"),
         ("Items\nItem Number,Commodity,ECCN\nA,1,N\nB,1\n", "unreadable at line 4"),
     ],
@@ -80,6 +83,45 @@ def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, roo
     assert spark.read.parquet(f"{root}/ingested/items/status=quarantined").count() == 3
 
 
+def read_from_top_to_bottom(lines):
+    """Line numbers and texts of the records and broken lines, as a sequential reader finds them."""
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    record = re.compile(rf"{field},{field},{field}(?=\n|\Z)")
+    found, at = [], 0
+    while at < len(lines):
+        match = record.match("\n".join(lines[at:]))
+        found.append((at + 3, match[0] if match else lines[at]))
+        at += 1 + found[-1][1].count("\n")
+    return found
+
+
+def item_records(spark, path, *lines):
+    path.write_bytes("\n".join(["Items", "Item Number,Commodity,ECCN", *lines, ""]).encode())
+    records = files.read_records(spark, str(path), ITEM_SHEET)
+    return rows_of(records.where("line_no > 2"), "line_no", "line_text")
+
+
+def test_a_stray_or_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    stray, unclosed, sound = '1/4",1,N', 'X,"cut', '"two\r\nlines, ""quoted""",1,N'
+    written = [stray, sound, sound, unclosed, "B,2,N", sound, stray, sound, unclosed, "C,3,N"]
+    read = item_records(spark, tmp_path / "i.csv", *(f"{text}\r" for text in written))
+    assert [text for _, text in read] == written
+
+
+def test_a_record_may_have_any_number_of_lines(splitting, tmp_path):
+    long_record = '"' + "A,1,N\n" * 10_000 + '",2,N'
+    read = item_records(splitting, tmp_path / "i.csv", long_record, "B,3,N")
+    assert read == [(3, long_record), (10_004, "B,3,N")]
+
+
+def test_blocks_read_in_parallel_agree_with_a_sequential_reader(splitting, tmp_path):
+    # Among these made-up lines are some that both close one record and could open the next.
+    choices = ["a,b,c", 'a,"b', '",c', '"', 'x","y', ',",', 'a,b,"', '""', "", 'b"', '"a",b,c']
+    lines = random.Random(5).choices(choices, k=1500) + [',",'] * 7
+    assert item_records(splitting, tmp_path / "i.csv", *lines) == read_from_top_to_bottom(lines)
+
+
 def test_parquet_without_positions_is_ordered_by_file_and_row(spark, tmp_path):
     for name, numbers in (("2", "yb"), ("1", "zam")):
         rows = arrow_table(schemas.CATALOG_FIELDS, [{"partnum": number} for number in numbers])
