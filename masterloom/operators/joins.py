@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterloom.workspace import Measured, checkpoint, measured
+from masterloom.workspace import Measured, checkpoint, measured, rereadable
 
 BROADCAST_LIMIT_SETTING = "spark.masterloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Up to this many values are named in a scan's filter; of more, only their range is.
+MAX_LISTED_VALUES = 200
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -35,6 +38,25 @@ def attach(
     return salted_join(rows, lookup.rows, keys, how)
 
 
+def restrict(rows: DataFrame, wanted: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows that have one of the wanted keys, read from as little of their files as possible."""
+    wanted = measured(wanted)
+    return attach(rows.where(may_be_among(wanted, keys[0])), wanted, keys, "semi")
+
+
+def may_be_among(wanted: Measured, column: str) -> Column:
+    """A filter that passes every wanted value of a column. Unlike a join, it reaches the scan."""
+    value = F.col(column)
+    if wanted.count <= MAX_LISTED_VALUES:
+        listed = {found for (found,) in wanted.rows.select(column).collect()}
+        passes, has_null = value.isin(sorted(listed - {None})), None in listed
+    else:
+        ends = wanted.rows.agg(F.min(value), F.max(value), F.bool_or(value.isNull()))
+        low, high, has_null = ends.first()
+        passes = value.between(low, high)
+    return passes | value.isNull() if has_null else passes
+
+
 def fits_broadcast(table: Measured) -> bool:
     """Whether every executor can hold its own copy of the table."""
     limit = table.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
@@ -48,7 +70,11 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row and its partition:
     it spreads exact copies too, and a task that is run again sends every row to the same place.
+
+    Hot keys are found by a scan of the key columns. Derived rows are staged for that, so that they
+    are computed once, and joins in a chain don't repeat the ones before them.
     """
+    rows = rereadable(rows)
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
     def with_salt_count(df: DataFrame) -> DataFrame:
@@ -56,7 +82,8 @@ def salted_join(
         return hashed.join(hot_keys, "_key_hash", "left").fillna({"_salts": 1})
 
     helpers = ("_key_hash", "_salts")
-    one_salt = F.expr("pmod(xxhash64(spark_partition_id(), *), _salts)")
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts"))
     every_salt = F.expr("explode(sequence(0, _salts - 1))")
     salted = with_salt_count(rows).withColumn("_salt", one_salt)
     copied = with_salt_count(lookup).withColumn("_salt", every_salt)

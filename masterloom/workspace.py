@@ -66,19 +66,28 @@ def measured(table: DataFrame | Measured) -> Measured:
     return table if isinstance(table, Measured) else checkpoint(table)
 
 
-def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> Measured:
+def stage(df: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> Measured:
     """Compute ``df`` once into a Parquet table, optionally in parts that are read separately.
 
     Suits row-level data and loops: readers prune its columns, and the optimizer sees its real
-    size instead of an estimate that compounds from one iteration to the next.
+    size instead of an estimate that compounds from one iteration to the next. A ``folder``, if
+    given, must not exist yet.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = folder or new_folder(spark, "stage")
     observed, observation = _observe_size(df)
     observed.write.partitionBy(*partition_by).parquet(folder)
     return Measured(spark.read.schema(df.schema).parquet(folder), **observation.get)
 
 
+def rereadable(df: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: staged, unless they are a plain scan."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return df if plan.children().isEmpty() else stage(df).rows
+
+
 def _observe_size(df: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows and bytes on their way to storage, which saves a second pass."""
     fields = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)

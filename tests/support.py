@@ -1,11 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +51,12 @@ SPARK_TYPES = {
 }
 
 
+class Stage(NamedTuple):
+    scanned: int
+    shuffled: int
+    written: int
+
+
 def arrow_table(schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples in column order, or mappings in which absent columns are null."""
     records = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in rows]
@@ -99,7 +108,7 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
+        types = map(_spark_type, result.types)
         return list(zip(result.columns, types)), result.fetchall()
 
 
@@ -117,6 +126,7 @@ def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> No
     if result.columns[-1] in ("mean_price", "price_index"):
         means = {row[:-1]: row[-1] for row in expected}
         actual = [(*row[:-1], _snap(row[-1], means.get(row[:-1]))) for row in actual]
+    actual, expected = _hashable(actual), _hashable(expected)
     surplus, lacking = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     assert not surplus and not lacking, (
         f"{surplus.total()} surplus rows like {sorted(surplus, key=_nulls_first)[:1]}, "
@@ -143,6 +153,47 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_work(spark: SparkSession):
+    """Give a list that, after the block, has the rows each of its stages scanned and shuffled."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    stages: list[Stage] = []
+    with TemporaryDirectory() as folder:
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield stages
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    for event in (each for each in events if each["Event"] == "SparkListenerStageCompleted"):
+        totals = {each.get("Name"): each["Value"] for each in event["Stage Info"]["Accumulables"]}
+        names = ("input.recordsRead", "shuffle.write.recordsWritten", "output.recordsWritten")
+        stages.append(Stage(*(totals.get(f"internal.metrics.{name}", 0) for name in names)))
+
+
+def _spark_type(kind) -> str:
+    if kind.id == "list":
+        return f"array<{_spark_type(kind.child)}>"
+    if kind.id == "struct":
+        return f"struct<{','.join(f'{name}:{_spark_type(t)}' for name, t in kind.children)}>"
+    return SPARK_TYPES.get(str(kind), str(kind))
+
+
+def _hashable(value):
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_hashable, value)) if isinstance(value, (list, tuple)) else value
+
+
 def _snap(value: float | None, expected: float | None) -> float | None:
     both = value is not None and expected is not None
     return expected if both and math.isclose(value, expected, rel_tol=1e-9, abs_tol=1e-9) else value
