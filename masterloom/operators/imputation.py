@@ -22,12 +22,17 @@ def group_modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     all values of a group, as Spark's ``mode`` would.
     """
     votes = df.groupingSets([[*by, column] for column in columns], *by, *columns).count()
+    return winners(votes, columns, by)
+
+
+def winners(votes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`group_modes` from rows that each have the ``count`` of one value of one column."""
     return votes.groupBy(*by).agg(*(top_value(F.col(c), F.col("count")).alias(c) for c in columns))
 
 
 def impute_global_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill nulls with the column's most frequent value in the whole table."""
-    return df.withColumns({c: F.coalesce(c, group_modes(df, [c]).scalar()) for c in columns})
+    return fill_from(df, group_modes(df, columns), by=())
 
 
 def impute_group_mode(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -35,13 +40,15 @@ def impute_group_mode(df: DataFrame, columns: Sequence[str], by: Sequence[str])
 
     Null is a group like any other. Without ``by``, the whole table is the group.
     """
-    if not by:
-        return impute_global_mode(df, columns)
     return fill_from(df, group_modes(df, columns, by), by)
 
 
 def fill_from(df: DataFrame, defaults: DataFrame | Measured, by: Sequence[str]) -> DataFrame:
     """Fill nulls from the equally named columns of a table with one row per group."""
+    if not by:
+        table = defaults.rows if isinstance(defaults, Measured) else defaults
+        only_row = table.select(F.struct("*")).scalar()
+        return df.withColumns({name: F.coalesce(name, only_row[name]) for name in table.columns})
     defaults = measured(defaults)
     aliases = {name: f"_default_{name}" for name in defaults.rows.columns if name not in by}
     joined = attach(df, defaults.renamed(aliases), by)

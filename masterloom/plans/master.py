@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
 from masterloom.operators import attributes, enrichment
-from masterloom.operators.articles import project_catalog, sellable
-from masterloom.operators.imputation import fill_from, group_modes, impute_group_mode
+from masterloom.operators.articles import ARTICLE_KEY, join_by_article, project_catalog, sellable
+from masterloom.operators.imputation import fill_from, group_modes, winners
 from masterloom.sources.crosswalk import Crosswalk
-from masterloom.workspace import checkpoint
+from masterloom.workspace import Measured, checkpoint, stage
 
 # Catalog columns whose gaps take the most frequent value of the whole raw catalog.
 GAP_COLUMNS = ("level3", "unspsccode")
@@ -38,23 +39,22 @@ def enrich_articles(
     """The sellable articles with everything that depends on other rows or tables.
 
     A catalog's wide rows are shuffled once, by article. Keywords and item codes arrive in the
-    same partitions, and what holds per category is computed beforehand from a few columns.
+    same partitions, and what holds per category is computed beforehand from a few columns. That
+    makes four scans of the catalog, three of them narrow, and one of the item master.
 
     With ``by``, the table holds many catalogs, which are all enriched in the same stages. Most
     frequent values, first rows and group numbers never cross catalogs.
     """
     rows = project_catalog(catalog, by)
-    voters = enrichment.attach_trade_codes(sellable(rows, by), item_master)
-    filled, groups, guesses = side_by_side(
+    (filled, groups), (codes, guesses) = side_by_side(
         catalog.sparkSession,
-        lambda: impute_group_mode(rows, GAP_COLUMNS, by),
-        lambda: checkpoint(enrichment.first_seen_ids(rows, start=rules.first_group_id, by=by)),
-        lambda: checkpoint(group_modes(voters, enrichment.TRADE_CODES, [*by, "level2"])),
+        lambda: _fill_gaps_and_number_groups(rows, rules, by),
+        lambda: _given_and_guessed_codes(rows, item_master, by),
     )
     return (
         sellable(filled, by)
         .transform(enrichment.attach_keywords, filled, rules.keyword_length, by)
-        .transform(enrichment.attach_trade_codes, item_master)
+        .transform(join_by_article, codes, by)
         .transform(fill_from, guesses, [*by, "level2"])
         .transform(enrichment.attach_group_id, groups, by=by)
         .transform(enrichment.translate_codes, crosswalk.codes)
@@ -73,3 +73,30 @@ def derive_columns(articles: DataFrame, rules: MasterRules = MasterRules()) -> D
         .transform(attributes.add_trade_defaults, rules)
         .transform(attributes.add_feature_blocks)
     )
+
+
+def _fill_gaps_and_number_groups(
+    rows: DataFrame, rules: MasterRules, by: Sequence[str]
+) -> tuple[DataFrame, Measured]:
+    """The catalog without gaps and its categories' numbers, from one summary of its rows."""
+    columns = ["level2", *GAP_COLUMNS]
+    summary = checkpoint(
+        rows.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
+            F.count("*").alias("count"),
+            F.min("src_row").alias("src_row"),
+            (F.grouping("level2") == 0).alias("is_category"),
+        )
+    ).rows
+    categories = summary.where("is_category")
+    groups = checkpoint(enrichment.first_seen_ids(categories, start=rules.first_group_id, by=by))
+    return fill_from(rows, winners(summary, GAP_COLUMNS, by), by), groups
+
+
+def _given_and_guessed_codes(
+    rows: DataFrame, item_master: DataFrame, by: Sequence[str]
+) -> tuple[DataFrame, Measured]:
+    """Each article's trade codes as given, and each category's most frequent ones."""
+    articles = sellable(rows, by).select(*by, ARTICLE_KEY, "level2")
+    coded = stage(enrichment.attach_trade_codes(articles, item_master)).rows
+    guesses = checkpoint(group_modes(coded, enrichment.TRADE_CODES, [*by, "level2"]))
+    return coded.drop("level2"), guesses
