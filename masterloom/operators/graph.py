@@ -6,14 +6,13 @@ stays linear however many rows share it. Nulls link nothing.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import count
+from itertools import count, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.operators.joins import attach
-from masterloom.workspace import Measured, checkpoint, stage
+from masterloom.workspace import Measured, checkpoint, new_folder, stage
 
 
 def link_families(df: DataFrame, node: str, links: Sequence[str]) -> DataFrame:
@@ -81,28 +80,49 @@ def nearest_source(df: DataFrame, links: Sequence[str], source: str) -> DataFram
 
     Returns those rows with ``hops``, the fewest links to a row that has a source, and the
     smallest source at that distance. Both are null where none can be reached.
+
+    The search runs over the hubs, and a row that lacks a source is a bridge between its own. Rows
+    and bridges are stored once; a hop writes only the hubs that it newly reaches.
     """
     rows = stage(df).rows
-    has_source = F.col(source).isNotNull()
-    layers = []
-    for hops in count(1):
-        waiting = rows.where(~has_source)
-        frontier = rows.where(has_source).unpivot(source, list(links), "_link", "_value")
-        offers = checkpoint(
-            frontier.dropna(subset="_value")
-            .groupBy("_link", "_value")
-            .agg(F.min(source).alias("_offer"))
-        )
-        if not offers.count:
-            layers.append(waiting.withColumn("hops", F.lit(None).cast("int")))
-            return reduce(DataFrame.unionByName, layers)
-        for link in links:
-            of_link = offers.rows.where(F.col("_link") == link)
-            lookup = replace(offers, rows=of_link.selectExpr(f"_value AS {link}", "_offer"))
-            offered = attach(waiting, lookup, [link])
-            waiting = offered.withColumn(source, F.least(source, "_offer")).drop("_offer")
-        rows = stage(waiting).rows
-        layers.append(rows.where(has_source).withColumn("hops", F.lit(hops)))
+    waiting = rows.where(F.col(source).isNull()).drop(source)
+    hubs = [F.concat(F.lit(f"{number}:"), link) for number, link in enumerate(links)]
+    pairs = [F.struct(a.alias("_hub"), b.alias("_next")) for a, b in permutations(hubs, 2)]
+    bridges = stage(waiting.select(F.inline(F.array(*pairs))).dropna().distinct()).rows
+
+    def offer(hops: int, donor: str) -> Column:
+        return F.struct(F.lit(hops).alias("hops"), F.col(donor).alias(source)).alias("_offer")
+
+    def best(offers: DataFrame) -> DataFrame:
+        return offers.dropna(subset="_hub").groupBy("_hub").agg(F.min("_offer").alias("_offer"))
+
+    folder = new_folder(df.sparkSession, "frontiers")
+    donors = rows.dropna(subset=source)
+    first_offers = donors.select(F.explode(F.array(*hubs)).alias("_hub"), offer(1, source))
+    frontiers = [stage(best(first_offers), folder=f"{folder}/1")]
+    while frontiers[-1].count:
+        hops = len(frontiers) + 1
+        crossed = attach(bridges, frontiers[-1], ["_hub"], "inner")
+        offers = crossed.select(F.col("_next").alias("_hub"), offer(hops, f"_offer.{source}"))
+        # Bridges go both ways, so a hub reached before is on one of the last two frontiers.
+        for known in frontiers[-2:]:
+            offers = offers.union(known.rows)
+        new = best(offers).where(F.col("_offer.hops") == hops)
+        frontiers.append(stage(new, folder=f"{folder}/{hops}"))
+
+    reader = df.sparkSession.read.schema(frontiers[0].rows.schema)
+    reached = Measured(
+        reader.parquet(folder, recursiveFileLookup=True),
+        sum(frontier.count for frontier in frontiers),
+        sum(frontier.size_in_bytes for frontier in frontiers),
+    )
+    offered = [f"_offer_{link}" for link in links]
+    for hub, name in zip(hubs, offered):
+        at_hub = waiting.withColumn("_hub", hub)
+        waiting = attach(at_hub, reached.renamed({"_offer": name}), ["_hub"])
+    nearest = F.least(*offered)
+    found = {source: nearest[source], "hops": nearest["hops"]}
+    return waiting.withColumns(found).drop("_hub", *offered)
 
 
 def _lot(node: str, seed: int) -> Column:

@@ -3,7 +3,7 @@
 import random
 
 from masterloom.operators import graph
-from tests.support import as_dict, rows_of, table
+from tests.support import as_dict, recorded_work, rows_of, table
 
 SCHEMA = {"id": "bigint", "page": "string", "image": "string", "source": "bigint"}
 LINKS = ["page", "image"]
@@ -62,7 +62,10 @@ def test_nearest_sources_match_a_search(spark):
     assert rows_of(reached, "id", "hops", "source") == expected
 
 
-def test_a_source_spreads_to_the_end_of_a_chain(spark):
-    rows = [(0, "0", "0", 77), *chain(12)[1:]]
-    reached = graph.nearest_source(table(spark, SCHEMA, rows), LINKS, "source")
-    assert as_dict(reached, "id", "hops") == {n: n for n in range(1, 12)}
+def test_a_source_spreads_along_a_chain_without_rewriting_other_rows(spark):
+    unreachable = [(n, f"page {n // 2}", f"image {n}", None) for n in range(100, 2100)]
+    rows = table(spark, SCHEMA, [(0, "0", "0", 77), *chain(20)[1:], *unreachable])
+    with recorded_work(spark) as stages:
+        hops = as_dict(graph.nearest_source(rows, LINKS, "source"), "id", "hops")
+    assert hops == {**{n: n for n in range(1, 20)}, **dict.fromkeys(range(100, 2100))}
+    assert sum(done.written for done in stages) < 4 * len(unreachable)
