@@ -14,7 +14,9 @@ from masterloom.functions.media import product_check_url
 from masterloom.functions.prices import MATCH, MISMATCH, MISSING, cents, price_status, round_price
 from masterloom.operators.articles import ARTICLE_KEY, BASE_TIER, join_by_article, with_article_key
 from masterloom.operators.dedupe import keep_first
+from masterloom.operators.joins import attach
 from masterloom.operators.sampling import draw_sample
+from masterloom.workspace import checkpoint
 
 
 def latest_readings(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,27 +28,52 @@ def reconcile_prices(
     articles: DataFrame, readings: DataFrame, rules: AuditRules = AuditRules()
 ) -> DataFrame:
     """Add each article's latest reading and a ``status``: match, mismatch or missing."""
-    usable = readings.where(F.col("currency") == rules.currency).dropna(subset="partnum")
-    latest = latest_readings(with_article_key(usable), [ARTICLE_KEY]).select(
-        ARTICLE_KEY,
+    in_currency = readings.where(F.col("currency") == rules.currency)
+    return compare_prices(articles, in_currency, rules.tolerance)
+
+
+def compare_prices(
+    articles: DataFrame, readings: DataFrame, tolerance: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`reconcile_prices` with all of ``readings`` that agree with an article in ``by``."""
+    keys = [*by, ARTICLE_KEY]
+    latest = latest_readings(with_article_key(readings.dropna(subset="partnum")), keys).select(
+        *keys,
         "reading_id",
         round_price(F.col("observed_price")).alias("observed_price"),
         "observed_at",
     )
-    status = price_status(F.col("price"), F.col("observed_price"), rules.tolerance)
-    return join_by_article(articles, latest).withColumn("status", status)
+    status = price_status(F.col("price"), F.col("observed_price"), tolerance)
+    return join_by_article(articles, latest, by).withColumn("status", status)
+
+
+def reconcile_sample(sample: DataFrame, readings: DataFrame, rules: AuditRules) -> DataFrame:
+    """:func:`reconcile_prices` for a few articles: only their own readings are ever shuffled."""
+    drawn = checkpoint(with_article_key(sample))
+    in_currency = readings.where(F.col("currency") == rules.currency)
+    relevant = attach(in_currency, drawn, ["partnum"], "semi")
+    return compare_prices(drawn.rows, relevant, rules.tolerance)
 
 
-def audit_sample(articles: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
-    """Draw one article per full thousand, with the shop link on which to check its price."""
+def audit_sample(
+    articles: DataFrame,
+    rules: AuditRules = AuditRules(),
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Draw one article per full thousand, with the shop link on which to check its price.
+
+    ``by`` tells several masters in one table apart, and ``keep`` names further columns to return.
+    """
     drawn = draw_sample(
-        articles.select("partnum", "price"),
+        articles.select(*by, "partnum", "price", *keep),
         "partnum",
         lambda population: F.floor(population / rules.one_in),
         rules.seed,
+        by,
     )
     url = product_check_url("partnum", rules.shop_url)
-    return drawn.select("draw", "partnum", "price", url.alias("check_url"))
+    return drawn.select(*by, "draw", "partnum", "price", url.alias("check_url"), *keep)
 
 
 def stratified_sample(articles: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
@@ -65,13 +92,13 @@ def audit_worklist(
     articles: DataFrame, readings: DataFrame, rules: AuditRules = AuditRules()
 ) -> DataFrame:
     """The audit sample with what the shop showed for each draw."""
-    checks = reconcile_prices(with_article_key(audit_sample(articles, rules)), readings, rules)
+    checks = reconcile_sample(audit_sample(articles, rules), readings, rules)
     return checks.select("draw", "partnum", "price", "check_url", "observed_price", "status")
 
 
-def audit_verdict(worklist: DataFrame) -> DataFrame:
-    """One row that sums up a worklist. ``passed`` is null if nothing was drawn."""
-    return worklist.agg(
+def audit_verdict(worklist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row that sums up each worklist. ``passed`` is null if nothing was drawn."""
+    return worklist.groupBy(*by).agg(
         F.count("*").alias("checked"),
         F.count_if(_failed()).alias("failed"),
         _first_failure("draw"),
@@ -105,7 +132,7 @@ def estimate_status_shares(
         lambda population: F.least(population, F.lit(sample_size)),
         rules.seed,
     )
-    shares = reconcile_prices(with_article_key(drawn), readings, rules).agg(
+    shares = reconcile_sample(drawn, readings, rules).agg(
         F.zeroifnull(F.max("population")).alias("articles"),
         F.count("*").alias("sampled"),
         *(F.avg((F.col("status") == s).cast("int")).alias(s) for s in (MATCH, MISMATCH, MISSING)),

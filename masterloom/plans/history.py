@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from masterloom.functions.prices import is_positive_price
 from masterloom.operators.articles import ARTICLE_KEY, sellable
 from masterloom.operators.changes import describe_changes, pair_steps, pair_tables
-from masterloom.operators.joins import attach
+from masterloom.operators.joins import attach, may_be_among
 from masterloom.operators.profiling import detect_currency
 from masterloom.plans.deliveries import RUN_ORDER
 from masterloom.sinks.versions import VERSION_KEYS
-from masterloom.workspace import Measured, checkpoint
+from masterloom.workspace import Measured, checkpoint, measured
 
 TRACKED_COLUMNS = ("price", "ptitle", "units", "level2", "level3", "unspsccode", "eclass")
 CHANGE_COLUMNS = (
@@ -49,8 +49,13 @@ def monthly_versions(labels: DataFrame) -> Measured:
 
 
 def articles_of(deliveries: DataFrame | Measured, history: DataFrame) -> DataFrame:
-    """The sellable articles of each of these deliveries, with the deliveries' columns."""
-    return sellable(attach(history, deliveries, ["delivery_id"], "inner"), by=["delivery_id"])
+    """The sellable articles of each of these deliveries, with the deliveries' columns.
+
+    The scan is told their ids, so it skips the files and row groups of all other deliveries.
+    """
+    deliveries = measured(deliveries)
+    rows = history.where(may_be_among(deliveries, "delivery_id"))
+    return sellable(attach(rows, deliveries, ["delivery_id"], "inner"), by=["delivery_id"])
 
 
 def version_changes(labels: DataFrame, history: DataFrame) -> DataFrame:
