@@ -27,7 +27,7 @@ class CorrectedPrices:
         self.table = MergeTable(spark, f"{root}/corrected_prices", PRICES, [ARTICLE_KEY], _latest)
 
     def load(self, articles: DataFrame) -> None:
-        """Start from the articles' catalog prices."""
+        """Start from the articles' catalog prices. Corrections stay if these are unchanged."""
         uncorrected = {
             "catalog_price": F.col("price"),
             "corrected_at": F.lit(None).cast("timestamp_ntz"),

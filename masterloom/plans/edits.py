@@ -10,7 +10,8 @@ from masterloom.operators.dedupe import keep_first
 from masterloom.schemas import CATALOG, EDITS, Schema, empty_table
 from masterloom.sinks.merge_table import MergeTable
 from masterloom.sinks.reports import write_report
-from masterloom.workspace import stage
+from masterloom.sinks.state import content_id
+from masterloom.workspace import Measured, stage
 
 REVISED_MASTER: Schema = {ARTICLE_KEY: "string", **MASTER, "revision": "int", "removed": "boolean"}
 
@@ -36,11 +37,12 @@ class StoredCatalog:
     def __init__(self, spark: SparkSession, root: str):
         self.table = MergeTable(spark, f"{root}/catalog", EDITS, ["src_row"], latest_edits)
 
-    def load(self, catalog: DataFrame) -> None:
-        """Store the unedited catalog, unless one is stored already."""
+    def load(self, catalog: DataFrame, content: str | None = None) -> None:
+        """Store the unedited catalog. If this very one is stored already, its edits stay."""
         no_edits = empty_table(catalog.sparkSession, EDITS)
         rows = catalog.withColumn("is_delete", F.lit(False))
-        self.table.load(rows.unionByName(no_edits, allowMissingColumns=True))
+        unedited = rows.unionByName(no_edits, allowMissingColumns=True)
+        self.table.load(unedited, content or content_id(catalog))
 
     def merge(self, edits: DataFrame, batch: int | None = None) -> None:
         """Merge one batch of edits."""
@@ -59,6 +61,10 @@ class StoredCatalog:
         """The catalog as it stands, or as it stood before a batch."""
         return _live_rows(self.table.read(before))
 
+    def look_up(self, wanted: DataFrame | Measured, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that agree with one of the distinct rows of ``wanted``."""
+        return _live_rows(self.table.look_up(wanted, before))
+
 
 class StoredMaster:
     """A master that is kept current by applying change sets rather than by rewriting it."""
@@ -70,8 +76,9 @@ class StoredMaster:
         )
 
     def load(self, master: DataFrame) -> None:
-        """Store the first master, unless one is stored already."""
-        self.table.load(_keyed(master).withColumns({"revision": F.lit(0), "removed": F.lit(False)}))
+        """Start from this master, in the place of any that is stored."""
+        stamps = {"revision": F.lit(0), "removed": F.lit(False)}
+        self.table.replace(_keyed(master).withColumns(stamps))
 
     def refresh(self, rebuilt: DataFrame) -> DataFrame:
         """Make the stored master equal to ``rebuilt``, and return the change set that did it.

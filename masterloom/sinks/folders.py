@@ -1,7 +1,9 @@
 """Replacing earlier output without destroying it, and without ever showing half of the new.
 
 Output is written as a draft under ``<root>/_drafts`` and renamed into place once it is complete.
-Whatever stood there is kept under ``<root>/_replaced``, so a wrong run can be rolled back.
+Whatever stood there is kept under ``<root>/_replaced``, so a wrong run can be rolled back. On
+its way there it waits under ``<root>/_outgoing`` until the draft has taken its place, so that
+readers can still find it if the job stops between the renames.
 """
 
 import uuid
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from masterloom import storage
 
+OUTGOING = "_outgoing"
+
 
 def new_draft(root: str) -> str:
     """Name an unused folder on the same file system as the output."""
@@ -18,17 +22,35 @@ def new_draft(root: str) -> str:
 
 def put_in_place(spark: SparkSession, draft: str, root: str, location: str) -> str:
     """Make a finished draft the folder ``<root>/<location>``, and return that."""
-    if {"", ".", ".."} & set(location.split("/")):
-        raise ValueError(f"{location!r} does not name a folder inside the output root")
-    folder = f"{root}/{location}"
+    folder, outgoing = _inside(root, location), f"{root}/{OUTGOING}/{location}"
     if storage.exists(spark, folder):
-        storage.move(spark, folder, f"{root}/_replaced/{location}/{uuid.uuid4().hex}")
+        _keep_as_replaced(spark, outgoing, root, location)
+        storage.move(spark, folder, outgoing)
     storage.move(spark, draft, folder)
+    _keep_as_replaced(spark, outgoing, root, location)
     return folder
 
 
+def retire(spark: SparkSession, root: str, location: str) -> None:
+    """Keep the folder ``<root>/<location>``, if there is one, as replaced, with no successor."""
+    folder = _inside(root, location)
+    _keep_as_replaced(spark, f"{root}/{OUTGOING}/{location}", root, location)
+    _keep_as_replaced(spark, folder, root, location)
+
+
 def write_folder(spark: SparkSession, writer: DataFrameWriter, root: str, location: str) -> str:
     """Run a prepared writer so that its output becomes ``<root>/<location>``, and return that."""
     draft = new_draft(root)
     writer.save(draft)
     return put_in_place(spark, draft, root, location)
+
+
+def _inside(root: str, location: str) -> str:
+    if {"", ".", ".."} & set(location.split("/")):
+        raise ValueError(f"{location!r} does not name a folder inside the output root")
+    return f"{root}/{location}"
+
+
+def _keep_as_replaced(spark: SparkSession, folder: str, root: str, location: str) -> None:
+    if storage.exists(spark, folder):
+        storage.move(spark, folder, f"{root}/_replaced/{location}/{uuid.uuid4().hex}")

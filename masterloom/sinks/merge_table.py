@@ -9,8 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom import storage
-from masterloom.operators.joins import join_null_safe
+from masterloom.operators.joins import join_null_safe, restrict
 from masterloom.schemas import Schema, ddl, empty_table
+from masterloom.sinks.folders import retire
+from masterloom.sinks.state import content_id, resume_or_restart
+from masterloom.workspace import Measured, measured, rereadable
 
 MARKER_PREFIX = "_committed_"
 MARKER_PATH = re.compile(rf"(.*/(\d+)-(\d+)-\w+)/{MARKER_PREFIX}(\d+)$")
@@ -33,6 +36,7 @@ class MergeTable:
     they are split into batches. A merge writes just its batch, to a new folder that counts once
     its marker exists; reading resolves the folders against each other. No folder is ever changed
     or removed, so a stopped merge leaves the table as it was and readers are never disturbed.
+    Files are sorted by key, so that looking up a few keys skips most of their pages.
     """
 
     spark: SparkSession
@@ -42,11 +46,24 @@ class MergeTable:
     resolve: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
 
-    def load(self, rows: DataFrame) -> None:
-        """Store the initial rows, one per key, as batch 0. Does nothing on an existing table."""
+    def load(self, rows: DataFrame, content: str | None = None) -> None:
+        """Store the initial rows, one per key, as batch 0.
+
+        A table that was loaded with the same rows is resumed, with all that was merged since. One
+        that was loaded with others is set aside. ``content`` saves a scan if their id is known.
+        """
+        if content is None:
+            rows = rereadable(rows.selectExpr(*self.schema))
+            content = content_id(rows)
+        resume_or_restart(self.spark, self.folder, {"base": content})
         if not self._parts():
             self._write(rows, 0, 0)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start anew from these rows, setting aside whatever is stored."""
+        retire(self.spark, *self.folder.rsplit("/", 1))
+        self.load(rows, content=uuid.uuid4().hex)
+
     def merge(self, rows: DataFrame, batch: int | None = None, unique: bool = False) -> None:
         """Merge rows in as the next batch. A batch number that was already merged is skipped.
 
@@ -63,6 +80,20 @@ class MergeTable:
         """The table as it stands, or as it stood before a batch."""
         return self._combine(self._parts(before))
 
+    def look_up(self, wanted: DataFrame | Measured, before: int | None = None) -> DataFrame:
+        """The part of :meth:`read` that agrees with one of the distinct rows of ``wanted``.
+
+        The stored rows are cut down before they are resolved, so only those found are shuffled.
+        Columns other than the key cost one more scan, of themselves and the key.
+        """
+        wanted = measured(wanted)
+        stored, columns = self._scan(self._parts(before)), wanted.rows.columns
+        if set(columns) <= set(self.keys):
+            return self.resolve(restrict(stored, wanted, columns)).selectExpr(*self.schema)
+        # A key that once had a wanted value may have another by now.
+        candidates = restrict(stored, wanted, columns).select(*self.keys).distinct()
+        return restrict(self.look_up(candidates, before), wanted, columns)
+
     def next_batch(self) -> int:
         """The number that the next merge gets unless it is given one."""
         return max((part.last for part in self._parts()), default=0) + 1
@@ -105,7 +136,7 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         folder = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
-        rows.selectExpr(*self.schema).write.parquet(folder)
+        rows.selectExpr(*self.schema).sortWithinPartitions(*self.keys).write.parquet(folder)
         size = storage.size_in_bytes(self.spark, folder)
         storage.make_marker(self.spark, f"{folder}/{MARKER_PREFIX}{size}")
 

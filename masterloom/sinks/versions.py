@@ -18,7 +18,7 @@ from masterloom import storage
 from masterloom.layout import EXPORT, MASTER
 from masterloom.operators.attributes import export_layout
 from masterloom.schemas import ddl, empty_table
-from masterloom.sinks.folders import new_draft, put_in_place
+from masterloom.sinks.folders import OUTGOING, new_draft, put_in_place, retire
 
 VERSION_KEYS = ("period", "currency")
 AREA = "master"
@@ -74,8 +74,7 @@ class VersionStore:
 
     def published(self) -> list[Version]:
         """The complete versions, as told by their markers."""
-        pattern = f"{LOCATION % ('*', '*')}/{MARKER_PREFIX}*"
-        return [Version.from_marker(path) for path in storage.find(self.spark, self.root, pattern)]
+        return list(self._roots())
 
     def pending(self, candidates: Iterable[Version]) -> list[Version]:
         """The candidates that are more recent than what is published in their place."""
@@ -95,15 +94,19 @@ class VersionStore:
         """Replace several versions in one job; ``delivery_id`` tells their rows apart."""
         self._replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
 
+    def withdraw(self, location: str) -> None:
+        """Take the version at this location, if there is one, out of publication."""
+        retire(self.spark, self.root, location)
+
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Read all or some published versions: their keys, ``delivery_id`` and 62 columns."""
-        chosen = [found for found in self.published() if versions is None or found in versions]
+        chosen = {v: root for v, root in self._roots().items() if versions is None or v in versions}
         stored = {**EXPORT, **dict.fromkeys(VERSION_KEYS, "string")}
-        if chosen:
-            reader = self.spark.read.schema(ddl(stored)).option("basePath", f"{self.root}/{AREA}")
-            rows = reader.parquet(*(f"{self.root}/{version.location}" for version in chosen))
-        else:
-            rows = empty_table(self.spark, stored)
+        rows = empty_table(self.spark, stored)
+        for root in set(chosen.values()):
+            folders = [f"{root}/{v.location}" for v in chosen if chosen[v] == root]
+            reader = self.spark.read.schema(ddl(stored)).option("basePath", f"{root}/{AREA}")
+            rows = rows.union(reader.parquet(*folders))
         named = rows.toDF(*MASTER, *VERSION_KEYS)
         return F.broadcast(self.register(chosen)).join(named, list(VERSION_KEYS))
 
@@ -112,6 +115,15 @@ class VersionStore:
         table = pa.Table.from_pylist([asdict(version) for version in versions], REGISTER)
         return self.spark.createDataFrame(table)
 
+    def _roots(self) -> dict[Version, str]:
+        """Where each version lies. One that was moved aside stands until its successor is there."""
+        pattern = f"{LOCATION % ('*', '*')}/{MARKER_PREFIX}*"
+        by_location = {}
+        for root in (f"{self.root}/{OUTGOING}", self.root):
+            for version in map(Version.from_marker, storage.find(self.spark, root, pattern)):
+                by_location[version.location] = version, root
+        return dict(by_location.values())
+
     def _replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
         draft = new_draft(self.root)
         export = export_layout(labelled, keep=VERSION_KEYS)

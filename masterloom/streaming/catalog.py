@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterloom.operators.articles import ARTICLE_KEY, base_price_rows, sellable, with_article_key
-from masterloom.operators.joins import attach
 from masterloom.plans.edits import StoredCatalog, latest_revision
 from masterloom.schemas import CATALOG, EDITS, Schema
 from masterloom.sinks.merge_table import MergeTable
+from masterloom.sinks.state import content_id
 from masterloom.streaming.job import StreamJob
 from masterloom.workspace import checkpoint
 
@@ -50,15 +50,19 @@ class CatalogEditsJob(StreamJob):
         self.articles = MergeTable(
             self.spark, f"{self.folder}/articles", REVISED_ARTICLES, [ARTICLE_KEY], latest_revision
         )
-        self.catalog.load(catalog)
-        self.articles.load(sellable(catalog).withColumn("revision", F.lit(0)))
+        self.unedited = catalog
+        self.depend_on("catalog", content_id(catalog))
+
+    def seed(self) -> None:
+        content = self.inputs["catalog"]
+        self.catalog.load(self.unedited, content)
+        self.articles.load(sellable(self.unedited).withColumn("revision", F.lit(0)), content)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.catalog.merge(rows, batch)
-        edited = rows.select("src_row").distinct()
-        former = attach(self.catalog.read(before=batch), edited, ["src_row"], "semi")
+        former = self.catalog.look_up(rows.select("src_row").distinct(), before=batch)
         touched = checkpoint(former.select("partnum").union(rows.select("partnum")).distinct())
-        current = sellable(attach(self.catalog.read(), touched, ["partnum"], "semi"))
+        current = sellable(self.catalog.look_up(touched))
         # An article that lost its last sellable row is stored without a source row.
         revised = with_article_key(touched.rows).join(current.drop("partnum"), ARTICLE_KEY, "left")
         self.articles.merge(revised.withColumn("revision", F.lit(batch)), batch, unique=True)

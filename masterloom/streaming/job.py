@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from masterloom.schemas import Schema, conform, ddl
+from masterloom.sinks.state import resume_or_restart
 
 # Spark would otherwise overlook a file that is a week older than the newest one it has seen.
 MAX_FILE_AGE = "36500d"
@@ -25,6 +26,20 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = f"{root}/{self.name}"
+        self.inputs: dict[str, str] = {}
+
+    def depend_on(self, role: str, content: str) -> None:
+        """Tie the state to an input by its content id.
+
+        State that was built from other content is set aside, progress included, so that the whole
+        inbox is read again.
+        """
+        self.inputs[role] = content
+        resume_or_restart(self.spark, self.folder, self.inputs)
+        self.seed()
+
+    def seed(self) -> None:
+        """Store what the job starts from, unless that is done; by default nothing."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add streaming steps ahead of :meth:`process`; by default none."""

@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom import storage
+from masterloom.sinks.folders import write_folder
+from masterloom.sinks.state import content_id
 from masterloom.streaming.job import StreamJob
-from masterloom.workspace import new_folder
 
 
 def replay(job: StreamJob, table: DataFrame, waves: int = 3, whole: str | None = None) -> DataFrame:
     """Deliver all rows in random waves and return the job's result.
 
     Rows that agree in the column ``whole`` arrive together. The stream stops after each wave and
-    is restarted from its saved progress for the next one.
+    is restarted from its saved progress for the next one. The waves are kept with the job's state
+    and written once, so replaying the same table again delivers only those still pending. Replaying
+    another table starts the job anew.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
-    wave = F.pmod(F.xxhash64(whole), F.lit(waves)) if whole else F.floor(F.rand(0) * waves)
-    table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/pending")
-    inbox = f"{folder}/inbox"
-    for number, pending in enumerate(storage.find(spark, folder, "pending/wave=*")):
-        storage.move(spark, pending, f"{inbox}/{number}")
+    job.depend_on("replayed", content_id(table))
+    pending, inbox = f"{job.folder}/waves", f"{job.folder}/inbox"
+    if not storage.exists(spark, pending):
+        wave = F.pmod(F.xxhash64(whole), F.lit(waves)) if whole else F.floor(F.rand(0) * waves)
+        writer = table.withColumn("wave", wave).write.format("parquet").partitionBy("wave")
+        write_folder(spark, writer, job.folder, "waves")
+    if storage.exists(spark, inbox):
+        job.catch_up(inbox)
+    for folder in storage.find(spark, pending, "wave=*"):
+        storage.move(spark, folder, f"{inbox}/{folder.rpartition('=')[2]}")
         job.catch_up(inbox)
     return job.read()

@@ -13,6 +13,7 @@ from masterloom.plans.audit import latest_readings
 from masterloom.plans.readings import NOT_LISTED, judge_readings, price_list, readings_since
 from masterloom.schemas import READINGS, Schema
 from masterloom.sinks.merge_table import MergeTable
+from masterloom.sinks.state import content_id
 from masterloom.streaming.job import StreamJob
 from masterloom.workspace import checkpoint
 
@@ -57,7 +58,7 @@ class LatestShopPricesJob(StreamJob):
 
 
 class _MasterWatch(StreamJob):
-    """Judges readings by one master. Each master gets a new root, which bounds what is kept.
+    """Judges readings by one master. Another master starts anew, which bounds what is kept.
 
     A reading may come again at any later time, so the ones that were dealt with are kept in a
     table of the columns ``remembered``. Without a watermark, executors could not hold them all.
@@ -77,6 +78,7 @@ class _MasterWatch(StreamJob):
         self.seen = MergeTable(
             self.spark, f"{self.folder}/readings", self.remembered, ["reading_id"], lambda df: df
         )
+        self.depend_on("master", content_id(self.prices.rows, run_date, rules))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return readings_since(stream, self.run_date, self.rules.currency)

@@ -1,5 +1,7 @@
 """Articles' trade codes and their categories' guesses, revised as item master rows arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from masterloom.operators.imputation import fill_from, top_value
 from masterloom.plans.trade_codes import code_rows
 from masterloom.schemas import ITEM_MASTER, Schema, empty_table
 from masterloom.sinks.merge_table import MergeTable
+from masterloom.sinks.state import content_id
 from masterloom.streaming.job import StreamJob
-from masterloom.workspace import checkpoint
+from masterloom.workspace import checkpoint, stage
 
 GIVEN_CODES: Schema = {
     ARTICLE_KEY: "string",
@@ -40,15 +43,20 @@ class TradeCodesJob(StreamJob):
             self.spark, f"{self.folder}/given", GIVEN_CODES, [ARTICLE_KEY], _earliest_item_row
         )
         self.votes = MergeTable(self.spark, f"{self.folder}/votes", VOTES, BALLOT, _add_votes)
-        uncoded = articles.select(ARTICLE_KEY, "partnum", "level2")
+        self.uncoded = stage(articles.select(ARTICLE_KEY, "partnum", "level2")).rows
+        self.depend_on("articles", content_id(self.uncoded))
+
+    def seed(self) -> None:
         blank = empty_table(self.spark, GIVEN_CODES)
-        self.given.load(uncoded.unionByName(blank, allowMissingColumns=True))
+        rows = self.uncoded.unionByName(blank, allowMissingColumns=True)
+        self.given.load(rows, self.inputs["articles"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        held = self.given.read(before=batch).selectExpr(ARTICLE_KEY, "struct(*) AS held")
+        arrived = stage(first_item_rows(rows))
+        keys = replace(arrived, rows=arrived.rows.select(ARTICLE_KEY))
+        held = self.given.look_up(keys, before=batch).selectExpr(ARTICLE_KEY, "struct(*) AS held")
         takeovers = checkpoint(
-            first_item_rows(rows)
-            .join(held, ARTICLE_KEY)
+            arrived.rows.join(held, ARTICLE_KEY)
             .where("held.item_src_row IS NULL OR item_src_row < held.item_src_row")
             .select("*", "held.partnum", "held.level2")
         ).rows

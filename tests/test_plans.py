@@ -2,8 +2,24 @@
 
 import re
 
-from masterloom.queries import articles, audits, catalog, master
-from tests.support import physical_plan
+import pytest
+
+from masterloom.operators.articles import sellable
+from masterloom.operators.joins import salted_join
+from masterloom.queries import articles, audits, catalog, master, versions
+from masterloom.sources.tables import Tables
+from masterloom.streaming.catalog import CatalogEditsJob
+from masterloom.streaming.trade_codes import TradeCodesJob
+from masterloom.workspace import stage
+from tests.support import physical_plan, recorded_work
+
+
+@pytest.fixture(scope="module")
+def measuring(spark):
+    """A session that broadcasts only what the library has measured, as it would large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 def shuffle_keys(plan):
@@ -32,12 +48,9 @@ def test_reconciling_reuses_the_shuffles_that_deduplicate(spark_at_scale, sample
     assert "SortMergeJoin" in plan and shuffle_keys(plan) == ["article_key"] * 2
 
 
-def test_the_master_shuffles_each_input_once_and_never_by_category(spark, sample_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = physical_plan(master.full_master(session, sample_dir))
-    gap_votes = ("level3", "unspsccode")
-    assert [key for key in shuffle_keys(plan) if key not in gap_votes] == ["article_key"] * 3
+def test_the_master_shuffles_each_input_once_and_never_by_category(measuring, sample_dir):
+    plan = physical_plan(master.full_master(measuring, sample_dir))
+    assert shuffle_keys(plan) == ["article_key"] * 3
     assert sum("ptitle" in columns for columns in scanned_columns(plan)) == 1
     assert not any("keywords" in columns for columns in scanned_columns(plan))
 
@@ -45,3 +58,48 @@ def test_the_master_shuffles_each_input_once_and_never_by_category(spark, sample
 def test_profiles_take_one_scan(spark, sample_dir):
     for query in (catalog.catalog_null_profile, catalog.approx_frequent_values):
         assert len(scanned_columns(physical_plan(query(spark, sample_dir)))) == 1
+
+
+@pytest.mark.parametrize("session", ["measuring", "spark_at_scale"])
+def test_all_jobs_of_the_master_scan_the_catalog_four_times(request, session, sample_dir):
+    tables = Tables(request.getfixturevalue(session), sample_dir)
+    with recorded_work(tables.spark) as stages:
+        master.full_master(tables.spark, sample_dir).write.format("noop").mode("append").save()
+    scans = [done.scanned for done in stages]
+    assert scans.count(tables.catalog.count()) == 4 and scans.count(tables.items.count()) == 1
+
+
+def test_chained_salted_joins_do_not_repeat_each_other(spark_at_scale):
+    rows = stage(spark_at_scale.range(1000).selectExpr("id % 7 AS key")).rows
+    with recorded_work(spark_at_scale) as stages:
+        for keys in (6, 5, 4):
+            rows = salted_join(rows, spark_at_scale.range(keys).toDF("key"), ["key"], "inner")
+        assert rows.count() == 572
+    assert [done.scanned for done in stages].count(1000) == 2
+
+
+def test_an_audit_shuffles_only_the_readings_of_its_sample(measuring, sample_dir):
+    with recorded_work(measuring) as stages:
+        draws = len(audits.audit_worklist(measuring, sample_dir).collect())
+    readings = Tables(measuring, sample_dir).readings.count()
+    (scan,) = (done for done in stages if done.scanned == readings)
+    assert 0 < scan.shuffled <= draws
+
+
+@pytest.mark.parametrize("query", [versions.pending_catalog_changes, versions.redelivery_impact])
+def test_the_history_scan_is_told_which_deliveries_to_read(spark, sample_dir, query):
+    plan = physical_plan(query(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[[^]]*(In|EqualTo)\(delivery_id", plan)
+
+
+@pytest.mark.parametrize("source", ["edits", "items"])
+def test_a_small_batch_does_not_shuffle_the_stored_table(measuring, sample_dir, root, source):
+    tables = Tables(measuring, sample_dir)
+    if source == "edits":
+        job, numbered = CatalogEditsJob(tables.catalog, root), "partnum <> 'CUSTOM-1'"
+    else:
+        job, numbered = TradeCodesJob(sellable(tables.catalog), root), "item_number <> 'CUSTOM-1'"
+    batch = stage(getattr(tables, source).where(numbered).limit(10)).rows
+    with recorded_work(measuring) as stages:
+        job.process(batch, 1)
+    assert 0 < sum(done.shuffled + done.written for done in stages) < 500

@@ -88,24 +88,30 @@ def test_a_failing_build_leaves_the_old_version_standing(spark, root):
 
 
 @pytest.mark.parametrize(("step", "after"), [("make_marker", 0), ("move", 0), ("move", 1)])
-def test_an_unfinished_version_is_never_visible(spark, root, monkeypatch, step, after):
+def test_a_stop_while_publishing_leaves_the_old_version(spark, root, monkeypatch, step, after):
     store = VersionStore(spark, root)
     store.publish(master(spark, "A"), JANUARY)
     with fail_once(monkeypatch, storage, step, after):
         store.publish(master(spark, "B"), JANUARY_AGAIN)
     assert store.pending([JANUARY_AGAIN]) == [JANUARY_AGAIN]
-    assert rows_of(store.read(), "supplier_aid") == ([] if after else [("A",)])
+    assert rows_of(store.read(), "supplier_aid") == [("A",)]
+
+    store.publish(master(spark, "B"), JANUARY_AGAIN)
+    assert rows_of(store.read(), "supplier_aid") == [("B",)]
+    store.withdraw(JANUARY.location)
+    assert store.published() == []
 
 
 @pytest.mark.parametrize("size", [1, 5000])
 def test_merges_count_once_and_compaction_spares_a_large_table(spark, root, size):
     untouched = {f"key {n}": n for n in range(size)}
     counts = counts_table(spark, root, max_parts=2)
-    counts.load(table(spark, COUNTS, [*untouched.items(), (None, 10)]).coalesce(1))
+    base = table(spark, COUNTS, [*untouched.items(), (None, 10)])
+    counts.load(base.coalesce(1))
     loaded_files = set(counts.read().inputFiles())
     for batch in (1, 1, 2, 3, 2, 4):
         counts.merge(table(spark, COUNTS, [(None, 1), (None, 1), ("new", batch)]), batch)
-    counts.load(table(spark, COUNTS, []))
+    counts.load(base.repartition(3))
 
     assert as_dict(counts.read(), "key", "count") == {**untouched, None: 18, "new": 10}
     assert as_dict(counts.read(before=3), "key", "count") == {**untouched, None: 14, "new": 3}
@@ -121,3 +127,25 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, root, monkeypatch):
     assert counts.read().isEmpty()
     counts.merge(batch, 1)
     assert rows_of(counts.read()) == [("a", 1)]
+
+
+def test_another_base_starts_the_table_anew_and_the_old_one_is_kept(spark, root):
+    counts = counts_table(spark, f"{root}/counts")
+    counts.load(table(spark, COUNTS, [("a", None)]))
+    counts.merge(table(spark, COUNTS, [("a", 1)]))
+    counts.load(table(spark, COUNTS, [("b", 2)]))
+    assert rows_of(counts.read()) == [("b", 2)] and counts.next_batch() == 1
+    assert list(Path(root, "_replaced", "counts").glob("*/*/*.parquet"))
+
+
+def test_a_lookup_sees_the_resolved_rows_only(spark, root):
+    def highest(rows):
+        return rows.groupBy("key").agg(F.max("count").alias("count"))
+
+    counts = MergeTable(spark, root, COUNTS, ["key"], highest)
+    counts.load(table(spark, COUNTS, [("a", 1), ("b", 1), (None, 5)]))
+    counts.merge(table(spark, COUNTS, [("a", 2)]))
+    keys = table(spark, {"key": "string"}, [("a",), (None,), ("z",)])
+    assert rows_of(counts.look_up(keys)) == [(None, 5), ("a", 2)]
+    assert rows_of(counts.look_up(keys, before=1)) == [(None, 5), ("a", 1)]
+    assert rows_of(counts.look_up(table(spark, {"count": "bigint"}, [(1,)]))) == [("b", 1)]
