@@ -12,7 +12,7 @@ from masterloom.functions.identifiers import standard_trade_code
 from masterloom.functions.text import empty_to_null
 from masterloom.learning import evaluation
 from masterloom.learning.evaluation import HOLDOUT, TRAIN, Learned, assign_subset, in_subset
-from masterloom.learning.rules import apply_rules, train_rules, with_features
+from masterloom.learning.rules import apply_rules, label_probabilities, train_rules, with_features
 from masterloom.operators.enrichment import TRADE_CODES
 from masterloom.operators.ordering import number_rows
 from masterloom.workspace import stage
@@ -67,26 +67,35 @@ def learn_export_control_risk(coded: DataFrame) -> Learned:
     return Learned(scored, evaluation.area_under_roc(held_out, "controlled", "risk"))
 
 
-def suspect_trade_codes(coded: DataFrame, min_confidence: float = 0.8) -> DataFrame:
-    """Given codes that a confident rule contradicts, ranked per ``code_kind`` for review.
+def suspect_trade_codes(coded: DataFrame, max_probability: float = 0.1) -> DataFrame:
+    """Given codes that like articles rarely have, ranked per ``code_kind`` for review.
 
-    Each half of the articles is judged by rules learned from the other half, so no code can
-    vouch for itself. Codes are compared in standard form: a stray dot is not a wrong code.
+    Codes that call an article uncontrolled although its like are controlled come first; then the
+    least probable do. Codes are compared in standard form: a stray dot is not a wrong code.
     """
-    carried = ["partnum", "src_row", "features"]
-    featured = stage(with_features(coded, CATEGORY_PATH).select(*carried, *TRADE_CODES)).rows
+    # A title names the product up to its first comma, and the variant after it.
+    product = F.xxhash64(*CATEGORY_PATH, F.lower(F.substring_index("ptitle", ",", 1)), F.lit(","))
+    featured = with_features(coded, CATEGORY_PATH).select(
+        "partnum", "src_row", F.array_append("features", product).alias("features"), *TRADE_CODES
+    )
     examples = (
-        featured.unpivot(carried, list(TRADE_CODES), "code_kind", "given_code")
+        stage(featured)
+        .rows.unpivot(["partnum", "src_row", "features"], None, "code_kind", "given_code")
         .withColumn("code", standard_trade_code("given_code"))
         .where("code IS NOT NULL")
-        .withColumn("half", F.xxhash64("src_row") < 0)
     )
-    by = ["code_kind", "half"]
-    rules = train_rules(examples, "code", by).withColumn("half", ~F.col("half"))
-    confident = rules.where(F.col("confidence") >= min_confidence)
-    suspects = apply_rules(examples, confident, "src_row", by).where("predicted <> code")
-    doubts = suspects.withColumn("plausibility", 1 - F.col("confidence"))
-    ranked = number_rows(doubts, ["code_kind"], ["plausibility", "src_row"], "review_rank")
-    return ranked.selectExpr(
-        "code_kind", "review_rank", "partnum", "given_code", "predicted expected_code", "confidence"
+    suspects = (
+        label_probabilities(examples, "code", "src_row", ["code_kind"])
+        .where(F.col("probability") < max_probability)
+        .withColumn("can_wait", F.col("code") != NOT_CONTROLLED)
+    )
+    order = ["can_wait", "probability", "src_row"]
+    return number_rows(suspects, ["code_kind"], order, "review_rank").selectExpr(
+        "code_kind",
+        "review_rank",
+        "partnum",
+        "given_code",
+        "rival AS expected_code",
+        "probability",
+        "NOT can_wait AS understates_control",
     )

@@ -14,12 +14,16 @@ from masterloom.functions.text import strip_title_markup
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.imputation import top_value
 from masterloom.operators.joins import attach
+from masterloom.workspace import stage
 
 WORD = r"[\p{L}\p{M}]{2,}"
 
 # The feature that every article has, so that some rule always fits.
 ANY_ARTICLE = 0
 
+# How sharply a feature loses its say when its articles disagree with each other.
+AGREEMENT_POWER = 8
+
 
 def with_features(articles: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Add ``features``: hashes of the category path, the title's words and nearby word pairs.
@@ -71,3 +75,39 @@ def apply_rules(cases: DataFrame, rules: DataFrame, key: str, by: Sequence[str]
         f"confidence IS NOT NULL OR feature = {ANY_ARTICLE}"
     )
     return keep_first(fitting.drop("feature"), [key, *by], [F.desc("confidence"), "predicted"])
+
+
+def label_probabilities(
+    examples: DataFrame, label: str, key: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``features`` by the ``probability`` of each example's own label, and its ``rival``.
+
+    Every feature votes with the share of its other examples that have the label, so no example
+    vouches for itself. A feature weighs more the fewer examples have it and the more they agree.
+    The rival is the label of the weightiest feature that favours another. An example that shares
+    no feature with any other is left out.
+    """
+    cases = examples.withColumn("feature", F.explode("features")).drop("features")
+    counts = stage(cases.groupBy(*by, "feature", label).count()).rows
+    count, seen = F.col("count"), F.col("seen")
+    features = counts.groupBy(*by, "feature").agg(
+        top_value(F.col(label), count).alias("favourite"),
+        F.max(count).alias("agreeing"),
+        F.sum(count).alias("seen"),
+    )
+    votes = attach(counts, features.where(seen > 1), [*by, "feature"], "inner").select(
+        *by,
+        "feature",
+        label,
+        F.nullif("favourite", label).alias("rival"),
+        ((count - 1) / (seen - 1)).alias("share"),
+        (F.pow((F.col("agreeing") + 1) / (seen + 2), AGREEMENT_POWER) / seen).alias("weight"),
+    )
+    return (
+        attach(cases, votes, [*by, "feature", label], "inner")
+        .groupBy(key, *cases.drop(key, "feature").columns)
+        .agg(
+            F.expr("round(sum(weight * share) / sum(weight), 9)").alias("probability"),
+            top_value(F.col("rival"), F.col("weight")).alias("rival"),
+        )
+    )

@@ -1,8 +1,12 @@
 """The models' quality on held-out articles, and their conduct on odd or missing data."""
 
 import math
+import random
 import statistics
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from pathlib import Path
+from shutil import copyfile
 
 import pytest
 
@@ -107,8 +111,35 @@ def test_planted_code_errors_are_flagged_and_typing_quirks_are_not(spark, tmp_pa
     items[0] = (0, "P0", "85414100", "NCL00")
     items[1] = (1, "P1", "85414100", "NCL00")
     items[2] = (2, "P2", "731.8150", "ncl00 ")
+    items[4] = (4, "P4", "07318150", "9Z999")
+    # A small range of posts is controlled throughout, unlike all other posts.
+    articles += [{"partnum": f"P{n}", "ptitle": f"Sealed Steel Post, {n}"} for n in range(200, 210)]
+    items += [(n, f"P{n}", "07318150", "7P234") for n in range(200, 210)]
     folder = write_tables(tmp_path, price_catalog=offers(*articles), item_master=items)
-    assert rows_of(proposals.flag_suspect_trade_codes(spark, folder).drop("confidence")) == [
-        ("commodity", 1, "P0", "85414100", "07318150"),
-        ("eccn", 1, "P1", "NCL00", "6K255"),
+    assert rows_of(proposals.flag_suspect_trade_codes(spark, folder).drop("probability")) == [
+        ("commodity", 1, "P0", "85414100", "07318150", False),
+        ("eccn", 1, "P1", "NCL00", "6K255", True),
+        ("eccn", 2, "P4", "9Z999", "NCL00", False),
     ]
+
+
+def test_wrong_codes_planted_in_the_sample_catalog_are_found(spark, sample_dir, tmp_path):
+    products = defaultdict(list)
+    for article in sorted(defined_rows(sample_dir, "coded_articles"), key=lambda a: a["src_row"]):
+        if article["ptitle"] and article["commodity"] and article["eccn"]:
+            products[article["level3"], article["ptitle"].split(",")[0]].append(article)
+
+    # Like articles all get their most common codes, and then one in twenty gets another's.
+    kinds, truth = ("commodity", "eccn"), {}
+    for like in (articles for articles in products.values() if len(articles) >= 4):
+        usual = [Counter(article[kind] for article in like).most_common(1)[0][0] for kind in kinds]
+        truth.update({article["partnum"]: usual for article in like})
+    rng, others = random.Random(1), list(truth.values())
+    given = {n: rng.choice(others) if rng.random() < 0.05 else truth[n] for n in truth}
+    planted = {(kinds[i], n) for n in truth for i in (0, 1) if given[n][i] != truth[n][i]}
+
+    items = [(row, number, *codes) for row, (number, codes) in enumerate(given.items())]
+    folder = write_tables(tmp_path, item_master=items)
+    copyfile(Path(sample_dir, "price_catalog.parquet"), Path(folder, "price_catalog.parquet"))
+    flags = set(rows_of(proposals.flag_suspect_trade_codes(spark, folder), "code_kind", "partnum"))
+    assert len(flags & planted) > 0.95 * len(flags) and len(flags & planted) > 0.8 * len(planted)
