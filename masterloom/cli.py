@@ -5,10 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from masterloom import queries, schemas
 from masterloom.config import AuditRules, MasterRules
@@ -16,9 +18,12 @@ from masterloom.operators.articles import sellable
 from masterloom.plans.backfill import Backfill, stored_summary
 from masterloom.plans.deliveries import archive_deliveries, label_deliveries
 from masterloom.plans.monthly_run import MonthlyRun
+from masterloom.plans.published_audit import audit_versions, by_calendar_month
+from masterloom.plans.rollback import roll_back
 from masterloom.plans.uploads import master_from_sheets
 from masterloom.session import build_session, local_session
 from masterloom.sinks.reports import write_report
+from masterloom.sinks.versions import VersionStore
 from masterloom.sources import files
 from masterloom.sources.crosswalk import read_crosswalk
 from masterloom.sources.sheets import CATALOG_SHEET, ITEM_SHEET
@@ -104,6 +109,27 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.show(len(job.store.published()), truncate=False)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit one published version against shop prices, and replace its worklist and verdict."""
+    store = VersionStore(spark, args.output)
+    wanted = args.period, args.currency
+    versions = [found for found in store.published() if (found.period, found.currency) == wanted]
+    if not versions:
+        raise schemas.InputError(f"no version of {args.period} in {args.currency} is published")
+    readings = by_calendar_month(read_table(spark, args.shop_prices, schemas.READINGS))
+    if args.any_month:
+        readings = readings.withColumn("period", F.lit(args.period))
+    verdict = audit_versions(store, versions, readings, _audit_rules(args))
+    print(json.dumps(verdict.first().asDict()))
+
+
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the published versions back as they stood at a moment, rebuilding from the archive."""
+    job = Backfill.of(Tables(spark, args.data), args.output, _master_rules(args))
+    for version in roll_back(job, args.to).orderBy("period", "currency").collect():
+        print(json.dumps(version.asDict()))
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in an inbox."""
     job = STREAM_JOBS[args.job](Tables(spark, args.data), args)
@@ -116,6 +142,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(function).parameters
     given = {"root": args.output, "run_date": args.run_date}
     options = {name: value for name, value in given.items() if value and name in accepted}
+    for name, section in (("rules", "master"), ("audit_rules", "audit")):
+        if name in accepted:
+            options[name] = replace(accepted[name].default, **_rules_section(args, section))
     write_report(function(spark, args.data, **options), args.output, args.name).show()
 
 
@@ -123,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="masterloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (run, sheets, backfill, watch, query):
+    for command in (run, sheets, backfill, audit, rollback, watch, query):
         about = command.__doc__
         parsers[command] = commands.add_parser(command.__name__, help=about, description=about)
         parsers[command].set_defaults(command=command)
@@ -138,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     option([run, sheets], "--catalog", "catalog export: a file or a folder", required=True)
     option([run, sheets], "--item-master", "trade codes: a file or a folder", required=True)
     option([run, sheets], "--crosswalk", "ECLASS crosswalk, Parquet or .csv", required=True)
-    option([backfill, watch, query], "--data", "folder of input tables", required=True)
+    option([backfill, rollback, watch, query], "--data", "folder of input tables", required=True)
     option(list(parsers), "--output", "root folder for everything that is stored", required=True)
     option([run], "--run-date", "the day that names the version", required=True, **day)
     option([watch, query], "--run-date", "the day from which the catalog applies", **day)
@@ -146,9 +175,14 @@ def _parser() -> argparse.ArgumentParser:
     option([run], "--format", "of catalog and items", choices=files.FORMATS, default="parquet")
     option([run], "--sheet", "also export the master as CSV", action="store_true")
     option([backfill], "--installments", "number of separately saved steps", type=int, default=1)
+    option([audit], "--period", "the version's month", required=True, metavar="YYYY-MM")
+    option([audit], "--currency", "the version's currency, like EUR", required=True)
+    option([audit], "--shop-prices", "Parquet readings", required=True)
+    option([audit], "--any-month", "also use readings of other months", action="store_true")
+    option([rollback], "--to", "the moment to restore", required=True, type=datetime.fromisoformat)
     option([watch], "--inbox", "folder in which new Parquet files appear", required=True)
     option([watch], "--every", "keep running at this interval, like '1 minute'")
-    option([run, sheets, backfill, watch], "--rules", 'JSON file: {"master": {}, "audit": {}}')
+    option(list(parsers), "--rules", 'JSON file: {"master": {}, "audit": {}}')
     option(list(parsers), "--local", "run on this machine alone", type=int, metavar="CORES")
     return parser
 

@@ -64,7 +64,7 @@ class Backfill:
         while True:
             versions, pending = pending[:size], pending[size:]
             if versions:
-                self._publish(history, versions)
+                self.publish(history, versions)
                 yield Step(PUBLISHED, versions)
             # This also logs what an earlier run published just before it was stopped.
             is_pending = version_location().isin([version.location for version in pending])
@@ -73,7 +73,8 @@ class Backfill:
             if not pending:
                 return
 
-    def _publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
+    def publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
+        """Build these versions from their deliveries' rows, whatever stands in their place."""
         rows = history.where(F.col("delivery_id").isin([v.delivery_id for v in versions]))
         by = ["delivery_id"]
         articles = enrich_articles(rows, self.item_master, self.crosswalk, self.rules, by)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import MasterRules
 from masterloom.operators.articles import sellable
 from masterloom.operators.enrichment import attach_trade_codes
 from masterloom.plans.deliveries import label_deliveries
@@ -26,9 +27,9 @@ def coded_articles(tables: Tables) -> DataFrame:
     return attach_trade_codes(sellable(tables.catalog), tables.items)
 
 
-def master_of(tables: Tables) -> DataFrame:
+def master_of(tables: Tables, rules: MasterRules = MasterRules()) -> DataFrame:
     """The 62-column master of the current catalog."""
-    return build_master(tables.catalog, tables.items, load_crosswalk(tables.crosswalk))
+    return build_master(tables.catalog, tables.items, load_crosswalk(tables.crosswalk), rules)
 
 
 def delivery_labels(tables: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterloom.config import MasterRules
 from masterloom.operators import attributes, enrichment
 from masterloom.operators.articles import sellable
 from masterloom.operators.imputation import impute_global_mode, impute_group_mode
@@ -45,39 +46,50 @@ def fill_gaps_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_group_ids(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Number the categories from 201 in order of first appearance, sellable or not."""
-    groups = enrichment.first_seen_ids(Tables(spark, data_dir).catalog)
+    groups = enrichment.first_seen_ids(Tables(spark, data_dir).catalog, start=rules.first_group_id)
     return groups.select("level2", "catalog_group_id", "first_src_row")
 
 
-def article_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_descriptions(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Each article's title without markup, in full and cut to 80 characters."""
-    described = attributes.add_descriptions(sellable(Tables(spark, data_dir).catalog))
+    described = attributes.add_descriptions(sellable(Tables(spark, data_dir).catalog), rules)
     return described.select("partnum", "description_short", "description_long")
 
 
-def article_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_units(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Each article's unit codes, and the pack size that its title states."""
     return (
         sellable(Tables(spark, data_dir).catalog)
-        .transform(attributes.add_descriptions)
-        .transform(attributes.add_units)
+        .transform(attributes.add_descriptions, rules)
+        .transform(attributes.add_units, rules)
         .select("partnum", "order_unit", "unit_alias", "content_unit", "pack_quantity")
     )
 
 
-def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_keywords(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Each article's search keyword: its category and subcategory in at most 50 characters."""
     filled = impute_global_mode(Tables(spark, data_dir).catalog, ["level3"])
-    return enrichment.attach_keywords(sellable(filled), filled).select("partnum", "keyword")
+    articles = enrichment.attach_keywords(sellable(filled), filled, rules.keyword_length)
+    return articles.select("partnum", "keyword")
 
 
-def article_media(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_media(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Each article's image names and links, with the descriptors that go with them."""
     return (
         sellable(Tables(spark, data_dir).catalog)
-        .transform(attributes.add_image_variants)
+        .transform(attributes.add_image_variants, rules)
         .transform(attributes.add_media_descriptors)
         .select(
             "partnum",

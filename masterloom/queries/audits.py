@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import AuditRules
 from masterloom.operators.articles import sellable
 from masterloom.plans import audit, readings
 from masterloom.plans.corrections import CorrectedPrices
@@ -12,69 +13,95 @@ from masterloom.sinks.reports import write_report
 from masterloom.sources.tables import Tables
 
 
-def audit_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def audit_prices(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    audit_rules: AuditRules = AuditRules(),
+) -> DataFrame:
     """Spot-check one article in a thousand, store the worklist and return the verdict."""
-    worklist = audit_worklist(spark, data_dir)
+    worklist = audit_worklist(spark, data_dir, audit_rules)
     return audit.audit_verdict(write_report(worklist, output_root(spark, root), "audit_worklist"))
 
 
-def audit_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_worklist(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """The audit's draws, each with its shop link, the price the shop showed and the outcome."""
     tables = Tables(spark, data_dir)
-    return audit.audit_worklist(sellable(tables.catalog), tables.readings)
+    return audit.audit_worklist(sellable(tables.catalog), tables.readings, audit_rules)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """A reproducible draw of one article in a thousand, with price and shop link."""
-    return audit.audit_sample(sellable(Tables(spark, data_dir).catalog))
+    return audit.audit_sample(sellable(Tables(spark, data_dir).catalog), audit_rules)
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_audit_sample(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """A reproducible draw that covers every category, however small."""
-    return audit.stratified_sample(sellable(Tables(spark, data_dir).catalog))
+    return audit.stratified_sample(sellable(Tables(spark, data_dir).catalog), audit_rules)
 
 
-def reconcile_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_all_prices(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """Every article's price beside the one that the shop last showed."""
-    checks = _reconciled(Tables(spark, data_dir))
+    checks = _reconciled(Tables(spark, data_dir), audit_rules)
     return checks.select("partnum", "price", "observed_price", "observed_at", "status")
 
 
-def audit_verdict_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_verdict_by_category(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """A verdict on all the prices of each category."""
-    return audit.verdict_by_category(_reconciled(Tables(spark, data_dir)))
+    return audit.verdict_by_category(_reconciled(Tables(spark, data_dir), audit_rules))
 
 
-def estimate_price_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_price_error_rate(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """The shares of right, wrong and unverifiable prices, estimated from a random sample."""
     tables = Tables(spark, data_dir)
-    return audit.estimate_status_shares(sellable(tables.catalog), tables.readings)
+    return audit.estimate_status_shares(sellable(tables.catalog), tables.readings, audit_rules)
 
 
-def explain_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_price_mismatches(
+    spark: SparkSession, data_dir: str, audit_rules: AuditRules = AuditRules()
+) -> DataFrame:
     """Why each wrong price is likely wrong: a duplicate row, a bulk tier or a slipped decimal."""
     tables = Tables(spark, data_dir)
-    return audit.explain_mismatches(_reconciled(tables), tables.catalog)
+    return audit.explain_mismatches(_reconciled(tables, audit_rules), tables.catalog)
 
 
 def apply_price_corrections(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    audit_rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Store the articles' prices, correct them by the shop's, and read them back."""
     tables = Tables(spark, data_dir)
     prices = CorrectedPrices(spark, output_root(spark, root))
     prices.load(sellable(tables.catalog))
-    prices.correct(tables.readings)
+    prices.correct(tables.readings, audit_rules)
     return prices.read()
 
 
 def price_mismatch_episodes(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    audit_rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The spells during which the shop showed another price than the master, and their ends."""
     tables = Tables(spark, data_dir)
-    return readings.mismatch_episodes(sellable(tables.catalog), tables.readings, run_date)
+    articles = sellable(tables.catalog)
+    return readings.mismatch_episodes(articles, tables.readings, run_date, audit_rules)
 
 
-def _reconciled(tables: Tables) -> DataFrame:
-    return audit.reconcile_prices(sellable(tables.catalog), tables.readings)
+def _reconciled(tables: Tables, audit_rules: AuditRules) -> DataFrame:
+    return audit.reconcile_prices(sellable(tables.catalog), tables.readings, audit_rules)

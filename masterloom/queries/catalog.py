@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import MasterRules
 from masterloom.operators import profiling, sketches
 from masterloom.operators.articles import sellable
 from masterloom.plans import catalog_quality, families, pricing
@@ -69,14 +70,18 @@ def duplicate_article_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_quality.duplicate_numbers(sellable(Tables(spark, data_dir).catalog))
 
 
-def short_description_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_description_collisions(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Different products that look the same once their descriptions are cut short."""
-    return catalog_quality.description_collisions(sellable(Tables(spark, data_dir).catalog))
+    return catalog_quality.description_collisions(sellable(Tables(spark, data_dir).catalog), rules)
 
 
-def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_manifest(
+    spark: SparkSession, data_dir: str, rules: MasterRules = MasterRules()
+) -> DataFrame:
     """Each image that ships with the master, with its variants and its number of articles."""
-    return catalog_quality.image_manifest(sellable(Tables(spark, data_dir).catalog))
+    return catalog_quality.image_manifest(sellable(Tables(spark, data_dir).catalog), rules)
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

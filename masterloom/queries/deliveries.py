@@ -1,16 +1,22 @@
 """Checking, archiving, publishing and logging delivered catalogs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterloom.config import AuditRules, MasterRules
 from masterloom.layout import CONTENT_COLUMNS
-from masterloom.plans import backfill, deliveries
+from masterloom.plans import backfill, deliveries, published_audit, rollback
 from masterloom.queries._common import delivery_labels, output_root
 from masterloom.sinks import archive, ledger
 from masterloom.sinks.versions import VERSION_KEYS
 from masterloom.sources.tables import Tables
 from masterloom.workspace import checkpoint
 
+# The moment to which versions are rolled back, unless the query is given another.
+RESTORE_POINT = datetime(2025, 5, 5)
+
 
 def label_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's currency and version names, and whether it is that version's current one."""
@@ -44,24 +50,24 @@ def archive_raw_deliveries(
 
 
 def publish_master_versions(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, rules: MasterRules = MasterRules()
 ) -> DataFrame:
     """Publish the master of every month and currency, and read their content columns back."""
     tables = Tables(spark, data_dir)
-    job = backfill.Backfill.of(tables, output_root(spark, root))
+    job = backfill.Backfill.of(tables, output_root(spark, root), rules)
     job.run(tables.history)
     return job.store.read().selectExpr(*VERSION_KEYS, "delivery_id", *CONTENT_COLUMNS)
 
 
 def resume_master_versions(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, rules: MasterRules = MasterRules()
 ) -> DataFrame:
     """Rehearse a restart: stop a backfill halfway, before it logs, resume it and sum it up."""
     tables, root = Tables(spark, data_dir), output_root(spark, root)
-    for step in backfill.Backfill.of(tables, root).steps(tables.history, installments=2):
+    for step in backfill.Backfill.of(tables, root, rules).steps(tables.history, installments=2):
         if step.action == backfill.PUBLISHED:
             break
-    restarted = backfill.Backfill.of(tables, root)
+    restarted = backfill.Backfill.of(tables, root, rules)
     restarted.run(tables.history)
     return backfill.stored_summary(restarted.store)
 
@@ -73,3 +79,38 @@ def append_run_ledger(spark: SparkSession, data_dir: str, root: str | None = Non
     ledger.append_run_ledger(runs.where(F.col("period") < runs.agg(F.max("period")).scalar()), root)
     ledger.append_run_ledger(runs, root)
     return ledger.read_ledger(spark, root)
+
+
+def audit_published_versions(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    rules: MasterRules = MasterRules(),
+    audit_rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """Publish what is missing, then audit every stored version by the readings of its month."""
+    tables = Tables(spark, data_dir)
+    job = backfill.Backfill.of(tables, output_root(spark, root), rules)
+    job.run(tables.history)
+    readings = published_audit.by_calendar_month(tables.readings)
+    return published_audit.audit_versions(job.store, job.store.published(), readings, audit_rules)
+
+
+def roll_back_master_versions(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    restore_point: datetime = RESTORE_POINT,
+    rules: MasterRules = MasterRules(),
+) -> DataFrame:
+    """Take in the deliveries not yet logged, then put the versions back to a chosen moment."""
+    tables, root = Tables(spark, data_dir), output_root(spark, root)
+    job = backfill.Backfill.of(tables, root, rules)
+    labels = checkpoint(delivery_labels(tables).where("row_count > 0")).rows
+    if not labels.join(ledger.read_ledger(spark, root), "delivery_id", "anti").isEmpty():
+        job.run(tables.history)
+    filed = archive.read_archive(spark, root).select("delivery_id").distinct()
+    unfiled = checkpoint(labels.join(filed, "delivery_id", "anti"))
+    if unfiled.count:
+        deliveries.archive_deliveries(unfiled.rows, tables.history, root)
+    return rollback.roll_back(job, restore_point)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import AuditRules, MasterRules
 from masterloom.layout import CONTENT_COLUMNS
 from masterloom.operators.articles import sellable
 from masterloom.queries._common import RUN_DATE, output_root
@@ -17,11 +18,11 @@ from masterloom.streaming.versions import MasterVersionsJob
 
 
 def stream_master_versions(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, rules: MasterRules = MasterRules()
 ) -> DataFrame:
     """Publish each delivery's master as it arrives, and read the versions back."""
     tables = Tables(spark, data_dir)
-    job = MasterVersionsJob(tables, output_root(spark, root))
+    job = MasterVersionsJob(tables, output_root(spark, root), rules)
     published = replay(job, tables.history, whole="delivery_id")
     return published.selectExpr(*VERSION_KEYS, "delivery_id", *CONTENT_COLUMNS)
 
@@ -55,18 +56,26 @@ def stream_latest_shop_prices(
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_date: date = RUN_DATE,
+    audit_rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """One alert for each reading that contradicts the current master."""
     tables = Tables(spark, data_dir)
-    job = PriceAlertsJob(sellable(tables.catalog), output_root(spark, root), run_date)
+    job = PriceAlertsJob(sellable(tables.catalog), output_root(spark, root), run_date, audit_rules)
     return replay(job, tables.readings)
 
 
 def stream_daily_audit(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_date: date = RUN_DATE,
+    audit_rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Day by day: how many readings agree with the current master."""
     tables = Tables(spark, data_dir)
-    job = DailyAuditJob(sellable(tables.catalog), output_root(spark, root), run_date)
+    job = DailyAuditJob(sellable(tables.catalog), output_root(spark, root), run_date, audit_rules)
     return replay(job, tables.readings)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import MasterRules
 from masterloom.layout import CONTENT_COLUMNS
 from masterloom.plans import uploads
 from masterloom.queries._common import output_root
@@ -45,7 +46,7 @@ def quarantined_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_from_uploaded_sheets(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, rules: MasterRules = MasterRules()
 ) -> DataFrame:
     """Go from uploads to a CSV export of their master, and return its content columns."""
     tables = Tables(spark, data_dir)
@@ -54,5 +55,6 @@ def master_from_uploaded_sheets(
         lines_of_kind(tables.sheet_lines, ITEM_SHEET),
         load_crosswalk(tables.crosswalk),
         output_root(spark, root),
+        rules=rules,
     )
     return master.selectExpr(*CONTENT_COLUMNS)

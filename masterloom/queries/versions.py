@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom.config import AuditRules
 from masterloom.plans import currencies, history, readings
 from masterloom.plans.current_prices import CurrentPrices
 from masterloom.queries._common import RUN_DATE, delivery_labels, output_root
@@ -61,10 +62,14 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def audit_against_price_in_force(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    audit_rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Every shop reading, judged by the catalog that stood in its currency at that moment."""
     tables = Tables(spark, data_dir)
+    labels = delivery_labels(tables)
     return readings.audit_against_price_in_force(
-        delivery_labels(tables), tables.history, tables.catalog, tables.readings, run_date
+        labels, tables.history, tables.catalog, tables.readings, run_date, audit_rules.currency
     )

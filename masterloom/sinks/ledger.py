@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterloom import storage
 from masterloom.operators.joins import join_null_safe
 from masterloom.schemas import Schema, ddl, empty_table
 from masterloom.sinks.versions import version_location
+from masterloom.workspace import checkpoint
 
 CREATED = "CREATED"
 
@@ -21,21 +22,23 @@ LEDGER: Schema = {
 }
 
 
-def append_run_ledger(runs: DataFrame, root: str) -> None:
-    """Log the runs that aren't logged yet. Earlier entries never change.
+def append_run_ledger(runs: DataFrame, root: str, action: Column | None = None) -> None:
+    """Log the runs that aren't logged yet, by default as created. Earlier entries never change.
 
     ``runs`` has ``delivery_id``, ``run_at``, ``period``, ``currency`` and ``artifact``.
     """
     entries = runs.select(
         F.col("delivery_id").cast("bigint"),
         F.col("run_at").cast("date").alias("run_date"),
-        F.lit(CREATED).alias("action"),
+        (F.lit(CREATED) if action is None else action).alias("action"),
         "artifact",
         version_location().alias("location"),
     )
-    new = join_null_safe(entries, read_ledger(runs.sparkSession, root), list(LEDGER), "anti")
+    unlogged = join_null_safe(entries, read_ledger(runs.sparkSession, root), list(LEDGER), "anti")
+    new = checkpoint(unlogged.hint("rebalance"))
     # Appending to one folder would also commit whatever a killed append had left in there.
-    new.hint("rebalance").write.parquet(f"{root}/ledger/append={uuid.uuid4()}")
+    if new.count:
+        new.rows.write.parquet(f"{root}/ledger/append={uuid.uuid4()}")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Side results of a job, under ``<root>/reports``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from masterloom.sinks.folders import write_folder
+from masterloom import storage
+from masterloom.sinks.folders import new_draft, put_in_place, write_folder
 
 
 def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
@@ -10,3 +13,23 @@ def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
     spark = report.sparkSession
     folder = write_folder(spark, report.write.format("parquet"), root, f"reports/{name}")
     return spark.read.schema(report.schema).parquet(folder)
+
+
+def write_reports(
+    reports: DataFrame, root: str, name: str, column: str, subjects: Sequence[str]
+) -> DataFrame:
+    """Write or replace the report ``<subject>/<name>`` of many subjects in one job.
+
+    ``column`` says whose a row is; a subject without rows gets an empty report. Returns them all as
+    stored, without that column.
+    """
+    spark, draft = reports.sparkSession, new_draft(root)
+    reports.write.partitionBy(column).parquet(draft)
+    empty = reports.drop(column).limit(0)
+    folders = []
+    for subject in subjects:
+        part = f"{draft}/{column}={subject}"
+        if not storage.exists(spark, part):
+            empty.write.parquet(part)
+        folders.append(put_in_place(spark, part, root, f"reports/{subject}/{name}"))
+    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty

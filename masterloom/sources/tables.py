@@ -69,5 +69,9 @@ class Tables:
         """Uploaded CSV files, one row per line."""
         return self._read("sheet_lines", schemas.SHEET_LINES)
 
+    def path(self, name: str) -> str:
+        """Where the table of this name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: Schema) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return read_table(self.spark, self.path(name), schema)

@@ -75,6 +75,36 @@ def test_query_stores_its_result(run, spark, root, data_dir):
     assert rows_of(spark.read.parquet(f"{root}/reports/catalog_group_ids")) == [(None, 201, 1)]
 
 
+def test_query_takes_rules(run, spark, root, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"master": {"first_group_id": 7}, "audit": {"currency": "USD"}}')
+    catalog, reading = offers({"partnum": "A"}), (1, "A", "USD", 10.0, datetime(2025, 7, 1))
+    data = write_tables(tmp_path / "in", price_catalog=catalog, shop_prices=[reading])
+    for name in ("catalog_group_ids", "reconcile_all_prices"):
+        assert run("query", name, "--data", data, "--rules", rules) == 0
+    assert spark.read.parquet(f"{root}/reports/catalog_group_ids").first().catalog_group_id == 7
+    assert spark.read.parquet(f"{root}/reports/reconcile_all_prices").first().status == "match"
+
+
+def test_a_published_version_is_audited_and_rolled_back(run, root, data_dir, tmp_path, capsys):
+    def printed():
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    (tmp_path / "rules.json").write_text('{"audit": {"one_in": 1}}')
+    reading = (1, "A", "EUR", 10.0, datetime(2025, 2, 1))
+    later = write_tables(tmp_path / "later", shop_prices=[reading])
+    audit = ["audit", "--period=2025-01", "--currency=EUR", f"--rules={tmp_path}/rules.json"]
+    audit.append(f"--shop-prices={later}/shop_prices.parquet")
+    assert run("backfill", "--data", data_dir) == 0
+    stored = {*Path(root, "master").rglob("*"), *Path(root, "ledger").rglob("*")}
+    assert run(*audit) == 0 and printed()["passed"] is False
+    assert run(*audit, "--any-month") == 0 and printed()["passed"] is True
+    assert stored == {*Path(root, "master").rglob("*"), *Path(root, "ledger").rglob("*")}
+
+    assert run("rollback", "--data", data_dir, "--to=2024-12-31") == 0
+    assert printed()["action"] == "removed" and run(*audit) == 1
+
+
 def test_watch_works_off_the_inbox(run, spark, root, data_dir):
     assert run("watch", "price_alerts", "--data", data_dir, "--inbox", data_dir) == 1
     assert run("watch", "sellable_articles", "--data", data_dir, "--inbox", f"{data_dir}/pri*") == 0

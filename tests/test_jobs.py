@@ -17,6 +17,7 @@ from masterloom.plans.current_prices import CurrentPrices
 from masterloom.plans.deliveries import archive_deliveries, label_deliveries
 from masterloom.plans.edits import StoredCatalog, StoredMaster, apply_edits
 from masterloom.plans.master import build_master
+from masterloom.plans.rollback import roll_back
 from masterloom.queries import master as queries
 from masterloom.sinks.archive import read_archive
 from masterloom.sinks.ledger import read_ledger
@@ -148,3 +149,25 @@ def test_each_buyers_list_is_readable_alone(tables, root):
     versions = queries.buyer_unit_versions(tables.spark, tables.folder, root)
     alone = tables.spark.read.parquet(f"{root}/buyers/recipient=007")
     assert rows_of(alone) == rows_of(versions.where("buyer = '007'")) != []
+
+
+def test_a_stopped_rollback_completes_and_then_changes_nothing(spark, tmp_path, root, monkeypatch):
+    run_times = [datetime(2025, *day) for day in ((4, 1), (5, 5), (5, 6), (6, 1))]
+    rows = offers(*({"delivery_id": n, "partnum": f"P{n}"} for n in range(4)))
+    folder = write_tables(tmp_path, catalog_deliveries=enumerate(run_times), catalog_history=rows)
+    inputs = Tables(spark, folder)
+    archive_deliveries(label_deliveries(inputs.deliveries, inputs.history), inputs.history, root)
+    job = Backfill.of(inputs, root)
+    job.run(inputs.history)
+    april = set(Path(root, "master", "period=2025-04").rglob("*"))
+
+    with fail_once(monkeypatch, storage, "move", after=1):
+        roll_back(job, run_times[1])
+    assert_matches_definition(roll_back(job, run_times[1]), folder, "roll_back_master_versions")
+    assert rows_of(job.store.read(), "supplier_aid") == [("P0",), ("P1",)]
+    undone = read_ledger(spark, root).where("action <> 'CREATED'")
+    assert rows_of(undone, "delivery_id", "action") == [(1, "RESTORED"), (3, "REMOVED")]
+
+    stored = set(Path(root).rglob("*"))
+    roll_back(job, run_times[1])
+    assert april < stored == set(Path(root).rglob("*")) and read_archive(spark, root).count() == 4
