@@ -22,7 +22,7 @@ FORMATS = ("parquet", "csv")
 
 def read_catalog(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read a catalog export from one file or a folder of them."""
-    return _read_ordered(spark, path, file_format, CATALOG, sheets.CATALOG_SHEET)
+    return _read_ordered(spark, path, file_format, CATALOG, sheets.CATALOG_EXPORT)
 
 
 def read_item_master(

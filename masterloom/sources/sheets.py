@@ -5,7 +5,8 @@ Each file's header is reduced to a short list of positions and joined to the fil
 lines are parsed wherever they lie and a huge file is as parallel as many small ones.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,7 @@ class SheetLayout:
     kind: str
     header_line: int
     columns: tuple[SheetColumn, ...]
+    numbers: Mapping[str, str] = field(default_factory=NUMBER_PATTERNS.copy)
 
 
 CATALOG_SHEET = SheetLayout(
@@ -51,6 +53,9 @@ CATALOG_SHEET = SheetLayout(
     columns=tuple(SheetColumn(name.upper(), name, kind) for name, kind in CATALOG_FIELDS.items()),
 )
 
+# A catalog that a system exported may hold any quantity that fits its column.
+CATALOG_EXPORT = replace(CATALOG_SHEET, numbers={**NUMBER_PATTERNS, "int": r"\A-?[0-9]+\z"})
+
 ITEM_SHEET = SheetLayout(
     kind="items",
     header_line=2,
@@ -165,7 +170,9 @@ def _fault(layout: SheetLayout) -> Column:
     fault = F.when(F.col("fields").isNull(), "broken_quoting")
     fault = fault.when(F.size("fields") != F.col("width"), "wrong_field_count")
     for column in layout.columns:
-        if column.type in NUMBER_PATTERNS:
-            malformed = ~F.col(column.name).rlike(NUMBER_PATTERNS[column.type])
+        if column.type in layout.numbers:
+            text = F.col(column.name)
+            overflows = text.isNotNull() & text.try_cast(column.type).isNull()
+            malformed = ~text.rlike(layout.numbers[column.type]) | overflows
             fault = fault.when(malformed, f"bad_number_in_{column.name}")
     return fault
