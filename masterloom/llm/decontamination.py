@@ -20,6 +20,9 @@ from masterloom.operators.joins import attach
 from masterloom.operators.ordering import running_total
 from masterloom.workspace import stage
 
+# The benchmark text in one automaton, which takes about 150 times as much memory in each task.
+BLOCK_BYTES = 1_000_000
+
 _HITS = pa.schema(
     {
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -37,7 +40,7 @@ def find_benchmark_overlap(
     benchmark: DataFrame,
     max_words: int = 10,
     max_item_share: float = 1.0,
-    block_bytes: int = 2_000_000,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Find every passage that a document shares with a benchmark item, and cut it out.
 
@@ -67,7 +70,7 @@ def decontaminate(
     max_words: int = 10,
     max_item_share: float = 1.0,
     max_document_share: float = 0.5,
-    block_bytes: int = 2_000_000,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows with all their columns, less the passages that `find_benchmark_overlap` finds.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.llm.ngram_model import NgramModel, perplexities, train_ngram_model
-from masterloom.operators.joins import attach
+from masterloom.operators.joins import attach, fits_broadcast
 from masterloom.workspace import checkpoint, stage
 
 # Quantiles are exact on a grid of perplexities whose neighbours differ by half a percent.
@@ -30,12 +30,18 @@ def classify_quality(
     """
     known = labels.dropna(subset=["doc_id", "quality"])
     verdicts = checkpoint(known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
-    labelled = attach(docs.select("doc_id", "lang", "text"), verdicts, ["doc_id"])
-    trained_on = F.col("good") & (F.pmod(F.xxhash64("text"), hold_out_one_in) > 0)
-    model = train_ngram_model(labelled.where(trained_on), order)
-    unseen = labelled.withColumn("good", F.when(~trained_on, F.col("good")))
-    scored = score_documents(unseen, model, carry=("lang", "good"))
-    return apply_quantiles(scored, good_weight=hold_out_one_in)
+    held_out = F.pmod(F.xxhash64("text"), hold_out_one_in) == 0
+    rows = docs.select("doc_id", "lang", "text", held_out.alias("held_out"))
+
+    trusted = attach(rows.where("NOT held_out"), verdicts, ["doc_id"], "inner").where("good")
+    if not fits_broadcast(verdicts):
+        # Training reads its texts twice, but they need to be shuffled to their labels only once.
+        trusted = stage(trusted.select("text")).rows
+    scored = score_documents(rows, train_ngram_model(trusted, order), carry=("lang", "held_out"))
+
+    unseen = F.when(F.col("held_out") | ~F.col("good"), F.col("good"))
+    examples = attach(scored, verdicts, ["doc_id"]).withColumn("good", unseen)
+    return apply_quantiles(examples.drop("held_out"), good_weight=hold_out_one_in)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -55,6 +61,7 @@ def score_documents(
     """
     scores = stage(perplexities(docs.where(_has_words()).select(_key(), "text"), model))
     rows = docs.select("doc_id", _key(), *carry, _has_words().alias("has_words"))
+    rows = rows if fits_broadcast(scores) else stage(rows).rows
     perplexity = F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity")
     return attach(rows, scores, ["key"]).select("doc_id", "key", *carry, perplexity)
 
