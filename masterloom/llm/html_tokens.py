@@ -50,7 +50,8 @@ IMPLIED_ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*>|\Z)"
+    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}"
+    r"""(?:(?<=[\s"']/)>|.*?(?:</\1\s*>|\Z))"""
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -60,7 +61,8 @@ _TELLING = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a number of thousands of digits; eight are beyond Unicode already.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_STATE_NAME = re.compile(r"(has|no|with|without|tag|category)[-_]")
+# The rest of a name like "content-with-sidebar" does not say what the element is.
+_CIRCUMSTANCES = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_].*")
 
 
 class Label(NamedTuple):
@@ -182,7 +184,7 @@ def _label(tag: str, attributes: str) -> Label:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is made from its text, and says nothing about its part in the page.
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
-    names = [name for name in names if not _STATE_NAME.match(name)]
+    names = [kept for name in names if (kept := _CIRCUMSTANCES.sub("", name))]
     if (
         "hidden" in values
         or values.get("role") in NOISE_ROLES

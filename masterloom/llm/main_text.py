@@ -7,6 +7,7 @@ that names its own purpose adds to the evidence, and is all there is for a host
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 
 from masterloom.llm.html_tokens import ARTICLE, HEADINGS, LINK, MAIN, PROSE_TAGS, SUSPECT, Block
 from masterloom.llm.wrappers import Term
@@ -32,10 +33,33 @@ class _Part:
     @property
     def is_record(self) -> bool:
         """Whether the part repeats with several fields and, unlike a section, has no heading."""
-        tag = self.term.label.tag
-        is_box = tag in ("div", "article") or (tag == "li" and not self.marks & {"ul", "ol"})
-        has_heading = bool(self.marks & {"h1", "h2", "h3"})
-        return bool(self.term.repeated) and is_box and self.slots > 1 and not has_heading
+        return (
+            bool(self.term.repeated)
+            and self.term.label.tag in ("article", "div", "li")
+            and not self.marks & {"h1", "h2", "h3"}
+            and self.fields > 1
+        )
+
+    @property
+    def fields(self) -> int:
+        """The number of texts that every occurrence of the part has; a nested list is none."""
+        required = (child for child in self.children if not child.term.optional)
+        return max(sum(c.fields for c in required if c.term.label.tag not in ("ul", "ol")), 1)
+
+    @property
+    def lists_records(self) -> bool:
+        """Whether the part is a record, or holds records and at most a heading besides."""
+        rest = [child for child in self.children if child.term.label.tag not in HEADINGS]
+        return self.is_record or (bool(rest) and all(child.lists_records for child in rest))
+
+    def continues(self, other: "_Part") -> bool:
+        """Whether two siblings are pieces of one text, parted by an advert or the like."""
+        return (
+            self is not other
+            and self.term.label == other.term.label
+            and bool(self.term.label.name or self.term.label.tag == "section")
+            and all(any(c.term.label.tag == "p" for c in part.children) for part in (self, other))
+        )
 
     @property
     def pull(self) -> float:
@@ -48,11 +72,17 @@ class _Part:
 def main_text(aligned: Term) -> str:
     """The article's blocks, a line each, from a wrapper into which one page has been aligned."""
     page = _measure(aligned)
+    page = page and _without_suspects(page, _unsuspected_weight(page))
     if page is None:
         return ""
     headlines: list[Block] = []
-    region = _find_region(_without_suspects(page, page.weight), headlines)
-    blocks = list(_content(region, region))
+    region = _find_region(page, headlines)
+
+    # Records within the prose are part of it. Those that follow it are comments or teasers.
+    found = list(_content(region))
+    prose = [block.number for block, in_record in found if not in_record]
+    end = max(prose) if prose and not region.lists_records else inf
+    blocks = [block for block, _ in found if block.number <= end]
 
     # A headline may stand just outside the element that holds the article's body.
     if blocks and "h1" not in region.marks:
@@ -68,7 +98,9 @@ def _measure(term: Term, in_article: bool = False, protected: bool = False) -> _
             return None
         return _Part(term, [], 1 if term.label == LINK else term.chars / term.pages, 1, set())
     in_article |= term.label.role == ARTICLE
-    protected = in_article and term.label.tag == "h1"
+    # Articles may well share a heading or a sentence; a template would give it a name.
+    tag, name, _ = term.label
+    protected = in_article and (tag == "h1" or (tag in PROSE_TAGS and not name))
     return _part(term, [_measure(child, in_article, protected) for child in term.children])
 
 
@@ -89,38 +121,51 @@ def _part(term: Term, candidates: list[_Part | None]) -> _Part | None:
     return part
 
 
-def _without_suspects(part: _Part, page_weight: float, in_article: bool = False) -> _Part | None:
+def _unsuspected_weight(part: _Part) -> float:
+    if SUSPECT not in part.marks:
+        return part.weight
+    return 0 if part.term.label.role == SUSPECT else sum(map(_unsuspected_weight, part.children))
+
+
+def _without_suspects(part: _Part, elsewhere: float, in_article: bool = False) -> _Part | None:
     """Drop what calls itself furniture, unless it encloses the article or its headline."""
     if SUSPECT not in part.marks:
         return part
     if part.term.label.role == SUSPECT:
-        encloses = part.marks & {MAIN, "h1"} and part.weight > DOMINANT_SHARE * page_weight
-        if not encloses:
+        is_titled = "h1" in part.marks and part.slots > 1 and part.term.label.tag != "header"
+        outweighs = part.weight > DOMINANT_SHARE * (part.weight + elsewhere)
+        if MAIN not in part.marks and not (is_titled and outweighs):
             return _part(part.term, list(_headlines(part))) if in_article else None
     in_article |= part.term.label.role in (ARTICLE, MAIN)
-    children = [_without_suspects(child, page_weight, in_article) for child in part.children]
+    children = [_without_suspects(child, elsewhere, in_article) for child in part.children]
     return _part(part.term, children)
 
 
-def _find_region(part: _Part | None, headlines: list[Block]) -> _Part | None:
+def _find_region(part: _Part, headlines: list[Block]) -> _Part:
     """Descend for as long as one child dominates, noting the headlines that are passed by."""
-    while part and part.term.label.role != ARTICLE:
+    while part.term.label.role != ARTICLE:
         best = max(part.children, key=lambda child: child.pull)
-        label = best.term.label
         if best.pull < DOMINANT_SHARE * sum(child.pull for child in part.children):
             break
-        if not best.marks & MARK_BONUS.keys():
-            is_titled = any(child.term.label.tag == "h1" for child in part.children)
-            if best.term.repeated or (is_titled and part.term.label.tag != "html"):
-                break
-        if best.term.is_text or (label.tag in PROSE_TAGS and ARTICLE not in best.marks):
+        if ARTICLE not in best.marks and _is_only_a_piece(best, part):
             break
         for passed in (child for child in part.children if child is not best):
-            headlines += (block for found in _headlines(passed) for block in _content(found, found))
+            headlines += (block for found in _headlines(passed) for block, _ in _content(found))
         part = best
     return part
 
 
+def _is_only_a_piece(part: _Part, parent: _Part) -> bool:
+    """Whether the article must go on beside a part, however heavy that is."""
+    if part.term.is_text or part.term.label.tag in PROSE_TAGS:
+        return True
+    if any(sibling.continues(part) for sibling in parent.children):
+        return True
+    has_headline = any(sibling.term.label.tag == "h1" for sibling in parent.children)
+    is_titled = has_headline and parent.term.label.tag != "html"
+    return not part.marks & MARK_BONUS.keys() and bool(part.term.repeated or is_titled)
+
+
 def _headlines(part: _Part) -> Iterator[_Part]:
     if part.term.label.tag == "h1":
         yield part
@@ -129,16 +174,12 @@ def _headlines(part: _Part) -> Iterator[_Part]:
             yield from _headlines(child)
 
 
-def _content(part: _Part | None, region: _Part) -> Iterator[Block]:
-    """A part's blocks, less lists of links and less records beside the region's own prose."""
-    for child in part.children if part else ():
-        if child.term.is_text:
-            tag = part.term.label.tag
-            in_prose = tag in HEADINGS or tag == "p" or (tag in ("li", "td") and part.slots > 1)
-            if child.term.label != LINK or in_prose:
-                yield from child.term.blocks
-            continue
-        if child.is_record and child.weight < DOMINANT_SHARE * region.weight:
-            if region.term.label.role != ARTICLE or child.term.label.role == ARTICLE:
-                continue
-        yield from _content(child, region)
+def _content(part: _Part, in_record: bool = False) -> Iterator[tuple[Block, bool]]:
+    """A part's blocks, less lists of links, and whether each belongs to a list of records."""
+    tag = part.term.label.tag
+    is_prose = tag in HEADINGS or tag == "p" or (tag in ("li", "td") and part.slots > 1)
+    for child in part.children:
+        if not child.term.is_text:
+            yield from _content(child, in_record or child.lists_records)
+        elif child.term.label != LINK or is_prose:
+            yield from ((block, in_record) for block in child.term.blocks)

@@ -149,12 +149,15 @@ def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks(monkeypatch):
         ("<p>a<span hidden><span>b</span>c</span>d<svg/>e<button>f</button></i></div>", "ade"),
         ('<div style="display: none">a</div><p>b</p><ul><li><a>c</a><li><a>d</a></ul>', "b"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
+        ("<div class=x><p>a lot</div><div class=ad>b</div><div class=x><p>c", "a lot\nc"),
+        ('<script src="s"/><div class="text-with-sidebar"><p>a</div>', "a"),
+        ("<p>a<div>b</div><div>c<br><a>link</a></div><ul><li>d<li><a>e", "a\nb\nc\nd\ne"),
         ("<nav>only a menu</nav><header>and a header</header>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("kept" + "<a " * 50_000, "kept"),
         (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_by_itself(html, text):
     assert main_text(wrapper_of(html)) == text
