@@ -11,11 +11,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masterloom.operators.joins import attach
-from masterloom.workspace import checkpoint, stage
+from masterloom.workspace import checkpoint, new_folder, stage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -33,18 +33,17 @@ _CHAIN_LINK = ["hash", "page", "link"]
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The tables of an index, both stored in the shared folder.
+    """The tables of an index, as they are stored in its folder.
 
     ``directory`` has a row per ``slot`` with its ``bucket``, that bucket's local ``depth`` and its
     number of ``pages``. ``entries`` has a row per document, placed by ``hash``, ``page`` and
-    ``link``; the first entry of each link holds the whole ``row``. ``across_pages`` settles the
-    links whose text is found on several pages.
+    ``link``; the first entry of each link holds the whole ``row``.
     """
 
-    global_depth: int
     directory: DataFrame
     entries: DataFrame
-    across_pages: DataFrame
+    normalise: Callable[[Column], Column]
+    hash_function: Callable[[Column], Column]
 
     def memberships(self) -> DataFrame:
         """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
@@ -54,8 +53,19 @@ class HashIndex:
         """The rows that stay, with all their columns."""
         return self._settled().where("kept").select("row.*")
 
+    def unseen(self, docs: DataFrame) -> DataFrame:
+        """The rows of a later batch whose texts the index does not hold.
+
+        Only the stored texts that share a hash with one of the batch are shuffled to be compared.
+        """
+        probes = _comparable(_hashed(docs, self.normalise, self.hash_function), self.normalise)
+        rivals = attach(self.entries.where("kept"), probes[["hash"]].distinct(), ["hash"], "semi")
+        known = _comparable(rivals, self.normalise)
+        return probes.join(known, ["hash", "bytes"], "anti").select("row.*")
+
     def _settled(self) -> DataFrame:
-        return attach(self.entries, self.across_pages, _CHAIN_LINK).withColumns(
+        heads = _comparable(self.entries.where("kept AND pages > 1"), self.normalise)
+        return attach(self.entries, _settle_pages(heads), _CHAIN_LINK).withColumns(
             {
                 "keep_id": F.expr("IF(wins IS NULL, keep_id, overall_id)"),
                 "group_size": F.coalesce("overall_size", "group_size"),
@@ -71,6 +81,7 @@ def without_white_space(text: Column) -> Column:
 
 def build_hash_index(
     docs: DataFrame,
+    folder: str | None = None,
     normalise: Callable[[Column], Column] = without_white_space,
     hash_function: Callable[[Column], Column] = F.xxhash64,
 ) -> HashIndex:
@@ -82,15 +93,15 @@ def build_hash_index(
     may be any 64-bit hash.
 
     The texts are read twice and shuffled once. The capacity of a bucket, and with it the largest
-    possible directory, follows from ``spark.sql.shuffle.partitions``.
+    possible directory, follows from ``spark.sql.shuffle.partitions``. The index is written to a
+    new ``folder`` that all executors share, by default one under ``spark.checkpoint.dir``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = BUCKETS_PER_PARTITION * partitions
-    hashed = docs.select(
-        hash_function(normalise(F.col("text"))).alias("hash"), F.struct("*").alias("row")
-    )
+    folder = folder or new_folder(docs.sparkSession, "hash_index")
+    hashed = _hashed(docs, normalise, hash_function)
     global_depth, slots = _grow_directory(hashed, buckets, buckets.bit_length() + SPARE_DEPTH)
-    directory = stage(slots)
+    directory = stage(slots, folder=f"{folder}/directory")
 
     # A task's number is part of the lot, so that rows which repeat in full are spread as well.
     lot = F.xxhash64("row.doc_id", F.spark_partition_id())
@@ -100,9 +111,24 @@ def build_hash_index(
         .select("bucket", "pages", F.pmod(lot, F.col("pages")).alias("page"), "hash", "row")
         .repartition(partitions, "bucket", "page")
     )
-    entries = stage(_chain(_comparable(owned, normalise))).rows
-    heads = _comparable(entries.where("kept AND pages > 1"), normalise)
-    return HashIndex(global_depth, directory.rows, entries, _settle_pages(heads))
+    entries = stage(_chain(_comparable(owned, normalise)), folder=f"{folder}/entries")
+    return HashIndex(directory.rows, entries.rows, normalise, hash_function)
+
+
+def open_hash_index(
+    spark: SparkSession,
+    folder: str,
+    normalise: Callable[[Column], Column] = without_white_space,
+    hash_function: Callable[[Column], Column] = F.xxhash64,
+) -> HashIndex:
+    """An index that `build_hash_index` wrote with the same two functions."""
+    tables = (spark.read.parquet(f"{folder}/{name}") for name in ("directory", "entries"))
+    return HashIndex(*tables, normalise, hash_function)
+
+
+def _hashed(docs: DataFrame, normalise: Callable, hash_function: Callable) -> DataFrame:
+    text_hash = hash_function(normalise(F.col("text")))
+    return docs.select(text_hash.alias("hash"), F.struct("*").alias("row"))
 
 
 def _grow_directory(hashed: DataFrame, buckets: int, max_depth: int) -> tuple[int, DataFrame]:
