@@ -17,14 +17,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from masterloom.llm import parcels
 from masterloom.llm.arrays import bounds_of, look_up, row_numbers, run_bounds, scramble
 from masterloom.llm.parcels import PARCELS, Columns
 from masterloom.llm.words import WORDS_AND_MARKS, Words, split_words, text_slices
-from masterloom.workspace import stage
+from masterloom.workspace import checkpoint, stage
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -237,10 +237,13 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: int) -> Symbols:
     partial_counts = texts.mapInArrow(_count_words, "word string, n bigint")
-    counts = stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n"))).rows
-    tokens = counts.agg(F.zeroifnull(F.sum("n"))).first()[0]
-    ranked = counts.orderBy(F.col("word").isNotNull(), F.desc("n"), "word")
-    (_, n_texts), *frequent = ranked.limit(1 + size - FIRST_WORD).collect() or [(None, 0)]
+    observation = Observation()
+    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = counts.observe(observation, F.sum("n").alias("tokens"))
+    ranking = F.col("word").isNotNull(), F.desc("n"), "word"
+    leading = checkpoint(counts.orderBy(*ranking).limit(1 + size - FIRST_WORD)).rows
+    (_, n_texts), *frequent = leading.coalesce(1).orderBy(*ranking).collect() or [(None, 0)]
+    tokens = observation.get["tokens"] if n_texts else 0
 
     known = [n for _, n in frequent]
     as_context = np.array([max(n_texts, 1), 0, tokens - n_texts - sum(known), *known])
@@ -327,7 +330,9 @@ def _send_occurrences(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         ngrams, keys, times = _occurrences(symbols, batch)
-        yield parcels.pack(route(ngrams, keys), OCCURRENCES, ngrams, keys, times)
+        # The predicted word travels apart, as it would spoil the small steps between contexts.
+        halves = ngrams >> symbols.bits, symbols.predicted(ngrams)
+        yield parcels.pack(route(ngrams, keys), OCCURRENCES, *halves, keys, times)
 
 
 def _join_counts(
@@ -345,7 +350,10 @@ def _join_counts(
             if kind != OCCURRENCES:
                 levels[kind] = _Level(parcels.total(tables), discounts[kind], symbols.bits)
                 continue
-            costs = ((keys, n * _cost(symbols, levels, ngrams), n) for ngrams, keys, n in tables)
+            costs = (
+                (keys, times * _cost(symbols, levels, contexts << symbols.bits | words), times)
+                for contexts, words, keys, times in tables
+            )
             for keys, *sums in parcels.partial_sums(costs):
                 yield parcels.pack(_deal(keys, routes), OCCURRENCES, keys, *sums)
 

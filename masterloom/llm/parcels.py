@@ -22,6 +22,9 @@ _ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": p
 # The entries that a task lets pile up before it adds up those with equal keys.
 PILE_SIZE = 500_000
 
+# From this many entries on, each plane of bytes is worth a code table of its own.
+OWN_TABLE_ENTRIES = 512
+
 Columns = Sequence[np.ndarray]
 
 
@@ -89,4 +92,9 @@ def _encode(table: np.ndarray) -> bytes:
     deltas = table.copy()
     deltas[0, 1:] = np.diff(table[0])
     planes = deltas.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.copy().data, 1)
+    blocks = 8 * len(table) if table.shape[1] >= OWN_TABLE_ENTRIES else 1
+    stream = zstandard.ZstdCompressor(level=1).compressobj(table.nbytes)
+    parts = [bytes([len(table)])]
+    for block in planes.copy().reshape(blocks, -1):
+        parts += stream.compress(block.data), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
