@@ -31,10 +31,11 @@ def roll_back(job: Backfill, restore_point: datetime) -> DataFrame:
     )
     former, wanted = current_versions(before), current_versions(after)
 
-    standing = store.published()
-    if lacking := [version for version in wanted if version not in (*former, *standing)]:
+    staying = {v.location: v.recency for v in store.published() if v.run_at <= restore_point}
+    lacking = [v for v in wanted if v.location not in staying or staying[v.location] < v.recency]
+    if lacking:
         job.publish(history, lacking)
-    for location in {version.location for version in former} - {v.location for v in wanted}:
+    for location in {v.location for v in former} - {v.location for v in wanted} - staying.keys():
         store.withdraw(location)
 
     keys = list(VERSION_KEYS)

@@ -55,7 +55,7 @@ class MergeTable:
         if content is None:
             rows = rereadable(rows.selectExpr(*self.schema))
             content = content_id(rows)
-        resume_or_restart(self.spark, self.folder, {"base": content})
+        resume_or_restart(self.spark, self.folder, {"base": content}, adopt=False)
         if not self._parts():
             self._write(rows, 0, 0)
 

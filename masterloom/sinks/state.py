@@ -6,6 +6,7 @@ catalog is never mistaken for the one that was loaded before.
 """
 
 from collections.abc import Mapping
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,23 @@ def content_id(table: DataFrame, *settings: object) -> str:
     """The number of rows and a hash of them and of any settings, whatever the rows' order."""
     # A hash skips nulls, so it has to be told in which columns they are.
     cells = [part for name in table.columns for part in (table[name], table[name].isNull())]
-    row_hash = F.xxhash64(F.lit(repr(settings)), *cells).cast("decimal(28, 0)")
+    row_hash = F.xxhash64(*cells).cast("decimal(28, 0)")
     count, total = table.agg(F.count("*"), F.zeroifnull(F.sum(row_hash))).first()
-    return f"{count}-{int(total) % 2**64:016x}"
+    return f"{count}-{int(total) % 2**64:016x}-{crc32(repr(settings).encode()):08x}"
 
 
-def resume_or_restart(spark: SparkSession, folder: str, inputs: Mapping[str, str]) -> None:
-    """Keep the state in a folder unless one of these inputs, by role, had another content id."""
+def resume_or_restart(
+    spark: SparkSession, folder: str, inputs: Mapping[str, str], adopt: bool = True
+) -> None:
+    """Keep the state in a folder unless one of these inputs, by role, had another content id.
+
+    State that has no record of a role is kept too, if the caller is willing to ``adopt`` it.
+    """
     markers = {role: f"_input_{role}_{content}" for role, content in inputs.items()}
-    if any(
-        not found.endswith(marker)
-        for role, marker in markers.items()
-        for found in storage.find(spark, folder, f"_input_{role}_*")
-    ):
-        retire(spark, *folder.rsplit("/", 1))
+    for role, marker in markers.items():
+        paths = storage.find(spark, folder, f"_input_{role}_*")
+        found = [path.rpartition("/")[2] for path in paths]
+        if found != [marker] and (found or not adopt):
+            retire(spark, *folder.rsplit("/", 1))
     for marker in markers.values():
         storage.make_marker(spark, f"{folder}/{marker}")
