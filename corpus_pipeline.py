@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 works on all that the stage before it kept. All but the last return the columns they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.llm.decontamination import decontaminate
@@ -12,6 +15,7 @@ from masterloom.llm.quality import keep_good_documents
 from masterloom.llm.queries import training_mixture
 from masterloom.llm.simhash import drop_near_duplicates
 from masterloom.llm.tables import read
+from masterloom.session import build_session
 from masterloom.workspace import stage
 
 
@@ -58,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir)).rows
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write each shard's blocks in the order of their slots."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    blocks = run(build_session(), args.data).repartition("shard")
+    blocks.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
