@@ -1,6 +1,6 @@
 """Finding and cutting passages of benchmark items in training text."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from math import ceil
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from masterloom.llm.arrays import row_numbers, run_bounds
 from masterloom.llm.suffix_automaton import SuffixAutomaton
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import running_total
@@ -173,10 +174,8 @@ def _find(
 
     digests = rows.withColumn("digest", F.sha2("text", 256))
     hit_schema = from_arrow_schema(_HITS).add("digest", "string")
-    passes = [
-        stage(digests.select("digest", "text").mapInArrow(partial(_hits, matcher), hit_schema)).rows
-        for matcher in matchers
-    ]
+    texts = digests.select("digest", "text")
+    passes = [stage(map_batches(texts, partial(_hits, each), hit_schema)).rows for each in matchers]
     if passes:
         earlier = F.struct(
             F.flatten(F.collect_set("spans")).alias("spans"),
@@ -186,7 +185,7 @@ def _find(
         merged = reduce(DataFrame.union, passes).groupBy("digest").agg(earlier.alias("earlier"))
         rows = attach(digests, merged, ["digest"]).drop("digest")
     schema = StructType([*carried, *from_arrow_schema(_FINDINGS)])
-    return rows.mapInArrow(partial(_findings, first, [f.name for f in carried]), schema)
+    return map_batches(rows, partial(_findings, first, [f.name for f in carried]), schema)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -207,7 +206,7 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def _hits(build_matcher: partial, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hits(build_matcher: partial, batches: Batches) -> Iterator[pa.RecordBatch]:
     matcher = build_matcher()
     for batch in text_slices(batches):
         found = matcher.find(_words(batch["text"]))
@@ -216,7 +215,7 @@ def _hits(build_matcher: partial, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _findings(
-    build_matcher: partial, carried: list[str], batches: Iterable[pa.RecordBatch]
+    build_matcher: partial, carried: list[str], batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     matcher = build_matcher()
     for batch in text_slices(batches):

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from masterloom.llm.html_tokens import parse_page
 from masterloom.llm.main_text import main_text
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.urls import url_host
 from masterloom.llm.wrappers import Term, dumps, expression, generalise, loads, page_wrapper, prune
 from masterloom.operators.joins import attach
@@ -34,7 +35,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     result does not depend on how the pages are partitioned. Pages without a host are left out.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").dropna(subset="host")
-    shapes = hosted.mapInArrow(_merge_equal_shapes, _SHAPES_DDL)
+    shapes = map_batches(hosted, _merge_equal_shapes, _SHAPES_DDL)
     parts = _align_shapes(shapes.withColumn("part", F.col("shape") % PARTS_PER_HOST))
     return _align_shapes(parts.withColumn("part", F.lit(0))).drop("shape")
 
@@ -49,10 +50,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     wrappers = infer_wrappers(rows) if wrappers is None else wrappers.select("host", "wrapper")
     matched = attach(rows.withColumn("host", url_host(F.col("url"))), wrappers, ["host"])
-    return matched.mapInArrow(_extract, "page_id bigint, url string, text string")
+    return map_batches(matched, _extract, "page_id bigint, url string, text string")
 
 
-def _merge_equal_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_equal_shapes(batches: Batches) -> Iterator[pa.RecordBatch]:
     merged: dict[tuple[str, int], Term] = {}
     for host, html in _rows(batches, "host", "html"):
         wrapper = prune(page_wrapper(parse_page(html)))
@@ -76,15 +77,15 @@ def _align_shapes(shapes: DataFrame) -> DataFrame:
         )
         return reduce(lambda wrapper, other: prune(generalise(wrapper, other)), distinct)
 
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Batches) -> Iterator[pa.RecordBatch]:
         groups = groupby(_rows(batches, "host", "part", "shape", "wrapper"), itemgetter(0, 1))
         return _batches((key, fold(rows)) for key, rows in groups)
 
     ordered = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
-    return ordered.mapInArrow(align, _SHAPES_DDL)
+    return map_batches(ordered, align, _SHAPES_DDL)
 
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
             pages, texts = batch.slice(start, ROWS_AT_ONCE), []
@@ -94,7 +95,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pages.select(["page_id", "url"]).append_column("text", texts)
 
 
-def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
             rows = batch.slice(start, ROWS_AT_ONCE)

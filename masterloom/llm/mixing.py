@@ -6,7 +6,7 @@ then takes the block that a pseudorandom permutation of the source's blocks puts
 permutation for each epoch. Shards compute all this by themselves, from the seed alone.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle, islice
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.llm.arrays import bounds_of, row_numbers, scramble
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.joins import attach, join_null_safe
 from masterloom.operators.ordering import running_total
@@ -171,7 +172,7 @@ def mix_sources(
     quotas = np.array([round(target) for target in targets], np.int64)
     schedule = Schedule(np.array(sizes, np.int64), quotas, block_words, blocks_per_shard, seed)
     tasks = min(max(schedule.shards, 1), spark.sparkContext.defaultParallelism)
-    slots = spark.range(schedule.shards, numPartitions=tasks).mapInArrow(schedule.fill, _SLOTS)
+    slots = map_batches(spark.range(schedule.shards, numPartitions=tasks), schedule.fill, _SLOTS)
     return Mixture(docs.select("doc_id", lot, "text"), layout, stage(slots).rows, block_words)
 
 
@@ -244,7 +245,7 @@ class Schedule:
                 low, before, available = middle, before + drawn, available - drawn
         return before, available
 
-    def fill(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The slots of the shards whose numbers are in the column ``id``."""
         for batch in batches:
             yield from map(self._slots, batch["id"].to_pylist())

@@ -7,7 +7,7 @@ shard. Bigram counts are copied to the few shards that need them, and unigram co
 there is one per symbol, go to every task. Scoring a corpus is thus a single join.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from masterloom.llm import parcels
 from masterloom.llm.arrays import bounds_of, look_up, row_numbers, run_bounds, scramble
 from masterloom.llm.parcels import PARCELS, Columns
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import WORDS_AND_MARKS, Words, split_words, text_slices
 from masterloom.workspace import checkpoint, stage
 
-Batches = Iterable[pa.RecordBatch]
-
 BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
 
 # How many words are assumed to share the probability of the unknown symbol.
@@ -147,14 +146,14 @@ def train_ngram_model(
     symbols = _choose_symbols(texts, order, vocabulary_size, tokens_per_shard)
 
     tables = {}
-    partial_counts = texts.mapInArrow(partial(_count_ngrams, symbols), PARCELS)
+    partial_counts = map_batches(texts, partial(_count_ngrams, symbols), PARCELS)
     for n in range(order, 0, -1):
         delivered = parcels.deliver(partial_counts, symbols.shards)
-        merged = delivered.mapInArrow(
-            partial(_merge_counts, symbols, n), f"{PARCELS}, spectrum array<bigint>"
+        merged = map_batches(
+            delivered, partial(_merge_counts, symbols, n), f"{PARCELS}, spectrum array<bigint>"
         )
         tables[n] = stage(merged).rows
-        partial_counts = tables[n].mapInArrow(partial(_count_continuations, symbols), PARCELS)
+        partial_counts = map_batches(tables[n], partial(_count_continuations, symbols), PARCELS)
 
     unigram_payloads = F.collect_list(F.when(F.col("kind") == 1, F.col("payload")))
     summaries = (
@@ -167,7 +166,7 @@ def train_ngram_model(
     discounts.update({n: estimate_discounts(*spectrum) for n, spectrum, _ in summaries})
     unigrams = [parcels.unpack(payload) for *_, payloads in summaries for payload in payloads]
 
-    counts = tables[2].mapInArrow(partial(_copy_bigrams, symbols), PARCELS)
+    counts = map_batches(tables[2], partial(_copy_bigrams, symbols), PARCELS)
     for n in range(3, order + 1):
         counts = counts.union(tables[n].drop("spectrum"))
     no_unigrams = np.zeros((2, 0), np.int64)
@@ -194,13 +193,12 @@ def perplexities(docs: DataFrame, model: NgramModel, ngrams_per_task: int = 6_00
         shards = symbols.shard(ngrams, symbols.order)
         return first_route[shards] + _deal(keys, copies[shards])
 
-    counts = model.counts.mapInArrow(partial(_copy_shards, first_route), PARCELS)
-    occurrences = docs.mapInArrow(partial(_send_occurrences, symbols, route), PARCELS)
+    counts = _copy_shards(model.counts, first_route)
+    occurrences = map_batches(docs, partial(_send_occurrences, symbols, route), PARCELS)
     join = partial(_join_counts, symbols, model.unigrams, model.discounts, routes)
-    costs = parcels.deliver(occurrences.union(counts), routes).mapInArrow(join, PARCELS)
-    return parcels.deliver(costs, routes).mapInArrow(
-        _add_costs, "key bigint, n_tokens bigint, perplexity double"
-    )
+    costs = map_batches(parcels.deliver(occurrences.union(counts), routes), join, PARCELS)
+    schema = "key bigint, n_tokens bigint, perplexity double"
+    return map_batches(parcels.deliver(costs, routes), _add_costs, schema)
 
 
 def estimate_discounts(*spectrum: int) -> tuple[float, ...]:
@@ -236,7 +234,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: int) -> Symbols:
-    partial_counts = texts.mapInArrow(_count_words, "word string, n bigint")
+    partial_counts = map_batches(texts, _count_words, "word string, n bigint")
     observation = Observation()
     counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
     counts = counts.observe(observation, F.sum("n").alias("tokens"))
@@ -297,11 +295,12 @@ def _copy_bigrams(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch
             yield parcels.pack(shards, order, keys[positions], counts[positions])
 
 
-def _copy_shards(first_route: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, shard in enumerate(batch["route"].to_pylist()):
-            for route in range(first_route[shard], first_route[shard + 1]):
-                yield batch.slice(row, 1).set_column(0, "route", pa.array([route], pa.int32()))
+def _copy_shards(counts: DataFrame, first_route: np.ndarray) -> DataFrame:
+    """Address each shard's parcels to all its routes. The lookup has one row per shard."""
+    shards = np.arange(len(first_route) - 1)
+    routes = pa.table({"route": shards, "first": first_route[:-1], "last": first_route[1:] - 1})
+    ranged = counts.join(F.broadcast(counts.sparkSession.createDataFrame(routes)), "route")
+    return ranged.selectExpr("explode(sequence(int(first), int(last))) AS route", "kind", "payload")
 
 
 def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -> np.ndarray:
@@ -310,7 +309,8 @@ def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -
             shards = symbols.shard(_occurrences(symbols, batch)[0], symbols.order)
             yield pa.record_batch(list(np.unique(shards, return_counts=True)), ["shard", "load"])
 
-    loads = docs.sample(LOAD_SAMPLE, seed=0).mapInArrow(count_loads, "shard bigint, load bigint")
+    sample = docs.sample(LOAD_SAMPLE, seed=0)
+    loads = map_batches(sample, count_loads, "shard bigint, load bigint")
     copies = np.ones(symbols.shards, np.int64)
     for shard, load in loads.groupBy("shard").sum("load").collect():
         copies[shard] = ceil(load / LOAD_SAMPLE / ngrams_per_task)

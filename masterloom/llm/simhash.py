@@ -1,6 +1,6 @@
 """Near-duplicate groups from SimHash fingerprints (Charikar, 2002), searched exactly."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.vantage_points import ShardTree, close_pairs
 from masterloom.llm.words import text_slices
 from masterloom.operators.dedupe import keep_first
@@ -60,7 +61,7 @@ def near_duplicate_groups(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
     )
     schema = "doc_id bigint, text_hash bigint, fingerprint bigint"
-    prints = stage(rows.mapInArrow(partial(_fingerprints, shingle_words), schema)).rows
+    prints = stage(map_batches(rows, partial(_fingerprints, shingle_words), schema)).rows
 
     # Copies meet as one point, however many they are.
     points = stage(
@@ -121,7 +122,7 @@ def spanning_links(points: Measured, radius: int, shard_size: int | None = None)
     sample = fingerprints.where(lot < sample_size).limit(MAX_SAMPLE).toArrow()
     tree = ShardTree.fit(np.sort(_unsigned(sample)), radius, SAMPLE_PER_SHARD)
 
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shards, members in tree.route(_unsigned(batch)):
                 yield pa.record_batch({"shard": shards, "fingerprint": members.view(np.int64)})
@@ -129,13 +130,11 @@ def spanning_links(points: Measured, radius: int, shard_size: int | None = None)
     def search(shard: pa.Table) -> pa.Table:
         return _spanning_forest(np.sort(_unsigned(shard)), radius)
 
-    routed = fingerprints.mapInArrow(route, "shard bigint, fingerprint bigint")
+    routed = map_batches(fingerprints, route, "shard bigint, fingerprint bigint")
     return routed.groupBy("shard").applyInArrow(search, "a bigint, b bigint")
 
 
-def _fingerprints(
-    shingle_words: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _fingerprints(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         prints = np.array([simhash(text or b"", shingle_words) for text in texts], np.uint64)

@@ -8,7 +8,7 @@ sequence is its number of tokens.
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from masterloom.llm.arrays import bounds_of, row_sums
+from masterloom.llm.tasks import BATCH_BYTES, Batches, map_batches
 from masterloom.llm.words import BETWEEN_SPACES, split_words, text_slices
 
 NO_MERGE = np.iinfo(np.int32).max
 
-# Larger batches repeat more of their words, each of which is merged only once.
-BATCH_BYTES = 8 * 1024 * 1024
-
 # The normaliser and the split pattern of tokenizers that drop white space and mark word ends.
 WORD_NORMALISERS = [
     {"type": "NFC"},
@@ -51,14 +49,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
     counter = TokenCounter(path.read_text(encoding="utf-8"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BATCH_BYTES):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             n_tokens = counter.count(batch["text"])
             yield pa.record_batch([batch["doc_id"], n_bytes, n_tokens], ["id", "bytes", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.nvl("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return map_batches(rows, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 class MergeTable:

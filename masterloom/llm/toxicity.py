@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.llm.arrays import bounds_of, look_up, row_numbers, row_sums, run_bounds, sum_by_key
+from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import ALPHANUMERIC, split_words, text_slices
 from masterloom.operators.dedupe import keep_first
 from masterloom.workspace import stage
@@ -122,8 +123,8 @@ def train_toxicity_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lot = F.xxhash64(F.lit(training.seed), "text").alias("lot")
     rows = labelled.select(F.col("doc_id").cast("bigint"), lot, "toxic", "text")
-    examples = rows.mapInArrow(
-        _examples, "doc_id bigint, lot bigint, toxic boolean, n_terms bigint, terms binary"
+    examples = map_batches(
+        rows, _examples, "doc_id bigint, lot bigint, toxic boolean, n_terms bigint, terms binary"
     )
     examples = stage(keep_first(examples, ["doc_id"], ["lot"])).rows
 
@@ -144,12 +145,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     known terms gets the score of the bias alone; that is 0.5 if there was nothing to learn from.
     """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.score(batch["text"])})
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    scored = rows.mapInArrow(score, "doc_id bigint, score double")
+    scored = map_batches(rows, score, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -216,7 +217,7 @@ def _choose_terms(
     return terms, (MAX_EMPHASIS * np.square(excess)).astype(np.float32)
 
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         hashes, bounds = hashed_terms(batch["text"])
         terms = pa.array([text.tobytes() for text in np.split(hashes, bounds[1:-1])], pa.binary())
