@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from masterloom.llm.arrays import bounds_of, row_numbers, scramble
 from masterloom.llm.tasks import Batches, map_batches
 from masterloom.operators.dedupe import keep_first
-from masterloom.operators.joins import attach, join_null_safe
+from masterloom.operators.joins import attach
 from masterloom.operators.ordering import running_total
 from masterloom.schemas import InputError
 from masterloom.workspace import checkpoint, stage
@@ -32,7 +32,6 @@ WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 DOCUMENT_SEPARATOR = "\n\n"
 
 _BLOCK = ["source_no", "block"]
-_DOCUMENT = ["doc_id", "lot"]
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, n_words bigint"
 
 
@@ -71,8 +70,10 @@ class Mixture:
         A block has ``block_words`` words, except for the last of a source's epoch or target. Words
         keep the white space that follows them, and an empty line parts two documents.
         """
-        distinct = keep_first(self.texts, _DOCUMENT, ["lot"])
-        placed = join_null_safe(distinct, self.layout, _DOCUMENT, "inner").withColumn(
+        # On keys that are never null, the join reuses the shuffle that deduplicates the texts.
+        keys, number = ["number", "lot"], F.zeroifnull("doc_id")
+        distinct = keep_first(self.texts.withColumn("number", number).drop("doc_id"), keys, ["lot"])
+        placed = distinct.join(self.layout.withColumn("number", number), keys).withColumn(
             "words", F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), 0)
         )
         piece = F.array_join(F.expr("slice(words, int(skipped) + 1, int(length))"), "")
@@ -86,7 +87,8 @@ class Mixture:
         part = F.struct("position", "doc_id", text.otherwise(F.col("text")).alias("text"))
         place = ["shard", "slot", "source", "epoch", "block", "n_words"]
         return (
-            pieces.join(self.slots, _BLOCK)
+            pieces.repartition(*_BLOCK)
+            .join(self.slots, _BLOCK)
             .where(self._taken() > 0)
             .groupBy("source_no", *place)
             .agg(F.sort_array(F.collect_list(part)).alias("parts"))
