@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterloom import storage
 from masterloom.sources.tables import read_table
 
 # The columns that the operators need. A table may have others.
@@ -12,7 +13,19 @@ SCHEMAS = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
+# A Parquet file of up to this size is often a single row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_TASK_BYTES = 1024 * 1024
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder of tables, as its declared schema."""
-    return read_table(spark, f"{str(data_dir).rstrip('/')}/{name}.parquet", SCHEMAS[name])
+    """Read ``<name>.parquet`` from a folder of tables, as its declared schema.
+
+    A table that is one small file is dealt out to the cores, since work on text costs far more
+    than moving it.
+    """
+    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    rows = read_table(spark, path, SCHEMAS[name])
+    size = storage.size_in_bytes(spark, path) if len(rows.inputFiles()) == 1 else 0
+    tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
