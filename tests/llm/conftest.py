@@ -1,16 +1,6 @@
-import pyarrow.parquet as pq
 import pytest
 
-from masterloom.llm.tables import SCHEMAS
-from tests.llm.corpus import ODD_TABLES
-from tests.support import arrow_table
-
-
-def write_corpus(folder, **tables):
-    for name, schema in SCHEMAS.items():
-        rows = arrow_table(schema, tables.get(name, ()))
-        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=5)
-    return str(folder)
+from tests.llm.corpus import ODD_TABLES, write_corpus
 
 
 @pytest.fixture(scope="session")

@@ -18,8 +18,7 @@ from masterloom.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.llm.conftest import write_corpus
-from tests.llm.corpus import documents, frame, stored
+from tests.llm.corpus import documents, frame, stored, write_corpus
 from tests.support import rows_of
 
 
