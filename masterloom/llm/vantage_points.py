@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Points that are compared with their queries directly.
-LEAF_SIZE = 64
+# Points that are compared with their queries directly, and with how many of these at a time.
+LEAF_SIZE = 128
+QUERIES_AT_ONCE = 4096
 
 # Vantage points that are tried for each node of the tree of shards.
 CANDIDATES = 8
@@ -69,24 +70,34 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of all pairs of distinct ``points`` within ``radius``, each once, in pieces.
 
-    The points are their own queries. These go down the tree together, and each enters only the
-    branches that the triangle bound leaves open for it.
+    The points are their own queries, and go down the tree together. A point beyond a border visits
+    the inner branch as a guest, but not the reverse, as that would find the same pairs. A
+    guest enters only the branches that the triangle bound leaves open for it.
     """
-    everything = np.arange(len(points))
-    branches = [(everything, everything)]
+    branches = [(np.arange(len(points)), np.arange(0))]
     while branches:
-        members, queries = branches.pop()
+        members, guests = branches.pop()
         if len(members) <= LEAF_SIZE:
-            rows, columns = np.nonzero(distances(points[queries, None], points[members]) <= radius)
-            first, second = queries[rows], members[columns]
-            yield first[first < second], second[first < second]
+            yield from _compare(points, members, guests, radius)
             continue
         vantage = points[members[len(members) // 2]]
-        of_members = distances(points[members], vantage)
-        of_queries = distances(points[queries], vantage)
-        border = min(int(np.median(of_members)), int(of_members.max()) - 1)
-        branches.append((members[of_members <= border], queries[of_queries <= border + radius]))
-        branches.append((members[of_members > border], queries[of_queries > border - radius]))
+        away, guests_away = distances(points[members], vantage), distances(points[guests], vantage)
+        border = min(int(np.median(away)), int(away.max()) - 1)
+        visitors = members[(away > border) & (away <= border + radius)]
+        inner_guests = np.concatenate([guests[guests_away <= border + radius], visitors])
+        branches.append((members[away <= border], inner_guests))
+        branches.append((members[away > border], guests[guests_away > border - radius]))
+
+
+def _compare(
+    points: np.ndarray, members: np.ndarray, guests: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    queries = np.concatenate([members, guests])
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        asking = points[queries[start : start + QUERIES_AT_ONCE], None]
+        rows, columns = np.nonzero(distances(asking, points[members]) <= radius)
+        is_later = start + rows > columns
+        yield members[columns[is_later]], queries[start + rows[is_later]]
 
 
 def _overlapping_split(

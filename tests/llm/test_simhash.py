@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from masterloom.llm import queries
+from masterloom.llm import queries, vantage_points
 from masterloom.llm.simhash import drop_near_duplicates, spanning_links
 from masterloom.llm.vantage_points import ShardTree, close_pairs
 from masterloom.operators.graph import connected_components
@@ -47,9 +47,10 @@ def test_the_query_matches_brute_force(corpus):
 
 
 @pytest.mark.parametrize("radius", [0, 2, 5])
-def test_the_tree_finds_every_close_pair_once(points, radius):
+def test_the_tree_finds_every_close_pair_once(points, radius, monkeypatch):
+    monkeypatch.setattr(vantage_points, "QUERIES_AT_ONCE", 100)
     pieces = close_pairs(np.array(points, np.uint64), radius)
-    found = [(points[a], points[b]) for piece in pieces for a, b in zip(*piece)]
+    found = [(points[min(ab)], points[max(ab)]) for piece in pieces for ab in zip(*piece)]
     assert sorted(found) == all_close_pairs(points, radius)
 
 
