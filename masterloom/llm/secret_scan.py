@@ -17,7 +17,7 @@ from masterloom.workspace import stage
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the ``group`` of ``pattern`` that ends a match, if it is long enough.
+    """A kind of secret: a match of ``pattern`` that ends in a long enough value, its ``group``.
 
     Matches are leftmost and don't overlap. Those of a ``certain`` rule are always reported. Others
     are reported if they look live and don't overlap a certain one.
@@ -56,8 +56,8 @@ class SecretScan:
     """The ``findings``, a row per span, and the ``rows`` they were sought in.
 
     A finding has ``doc_id``, ``kind``, ``start`` and ``end`` in code points with the end exclusive,
-    ``certain``, ``value_sha256``, that value's ``n_repositories`` and ``n_owners`` in the whole
-    corpus, and a ``verdict``:
+    and ``certain``. Its value runs from ``value_start`` to the end, and has a ``value_sha256``, its
+    ``n_repositories`` and ``n_owners`` in the whole corpus, and a ``verdict``:
 
     - ``example``: too many owners hold it for it to be private;
     - ``placeholder``: it reads like a blank to be filled in;
@@ -140,7 +140,8 @@ def _matches(number: int, rule: Rule) -> Column:
             (F.length(pair["gap"]) + F.length(pair["match"])).alias("stride"),
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.certain).alias("certain"),
-            F.when(F.length(value) >= rule.min_length, F.length(value)).alias("length"),
+            F.when(F.length(value) >= rule.min_length, F.length(pair["match"])).alias("length"),
+            F.length(value).alias("value_length"),
             F.sha2(value, 256).alias("value_sha256"),
             value.rlike(PLACEHOLDER).alias("is_placeholder"),
             (value.rlike("[0-9]") & value.rlike("[A-Za-z]")).alias("is_mixed"),
@@ -167,7 +168,8 @@ def _located(rows: DataFrame) -> DataFrame:
         .repartition("row_no")
         .withColumn("end", F.sum("stride").over(of_rule))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("value_start", F.col("end") - F.col("value_length"))
         .dropna(subset="length")
         .withColumn("overlaps", reach > F.col("start"))
-        .drop("position", "stride", "length")
+        .drop("position", "stride", "length", "value_length")
     )

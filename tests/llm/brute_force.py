@@ -53,7 +53,7 @@ def components(points: list[int], radius: int) -> dict[int, frozenset[int]]:
 
 def secret_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(SECRET_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
