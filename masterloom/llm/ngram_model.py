@@ -1,39 +1,47 @@
 """An interpolated modified Kneser-Ney language model whose counts stay in shards.
 
-The estimates are those of Chen and Goodman (1998). Each n-gram is one integer that holds its
-symbols: the context, latest word first, and then the predicted word. All that is needed to score
-an n-gram of order three or more is found under its two latest context words, so these choose the
-shard. Bigram counts are copied to the few shards that need them, and unigram counts, of which
-there is one per symbol, go to every task. Scoring a corpus is thus a single join.
+The estimates are those of Chen and Goodman (1998). All that is needed to score an n-gram of order
+three or more is found under its two latest context words, so these choose the shard. Bigram counts
+are copied to the few shards that need them, and unigram counts, of which there is one per symbol,
+go to every task. A rare word is predicted in two steps: its class by the n-grams, and the word
+within the class by a lexicon that is spread over the same shards. Scoring a corpus is thus a
+single join.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
-from math import ceil, log2
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.llm import parcels
-from masterloom.llm.arrays import bounds_of, look_up, row_numbers, run_bounds, scramble
+from masterloom.llm.arrays import bounds_of, look_up, run_bounds, scramble
+from masterloom.llm.ngram_symbols import (
+    END,
+    FIRST_WORD,
+    LEXICON,
+    NEVER_SEEN,
+    RARE,
+    Found,
+    Symbols,
+    choose_symbols,
+)
 from masterloom.llm.parcels import PARCELS, Columns
 from masterloom.llm.tasks import Batches, map_batches
-from masterloom.llm.words import WORDS_AND_MARKS, Words, split_words, text_slices
-from masterloom.workspace import checkpoint, stage
+from masterloom.llm.words import text_slices
+from masterloom.workspace import stage
 
-BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
+# How many possible words share the probability that the lexicon holds back.
+POSSIBLE_WORDS = 10_000_000
 
-# How many words are assumed to share the probability of the unknown symbol.
-UNKNOWN_WORDS = 10_000_000
-
-# A parcel of counts has their order as its kind; the n-grams to be scored arrive after those.
-OCCURRENCES = 99
+# A parcel of counts has their order as its kind; what is to be scored arrives after those.
+NGRAM_OCCURRENCES, WORD_OCCURRENCES, COSTS = range(100, 103)
 
 # Costs are added as integers, so that their sums don't depend on the order of adding.
 UNITS_PER_BIT = 2**16
@@ -44,158 +52,89 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The share of a corpus from which the load of each shard is estimated. It affects no result.
 LOAD_SAMPLE = 0.02
 
+# Of a table of counts: the keys that occur one to four times, all keys, and the sum of the counts.
+_TALLIES = ("n1", "n2", "n3", "n4", "n_keys", "total")
+_TALLIED_PARCELS = ", ".join([PARCELS, *(f"{name} bigint" for name in _TALLIES)])
+_NO_COUNTS = np.zeros((2, 0), np.int64)
+
 
 @dataclass(frozen=True)
-class Symbols:
-    """How texts become n-grams, and which shard holds each.
+class Estimates:
+    """What every task knows of a model. Its size is bounded by the number of symbols.
 
-    Every symbol owns a stretch of the unit interval, between two ``borders``, that is as long as
-    its share of the training text. The shards divide that interval evenly, so a frequent word
-    spans many shards, and the next symbol of the n-gram picks one of them.
+    The lexicon has counted ``rare_tokens``, and holds back the ``unseen_share`` of its probability.
     """
 
-    order: int
-    words: pa.Array
-    borders: np.ndarray
-    shards: int
-
-    @property
-    def bits(self) -> int:
-        """The width of a symbol within an n-gram."""
-        return (FIRST_WORD + len(self.words) - 1).bit_length()
-
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams that predict each token and each text's end, and the rows of their texts.
-
-        From its third time in a row, a word counts as unknown. Otherwise a text could earn a low
-        perplexity by repeating common words.
-        """
-        tokens, bounds, *_ = _tokens(texts)
-        found = pc.index_in(tokens, self.words)
-        symbols = pc.fill_null(found, UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-
-        padded_bounds = bounds + self.order * np.arange(len(bounds))
-        padded = np.full(padded_bounds[-1], BEGIN, np.int64)
-        padded[np.arange(len(symbols)) + self.order * (row_numbers(bounds) + 1) - 1] = symbols
-        padded[padded_bounds[1:] - 1] = END
-        later = padded[2:]
-        later[(later == padded[1:-1]) & (later == padded[:-2]) & (later != BEGIN)] = UNKNOWN
-
-        windows = np.lib.stride_tricks.sliding_window_view(padded, self.order)
-        keys = np.zeros(len(windows), np.int64)
-        for position in (*reversed(range(self.order - 1)), self.order - 1):
-            keys <<= self.bits
-            keys |= windows[:, position]
-        return keys[windows[:, -1] != BEGIN], row_numbers(bounds + np.arange(len(bounds)))
-
-    def predicted(self, keys: np.ndarray) -> np.ndarray:
-        """The last symbol of each key."""
-        return keys & ((1 << self.bits) - 1)
-
-    def shortened(self, keys: np.ndarray) -> np.ndarray:
-        """The n-grams without the earliest word of their context."""
-        return (keys >> 2 * self.bits << self.bits) | self.predicted(keys)
-
-    def shard(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The shard that counts each n-gram of this order."""
-        if order == 1:
-            return keys % self.shards
-        pairs = keys >> (order - 2) * self.bits
-        owners = pairs >> self.bits
-        low, high = self.borders[owners], self.borders[owners + 1]
-        fraction = (scramble(pairs) >> 40) / 2**24
-        return self._shard_at(np.minimum(low + fraction * (high - low), high))
-
-    def copies_for_scoring(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``bigrams``, each paired with every shard that its context word spans."""
-        owners = bigrams >> self.bits
-        first, last = self._shard_at(self.borders[owners]), self._shard_at(self.borders[owners + 1])
-        bounds = bounds_of(last - first + 1)
-        positions = row_numbers(bounds)
-        return positions, first[positions] + np.arange(len(positions)) - bounds[positions]
-
-    def _shard_at(self, points: np.ndarray) -> np.ndarray:
-        return np.minimum((points * self.shards).astype(np.int64), self.shards - 1)
+    symbols: Symbols
+    unigrams: Columns
+    discounts: dict[int, tuple[float, ...]]
+    rare_tokens: int
+    unseen_share: float
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. ``counts`` holds the parcels of order two and up, routed to their shards."""
+    """A trained model. ``counts`` holds all but the unigrams, in parcels routed to their shards."""
 
-    symbols: Symbols
+    estimates: Estimates
     counts: DataFrame
-    unigrams: Columns
-    discounts: dict[int, tuple[float, ...]]
 
 
 def train_ngram_model(
     trusted: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 32_768,
+    n_symbols: int = 32_768,
     tokens_per_shard: int = 1_000_000,
 ) -> NgramModel:
-    """Count every n-gram in the ``text`` of every trusted row.
+    """Count every word and every n-gram in the ``text`` of every trusted row.
 
     Tokens are runs of letters and digits, and runs of punctuation, with A to Z in lower case.
-    Those outside the most frequent ``vocabulary_size`` share the unknown symbol. Null counts as
-    empty, and without any rows the model is uniform. The counts are kept in the shared folder.
+    Those too rare for one of the ``n_symbols`` share their contexts, but each keeps its own count.
+    Null counts as empty, and without any rows the model is uniform. The counts are kept in the
+    shared folder.
     """
-    if order < 2 or vocabulary_size < FIRST_WORD or order * (vocabulary_size - 1).bit_length() > 63:
+    if order < 2 or n_symbols < FIRST_WORD or order * (n_symbols - 1).bit_length() > 63:
         raise ValueError("an n-gram must have at least two symbols and fit into 63 bits")
     texts = trusted.select("text")
-    symbols = _choose_symbols(texts, order, vocabulary_size, tokens_per_shard)
+    symbols = choose_symbols(texts, order, n_symbols, tokens_per_shard)
 
-    tables = {}
-    partial_counts = map_batches(texts, partial(_count_ngrams, symbols), PARCELS)
+    stored = []
+    partial_counts = map_batches(texts, partial(_count_texts, symbols), PARCELS)
     for n in range(order, 0, -1):
         delivered = parcels.deliver(partial_counts, symbols.shards)
-        merged = map_batches(
-            delivered, partial(_merge_counts, symbols, n), f"{PARCELS}, spectrum array<bigint>"
-        )
-        tables[n] = stage(merged).rows
-        partial_counts = map_batches(tables[n], partial(_count_continuations, symbols), PARCELS)
+        merged = map_batches(delivered, partial(_merge_counts, symbols), _TALLIED_PARCELS)
+        stored.append(stage(merged).rows)
+        ngrams = stored[-1].where(F.col("kind") == n)
+        partial_counts = map_batches(ngrams, partial(_count_continuations, symbols), PARCELS)
 
-    unigram_payloads = F.collect_list(F.when(F.col("kind") == 1, F.col("payload")))
-    summaries = (
-        reduce(DataFrame.union, tables.values())
-        .groupBy("kind")
-        .agg(F.array(*(F.sum(F.col("spectrum")[i]) for i in range(4))), unigram_payloads)
-        .collect()
-    )
-    discounts = dict.fromkeys(tables, FALLBACK_DISCOUNTS)
-    discounts.update({n: estimate_discounts(*spectrum) for n, spectrum, _ in summaries})
-    unigrams = [parcels.unpack(payload) for *_, payloads in summaries for payload in payloads]
-
-    counts = map_batches(tables[2], partial(_copy_bigrams, symbols), PARCELS)
-    for n in range(3, order + 1):
-        counts = counts.union(tables[n].drop("spectrum"))
-    no_unigrams = np.zeros((2, 0), np.int64)
-    return NgramModel(symbols, counts, parcels.total([no_unigrams, *unigrams]), discounts)
+    tables = reduce(DataFrame.union, stored)
+    bigrams = map_batches(tables.where("kind = 2"), partial(_copy_bigrams, symbols), PARCELS)
+    at_home = tables.where("kind NOT IN (1, 2)").drop(*_TALLIES)
+    return NgramModel(_estimate(symbols, tables), bigrams.union(at_home))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, ngrams_per_task: int = 6_000_000) -> DataFrame:
     """Score each whole ``text``: one row per ``key``, with ``n_tokens`` and ``perplexity``.
 
     ``key`` is an integer that is never null; rows that share it are scored together. The end of a
-    text is predicted too, and counts as a token. An unknown word gets only its part of the unknown
-    symbol's probability, so a text does not become likelier by being unintelligible.
+    text is predicted too, and counts as a token. A word that was never seen gets only its part of
+    what is held back for such words, so a text does not become likelier by being unintelligible.
 
     A shard that expects more than ``ngrams_per_task`` is copied, and its documents are dealt over
     the copies, so that a phrase which fills much of the corpus is scored by many tasks.
     """
-    symbols = model.symbols
+    symbols = model.estimates.symbols
     docs = docs.select("key", "text")
     copies = _copies_per_shard(docs, symbols, ngrams_per_task)
     first_route = bounds_of(copies)
     routes = int(first_route[-1])
 
-    def route(ngrams: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        shards = symbols.shard(ngrams, symbols.order)
+    def route(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return first_route[shards] + _deal(keys, copies[shards])
 
     counts = _copy_shards(model.counts, first_route)
     occurrences = map_batches(docs, partial(_send_occurrences, symbols, route), PARCELS)
-    join = partial(_join_counts, symbols, model.unigrams, model.discounts, routes)
+    join = partial(_join_counts, model.estimates, routes)
     costs = map_batches(parcels.deliver(occurrences.union(counts), routes), join, PARCELS)
     schema = "key bigint, n_tokens bigint, perplexity double"
     return map_batches(parcels.deliver(costs, routes), _add_costs, schema)
@@ -218,7 +157,7 @@ class _Level:
         self.bits = bits
         bounds = run_bounds(self.keys >> bits)
         starts = bounds[:-1]
-        held_back = np.array([0, *discounts])[np.minimum(counts, 3)]
+        held_back = _held_back(counts, discounts)
         totals = np.add.reduceat(counts, starts)
         self.shares = (counts - held_back) / np.repeat(totals, np.diff(bounds))
         self.contexts = self.keys[starts] >> bits
@@ -229,42 +168,75 @@ class _Level:
         return look_up(self.keys, self.shares, keys, 0.0) + weights * lower
 
 
-def _tokens(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), WORDS_AND_MARKS)
-
-
-def _choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: int) -> Symbols:
-    partial_counts = map_batches(texts, _count_words, "word string, n bigint")
-    observation = Observation()
-    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.observe(observation, F.sum("n").alias("tokens"))
-    ranking = F.col("word").isNotNull(), F.desc("n"), "word"
-    leading = checkpoint(counts.orderBy(*ranking).limit(1 + size - FIRST_WORD)).rows
-    (_, n_texts), *frequent = leading.coalesce(1).orderBy(*ranking).collect() or [(None, 0)]
-    tokens = observation.get["tokens"] if n_texts else 0
-
-    known = [n for _, n in frequent]
-    as_context = np.array([max(n_texts, 1), 0, tokens - n_texts - sum(known), *known])
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    return Symbols(
-        order=order,
-        words=pa.array([word for word, _ in frequent], pa.large_string()),
-        borders=bounds_of(as_context) / as_context.sum(),
-        shards=max(tasks, ceil(tokens / tokens_per_shard)),
-    )
+class _Shard:
+    """One shard's counts. They turn occurrences into document keys, costs and numbers of tokens."""
+
+    def __init__(self, estimates: Estimates):
+        self.estimates, self.symbols = estimates, estimates.symbols
+        self.lexicon: Columns = _NO_COUNTS
+        self.levels: dict[int, _Level] = {}
+        self.hold(1, estimates.unigrams)
+
+    def hold(self, order: int, table: Columns) -> None:
+        if order == LEXICON:
+            self.lexicon = table
+        else:
+            self.levels[order] = _Level(table, self.estimates.discounts[order], self.symbols.bits)
+
+    def score_ngrams(self, occurrences: Columns) -> Columns:
+        contexts, predicted, keys, times = occurrences
+        ngrams = contexts << self.symbols.bits | predicted
+        bounds = run_bounds(ngrams)
+        costs = _cost(self._probability(ngrams[bounds[:-1]], self.symbols.order))
+        return keys, times * np.repeat(costs, np.diff(bounds)), times
+
+    def score_rare_words(self, occurrences: Columns) -> Columns:
+        """The cost of each word within its class. The n-grams have counted these tokens already."""
+        words, keys, times = occurrences
+        estimates, counts = self.estimates, look_up(*self.lexicon, words, 0)
+        kept = counts - _held_back(counts, estimates.discounts[LEXICON])
+        probability = kept / max(estimates.rare_tokens, 1) + estimates.unseen_share / POSSIBLE_WORDS
+        return keys, times * _cost(probability), np.zeros_like(times)
+
+    def _probability(self, ngrams: np.ndarray, order: int) -> np.ndarray | float:
+        if order == 0:
+            return 1 / (len(self.symbols.words) + len((END, RARE)))
+        lower = self._probability(self.symbols.shortened(ngrams), order - 1)
+        return self.levels[order].interpolate(ngrams, lower) if order in self.levels else lower
 
 
-def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the words. The null word counts the texts."""
-    for batch in text_slices(batches):
-        words, counts = pc.value_counts(_tokens(batch["text"]).tokens).flatten()
-        yield pa.record_batch({"word": words.cast(pa.string()), "n": counts})
-        yield pa.record_batch({"word": pa.nulls(1, pa.string()), "n": [len(batch)]})
+def _held_back(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
+    return np.array([0, *discounts])[np.minimum(counts, 3)]
+
+
+def _cost(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log2(probabilities) * UNITS_PER_BIT).astype(np.int64)
 
 
-def _count_ngrams(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _estimate(symbols: Symbols, tables: DataFrame) -> Estimates:
+    unigram_payloads = F.collect_list(F.when(F.col("kind") == 1, F.col("payload")))
+    summaries = tables.groupBy("kind").agg(*map(F.sum, _TALLIES), unigram_payloads).collect()
+    tallies = dict.fromkeys(range(symbols.order + 1), [0] * len(_TALLIES))
+    tallies.update({order: sums for order, *sums, _ in summaries})
+    discounts = {order: estimate_discounts(*sums[:4]) for order, sums in tallies.items()}
+    unigrams = [parcels.unpack(payload) for *_, payloads in summaries for payload in payloads]
+
+    once, twice, _, _, rare_words, rare_tokens = tallies[LEXICON]
+    held_back = np.dot(discounts[LEXICON], (once, twice, rare_words - once - twice))
+    return Estimates(
+        symbols=symbols,
+        unigrams=parcels.total([_NO_COUNTS, *unigrams]),
+        discounts=discounts,
+        rare_tokens=rare_tokens,
+        unseen_share=held_back / rare_tokens if rare_tokens else 1.0,
+    )
+
+
+def _count_texts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        yield _send_counts(symbols, symbols.order, symbols.ngrams(batch["text"])[0])
+        (ngrams, _), (rare_words, _) = symbols.encode(batch["text"])
+        yield _send_counts(symbols, symbols.order, ngrams)
+        yield _send_counts(symbols, LEXICON, rare_words[rare_words != NEVER_SEEN])
 
 
 def _count_continuations(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -274,18 +246,22 @@ def _count_continuations(symbols: Symbols, batches: Batches) -> Iterator[pa.Reco
             yield _send_counts(symbols, order - 1, symbols.shortened(keys))
 
 
-def _send_counts(symbols: Symbols, order: int, ngrams: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(ngrams, return_counts=True)
+def _send_counts(symbols: Symbols, order: int, found: np.ndarray) -> pa.RecordBatch:
+    keys, counts = np.unique(found, return_counts=True)
     return parcels.pack(symbols.shard(keys, order), order, keys, counts)
 
 
-def _merge_counts(symbols: Symbols, order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One parcel per shard, with the numbers of its n-grams that occur one to four times."""
+def _merge_counts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One parcel per shard and order, with its tallies."""
     for shard in parcels.by_route(batches):
-        keys, counts = parcels.total(table for _, table in shard)
-        home = np.repeat(symbols.shard(keys[:1], order), len(keys))
-        spectrum = [np.count_nonzero(counts == times) for times in (1, 2, 3, 4)]
-        yield parcels.pack(home, order, keys, counts).append_column("spectrum", [spectrum])
+        for order, arrivals in groupby(shard, key=itemgetter(0)):
+            keys, counts = parcels.total(map(itemgetter(1), arrivals))
+            home = np.repeat(symbols.shard(keys[:1], order), len(keys))
+            parcel = parcels.pack(home, order, keys, counts)
+            spectrum = (np.count_nonzero(counts == times) for times in (1, 2, 3, 4))
+            for name, tally in zip(_TALLIES, (*spectrum, len(keys), counts.sum())):
+                parcel = parcel.append_column(name, pa.array([tally], pa.int64()))
+            yield parcel
 
 
 def _copy_bigrams(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -306,8 +282,10 @@ def _copy_shards(counts: DataFrame, first_route: np.ndarray) -> DataFrame:
 def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -> np.ndarray:
     def count_loads(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shards = symbols.shard(_occurrences(symbols, batch)[0], symbols.order)
-            yield pa.record_batch(list(np.unique(shards, return_counts=True)), ["shard", "load"])
+            for order, found in zip((symbols.order, LEXICON), symbols.encode(batch["text"])):
+                shards = symbols.shard(_occurrences(found, batch["key"])[0], order)
+                loads = np.unique(shards, return_counts=True)
+                yield pa.record_batch(list(loads), ["shard", "load"])
 
     sample = docs.sample(LOAD_SAMPLE, seed=0)
     loads = map_batches(sample, count_loads, "shard bigint, load bigint")
@@ -317,61 +295,43 @@ def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -
     return copies
 
 
-def _occurrences(symbols: Symbols, batch: pa.RecordBatch) -> Columns:
-    """N-grams in order, each with the key of a document that has it and how many times."""
-    ngrams, rows = symbols.ngrams(batch["text"])
-    distinct, ranks = np.unique(ngrams, return_inverse=True)
-    pairs, times = np.unique(ranks << 32 | rows, return_counts=True)
-    return distinct[pairs >> 32], batch["key"].to_numpy()[pairs & 0xFFFFFFFF], times
+def _occurrences(found: Found, document_keys: pa.Array) -> Columns:
+    """N-grams or words in order, each with the key of a document that has it and how many times."""
+    distinct, ranks = np.unique(found.keys, return_inverse=True)
+    pairs, times = np.unique(ranks << 32 | found.rows, return_counts=True)
+    return distinct[pairs >> 32], document_keys.to_numpy()[pairs & 0xFFFFFFFF], times
 
 
 def _send_occurrences(
     symbols: Symbols, route: Callable[[np.ndarray, np.ndarray], np.ndarray], batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        ngrams, keys, times = _occurrences(symbols, batch)
+    def of_ngrams(ngrams: np.ndarray, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         # The predicted word travels apart, as it would spoil the small steps between contexts.
         halves = ngrams >> symbols.bits, symbols.predicted(ngrams)
-        yield parcels.pack(route(ngrams, keys), OCCURRENCES, *halves, keys, times)
+        routes = route(symbols.shard(ngrams, symbols.order), keys)
+        return parcels.pack(routes, NGRAM_OCCURRENCES, *halves, keys, times)
 
+    def of_words(words: np.ndarray, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        routes = route(symbols.shard(words, LEXICON), keys)
+        return parcels.pack(routes, WORD_OCCURRENCES, words, keys, times)
 
-def _join_counts(
-    symbols: Symbols,
-    unigrams: Columns,
-    discounts: dict[int, tuple[float, ...]],
-    routes: int,
-    batches: Batches,
-) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        for send, found in zip((of_ngrams, of_words), symbols.encode(batch["text"])):
+            yield send(*_occurrences(found, batch["key"]))
+
+
+def _join_counts(estimates: Estimates, routes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Hold a shard's counts, stream its occurrences past them, and send on each document's cost."""
-    for shard in parcels.by_route(batches):
-        levels = {1: _Level(unigrams, discounts[1], symbols.bits)}
-        for kind, arrivals in groupby(shard, key=itemgetter(0)):
+    for route in parcels.by_route(batches):
+        shard = _Shard(estimates)
+        scorers = {NGRAM_OCCURRENCES: shard.score_ngrams, WORD_OCCURRENCES: shard.score_rare_words}
+        for kind, arrivals in groupby(route, key=itemgetter(0)):
             tables = map(itemgetter(1), arrivals)
-            if kind != OCCURRENCES:
-                levels[kind] = _Level(parcels.total(tables), discounts[kind], symbols.bits)
+            if kind not in scorers:
+                shard.hold(kind, parcels.total(tables))
                 continue
-            costs = (
-                (keys, times * _cost(symbols, levels, contexts << symbols.bits | words), times)
-                for contexts, words, keys, times in tables
-            )
-            for keys, *sums in parcels.partial_sums(costs):
-                yield parcels.pack(_deal(keys, routes), OCCURRENCES, keys, *sums)
-
-
-def _cost(symbols: Symbols, levels: dict[int, _Level], ngrams: np.ndarray) -> np.ndarray:
-    """The negative log probability of each of these sorted n-grams."""
-
-    def probability(keys: np.ndarray, order: int) -> np.ndarray | float:
-        if order == 0:
-            return 1 / (len(symbols.words) + len((END, UNKNOWN)))
-        lower = probability(symbols.shortened(keys), order - 1)
-        return levels[order].interpolate(keys, lower) if order in levels else lower
-
-    bounds = run_bounds(ngrams)
-    distinct = ngrams[bounds[:-1]]
-    spelling = (symbols.predicted(distinct) == UNKNOWN) * log2(UNKNOWN_WORDS)
-    bits = spelling - np.log2(probability(distinct, symbols.order))
-    return np.repeat(np.rint(bits * UNITS_PER_BIT).astype(np.int64), np.diff(bounds))
+            for keys, *sums in parcels.partial_sums(map(scorers[kind], tables)):
+                yield parcels.pack(_deal(keys, routes), COSTS, keys, *sums)
 
 
 def _add_costs(batches: Batches) -> Iterator[pa.RecordBatch]:

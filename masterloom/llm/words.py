@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 from masterloom.llm.arrays import bounds_of, run_bounds
 
@@ -58,6 +59,12 @@ def split_words(texts: pa.Array, classes: bytes) -> Words:
     return Words(runs.take(words), np.searchsorted(starts, offsets), starts, offsets[:-1])
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word. It costs a call per word, so pass distinct ones."""
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, encoded), np.uint64, len(words))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from masterloom.llm import ngram_model, parcels, queries
 from masterloom.llm.ngram_model import perplexities, train_ngram_model
 from masterloom.llm.quality import apply_quantiles, keep_good_documents
 from masterloom.llm.tables import read
-from tests.llm.brute_force import KneserNey, spaced_words
+from tests.llm.brute_force import POSSIBLE_WORDS, KneserNey, spaced_words
 from tests.llm.corpus import documents, frame, stored
 from tests.support import as_dict, rows_of, table
 
@@ -21,24 +21,40 @@ def prose(count, seed):
     return [" ".join(rng.choices(words, weights, k=rng.randrange(60))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_perplexities_match_the_textbook_even_with_copied_shards(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "size"), [(2, 150), (3, 150), (4, 150), (3, 1000)])
+def test_perplexities_match_the_textbook_even_with_copied_shards(spark, monkeypatch, order, size):
     trusted = prose(150, seed=1)
-    texts = [*prose(40, seed=2), *trusted[:5], None, "never seen!", "the " * 50]
+    texts = [*prose(40, seed=2), *trusted[:5], None, "never seen!", "the " * 50, "w199 " * 4]
     monkeypatch.setattr(ngram_model, "LOAD_SAMPLE", 1.0)
-    model = train_ngram_model(documents(spark, *trusted), order, vocabulary_size=150)
+    model = train_ngram_model(documents(spark, *trusted), order, n_symbols=size)
     docs = documents(spark, *texts).selectExpr("doc_id AS key", "text")
     found = as_dict(perplexities(docs, model, ngrams_per_task=150), "key", "perplexity")
-    textbook = KneserNey(trusted, order, 150)
+    textbook = KneserNey(trusted, order, size)
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-4)
-    assert model.discounts[order] != ngram_model.FALLBACK_DISCOUNTS or order == 4
+    assert model.estimates.discounts[order] != ngram_model.FALLBACK_DISCOUNTS or order == 4
+
+
+def test_a_language_too_small_for_symbols_of_its_own_is_told_from_gibberish(spark):
+    rng = random.Random(3)
+
+    def text(stem):
+        return " ".join(f"{stem}{n}" for n in rng.sample(range(300), 30))
+
+    trusted = [*prose(150, seed=1), *(text("small") for _ in range(40))]
+    model = train_ngram_model(documents(spark, *trusted), n_symbols=20)
+    assert not any("small" in word for word in model.estimates.symbols.words.to_pylist())
+    docs = documents(spark, text("small"), text("gibberish")).selectExpr("doc_id AS key", "text")
+    found = as_dict(perplexities(docs, model), "key", "perplexity")
+    assert 100 * found[0] < found[1]
 
 
 @pytest.mark.parametrize("context", [("<s>", "<s>"), ("the", ","), ("w90", "w91")])
 def test_the_textbook_probabilities_add_up_to_one(context):
     model = KneserNey(prose(150, seed=1), 3, 150)
-    symbols = [*model.known, "<unk>", "</s>"]
+    symbols = [*model.known, "<rare>", "</s>"]
     assert sum(model.probability((*context, symbol)) for symbol in symbols) == pytest.approx(1)
+    unseen = (POSSIBLE_WORDS - len(model.rare)) * model.probability_among_rare(None)
+    assert sum(map(model.probability_among_rare, model.rare)) + unseen == pytest.approx(1)
 
 
 def test_parcels_carry_any_integers():
