@@ -1,14 +1,13 @@
 """Finding and cutting passages of benchmark items in training text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 from masterloom.llm.arrays import row_numbers, run_bounds
 from masterloom.llm.suffix_automaton import SuffixAutomaton
 from masterloom.llm.tasks import Batches, map_batches
+from masterloom.llm.window_screen import WindowScreen
 from masterloom.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import running_total
@@ -59,10 +59,11 @@ def find_benchmark_overlap(
     id is found but not named. Repeated rows and items change nothing for the others.
 
     Tasks hold an automaton of at most ``block_bytes`` of benchmark text and one item more. A
-    benchmark of that size takes one pass and no shuffle; a larger one takes a pass per block.
+    benchmark of that size takes one pass over the corpus and no shuffle. Any larger one takes two:
+    only the texts that pass a `WindowScreen` are streamed through the other blocks' automata.
     """
     rows = docs.select("doc_id", "text")
-    return _find(rows, benchmark, max_words, max_item_share, block_bytes)
+    return _find(rows, benchmark, _Limits(max_words, max_item_share), block_bytes)
 
 
 def decontaminate(
@@ -81,13 +82,29 @@ def decontaminate(
     others = F.struct("*").withField("text", F.lit(""))
     rows = docs.select(others.alias("row"), "text")
     return (
-        _find(rows, benchmark, max_words, max_item_share, block_bytes)
+        _find(rows, benchmark, _Limits(max_words, max_item_share), block_bytes)
         .where(F.col("n_hit") <= max_document_share * F.col("n_words"))
         .select(F.col("row").withField("text", F.col("clean_text")).alias("row"))
         .select("row.*")
     )
 
 
+@dataclass(frozen=True)
+class _Limits:
+    """The length, and the share of an item, from which a passage counts."""
+
+    max_words: int
+    max_item_share: float
+
+    def __post_init__(self):
+        if self.max_words < 1 or not 0 < self.max_item_share <= 1:
+            raise ValueError("max_words must be positive, and max_item_share above 0 and at most 1")
+
+    def window_sizes(self, items: Words) -> np.ndarray:
+        covering = np.ceil(self.max_item_share * np.diff(items.bounds)).astype(np.int64)
+        return np.minimum(covering, self.max_words)
+
+
 @dataclass
 class _Hits:
     """What is found in one document. The spans are sorted and never touch."""
@@ -118,12 +135,12 @@ class _Hits:
 class _Matcher:
     """One block of the benchmark, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, max_words: int, max_item_share: float):
-        tokens, bounds, *_ = _words(items["text"].combine_chunks())
-        encoded = tokens.dictionary_encode()
+    def __init__(self, items: pa.Table, limits: _Limits):
+        words = _words(items["text"].combine_chunks())
+        encoded = words.tokens.dictionary_encode()
         ids = encoded.indices.to_pylist()
-        sequences = [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-        sizes = [min(max_words, ceil(max_item_share * len(words))) for words in sequences]
+        sequences = [ids[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
+        sizes = limits.window_sizes(words).tolist()
         self.item_ids = items["item_id"].to_pylist()
         self.vocabulary = encoded.dictionary
         self.shortest = min(filter(None, sizes), default=1)
@@ -156,50 +173,62 @@ class _Matcher:
         return found
 
 
-def _find(
-    rows: DataFrame, benchmark: DataFrame, max_words: int, max_item_share: float, block_bytes: int
-) -> DataFrame:
+def _find(rows: DataFrame, benchmark: DataFrame, limits: _Limits, block_bytes: int) -> DataFrame:
     """Replace ``text`` by the findings.
 
-    The last pass reads the first block, and takes in the few rows that the other passes made.
+    The last pass reads the first block, and takes in the few rows that the other blocks gave.
     """
-    if max_words < 1 or not 0 < max_item_share <= 1:
-        raise ValueError("max_words must be positive, and max_item_share above 0 and at most 1")
-    matchers = (
-        partial(_Matcher, items, max_words, max_item_share)
-        for items in _blocks(benchmark, block_bytes)
-    )
-    first = next(matchers)
+    first, *others = _blocks(benchmark, block_bytes)
     carried = rows.drop("text").schema.fields
-
-    digests = rows.withColumn("digest", F.sha2("text", 256))
-    hit_schema = from_arrow_schema(_HITS).add("digest", "string")
-    texts = digests.select("digest", "text")
-    passes = [stage(map_batches(texts, partial(_hits, each), hit_schema)).rows for each in matchers]
-    if passes:
-        earlier = F.struct(
-            F.flatten(F.collect_set("spans")).alias("spans"),
-            F.flatten(F.collect_set("items")).alias("items"),
-            F.max("longest_match").alias("longest_match"),
-        )
-        merged = reduce(DataFrame.union, passes).groupBy("digest").agg(earlier.alias("earlier"))
-        rows = attach(digests, merged, ["digest"]).drop("digest")
+    if others:
+        earlier = _screened_hits(rows.select("text"), others, limits, block_bytes)
+        rows = attach(rows.withColumn("digest", _digest()), earlier, ["digest"]).drop("digest")
+    matcher = partial(_Matcher, first.toArrow(), limits)
     schema = StructType([*carried, *from_arrow_schema(_FINDINGS)])
-    return map_batches(rows, partial(_findings, first, [f.name for f in carried]), schema)
+    return map_batches(rows, partial(_findings, matcher, [f.name for f in carried]), schema)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one table of bounded size."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, in at least one stored table of bounded size."""
     items = stage(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
     if items.size_in_bytes <= block_bytes:
-        yield items.rows.toArrow()
-        return
+        return [items.rows]
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     numbered = running_total(items.rows, [], ["item_id", "text"], size, "through")
     block = F.floor((F.col("through") - size) / block_bytes).alias("block")
     stored = stage(numbered.select("item_id", "text", block), partition_by=["block"]).rows
-    for (number,) in stored.select("block").distinct().collect():
-        yield stored.where(F.col("block") == number).toArrow()
+    numbers = stored.select("block").distinct().collect()
+    return [stored.where(F.col("block") == number) for (number,) in sorted(numbers)]
+
+
+def _screened_hits(
+    texts: DataFrame, blocks: Sequence[DataFrame], limits: _Limits, block_bytes: int
+) -> DataFrame:
+    """What these blocks find, as ``earlier``, per ``digest`` of a text. Reads ``texts`` once."""
+    screen = WindowScreen(len(blocks) * block_bytes)
+    for block in blocks:
+        items = _words(block.toArrow()["text"].combine_chunks())
+        screen.add(items, limits.window_sizes(items))
+
+    def sift(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(screen.lets_through(_words(batch["text"])))
+
+    sifted = map_batches(texts, sift, "text string").distinct()
+    suspects = stage(sifted.withColumn("digest", _digest())).rows
+    matchers = (partial(_Matcher, block.toArrow(), limits) for block in blocks)
+    schema = from_arrow_schema(_HITS).add("digest", "string")
+    hits = [stage(map_batches(suspects, partial(_hits, each), schema)).rows for each in matchers]
+    earlier = F.struct(
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.flatten(F.collect_set("items")).alias("items"),
+        F.max("longest_match").alias("longest_match"),
+    )
+    return reduce(DataFrame.union, hits).groupBy("digest").agg(earlier.alias("earlier"))
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256)
 
 
 def _words(texts: pa.Array) -> Words:

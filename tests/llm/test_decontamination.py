@@ -1,5 +1,7 @@
 """The automaton against a scan of all windows, and what is cut from the texts."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,8 +10,11 @@ from masterloom.llm import queries
 from masterloom.llm.decontamination import decontaminate, find_benchmark_overlap
 from masterloom.llm.suffix_automaton import SuffixAutomaton
 from masterloom.llm.tables import read
+from masterloom.llm.window_screen import WindowScreen
+from masterloom.llm.words import ALPHANUMERIC, split_words
+from masterloom.workspace import stage
 from tests.llm.corpus import QUESTION, bag, defined, documents, frame
-from tests.support import rows_of
+from tests.support import recorded_work, rows_of
 
 FRAGMENT = "The twelve old bridges across"
 WORDS = st.lists(st.integers(0, 2), max_size=12)
@@ -36,6 +41,22 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, text, lim
     }
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(WORDS, min_size=1, max_size=5), st.lists(WORDS, min_size=1), st.integers(1, 5))
+def test_the_screen_lets_every_text_with_a_window_through(items, texts, limit):
+    def words(rows):
+        return split_words(pa.array([" ".join(map(str, row)) for row in rows]), ALPHANUMERIC)
+
+    sizes = [min(len(item), limit) for item in items]
+    windows = [window for pair in zip(items, sizes) for window in stretches(*pair) if window]
+    expected = np.array([any(w in stretches(text, len(w)) for w in windows) for text in texts])
+    roomy, overfull = WindowScreen(100_000), WindowScreen(1)
+    for screen in (roomy, overfull):
+        screen.add(words(items), np.array(sizes))
+    assert (roomy.lets_through(words(texts)) == expected).all()
+    assert overfull.lets_through(words(texts))[expected].all()
+
+
 def test_the_query_matches_its_definition(corpus):
     assert bag(queries.benchmark_overlap(*corpus)) == defined(corpus[1], "benchmark_overlap")
 
@@ -47,6 +68,16 @@ def test_a_benchmark_in_many_blocks_gives_the_same_findings(spark, odd_corpus):
     assert ["10", "2", "9"] in [row["items"] for row in whole]
 
 
+def test_a_benchmark_in_many_blocks_takes_two_passes_over_the_corpus(spark):
+    items = [(str(n), " ".join(f"item{n}word{k}" for k in range(12))) for n in range(6)]
+    texts = [*(text for _, text in items), *(f"clean text {n} " * 5 for n in range(2000))]
+    docs, benchmark = stage(documents(spark, *texts)).rows, frame(spark, "benchmark", items)
+    with recorded_work(spark) as stages:
+        found = find_benchmark_overlap(docs, benchmark, block_bytes=100).where("n_hit > 0")
+        assert rows_of(found, "doc_id", "items") == [(n, [str(n)]) for n in range(6)]
+    assert 2 * len(texts) <= sum(scanned for scanned, *_ in stages) < 2.1 * len(texts)
+
+
 @pytest.mark.parametrize(("share", "left"), [(1.0, FRAGMENT), (0.3, "\n")])
 def test_passages_are_cut_and_all_else_stays_as_it_is(spark, share, left):
     filler = " and so on" * 9
