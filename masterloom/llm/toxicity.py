@@ -24,8 +24,9 @@ from masterloom.workspace import stage
 
 HASH_BITS = 26
 
-# A word is a term, and so is its beginning, which stands in for its inflected forms.
-STEM_LETTERS = 4
+# A word is a term, and so are its beginnings, which stand in for its inflected forms. They have
+# several lengths, as the stems of some languages are much longer than those of others.
+STEM_LETTERS = (4, 6, 8)
 
 # The value of a term that is beyond doubt found in toxic texts only.
 MAX_EMPHASIS = 5
@@ -96,11 +97,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens, bounds, *_ = split_words(texts, ALPHANUMERIC)
     encoded = tokens.dictionary_encode()
     words = pc.utf8_lower(encoded.dictionary)
-    stems = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS).dictionary_encode()
-    hashes = np.stack([_hash(words), _hash(stems.dictionary)[stems.indices.to_numpy()]])
-    keys = hashes.take(encoded.indices.to_numpy(), axis=1) | row_numbers(bounds) << HASH_BITS
-    keys = np.sort(keys, axis=None)
-    keys = keys[run_bounds(keys)[:-1]]
+    stems = (pc.utf8_slice_codeunits(words, 0, n).dictionary_encode() for n in STEM_LETTERS)
+    hashes = np.stack([_hash(words), *(_hash(s.dictionary)[s.indices.to_numpy()] for s in stems)])
+    pairs = _sorted_distinct(row_numbers(bounds) << 32 | encoded.indices.to_numpy())
+    keys = _sorted_distinct(hashes.take(pairs & 0xFFFFFFFF, axis=1) | pairs >> 32 << HASH_BITS)
     distinct_bounds = np.searchsorted(keys, np.arange(len(bounds)) << HASH_BITS)
     return (keys & (2**HASH_BITS - 1)).astype(np.int32), distinct_bounds
 
@@ -225,6 +225,11 @@ def _examples(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield described.append_column("terms", terms)
 
 
+def _sorted_distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys, axis=None)
+    return keys[run_bounds(keys)[:-1]]
+
+
 def _hash(words: pa.Array) -> np.ndarray:
     encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(crc32, encoded), np.int64, len(words)) & (2**HASH_BITS - 1)

@@ -69,6 +69,14 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
     assert ((with_pairs >= 0.7) == toxic).mean() > 0.98 and ((linear >= 0.5) == toxic).mean() < 0.65
 
 
+def test_an_unseen_form_is_known_by_a_long_stem():
+    # Made-up words, whose first four letters say nothing about toxicity.
+    toxic = np.arange(200) % 2 == 0
+    texts = pa.array([f"{'despicab' if bad else 'despatch'}{n}" for n, bad in enumerate(toxic)])
+    insult, harmless = fitted(texts, toxic).score(pa.array(["despicably", "despatched"]))
+    assert insult > 0.9 and harmless < 0.1
+
+
 def test_the_score_is_the_sum_over_all_terms_and_pairs():
     model = fitted(*paired_texts(100, seed=3), min_steps=30)
     text = pa.array(["Puppies swarm w1 w2"])
