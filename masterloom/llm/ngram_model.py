@@ -32,7 +32,7 @@ from masterloom.llm.ngram_symbols import (
     Symbols,
     choose_symbols,
 )
-from masterloom.llm.parcels import PARCELS, Columns
+from masterloom.llm.parcels import PARCELS, UNSORTED, Columns
 from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import text_slices
 from masterloom.workspace import stage
@@ -41,7 +41,7 @@ from masterloom.workspace import stage
 POSSIBLE_WORDS = 10_000_000
 
 # A parcel of counts has their order as its kind; what is to be scored arrives after those.
-NGRAM_OCCURRENCES, WORD_OCCURRENCES, COSTS = range(100, 103)
+NGRAM_OCCURRENCES, WORD_OCCURRENCES, COSTS = range(UNSORTED, UNSORTED + 3)
 
 # Costs are added as integers, so that their sums don't depend on the order of adding.
 UNITS_PER_BIT = 2**16
@@ -325,12 +325,12 @@ def _join_counts(estimates: Estimates, routes: int, batches: Batches) -> Iterato
     for route in parcels.by_route(batches):
         shard = _Shard(estimates)
         scorers = {NGRAM_OCCURRENCES: shard.score_ngrams, WORD_OCCURRENCES: shard.score_rare_words}
-        for kind, arrivals in groupby(route, key=itemgetter(0)):
-            tables = map(itemgetter(1), arrivals)
-            if kind not in scorers:
-                shard.hold(kind, parcels.total(tables))
+        for turn, arrivals in groupby(route, key=lambda parcel: min(parcel[0], UNSORTED)):
+            if turn < UNSORTED:
+                shard.hold(turn, parcels.total(map(itemgetter(1), arrivals)))
                 continue
-            for keys, *sums in parcels.partial_sums(map(scorers[kind], tables)):
+            costs = (scorers[kind](occurrences) for kind, occurrences in arrivals)
+            for keys, *sums in parcels.partial_sums(costs):
                 yield parcels.pack(_deal(keys, routes), COSTS, keys, *sums)
 
 

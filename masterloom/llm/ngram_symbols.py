@@ -8,6 +8,7 @@ are told apart within it by their hashes, so the vocabulary grows with the text
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,11 @@ BEGIN, END, RARE, FIRST_WORD = range(4)
 # The counts of rare words are kept beside those of n-grams, as if they had this order.
 LEXICON = 0
 
-# A rare word is known by this many bits of its hash. One value is set aside, and never counted.
-WORD_BITS = 48
+# A rare word's hash has this many more bits than it takes to number all words. So, whatever the
+# size of the vocabulary, fewer than one word in a million is mistaken for another.
+SPARE_BITS = 20
+
+# A hash that is set aside, and never counted.
 NEVER_SEEN = 0
 
 
@@ -51,6 +55,7 @@ class Symbols:
     words: pa.Array
     borders: np.ndarray
     shards: int
+    hash_bits: int
 
     @property
     def bits(self) -> int:
@@ -73,7 +78,7 @@ class Symbols:
         ranks = pc.fill_null(pc.index_in(distinct, self.words), RARE - FIRST_WORD).to_numpy()
         symbols = np.where(overused, RARE, ranks[numbers] + FIRST_WORD)
         rare = np.flatnonzero(symbols == RARE)
-        hashes = (hash_words(distinct) >> (64 - WORD_BITS)).astype(np.int64)
+        hashes = (hash_words(distinct) >> (64 - self.hash_bits)).astype(np.int64)
         rare_words = Found(np.where(overused[rare], NEVER_SEEN, hashes[numbers[rare]]), rows[rare])
 
         padded_bounds = bounds + self.order * np.arange(len(bounds))
@@ -93,7 +98,7 @@ class Symbols:
     def shard(self, keys: np.ndarray, order: int) -> np.ndarray:
         """The shard that counts each n-gram of this order, or each word of the lexicon."""
         if order == LEXICON:
-            return self._shard_at(keys / 2**WORD_BITS)
+            return self._shard_at(keys / 2**self.hash_bits)
         if order == 1:
             return keys % self.shards
         pairs = keys >> (order - 2) * self.bits
@@ -127,11 +132,11 @@ def choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: in
     partial_counts = map_batches(texts, _count_words, "word string, n bigint")
     observation = Observation()
     counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.observe(observation, F.sum("n").alias("tokens"))
+    counts = counts.observe(observation, F.sum("n").alias("tokens"), F.count("*").alias("words"))
     ranking = F.col("word").isNotNull(), F.desc("n"), "word"
     leading = checkpoint(counts.orderBy(*ranking).limit(1 + size - FIRST_WORD)).rows
     (_, n_texts), *frequent = leading.coalesce(1).orderBy(*ranking).collect() or [(None, 0)]
-    tokens = observation.get["tokens"] if n_texts else 0
+    tokens, n_words = itemgetter("tokens", "words")(observation.get) if n_texts else (0, 0)
 
     known = [n for _, n in frequent]
     as_context = np.array([max(n_texts, 1), 0, tokens - n_texts - sum(known), *known])
@@ -141,6 +146,7 @@ def choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: in
         words=pa.array([word for word, _ in frequent], pa.large_string()),
         borders=bounds_of(as_context) / as_context.sum(),
         shards=max(tasks, ceil(tokens / tokens_per_shard)),
+        hash_bits=n_words.bit_length() + SPARE_BITS,
     )
 
 

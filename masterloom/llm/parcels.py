@@ -6,25 +6,32 @@ stands for. Sorted, delta-coded and compressed together, the entries that one ta
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from masterloom.llm.arrays import run_bounds, sum_by_key
 
 PARCELS = "route int, kind int, payload binary"
 _ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
 
+# Kinds from this one on are not sorted among themselves, so what is sent together arrives together.
+UNSORTED = 100
+
 # The entries that a task lets pile up before it adds up those with equal keys.
 PILE_SIZE = 500_000
 
 # From this many entries on, each plane of bytes is worth a code table of its own.
 OWN_TABLE_ENTRIES = 512
 
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Sequence[np.ndarray]
 
 
@@ -49,7 +56,19 @@ def unpack(payload: bytes) -> np.ndarray:
 
 def deliver(parcels: DataFrame, routes: int) -> DataFrame:
     """Give each route from 0 to ``routes - 1`` its own task, which reads it in order of kind."""
-    return parcels.repartitionById(routes, "route").sortWithinPartitions("route", "kind")
+    turn = F.least("kind", F.lit(UNSORTED))
+    return parcels.repartitionById(routes, "route").sortWithinPartitions("route", turn)
+
+
+@contextmanager
+def prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at a later garbage collection."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
 
 
 def by_route(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[int, Columns]]]:
@@ -93,7 +112,9 @@ def _encode(table: np.ndarray) -> bytes:
     deltas[0, 1:] = np.diff(table[0])
     planes = deltas.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
     blocks = 8 * len(table) if table.shape[1] >= OWN_TABLE_ENTRIES else 1
-    stream = zstandard.ZstdCompressor(level=1).compressobj(table.nbytes)
+    # Short repeats within a plane are chance, and cost more than the bytes that they replace.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(table.nbytes)
     parts = [bytes([len(table)])]
     for block in planes.copy().reshape(blocks, -1):
         parts += stream.compress(block.data), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.llm.ngram_model import NgramModel, perplexities, train_ngram_model
+from masterloom.llm.parcels import prompt_cleanup
 from masterloom.operators.joins import attach, fits_broadcast
 from masterloom.workspace import checkpoint, stage
 
@@ -37,7 +38,9 @@ def classify_quality(
     if not fits_broadcast(verdicts):
         # Training reads its texts twice, but they need to be shuffled to their labels only once.
         trusted = stage(trusted.select("text")).rows
-    scored = score_documents(rows, train_ngram_model(trusted, order), carry=("lang", "held_out"))
+    with prompt_cleanup(docs.sparkSession):
+        model = train_ngram_model(trusted, order)
+        scored = score_documents(rows, model, carry=("lang", "held_out"))
 
     unseen = F.when(F.col("held_out") | ~F.col("good"), F.col("good"))
     examples = attach(scored, verdicts, ["doc_id"]).withColumn("good", unseen)

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from masterloom.llm import ngram_model, parcels, queries
 from masterloom.llm.ngram_model import perplexities, train_ngram_model
 from masterloom.llm.quality import apply_quantiles, keep_good_documents
 from masterloom.llm.tables import read
+from masterloom.workspace import checkpoint, stage
 from tests.llm.brute_force import POSSIBLE_WORDS, KneserNey, spaced_words
 from tests.llm.corpus import documents, frame, stored
 from tests.support import as_dict, rows_of, table
@@ -64,6 +67,23 @@ def test_parcels_carry_any_integers():
     assert delivered == [[[0], [-(2**63)]], [[2**63 - 1, -(2**63), 7], [-7, 0, 1 - 2**63]]]
 
 
+@pytest.mark.parametrize("store", [stage, checkpoint])
+def test_shuffle_files_are_freed_once_their_result_is_stored(spark, store):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before, rows = shuffle_files(), spark.range(1000).repartition(3)
+    with parcels.prompt_cleanup(spark):
+        kept = store(rows).rows
+    deadline = monotonic() + 5
+    while shuffle_files() - before and monotonic() < deadline:
+        sleep(0.05)
+    assert shuffle_files() <= before and kept.count() == 1000
+    assert spark.conf.get(parcels.CLEANUP_SETTING) == "false"
+
+
 def test_documents_whose_labels_are_withheld_are_judged_well(spark, sample_dir):
     labels = dict(stored(sample_dir, "labels", "doc_id", "quality"))
     docs = frame(spark, "documents", stored(sample_dir, "documents", "doc_id", "text", "lang"))
