@@ -63,6 +63,8 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The rest of a name like "content-with-sidebar" does not say what the element is.
 _CIRCUMSTANCES = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_].*")
+# In a class, a number names a part of the layout, as in "col-8", unless it counts one of these.
+_SERIAL = re.compile(r"(article|entry|item|node|page|part|post|section|story)[-_]?[0-9]+")
 
 
 class Label(NamedTuple):
@@ -72,6 +74,11 @@ class Label(NamedTuple):
     name: str = ""
     role: str = PLAIN
 
+    @property
+    def has_plain_name(self) -> bool:
+        """Whether the first name is not one for furniture, whatever the others say."""
+        return bool(self.name) and not _names_furniture(self.name)
+
 
 TEXT, LINK = Label("#text"), Label("#link")
 
@@ -192,9 +199,15 @@ def _label(tag: str, attributes: str) -> Label:
     ):
         role = NOISE
     elif role != NOISE:
-        words = _NAME_PARTS.findall(" ".join([*names, values.get("role", "")]))
-        if not SUSPECT_WORDS.isdisjoint(map(str.lower, words)):
+        if _names_furniture(" ".join([*names, values.get("role", "")])):
             role = SUSPECT
         elif values.get("role") in (MAIN, ARTICLE):
             role = values["role"]
-    return Label(tag, "-".join(_NAME_PARTS.findall(names[0]))[:40] if names else "", role)
+    name = names[0] if names else ""
+    if name in values.get("class", ""):
+        return Label(tag, _SERIAL.sub(r"\1", name)[:40], role)
+    return Label(tag, "-".join(_NAME_PARTS.findall(name))[:40], role)
+
+
+def _names_furniture(names: str) -> bool:
+    return not SUSPECT_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))

@@ -5,12 +5,23 @@ that from the template's constant texts and from lists of records such as reader
 that names its own purpose adds to the evidence, and is all there is for a host with a single page.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from math import inf
 
-from masterloom.llm.html_tokens import ARTICLE, HEADINGS, LINK, MAIN, PROSE_TAGS, SUSPECT, Block
-from masterloom.llm.wrappers import Term
+from masterloom.llm.html_tokens import (
+    ARTICLE,
+    HEADINGS,
+    LINK,
+    MAIN,
+    PROSE_TAGS,
+    SUSPECT,
+    TEXT,
+    Block,
+)
+from masterloom.llm.wrappers import VARIES, Term
 
 # The share of an element's pull that one child must have for the article to lie within that child.
 DOMINANT_SHARE = 0.6
@@ -19,6 +30,12 @@ DOMINANT_SHARE = 0.6
 MARK_BONUS = {ARTICLE: 10, MAIN: 4, "h1": 3}
 RECORD_DISCOUNT = 0.1
 
+# Captions by which a box says that it is no part of the article.
+_CAPTION = re.compile(
+    r"(\d+ )?(advertisement|sponsored|(reader )?comments|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 @dataclass(eq=False)
 class _Part:
@@ -29,15 +46,16 @@ class _Part:
     weight: float
     slots: int
     marks: set[str]
+    blocks: Sequence[Block] = ()
 
     @property
     def is_record(self) -> bool:
-        """Whether the part repeats with several fields and, unlike a section, has no heading."""
+        """Whether the part repeats, is an article or has several fields, and has no heading."""
         return (
             bool(self.term.repeated)
             and self.term.label.tag in ("article", "div", "li")
             and not self.marks & {"h1", "h2", "h3"}
-            and self.fields > 1
+            and (self.fields > 1 or self.term.label.tag == "article")
         )
 
     @property
@@ -52,6 +70,12 @@ class _Part:
         rest = [child for child in self.children if child.term.label.tag not in HEADINGS]
         return self.is_record or (bool(rest) and all(child.lists_records for child in rest))
 
+    @property
+    def is_link_box(self) -> bool:
+        """Whether the part is a list or container with nothing but links, and no title."""
+        is_box = self.term.label.tag in ("div", "ol", "section", "ul")
+        return is_box and not self.marks & {TEXT.tag, "h1", "h2"}
+
     def continues(self, other: "_Part") -> bool:
         """Whether two siblings are pieces of one text, parted by an advert or the like."""
         return (
@@ -71,11 +95,15 @@ class _Part:
 
 def main_text(aligned: Term) -> str:
     """The article's blocks, a line each, from a wrapper into which one page has been aligned."""
-    page = _measure(aligned)
-    page = page and _without_suspects(page, _unsuspected_weight(page))
+    whole = _measure(aligned)
+    page = whole and _without_suspects(whole, _unsuspected_weight(whole))
     if page is None:
         return ""
-    headlines: list[Block] = []
+
+    # Where nothing marks the article, a headline that varies counts even from within a header.
+    slots = (slot for headline in _headlines(whole) for slot in headline.children)
+    varying = (block for slot in slots if slot.term.value == VARIES for block in slot.blocks)
+    headlines = [] if page.marks & MARK_BONUS.keys() else list(varying)
     region = _find_region(page, headlines)
 
     # Records within the prose are part of it. Those that follow it are comments or teasers.
@@ -96,12 +124,23 @@ def _measure(term: Term, in_article: bool = False, protected: bool = False) -> _
     if term.is_text:
         if not term.blocks or (term.is_constant and not protected):
             return None
-        return _Part(term, [], 1 if term.label == LINK else term.chars / term.pages, 1, set())
+        blocks = term.blocks if protected else term.own_blocks()
+        weight = 1 if term.label == LINK else term.chars / term.pages
+        return _Part(term, [], weight, 1, {term.label.tag}, blocks)
     in_article |= term.label.role == ARTICLE
     # Articles may well share a heading or a sentence; a template would give it a name.
     tag, name, _ = term.label
     protected = in_article and (tag == "h1" or (tag in PROSE_TAGS and not name))
-    return _part(term, [_measure(child, in_article, protected) for child in term.children])
+    part = _part(term, [_measure(child, in_article, protected) for child in term.children])
+    return None if part and not part.marks & MARK_BONUS.keys() and _is_captioned(term) else part
+
+
+def _is_captioned(box: Term) -> bool:
+    if box.label.tag not in ("div", "section"):
+        return False
+    first = box.children[0]
+    slots = first.children if first.label.tag in HEADINGS else [first]
+    return any(_CAPTION.fullmatch(slot.blocks[0].text) for slot in slots if slot.blocks)
 
 
 def _part(term: Term, candidates: list[_Part | None]) -> _Part | None:
@@ -133,8 +172,13 @@ def _without_suspects(part: _Part, elsewhere: float, in_article: bool = False) -
         return part
     if part.term.label.role == SUSPECT:
         is_titled = "h1" in part.marks and part.slots > 1 and part.term.label.tag != "header"
-        outweighs = part.weight > DOMINANT_SHARE * (part.weight + elsewhere)
-        if MAIN not in part.marks and not (is_titled and outweighs):
+        # A frame is suspect only for naming what it has, as in "layout sidebar-right".
+        is_frame = part.term.label.has_plain_name and any(
+            child.marks & {ARTICLE, SUSPECT} for child in part.children
+        )
+        weight = part.weight if is_titled else sum(map(_unsuspected_weight, part.children))
+        outweighs = weight > DOMINANT_SHARE * (weight + elsewhere)
+        if MAIN not in part.marks and not ((is_titled or is_frame) and outweighs):
             return _part(part.term, list(_headlines(part))) if in_article else None
     in_article |= part.term.label.role in (ARTICLE, MAIN)
     children = [_without_suspects(child, elsewhere, in_article) for child in part.children]
@@ -178,8 +222,13 @@ def _content(part: _Part, in_record: bool = False) -> Iterator[tuple[Block, bool
     """A part's blocks, less lists of links, and whether each belongs to a list of records."""
     tag = part.term.label.tag
     is_prose = tag in HEADINGS or tag == "p" or (tag in ("li", "td") and part.slots > 1)
-    for child in part.children:
-        if not child.term.is_text:
+    for child, following in zip_longest(part.children, part.children[1:]):
+        if child.term.is_text:
+            if child.term.label != LINK or is_prose:
+                yield from ((block, in_record) for block in child.blocks)
+        elif child.term.label.tag in HEADINGS - {"h1"}:
+            # A subheading goes with the list that it heads, even if that is empty on this page.
+            heads_list = following and (following.lists_records or following.is_link_box)
+            yield from _content(child, in_record or heads_list or len(part.children) == 1)
+        elif not child.is_link_box:
             yield from _content(child, in_record or child.lists_records)
-        elif child.term.label != LINK or is_prose:
-            yield from ((block, in_record) for block in child.term.blocks)

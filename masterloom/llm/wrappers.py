@@ -24,6 +24,9 @@ MAX_TERMS = 600
 # The longest run of sibling elements that is recognised as repeating.
 MAX_PERIOD = 8
 
+# The longest text that is taken for template if it opens or closes a repeated slot on every page.
+MAX_EDGE_CHARS = 200
+
 VARIES = -1
 
 
@@ -32,7 +35,8 @@ class Term:
     """An element or a text of a wrapper, with what is known about it from the pages so far.
 
     A term that is ``joined`` forms a repeated group with the term before it. ``value`` is the hash
-    of a text until pages disagree on it. ``blocks`` holds the texts of the page being extracted.
+    of a text until pages disagree on it, and ``edges`` are those of its first and last occurrence.
+    ``blocks`` holds the texts of the page being extracted.
     """
 
     label: Label
@@ -44,6 +48,7 @@ class Term:
     chars: int = 0
     value: int = VARIES
     witnesses: list[int] = field(default_factory=list)
+    edges: list[int] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
     @property
@@ -54,7 +59,13 @@ class Term:
     @property
     def is_constant(self) -> bool:
         """Whether the term is a text of the template rather than a slot."""
-        return len(self.witnesses) >= WITNESSES
+        return self.value != VARIES and len(self.witnesses) >= WITNESSES
+
+    def own_blocks(self) -> list[Block]:
+        """The page's texts in a slot, less those that open or close it on every page."""
+        if len(self.witnesses) < WITNESSES:
+            return self.blocks
+        return [block for block in self.blocks if crc32(block.text.encode()) not in self.edges]
 
     def walk(self) -> Iterator["Term"]:
         """The term and all below it, parents first."""
@@ -71,6 +82,8 @@ def page_wrapper(page: Element) -> Term:
     for slot in slots:
         text = "\n".join(block.text for block in slot.blocks)
         slot.chars, slot.value, slot.witnesses = len(text), crc32(text.encode()), [witness]
+        edges = {slot.blocks[0].text, slot.blocks[-1].text}
+        slot.edges = sorted(crc32(edge.encode()) for edge in edges if len(edge) <= MAX_EDGE_CHARS)
     return wrapper
 
 
@@ -83,10 +96,12 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     if not same_page:
         wrapper.pages += other.pages
         wrapper.chars += other.chars
-        if wrapper.value == other.value != VARIES:
+        wrapper.value = wrapper.value if wrapper.value == other.value else VARIES
+        wrapper.edges = [edge for edge in wrapper.edges if edge in other.edges]
+        if wrapper.edges or wrapper.value != VARIES:
             wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:WITNESSES]
         else:
-            wrapper.value, wrapper.witnesses = VARIES, []
+            wrapper.witnesses = []
 
     ours, theirs = wrapper.children, other.children
     if [term.label for term in ours] == [term.label for term in theirs]:
@@ -146,7 +161,8 @@ def dumps(wrapper: Term) -> str:
 
     def plain(t: Term) -> list:
         flags = map(int, (t.optional, t.repeated, t.joined))
-        return [t.label, [*map(plain, t.children)], *flags, t.pages, t.chars, t.value, t.witnesses]
+        known = t.pages, t.chars, t.value, t.witnesses, t.edges
+        return [t.label, [*map(plain, t.children)], *flags, *known]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 

@@ -85,6 +85,61 @@ def test_articles_are_told_from_the_furniture_of_each_site(any_spark):
     assert texts == {n: text for n, (*_, text) in enumerate(made)}
 
 
+# Layouts whose markup misleads, each with the markup of one reader comment.
+MISLEADING = {
+    "frame named for its sidebar": (
+        '<div class="layout sidebar-right"><div class="text"><h2>{title}</h2>{body}</div>'
+        '<div class="sidebar">{other}</div></div>',
+        "",
+    ),
+    "frame around an article": (
+        '<div class="page nav-open"><article><h2>{title}</h2>{body}</article></div>',
+        "",
+    ),
+    "comments with a second name": (
+        '<div class="text"><h2>{title}</h2>{body}</div><div class="row comments">{comments}</div>',
+        '<article class="comment">{other}</article>',
+    ),
+    "columns that differ in a number": (
+        '<div class="col-8"><h1>{title}</h1>{body}</div><div class="col-4"><p>{other}</div>',
+        "",
+    ),
+    "headline in a header": (
+        "<header><h1>The Gazette</h1></header><div><header><h1>{title}</h1></header>{body}</div>",
+        "",
+    ),
+    "notice among the paragraphs": ("<h1>{title}</h1>{body}<p>All rights reserved.</p>", ""),
+    "captioned comments": (
+        "<article><h1>{title}</h1>{body}<section><h3>Comments</h3>{comments}</section></article>",
+        "<p>{other}</p>",
+    ),
+    "nested articles": (
+        "<article><h1>{title}</h1>{body}<section><h3>Leserpost</h3>{comments}</section></article>",
+        "<article><p>{other}</p></article>",
+    ),
+    "boxes of links": (
+        "<article><h1>{title}</h1><div><p><a>{other}</a></p></div>{body}"
+        "<h3>Read on</h3><ul><li><a>{other}</a></ul></article>",
+        "",
+    ),
+}
+
+
+@pytest.mark.parametrize(("layout", "comment"), MISLEADING.values(), ids=list(MISLEADING))
+def test_articles_are_found_despite_misleading_markup(layout, comment):
+    pages = {}
+    for n in range(12):
+        title, other = f"Story {n}", f"Beside the point {n}."
+        blocks = [f"Paragraph {k} of story {n}{' goes on' * 20}" for k in range(1 + n % 4)]
+        body = "".join(f"<p>{block}</p>" for block in blocks)
+        comments = comment.format(other=other * 20) * (n % 3)
+        html = layout.format(title=title, body=body, other=other, comments=comments)
+        pages[html] = "\n".join([title, *blocks])
+    wrapper = wrappers.dumps(wrapper_of(*pages))
+    for html, text in pages.items():
+        assert main_text(generalise(wrappers.loads(wrapper), wrapper_of(html))) == text
+
+
 def test_wrappers_do_not_depend_on_partitions(spark):
     rows = [(n, f"http://{host}", site_page(host, n)[0]) for host in SITES for n in range(12)]
     pages = frame(spark, "pages", rows)
