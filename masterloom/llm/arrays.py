@@ -3,6 +3,8 @@
 A ragged array is a flat array with ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -41,6 +43,17 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[bounds[:-1]], *(row_sums(column[order], bounds) for column in columns)
 
 
+def sum_by_keys(keys: Sequence[np.ndarray], *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like `sum_by_key`, for a key that is made of several columns."""
+    if len(keys) == 1:
+        return sum_by_key(*keys, *columns)
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    bounds = run_bounds(*keys)
+    sums = (row_sums(column[order], bounds) for column in columns)
+    return *(key[bounds[:-1]] for key in keys), *sums
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value of each wanted key among sorted ``keys``, or the default."""
     if not len(keys):
@@ -49,6 +62,14 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.where(keys[at] == wanted, values[at], default)
 
 
+def hash_rows(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each row of these integer columns."""
+    hashes = scramble(first)
+    for column in others:
+        hashes = scramble(hashes ^ column.astype(np.uint64))
+    return hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash integers to unsigned 64-bit ones, with the constants of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

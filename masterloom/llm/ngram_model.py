@@ -1,11 +1,13 @@
 """An interpolated modified Kneser-Ney language model whose counts stay in shards.
 
 The estimates are those of Chen and Goodman (1998). All that is needed to score an n-gram of order
-three or more is found under its two latest context words, so these choose the shard. Bigram counts
-are copied to the few shards that need them, and unigram counts, of which there is one per symbol,
-go to every task. A rare word is predicted in two steps: its class by the n-grams, and the word
-within the class by a lexicon that is spread over the same shards. Scoring a corpus is thus a
-single join.
+three or more is found under its two latest context words, so these choose the shard. Bigram and
+unigram counts are copied to the few shards that their first word spans.
+
+A token's probability is its unigram probability times a lift from its context. The lift depends on
+the word's unigram count only where its bigram was seen, and bigrams carry that count with them.
+The unigram probability is charged one token later, in the shard where the word is the context.
+Scoring a corpus is thus a single join, and no task holds the whole model.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,32 +18,24 @@ from math import ceil
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.llm import parcels
-from masterloom.llm.arrays import bounds_of, look_up, run_bounds, scramble
-from masterloom.llm.ngram_symbols import (
-    END,
-    FIRST_WORD,
-    LEXICON,
-    NEVER_SEEN,
-    RARE,
-    Found,
-    Symbols,
-    choose_symbols,
-)
+from masterloom.llm.arrays import bounds_of, hash_rows, run_bounds, scramble, sum_by_keys
+from masterloom.llm.ngram_symbols import FIRST_WORD, NEVER_SEEN, Symbols, choose_symbols
 from masterloom.llm.parcels import PARCELS, UNSORTED, Columns
 from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import text_slices
 from masterloom.workspace import stage
 
-# How many possible words share the probability that the lexicon holds back.
+# How many unseen words share, with the seen ones, the probability that the unigrams hold back.
 POSSIBLE_WORDS = 10_000_000
 
 # A parcel of counts has their order as its kind; what is to be scored arrives after those.
-NGRAM_OCCURRENCES, WORD_OCCURRENCES, COSTS = range(UNSORTED, UNSORTED + 3)
+OCCURRENCES, COSTS = range(UNSORTED, UNSORTED + 2)
 
 # Costs are added as integers, so that their sums don't depend on the order of adding.
 UNITS_PER_BIT = 2**16
@@ -52,29 +46,35 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The share of a corpus from which the load of each shard is estimated. It affects no result.
 LOAD_SAMPLE = 0.02
 
+# The text that a task encodes at once. Each of its tokens becomes several 64-bit integers.
+SLICE_BYTES = 2 * 1024 * 1024
+
 # Of a table of counts: the keys that occur one to four times, all keys, and the sum of the counts.
 _TALLIES = ("n1", "n2", "n3", "n4", "n_keys", "total")
 _TALLIED_PARCELS = ", ".join([PARCELS, *(f"{name} bigint" for name in _TALLIES)])
-_NO_COUNTS = np.zeros((2, 0), np.int64)
 
 
 @dataclass(frozen=True)
 class Estimates:
-    """What every task knows of a model. Its size is bounded by the number of symbols.
+    """What every task knows of a model. Its size is bounded by the number of short symbols.
 
-    The lexicon has counted ``rare_tokens``, and holds back the ``unseen_share`` of its probability.
+    The unigram counts add up to ``unigram_total``, and leave ``unseen_probability`` to every word.
     """
 
     symbols: Symbols
-    unigrams: Columns
     discounts: dict[int, tuple[float, ...]]
-    rare_tokens: int
-    unseen_share: float
+    unigram_total: int
+    unseen_probability: float
+
+    def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
+        """The probability, without any context, of words that have these unigram counts."""
+        kept = counts - _held_back(counts, self.discounts[1])
+        return kept / max(self.unigram_total, 1) + self.unseen_probability
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. ``counts`` holds all but the unigrams, in parcels routed to their shards."""
+    """A trained model. ``counts`` holds all its n-grams, in parcels routed to their shards."""
 
     estimates: Estimates
     counts: DataFrame
@@ -89,18 +89,18 @@ def train_ngram_model(
     """Count every word and every n-gram in the ``text`` of every trusted row.
 
     Tokens are runs of letters and digits, and runs of punctuation, with A to Z in lower case.
-    Those too rare for one of the ``n_symbols`` share their contexts, but each keeps its own count.
+    The ``n_symbols`` most frequent get short symbols, which saves space and affects no result.
     Null counts as empty, and without any rows the model is uniform. The counts are kept in the
     shared folder.
     """
-    if order < 2 or n_symbols < FIRST_WORD or order * (n_symbols - 1).bit_length() > 63:
-        raise ValueError("an n-gram must have at least two symbols and fit into 63 bits")
+    if order < 2 or n_symbols < FIRST_WORD:
+        raise ValueError(f"order must be at least 2, and n_symbols at least {FIRST_WORD}")
     texts = trusted.select("text")
     symbols = choose_symbols(texts, order, n_symbols, tokens_per_shard)
 
     stored = []
     partial_counts = map_batches(texts, partial(_count_texts, symbols), PARCELS)
-    for n in range(order, 0, -1):
+    for n in range(order, 1, -1):
         delivered = parcels.deliver(partial_counts, symbols.shards)
         merged = map_batches(delivered, partial(_merge_counts, symbols), _TALLIED_PARCELS)
         stored.append(stage(merged).rows)
@@ -108,9 +108,9 @@ def train_ngram_model(
         partial_counts = map_batches(ngrams, partial(_count_continuations, symbols), PARCELS)
 
     tables = reduce(DataFrame.union, stored)
-    bigrams = map_batches(tables.where("kind = 2"), partial(_copy_bigrams, symbols), PARCELS)
-    at_home = tables.where("kind NOT IN (1, 2)").drop(*_TALLIES)
-    return NgramModel(_estimate(symbols, tables), bigrams.union(at_home))
+    copied = map_batches(stored[-1], partial(_copy_for_scoring, symbols), PARCELS)
+    at_home = tables.where("kind > 2").drop(*_TALLIES)
+    return NgramModel(_estimate(symbols, tables), copied.union(at_home))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, ngrams_per_task: int = 6_000_000) -> DataFrame:
@@ -149,60 +149,63 @@ def estimate_discounts(*spectrum: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+class _Lookup:
+    """A value for each of some distinct keys, and a default for all other keys."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        self.index, self.values = pd.Index(keys), np.append(values, default)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[self.index.get_indexer(keys)]
+
+
 class _Level:
     """The n-grams of one order within a shard, which holds each of their contexts in full."""
 
-    def __init__(self, table: Columns, discounts: tuple[float, ...], bits: int):
-        self.keys, counts = table
-        self.bits = bits
-        bounds = run_bounds(self.keys >> bits)
-        starts = bounds[:-1]
-        held_back = _held_back(counts, discounts)
-        totals = np.add.reduceat(counts, starts)
-        self.shares = (counts - held_back) / np.repeat(totals, np.diff(bounds))
-        self.contexts = self.keys[starts] >> bits
-        self.lower_weights = np.add.reduceat(held_back, starts) / totals
+    def __init__(
+        self, ngrams: Columns, counts: np.ndarray, priors: np.ndarray, discounts: tuple[float, ...]
+    ):
+        numbers, contexts = pd.factorize(hash_rows(*ngrams[:-1]))
+        held_back, totals = _held_back(counts, discounts), np.bincount(numbers, counts)
+        shares = (counts - held_back) / totals[numbers]
+        self.lifts = _Lookup(hash_rows(*ngrams), shares / priors, 0.0)
+        self.lower_weights = _Lookup(contexts, np.bincount(numbers, held_back) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        weights = look_up(self.contexts, self.lower_weights, keys >> self.bits, 1.0)
-        return look_up(self.keys, self.shares, keys, 0.0) + weights * lower
+    def interpolate(self, ngrams: Columns, lower: np.ndarray | float) -> np.ndarray:
+        return self.lifts[hash_rows(*ngrams)] + self.lower_weights[hash_rows(*ngrams[:-1])] * lower
 
 
 class _Shard:
     """One shard's counts. They turn occurrences into document keys, costs and numbers of tokens."""
 
     def __init__(self, estimates: Estimates):
-        self.estimates, self.symbols = estimates, estimates.symbols
-        self.lexicon: Columns = _NO_COUNTS
+        self.estimates = estimates
+        self.of_word = self.of_predicted = self._priors(*np.zeros((2, 0), np.int64))
         self.levels: dict[int, _Level] = {}
-        self.hold(1, estimates.unigrams)
 
     def hold(self, order: int, table: Columns) -> None:
-        if order == LEXICON:
-            self.lexicon = table
-        else:
-            self.levels[order] = _Level(table, self.estimates.discounts[order], self.symbols.bits)
-
-    def score_ngrams(self, occurrences: Columns) -> Columns:
-        contexts, predicted, keys, times = occurrences
-        ngrams = contexts << self.symbols.bits | predicted
-        bounds = run_bounds(ngrams)
-        costs = _cost(self._probability(ngrams[bounds[:-1]], self.symbols.order))
-        return keys, times * np.repeat(costs, np.diff(bounds)), times
-
-    def score_rare_words(self, occurrences: Columns) -> Columns:
-        """The cost of each word within its class. The n-grams have counted these tokens already."""
-        words, keys, times = occurrences
-        estimates, counts = self.estimates, look_up(*self.lexicon, words, 0)
-        kept = counts - _held_back(counts, estimates.discounts[LEXICON])
-        probability = kept / max(estimates.rare_tokens, 1) + estimates.unseen_share / POSSIBLE_WORDS
-        return keys, times * _cost(probability), np.zeros_like(times)
-
-    def _probability(self, ngrams: np.ndarray, order: int) -> np.ndarray | float:
-        if order == 0:
-            return 1 / (len(self.symbols.words) + len((END, RARE)))
-        lower = self._probability(self.symbols.shortened(ngrams), order - 1)
-        return self.levels[order].interpolate(ngrams, lower) if order in self.levels else lower
+        """Take in all counts of one order. The orders must come lowest first."""
+        ngrams, counts = table[:order], table[order]
+        if order == 1:
+            self.of_word = self._priors(ngrams[0], counts)
+            return
+        bigrams = hash_rows(ngrams[0], ngrams[-1])
+        if order == 2:
+            self.of_predicted = self._priors(bigrams, table[-1])
+        discounts = self.estimates.discounts[order]
+        self.levels[order] = _Level(ngrams, counts, self.of_predicted[bigrams], discounts)
+
+    def score(self, occurrences: Columns) -> Columns:
+        """The start of a text pays the unigram cost of its end, as the two share a symbol."""
+        *context, predicted, keys, times = occurrences
+        lift = 1.0
+        for order, level in self.levels.items():
+            lift = level.interpolate([*context[: order - 1], predicted], lift)
+        return keys, times * _cost(lift * self.of_word[context[0]]), times
+
+    def _priors(self, keys: np.ndarray, unigram_counts: np.ndarray) -> _Lookup:
+        probabilities = self.estimates.unigram_probability(unigram_counts)
+        return _Lookup(keys, probabilities, self.estimates.unseen_probability)
 
 
 def _held_back(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
@@ -214,61 +217,64 @@ def _cost(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _estimate(symbols: Symbols, tables: DataFrame) -> Estimates:
-    unigram_payloads = F.collect_list(F.when(F.col("kind") == 1, F.col("payload")))
-    summaries = tables.groupBy("kind").agg(*map(F.sum, _TALLIES), unigram_payloads).collect()
-    tallies = dict.fromkeys(range(symbols.order + 1), [0] * len(_TALLIES))
-    tallies.update({order: sums for order, *sums, _ in summaries})
+    summaries = tables.groupBy("kind").agg(*map(F.sum, _TALLIES)).collect()
+    tallies = dict.fromkeys(range(1, symbols.order + 1), [0] * len(_TALLIES))
+    tallies.update({order: sums for order, *sums in summaries})
     discounts = {order: estimate_discounts(*sums[:4]) for order, sums in tallies.items()}
-    unigrams = [parcels.unpack(payload) for *_, payloads in summaries for payload in payloads]
 
-    once, twice, _, _, rare_words, rare_tokens = tallies[LEXICON]
-    held_back = np.dot(discounts[LEXICON], (once, twice, rare_words - once - twice))
-    return Estimates(
-        symbols=symbols,
-        unigrams=parcels.total([_NO_COUNTS, *unigrams]),
-        discounts=discounts,
-        rare_tokens=rare_tokens,
-        unseen_share=held_back / rare_tokens if rare_tokens else 1.0,
-    )
+    once, twice, _, _, n_words, total = tallies[1]
+    held_back = np.dot(discounts[1], (once, twice, n_words - once - twice))
+    unseen_share = held_back / total if total else 1.0
+    return Estimates(symbols, discounts, total, unseen_share / (n_words + POSSIBLE_WORDS))
 
 
 def _count_texts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        (ngrams, _), (rare_words, _) = symbols.encode(batch["text"])
-        yield _send_counts(symbols, symbols.order, ngrams)
-        yield _send_counts(symbols, LEXICON, rare_words[rare_words != NEVER_SEEN])
+    for batch in text_slices(batches, SLICE_BYTES):
+        ngrams, _ = symbols.encode(batch["text"])
+        counted = ngrams[-1] != NEVER_SEEN
+        yield _send_counts(symbols, [column[counted] for column in ngrams])
 
 
 def _count_continuations(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Below the highest order, an n-gram counts once for each distinct word that precedes it."""
     for shard in parcels.by_route(batches):
-        for order, (keys, _) in shard:
-            yield _send_counts(symbols, order - 1, symbols.shortened(keys))
+        for _, (*context, predicted, _) in shard:
+            yield _send_counts(symbols, [*context[:-1], predicted])
 
 
-def _send_counts(symbols: Symbols, order: int, found: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(found, return_counts=True)
-    return parcels.pack(symbols.shard(keys, order), order, keys, counts)
+def _send_counts(symbols: Symbols, found: Columns) -> pa.RecordBatch:
+    *ngrams, counts = sum_by_keys(found, np.ones_like(found[0]))
+    return parcels.pack(symbols.home(ngrams), len(ngrams), *ngrams, counts)
 
 
 def _merge_counts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One parcel per shard and order, with its tallies."""
+    """One parcel per shard and order. Bigrams also give the unigrams, and carry their counts."""
     for shard in parcels.by_route(batches):
         for order, arrivals in groupby(shard, key=itemgetter(0)):
-            keys, counts = parcels.total(map(itemgetter(1), arrivals))
-            home = np.repeat(symbols.shard(keys[:1], order), len(keys))
-            parcel = parcels.pack(home, order, keys, counts)
-            spectrum = (np.count_nonzero(counts == times) for times in (1, 2, 3, 4))
-            for name, tally in zip(_TALLIES, (*spectrum, len(keys), counts.sum())):
-                parcel = parcel.append_column(name, pa.array([tally], pa.int64()))
-            yield parcel
+            *ngrams, counts = parcels.total(map(itemgetter(1), arrivals), order)
+            if order > 2:
+                yield _tallied(symbols, ngrams, counts)
+                continue
+            words, numbers, times = np.unique(ngrams[-1], return_inverse=True, return_counts=True)
+            yield _tallied(symbols, ngrams, counts, times[numbers])
+            yield _tallied(symbols, [words], times)
+
 
+def _tallied(
+    symbols: Symbols, ngrams: Columns, counts: np.ndarray, *carried: np.ndarray
+) -> pa.RecordBatch:
+    parcel = parcels.pack(symbols.home(ngrams), len(ngrams), *ngrams, counts, *carried)
+    spectrum = (np.count_nonzero(counts == times) for times in (1, 2, 3, 4))
+    for name, tally in zip(_TALLIES, (*spectrum, len(counts), counts.sum())):
+        parcel = parcel.append_column(name, pa.array([tally], pa.int64()))
+    return parcel
 
-def _copy_bigrams(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
+
+def _copy_for_scoring(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard in parcels.by_route(batches):
-        for order, (keys, counts) in shard:
-            positions, shards = symbols.copies_for_scoring(keys)
-            yield parcels.pack(shards, order, keys[positions], counts[positions])
+        for order, table in shard:
+            positions, shards = symbols.copies_for_scoring(table[0])
+            yield parcels.pack(shards, order, *table[:, positions])
 
 
 def _copy_shards(counts: DataFrame, first_route: np.ndarray) -> DataFrame:
@@ -281,11 +287,10 @@ def _copy_shards(counts: DataFrame, first_route: np.ndarray) -> DataFrame:
 
 def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -> np.ndarray:
     def count_loads(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            for order, found in zip((symbols.order, LEXICON), symbols.encode(batch["text"])):
-                shards = symbols.shard(_occurrences(found, batch["key"])[0], order)
-                loads = np.unique(shards, return_counts=True)
-                yield pa.record_batch(list(loads), ["shard", "load"])
+        for batch in text_slices(batches, SLICE_BYTES):
+            *ngrams, _, _ = _occurrences(symbols, batch)
+            loads = np.unique(symbols.shard(ngrams), return_counts=True)
+            yield pa.record_batch(list(loads), ["shard", "load"])
 
     sample = docs.sample(LOAD_SAMPLE, seed=0)
     loads = map_batches(sample, count_loads, "shard bigint, load bigint")
@@ -295,42 +300,37 @@ def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -
     return copies
 
 
-def _occurrences(found: Found, document_keys: pa.Array) -> Columns:
-    """N-grams or words in order, each with the key of a document that has it and how many times."""
-    distinct, ranks = np.unique(found.keys, return_inverse=True)
-    pairs, times = np.unique(ranks << 32 | found.rows, return_counts=True)
-    return distinct[pairs >> 32], document_keys.to_numpy()[pairs & 0xFFFFFFFF], times
+def _occurrences(symbols: Symbols, batch: pa.RecordBatch) -> Columns:
+    """N-grams by their latest context word, each with a document's key and its times in there."""
+    ngrams, rows = symbols.encode(batch["text"])
+    # The bits that the word leaves free bring repeats together. Any they miss just travel apart.
+    width = int(ngrams[0].max(initial=1)).bit_length()
+    leading = ngrams[0].astype(np.uint64) << (64 - width)
+    order = np.argsort(leading | hash_rows(rows, *ngrams[1:]) >> width)
+    columns = [column[order] for column in (*ngrams, rows)]
+    bounds = run_bounds(*columns)
+    *ngrams, rows = (column[bounds[:-1]] for column in columns)
+    return *ngrams, batch["key"].to_numpy()[rows], np.diff(bounds)
 
 
 def _send_occurrences(
     symbols: Symbols, route: Callable[[np.ndarray, np.ndarray], np.ndarray], batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    def of_ngrams(ngrams: np.ndarray, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        # The predicted word travels apart, as it would spoil the small steps between contexts.
-        halves = ngrams >> symbols.bits, symbols.predicted(ngrams)
-        routes = route(symbols.shard(ngrams, symbols.order), keys)
-        return parcels.pack(routes, NGRAM_OCCURRENCES, *halves, keys, times)
-
-    def of_words(words: np.ndarray, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        routes = route(symbols.shard(words, LEXICON), keys)
-        return parcels.pack(routes, WORD_OCCURRENCES, words, keys, times)
-
-    for batch in text_slices(batches):
-        for send, found in zip((of_ngrams, of_words), symbols.encode(batch["text"])):
-            yield send(*_occurrences(found, batch["key"]))
+    for batch in text_slices(batches, SLICE_BYTES):
+        *ngrams, keys, times = _occurrences(symbols, batch)
+        yield parcels.pack(route(symbols.shard(ngrams), keys), OCCURRENCES, *ngrams, keys, times)
 
 
 def _join_counts(estimates: Estimates, routes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Hold a shard's counts, stream its occurrences past them, and send on each document's cost."""
     for route in parcels.by_route(batches):
         shard = _Shard(estimates)
-        scorers = {NGRAM_OCCURRENCES: shard.score_ngrams, WORD_OCCURRENCES: shard.score_rare_words}
-        for turn, arrivals in groupby(route, key=lambda parcel: min(parcel[0], UNSORTED)):
-            if turn < UNSORTED:
-                shard.hold(turn, parcels.total(map(itemgetter(1), arrivals)))
+        for kind, arrivals in groupby(route, key=itemgetter(0)):
+            tables = map(itemgetter(1), arrivals)
+            if kind != OCCURRENCES:
+                shard.hold(kind, np.concatenate(list(tables), axis=1))
                 continue
-            costs = (scorers[kind](occurrences) for kind, occurrences in arrivals)
-            for keys, *sums in parcels.partial_sums(costs):
+            for keys, *sums in parcels.partial_sums(map(shard.score, tables)):
                 yield parcels.pack(_deal(keys, routes), COSTS, keys, *sums)
 
 

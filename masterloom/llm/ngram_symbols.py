@@ -1,15 +1,14 @@
 """How texts become the integers that an n-gram model counts, and which shard counts each.
 
-An n-gram is one integer that holds its symbols: the context, latest word first, and then the
-predicted word. Frequent words have a symbol each. All others form one class with one symbol, and
-are told apart within it by their hashes, so the vocabulary grows with the text without a bound.
+Every word has a symbol of its own: its rank if it is frequent, and otherwise its hash, so the
+vocabulary grows with the text without a bound. N-grams are columns of symbols: the context, latest
+word first, and then the predicted word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from masterloom.llm.arrays import bounds_of, row_numbers, scramble
+from masterloom.llm.arrays import bounds_of, hash_rows, row_numbers
+from masterloom.llm.parcels import Columns
 from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.words import WORDS_AND_MARKS, Words, hash_words, split_words, text_slices
 from masterloom.workspace import checkpoint
 
-BEGIN, END, RARE, FIRST_WORD = range(4)
-
-# The counts of rare words are kept beside those of n-grams, as if they had this order.
-LEXICON = 0
+# ``EDGE`` is the start of a text in a context, and its end where it is predicted.
+EDGE, NEVER_SEEN, FIRST_WORD = range(3)
 
 # A rare word's hash has this many more bits than it takes to number all words. So, whatever the
 # size of the vocabulary, fewer than one word in a million is mistaken for another.
 SPARE_BITS = 20
 
-# A hash that is set aside, and never counted.
-NEVER_SEEN = 0
-
-
-class Found(NamedTuple):
-    """N-grams or rare words, each with the row of the text that it stands in."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-
 
 @dataclass(frozen=True)
 class Symbols:
-    """The frequent ``words``, and the shards that their n-grams go to.
+    """The frequent ``words``, whose symbols are short, and the shards that n-grams go to.
 
-    Every symbol owns a stretch of the unit interval, between two ``borders``, that is as long as
-    its share of the training text. The shards divide that interval evenly, so a frequent word
-    spans many shards, and the next symbol of the n-gram picks one of them.
+    Every short symbol owns a stretch of the unit interval, between two ``borders``, that is as long
+    as its share of the training text. The shards divide that interval evenly, so a frequent word
+    spans many shards, and the next symbol of the n-gram picks one of them. Any other word is a
+    point in the last stretch.
     """
 
     order: int
@@ -58,12 +47,12 @@ class Symbols:
     hash_bits: int
 
     @property
-    def bits(self) -> int:
-        """The width of a symbol within an n-gram."""
-        return (FIRST_WORD + len(self.words) - 1).bit_length()
+    def first_hash(self) -> int:
+        """The lowest symbol that is not a short one."""
+        return FIRST_WORD + len(self.words)
 
-    def encode(self, texts: pa.Array) -> tuple[Found, Found]:
-        """The n-grams that predict each token and each text's end, and the rare words' hashes.
+    def encode(self, texts: pa.Array) -> tuple[Columns, np.ndarray]:
+        """The n-grams that predict each token and each text's end, and the row of each.
 
         From its third time in a row, a word counts as one that was never seen. Otherwise a text
         could earn a low perplexity by repeating common words.
@@ -75,60 +64,49 @@ class Symbols:
         overused = np.zeros(len(numbers), bool)
         overused[2:] = again[1:] & again[:-1]
 
-        ranks = pc.fill_null(pc.index_in(distinct, self.words), RARE - FIRST_WORD).to_numpy()
-        symbols = np.where(overused, RARE, ranks[numbers] + FIRST_WORD)
-        rare = np.flatnonzero(symbols == RARE)
-        hashes = (hash_words(distinct) >> (64 - self.hash_bits)).astype(np.int64)
-        rare_words = Found(np.where(overused[rare], NEVER_SEEN, hashes[numbers[rare]]), rows[rare])
-
-        padded_bounds = bounds + self.order * np.arange(len(bounds))
-        padded = np.full(padded_bounds[-1], BEGIN, np.int32)
-        padded[np.arange(len(symbols)) + self.order * (rows + 1) - 1] = symbols
-        padded[padded_bounds[1:] - 1] = END
-        return Found(self._ngrams(padded), row_numbers(bounds + np.arange(len(bounds)))), rare_words
-
-    def predicted(self, keys: np.ndarray) -> np.ndarray:
-        """The last symbol of each key."""
-        return keys & ((1 << self.bits) - 1)
-
-    def shortened(self, keys: np.ndarray) -> np.ndarray:
-        """The n-grams without the earliest word of their context."""
-        return (keys >> 2 * self.bits << self.bits) | self.predicted(keys)
-
-    def shard(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The shard that counts each n-gram of this order, or each word of the lexicon."""
-        if order == LEXICON:
-            return self._shard_at(keys / 2**self.hash_bits)
-        if order == 1:
-            return keys % self.shards
-        pairs = keys >> (order - 2) * self.bits
-        owners = pairs >> self.bits
-        low, high = self.borders[owners], self.borders[owners + 1]
-        fraction = (scramble(pairs) >> 40) / 2**24
+        ranks = pc.fill_null(pc.index_in(distinct, self.words), -1).to_numpy().astype(np.int64)
+        rare = np.flatnonzero(ranks < 0)
+        ranks[rare] = len(self.words) + (hash_words(distinct.take(rare)) >> (64 - self.hash_bits))
+        symbols = np.where(overused, NEVER_SEEN, ranks[numbers] + FIRST_WORD)
+
+        gap = self.order - 1
+        padded = np.full(len(symbols) + gap * len(bounds), EDGE, np.int64)
+        padded[np.arange(len(symbols)) + gap * (rows + 1)] = symbols
+        rows = row_numbers(bounds + np.arange(len(bounds)))
+        places = np.arange(len(rows)) - rows + gap * (rows + 1)
+        return [padded[places - back] for back in (*range(1, self.order), 0)], rows
+
+    def shard(self, ngrams: Columns) -> np.ndarray:
+        """The shard that scores each n-gram."""
+        low, high = self._stretch(ngrams[0])
+        fraction = (hash_rows(*ngrams[:2]) >> 40) / 2**24
         return self._shard_at(np.minimum(low + fraction * (high - low), high))
 
-    def copies_for_scoring(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``bigrams``, each paired with every shard that its context word spans."""
-        owners = bigrams >> self.bits
-        first, last = self._shard_at(self.borders[owners]), self._shard_at(self.borders[owners + 1])
+    def home(self, ngrams: Columns) -> np.ndarray:
+        """The shard that counts each n-gram. A word is counted with the bigrams that predict it."""
+        if len(ngrams) > 2:
+            return self.shard(ngrams)
+        return (hash_rows(ngrams[-1]) % self.shards).astype(np.int64)
+
+    def copies_for_scoring(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``symbols``, each paired with every shard that its word spans."""
+        first, last = map(self._shard_at, self._stretch(symbols))
         bounds = bounds_of(last - first + 1)
         positions = row_numbers(bounds)
         return positions, first[positions] + np.arange(len(positions)) - bounds[positions]
 
-    def _ngrams(self, padded: np.ndarray) -> np.ndarray:
-        windows = np.lib.stride_tricks.sliding_window_view(padded, self.order)
-        keys = np.zeros(len(windows), np.int64)
-        for position in (*reversed(range(self.order - 1)), self.order - 1):
-            keys <<= self.bits
-            keys |= windows[:, position]
-        return keys[windows[:, -1] != BEGIN]
+    def _stretch(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.minimum(symbols, self.first_hash)
+        low, high = self.borders[owners], self.borders[owners + 1]
+        low += (symbols - owners) / 2**self.hash_bits * (high - low)
+        return low, np.where(owners == self.first_hash, low, high)
 
     def _shard_at(self, points: np.ndarray) -> np.ndarray:
         return np.minimum((points * self.shards).astype(np.int64), self.shards - 1)
 
 
 def choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: int) -> Symbols:
-    """At most ``size`` symbols, for the words that are most frequent in the column ``text``."""
+    """At most ``size`` short symbols, for the most frequent words in the column ``text``."""
     partial_counts = map_batches(texts, _count_words, "word string, n bigint")
     observation = Observation()
     counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
@@ -139,7 +117,7 @@ def choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: in
     tokens, n_words = itemgetter("tokens", "words")(observation.get) if n_texts else (0, 0)
 
     known = [n for _, n in frequent]
-    as_context = np.array([max(n_texts, 1), 0, tokens - n_texts - sum(known), *known])
+    as_context = np.array([max(n_texts, 1), 0, *known, tokens - n_texts - sum(known)])
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     return Symbols(
         order=order,

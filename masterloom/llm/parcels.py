@@ -2,7 +2,7 @@
 
 A shuffled Spark row costs some twenty bytes, which is several times the text that one token
 stands for. Sorted, delta-coded and compressed together, the entries that one task sends to one
-``route`` cost about three bytes each.
+``route`` cost a few bytes each.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterloom.llm.arrays import run_bounds, sum_by_key
+from masterloom.llm.arrays import run_bounds, sum_by_keys
 
 PARCELS = "route int, kind int, payload binary"
 _ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
@@ -84,28 +84,33 @@ def by_route(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[int,
         yield ((kind, unpack(payload.as_py())) for _, kind, payload in parcels)
 
 
-def partial_sums(tables: Iterable[Columns]) -> Iterator[Columns]:
-    """Add up the values of equal keys, in piles of bounded size."""
+def partial_sums(tables: Iterable[Columns], n_keys: int = 1) -> Iterator[Columns]:
+    """Add up entries that agree in their first ``n_keys`` columns, in piles of bounded size."""
     pile, size = [], 0
     for table in tables:
         pile.append(table)
         size += len(table[0])
         if size >= PILE_SIZE:
-            yield sum_by_key(*np.concatenate(pile, axis=1))
+            yield _add_up(pile, n_keys)
             pile, size = [], 0
     if pile:
-        yield sum_by_key(*np.concatenate(pile, axis=1))
+        yield _add_up(pile, n_keys)
 
 
-def total(tables: Iterable[Columns]) -> Columns:
+def total(tables: Iterable[Columns], n_keys: int = 1) -> Columns:
     """Add up the values of equal keys in at least one table. Memory follows the distinct keys."""
-    piles = partial_sums(tables)
+    piles = partial_sums(tables, n_keys)
     sums = next(piles)
     for pile in piles:
-        sums = sum_by_key(*np.concatenate([sums, pile], axis=1))
+        sums = _add_up([sums, pile], n_keys)
     return sums
 
 
+def _add_up(tables: list[Columns], n_keys: int) -> Columns:
+    table = np.concatenate(tables, axis=1)
+    return sum_by_keys(table[:n_keys], *table[n_keys:])
+
+
 def _encode(table: np.ndarray) -> bytes:
     """Keys become differences, and bytes of equal significance are put next to each other."""
     deltas = table.copy()

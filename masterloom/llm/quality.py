@@ -1,5 +1,7 @@
 """Judging documents by their perplexity under a language model of trusted text."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ LEVELS_PER_DOUBLING = 128
 # The good examples that a language needs, beside a bad one, for labels to choose its quantile.
 MIN_GOOD_EXAMPLES = 4
 
+# The documents are scored in this many parts, one after another, so that only one part's n-grams
+# need scratch disk at a time. It affects no result.
+SCORING_PARTS = 4
+
 
 def classify_quality(
     docs: DataFrame, labels: DataFrame, order: int = 3, hold_out_one_in: int = 4
@@ -62,7 +68,10 @@ def score_documents(
     The key is the id, or a hash of the text where the id is null. Rows that share an id share a
     score. A text that is null or has nothing but white space has no perplexity.
     """
-    scores = stage(perplexities(docs.where(_has_words()).select(_key(), "text"), model))
+    texts = docs.where(_has_words()).select(_key(), "text")
+    part = F.pmod(F.xxhash64("key"), SCORING_PARTS)
+    parts = (stage(perplexities(texts.where(part == n), model)).rows for n in range(SCORING_PARTS))
+    scores = stage(reduce(DataFrame.union, parts))
     rows = docs.select("doc_id", _key(), *carry, _has_words().alias("has_words"))
     rows = rows if fits_broadcast(scores) else stage(rows).rows
     perplexity = F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity")

@@ -64,16 +64,13 @@ def secret_spans(text: str | None) -> list[str]:
 
 
 class KneserNey:
-    """The textbook recursion over dictionaries, with the rare words as one class."""
+    """The textbook recursion over dictionaries of whole words."""
 
-    def __init__(self, texts: list[str | None], order: int, n_symbols: int):
-        frequencies = Counter(token for text in texts for token in self._tokens(text))
-        ranked = sorted(frequencies, key=lambda word: (-frequencies[word], word))
-        self.order, self.known = order, set(ranked[: n_symbols - 3])
-        words = (word for text in texts for word in self._words(text))
-        self.rare = Counter(word for word in words if word and word not in self.known)
+    def __init__(self, texts: list[str | None], order: int):
+        self.order = order
+        self.known = {word for text in texts for word in self._tokens(text)}
 
-        counts = Counter(ngram for text in texts for ngram in self._ngrams(text))
+        counts = Counter(ngram for text in texts for ngram in self._ngrams(text) if ngram[-1])
         self.followers, self.discounts = defaultdict(dict), {}
         for n in range(order, 0, -1):
             for ngram, count in counts.items():
@@ -83,7 +80,7 @@ class KneserNey:
 
     def probability(self, ngram: tuple[str, ...]) -> float:
         if not ngram:
-            return 1 / (len(self.known) + 2)
+            return 1 / (len(self.known) + 1 + POSSIBLE_WORDS)
         lower, followers = self.probability(ngram[1:]), self.followers.get(ngram[:-1])
         if not followers:
             return lower
@@ -91,18 +88,9 @@ class KneserNey:
         held_back = sum(discounts[min(seen, 3)] for seen in followers.values())
         return (count - discounts[min(count, 3)] + held_back * lower) / sum(followers.values())
 
-    def probability_among_rare(self, word: str | None) -> float:
-        if not self.rare:
-            return 1 / POSSIBLE_WORDS
-        discounts, count = self._discounts(Counter(self.rare.values())), self.rare[word]
-        held_back = sum(discounts[min(seen, 3)] for seen in self.rare.values())
-        return (count - discounts[min(count, 3)] + held_back / POSSIBLE_WORDS) / self.rare.total()
-
     def perplexity(self, text: str | None) -> float:
-        ngrams = self._ngrams(text)
-        rare = [word for word in self._words(text) if word not in self.known]
-        factors = [*map(self.probability, ngrams), *map(self.probability_among_rare, rare)]
-        return 2 ** (-sum(map(log2, factors)) / len(ngrams))
+        factors = list(map(self.probability, self._ngrams(text)))
+        return 2 ** (-sum(map(log2, factors)) / len(factors))
 
     def _words(self, text: str | None) -> list[str | None]:
         """The tokens, with None for each that stands there for the third time in a row or more."""
@@ -110,7 +98,7 @@ class KneserNey:
         return [None if words[max(i - 2, 0) : i] == [w, w] else w for i, w in enumerate(words)]
 
     def _ngrams(self, text: str | None) -> list[tuple[str, ...]]:
-        words = [word if word in self.known else "<rare>" for word in self._words(text)]
+        words = self._words(text)
         padded = [*["<s>"] * (self.order - 1), *words, "</s>"]
         return [tuple(padded[i : i + self.order]) for i in range(len(words) + 1)]
 

@@ -10,7 +10,7 @@ import pytest
 
 from masterloom.llm import ngram_model, parcels, queries
 from masterloom.llm.ngram_model import perplexities, train_ngram_model
-from masterloom.llm.quality import apply_quantiles, keep_good_documents
+from masterloom.llm.quality import apply_quantiles, keep_good_documents, score_documents
 from masterloom.llm.tables import read
 from masterloom.workspace import checkpoint, stage
 from tests.llm.brute_force import POSSIBLE_WORDS, KneserNey, spaced_words
@@ -32,7 +32,7 @@ def test_perplexities_match_the_textbook_even_with_copied_shards(spark, monkeypa
     model = train_ngram_model(documents(spark, *trusted), order, n_symbols=size)
     docs = documents(spark, *texts).selectExpr("doc_id AS key", "text")
     found = as_dict(perplexities(docs, model, ngrams_per_task=150), "key", "perplexity")
-    textbook = KneserNey(trusted, order, size)
+    textbook = KneserNey(trusted, order)
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-4)
     assert model.estimates.discounts[order] != ngram_model.FALLBACK_DISCOUNTS or order == 4
 
@@ -51,13 +51,23 @@ def test_a_language_too_small_for_symbols_of_its_own_is_told_from_gibberish(spar
     assert 100 * found[0] < found[1]
 
 
+def test_word_order_counts_among_the_rarest_words_of_a_large_vocabulary(spark):
+    # The sentence and its scrambled copy are made up for the test.
+    words = [f"small{n}" for n in range(30)]
+    texts = [" ".join(words), " ".join(random.Random(4).sample(words, len(words)))]
+    trusted = [" ".join(f"w{n}" for n in range(33_000))] * 4 + texts[:1] * 3
+    model = train_ngram_model(documents(spark, *trusted))
+    found = as_dict(score_documents(documents(spark, *texts), model), "doc_id", "perplexity")
+    assert 100 * found[0] < found[1]
+    textbook = KneserNey(trusted, 3)
+    assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-4)
+
+
 @pytest.mark.parametrize("context", [("<s>", "<s>"), ("the", ","), ("w90", "w91")])
 def test_the_textbook_probabilities_add_up_to_one(context):
-    model = KneserNey(prose(150, seed=1), 3, 150)
-    symbols = [*model.known, "<rare>", "</s>"]
-    assert sum(model.probability((*context, symbol)) for symbol in symbols) == pytest.approx(1)
-    unseen = (POSSIBLE_WORDS - len(model.rare)) * model.probability_among_rare(None)
-    assert sum(map(model.probability_among_rare, model.rare)) + unseen == pytest.approx(1)
+    model = KneserNey(prose(150, seed=1), 3)
+    seen = sum(model.probability((*context, word)) for word in [*model.known, "</s>"])
+    assert seen + POSSIBLE_WORDS * model.probability((*context, "unseen")) == pytest.approx(1)
 
 
 def test_parcels_carry_any_integers():
