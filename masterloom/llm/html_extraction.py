@@ -14,8 +14,18 @@ from masterloom.llm.html_tokens import parse_page
 from masterloom.llm.main_text import main_text
 from masterloom.llm.tasks import Batches, map_batches
 from masterloom.llm.urls import url_host
-from masterloom.llm.wrappers import Term, dumps, expression, generalise, loads, page_wrapper, prune
+from masterloom.llm.wrappers import (
+    Term,
+    dumps,
+    expression,
+    generalise,
+    loads,
+    page_wrapper,
+    paths,
+    prune,
+)
 from masterloom.operators.joins import attach
+from masterloom.workspace import stage
 
 # The page shapes of one host are aligned by up to this many tasks, and their results by one more.
 PARTS_PER_HOST = 256
@@ -33,10 +43,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     No page is shuffled: each task first merges its pages of the same host and shape, which can be
     done in any order. The distinct shapes are then aligned in the order of their hashes, so the
     result does not depend on how the pages are partitioned. Pages without a host are left out.
+
+    Whole pages are learned, and every layout of a host becomes a branch of its wrapper. Only terms
+    that no second page of the host has are left out, as that page brings them along itself. So a
+    wrapper grows with the host's templates, not with the markup that each page names for itself.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").dropna(subset="host")
-    shapes = map_batches(hosted, _merge_equal_shapes, _SHAPES_DDL)
-    parts = _align_shapes(shapes.withColumn("part", F.col("shape") % PARTS_PER_HOST))
+    shapes = stage(map_batches(hosted, _merge_equal_shapes, _SHAPES_DDL)).rows
+    shared = _without_lone_terms(shapes)
+    parts = _align_shapes(shared.withColumn("part", F.col("shape") % PARTS_PER_HOST))
     return _align_shapes(parts.withColumn("part", F.lit(0))).drop("shape")
 
 
@@ -56,7 +71,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def _merge_equal_shapes(batches: Batches) -> Iterator[pa.RecordBatch]:
     merged: dict[tuple[str, int], Term] = {}
     for host, html in _rows(batches, "host", "html"):
-        wrapper = prune(page_wrapper(parse_page(html)))
+        wrapper = page_wrapper(parse_page(html))
         for term in wrapper.walk():
             term.blocks.clear()
         key = host, xxh64_intdigest(expression(wrapper, constants=False).encode()) >> 1
@@ -67,6 +82,37 @@ def _merge_equal_shapes(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from _batches(merged.items())
 
 
+def _without_lone_terms(shapes: DataFrame) -> DataFrame:
+    """The shapes, less the terms whose path occurs on just one of all the host's pages."""
+
+    def list_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages, found = [], []
+            for (stored,) in _rows([batch], "wrapper"):
+                wrapper = loads(stored)
+                pages.append(wrapper.pages)
+                found.append(list({path for _, path in paths(wrapper)}))
+            columns = pa.array(pages, pa.int64()), pa.array(found, pa.list_(pa.int64()))
+            names = ["host", "shape", "pages", "paths"]
+            yield pa.record_batch([batch["host"], batch["shape"], *columns], names)
+
+    def drop(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = _rows(batches, "host", "shape", "wrapper", "lone")
+        return _batches((key, prune(loads(stored), set(lone or ()))) for *key, stored, lone in rows)
+
+    schema = "host string, shape bigint, pages bigint, paths array<bigint>"
+    lone = (
+        map_batches(shapes, list_paths, schema)
+        .select("host", "shape", "pages", F.explode("paths").alias("path"))
+        .groupBy("host", "path")
+        .agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
+        .where("pages = 1")
+        .groupBy("host", "shape")
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    return map_batches(attach(shapes, lone, ["host", "shape"]), drop, _SHAPES_DDL)
+
+
 def _align_shapes(shapes: DataFrame) -> DataFrame:
     """Fold the wrappers of each host and ``part`` into one, whose shape is the part."""
 
@@ -75,7 +121,7 @@ def _align_shapes(shapes: DataFrame) -> DataFrame:
             reduce(generalise, (loads(stored) for *_, stored in equal))
             for _, equal in groupby(rows, itemgetter(2))
         )
-        return reduce(lambda wrapper, other: prune(generalise(wrapper, other)), distinct)
+        return reduce(generalise, distinct)
 
     def align(batches: Batches) -> Iterator[pa.RecordBatch]:
         groups = groupby(_rows(batches, "host", "part", "shape", "wrapper"), itemgetter(0, 1))

@@ -6,21 +6,19 @@ recur become a repeated group, and tokens that only one side has become optional
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from heapq import nlargest
 from itertools import groupby
 from zlib import crc32
 
+from xxhash import xxh64_intdigest
+
 from masterloom.llm.html_tokens import NOISE, PROSE_TAGS, SUSPECT, Block, Element, Label
 
 # A text is template once it is unchanged on this many pages whose longest texts differ.
 WITNESSES = 3
 
-# A wrapper keeps this many of its most common terms. A page that has others adds them again when
-# it is aligned for extraction, so no text depends on being in the stored wrapper.
-MAX_TERMS = 600
-
 # The longest run of sibling elements that is recognised as repeating.
 MAX_PERIOD = 8
 
@@ -121,13 +119,22 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     return wrapper
 
 
-def prune(wrapper: Term) -> Term:
-    """Cut a wrapper down to its ``MAX_TERMS`` most common terms."""
-    terms = list(wrapper.walk())
-    if len(terms) > MAX_TERMS:
-        kept = set(sorted(terms, key=lambda term: -term.pages)[:MAX_TERMS])
-        for term in kept:
-            term.children = [child for child in term.children if child in kept]
+def paths(term: Term, path: int = 0) -> Iterator[tuple[Term, int]]:
+    """Each term below this one, with a hash of the labels that lead down to it."""
+    for child in term.children:
+        below = xxh64_intdigest(" ".join(child.label).encode(), path) >> 1
+        yield child, below
+        yield from paths(child, below)
+
+
+def prune(wrapper: Term, unwanted: Container[int]) -> Term:
+    """Drop, in place, the terms at some of the wrapper's `paths`.
+
+    A page that has them adds them again when it is aligned for extraction.
+    """
+    dropped = {term for term, path in paths(wrapper) if path in unwanted}
+    for term in wrapper.walk():
+        term.children = [child for child in term.children if child not in dropped]
     return wrapper
 
 

@@ -188,10 +188,38 @@ def test_a_wrapper_matches_every_page_it_was_made_from(pages):
     assert all(re.fullmatch(pattern, f"<html>{stream}</html>") for stream in streams)
 
 
-def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 3)
+def boxed_page(layout, n, n_boxes):
+    """A page whose many constant boxes outweigh its article, and the text of that article."""
+    boxes = "".join(f'<div class="{layout}{k}">Box {k}</div>' for k in range(n_boxes))
+    blocks = [f"Paragraph {k} of story {layout}{n}{' goes on' * 9}" for k in range(3)]
+    body = "".join(f"<p>{block}</p>" for block in blocks)
+    html = f'{boxes}<div class="{layout}">{body}<div class="v">Tell your friends!</div></div>'
+    return html, "\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    ("layouts", "n_boxes"),
+    [({"a": 4}, 400), ({"a": 9, "b": 7, "c": 5, "d": 3}, 140)],
+    ids=["long pages", "several layouts"],
+)
+def test_all_of_a_hosts_templates_are_learned(any_spark, layouts, n_boxes):
+    made = [boxed_page(name, n, n_boxes) for name, count in layouts.items() for n in range(count)]
+    rows = [(n, f"https://boxes.example/{n}", html) for n, (html, _) in enumerate(made)]
+    texts = as_dict(extract_main_text(frame(any_spark, "pages", rows)), "page_id", "text")
+    assert texts == {n: text for n, (_, text) in enumerate(made)}
+
+
+def test_only_terms_of_a_single_page_are_left_out_of_a_wrapper(spark):
+    made = [f'<p>Story {n}</p><div class="own{max(n, 1)}">Box {n}</div>' for n in range(30)]
+    pages = frame(spark, "pages", [(n, "https://a.example", html) for n, html in enumerate(made)])
+    wrapper = wrappers.loads(infer_wrappers(pages.repartition(3)).first().wrapper)
+    assert expression(wrapper) == "<html><p>#text</p>(<div own1>#text</div>)?</html>"
+
+
+def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks():
     html, text = site_page("semantic.example", 1)
-    pruned = wrappers.loads(wrappers.dumps(wrappers.prune(wrapper_of(html))))
+    unwanted = [path for _, path in wrappers.paths(wrapper_of(html))][2:]
+    pruned = wrappers.loads(wrappers.dumps(wrappers.prune(wrapper_of(html), unwanted)))
     assert len(list(pruned.walk())) == 3 and main_text(generalise(pruned, wrapper_of(html))) == text
 
 
