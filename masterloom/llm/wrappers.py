@@ -22,9 +22,6 @@ WITNESSES = 3
 # The longest run of sibling elements that is recognised as repeating.
 MAX_PERIOD = 8
 
-# The longest text that is taken for template if it opens or closes a repeated slot on every page.
-MAX_EDGE_CHARS = 200
-
 VARIES = -1
 
 
@@ -81,7 +78,7 @@ def page_wrapper(page: Element) -> Term:
         text = "\n".join(block.text for block in slot.blocks)
         slot.chars, slot.value, slot.witnesses = len(text), crc32(text.encode()), [witness]
         edges = {slot.blocks[0].text, slot.blocks[-1].text}
-        slot.edges = sorted(crc32(edge.encode()) for edge in edges if len(edge) <= MAX_EDGE_CHARS)
+        slot.edges = sorted(crc32(edge.encode()) for edge in edges)
     return wrapper
 
 

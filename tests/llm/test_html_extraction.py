@@ -109,6 +109,8 @@ MISLEADING = {
         "",
     ),
     "notice among the paragraphs": ("<h1>{title}</h1>{body}<p>All rights reserved.</p>", ""),
+    "long closing notice": ("<h1>{title}</h1>{body}<p>" + "No liability. " * 40 + "</p>", ""),
+    "long opening notice": ("<h1>{title}</h1><p>" + "No liability. " * 40 + "</p>{body}", ""),
     "captioned comments": (
         "<article><h1>{title}</h1>{body}<section><h3>Comments</h3>{comments}</section></article>",
         "<p>{other}</p>",
