@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +17,28 @@ LEVELS_PER_DOUBLING = 128
 # The good examples that a language needs, beside a bad one, for labels to choose its quantile.
 MIN_GOOD_EXAMPLES = 4
 
+# The quantile that all languages' examples choose together is one of this many.
+POOLED_STEPS = 1000
+
 # The documents are scored in this many parts, one after another, so that only one part's n-grams
 # need scratch disk at a time. It affects no result.
 SCORING_PARTS = 4
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, order: int = 3, hold_out_one_in: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    order: int = 3,
+    hold_out_one_in: int = 4,
+    default_quantile: float | None = None,
 ) -> DataFrame:
     """Train on the documents labelled good, then judge all documents.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``quality``
     (1 or 0) for some of them. A model flatters the texts it was trained on, so one in
     ``hold_out_one_in`` trusted texts is left out, with all its copies. Those and the documents
-    labelled bad choose the quantile at which each language is cut.
+    labelled bad choose the quantile at which each language is cut. A language with too few of them
+    is cut at ``default_quantile``, or else where the examples of all languages suggest.
 
     Returns the columns of `apply_quantiles`, one row per input row. Labels with a null are
     ignored, and a document with conflicting labels counts as bad. Without labels, every document
@@ -50,7 +59,7 @@ def classify_quality(
 
     unseen = F.when(F.col("held_out") | ~F.col("good"), F.col("good"))
     examples = attach(scored, verdicts, ["doc_id"]).withColumn("good", unseen)
-    return apply_quantiles(examples.drop("held_out"), good_weight=hold_out_one_in)
+    return apply_quantiles(examples.drop("held_out"), default_quantile, good_weight=hold_out_one_in)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,15 +88,17 @@ def score_documents(
 
 
 def apply_quantiles(
-    scored: DataFrame, default_quantile: float = 1.0, good_weight: int = 1
+    scored: DataFrame, default_quantile: float | None = None, good_weight: int = 1
 ) -> DataFrame:
     """Keep the documents up to a quantile of the perplexities of all documents in their ``lang``.
 
     Where an optional column ``good`` has enough true and false examples of a language, its
     quantile is the one that misjudges the fewest of them, a good one counting ``good_weight``
     times; of several such, the one in the middle. Any other language is cut at
-    ``default_quantile``. Null is a language of its own. Equal perplexities share a fate, and a row
-    without one is rejected.
+    ``default_quantile``. Without one, the examples of all languages choose its quantile together,
+    each by its rank in its own language, but none of its own good examples is rejected. If even
+    these have too few good ones, nothing tells where to cut and all is kept. Null is a language of
+    its own. Equal perplexities share a fate, and a row without one is rejected.
 
     Adds the row's own ``quantile``, its language's ``keep_quantile`` and ``max_perplexity``, and
     ``kept``. Windows see only a language's histogram, whose size is bounded by the grid.
@@ -104,11 +115,12 @@ def apply_quantiles(
             F.count_if(~F.col("good")).alias("n_bad"),
         )
     )
-    judged = attach(rows.rows, _cut(histogram, default_quantile, good_weight), ["lang", "level"])
+    cuts = _cut(checkpoint(histogram).rows, default_quantile, good_weight)
+    judged = attach(rows.rows, cuts, ["lang", "level"])
     return judged.fillna({"kept": False}).drop("good", "level")
 
 
-def _cut(histogram: DataFrame, default_quantile: float, good_weight: int) -> DataFrame:
+def _cut(histogram: DataFrame, default_quantile: float | None, good_weight: int) -> DataFrame:
     language = Window.partitionBy("lang")
     up_to_here = language.orderBy("level")
 
@@ -118,13 +130,19 @@ def _cut(histogram: DataFrame, default_quantile: float, good_weight: int) -> Dat
     def overall(aggregate: str) -> Column:
         return F.expr(aggregate).over(language)
 
+    fallback = default_quantile
+    if fallback is None:
+        below = (so_far("n") - F.col("n")) / overall("sum(n)")
+        pooled = _pooled_quantile(histogram.withColumn("below", below), good_weight)
+        fallback = F.greatest(F.lit(pooled), overall("max(IF(n_good > 0, quantile, NULL))"))
+
     errors = so_far("n_bad") + good_weight * (overall("sum(n_good)") - so_far("n_good"))
     # A cut anywhere from a level up to the next occupied one makes the same errors.
     middle = (overall("min(IF(best, level, NULL))") + overall("max(IF(best, next, NULL))")) / 2
     keep_quantile = F.when(
         (overall("sum(n_good)") >= MIN_GOOD_EXAMPLES) & (overall("sum(n_bad)") > 0),
         overall("max(IF(level <= middle, quantile, NULL))"),
-    ).otherwise(default_quantile)
+    ).otherwise(fallback)
     return (
         histogram.withColumn("quantile", so_far("n") / overall("sum(n)"))
         .withColumn("errors", errors)
@@ -139,6 +157,23 @@ def _cut(histogram: DataFrame, default_quantile: float, good_weight: int) -> Dat
     )
 
 
+def _pooled_quantile(histogram: DataFrame, good_weight: int) -> float:
+    """The quantile that misjudges the fewest examples if every language is cut at it.
+
+    Ranks are pooled rather than perplexities: a language with little trusted text has high
+    perplexities throughout, and would be rejected whole at those of the others.
+    """
+    step = F.floor(F.col("below") * POOLED_STEPS)
+    good, bad = np.zeros((2, POOLED_STEPS), np.int64)
+    for at, n_good, n_bad in histogram.groupBy(step).sum("n_good", "n_bad").collect():
+        good[at], bad[at] = n_good, n_bad
+    if good.sum() < MIN_GOOD_EXAMPLES:
+        return 1.0
+    errors = bad.cumsum() + good_weight * (good.sum() - good.cumsum())
+    best = np.flatnonzero(errors == errors.min())
+    return (int(best[len(best) // 2]) + 1) / POOLED_STEPS
+
+
 def _key() -> Column:
     return F.coalesce("doc_id", F.xxhash64("text")).alias("key")
 

@@ -126,3 +126,19 @@ def test_each_language_is_cut_at_a_quantile_of_its_own(spark):
         ("labelled", 200.0, 5 / 7),
         ("labelled", 2048.0, 5 / 7),
     ]
+
+
+def test_thinly_labelled_languages_are_cut_where_all_examples_suggest(spark):
+    rows = [("labelled", 10.0 * n, n <= 8) for n in range(1, 11)] * 3
+    rows += [(None, 1e4 * n, None) for n in range(1, 11)]
+    rows += [("thin", 1e3 * n, n == 9 or None) for n in range(1, 11)]
+    rows += [("single", 1e6, None)]
+    scored = table(spark, {"lang": "string", "perplexity": "double", "good": "boolean"}, rows)
+    found = set(rows_of(apply_quantiles(scored).where("NOT kept"), "lang", "perplexity"))
+    assert found == {(None, 9e4), (None, 1e5), ("labelled", 90), ("labelled", 100), ("thin", 1e4)}
+
+
+def test_good_examples_alone_give_a_cut(spark):
+    rows = [("en", 10.0 * n, n <= 7 or None) for n in range(1, 11)]
+    scored = table(spark, {"lang": "string", "perplexity": "double", "good": "boolean"}, rows)
+    assert rows_of(apply_quantiles(scored).where("NOT kept"), "perplexity") == [(100.0,)]
