@@ -1,8 +1,10 @@
 """Finding and cutting passages of benchmark items in training text."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 from masterloom.llm.arrays import row_numbers, run_bounds
 from masterloom.llm.suffix_automaton import SuffixAutomaton
 from masterloom.llm.tasks import Batches, map_batches
-from masterloom.llm.window_screen import WindowScreen
+from masterloom.llm.window_screen import WindowScreen, item_windows
 from masterloom.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from masterloom.operators.joins import attach
 from masterloom.operators.ordering import running_total
@@ -24,6 +26,12 @@ from masterloom.workspace import stage
 # The benchmark text in one automaton, which takes about 150 times as much memory in each task.
 BLOCK_BYTES = 1_000_000
 
+# The corpus text that one task streams through a further block's automaton.
+SUSPECT_BYTES = 16 * 1024 * 1024
+
+# The tasks' screens are merged in pieces of this size, each by one task.
+PIECE_BYTES = 1024 * 1024
+
 _HITS = pa.schema(
     {
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -60,7 +68,7 @@ def find_benchmark_overlap(
 
     Tasks hold an automaton of at most ``block_bytes`` of benchmark text and one item more. A
     benchmark of that size takes one pass over the corpus and no shuffle. Any larger one takes two:
-    only the texts that pass a `WindowScreen` are streamed through the other blocks' automata.
+    a text that passes a `WindowScreen` is sent to those other blocks that share a window with it.
     """
     rows = docs.select("doc_id", "text")
     return _find(rows, benchmark, _Limits(max_words, max_item_share), block_bytes)
@@ -178,37 +186,109 @@ def _find(rows: DataFrame, benchmark: DataFrame, limits: _Limits, block_bytes: i
 
     The last pass reads the first block, and takes in the few rows that the other blocks gave.
     """
-    first, *others = _blocks(benchmark, block_bytes)
+    items, n_blocks = _blocks(benchmark, block_bytes)
+    first, others = items.where("block = 0"), items.where("block > 0")
     carried = rows.drop("text").schema.fields
-    if others:
-        earlier = _screened_hits(rows.select("text"), others, limits, block_bytes)
+    if n_blocks > 1:
+        screen = _screen(others, limits, (n_blocks - 1) * block_bytes)
+        earlier = _screened_hits(rows.select("text"), others, limits, screen)
         rows = attach(rows.withColumn("digest", _digest()), earlier, ["digest"]).drop("digest")
     matcher = partial(_Matcher, first.toArrow(), limits)
     schema = StructType([*carried, *from_arrow_schema(_FINDINGS)])
     return map_batches(rows, partial(_findings, matcher, [f.name for f in carried]), schema)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, in at least one stored table of bounded size."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items, each with its ``block`` of bounded size, and the number of blocks."""
     items = stage(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
     if items.size_in_bytes <= block_bytes:
-        return [items.rows]
+        return items.rows.withColumn("block", F.lit(0)), 1
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     numbered = running_total(items.rows, [], ["item_id", "text"], size, "through")
     block = F.floor((F.col("through") - size) / block_bytes).alias("block")
-    stored = stage(numbered.select("item_id", "text", block), partition_by=["block"]).rows
-    numbers = stored.select("block").distinct().collect()
-    return [stored.where(F.col("block") == number) for (number,) in sorted(numbers)]
+    stored = stage(numbered.select("item_id", "text", block)).rows
+    return stored, stored.select("block").distinct().count()
+
+
+def _screen(items: DataFrame, limits: _Limits, size_in_bytes: int) -> WindowScreen:
+    """The screen of these items. Tasks fill and merge it, and only the result is collected."""
+    schema = "start bigint, bits binary, sizes array<bigint>"
+
+    def piece(start: int, bits: np.ndarray, sizes: set[int]) -> pa.RecordBatch:
+        listed = pa.array([sorted(sizes)], pa.list_(pa.int64()))
+        return pa.record_batch({"start": [start], "bits": [bits.tobytes()], "sizes": listed})
+
+    def fill(batches: Batches) -> Iterator[pa.RecordBatch]:
+        own = WindowScreen(size_in_bytes)
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            own.add(words, limits.window_sizes(words))
+        for start in range(0, len(own.bits), PIECE_BYTES):
+            yield piece(start, own.bits[start : start + PIECE_BYTES], own.sizes)
+
+    def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for start, same in groupby(rows, itemgetter("start")):
+            parts = ((np.frombuffer(row["bits"], np.uint8), set(row["sizes"])) for row in same)
+            yield piece(start, *reduce(lambda a, b: (a[0] | b[0], a[1] | b[1]), parts))
+
+    pieces = map_batches(items.select("text"), fill, schema)
+    ordered = pieces.repartition("start").sortWithinPartitions("start")
+    screen = WindowScreen(size_in_bytes)
+    for start, bits, sizes in map_batches(ordered, merge, schema).collect():
+        screen.bits[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
+        screen.sizes.update(sizes)
+    return screen
+
+
+def _route(
+    suspects: DataFrame, items: DataFrame, limits: _Limits, screen: WindowScreen
+) -> DataFrame:
+    """Each suspect once for every ``block`` that shares a window's hash with it."""
+
+    def of_items(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            for rows, hashes in item_windows(words, limits.window_sizes(words)):
+                blocks = batch["block"].take(rows)
+                yield pa.record_batch({"hash": hashes.view(np.int64), "block": blocks})
+
+    def of_suspects(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for rows, hashes in screen.candidates(_words(batch["text"])):
+                digests = batch["digest"].take(rows)
+                yield pa.record_batch({"hash": hashes.view(np.int64), "digest": digests})
+
+    blocks, each = F.collect_set("block").alias("blocks"), F.explode("blocks").alias("block")
+    index = map_batches(items, of_items, "hash bigint, block bigint").groupBy("hash").agg(blocks)
+    candidates = map_batches(suspects, of_suspects, "hash bigint, digest string")
+    shared = attach(candidates, index, ["hash"], "inner").select("digest", each)
+    routed = attach(suspects, shared.groupBy("digest").agg(blocks), ["digest"], "inner")
+    return stage(routed).rows.select("digest", "text", each)
+
+
+def _match_blocks(routed: DataFrame, items: DataFrame, limits: _Limits) -> DataFrame:
+    """The hits of each text in each block. A block with many texts is copied to several tasks."""
+    schema = _HITS.append(pa.field("digest", pa.string()))
+
+    def match(block: pa.Table, texts: pa.Table) -> pa.Table:
+        found = _hits(partial(_Matcher, block, limits), texts.to_batches())
+        return pa.Table.from_batches([batch.cast(schema) for batch in found], schema)
+
+    salts = F.ceil(F.sum(F.octet_length("text")) / SUSPECT_BYTES).alias("salts")
+    copies = stage(routed.groupBy("block").agg(salts))
+    one_salt = F.pmod(F.xxhash64("digest"), F.col("salts"))
+    every_salt = F.expr("explode(sequence(0L, salts - 1))")
+    texts = attach(routed, copies, ["block"], "inner").withColumn("salt", one_salt)
+    blocks = attach(items, copies, ["block"], "inner").withColumn("salt", every_salt)
+    groups = [side.drop("salts").groupBy("block", "salt") for side in (blocks, texts)]
+    return groups[0].cogroup(groups[1]).applyInArrow(match, from_arrow_schema(schema))
 
 
 def _screened_hits(
-    texts: DataFrame, blocks: Sequence[DataFrame], limits: _Limits, block_bytes: int
+    texts: DataFrame, items: DataFrame, limits: _Limits, screen: WindowScreen
 ) -> DataFrame:
-    """What these blocks find, as ``earlier``, per ``digest`` of a text. Reads ``texts`` once."""
-    screen = WindowScreen(len(blocks) * block_bytes)
-    for block in blocks:
-        items = _words(block.toArrow()["text"].combine_chunks())
-        screen.add(items, limits.window_sizes(items))
+    """What these items find, as ``earlier``, per ``digest`` of a text. Reads ``texts`` once."""
 
     def sift(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -216,15 +296,13 @@ def _screened_hits(
 
     sifted = map_batches(texts, sift, "text string").distinct()
     suspects = stage(sifted.withColumn("digest", _digest())).rows
-    matchers = (partial(_Matcher, block.toArrow(), limits) for block in blocks)
-    schema = from_arrow_schema(_HITS).add("digest", "string")
-    hits = [stage(map_batches(suspects, partial(_hits, each), schema)).rows for each in matchers]
+    hits = _match_blocks(_route(suspects, items, limits, screen), items, limits)
     earlier = F.struct(
         F.flatten(F.collect_set("spans")).alias("spans"),
         F.flatten(F.collect_set("items")).alias("items"),
         F.max("longest_match").alias("longest_match"),
     )
-    return reduce(DataFrame.union, hits).groupBy("digest").agg(earlier.alias("earlier"))
+    return hits.groupBy("digest").agg(earlier.alias("earlier"))
 
 
 def _digest() -> Column:

@@ -13,6 +13,8 @@ MAX_BYTES = 64 * 1024 * 1024
 # The bits that each window sets.
 PROBES = 8
 
+Windows = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 class WindowScreen:
     """It never misses a text that has a window, and at four bytes a window seldom errs at all."""
@@ -24,8 +26,7 @@ class WindowScreen:
     def add(self, words: Words, sizes: np.ndarray) -> None:
         """Add every run of words in each text that is as long as the text's entry in ``sizes``."""
         self.sizes.update(sizes.tolist())
-        for size, rows, hashes in self._windows(words):
-            hashes = hashes[sizes[rows] == size]
+        for _, hashes in item_windows(words, sizes):
             for _ in range(PROBES):
                 hashes = scramble(hashes)
                 np.bitwise_or.at(self.bits, *self._places(hashes))
@@ -33,26 +34,40 @@ class WindowScreen:
     def lets_through(self, words: Words) -> np.ndarray:
         """Whether each text may contain a window."""
         passed = np.zeros(len(words.bounds) - 1, bool)
-        for _, rows, hashes in self._windows(words):
-            for _ in range(PROBES):
-                hashes = scramble(hashes)
-                positions, masks = self._places(hashes)
-                is_set = self.bits[positions] & masks > 0
-                rows, hashes = rows[is_set], hashes[is_set]
+        for rows, _ in self.candidates(words):
             passed[rows] = True
         return passed
 
-    def _windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size in use, the row and the hash of every run of so many words."""
-        encoded = words.tokens.dictionary_encode()
-        singles = hash_words(encoded.dictionary)[encoded.indices.to_numpy()]
-        rows = row_numbers(words.bounds)
-        hashes = np.zeros(len(singles) + 1, np.uint64)
-        for size in range(1, min(max(self.sizes, default=0), len(singles)) + 1):
-            hashes = scramble(hashes[:-1]) ^ singles[size - 1 :]
-            if size in self.sizes:
-                starts = np.flatnonzero(rows[: len(hashes)] == rows[size - 1 :])
-                yield size, rows[starts], hashes[starts]
+    def candidates(self, words: Words) -> Windows:
+        """The rows and hashes of the runs of words that may be windows."""
+        for _, rows, hashes in _runs(words, self.sizes):
+            probes = hashes
+            for _ in range(PROBES):
+                probes = scramble(probes)
+                positions, masks = self._places(probes)
+                is_set = self.bits[positions] & masks > 0
+                rows, hashes, probes = rows[is_set], hashes[is_set], probes[is_set]
+            yield rows, hashes
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (hashes >> 32) * len(self.bits) >> 32, 1 << (hashes & 7).astype(np.uint8)
+
+
+def item_windows(words: Words, sizes: np.ndarray) -> Windows:
+    """The rows and hashes of the runs that are as long as their text's entry in ``sizes``."""
+    for size, rows, hashes in _runs(words, set(sizes.tolist())):
+        own = sizes[rows] == size
+        yield rows[own], hashes[own]
+
+
+def _runs(words: Words, sizes: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size, the row and the hash of every run of so many words."""
+    encoded = words.tokens.dictionary_encode()
+    singles = hash_words(encoded.dictionary)[encoded.indices.to_numpy()]
+    rows = row_numbers(words.bounds)
+    hashes = np.zeros(len(singles) + 1, np.uint64)
+    for size in range(1, min(max(sizes, default=0), len(singles)) + 1):
+        hashes = scramble(hashes[:-1]) ^ singles[size - 1 :]
+        if size in sizes:
+            starts = np.flatnonzero(rows[: len(hashes)] == rows[size - 1 :])
+            yield size, rows[starts], hashes[starts]

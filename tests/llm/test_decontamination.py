@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from masterloom.llm import queries
+from masterloom.llm import decontamination, queries
 from masterloom.llm.decontamination import decontaminate, find_benchmark_overlap
 from masterloom.llm.suffix_automaton import SuffixAutomaton
 from masterloom.llm.tables import read
@@ -78,6 +78,30 @@ def test_a_benchmark_in_many_blocks_takes_two_passes_over_the_corpus(spark):
     assert 2 * len(texts) <= sum(scanned for scanned, *_ in stages) < 2.1 * len(texts)
 
 
+def test_further_blocks_are_matched_in_tasks_without_being_collected(any_spark, monkeypatch):
+    items = [(str(n), " ".join(f"item{n}word{k}" for k in range(12))) for n in range(8)]
+    texts = [f"{items[n % 8][1]} and {n} {items[7][1]}" for n in range(20)]
+    docs, benchmark = documents(any_spark, *texts), frame(any_spark, "benchmark", items)
+    fetched, to_arrow = [], type(docs).toArrow
+
+    def fetch(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", fetch)
+    monkeypatch.setattr(decontamination, "SUSPECT_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "PIECE_BYTES", 256)
+    found = rows_of(find_benchmark_overlap(docs, benchmark, block_bytes=100), "doc_id", "items")
+    assert dict(found) == {n: sorted({str(n % 8), "7"}) for n in range(20)}
+    assert sum(map(len, fetched)) == 1
+
+
+def test_a_benchmark_in_many_blocks_may_find_nothing(spark):
+    benchmark = frame(spark, "benchmark", [(str(n), f"item{n} " * 30) for n in range(3)])
+    found = find_benchmark_overlap(documents(spark, "clean"), benchmark, block_bytes=100)
+    assert rows_of(found, "n_hit") == [(0,)]
+
+
 @pytest.mark.parametrize(("share", "left"), [(1.0, FRAGMENT), (0.3, "\n")])
 def test_passages_are_cut_and_all_else_stays_as_it_is(spark, share, left):
     filler = " and so on" * 9
