@@ -9,19 +9,19 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterloom import queries, schemas
 from masterloom.config import AuditRules, MasterRules
 from masterloom.operators.articles import sellable
+from masterloom.plans import rollback as revisions
 from masterloom.plans.backfill import Backfill, stored_summary
-from masterloom.plans.deliveries import archive_deliveries, label_deliveries
 from masterloom.plans.monthly_run import MonthlyRun
 from masterloom.plans.published_audit import audit_versions, by_calendar_month
-from masterloom.plans.rollback import roll_back
 from masterloom.plans.uploads import master_from_sheets
 from masterloom.session import build_session, local_session
+from masterloom.sinks.ledger import last_entries, read_ledger
 from masterloom.sinks.reports import write_report
 from masterloom.sinks.versions import VersionStore
 from masterloom.sources import files
@@ -101,9 +101,7 @@ def sheets(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive all deliveries, then publish and log the versions that are still missing."""
     tables = Tables(spark, args.data)
-    labels = label_deliveries(tables.deliveries, tables.history)
-    archive_deliveries(labels, tables.history, args.output)
-    job = Backfill.of(tables, args.output, _master_rules(args))
+    job = Backfill.of(tables, args.output, _master_rules(args), archives=True)
     job.run(tables.history, args.installments)
     summary = stored_summary(job.store).orderBy("period", "currency")
     summary.show(len(job.store.published()), truncate=False)
@@ -126,8 +124,30 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put the published versions back as they stood at a moment, rebuilding from the archive."""
     job = Backfill.of(Tables(spark, args.data), args.output, _master_rules(args))
-    for version in roll_back(job, args.to).orderBy("period", "currency").collect():
-        print(json.dumps(version.asDict()))
+    _print_versions(revisions.roll_back(job, args.to, args.request))
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take chosen runs out of publication until they are reinstated."""
+    store = VersionStore(spark, args.output)
+    _print_versions(revisions.withdraw(store, _chosen(args), _builder(spark, args), args.request))
+
+
+def reinstate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring withdrawn runs back, and publish each unless a more recent one holds its version."""
+    store = VersionStore(spark, args.output)
+    _print_versions(revisions.reinstate(store, _chosen(args), _builder(spark, args), args.request))
+
+
+def undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take back one monthly run. Its version returns to the run before it, or is removed."""
+    store = VersionStore(spark, args.output)
+    _print_versions(revisions.undo_run(store, args.run_date, args.currency, _builder(spark, args)))
+
+
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show each version's last log entry, which says what is published."""
+    _print_versions(last_entries(read_ledger(spark, args.output)))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="masterloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (run, sheets, backfill, audit, rollback, watch, query):
+    deciding = [withdraw, reinstate]
+    for command in (run, sheets, backfill, audit, rollback, *deciding, undo, status, watch, query):
         about = command.__doc__
         parsers[command] = commands.add_parser(command.__name__, help=about, description=about)
         parsers[command].set_defaults(command=command)
@@ -180,6 +201,15 @@ def _parser() -> argparse.ArgumentParser:
     option([audit], "--shop-prices", "Parquet readings", required=True)
     option([audit], "--any-month", "also use readings of other months", action="store_true")
     option([rollback], "--to", "the moment to restore", required=True, type=datetime.fromisoformat)
+    option([rollback, *deciding], "--request", "a name under which this is decided only once")
+    option([*deciding, undo], "--data", "folder of item master and crosswalk, to rebuild versions")
+    for command in deciding:
+        choice = parsers[command].add_mutually_exclusive_group(required=True)
+        choice.add_argument("--delivery", help="these deliveries", type=int, nargs="+", metavar="ID")
+        choice.add_argument("--run-date", help="the monthly runs of this day", **day)
+        choice.add_argument("--since", help="all runs from this moment", type=datetime.fromisoformat)
+    option([undo], "--run-date", "the day of the run", required=True, **day)
+    option([undo], "--currency", "the run's currency, if that day had several")
     option([watch], "--inbox", "folder in which new Parquet files appear", required=True)
     option([watch], "--every", "keep running at this interval, like '1 minute'")
     option(list(parsers), "--rules", 'JSON file: {"master": {}, "audit": {}}')
@@ -187,6 +217,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _chosen(args: argparse.Namespace) -> Column:
+    if args.delivery:
+        return F.col("delivery_id").isin(args.delivery)
+    if args.run_date:
+        return revisions.is_monthly_run(args.run_date)
+    return F.col("run_at") >= revisions.moment(args.since)
+
+
+def _builder(spark: SparkSession, args: argparse.Namespace) -> Backfill | None:
+    if not args.data:
+        return None
+    return Backfill.of(Tables(spark, args.data), args.output, _master_rules(args))
+
+
+def _print_versions(versions: DataFrame) -> None:
+    for version in versions.orderBy("period", "currency").collect():
+        print(json.dumps(version.asDict(), default=str))
+
+
 def _master_rules(args: argparse.Namespace) -> MasterRules:
     return MasterRules(**_rules_section(args, "master"))
 

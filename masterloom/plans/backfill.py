@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.config import MasterRules
-from masterloom.plans.deliveries import label_deliveries
+from masterloom.plans.deliveries import archive_deliveries, label_deliveries
 from masterloom.plans.master import derive_columns, enrich_articles
-from masterloom.sinks.ledger import append_run_ledger, read_ledger
+from masterloom.sinks.archive import archived_deliveries, read_archive
+from masterloom.sinks.ledger import append_run_ledger, log_changes, read_ledger, unlogged_changes
 from masterloom.sinks.versions import VERSION_KEYS, Version, VersionStore, version_location
 from masterloom.sources.crosswalk import Crosswalk, load_crosswalk
 from masterloom.sources.tables import Tables
@@ -37,6 +38,8 @@ class Backfill:
 
     What remains to be done is read from the store alone, so running again, from any point and
     with deliveries in any order, ends in the same state and rebuilds nothing that is finished.
+    Withdrawn deliveries are passed over. A backfill that ``archives`` first files the raw rows of
+    the deliveries that aren't on file, so that a rollback can rebuild any of them.
     """
 
     deliveries: DataFrame
@@ -44,12 +47,15 @@ class Backfill:
     crosswalk: Crosswalk
     store: VersionStore
     rules: MasterRules = MasterRules()
+    archives: bool = False
 
     @classmethod
-    def of(cls, tables: Tables, root: str, rules: MasterRules = MasterRules()) -> "Backfill":
+    def of(
+        cls, tables: Tables, root: str, rules: MasterRules = MasterRules(), archives: bool = False
+    ) -> "Backfill":
         """A backfill into ``root`` with the register, items and crosswalk of a table folder."""
-        store = VersionStore(tables.spark, root)
-        return cls(tables.deliveries, tables.items, load_crosswalk(tables.crosswalk), store, rules)
+        store, crosswalk = VersionStore(tables.spark, root), load_crosswalk(tables.crosswalk)
+        return cls(tables.deliveries, tables.items, crosswalk, store, rules, archives)
 
     def run(self, history: DataFrame, installments: int = 1) -> None:
         """Publish and log everything that ``history`` calls for."""
@@ -58,7 +64,10 @@ class Backfill:
 
     def steps(self, history: DataFrame, installments: int = 1) -> Iterator[Step]:
         """Do the work step by step. More installments lose less of it when a job is stopped."""
-        labels = checkpoint(label_deliveries(self.deliveries, history).where("row_count > 0")).rows
+        register = self.deliveries.join(self.store.withdrawn(), "delivery_id", "anti")
+        labels = checkpoint(label_deliveries(register, history).where("row_count > 0")).rows
+        if self.archives:
+            self._archive_new(labels, history)
         pending = self.store.pending(current_versions(labels))
         size = math.ceil(len(pending) / installments)
         while True:
@@ -69,6 +78,9 @@ class Backfill:
             # This also logs what an earlier run published just before it was stopped.
             is_pending = version_location().isin([version.location for version in pending])
             append_run_ledger(labels.where(~is_pending), self.store.root)
+            if self.store.decisions.appends():
+                # A reinstatement that was stopped leaves its deliveries for a backfill to publish.
+                log_changes(self.store, unlogged_changes(self.store, [v.location for v in versions]))
             yield Step(LOGGED, versions)
             if not pending:
                 return
@@ -76,12 +88,24 @@ class Backfill:
     def publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
         """Build these versions from their deliveries' rows, whatever stands in their place."""
         rows = history.where(F.col("delivery_id").isin([v.delivery_id for v in versions]))
-        by = ["delivery_id"]
+        self.store.publish_all(self._masters(rows, ["delivery_id"]), versions)
+
+    def rebuild(self, versions: Sequence[Version]) -> None:
+        """Build these versions from their archived catalogs, reading no other part of the archive."""
+        rows = read_archive(self.store.spark, self.store.root, versions)
+        self.store.replace(self._masters(rows, list(VERSION_KEYS)), versions)
+
+    def _masters(self, rows: DataFrame, by: list[str]) -> DataFrame:
         articles = enrich_articles(rows, self.item_master, self.crosswalk, self.rules, by)
         # Regroup by delivery, splitting large ones, or every task would write a sliver of every
         # version. The rows are a third as wide before the remaining columns are derived.
-        masters = derive_columns(articles.hint("rebalance", *by), self.rules)
-        self.store.publish_all(masters, versions)
+        return derive_columns(articles.hint("rebalance", *by), self.rules)
+
+    def _archive_new(self, labels: DataFrame, history: DataFrame) -> None:
+        on_file = archived_deliveries(self.store.spark, self.store.root)
+        new = ~F.col("delivery_id").isin(on_file)
+        if not labels.where(new).isEmpty():
+            archive_deliveries(labels.where(new), history.where(new), self.store.root)
 
 
 def current_versions(labels: DataFrame) -> list[Version]:

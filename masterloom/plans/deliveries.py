@@ -52,7 +52,8 @@ def archive_deliveries(
     at full size. Save that shuffle if ``history`` is already stored delivery by delivery.
     """
     rows = history.hint("rebalance", "delivery_id") if regroup else history
-    snapshot_raw(attach(rows, labels.select(*FILING), ["delivery_id"], "inner"), root)
+    filing = labels.withColumn("run_date", F.col("run_at").cast("date")).select(*FILING)
+    snapshot_raw(attach(rows, filing, ["delivery_id"], "inner"), root)
 
 
 def currency_labels(history: DataFrame) -> DataFrame:

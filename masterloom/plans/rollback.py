@@ -1,63 +1,213 @@
-"""Undoing bad deliveries: the published versions as they stood at a chosen moment."""
+"""Taking runs out of publication for good, and bringing chosen ones back.
 
-from datetime import datetime
+A run is a delivery or a monthly run. One rule holds after every job: a version is the master of its
+most recent logged run that is not withdrawn, and without such a run it is not published.
 
-from pyspark.sql import DataFrame
+A decision is stored first, then the versions follow it, and the log is written last. Each step
+reads what remains to be done from the store, so running a job again completes it after a stop, and
+otherwise changes nothing. The archive, and versions without a chosen run, are never touched.
+"""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterloom.plans.backfill import Backfill, current_versions
-from masterloom.plans.deliveries import label_deliveries
-from masterloom.sinks.archive import read_archive
-from masterloom.sinks.ledger import append_run_ledger
-from masterloom.sinks.versions import VERSION_KEYS
-from masterloom.workspace import checkpoint
+from masterloom import storage
+from masterloom.operators.joins import join_null_safe
+from masterloom.plans.backfill import Backfill
+from masterloom.schemas import InputError
+from masterloom.sinks import ledger
+from masterloom.sinks.archive import is_archived
+from masterloom.sinks.folders import retire
+from masterloom.sinks.sheet import export_sheet
+from masterloom.sinks.versions import RUN, VERSION_KEYS, Version, VersionStore, recency
 
 KEPT, RESTORED, REMOVED = "kept", "restored", "removed"
 
 
-def roll_back(job: Backfill, restore_point: datetime) -> DataFrame:
-    """Withdraw the archived deliveries run after a moment; return a row per version they had made.
+def withdraw(
+    store: VersionStore, chosen: Column, builder: Backfill | None = None, request: str | None = None
+) -> DataFrame:
+    """Withdraw the logged runs that meet a condition; return their versions' last log entries.
+
+    The condition may use ``period``, ``currency``, ``run_at`` and ``delivery_id``. No backfill or
+    stream publishes a withdrawn delivery again, while deliveries that arrive later are unaffected.
 
-    A version that an earlier delivery had held is rebuilt from the archive, and one that none had
-    is removed. Both are logged. The archive and all other versions stay untouched. What remains to
-    be done is read from the store, so running again completes a stopped rollback, or does nothing.
+    A delivery that comes to stand is rebuilt from the archive by ``builder``. A monthly run, and
+    without a builder any run, comes back as the very files that it had published, if these are still
+    kept. If a run can be had in neither way, nothing is decided and `InputError` is raised.
+
+    Give a ``request`` name if a scheduler may repeat the call much later: a request that is on
+    record is completed, but not applied to runs that have arrived or been reinstated since.
     """
-    store = job.store
-    history = read_archive(store.spark, store.root).drop(*VERSION_KEYS)
-    moment = F.lit(restore_point.isoformat()).cast("timestamp_ntz")
-    before, after = (
-        checkpoint(label_deliveries(register, history).where("is_current")).rows
-        for register in (job.deliveries, job.deliveries.where(F.col("run_at") <= moment))
+    return _decide(store, chosen, True, builder, request)
+
+
+def reinstate(
+    store: VersionStore, chosen: Column, builder: Backfill | None = None, request: str | None = None
+) -> DataFrame:
+    """The inverse of `withdraw`. A reinstated run is published unless a more recent one stands."""
+    return _decide(store, chosen, False, builder, request)
+
+
+def undo_run(
+    store: VersionStore, run_date: date, currency: str | None = None, builder: Backfill | None = None
+) -> DataFrame:
+    """Withdraw one monthly run. Its ``currency`` is needed only if that day had several."""
+    chosen = is_monthly_run(run_date)
+    if currency:
+        chosen &= F.col("currency") == currency
+    _log_interrupted_runs(store)
+    found = known_runs(store).where(chosen).count()
+    if found != 1:
+        advice = "name the currency" if found else "there is nothing to undo"
+        raise InputError(f"{found} monthly runs of {run_date} are logged; {advice}")
+    return withdraw(store, chosen, builder)
+
+
+def roll_back(job: Backfill, restore_point: datetime, request: str | None = None) -> DataFrame:
+    """Withdraw all that was run after a moment, and return a row for every logged version.
+
+    ``old_delivery_id`` is its most recent delivery, withdrawn or not, and ``delivery_id`` the one
+    that stands now. ``action`` says whether it is ``kept``, ``restored`` or ``removed``.
+    """
+    store, keys = job.store, list(VERSION_KEYS)
+    withdraw(store, F.col("run_at") > moment(restore_point), job, request)
+
+    latest = known_runs(store).groupBy(*keys).agg(F.max(recency()).alias("old"))
+    standing = store.runs(store.published()).select(*keys, recency().alias("new"))
+    action = (
+        F.when(F.col("new").isNull(), REMOVED)
+        .when(F.col("new") == F.col("old"), KEPT)
+        .otherwise(RESTORED)
     )
-    former, wanted = current_versions(before), current_versions(after)
+    outcomes = latest.join(standing, keys, "left").select(
+        *keys,
+        F.col("old.delivery_id").alias("old_delivery_id"),
+        "new.delivery_id",
+        action.alias("action"),
+    )
+    return with_stored_sizes(outcomes, store)
+
+
+def known_runs(store: VersionStore) -> DataFrame:
+    """Every logged run, with its version's names and whether it is ``withdrawn``."""
+    logged = ledger.read_ledger(store.spark, store.root).select(*RUN, "artifact", "location")
+    tombstones = store.withdrawn().withColumn("withdrawn", F.lit(True))
+    return join_null_safe(logged.distinct(), tombstones, list(RUN)).fillna({"withdrawn": False})
+
 
-    staying = {v.location: v.recency for v in store.published() if v.run_at <= restore_point}
-    lacking = [v for v in wanted if v.location not in staying or staying[v.location] < v.recency]
-    if lacking:
-        job.publish(history, lacking)
-    for location in {v.location for v in former} - {v.location for v in wanted} - staying.keys():
-        store.withdraw(location)
+def state_of_run(store: VersionStore, run_date: date) -> DataFrame:
+    """The version of a day's monthly run, whichever run holds it now: its last action and sizes."""
+    entries = ledger.read_ledger(store.spark, store.root)
+    own = entries.where(is_monthly_run(run_date)).select("location").distinct()
+    locations = [location for (location,) in own.collect()]
+    versions = [version for version in store.published() if version.location in locations]
+    dated = store.runs(versions).selectExpr(*VERSION_KEYS, "date(run_at) AS published_run_date")
+    last = ledger.last_entries(entries.where(F.col("location").isin(locations)))
+    state = last.select(*VERSION_KEYS, "action").join(dated, list(VERSION_KEYS), "left")
+    return with_stored_sizes(state, store, versions)
 
-    keys = list(VERSION_KEYS)
-    restored = after.join(before, "delivery_id", "anti").withColumn("action", F.lit(RESTORED))
-    removed = before.join(after, keys, "anti").withColumn("action", F.lit(REMOVED))
-    append_run_ledger(restored.unionByName(removed), store.root, F.upper("action"))
 
+def with_stored_sizes(
+    rows: DataFrame, store: VersionStore, versions: Sequence[Version] | None = None
+) -> DataFrame:
+    """Add what each row's version holds as stored, or zeros if it is not published."""
     sizes = {
         "articles": F.count("*"),
         "priced_articles": F.count("price"),
         "catalog_groups": F.count_distinct("catalog_group_id"),
     }
-    stored = store.read(wanted).groupBy(*keys).agg(*(c.alias(name) for name, c in sizes.items()))
-    action = (
-        F.when(F.col("delivery_id").isNull(), REMOVED)
-        .when(F.col("delivery_id") == F.col("old_delivery_id"), KEPT)
-        .otherwise(RESTORED)
-    )
-    return (
-        before.selectExpr(*keys, "delivery_id AS old_delivery_id")
-        .join(store.register(wanted), keys, "left")
-        .withColumn("action", action)
-        .join(stored, keys, "left")
-        .fillna(0, list(sizes))
+    stored = store.read(versions).groupBy(*VERSION_KEYS)
+    measured = stored.agg(*(size.alias(name) for name, size in sizes.items()))
+    return rows.join(measured, list(VERSION_KEYS), "left").fillna(0, list(sizes))
+
+
+def moment(value: datetime) -> Column:
+    """A time without a zone, to compare ``run_at`` with."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def is_monthly_run(run_date: date) -> Column:
+    """The condition that chooses the monthly runs of a day."""
+    return F.col("delivery_id").isNull() & (F.col("run_at").cast("date") == run_date)
+
+
+def _decide(
+    store: VersionStore,
+    chosen: Column,
+    withdrawn: bool,
+    builder: Backfill | None,
+    request: str | None,
+) -> DataFrame:
+    _log_interrupted_runs(store)
+    is_new = not store.has_decided(request)
+    runs = known_runs(store)
+    is_out = F.when(chosen & F.lit(is_new), withdrawn).otherwise(F.col("withdrawn"))
+    touched = (
+        runs.groupBy(*VERSION_KEYS, "artifact", "location")
+        .agg(F.max(F.when(~is_out, recency())).alias("run"), F.bool_or(chosen).alias("is_chosen"))
+        .where("is_chosen")
+        .collect()
     )
+    artifacts = {row.location: row.artifact for row in touched}
+    wanted = {
+        row.location: Version(row.period, row.currency, row.run.run_at, row.run.delivery_id)
+        for row in touched
+        if row.run
+    }
+    standing = store.standing()
+    outdated = [place for place in artifacts if standing.get(place) != wanted.get(place)]
+    coming = [wanted[place] for place in outdated if place in wanted]
+    rebuilt = [run for run in coming if _is_to_be_rebuilt(store, run, builder)]
+
+    if is_new:
+        store.decide(runs.where(chosen), withdrawn, request)
+    for place in outdated:
+        # No verdict on the outgoing run may ever be read as one on its successor.
+        for area in ("reports", "feeds"):
+            retire(store.spark, store.root, f"{area}/{artifacts[place]}")
+        if place not in wanted:
+            store.withdraw(place)
+        elif wanted[place] not in rebuilt:
+            store.restore(wanted[place])
+    if rebuilt:
+        builder.rebuild(rebuilt)
+
+    changes = ledger.unlogged_changes(store, artifacts)
+    for run, action in changes.items():
+        _renew_export(store, artifacts[run.location], None if action == ledger.REMOVED else run)
+    ledger.log_changes(store, changes)
+    entries = ledger.read_ledger(store.spark, store.root)
+    return ledger.last_entries(entries.where(F.col("location").isin(list(artifacts))))
+
+
+def _log_interrupted_runs(store: VersionStore) -> None:
+    """A job that was stopped right after publishing has left a run that the log doesn't know."""
+    logged = ledger.read_ledger(store.spark, store.root)
+    unknown = join_null_safe(store.runs(store.published()), logged, list(RUN), "anti")
+    if not unknown.isEmpty():
+        ledger.append_run_ledger(unknown, store.root)
+
+
+def _is_to_be_rebuilt(store: VersionStore, run: Version, builder: Backfill | None) -> bool:
+    can_be_rebuilt = builder is not None and is_archived(store.spark, store.root, run)
+    if store.kept_copy(run):
+        return can_be_rebuilt and run.delivery_id is not None
+    if not can_be_rebuilt:
+        lacking = "its catalog in the archive" if builder else "an item master and a crosswalk"
+        raise InputError(
+            f"the master of {run.period} in {run.currency} as of {run.run_at} is no longer kept,"
+            f" and rebuilding it needs {lacking}"
+        )
+    return True
+
+
+def _renew_export(store: VersionStore, artifact: str, run: Version | None) -> None:
+    """Customers who fetch the version as CSV get that of the run that stands, or none."""
+    if run is None:
+        retire(store.spark, store.root, f"exports/{artifact}")
+    elif storage.exists(store.spark, f"{store.root}/exports/{artifact}"):
+        export_sheet(store.read([run]), store.root, artifact)

@@ -1,5 +1,6 @@
 """Checking, archiving, publishing and logging delivered catalogs."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ def archive_raw_deliveries(
     """File every delivery, uncleaned, by month and currency, and read the archive back."""
     tables, root = Tables(spark, data_dir), output_root(spark, root)
     deliveries.archive_deliveries(delivery_labels(tables), tables.history, root)
-    return archive.read_archive(spark, root)
+    return archive.read_archive(spark, root).drop("run_date")
 
 
 def publish_master_versions(
@@ -78,7 +79,8 @@ def append_run_ledger(spark: SparkSession, data_dir: str, root: str | None = Non
     runs = checkpoint(delivery_labels(Tables(spark, data_dir)).where("row_count > 0")).rows
     ledger.append_run_ledger(runs.where(F.col("period") < runs.agg(F.max("period")).scalar()), root)
     ledger.append_run_ledger(runs, root)
-    return ledger.read_ledger(spark, root)
+    entries = ledger.read_ledger(spark, root).where(F.col("action") == ledger.CREATED)
+    return entries.select("delivery_id", "run_date", "action", "artifact", "location")
 
 
 def audit_published_versions(
@@ -104,13 +106,33 @@ def roll_back_master_versions(
     rules: MasterRules = MasterRules(),
 ) -> DataFrame:
     """Take in the deliveries not yet logged, then put the versions back to a chosen moment."""
-    tables, root = Tables(spark, data_dir), output_root(spark, root)
-    job = backfill.Backfill.of(tables, root, rules)
-    labels = checkpoint(delivery_labels(tables).where("row_count > 0")).rows
-    if not labels.join(ledger.read_ledger(spark, root), "delivery_id", "anti").isEmpty():
-        job.run(tables.history)
-    filed = archive.read_archive(spark, root).select("delivery_id").distinct()
-    unfiled = checkpoint(labels.join(filed, "delivery_id", "anti"))
-    if unfiled.count:
-        deliveries.archive_deliveries(unfiled.rows, tables.history, root)
+    tables = Tables(spark, data_dir)
+    job = backfill.Backfill.of(tables, output_root(spark, root), rules, archives=True)
+    job.run(tables.history)
     return rollback.roll_back(job, restore_point)
+
+
+def reinstate_withdrawn_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    noticed_at: datetime = datetime(2025, 6, 1),
+    restore_point: datetime = datetime(2025, 3, 10),
+    sound_from: datetime = datetime(2025, 5, 1),
+    rules: MasterRules = MasterRules(),
+) -> DataFrame:
+    """Roll early deliveries back, publish the later ones, reinstate some, and read the whole log."""
+    tables, run_at = Tables(spark, data_dir), F.col("run_at")
+    job = backfill.Backfill.of(tables, output_root(spark, root), rules, archives=True)
+    early = run_at < rollback.moment(noticed_at)
+    suspect = early & (run_at > rollback.moment(restore_point))
+
+    replace(job, deliveries=tables.deliveries.where(early)).run(tables.history)
+    rollback.withdraw(job.store, suspect, job, request=f"from {noticed_at} back to {restore_point}")
+    job.run(tables.history)
+    rollback.reinstate(job.store, suspect & (run_at >= rollback.moment(sound_from)), job)
+
+    entry, entries = [*VERSION_KEYS, "entry_no"], ledger.read_ledger(spark, job.store.root)
+    last = rollback.with_stored_sizes(ledger.last_entries(entries).select(*entry), job.store)
+    delivery = F.when(F.col("action") != ledger.REMOVED, F.col("delivery_id")).alias("delivery_id")
+    return entries.join(last, entry, "left").select(*entry, "action", delivery, "articles")

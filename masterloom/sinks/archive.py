@@ -1,29 +1,62 @@
 """Raw catalogs as they were delivered, filed under ``<root>/archive``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom import storage
 from masterloom.schemas import CATALOG, Schema, ddl, empty_table
 from masterloom.sinks.folders import new_draft, put_in_place
-
-FILING: Schema = {"period": "string", "currency": "string", "delivery_id": "bigint"}
+from masterloom.sinks.versions import Version
+
+# A monthly run has no ``delivery_id``; its ``run_date`` tells it from the month's other runs.
+FILING: Schema = {
+    "period": "string",
+    "currency": "string",
+    "run_date": "date",
+    "delivery_id": "bigint",
+}
 ARCHIVE: Schema = {**FILING, **CATALOG}
 
+# How Spark spells null in the name of a folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_EVERY_RUN = "/".join(f"{key}=*" for key in FILING)
+
 
 def snapshot_raw(labelled: DataFrame, root: str) -> None:
-    """File catalog rows by ``period``, ``currency`` and ``delivery_id``, without a shuffle.
+    """File catalog rows by the columns of `FILING`, without a shuffle.
 
-    A delivery that is filed again replaces its own copy only. The source stays where it is.
+    A run that is filed again replaces its own copy only. The source stays where it is.
     """
     spark, draft = labelled.sparkSession, new_draft(root)
     labelled.selectExpr(*ARCHIVE).write.partitionBy(*FILING).parquet(draft)
-    for delivery in storage.find(spark, draft, "/".join(f"{key}=*" for key in FILING)):
+    for delivery in storage.find(spark, draft, _EVERY_RUN):
         filing = delivery.split("/")[-len(FILING) :]
         put_in_place(spark, delivery, root, "/".join(["archive", *filing]))
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """All archived rows. A filter on the filing columns reads only the matching folders."""
+def read_archive(spark: SparkSession, root: str, runs: Sequence[Version] = ()) -> DataFrame:
+    """The archived rows of some runs, by default of all. Filters on `FILING` skip folders."""
     if not storage.exists(spark, f"{root}/archive"):
         return empty_table(spark, ARCHIVE)
-    return spark.read.schema(ddl(ARCHIVE)).parquet(f"{root}/archive").selectExpr(*ARCHIVE)
+    folders = [_folder(root, run) for run in runs] or [f"{root}/archive"]
+    reader = spark.read.schema(ddl(ARCHIVE)).option("basePath", f"{root}/archive")
+    return reader.parquet(*folders).selectExpr(*ARCHIVE)
+
+
+def is_archived(spark: SparkSession, root: str, run: Version) -> bool:
+    """Whether the raw catalog of this run is on file."""
+    return storage.exists(spark, _folder(root, run))
+
+
+def archived_deliveries(spark: SparkSession, root: str) -> list[int]:
+    """The ids of the deliveries on file, from the names of their folders."""
+    folders = storage.find(spark, f"{root}/archive", _EVERY_RUN)
+    return [int(name) for folder in folders if (name := folder.rpartition("=")[2]) != NULL_FOLDER]
+
+
+def _folder(root: str, run: Version) -> str:
+    delivery = NULL_FOLDER if run.delivery_id is None else run.delivery_id
+    values = run.period, run.currency, run.run_at.date(), delivery
+    return "/".join([root, "archive", *(f"{key}={value}" for key, value in zip(FILING, values))])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from masterloom import storage
 
-OUTGOING = "_outgoing"
+OUTGOING, REPLACED = "_outgoing", "_replaced"
 
 
 def new_draft(root: str) -> str:
@@ -45,6 +45,12 @@ def write_folder(spark: SparkSession, writer: DataFrameWriter, root: str, locati
     return put_in_place(spark, draft, root, location)
 
 
+def replaced_copies(spark: SparkSession, root: str, location: str) -> dict[int, str]:
+    """What is still kept of all that stood at ``<root>/<location>``, numbered from the oldest."""
+    folders = storage.find(spark, f"{root}/{REPLACED}/{location}", "copy=*")
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def _inside(root: str, location: str) -> str:
     if {"", ".", ".."} & set(location.split("/")):
         raise ValueError(f"{location!r} does not name a folder inside the output root")
@@ -53,4 +59,5 @@ def _inside(root: str, location: str) -> str:
 
 def _keep_as_replaced(spark: SparkSession, folder: str, root: str, location: str) -> None:
     if storage.exists(spark, folder):
-        storage.move(spark, folder, f"{root}/_replaced/{location}/{uuid.uuid4().hex}")
+        number = max(replaced_copies(spark, root, location), default=0) + 1
+        storage.move(spark, folder, f"{root}/{REPLACED}/{location}/copy={number}")

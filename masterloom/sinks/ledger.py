@@ -1,48 +1,123 @@
-"""The append-only log under ``<root>/ledger`` of which version was created, when and where."""
+"""The append-only log under ``<root>/ledger`` of all that happened to each version.
 
-import uuid
+``entry_no`` counts a version's entries from 1. An entry's ``action`` is about one run, which is a
+delivery or, without a ``delivery_id``, a monthly run. Its ``published_*`` columns name the run that
+held the version when the entry was written, and are null if none did. So a version's last entry
+says what is published, even where that entry is about an old delivery that arrived late.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masterloom import storage
+from masterloom.functions.versions import version_labels
+from masterloom.operators.dedupe import keep_first
 from masterloom.operators.joins import join_null_safe
-from masterloom.schemas import Schema, ddl, empty_table
-from masterloom.sinks.versions import version_location
-from masterloom.workspace import checkpoint
+from masterloom.schemas import Schema
+from masterloom.sinks.journal import Journal
+from masterloom.sinks.versions import (
+    RUN,
+    VERSION_KEYS,
+    Version,
+    VersionStore,
+    recency,
+    version_location,
+)
 
-CREATED = "CREATED"
+CREATED, RESTORED, REMOVED, REINSTATED = "CREATED", "RESTORED", "REMOVED", "REINSTATED"
 
 LEDGER: Schema = {
+    "period": "string",
+    "currency": "string",
+    "entry_no": "bigint",
+    "action": "string",
     "delivery_id": "bigint",
+    "run_at": "timestamp_ntz",
     "run_date": "date",
-    "action": "string",
     "artifact": "string",
     "location": "string",
+    "published_run_at": "timestamp_ntz",
+    "published_delivery_id": "bigint",
 }
 
 
-def append_run_ledger(runs: DataFrame, root: str, action: Column | None = None) -> None:
-    """Log the runs that aren't logged yet, by default as created. Earlier entries never change.
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """All entries; none before the first run."""
+    return _journal(spark, root).read().select(*LEDGER)
+
 
-    ``runs`` has ``delivery_id``, ``run_at``, ``period``, ``currency`` and ``artifact``.
+def last_entries(ledger: DataFrame) -> DataFrame:
+    """The entry of each version that says what is published."""
+    return keep_first(ledger, VERSION_KEYS, [F.desc("entry_no")])
+
+
+def append_run_ledger(runs: DataFrame, root: str) -> None:
+    """Log runs as created, in the order in which they were run. Earlier entries never change.
+
+    ``runs`` has one row per ``period``, ``currency``, ``run_at`` and ``delivery_id``. A delivery is
+    logged once. A monthly run is logged again if anything has happened to its version since.
     """
-    entries = runs.select(
-        F.col("delivery_id").cast("bigint"),
-        F.col("run_at").cast("date").alias("run_date"),
-        (F.lit(CREATED) if action is None else action).alias("action"),
-        "artifact",
-        version_location().alias("location"),
-    )
-    unlogged = join_null_safe(entries, read_ledger(runs.sparkSession, root), list(LEDGER), "anti")
-    new = checkpoint(unlogged.hint("rebalance"))
-    # Appending to one folder would also commit whatever a killed append had left in there.
-    if new.count:
-        new.rows.write.parquet(f"{root}/ledger/append={uuid.uuid4()}")
+    store = VersionStore(runs.sparkSession, root)
 
+    def unlogged(ledger: DataFrame) -> DataFrame:
+        deliveries = ledger.where("delivery_id IS NOT NULL")
+        logged = deliveries.union(last_entries(ledger)).where(F.col("action") == CREATED)
+        new = join_null_safe(runs.select(*RUN), logged, list(RUN), "anti")
+        return _entries(new.withColumn("action", F.lit(CREATED)), ledger, store)
 
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """All entries; none before the first run."""
-    if not storage.exists(spark, f"{root}/ledger"):
-        return empty_table(spark, LEDGER)
-    return spark.read.schema(ddl(LEDGER)).parquet(f"{root}/ledger").drop("append")
+    _journal(store.spark, root).extend(unlogged)
+
+
+def unlogged_changes(store: VersionStore, locations: Collection[str]) -> dict[Version, str]:
+    """Where one of these versions is not as its last entry says: the run to log, and the action."""
+    last = last_entries(read_ledger(store.spark, store.root)).dropna(subset="published_run_at")
+    rows = last.select(*VERSION_KEYS, "published_run_at", "published_delivery_id").collect()
+    logged = {version.location: version for version in (Version(*row) for row in rows)}
+    standing = store.standing()
+
+    changes = {}
+    for location in locations:
+        before, now = logged.get(location), standing.get(location)
+        if before and not now:
+            changes[before] = REMOVED
+        elif before != now:
+            changes[now] = RESTORED if before and now.recency < before.recency else REINSTATED
+    return changes
+
+
+def log_changes(store: VersionStore, changes: Mapping[Version, str]) -> None:
+    """Log a result of `unlogged_changes` in a single append."""
+    if not changes:
+        return
+    actions = [F.lit(part) for run, action in changes.items() for part in (run.location, action)]
+    events = store.runs(changes).withColumn("action", F.create_map(actions)[version_location()])
+    _journal(store.spark, store.root).extend(lambda ledger: _entries(events, ledger, store))
+
+
+def _journal(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, root, "ledger", LEDGER)
+
+
+def _entries(events: DataFrame, ledger: DataFrame, store: VersionStore) -> DataFrame:
+    """Number runs and their ``action`` on from each version's last entry, and say what stands."""
+    keys, run = list(VERSION_KEYS), F.struct("run_at", "delivery_id")
+    so_far = ledger.groupBy(*keys).agg(F.max("entry_no").alias("so_far"))
+    standing = store.runs(store.published()).select(*keys, run.alias("standing"))
+    # Where the log is kept apart from any versions, a created run is taken to stand.
+    published = F.coalesce("standing", F.when(F.col("action") != REMOVED, run))
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(recency()))
+    return (
+        events.join(so_far, keys, "left")
+        .join(standing, keys, "left")
+        .withColumns(
+            {
+                "entry_no": F.zeroifnull("so_far") + turn,
+                "run_date": F.col("run_at").cast("date"),
+                "artifact": version_labels(F.col("run_at"), F.col("currency"))["artifact"],
+                "location": version_location(),
+                "published_run_at": published["run_at"],
+                "published_delivery_id": published["delivery_id"],
+            }
+        )
+    )

@@ -3,6 +3,9 @@
 A folder holds the 62 export columns as Parquet and can be read alone. It also holds a marker
 file that names the delivery it was built from. Folders are put in place only when complete, so a
 stopped job leaves no version half done, and the markers tell a restart what remains.
+
+``<root>/withdrawals`` records every decision to withdraw a run or to reinstate it. A run's latest
+decision is its tombstone: as long as that says withdrawn, the store refuses to publish the delivery.
 """
 
 import re
@@ -17,15 +20,28 @@ from pyspark.sql import functions as F
 from masterloom import storage
 from masterloom.layout import EXPORT, MASTER
 from masterloom.operators.attributes import export_layout
-from masterloom.schemas import ddl, empty_table
-from masterloom.sinks.folders import OUTGOING, new_draft, put_in_place, retire
+from masterloom.operators.dedupe import keep_first
+from masterloom.operators.joins import join_null_safe
+from masterloom.schemas import InputError, Schema, ddl, empty_table
+from masterloom.sinks.folders import OUTGOING, new_draft, put_in_place, replaced_copies, retire
+from masterloom.sinks.journal import APPEND, Journal
 
 VERSION_KEYS = ("period", "currency")
 AREA = "master"
 LOCATION = f"{AREA}/period=%s/currency=%s"
 MARKER_PREFIX = "_published_"
 MARKER_PATH = re.compile(rf"period=([^/]+)/currency=([^/]+)/{MARKER_PREFIX}([^_]+)(?:_(-?\d+))?$")
-REGISTER = pa.schema({"period": pa.string(), "currency": pa.string(), "delivery_id": pa.int64()})
+
+# What identifies a run, which is a delivery or a monthly run: the fields of `Version`.
+RUN: Schema = {
+    "period": "string",
+    "currency": "string",
+    "run_at": "timestamp_ntz",
+    "delivery_id": "bigint",
+}
+DECISIONS: Schema = {**RUN, "withdrawn": "boolean", "request": "string"}
+
+_ARROW_RUN = pa.schema(zip(RUN, (pa.string(), pa.string(), pa.timestamp("us"), pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -65,39 +81,100 @@ def version_location() -> Column:
     return F.format_string(LOCATION, *VERSION_KEYS)
 
 
+def recency() -> Column:
+    """:attr:`Version.recency` for a table with ``run_at`` and ``delivery_id``."""
+    return F.struct("run_at", F.col("delivery_id").isNull().alias("is_monthly"), "delivery_id")
+
+
 class VersionStore:
     """The versions under one output root. The calendar bounds their number: four per month."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.decisions = Journal(spark, root, "withdrawals", DECISIONS)
 
     def published(self) -> list[Version]:
         """The complete versions, as told by their markers."""
         return list(self._roots())
 
-    def pending(self, candidates: Iterable[Version]) -> list[Version]:
-        """The candidates that are more recent than what is published in their place."""
-        standing = {version.location: version.recency for version in self.published()}
+    def standing(self) -> dict[str, Version]:
+        """The published versions by their locations."""
+        return {version.location: version for version in self.published()}
+
+    def pending(self, candidates: Sequence[Version]) -> list[Version]:
+        """The candidates that aren't withdrawn, and are more recent than what is in their place."""
+        standing, barred = self.standing(), self._barred(candidates)
         return [
-            version
-            for version in candidates
-            if version.location not in standing or version.recency > standing[version.location]
+            run
+            for run in candidates
+            if run not in barred
+            and (run.location not in standing or run.recency > standing[run.location].recency)
         ]
 
     def publish(self, master: DataFrame, version: Version) -> None:
-        """Replace one version by ``master`` and leave all others untouched."""
+        """Replace one version by ``master`` and leave all others untouched.
+
+        Nobody starts a monthly run by accident, so making one anew lifts its withdrawal.
+        """
         labels = {"period": F.lit(version.period), "currency": F.lit(version.currency)}
-        self._replace(master.withColumns(labels), [version])
+        self.replace(master.withColumns(labels), [version])
+        if self.decisions.appends():
+            self.decide(self.runs([version]), withdrawn=False)
 
     def publish_all(self, masters: DataFrame, versions: Sequence[Version]) -> None:
         """Replace several versions in one job; ``delivery_id`` tells their rows apart."""
-        self._replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
+        self.replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
+
+    def replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
+        """Replace several versions in one job; ``period`` and ``currency`` tell their rows apart."""
+        draft = new_draft(self.root)
+        export = export_layout(labelled, keep=VERSION_KEYS)
+        export.write.partitionBy(*VERSION_KEYS).parquet(f"{draft}/{AREA}")
+        # This comes after the build, during which somebody may have withdrawn a delivery.
+        if barred := self._barred(versions):
+            raise InputError(f"delivery {barred[0].delivery_id} is withdrawn; reinstate it first")
+        for version in versions:
+            folder = f"{draft}/{version.location}"
+            # A version without articles still replaces its predecessor.
+            if not storage.exists(self.spark, folder):
+                empty_table(self.spark, EXPORT).write.parquet(folder)
+            storage.make_marker(self.spark, f"{draft}/{version.marker}")
+            put_in_place(self.spark, folder, self.root, version.location)
 
     def withdraw(self, location: str) -> None:
         """Take the version at this location, if there is one, out of publication."""
         retire(self.spark, self.root, location)
 
+    def kept_copy(self, version: Version) -> str | None:
+        """The folder that this run published last, if that was replaced and is still kept."""
+        marker = version.marker.rpartition("/")[2]
+        copies = replaced_copies(self.spark, self.root, version.location)
+        newest_first = (copies[number] for number in sorted(copies, reverse=True))
+        return next((c for c in newest_first if storage.exists(self.spark, f"{c}/{marker}")), None)
+
+    def restore(self, version: Version) -> None:
+        """Put a run's `kept_copy` back in place. No row is read or written."""
+        put_in_place(self.spark, self.kept_copy(version), self.root, version.location)
+
+    def withdrawn(self) -> DataFrame:
+        """The runs that are withdrawn now, with the columns of `RUN`."""
+        return _tombstones(self.decisions.read())
+
+    def decide(self, runs: DataFrame, withdrawn: bool, request: str | None = None) -> None:
+        """Record that runs are withdrawn, or no longer so. This changes no version by itself."""
+
+        def changing(decisions: DataFrame) -> DataFrame:
+            how = "anti" if withdrawn else "semi"
+            changed = join_null_safe(runs.select(*RUN), _tombstones(decisions), list(RUN), how)
+            return changed.withColumns({"withdrawn": F.lit(withdrawn), "request": F.lit(request)})
+
+        self.decisions.extend(changing)
+
+    def has_decided(self, request: str | None) -> bool:
+        """Whether a decision is on record under this name."""
+        return not self.decisions.read().where(F.col("request") == F.lit(request)).isEmpty()
+
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Read all or some published versions: their keys, ``delivery_id`` and 62 columns."""
         chosen = {v: root for v, root in self._roots().items() if versions is None or v in versions}
@@ -110,10 +187,14 @@ class VersionStore:
         named = rows.toDF(*MASTER, *VERSION_KEYS)
         return F.broadcast(self.register(chosen)).join(named, list(VERSION_KEYS))
 
-    def register(self, versions: Sequence[Version]) -> DataFrame:
+    def runs(self, versions: Iterable[Version]) -> DataFrame:
+        """Versions as a table with the columns of `RUN`."""
+        table = pa.Table.from_pylist([asdict(version) for version in versions], _ARROW_RUN)
+        return self.spark.createDataFrame(table, ddl(RUN))
+
+    def register(self, versions: Iterable[Version]) -> DataFrame:
         """Versions as a table of ``period``, ``currency`` and ``delivery_id``."""
-        table = pa.Table.from_pylist([asdict(version) for version in versions], REGISTER)
-        return self.spark.createDataFrame(table)
+        return self.runs(versions).drop("run_at")
 
     def _roots(self) -> dict[Version, str]:
         """Where each version lies. One that was moved aside stands until its successor is there."""
@@ -124,14 +205,13 @@ class VersionStore:
                 by_location[version.location] = version, root
         return dict(by_location.values())
 
-    def _replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
-        draft = new_draft(self.root)
-        export = export_layout(labelled, keep=VERSION_KEYS)
-        export.write.partitionBy(*VERSION_KEYS).parquet(f"{draft}/{AREA}")
-        for version in versions:
-            folder = f"{draft}/{version.location}"
-            # A version without articles still replaces its predecessor.
-            if not storage.exists(self.spark, folder):
-                empty_table(self.spark, EXPORT).write.parquet(folder)
-            storage.make_marker(self.spark, f"{draft}/{version.marker}")
-            put_in_place(self.spark, folder, self.root, version.location)
+    def _barred(self, versions: Sequence[Version]) -> list[Version]:
+        """Those of the versions that come from a withdrawn delivery."""
+        if not self.decisions.appends():
+            return []
+        found = self.runs(versions).join(self.withdrawn(), "delivery_id", "semi")
+        return [Version(*row) for row in found.select(*RUN).collect()]
+
+
+def _tombstones(decisions: DataFrame) -> DataFrame:
+    return keep_first(decisions, list(RUN), [F.desc(APPEND)]).where("withdrawn").select(*RUN)

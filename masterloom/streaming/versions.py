@@ -14,7 +14,7 @@ from masterloom.workspace import stage
 
 
 class MasterVersionsJob(StreamJob):
-    """Publishes and logs each delivery, unless a more recent one already holds its version.
+    """Archives and logs each delivery, and publishes it unless it is withdrawn or outdated.
 
     A delivery must be registered first and then arrive whole: move its finished folder into the
     inbox. The register is read anew for each batch; item master and crosswalk are read once.
@@ -26,7 +26,7 @@ class MasterVersionsJob(StreamJob):
     def __init__(self, tables: Tables, root: str, rules: MasterRules = MasterRules()):
         super().__init__(tables.spark, root)
         self.data_dir = tables.folder
-        self.backfill = Backfill.of(tables, root, rules)
+        self.backfill = Backfill.of(tables, root, rules, archives=True)
 
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None

@@ -109,3 +109,28 @@ def test_watch_works_off_the_inbox(run, spark, root, data_dir):
     assert run("watch", "price_alerts", "--data", data_dir, "--inbox", data_dir) == 1
     assert run("watch", "sellable_articles", "--data", data_dir, "--inbox", f"{data_dir}/pri*") == 0
     assert rows_of(SellableArticlesJob(spark, root).read(), "partnum") == [("A",)]
+
+
+def test_a_monthly_run_is_undone_without_any_of_its_inputs(run, root, sheet_options, tmp_path, capsys):
+    options = ["run", *sheet_options, "--format=csv", "--sheet"]
+    assert run(*options, "--run-date=2024-03-05") == 0
+    mistaken = tmp_path / "catalog.csv"
+    mistaken.write_text(mistaken.read_text().replace("2.5", "250"))
+    assert run(*options, "--run-date=2024-03-09") == 0
+    assert run(*options, "--run-date=2024-03-07") == 1 == run("undo", "--run-date=2024-03-07")
+
+    assert run("undo", "--run-date=2024-03-09") == 0
+    entry = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert (entry["action"], entry["published_run_at"]) == ("RESTORED", "2024-03-05 00:00:00")
+    assert exported(f"{root}/exports/2024GBP-MAR") == [["2.50", "PK", "Other", "007", "060"]]
+
+
+def test_a_delivery_stays_withdrawn_until_it_is_reinstated(run, data_dir, capsys):
+    def last_action():
+        assert run("status") == 0
+        return json.loads(capsys.readouterr().out.splitlines()[-1])["action"]
+
+    assert run("backfill", "--data", data_dir) == 0 == run("withdraw", "--delivery", 1)
+    assert run("backfill", "--data", data_dir) == 0 and last_action() == "REMOVED"
+    assert run("reinstate", "--since=2025-01-01", "--data", data_dir) == 0
+    assert last_action() == "REINSTATED"

@@ -26,6 +26,8 @@ from masterloom.sources.crosswalk import load_crosswalk
 from masterloom.sources.tables import Tables
 from tests.support import assert_matches_definition, fail_once, offers, rows_of, write_tables
 
+CREATION = ("delivery_id", "run_date", "action", "artifact", "location")
+
 
 @pytest.fixture(scope="module")
 def tables(spark, awkward_dir):
@@ -58,7 +60,7 @@ def test_monthly_run_completes_after_a_stop_and_repeats_nothing(spark, tmp_path,
 
     location = "master/period=2024-03/currency=USD"
     entry = (None, date(2024, 3, 5), "CREATED", "2024USD-MAR", location)
-    assert rows_of(read_ledger(spark, root)) == [entry]
+    assert rows_of(read_ledger(spark, root), *CREATION) == [entry]
     worklist = spark.read.parquet(f"{root}/reports/2024USD-MAR/audit_worklist")
     assert rows_of(worklist, "partnum", "status") == [("A", "match"), ("B", "missing")]
     gaps = spark.read.parquet(f"{root}/reports/2024USD-MAR/null_profile")
@@ -81,7 +83,8 @@ def test_backfill_resumes_wherever_it_stopped(tables, root, monkeypatch, owner,
     Backfill.of(tables, root).run(tables.history)
     assert finished and all(file.exists() for file in finished)
     assert_matches_definition(stored_summary(job.store), tables.folder, "resume_master_versions")
-    assert_matches_definition(read_ledger(tables.spark, root), tables.folder, "append_run_ledger")
+    entries = read_ledger(tables.spark, root).select(*CREATION)
+    assert_matches_definition(entries, tables.folder, "append_run_ledger")
 
 
 def test_a_huge_delivery_is_written_by_several_tasks(spark, tmp_path, root):
@@ -101,7 +104,7 @@ def test_archiving_again_adds_nothing(tables, root):
     labels = label_deliveries(tables.deliveries, tables.history)
     for selection in (labels, labels.where("delivery_id = 3")):
         archive_deliveries(selection, tables.history, root)
-    archive = read_archive(tables.spark, root)
+    archive = read_archive(tables.spark, root).drop("run_date")
     assert_matches_definition(archive, tables.folder, "archive_raw_deliveries")
 
 
