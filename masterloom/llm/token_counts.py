@@ -64,8 +64,8 @@ class MergeTable:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], word_end: str):
         self.symbols = max(vocabulary.values()) + 1
-        self.inner = np.array([vocabulary[c] for c in _byte_alphabet()], np.int32)
-        self.final = np.array([vocabulary[c + word_end] for c in _byte_alphabet()], np.int32)
+        self.inner = np.array([vocabulary[c] for c in byte_alphabet()], np.int32)
+        self.final = np.array([vocabulary[c + word_end] for c in byte_alphabet()], np.int32)
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         left, right, self.merged = np.array(ids, np.int32).reshape(-1, 3).T
         self.pairs = pd.Index(left.astype(np.int64) * self.symbols + right)
@@ -142,7 +142,7 @@ class TokenCounter:
         self.merges = MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
         tokenizer = Tokenizer.from_str(description)
         self.normaliser, self.cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self.byte_of = {ord(character): byte for byte, character in enumerate(_byte_alphabet())}
+        self.byte_of = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         self.specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self.by_words = (
             (settings["normalizer"] or {}).get("normalizers") == WORD_NORMALISERS
@@ -207,7 +207,7 @@ def _leftmost(places: np.ndarray) -> np.ndarray:
     return places[(places - run_starts) & 1 == 0]
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if it is visible, else one from 256 on."""
     spare = iter(range(256, 512))
     visible = (chr(byte).isprintable() and byte != 32 for byte in range(256))
