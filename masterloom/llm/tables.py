@@ -1,9 +1,11 @@
 """The input tables of the text operators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom import storage
-from masterloom.sources.tables import read_table
+from masterloom.schemas import conform
 
 # The columns that the operators need. A table may have others.
 SCHEMAS = {
@@ -11,6 +13,7 @@ SCHEMAS = {
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "string", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 # A Parquet file of up to this size is often a single row group, which only one task can read.
@@ -18,14 +21,16 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_TASK_BYTES = 1024 * 1024
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, name: str, as_stored: Sequence[str] = ()) -> DataFrame:
     """Read ``<name>.parquet`` from a folder of tables, as its declared schema.
 
-    A table that is one small file is dealt out to the cores, since work on text costs far more
-    than moving it.
+    The columns named in ``as_stored`` keep their types. A table that is one small file is dealt out
+    to the cores, since work on text costs far more than moving it.
     """
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    rows = read_table(spark, path, SCHEMAS[name])
+    stored = spark.read.parquet(path)
+    kept = {column: kind for column, kind in stored.dtypes if column in as_stored}
+    rows = conform(stored, SCHEMAS[name] | kept, path)
     size = storage.size_in_bytes(spark, path) if len(rows.inputFiles()) == 1 else 0
     tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else rows

@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,15 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
+def record_batches(
+    rows: Iterable[tuple], schema: pa.Schema, rows_at_once: int = 500
+) -> Iterator[pa.RecordBatch]:
+    """Pass rows on as they are made, a few at a time."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, rows_at_once)):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and their allocators would keep what the largest one needed."""
     pa.default_memory_pool().release_unused()
