@@ -1,26 +1,34 @@
 """The text operators with their production parameters, over a folder of tables.
 
-Each query is a function of ``(spark, data_dir)``. Where its result can be stated exactly,
-``sql/<name>.sql`` does so in plain DuckDB SQL.
+Most queries are functions of ``(spark, data_dir)``; those whose inputs have no fixed place in such a
+folder take DataFrames. Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB.
 """
 
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterloom.llm.conversation_repair import COUNTS, repair_conversations
 from masterloom.llm.decontamination import find_benchmark_overlap
 from masterloom.llm.exact_dedup import build_hash_index
 from masterloom.llm.html_extraction import extract_main_text
+from masterloom.llm.lexical_search import Bm25, rank_documents
 from masterloom.llm.mixing import Mixture, mix_sources
 from masterloom.llm.quality import classify_quality
 from masterloom.llm.secret_scan import scan_secrets
 from masterloom.llm.simhash import near_duplicate_groups
 from masterloom.llm.tables import read
 from masterloom.llm.token_counts import count_tokens
+from masterloom.llm.token_ids import decode_ids, encode_texts
 from masterloom.llm.toxicity import score_toxicity, train_toxicity_model
+from masterloom.llm.turn_edits import EditCosts
+from masterloom.llm.url_filter import judge_captures, validity_intervals
+from masterloom.operators.joins import join_null_safe
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+LOSSLESS_TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 
 
@@ -45,6 +53,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def capture_verdicts(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every capture of a page, and whether the lists blocked it at the time it was fetched."""
+    fetched = captures.select("page_id", "url", "fetched_at")
+    return judge_captures(fetched, validity_intervals(changes)).select(*fetched.columns, "verdict.*")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: how many of each kind, where they are, and how many look live."""
 
@@ -92,7 +106,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in passages of benchmark items, and of which items."""
+    """How many words of every document lie in passages of which items, and the text without them."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return find_benchmark_overlap(docs, benchmark, max_words=10, max_item_share=1.0).select(
         "doc_id",
@@ -101,7 +115,43 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "clean_text",
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = read(spark, data_dir, "benchmark", as_stored=["item_id"])
+    bm25 = Bm25(k1_tenths=8, b_percent=75)
+    return rank_documents(read(spark, data_dir, "documents"), items, k=10, bm25=bm25)
+
+
+def conversation_repairs(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of every ``conv_id`` in ``expected``.
+
+    One of which no turn has arrived is an empty conversation, and needs no repair.
+    """
+    costs = EditCosts(rerole=1, delete=2, insert=5, truncated=5)
+    report = repair_conversations(turns, costs).report()
+    empty = {**dict.fromkeys(COUNTS, 0), "audit": "", "repaired_sha256": sha256().hexdigest()}
+    joined = join_null_safe(expected.select("conv_id").distinct(), report, ["conv_id"])
+    is_absent = F.col("audit").isNull()
+    return joined.withColumns(
+        {name: F.when(is_absent, value).otherwise(F.col(name)) for name, value in empty.items()}
+    )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of what these decode to."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, LOSSLESS_TOKENIZER_FILE).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
     )
+    decoded = decode_ids(encoded, LOSSLESS_TOKENIZER_FILE)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def training_mixture(docs: DataFrame) -> Mixture:

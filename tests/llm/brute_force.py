@@ -3,8 +3,13 @@
 import re
 import string
 from collections import Counter, defaultdict
-from math import log2
+from functools import cache
+from hashlib import sha256
+from itertools import pairwise
+from math import exp, floor, log, log2
+from zlib import crc32
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -63,6 +68,142 @@ def secret_spans(text: str | None) -> list[str]:
     return [span for *_, span in sorted(found)]
 
 
+def toxicity(model, text: str | None) -> float:
+    """A fitted model's score, term by term and pair by pair."""
+    words = ["".join(letter.lower()[0] for letter in word) for word in plain_words(text)]
+    hashes = {crc32(word[:size].encode()) for word in words for size in (None, 4, 6, 8)}
+    logit, earlier = model.bias.item(), np.zeros((0, model.parameters.shape[1] - 1))
+    for term in hashes:
+        mixed = (term * factor % 2**32 for factor in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
+        cells = [value * len(model.parameters) // 2**32 for value in mixed]
+        value = max(min(model.emphasis[cells]), len(hashes) ** -0.5)
+        weight, *factors = (value * model.parameters[cells[0]]).tolist()
+        logit += weight + (earlier @ factors).sum()
+        earlier = np.vstack([earlier, factors])
+    return 1 / (1 + exp(min(-logit, 700)))
+
+
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def nulls_last(value) -> tuple:
+    return value is None, value or 0
+
+
+def exact_duplicates(docs: list[tuple]) -> Counter:
+    groups, found = defaultdict(list), Counter()
+    for doc_id, text in sorted(docs, key=lambda doc: (-len(doc[1] or ""), nulls_last(doc[0]))):
+        groups["".join(spaced_words(text))].append(doc_id)
+    for text, ids in groups.items():
+        found.update((n, ids[0], len(ids), at == 0, digest(text)) for at, n in enumerate(ids))
+    return found
+
+
+def benchmark_overlap(text: str | None, items: list[tuple]) -> tuple[list[str], set[int], set]:
+    """A text's words, the places of those inside a window of an item, and the ids of such items."""
+    words, owners, hit, quoted = plain_words(text), _windows(tuple(items)), set(), set()
+    for size in set(map(len, owners)):
+        for start in range(len(words) - size + 1):
+            if ids := owners.get(tuple(words[start : start + size])):
+                hit.update(range(start, start + size))
+                quoted |= ids
+    return words, hit, quoted
+
+
+@cache
+def _windows(items: tuple[tuple, ...]) -> dict[tuple[str, ...], set]:
+    owners = defaultdict(set)
+    for item_id, text in items:
+        words = plain_words(text)
+        for start in range(max(len(words) - 9, bool(words))):
+            owners[tuple(words[start : start + 10])].add(item_id)
+    return owners
+
+
+def best_documents(docs: list[tuple], items: list[tuple], k: int = 10) -> Counter:
+    """Score every document for every item."""
+    bags = [(doc_id, Counter(words)) for doc_id, text in docs if (words := plain_words(text))]
+    n, total = len(bags), sum(terms.total() for _, terms in bags)
+    df = Counter(term for _, terms in bags for term in terms)
+
+    def score(wanted: list[str], terms: Counter) -> int:
+        m = 100 - 75 + 75 * terms.total() * n // total
+        return sum(
+            floor(1000 * log((2 * n + 2) / (2 * df[term] + 1)))
+            * (10**9 * terms[term] // (1000 * terms[term] + 8 * m))
+            for term in wanted
+        )
+
+    asked, found = defaultdict(list), Counter()
+    for item_id, text in set(items):
+        asked[item_id] += plain_words(text)
+    for item_id, wanted in asked.items():
+        scores = [(doc_id, points) for doc_id, terms in bags if (points := score(wanted, terms))]
+        scores.sort(key=lambda pair: (-pair[1], nulls_last(pair[0])))
+        found.update((item_id, rank, *pair) for rank, pair in enumerate(scores[:k], start=1))
+    return found
+
+
+def faults(rows: list[tuple]) -> list[str | None]:
+    """The first fault of each turn, role and text."""
+    found, seen = [], set()
+    for _, role, text in rows:
+        checks = {
+            "blank": not spaced_words(text),
+            "duplicate": (role, text) in seen,
+            "truncated": not re.search(r"[.!?][\x20\x09-\x0D]*\Z", text),
+        }
+        found.append(next(filter(checks.get, checks), None))
+        seen.add((role, text))
+    return found
+
+
+def conversation_repair(rows: list[tuple], rerole=1, delete=2, insert=5, truncated=5) -> tuple:
+    """The report on one conversation, from trying every edit after every string of initials.
+
+    Of the partial repairs that have the same initials, only the best is pursued.
+    """
+    rows = [(turn, role or "", text or "") for turn, role, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row))
+    marks = faults(rows)
+
+    def best_of(candidates) -> list[tuple]:
+        viable = (each for each in candidates if re.fullmatch("s?(ua)*u?", each[2]))
+        return list({each[2]: each for each in sorted(viable, reverse=True)}.values())
+
+    def extended(partial, options) -> list[tuple]:
+        return [
+            (cost + price, audit + edit, initials + initial, lines + line)
+            for cost, audit, initials, lines in partial
+            for price, edit, initial, line in options
+        ]
+
+    def with_insertions(partial) -> list[tuple]:
+        options = [(insert, "I", role[0], (f"{role}:",)) for role in ("user", "assistant")]
+        for _ in range(3):
+            partial = best_of(partial + extended(partial, options))
+        return partial
+
+    partial = [(0, "", "", ())]
+    for (_, role, text), mark in zip(rows, marks):
+        options = [(delete, "D", "", ())]
+        if mark in (None, "truncated"):
+            extra = truncated if mark else 0
+            options.append((extra, "K", role[:1] or "?", (f"{role}:{text}",)))
+            for new in ("user", "assistant"):
+                options.append((extra + rerole, "R", new[0], (f"{new}:{text}",)))
+        partial = best_of(extended(with_insertions(partial), options))
+    complete = (each for each in with_insertions(partial) if re.fullmatch("(s?(ua)+)?", each[2]))
+    cost, audit, _, lines = min(complete)
+
+    numbers = {turn for turn, *_ in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(rows))
+    counts = map(marks.count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, audit, digest("\n".join(lines))
+
+
 class KneserNey:
     """The textbook recursion over dictionaries of whole words."""
 

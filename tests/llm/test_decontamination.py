@@ -1,5 +1,7 @@
 """The automaton against a scan of all windows, and what is cut from the texts."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +15,8 @@ from masterloom.llm.tables import read
 from masterloom.llm.window_screen import WindowScreen
 from masterloom.llm.words import ALPHANUMERIC, split_words
 from masterloom.workspace import stage
-from tests.llm.corpus import QUESTION, bag, defined, documents, frame
+from tests.llm import brute_force
+from tests.llm.corpus import QUESTION, bag, defined, documents, frame, stored
 from tests.support import recorded_work, rows_of
 
 FRAGMENT = "The twelve old bridges across"
@@ -57,8 +60,16 @@ def test_the_screen_lets_every_text_with_a_window_through(items, texts, limit):
     assert overfull.lets_through(words(texts))[expected].all()
 
 
-def test_the_query_matches_its_definition(corpus):
-    assert bag(queries.benchmark_overlap(*corpus)) == defined(corpus[1], "benchmark_overlap")
+def test_the_query_matches_brute_force_and_its_definition(corpus):
+    items, expected = stored(corpus[1], "benchmark", "item_id", "text"), Counter()
+    for doc_id, text in stored(corpus[1], "documents", "doc_id", "text"):
+        words, hit, quoted = brute_force.benchmark_overlap(text, items)
+        ids = sorted(map(str, quoted - {None}))
+        findings = len(words), len(hit), len(ids), brute_force.digest(",".join(ids)), bool(hit)
+        expected[doc_id, *findings, *(word for at, word in enumerate(words) if at not in hit)] += 1
+    rows = queries.benchmark_overlap(*corpus).collect()
+    assert Counter((*row[:-1], *brute_force.plain_words(row.clean_text)) for row in rows) == expected
+    assert Counter(row[:-1] for row in rows) == defined(corpus[1], "benchmark_overlap")
 
 
 def test_a_benchmark_in_many_blocks_gives_the_same_findings(spark, odd_corpus):

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import duckdb
 from pyspark.sql import functions as F
 
+from masterloom.llm import queries
 from masterloom.llm.url_filter import judge_captures, validity_intervals
 from masterloom.llm.urls import path_segments, url_host
 from tests.llm.corpus import CLASHING, bag
-from tests.support import rows_of, table
+from tests.support import arrow_table, rows_of, table
 
 CHANGES = {
     **dict.fromkeys(("list_name", "pattern", "action"), "string"),
@@ -53,6 +55,28 @@ def test_verdicts_match_a_replay(any_spark):
     )
 
 
+def test_the_query_matches_a_replay_and_its_definition(spark):
+    rng = random.Random(7)
+    patterns = ["a.example", "x.a.example", "a.example/p", "example"]
+    changes = [
+        (name, pattern, rng.choice(ACTIONS), day(number))
+        for name in ("spam", "appeals")
+        for pattern in patterns
+        for number in rng.sample(range(3, 21), 6)
+    ]
+    places = [(host, path) for host in ("a.example", "x.a.example", "b.org") for path in ("", "/p/q")]
+    fetches = [(*rng.choice(places), day(rng.randint(1, 24))) for _ in range(300)]
+    captures = [(n, f"https://{host}{path}", at) for n, (host, path, at) in enumerate(fetches)]
+    inputs = {"captures": ({"page_id": "bigint", **CAPTURES}, captures), "changes": (CHANGES, changes)}
+
+    rows = rows_of(queries.capture_verdicts(*(table(spark, *given) for given in inputs.values())))
+    assert [row[3:5] for row in rows] == [replayed_verdict(changes, *fetch) for fetch in fetches]
+    with duckdb.connect() as connection:
+        for name, given in inputs.items():
+            connection.register(name, arrow_table(*given))
+        assert rows == sorted(connection.sql(queries.definition("capture_verdicts")).fetchall())
+
+
 def test_changes_become_intervals_and_odd_rows_are_not_blocked(spark):
     changes = [
         ("spam", "a.example", "remove", day(1)),
