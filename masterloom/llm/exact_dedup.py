@@ -1,10 +1,12 @@
 """Exact deduplication through an extendible-hash index on shared files, in built-in functions.
 
 The leading bits of a text's hash pick a slot of the directory, and the slot names a bucket: a
-range of hashes that one task owns (Fagin, Nievergelt, Pippenger and Strong, 1979). The owner sorts
-its range, chains the different texts under each hash by comparing their bytes, and stores each
-once. No split can divide the copies of one text, so a bucket that they overfill is given overflow
-pages, each with an owner of its own, and one entry per text and page meets again afterwards.
+range of hashes that one task owns (Fagin, Nievergelt, Pippenger and Strong, 1979). The directory
+doubles until no bucket exceeds a capacity in bytes, so buckets and tasks grow with the corpus.
+
+An owner sorts its range, chains the different texts under each hash by comparing their bytes, and
+stores each once. No split can divide the copies of one text, so a heavy hash goes to overflow pages
+of its bucket, each with an owner of its own, and one entry per text and page meets again afterwards.
 """
 
 from collections.abc import Callable
@@ -15,63 +17,68 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masterloom.operators.joins import attach
+from masterloom.operators.ordering import running_total
 from masterloom.workspace import checkpoint, new_folder, stage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Several buckets share a shuffle partition, so that tasks are even although buckets are not.
-BUCKETS_PER_PARTITION = 4
-
-# How many more bits the directory may use than evenly filled buckets would need.
-SPARE_DEPTH = 4
-
 # What an entry weighs besides its text.
 ENTRY_BYTES = 64
 
-_CHAIN_LINK = ["hash", "page", "link"]
+# A hash is heavy if its entries would fill more than this share of a bucket.
+HEAVY_SHARE = 1 / 8
+
+# The least capacity that is chosen by default.
+MIN_BUCKET_BYTES = 1024 * 1024
+
+# The directory is looked up in rows of this many slots, so that millions of them can be broadcast.
+SLOTS_PER_ROW = 1024
+
+# Up to this many probed buckets are named in the scan of the entries; beyond, all are read.
+MAX_LISTED_BUCKETS = 100_000
+
+_OWNER = ["paged", "bucket", "owner"]
+_CHAIN_LINK = ["hash", "owner", "link"]
 
 
 @dataclass(frozen=True)
 class HashIndex:
     """The tables of an index, as they are stored in its folder.
 
-    ``directory`` has a row per ``slot`` with its ``bucket``, that bucket's local ``depth`` and its
-    number of ``pages``. ``entries`` has a row per document, placed by ``hash``, ``page`` and
+    ``directory`` has a row per ``slot`` with its ``bucket`` and that bucket's local ``depth``.
+    ``entries`` has a row per document, in a folder per bucket, placed by ``owner``, ``hash`` and
     ``link``; the first entry of each link holds the whole ``row``.
     """
 
     directory: DataFrame
+    global_depth: int
     entries: DataFrame
     normalise: Callable[[Column], Column]
     hash_function: Callable[[Column], Column]
 
     def memberships(self) -> DataFrame:
         """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-        return self._settled().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+        return self.entries.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
     def survivors(self) -> DataFrame:
-        """The rows that stay, with all their columns."""
-        return self._settled().where("kept").select("row.*")
+        """The rows that stay, with all their columns. This is a plain scan of the stored entries."""
+        return self.entries.where("kept").select("row.*")
 
     def unseen(self, docs: DataFrame) -> DataFrame:
         """The rows of a later batch whose texts the index does not hold.
 
-        Only the stored texts that share a hash with one of the batch are shuffled to be compared.
+        Only the buckets that the directory names for the batch are read, and of their texts only
+        those that share a hash with one of the batch are shuffled to be compared.
         """
-        probes = _comparable(_hashed(docs, self.normalise, self.hash_function), self.normalise)
-        rivals = attach(self.entries.where("kept"), probes[["hash"]].distinct(), ["hash"], "semi")
-        known = _comparable(rivals, self.normalise)
-        return probes.join(known, ["hash", "bytes"], "anti").select("row.*")
-
-    def _settled(self) -> DataFrame:
-        heads = _comparable(self.entries.where("kept AND pages > 1"), self.normalise)
-        return attach(self.entries, _settle_pages(heads), _CHAIN_LINK).withColumns(
-            {
-                "keep_id": F.expr("IF(wins IS NULL, keep_id, overall_id)"),
-                "group_size": F.coalesce("overall_size", "group_size"),
-                "kept": F.col("kept") & F.coalesce("wins", F.lit(True)),
-            }
-        )
+        hashed = _hashed(docs, self.normalise, self.hash_function)
+        probes = checkpoint(_locate(hashed[["hash"]].distinct(), self.directory, self.global_depth))
+        probed = probes.rows.select("bucket").distinct().take(MAX_LISTED_BUCKETS + 1)
+        stored = self.entries.where("kept")
+        if len(probed) <= MAX_LISTED_BUCKETS:
+            stored = stored.where(F.col("bucket").isin([bucket for (bucket,) in probed]))
+        known = _comparable(attach(stored, probes, ["bucket", "hash"], "semi"), self.normalise)
+        new = _comparable(hashed, self.normalise).join(known, ["hash", "bytes"], "anti")
+        return new.select("row.*")
 
 
 def without_white_space(text: Column) -> Column:
@@ -84,35 +91,33 @@ def build_hash_index(
     folder: str | None = None,
     normalise: Callable[[Column], Column] = without_white_space,
     hash_function: Callable[[Column], Column] = F.xxhash64,
+    bucket_bytes: int | None = None,
 ) -> HashIndex:
     """Index every row by its normalised ``text``, and decide which of equal rows stays.
 
     That is the row with the most code points in its original text, then the smallest ``doc_id``;
     a null id comes last. Of rows that tie in both, exactly one stays. Null and empty texts are
-    equal, and other columns are carried along. Equality never rests on ``hash_function``, which
-    may be any 64-bit hash.
+    equal, other columns are carried along, and no rows give an index without entries. Equality
+    never rests on ``hash_function``, which may be any hash.
 
-    The texts are read twice and shuffled once. The capacity of a bucket, and with it the largest
-    possible directory, follows from ``spark.sql.shuffle.partitions``. The index is written to a
-    new ``folder`` that all executors share, by default one under ``spark.checkpoint.dir``.
+    The texts are read twice and shuffled once. A bucket holds at most ``bucket_bytes`` of them, by
+    default as much as Spark gives to one task of a scan. The index is written to a new ``folder``
+    that all executors share, by default one under ``spark.checkpoint.dir``.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = BUCKETS_PER_PARTITION * partitions
-    folder = folder or new_folder(docs.sparkSession, "hash_index")
+    spark = docs.sparkSession
+    folder = folder or new_folder(spark, "hash_index")
     hashed = _hashed(docs, normalise, hash_function)
-    global_depth, slots = _grow_directory(hashed, buckets, buckets.bit_length() + SPARE_DEPTH)
-    directory = stage(slots, folder=f"{folder}/directory")
+    weight = F.zeroifnull(F.octet_length("row.text")).cast("bigint") + ENTRY_BYTES
+    loads = stage(hashed.groupBy("hash").agg(F.sum(weight).alias("load"), F.count("*").alias("n")))
+    capacity = bucket_bytes or _default_capacity(loads.rows)
+    is_heavy = F.col("load") > HEAVY_SHARE * capacity
 
-    # A task's number is part of the lot, so that rows which repeat in full are spread as well.
-    lot = F.xxhash64("row.doc_id", F.spark_partition_id())
-    slotted = hashed.withColumn("slot", _leading_bits(F.col("hash"), global_depth))
-    owned = (
-        attach(slotted, directory, ["slot"])
-        .select("bucket", "pages", F.pmod(lot, F.col("pages")).alias("page"), "hash", "row")
-        .repartition(partitions, "bucket", "page")
-    )
-    entries = stage(_chain(_comparable(owned, normalise)), folder=f"{folder}/entries")
-    return HashIndex(directory.rows, entries.rows, normalise, hash_function)
+    global_depth, slots = _grow_directory(loads.rows.where(~is_heavy), capacity)
+    directory = stage(slots, folder=f"{folder}/directory").rows
+    heavy = loads.rows.where(is_heavy)
+    owned = _send_to_owners(_locate(hashed, directory, global_depth), directory, heavy, capacity)
+    entries = _store(_chain(_comparable(owned, normalise)), f"{folder}/entries", normalise)
+    return HashIndex(directory, global_depth, entries, normalise, hash_function)
 
 
 def open_hash_index(
@@ -122,53 +127,106 @@ def open_hash_index(
     hash_function: Callable[[Column], Column] = F.xxhash64,
 ) -> HashIndex:
     """An index that `build_hash_index` wrote with the same two functions."""
-    tables = (spark.read.parquet(f"{folder}/{name}") for name in ("directory", "entries"))
-    return HashIndex(*tables, normalise, hash_function)
+    directory, entries = (spark.read.parquet(f"{folder}/{name}") for name in ("directory", "entries"))
+    (global_depth,) = directory.agg(F.max("depth")).first()
+    return HashIndex(directory, global_depth, _settled(entries), normalise, hash_function)
 
 
 def _hashed(docs: DataFrame, normalise: Callable, hash_function: Callable) -> DataFrame:
-    text_hash = hash_function(normalise(F.col("text")))
+    """Hashing once more spreads the leading bits of any hash, or no doubling might part its values."""
+    text_hash = F.xxhash64(hash_function(normalise(F.col("text"))))
     return docs.select(text_hash.alias("hash"), F.struct("*").alias("row"))
 
 
-def _grow_directory(hashed: DataFrame, buckets: int, max_depth: int) -> tuple[int, DataFrame]:
+def _default_capacity(loads: DataFrame) -> int:
+    """``spark.sql.files.maxPartitionBytes``, or less if that would leave cores without a bucket."""
+    spark = loads.sparkSession
+    per_core = _total(loads) // spark.sparkContext.defaultParallelism
+    per_scan_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(per_scan_task, max(2 * per_core, MIN_BUCKET_BYTES))
+
+
+def _total(loads: DataFrame) -> int:
+    return loads.agg(F.zeroifnull(F.sum("load"))).first()[0]
+
+
+def _grow_directory(loads: DataFrame, capacity: int) -> tuple[int, DataFrame]:
     """Double the directory until no bucket is overfull; return its global depth and its slots.
 
-    Loads are summed per cell, the narrowest range that a bucket can have. A bucket is overfull if
-    it exceeds the capacity even without its heaviest cell, whose excess goes to overflow pages.
+    It starts at the greatest depth at which the mean bucket would still be full.
     """
-    spark = hashed.sparkSession
-    weight = F.zeroifnull(F.octet_length("row.text")).cast("bigint") + ENTRY_BYTES
-    cell = _leading_bits(F.col("hash"), max_depth).alias("cell")
-    cells = checkpoint(hashed.groupBy(cell).agg(F.sum(weight).alias("load"))).rows
-    capacity = cells.agg(F.sum("load") / buckets).scalar()
-
-    every_depth = F.explode(F.sequence(F.lit(0), F.lit(max_depth - 1))).alias("depth")
-    overfull = stage(
-        cells.select("*", every_depth)
-        .groupBy("depth", F.expr(f"shiftright(cell, {max_depth} - depth)").alias("slot"))
-        .agg((F.sum("load") - F.max("load")).alias("divisible"))
-        .where(F.col("divisible") > capacity)
-        .select("depth", "slot", F.lit(1).alias("split"))
-    )
-    global_depth = overfull.rows.agg(F.zeroifnull(F.max("depth") + 1)).first()[0]
-
-    # Each doubling makes two slots of one. They go on sharing their bucket unless it is overfull.
-    directory = spark.range(1, numPartitions=1).selectExpr("id AS slot", "0 AS depth")
-    for doublings in range(global_depth):
-        directory = attach(directory, overfull, ["depth", "slot"]).selectExpr(
-            "explode(array(2 * slot, 2 * slot + 1)) AS slot",
-            f"IF(depth = {doublings}, depth + zeroifnull(split), depth) AS depth",
+    depth = max(_total(loads) // capacity, 1).bit_length() - 1
+    directory = loads.sparkSession.range(2**depth).selectExpr("id AS slot", f"{depth} AS depth")
+    while True:
+        buckets = loads.groupBy(_leading_bits(F.col("hash"), depth).alias("slot"))
+        splits = checkpoint(buckets.agg((F.sum("load") > capacity).alias("split")).where("split"))
+        if not splits.count:
+            break
+        # Each doubling makes two slots of one. They go on sharing their bucket unless it splits.
+        directory = attach(directory, splits, ["slot"]).selectExpr(
+            "explode(array(2 * slot, 2 * slot + 1)) AS slot", "IF(split, depth + 1, depth) AS depth"
         )
+        depth += 1
+    opens_bucket = F.expr(f"int(slot > 0 AND slot % shiftleft(1L, {depth} - depth) = 0)")
+    return depth, running_total(directory, [], ["slot"], opens_bucket, "bucket")
+
+
+def _locate(hashed: DataFrame, directory: DataFrame, global_depth: int) -> DataFrame:
+    """Add the ``bucket`` that the directory names for each ``hash``."""
+    row_number = F.expr(f"slot DIV {SLOTS_PER_ROW}").alias("slots")
+    # Buckets are numbered in the order of their slots, so sorting puts each at its slot.
+    rows = directory.groupBy(row_number).agg(F.sort_array(F.collect_list("bucket")).alias("bucket"))
+    slotted = hashed.withColumn("slot", _leading_bits(F.col("hash"), global_depth))
+    found = attach(slotted.select("*", row_number), rows, ["slots"])
+    return found.selectExpr(*hashed.columns, f"int(bucket[int(slot % {SLOTS_PER_ROW})]) AS bucket")
+
 
-    slot = F.shiftright("cell", max_depth - global_depth).alias("slot")
-    pages = cells.withColumn("pages", F.ceil(F.col("load") / capacity)).where("pages > 1")
-    unused_bits = f"{global_depth} - depth"
-    return global_depth, (
-        attach(directory, pages.groupBy(slot).agg(F.max("pages").alias("pages")), ["slot"])
-        .withColumn("bucket", F.expr(f"shiftleft(shiftright(slot, {unused_bits}), {unused_bits})"))
-        .withColumn("pages", F.max(F.nvl("pages", F.lit(1))).over(Window.partitionBy("bucket")))
+def _send_to_owners(
+    located: DataFrame, directory: DataFrame, heavy: DataFrame, capacity: int
+) -> DataFrame:
+    """Give each bucket a task, and after those each overflow page. These are about half full.
+
+    A row is ``paged`` if its hash has several pages, so that its owner doesn't see all its copies.
+    """
+    (n_owners,) = directory.agg(F.max("bucket") + 1).first()
+    place = {"owner": F.col("bucket"), "paged": F.lit(False)}
+    if not heavy.isEmpty():
+        pages = heavy.select("hash", F.least(F.ceil(2 * heavy.load / capacity), "n").alias("pages"))
+        overflow = checkpoint(running_total(pages, [], ["hash"], F.col("pages"), "pages_so_far"))
+        # A task's number is part of the lot, so that rows which repeat in full are spread as well.
+        lot = F.pmod(F.xxhash64("row.doc_id", F.spark_partition_id()), F.col("pages"))
+        owner = n_owners + F.col("pages_so_far") - 1 - lot
+        place = {"owner": F.coalesce(owner, "bucket"), "paged": F.zeroifnull("pages") > 1}
+        located = attach(located, overflow, ["hash"])
+        n_owners += overflow.rows.agg(F.max("pages_so_far")).first()[0]
+    placed = located.select("hash", "row", "bucket", *(place[c].cast("int").alias(c) for c in place))
+    return placed.repartitionById(n_owners, "owner")
+
+
+def _store(chained: DataFrame, folder: str, normalise: Callable[[Column], Column]) -> DataFrame:
+    """File the entries by bucket. Paged ones are filed once more, as their pages agree on them."""
+    stored = stage(chained, ["paged", "bucket"], folder)
+    paged = stored.rows.where("paged = 1")
+    if not stored.count:
+        # A folder without any file could not be opened later.
+        stored.rows.drop("paged", "bucket").write.parquet(f"{folder}/paged=0/bucket=0")
+    if paged.isEmpty():
+        return _settled(stored.rows)
+    overall = _settle_pages(_comparable(paged.where("kept"), normalise))
+    agreed = attach(paged, overall, _CHAIN_LINK).withColumns(
+        {
+            "keep_id": F.expr("IF(wins IS NULL, keep_id, overall_id)"),
+            "group_size": F.coalesce("overall_size", "group_size"),
+            "kept": F.col("kept") & F.coalesce("wins", F.lit(True)),
+            "paged": F.lit(0),
+        }
     )
+    agreed.select(paged.columns).write.partitionBy("paged", "bucket").mode("append").parquet(folder)
+    return _settled(chained.sparkSession.read.schema(chained.schema).parquet(folder))
+
+
+def _settled(entries: DataFrame) -> DataFrame:
+    return entries.where("paged = 0").drop("paged")
 
 
 def _comparable(rows: DataFrame, normalise: Callable[[Column], Column]) -> DataFrame:
@@ -187,9 +245,9 @@ def _best_first() -> list[Column]:
 
 def _chain(owned: DataFrame) -> DataFrame:
     """The owner's work, in one sort: number the distinct texts of a hash, and rank their copies."""
-    chain = Window.partitionBy("bucket", "page", "hash")
+    chain = Window.partitionBy(*_OWNER, "hash")
     ordered = chain.orderBy("bytes", *_best_first())
-    copies = Window.partitionBy("bucket", "page", "hash", "bytes").orderBy(*_best_first())
+    copies = Window.partitionBy(*_OWNER, "hash", "bytes").orderBy(*_best_first())
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = owned.withColumns(
         {
@@ -209,7 +267,7 @@ def _chain(owned: DataFrame) -> DataFrame:
 
 def _settle_pages(heads: DataFrame) -> DataFrame:
     """Compare the bytes of the pages' first entries. A text has at most one per page."""
-    copies = Window.partitionBy("hash", "bytes").orderBy(*_best_first(), "page")
+    copies = Window.partitionBy("hash", "bytes").orderBy(*_best_first(), "owner")
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         heads.select(
