@@ -7,6 +7,7 @@ toxic together although neither is alone, in time linear in the number of terms.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from zlib import crc32
 
@@ -22,7 +23,8 @@ from masterloom.llm.words import ALPHANUMERIC, split_words, text_slices
 from masterloom.operators.dedupe import keep_first
 from masterloom.workspace import stage
 
-HASH_BITS = 26
+# Odd multipliers that turn a term's 32-bit hash into cells of the model's table.
+CELL_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 # A word is a term, and so are its beginnings, which stand in for its inflected forms. They have
 # several lengths, as the stems of some languages are much longer than those of others.
@@ -37,13 +39,13 @@ class Training:
     """How the model is fitted.
 
     It is fitted in one process, on a pseudorandom sample of at most ``max_examples`` labelled
-    documents that have at most ``max_example_terms`` terms in all. It keeps the ``max_terms`` most
-    widespread terms, which bounds what is sent to the executors.
+    documents that have at most ``max_example_terms`` terms in all. Its table has two to the
+    power of ``table_bits`` rows, whatever the vocabulary; terms share rows rather than go without.
     """
 
     max_examples: int = 20_000
     max_example_terms: int = 10_000_000
-    max_terms: int = 2**17
+    table_bits: int = 18
     factors: int = 8
     epochs: int = 3
     min_steps: int = 300
@@ -56,14 +58,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes, and for each its emphasis, its weight and then its factors.
+    """A table of fixed size, in which every term's hash picks a weight and then its factors.
 
     An ordinary term has the value 1 / sqrt(terms in the text), so that length alone proves nothing.
     A term that the labels single out has its ``emphasis`` if that is more, so that a long text
-    does not dilute it.
+    does not dilute it. Emphasis is written to several cells and read as the least of them, so that
+    a harmless word which shares a row with an insult does not share its emphasis.
     """
 
-    terms: np.ndarray
     emphasis: np.ndarray
     parameters: np.ndarray
     bias: np.ndarray
@@ -73,13 +75,11 @@ class ToxicityModel:
         return self.forward(*self.features(*hashed_terms(texts)))[0]
 
     def features(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The known terms of each text: their positions in the model, values and bounds."""
-        positions = look_up(self.terms, np.arange(len(self.terms), dtype=np.int32), hashes, -1)
-        known = np.flatnonzero(positions >= 0)
-        positions, known_bounds = positions[known], np.searchsorted(known, bounds)
+        """The terms of each text: their rows in the table, their values and their bounds."""
+        positions, *further = _cells(hashes, len(self.parameters))
+        emphasis = reduce(np.minimum, (self.emphasis[cells] for cells in (positions, *further)))
         ordinary = (1 / np.sqrt(np.maximum(np.diff(bounds), 1))).astype(np.float32)
-        values = np.maximum(self.emphasis[positions], np.repeat(ordinary, np.diff(known_bounds)))
-        return positions, values, known_bounds
+        return positions, np.maximum(emphasis, np.repeat(ordinary, np.diff(bounds))), bounds
 
     def forward(
         self, positions: np.ndarray, values: np.ndarray, bounds: np.ndarray
@@ -100,9 +100,8 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stems = (pc.utf8_slice_codeunits(words, 0, n).dictionary_encode() for n in STEM_LETTERS)
     hashes = np.stack([_hash(words), *(_hash(s.dictionary)[s.indices.to_numpy()] for s in stems)])
     pairs = _sorted_distinct(row_numbers(bounds) << 32 | encoded.indices.to_numpy())
-    keys = _sorted_distinct(hashes.take(pairs & 0xFFFFFFFF, axis=1) | pairs >> 32 << HASH_BITS)
-    distinct_bounds = np.searchsorted(keys, np.arange(len(bounds)) << HASH_BITS)
-    return (keys & (2**HASH_BITS - 1)).astype(np.int32), distinct_bounds
+    keys = _sorted_distinct(hashes.take(pairs & 0xFFFFFFFF, axis=1) | pairs >> 32 << 32)
+    return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(bounds)) << 32)
 
 
 def train_toxicity_model(
@@ -134,15 +133,15 @@ def train_toxicity_model(
     if len(beyond):
         examples = examples.where(F.col("lot") < int(beyond.iloc[0]))
     by_text = {row.lot: row for row in sorted(examples.select("lot", "toxic", "terms").collect())}
-    texts = [np.frombuffer(row.terms, np.int32) for row in by_text.values()]
+    texts = [np.frombuffer(row.terms, np.uint32) for row in by_text.values()]
     return fit(texts, np.array([row.toxic for row in by_text.values()], bool), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Each row's ``doc_id``, ``score``, and ``predicted``: 1 from the threshold on, else 0.
 
-    The score depends on the whole ``text`` and nothing else. A text that is null, empty or without
-    known terms gets the score of the bias alone; that is 0.5 if there was nothing to learn from.
+    The score depends on the whole ``text`` and nothing else. A text that is null or empty gets the
+    score of the bias alone. If there was nothing to learn from, all get 0.5. No rows give none.
     """
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -157,17 +156,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Minimise the log loss on texts given as distinct term hashes, by AdaGrad in small batches."""
     random = np.random.default_rng(training.seed)
-    terms, emphasis = _choose_terms(texts, toxic, training.max_terms)
-    parameters = random.normal(0, 0.01, (len(terms), 1 + training.factors)).astype(np.float32)
-    parameters[:, 0] = 0
+    parameters = np.zeros((2**training.table_bits, 1 + training.factors), np.float32)
     prior = np.log([(toxic.sum() + 1) / ((~toxic).sum() + 1)])
-    model = ToxicityModel(terms, emphasis, parameters, prior)
+    model = ToxicityModel(_emphasis(texts, toxic, len(parameters)), parameters, prior)
 
     batches = []
     for start in range(0, len(texts), training.batch_size):
         batch = texts[start : start + training.batch_size]
         features = model.features(np.concatenate(batch), bounds_of(list(map(len, batch))))
         batches.append((*features, toxic[start : start + training.batch_size]))
+    # Factors need a nudge to leave zero, but rows that no example reaches are to stay there.
+    is_reached = np.zeros(len(parameters), bool)
+    for positions, *_ in batches:
+        is_reached[positions] = True
+    parameters[is_reached, 1:] = random.normal(0, 0.01, (is_reached.sum(), training.factors))
     epochs = max(training.epochs, ceil(training.min_steps / max(len(batches), 1)))
 
     rates = np.float32([training.learning_rate, *[training.factor_rate] * training.factors])
@@ -191,30 +193,34 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> T
     return model
 
 
-def _choose_terms(
-    texts: Sequence[np.ndarray], toxic: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The most widespread terms of those in two texts or more, and their emphasis.
+def _emphasis(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """A table in which each cell has the greatest emphasis of its terms.
 
     Emphasis grows with the square of how far beyond its due a term is found in toxic texts. That is
-    weighed by the likelihood ratio against chance, allowing for the number of terms tried.
+    weighed by the likelihood ratio against chance, allowing for the number of recurring terms.
     """
 
     def count(chosen: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.zeros(0, np.int32), *chosen]), return_counts=True)
+        return np.unique(np.concatenate([np.zeros(0, np.uint32), *chosen]), return_counts=True)
 
-    terms, in_all = count(texts)
-    toxic_terms, toxic_counts = count(text for text, is_toxic in zip(texts, toxic) if is_toxic)
-    due = (toxic_counts.sum() + 1) / (in_all.sum() + 2)
-    widespread = np.sort(np.argsort(-in_all, kind="stable")[: min(limit, (in_all > 1).sum())])
-    terms, in_all = terms[widespread], in_all[widespread]
-    in_toxic = look_up(toxic_terms, toxic_counts, terms, 0)
+    all_terms, counts = count(texts)
+    terms, in_toxic = count(text for text, is_toxic in zip(texts, toxic) if is_toxic)
+    due, in_all = (in_toxic.sum() + 1) / (counts.sum() + 2), look_up(all_terms, counts, terms, 0)
 
     share = np.clip(in_toxic / in_all, 1e-6, 1 - 1e-6)
     in_clean = in_all - in_toxic
     evidence = in_toxic * np.log(share / due) + in_clean * np.log((1 - share) / (1 - due))
-    excess = _sigmoid(evidence - np.log(len(terms) + 1)) * np.maximum(share - due, 0) / (1 - due)
-    return terms, (MAX_EMPHASIS * np.square(excess)).astype(np.float32)
+    certainty = _sigmoid(evidence - np.log(np.count_nonzero(counts > 1) + 1))
+    excess = certainty * np.maximum(share - due, 0) / (1 - due)
+    table = np.zeros(size, np.float32)
+    for cells in _cells(terms, size):
+        np.maximum.at(table, cells, (MAX_EMPHASIS * np.square(excess)).astype(np.float32))
+    return table
+
+
+def _cells(hashes: np.ndarray, size: int) -> list[np.ndarray]:
+    """A few independent cells for each hash, in a table whose size is a power of two."""
+    return [hashes * np.uint32(factor) >> (33 - size.bit_length()) for factor in CELL_MULTIPLIERS]
 
 
 def _examples(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -232,7 +238,7 @@ def _sorted_distinct(keys: np.ndarray) -> np.ndarray:
 
 def _hash(words: pa.Array) -> np.ndarray:
     encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(crc32, encoded), np.int64, len(words)) & (2**HASH_BITS - 1)
+    return np.fromiter(map(crc32, encoded), np.int64, len(words))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from shutil import copyfile
 from zlib import crc32
 
@@ -18,6 +18,7 @@ from masterloom.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
+from tests.llm import brute_force
 from tests.llm.corpus import documents, frame, stored, write_corpus
 from tests.support import rows_of
 
@@ -43,10 +44,19 @@ def fitted(texts, toxic, **options):
     return fit(np.split(hashes, bounds[1:-1]), toxic, Training(**options))
 
 
-def test_every_row_gets_a_score(corpus):
-    rows = queries.toxicity_scores(*corpus).collect()
-    ids = stored(corpus[1], "documents", "doc_id")
-    assert Counter((row.doc_id,) for row in rows) == Counter(ids)
+def test_every_row_gets_the_score_of_all_its_terms_and_pairs(corpus, monkeypatch):
+    models = []
+
+    def remembering(*inputs):
+        models.append(train_toxicity_model(*inputs))
+        return models[0]
+
+    monkeypatch.setattr(queries, "train_toxicity_model", remembering)
+    rows = rows_of(queries.toxicity_scores(*corpus))
+    docs = stored(corpus[1], "documents", "doc_id", "text")
+    expected = sorted((n is not None, n, brute_force.toxicity(models[0], text)) for n, text in docs)
+    assert [row[0] for row in rows] == [doc_id for _, doc_id, _ in expected]
+    assert [row[2] for row in rows] == pytest.approx([score for *_, score in expected], abs=1e-4)
     for doc_id, held_out, score, predicted in rows:
         assert 0 <= score <= 1 and predicted == (score >= 0.7) and held_out == is_held_out(doc_id)
 
@@ -69,6 +79,20 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
     assert ((with_pairs >= 0.7) == toxic).mean() > 0.98 and ((linear >= 0.5) == toxic).mean() < 0.65
 
 
+def test_a_rare_insult_is_learned_beside_any_number_of_commoner_terms():
+    # 160,000 made-up words occur in 12 texts each, and a made-up insult in 10.
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=4)]
+    rng, texts = random.Random(5), []
+    for _ in range(12):
+        rng.shuffle(words)
+        texts += [" ".join(words[start : start + 400]) for start in range(0, len(words), 400)]
+    toxic = np.arange(len(texts)) % 480 == 0
+    model = fitted(pa.array([f"{text}{' zorv' * bad}" for text, bad in zip(texts, toxic.tolist())]), toxic)
+    harmless = [" ".join(rng.sample(words, 400)) for _ in range(300)]
+    assert model.score(pa.array(harmless)).max() < 0.1
+    assert model.score(pa.array([f"{text} zorv" for text in harmless])).min() >= 0.7
+
+
 def test_an_unseen_form_is_known_by_a_long_stem():
     # Made-up words, whose first four letters say nothing about toxicity.
     toxic = np.arange(200) % 2 == 0
