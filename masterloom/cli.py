@@ -205,9 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     option([*deciding, undo], "--data", "folder of item master and crosswalk, to rebuild versions")
     for command in deciding:
         choice = parsers[command].add_mutually_exclusive_group(required=True)
-        choice.add_argument("--delivery", help="these deliveries", type=int, nargs="+", metavar="ID")
+        choice.add_argument("--delivery", help="the deliveries with these ids", type=int, nargs="+")
         choice.add_argument("--run-date", help="the monthly runs of this day", **day)
-        choice.add_argument("--since", help="all runs from this moment", type=datetime.fromisoformat)
+        choice.add_argument("--since", help="all runs from then on", type=datetime.fromisoformat)
     option([undo], "--run-date", "the day of the run", required=True, **day)
     option([undo], "--currency", "the run's currency, if that day had several")
     option([watch], "--inbox", "folder in which new Parquet files appear", required=True)

@@ -80,7 +80,8 @@ class Backfill:
             append_run_ledger(labels.where(~is_pending), self.store.root)
             if self.store.decisions.appends():
                 # A reinstatement that was stopped leaves its deliveries for a backfill to publish.
-                log_changes(self.store, unlogged_changes(self.store, [v.location for v in versions]))
+                locations = [version.location for version in versions]
+                log_changes(self.store, unlogged_changes(self.store, locations))
             yield Step(LOGGED, versions)
             if not pending:
                 return
@@ -91,7 +92,7 @@ class Backfill:
         self.store.publish_all(self._masters(rows, ["delivery_id"]), versions)
 
     def rebuild(self, versions: Sequence[Version]) -> None:
-        """Build these versions from their archived catalogs, reading no other part of the archive."""
+        """Build these versions from their archived catalogs, and read no others."""
         rows = read_archive(self.store.spark, self.store.root, versions)
         self.store.replace(self._masters(rows, list(VERSION_KEYS)), versions)
 

@@ -36,8 +36,8 @@ def withdraw(
     stream publishes a withdrawn delivery again, while deliveries that arrive later are unaffected.
 
     A delivery that comes to stand is rebuilt from the archive by ``builder``. A monthly run, and
-    without a builder any run, comes back as the very files that it had published, if these are still
-    kept. If a run can be had in neither way, nothing is decided and `InputError` is raised.
+    without a builder any run, comes back as the very files that it had published, if these are
+    still kept. If a run can be had in neither way, nothing is decided and `InputError` is raised.
 
     Give a ``request`` name if a scheduler may repeat the call much later: a request that is on
     record is completed, but not applied to runs that have arrived or been reinstated since.
@@ -53,7 +53,10 @@ def reinstate(
 
 
 def undo_run(
-    store: VersionStore, run_date: date, currency: str | None = None, builder: Backfill | None = None
+    store: VersionStore,
+    run_date: date,
+    currency: str | None = None,
+    builder: Backfill | None = None,
 ) -> DataFrame:
     """Withdraw one monthly run. Its ``currency`` is needed only if that day had several."""
     chosen = is_monthly_run(run_date)

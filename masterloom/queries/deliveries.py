@@ -121,7 +121,7 @@ def reinstate_withdrawn_deliveries(
     sound_from: datetime = datetime(2025, 5, 1),
     rules: MasterRules = MasterRules(),
 ) -> DataFrame:
-    """Roll early deliveries back, publish the later ones, reinstate some, and read the whole log."""
+    """Roll early deliveries back, publish the later ones, reinstate some, and read the log."""
     tables, run_at = Tables(spark, data_dir), F.col("run_at")
     job = backfill.Backfill.of(tables, output_root(spark, root), rules, archives=True)
     early = run_at < rollback.moment(noticed_at)

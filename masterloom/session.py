@@ -14,6 +14,8 @@ SETTINGS = {
     # Micro-batches and graph passes repeat their stages, and should find the code compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A Python task holds a batch several times over, outside the heap. Spark's default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording a call site per column triples the time it takes to declare a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,7 +5,8 @@ file that names the delivery it was built from. Folders are put in place only wh
 stopped job leaves no version half done, and the markers tell a restart what remains.
 
 ``<root>/withdrawals`` records every decision to withdraw a run or to reinstate it. A run's latest
-decision is its tombstone: as long as that says withdrawn, the store refuses to publish the delivery.
+decision is its tombstone: as long as that says withdrawn, the store refuses to publish the
+delivery.
 """
 
 import re
@@ -127,7 +128,7 @@ class VersionStore:
         self.replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
 
     def replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
-        """Replace several versions in one job; ``period`` and ``currency`` tell their rows apart."""
+        """Replace several versions in one job; `VERSION_KEYS` tell their rows apart."""
         draft = new_draft(self.root)
         export = export_layout(labelled, keep=VERSION_KEYS)
         export.write.partitionBy(*VERSION_KEYS).parquet(f"{draft}/{AREA}")

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI. A catalog would look for a relative one in its warehouse."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of the files in a folder."""
     file_system, path = _resolve(spark, location)

@@ -111,7 +111,7 @@ def test_watch_works_off_the_inbox(run, spark, root, data_dir):
     assert rows_of(SellableArticlesJob(spark, root).read(), "partnum") == [("A",)]
 
 
-def test_a_monthly_run_is_undone_without_any_of_its_inputs(run, root, sheet_options, tmp_path, capsys):
+def test_a_monthly_run_is_undone_without_its_inputs(run, root, sheet_options, tmp_path, capsys):
     options = ["run", *sheet_options, "--format=csv", "--sheet"]
     assert run(*options, "--run-date=2024-03-05") == 0
     mistaken = tmp_path / "catalog.csv"

@@ -28,7 +28,8 @@ from masterloom.streaming.versions import MasterVersionsJob
 from tests.support import catalog, fail_once, offers, rows_of, write_tables
 
 # When each delivery was run. Two of them share an instant, and the last has no rows.
-RUN_AT = [datetime(2025, *day) for day in ((4, 1), (5, 5), (5, 6), (5, 6), (6, 1), (6, 9), (6, 20))]
+DAYS = (4, 1), (5, 5), (5, 6), (5, 6), (6, 1), (6, 9), (6, 20)
+RUN_AT = [datetime(2025, *day) for day in DAYS]
 FIRST_RUN, SECOND_RUN = date(2025, 7, 1), date(2025, 7, 31)
 
 
@@ -228,7 +229,8 @@ def test_a_run_whose_files_are_no_longer_kept_is_rebuilt_from_the_archive(tables
 
 def test_a_kept_run_returns_as_it_was_whatever_the_item_master_says_now(tables, run_twice, root):
     job = Backfill.of(tables, copytree(run_twice[0], root))
-    rollback.undo_run(job.store, SECOND_RUN, builder=replace(job, item_master=tables.items.limit(0)))
+    without_items = replace(job, item_master=tables.items.limit(0))
+    rollback.undo_run(job.store, SECOND_RUN, builder=without_items)
     assert rows_of(job.store.read(), "eccn_fvalue") == [("EAR99",)]
 
 
