@@ -1,154 +1,240 @@
 """Learning a wrapper for each host from all its pages, and extracting their main text with it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from masterloom.llm.html_tokens import parse_page
-from masterloom.llm.main_text import main_text
-from masterloom.llm.tasks import Batches, map_batches
+from masterloom.llm import wrappers
+from masterloom.llm.html_tokens import HINTS, TEXT, Page, parse_page
+from masterloom.llm.main_text import WITNESSES, main_text
+from masterloom.llm.page_parts import Site
+from masterloom.llm.tasks import Batches, map_batches, record_batches
 from masterloom.llm.urls import url_host
-from masterloom.llm.wrappers import (
-    Term,
-    dumps,
-    expression,
-    generalise,
-    loads,
-    page_wrapper,
-    paths,
-    prune,
-)
-from masterloom.operators.joins import attach
-from masterloom.workspace import stage
+from masterloom.llm.wrappers import Spread, Term, flatten, generalise, hash_text, page_wrapper
+from masterloom.operators.dedupe import keep_first
+from masterloom.operators.joins import attach, fits_broadcast
+from masterloom.workspace import checkpoint, stage
+
+# A wrapper lists a text if it stands on one in so many of the pages that have a slot for it.
+COMMON_ONE_IN = 10
 
 # The page shapes of one host are aligned by up to this many tasks, and their results by one more.
 PARTS_PER_HOST = 256
 
-# The wrappers, and the pages, that a task holds before it passes them on.
+# Where pages have to be shuffled to their wrappers, one task gets about this many of a host.
+PAGES_PER_TASK = 2000
+
+# The rows that a task turns into Python objects at once.
 ROWS_AT_ONCE = 500
 
-_SHAPES = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
-_SHAPES_DDL = "host string, shape bigint, wrapper string"
+# The shapes that a task remembers having written out. Forgetting one only repeats it.
+REMEMBERED_SHAPES = 100_000
+
+_BLOCK = pa.struct(
+    {"slot": pa.int32(), "path": pa.int64(), "text": pa.int64(), "chars": pa.int32()}
+)
+_OUTLINES = pa.schema(
+    {
+        "host": pa.string(),
+        "identity": pa.int64(),
+        "shape": pa.int64(),
+        "blocks": pa.list_(_BLOCK),
+        "wrapper": pa.string(),
+        "paths": pa.list_(pa.int64()),
+    }
+)
+_WRAPPERS = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+_TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_SHAPE = ["host", "shape"]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A ``wrapper`` per ``host``, as JSON that `wrappers.loads` reads, from ``url`` and ``html``.
 
-    No page is shuffled: each task first merges its pages of the same host and shape, which can be
-    done in any order. The distinct shapes are then aligned in the order of their hashes, so the
-    result does not depend on how the pages are partitioned. Pages without a host are left out.
+    No page is shuffled, only its outline: its shape, and a hash of each text. Spark counts on how
+    many different pages each text stands, which tells every slot how much of it varies. The
+    distinct shapes are then aligned in the order of their hashes, so the result does not depend on
+    partitions.
 
-    Whole pages are learned, and every layout of a host becomes a branch of its wrapper. Only terms
-    that no second page of the host has are left out, as that page brings them along itself. So a
-    wrapper grows with the host's templates, not with the markup that each page names for itself.
+    Whole pages are learned, copies of a page count once, and every layout of a host becomes a
+    branch of its wrapper. Only terms that no second page has are left out, as that page brings them
+    along itself. Pages without a host are left out, and no pages give no wrappers.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").dropna(subset="host")
-    shapes = stage(map_batches(hosted, _merge_equal_shapes, _SHAPES_DDL)).rows
-    shared = _without_lone_terms(shapes)
-    parts = _align_shapes(shared.withColumn("part", F.col("shape") % PARTS_PER_HOST))
-    return _align_shapes(parts.withColumn("part", F.lit(0))).drop("shape")
+    outlines = stage(_map_rows(hosted, _outline, _OUTLINES)).rows
+    captures, any_order = outlines[[*_SHAPE, "identity", "blocks"]], ["shape", F.xxhash64("blocks")]
+    different = stage(keep_first(captures, ["host", "identity"], any_order)).rows
+
+    forms = outlines.select(*_SHAPE, "wrapper", "paths").dropna().dropDuplicates(_SHAPE)
+    sizes = different.groupBy(*_SHAPE).agg(F.count("*").alias("pages"))
+    shapes = stage(forms.join(sizes, _SHAPE)).rows
+    paths = (
+        shapes.select(*_SHAPE, "pages", F.explode(F.array_distinct("paths")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.sum("pages").alias("of"), F.min("shape").alias("shape"))
+    )
+    lone = paths.where("of = 1").groupBy(*_SHAPE).agg(F.collect_list("path").alias("lone"))
+    described = shapes.join(_slots(different, paths), _SHAPE, "left").join(lone, _SHAPE, "left")
 
+    parts = _align(described.withColumn("part", F.col("shape") % PARTS_PER_HOST), _learned)
+    return _align(parts.withColumn("part", F.lit(0)), wrappers.loads).drop("shape")
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> DataFrame:
     """Each row's ``page_id``, ``url`` and ``text``: its article, one block per line.
 
-    ``wrappers`` is a result of `infer_wrappers`, by default that for these pages. A page whose
-    host has none, or whose URL is null, is judged by its own markup. The text is empty if the
+    ``learned`` is a result of `infer_wrappers`, by default that for these pages. A page whose host
+    has no wrapper, or whose URL is null, is judged by its own markup. The text is empty if the
     ``html`` is null or has no article. Copies of a page never make its text count as template.
+    Other columns are ignored, and no rows give none.
+
+    A task reads each host's wrapper once. The wrappers are broadcast if their measured size allows;
+    otherwise the pages are shuffled to them, those of a large host to many copies.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
-    wrappers = infer_wrappers(rows) if wrappers is None else wrappers.select("host", "wrapper")
-    matched = attach(rows.withColumn("host", url_host(F.col("url"))), wrappers, ["host"])
-    return map_batches(matched, _extract, "page_id bigint, url string, text string")
-
-
-def _merge_equal_shapes(batches: Batches) -> Iterator[pa.RecordBatch]:
-    merged: dict[tuple[str, int], Term] = {}
-    for host, html in _rows(batches, "host", "html"):
-        wrapper = page_wrapper(parse_page(html))
-        for term in wrapper.walk():
-            term.blocks.clear()
-        key = host, xxh64_intdigest(expression(wrapper, constants=False).encode()) >> 1
-        merged[key] = generalise(merged[key], wrapper) if key in merged else wrapper
-        if len(merged) == ROWS_AT_ONCE:
-            yield from _batches(merged.items())
-            merged = {}
-    yield from _batches(merged.items())
-
-
-def _without_lone_terms(shapes: DataFrame) -> DataFrame:
-    """The shapes, less the terms whose path occurs on just one of all the host's pages."""
-
-    def list_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages, found = [], []
-            for (stored,) in _rows([batch], "wrapper"):
-                wrapper = loads(stored)
-                pages.append(wrapper.pages)
-                found.append(list({path for _, path in paths(wrapper)}))
-            columns = pa.array(pages, pa.int64()), pa.array(found, pa.list_(pa.int64()))
-            names = ["host", "shape", "pages", "paths"]
-            yield pa.record_batch([batch["host"], batch["shape"], *columns], names)
-
-    def drop(batches: Batches) -> Iterator[pa.RecordBatch]:
-        rows = _rows(batches, "host", "shape", "wrapper", "lone")
-        return _batches((key, prune(loads(stored), set(lone or ()))) for *key, stored, lone in rows)
-
-    schema = "host string, shape bigint, pages bigint, paths array<bigint>"
-    lone = (
-        map_batches(shapes, list_paths, schema)
-        .select("host", "shape", "pages", F.explode("paths").alias("path"))
-        .groupBy("host", "path")
-        .agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
-        .where("pages = 1")
-        .groupBy("host", "shape")
-        .agg(F.collect_list("path").alias("lone"))
+    known = checkpoint((infer_wrappers(rows) if learned is None else learned)["host", "wrapper"])
+    hosted = rows.select(url_host(F.col("url")).alias("host"), "*")
+    if not fits_broadcast(known):
+        return _map_rows(_behind_their_wrappers(hosted, known.rows), _extract_shuffled, _TEXTS)
+    shared = pages.sparkSession.sparkContext.broadcast(dict(known.rows.collect()))
+
+    def extract(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for host, own in groupby(rows, itemgetter(0)):
+            yield from _extract((row[1:] for row in own), shared.value.get(host))
+
+    return _map_rows(hosted.sortWithinPartitions("host"), extract, _TEXTS)
+
+
+def _outline(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Each page's outline. Only the task's first page of a shape spells that shape out."""
+    written = set()
+    for host, html in rows:
+        page = parse_page(html)
+        terms, parents = flatten(page_wrapper(page))
+        paths = wrappers.paths([term.label for term in terms], parents, host)
+        blocks = [
+            (slot, path, hash_text(page.texts[node]), len(page.texts[node]))
+            for slot, (term, path) in enumerate(zip(terms, paths))
+            if term.is_text
+            for node in term.nodes
+        ]
+        stored = wrappers.dumps(terms[0])
+        shape = hash_text(stored, paths[0])
+        form = (None, None) if shape in written else (stored, paths)
+        yield host, _identity(page), shape, blocks, *form
+        if len(written) == REMEMBERED_SHAPES:
+            written.clear()
+        written.add(shape)
+
+
+def _identity(page: Page) -> int:
+    """Captures are of one page if only links, and texts right inside named boxes, differ."""
+    labels = page.labels
+    plain = [
+        text
+        for label, parent, text in zip(*page)
+        if label.tag == TEXT and label.role not in HINTS and labels[parent].role not in HINTS
+    ]
+    return hash_text("\n".join(plain or page.texts))
+
+
+def _slots(pages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each shape's ``slots``: how many characters vary, how many don't, and the common texts.
+
+    Those are at most `COMMON_ONE_IN` times as many as an average page has texts.
+    """
+    placed = F.expr("inline(array_distinct(transform(blocks, b -> struct(b.path, b.text))))")
+    counts = pages.select(placed).toDF("path", "text").groupBy("path", "text").count()
+    recurring = counts.withColumnRenamed("count", "pages").where(F.col("pages") >= WITNESSES)
+    spread = attach(recurring, paths.where(F.col("of") >= WITNESSES)["path", "of"], ["path"])
+    common = spread.where(F.col("pages") * COMMON_ONE_IN >= F.col("of"))
+    return (
+        attach(pages.select(*_SHAPE, F.inline("blocks")), common, ["path", "text"])
+        .groupBy(*_SHAPE, "slot")
+        .agg(
+            F.expr("sum(IF(pages IS NULL, chars, 0)) AS own_chars"),
+            F.expr("sum(IF(pages IS NULL, 0, chars)) AS common_chars"),
+            F.expr("collect_set(IF(pages IS NULL, NULL, struct(text, pages, of))) AS common"),
+        )
+        .groupBy(*_SHAPE)
+        .agg(F.expr("collect_list(struct(slot, own_chars, common_chars, common)) AS slots"))
     )
-    return map_batches(attach(shapes, lone, ["host", "shape"]), drop, _SHAPES_DDL)
 
 
-def _align_shapes(shapes: DataFrame) -> DataFrame:
-    """Fold the wrappers of each host and ``part`` into one, whose shape is the part."""
+def _learned(
+    stored: str, paths: list[int], pages: int, slots: list[dict] | None, lone: list[int] | None
+) -> Term:
+    """The wrapper of all pages of one shape, without the terms that no other page has."""
+    terms, _ = flatten(wrappers.loads(stored))
+    for term in terms:
+        term.pages = pages
+    for slot in slots or ():
+        term = terms[slot["slot"]]
+        term.own_chars, term.common_chars = slot["own_chars"], slot["common_chars"]
+        term.common = {each["text"]: Spread(each["pages"], each["of"]) for each in slot["common"]}
+    unshared = set(lone or ())
+    return wrappers.prune(terms[0], {term for term, path in zip(terms, paths) if path in unshared})
 
-    def fold(rows: Iterable[tuple]) -> Term:
-        distinct = (
-            reduce(generalise, (loads(stored) for *_, stored in equal))
-            for _, equal in groupby(rows, itemgetter(2))
-        )
-        return reduce(generalise, distinct)
 
-    def align(batches: Batches) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_rows(batches, "host", "part", "shape", "wrapper"), itemgetter(0, 1))
-        return _batches((key, fold(rows)) for key, rows in groups)
+def _align(shapes: DataFrame, load: Callable[..., Term]) -> DataFrame:
+    """Fold the wrappers of each host and ``part`` into one, whose shape is the part."""
+
+    def fold(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for key, own in groupby(rows, itemgetter(0, 1)):
+            yield *key, wrappers.dumps(reduce(generalise, (load(*row[3:]) for row in own)))
+
+    order = ["host", "part", "shape"]
+    keyed = shapes.select(*order, *shapes.drop(*order).columns)
+    ordered = keyed.repartition("host", "part").sortWithinPartitions(*order)
+    return _map_rows(ordered, fold, _WRAPPERS)
+
+
+def _behind_their_wrappers(pages: DataFrame, learned: DataFrame) -> DataFrame:
+    """Deal each host's pages into lots of bounded size, and put its wrapper in front of each."""
+    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_TASK).alias("lots"))
+    large, lots = checkpoint(sizes.where("lots > 1")), F.nvl("lots", F.lit(1))
+    lot = F.pmod(F.xxhash64("page_id", "url", F.spark_partition_id()), lots)
+    dealt = attach(pages, large, ["host"]).withColumn("lot", lot)
+    every_lot = F.explode(F.sequence(F.lit(0), lots - 1))
+    copied = attach(learned, large, ["host"]).withColumn("lot", every_lot)
+    return (
+        dealt.unionByName(copied, allowMissingColumns=True)
+        .repartition("host", "lot")
+        .sortWithinPartitions("host", "lot", F.isnull("wrapper"))
+        .select("host", "wrapper", "page_id", "url", "html")
+    )
 
-    ordered = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
-    return map_batches(ordered, align, _SHAPES_DDL)
 
+def _extract_shuffled(rows: Iterable[tuple]) -> Iterator[tuple]:
+    at_hand = {}
+    for (host, stored), own in groupby(rows, itemgetter(0, 1)):
+        if stored:
+            at_hand = {host: stored}
+        else:
+            yield from _extract((row[2:] for row in own), at_hand.get(host))
 
-def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            pages, texts = batch.slice(start, ROWS_AT_ONCE), []
-            for html, stored in _rows([pages], "html", "wrapper"):
-                page = page_wrapper(parse_page(html))
-                texts.append(main_text(generalise(loads(stored), page) if stored else page))
-            yield pages.select(["page_id", "url"]).append_column("text", texts)
 
+def _extract(pages: Iterable[tuple], stored: str | None) -> Iterator[tuple]:
+    site = Site(wrappers.loads(stored)) if stored else None
+    return ((page_id, url, main_text(parse_page(html), site)) for page_id, url, html in pages)
 
-def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            rows = batch.slice(start, ROWS_AT_ONCE)
-            yield from zip(*(rows[column].to_pylist() for column in columns))
 
+def _map_rows(
+    table: DataFrame, function: Callable[[Iterable[tuple]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), ROWS_AT_ONCE)
+            for row in zip(*batch.slice(start, ROWS_AT_ONCE).to_pydict().values())
+        )
+        return record_batches(function(rows), schema, ROWS_AT_ONCE)
 
-def _batches(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
-    rows = ((*key, dumps(wrapper)) for key, wrapper in wrappers)
-    while chunk := list(islice(rows, ROWS_AT_ONCE)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_SHAPES)
+    return map_batches(table, apply, from_arrow_schema(schema))

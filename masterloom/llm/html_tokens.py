@@ -1,6 +1,7 @@
 """Reading a page, however badly formed, as a well-nested stream of block tags and texts.
 
-Inline markup dissolves into the text around it. Time is linear in the length of the page.
+Inline markup dissolves into the text around it. Time is linear in the length of the page, at any
+depth of nesting.
 """
 
 import re
@@ -8,25 +9,26 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# What markup says about an element: never content, probably not content, or the content itself.
-NOISE, SUSPECT, PLAIN, MAIN, ARTICLE = "noise", "suspect", "", "main", "article"
+# What markup says about an element: never content, nothing, or the content itself.
+NOISE, PLAIN, MAIN, ARTICLE = "noise", "", "main", "article"
 
-# Deeper elements are read as part of their ancestor at this depth. Their text is kept.
-MAX_DEPTH = 100
+# What hints at furniture in its names: a whole class, a whole id, or just one word of either.
+FURNITURE, ANCHORED, SUSPECT = HINTS = "furniture", "anchored", "suspect"
 
 # Tag names by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-BLOCK_TAGS = PROSE_TAGS | set(
-    "address article aside caption center details dialog div fieldset footer form header hgroup "
-    "main menu nav section summary table tbody td tfoot th thead tr".split()
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+BLOCK_TAGS = (PROSE_TAGS | TABLE_PARTS).union(
+    "address article aside center details dialog div fieldset footer form header hgroup main menu "
+    "nav section summary table".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOISE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template "
     "video".split()
 )
-TAG_ROLES = {"article": ARTICLE, "main": MAIN, "form": SUSPECT, "header": SUSPECT}
+TAG_ROLES = {"article": ARTICLE, "main": MAIN, "form": FURNITURE, "header": FURNITURE}
 
 # Values of the role attribute, and words in classes and ids, that mark a page's furniture.
 NOISE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog navigation".split())
@@ -38,6 +40,13 @@ SUSPECT_WORDS = frozenset(
     "subscribe tags toolbar topbar widget".split()
 )
 
+# Words that say only where or in what form something is. In "ad-slot", "ad" is thus the whole name.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form "
+    "inner item items left link links list main outer page panel post posts reader right section "
+    "site slot stories text top unit user wrap wrapper".split()
+)
+
 # The open elements that a start tag closes, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -64,42 +73,44 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The rest of a name like "content-with-sidebar" does not say what the element is.
 _CIRCUMSTANCES = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_].*")
 # In a class, a number names a part of the layout, as in "col-8", unless it counts one of these.
-_SERIAL = re.compile(r"(article|entry|item|node|page|part|post|section|story)[-_]?[0-9]+")
+_SERIAL = re.compile(r"(article|comment|entry|item|node|page|part|post|section|story)[-_]?[0-9]+")
 
 
 class Label(NamedTuple):
-    """What must be equal for two tokens to match: the tag, its first class or id, and its role."""
+    """What must be equal for two tokens to match.
+
+    That is the tag, its whole first class or id, its role, and the ``words`` that hint at
+    furniture.
+    """
 
     tag: str
     name: str = ""
     role: str = PLAIN
+    words: str = ""
 
     @property
     def has_plain_name(self) -> bool:
         """Whether the first name is not one for furniture, whatever the others say."""
-        return bool(self.name) and not _names_furniture(self.name)
-
-
-TEXT, LINK = Label("#text"), Label("#link")
+        return bool(self.name) and not _is_furniture_name(self.name)
 
 
-class Block(NamedTuple):
-    """A run of text, and its place among the blocks of its page. ``LINK`` if it is mostly links."""
+# The tags of runs of text. ``LINK`` is for one that is mostly links.
+TEXT, LINK = "#text", "#link"
 
-    label: Label
-    number: int
-    text: str
 
+class Page(NamedTuple):
+    """The block elements and runs of text of a page in the order of their starts, the root first.
 
-class Element(NamedTuple):
-    """A block element. One that is noise has no children."""
+    Each has the number of its parent. An element's text is empty, and noise has no children.
+    """
 
-    label: Label
-    children: list
+    labels: list[Label]
+    parents: list[int]
+    texts: list[str]
 
 
-def parse_page(html: str | None) -> Element:
-    """The tree of a page, with character references decoded and white space collapsed."""
+def parse_page(html: str | None) -> Page:
+    """The nodes of a page, with character references decoded and white space collapsed."""
     reader = _Reader()
     pieces = iter(_MARKUP.split(html or ""))
     reader.text(next(pieces))
@@ -111,20 +122,32 @@ def parse_page(html: str | None) -> Element:
         if text:
             reader.text(text)
     reader.end_block()
-    return reader.root
+    return reader.page
+
+
+def words_of(name: str) -> list[str]:
+    """The lower-case words of a name like ``cookieNotice`` or ``side-effects``."""
+    return [word.lower() for word in _NAME_PARTS.findall(name)]
 
 
 class _Reader:
-    """Builds the tree. Each open tag comes with the list its content goes to, or None if muted."""
+    """Lists the nodes. Each open tag comes with the element it fills, or None if it is muted.
+
+    An inline element's name never mutes a word. It only passes on to the blocks that lie wholly in
+    it.
+    """
 
     def __init__(self):
-        self.root = Element(Label("html"), [])
-        self.open: list[tuple[str, list | None]] = [("", self.root.children)]
+        self.page = Page([Label("html")], [-1], [""])
+        self.open: list[tuple[str, int | None]] = [("", 0)]
         self.open_tags = Counter()
         self.run: list[str] = []
-        self.target = self.root.children
-        self.linked = self.blocks = 0
+        self.target = self.linked = 0
         self.in_link = False
+        self.run_hints: set[Label | None] = set()
+        # By depth: the open inline element that hints at furniture, and how often its tag is open.
+        self.inline: dict[int, Label] = {}
+        self.nesting = Counter()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
@@ -138,18 +161,18 @@ class _Reader:
         elif attributes.endswith("/") and tag != "a":
             return
 
-        content = self.open[-1][1]
-        if content is not None:
-            label = _label(tag, attributes)
-            if tag in BLOCK_TAGS and len(self.open) < MAX_DEPTH:
-                content.append(Element(label, []))
-                content = content[-1].children
-            if label.role == NOISE or (label.role == SUSPECT and tag not in BLOCK_TAGS):
-                content = None
-            elif tag not in BLOCK_TAGS:
-                self.in_link |= tag == "a"
+        parent_tag, element = self.open[-1]
+        if element is not None:
+            is_attribution = tag == "footer" and parent_tag in ("blockquote", "figure")
+            label = _label("figcaption" if is_attribution else tag, attributes)
+            if tag in BLOCK_TAGS:
+                element = self._add(label, self.inline.get(len(self.open)), element, "")
+            elif label.role != NOISE:
+                self._start_inline(label)
                 return
-        self.open.append((tag, content))
+            if label.role == NOISE:
+                element = None
+        self.open.append((tag, element))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -160,24 +183,46 @@ class _Reader:
         if self.open_tags.get(tag):
             while self._pop() != tag:
                 pass
+        elif (depth := len(self.open)) in self.inline and self.inline[depth].tag == tag:
+            self.nesting[depth] -= 1
+            if not self.nesting[depth]:
+                del self.inline[depth]
 
     def text(self, raw: str) -> None:
-        content = self.open[-1][1]
-        if content is not None:
-            self.target = content
+        element = self.open[-1][1]
+        if element is not None:
+            self.target = element
             self.run.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
-            self.linked += len(self.run[-1].strip()) if self.in_link else 0
+            if visible := len(self.run[-1].strip()):
+                self.linked += visible if self.in_link else 0
+                self.run_hints.add(self.inline.get(len(self.open)))
 
     def end_block(self) -> None:
         if not self.run:
             return
         if text := " ".join("".join(self.run).split()):
-            label = LINK if self.linked > 0.6 * len(text) else TEXT
-            self.target.append(Block(label, self.blocks, text))
-            self.blocks += 1
-        self.run, self.linked = [], 0
+            label = Label(LINK if self.linked > 0.6 * len(text) else TEXT)
+            around = self.run_hints.pop() if len(self.run_hints) == 1 else None
+            self._add(label, around, self.target, text)
+        self.run, self.linked, self.run_hints = [], 0, set()
+
+    def _start_inline(self, label: Label) -> None:
+        self.in_link |= label.tag == "a"
+        if (depth := len(self.open)) in self.inline:
+            self.nesting[depth] += self.inline[depth].tag == label.tag
+        elif label.role in HINTS:
+            self.inline[depth], self.nesting[depth] = label, 1
+
+    def _add(self, label: Label, around: Label | None, parent: int, text: str) -> int:
+        if around and label.role == PLAIN:
+            label = label._replace(role=around.role, words=around.words)
+        self.page.labels.append(label)
+        self.page.parents.append(parent)
+        self.page.texts.append(text)
+        return len(self.page.texts) - 1
 
     def _pop(self) -> str:
+        self.inline.pop(len(self.open), None)
         tag, _ = self.open.pop()
         self.open_tags[tag] -= 1
         return tag
@@ -190,24 +235,32 @@ def _label(tag: str, attributes: str) -> Label:
 
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is made from its text, and says nothing about its part in the page.
-    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
-    names = [kept for name in names if (kept := _CIRCUMSTANCES.sub("", name))]
+    ids = [] if tag in HEADINGS else _names(values.get("id", ""))
+    classes, stated = _names(values.get("class", "")), values.get("role", "")
+    words = SUSPECT_WORDS.intersection(words_of(" ".join([*classes, *ids, stated])))
+    if stated in (MAIN, ARTICLE) and role != NOISE:
+        role = stated
     if (
         "hidden" in values
-        or values.get("role") in NOISE_ROLES
+        or stated in NOISE_ROLES
         or "display:none" in values.get("style", "").replace(" ", "")
     ):
         role = NOISE
-    elif role != NOISE:
-        if _names_furniture(" ".join([*names, values.get("role", "")])):
+    elif words and role in (PLAIN, ARTICLE):
+        if any(map(_is_furniture_name, [*classes, stated])):
+            role = FURNITURE
+        elif any(map(_is_furniture_name, ids)):
+            role = ANCHORED
+        elif role == PLAIN:
             role = SUSPECT
-        elif values.get("role") in (MAIN, ARTICLE):
-            role = values["role"]
-    name = names[0] if names else ""
-    if name in values.get("class", ""):
-        return Label(tag, _SERIAL.sub(r"\1", name)[:40], role)
-    return Label(tag, "-".join(_NAME_PARTS.findall(name))[:40], role)
+    name = _SERIAL.sub(r"\1", classes[0]) if classes else "-".join(words_of(" ".join(ids)))
+    return Label(tag, name, role, " ".join(sorted(words)) if role in HINTS else "")
+
+
+def _names(listed: str) -> list[str]:
+    return [kept for name in listed.split() if (kept := _CIRCUMSTANCES.sub("", name))]
 
 
-def _names_furniture(names: str) -> bool:
-    return not SUSPECT_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+def _is_furniture_name(name: str) -> bool:
+    telling = set(words_of(name)) - LAYOUT_WORDS
+    return bool(telling) and telling <= SUSPECT_WORDS

@@ -1,234 +1,298 @@
 """Choosing the slots of a wrapper that hold a page's article.
 
-The article is where the host's pages put most of their varying, unlinked text. The wrapper tells
-that from the template's constant texts and from lists of records such as reader comments. Markup
-that names its own purpose adds to the evidence, and is all there is for a host with a single page.
+The article is where the host's pages put most of their varying, unlinked text. Within it, what the
+pages share goes and what varies stays. A name never deletes varying text there by itself: the
+element must also have the form of furniture, or lie where the article may well have ended.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import zip_longest
-from math import inf
-
 from masterloom.llm.html_tokens import (
+    ANCHORED,
     ARTICLE,
+    FURNITURE,
     HEADINGS,
+    HINTS,
     LINK,
     MAIN,
     PROSE_TAGS,
     SUSPECT,
+    TABLE_PARTS,
     TEXT,
-    Block,
+    Page,
+    words_of,
 )
-from masterloom.llm.wrappers import VARIES, Term
+from masterloom.llm.page_parts import NAMED, RECORD_DISCOUNT, WRITTEN_TAGS, Part, Site, read_parts
+
+# The different pages on which a text must stand before it can be the template's.
+WITNESSES = 3
 
 # The share of an element's pull that one child must have for the article to lie within that child.
 DOMINANT_SHARE = 0.6
 
-# How much more a part attracts if it holds one of these marks, and how much less if it is a record.
+# How much more a part attracts if it holds one of these marks, and how much less for its name.
 MARK_BONUS = {ARTICLE: 10, MAIN: 4, "h1": 3}
-RECORD_DISCOUNT = 0.1
-
-# Captions by which a box says that it is no part of the article.
-_CAPTION = re.compile(
-    r"(\d+ )?(advertisement|sponsored|(reader )?comments|related (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
-
-
-@dataclass(eq=False)
-class _Part:
-    """A term that has text on this page. ``weight`` is its varying text on an average page."""
-
-    term: Term
-    children: list["_Part"]
-    weight: float
-    slots: int
-    marks: set[str]
-    blocks: Sequence[Block] = ()
-
-    @property
-    def is_record(self) -> bool:
-        """Whether the part repeats, is an article or has several fields, and has no heading."""
-        return (
-            bool(self.term.repeated)
-            and self.term.label.tag in ("article", "div", "li")
-            and not self.marks & {"h1", "h2", "h3"}
-            and (self.fields > 1 or self.term.label.tag == "article")
-        )
-
-    @property
-    def fields(self) -> int:
-        """The number of texts that every occurrence of the part has; a nested list is none."""
-        required = (child for child in self.children if not child.term.optional)
-        return max(sum(c.fields for c in required if c.term.label.tag not in ("ul", "ol")), 1)
-
-    @property
-    def lists_records(self) -> bool:
-        """Whether the part is a record, or holds records and at most a heading besides."""
-        rest = [child for child in self.children if child.term.label.tag not in HEADINGS]
-        return self.is_record or (bool(rest) and all(child.lists_records for child in rest))
-
-    @property
-    def is_link_box(self) -> bool:
-        """Whether the part is a list or container with nothing but links, and no title."""
-        is_box = self.term.label.tag in ("div", "ol", "section", "ul")
-        return is_box and not self.marks & {TEXT.tag, "h1", "h2"}
-
-    def continues(self, other: "_Part") -> bool:
-        """Whether two siblings are pieces of one text, parted by an advert or the like."""
-        return (
-            self is not other
-            and self.term.label == other.term.label
-            and bool(self.term.label.name or self.term.label.tag == "section")
-            and all(any(c.term.label.tag == "p" for c in part.children) for part in (self, other))
-        )
-
-    @property
-    def pull(self) -> float:
-        pull = self.weight
-        for mark in self.marks & MARK_BONUS.keys():
+NAME_DISCOUNT = {FURNITURE: 0.05, ANCHORED: 0.05, SUSPECT: 0.2}
+
+# The words by which a container says that readers have filled it.
+COMMENT_WORDS = frozenset(("comment", "comments", "replies", "reply"))
+
+# The most words in the line that says who wrote a comment.
+SIGNATURE_WORDS = 4
+
+_LISTS = ("dl", "ol", "table", "ul")
+
+
+def main_text(page: Page, site: Site | None = None) -> str:
+    """The article's blocks, a line each. Without a site, the page's markup alone decides."""
+    reading = _Reading(read_parts(page, site))
+    return "\n".join(block.text for block in reading.article())
+
+
+class _Reading:
+    """The decisions about one page. Each is a pass over its parts, forwards or backwards."""
+
+    def __init__(self, parts: list[Part]):
+        self.parts = [part for part in parts if part.text or part.children]
+        self.root = parts[0]
+        self.named = {
+            part for part in self.parts if part.label.role in HINTS and not self._is_frame(part)
+        }
+        self.weights: dict[Part, float] = {}
+        self.marks: dict[Part, set[str]] = {}
+
+    def article(self) -> list[Part]:
+        if not self.root.blocks:
+            return []
+        self._attract()
+        region = self._find_region()
+        inner = [part for part in self.parts if region.start < part.start < region.end]
+        dropped = self._furniture(region, inner)
+        blocks = _without_idle_headings(region, inner, _content(region, inner, dropped))
+        if blocks and not any(block.parent.tag == "h1" for block in blocks):
+            return [*self._headline_before(blocks[0]), *blocks]
+        return blocks
+
+    def _is_frame(self, part: Part) -> bool:
+        """Whether an element encloses the article, and is named for what else it has or is."""
+        if MAIN in part.marks or part.marks >= {ARTICLE, "h1"}:
+            return True
+        is_titled = "h1" in part.marks and part.blocks > 1 and part.tag != "header"
+        has_others = any(not child.marks.isdisjoint((ARTICLE, NAMED)) for child in part.children)
+        is_layout = part.label.has_plain_name and has_others
+        if not (is_titled or is_layout or (part.tag == "form" and part.paragraphs > 1)):
+            return False
+        weight = part.weight if is_titled else sum(child.plain_weight for child in part.children)
+        return weight > DOMINANT_SHARE * (weight + self.root.plain_weight)
+
+    def _is_furniture(self, part: Part, is_inside: bool, is_closing: bool) -> bool:
+        """``is_inside`` if markup or plain prose on both sides puts the part within the article."""
+        tag, _, role, words = part.label
+        if tag in ("div", "section") and part.children[0].is_caption:
+            return part.marks.isdisjoint((MAIN, "h1"))
+        if part not in self.named:
+            return False
+        is_for_comments = role != SUSPECT and not COMMENT_WORDS.isdisjoint(words.split())
+        if tag in TABLE_PARTS:
+            return is_for_comments and tag == "tr" and part.repeats
+        if tag in HEADINGS or tag == "pre" or (part.text and part.parent.tag in WRITTEN_TAGS):
+            return False
+        if tag in ("form", "header") or TEXT not in part.marks or (is_for_comments and is_closing):
+            return True
+        heading = next((child for child in part.children[:1] if child.tag in HEADINGS), None)
+        if not part.paragraphs and not heading and tag != "section":
+            return role != SUSPECT or self.root.paragraphs > 0
+        if role == SUSPECT:
+            return False
+        if part.lists_records:
+            return True
+        if is_inside:
+            is_lone_box = tag in ("div", "section") and part.blocks == 1 and not heading
+            return role == FURNITURE and is_lone_box
+        topic = words_of(heading.children[0].text) if heading and heading.tag == "h2" else ()
+        is_section = tag == "section" and role == ANCHORED and part.parent.has_child("h1", "p")
+        return not (is_section or set(words.split()).issubset(topic))
+
+    def _attract(self) -> None:
+        """Weigh each part without its furniture, and note the marks that are left in it."""
+        for part in reversed(self.parts):
+            weight, marks = part.weight, {part.label.role, "h1" if part.tag == "h1" else ""}
+            if part.children and part.tag != "h1":
+                weight = sum(self.weights[child] for child in part.children)
+                marks.update(*(self.marks[child] for child in part.children))
+            if not part.blocks:
+                marks = set()
+            elif self._is_furniture(part, part.in_article, is_closing=True):
+                marks &= {"h1"} if part.in_article else set()
+                weight = len(marks)
+            elif part.is_record:
+                weight, marks = weight * RECORD_DISCOUNT, marks - {ARTICLE}
+            elif part in self.named and not part.in_article:
+                weight *= NAME_DISCOUNT[part.label.role]
+            self.weights[part], self.marks[part] = weight, marks & MARK_BONUS.keys()
+
+    def _pull(self, part: Part) -> float:
+        pull = self.weights[part]
+        for mark in self.marks[part]:
             pull *= MARK_BONUS[mark]
         return pull
 
+    def _find_region(self) -> Part:
+        """Descend for as long as one child dominates, or alone has an article with a headline."""
+        part = self.root
+        while part.label.role != ARTICLE:
+            titled = [child for child in part.children if self.marks[child] >= {ARTICLE, "h1"}]
+            rivals = titled or part.children
+            best = max(rivals, key=self._pull)
+            if self._pull(best) <= DOMINANT_SHARE * sum(map(self._pull, rivals)):
+                break
+            if ARTICLE not in self.marks[best] and self._is_only_a_piece(best):
+                break
+            part = best
+        return part
 
-def main_text(aligned: Term) -> str:
-    """The article's blocks, a line each, from a wrapper into which one page has been aligned."""
-    whole = _measure(aligned)
-    page = whole and _without_suspects(whole, _unsuspected_weight(whole))
-    if page is None:
-        return ""
-
-    # Where nothing marks the article, a headline that varies counts even from within a header.
-    slots = (slot for headline in _headlines(whole) for slot in headline.children)
-    varying = (block for slot in slots if slot.term.value == VARIES for block in slot.blocks)
-    headlines = [] if page.marks & MARK_BONUS.keys() else list(varying)
-    region = _find_region(page, headlines)
-
-    # Records within the prose are part of it. Those that follow it are comments or teasers.
-    found = list(_content(region))
-    prose = [block.number for block, in_record in found if not in_record]
-    end = max(prose) if prose and not region.lists_records else inf
-    blocks = [block for block, _ in found if block.number <= end]
-
-    # A headline may stand just outside the element that holds the article's body.
-    if blocks and "h1" not in region.marks:
-        start = min(block.number for block in blocks)
-        before = [block for block in headlines if block.number < start]
-        blocks += sorted(before, key=lambda block: block.number)[-1:]
-    return "\n".join(block.text for block in sorted(blocks, key=lambda block: block.number))
-
-
-def _measure(term: Term, in_article: bool = False, protected: bool = False) -> _Part | None:
-    if term.is_text:
-        if not term.blocks or (term.is_constant and not protected):
-            return None
-        blocks = term.blocks if protected else term.own_blocks()
-        weight = 1 if term.label == LINK else term.chars / term.pages
-        return _Part(term, [], weight, 1, {term.label.tag}, blocks)
-    in_article |= term.label.role == ARTICLE
-    # Articles may well share a heading or a sentence; a template would give it a name.
-    tag, name, _ = term.label
-    protected = in_article and (tag == "h1" or (tag in PROSE_TAGS and not name))
-    part = _part(term, [_measure(child, in_article, protected) for child in term.children])
-    return None if part and not part.marks & MARK_BONUS.keys() and _is_captioned(term) else part
-
-
-def _is_captioned(box: Term) -> bool:
-    if box.label.tag not in ("div", "section"):
+    def _is_only_a_piece(self, part: Part) -> bool:
+        """Whether the article must go on beside a part, however heavy that is."""
+        parent, has_paragraphs = part.parent, part.has_child("p")
+        if part.text or part.tag in PROSE_TAGS:
+            return True
+        if has_paragraphs and any(self._continues(other, part) for other in parent.children):
+            return True
+        if self.marks[part]:
+            return False
+        has_prose_beside = parent.has_child("p")
+        is_titled = parent.has_child("h1") and (parent is not self.root or has_prose_beside)
+        is_unclosed = has_prose_beside and has_paragraphs and part.label == parent.label
+        return part.repeats or is_titled or is_unclosed
+
+    def _continues(self, one: Part, other: Part) -> bool:
+        """Whether two siblings are pieces of one text, parted by an advert or the like."""
+        have_one_name = one.label == other.label and one.label.name
+        are_alike = have_one_name or one.tag == other.tag == "section"
+        return bool(one is not other and are_alike and self.weights[one] and one.has_child("p"))
+
+    def _furniture(self, region: Part, inner: list[Part]) -> set[Part]:
+        """The parts of the region that go with all they hold."""
+        aside, prose = set(), []
+        for part in inner:
+            is_plain = self.weights[part] and not (part in self.named or part.is_record)
+            if part.parent in aside or not is_plain:
+                aside.add(part)
+            elif part.tag == TEXT and (part.parent.tag == "h1" or part.parent.tag not in HEADINGS):
+                prose.append(part)
+        first, last = (prose[0].start, prose[-1].start) if prose else (region.end, region.start)
+        body = prose[0].parent if prose else region
+        while body is not region and (body.end <= last or body.tag in PROSE_TAGS):
+            body = body.parent
+
+        dropped = set()
+        for parent in (region, *inner):
+            for before, part in zip([None, *parent.children], parent.children):
+                is_closing = part.start > last
+                is_inside = part.in_article or first < part.start < last
+                is_beyond = not part.in_article and part.start >= body.end
+                is_list = part.lists_records and is_closing and bool(prose)
+                is_announced = is_list and before and (
+                    before.is_caption or (before in dropped and before.term is part.term)
+                )
+                if (
+                    part.is_link_box
+                    or self._is_furniture(part, is_inside, is_closing)
+                    or (is_list and (is_beyond or is_announced or _is_comment(part)))
+                ):
+                    dropped.add(part)
+        return dropped
+
+    def _headline_before(self, block: Part) -> list[Part]:
+        """The last headline before a block. One within furniture must be known to vary."""
+        found, in_furniture = [], set()
+        for part in self.parts:
+            if part.start >= block.start:
+                break
+            if part.parent in in_furniture or not self.weights[part]:
+                in_furniture.add(part)
+            if part.tag == "h1" and part.blocks:
+                varies = part.term.pages >= WITNESSES and not self.marks[self.root]
+                found = part.children if varies or part not in in_furniture else found
+        return [part for part in found if part.text]
+
+
+def _is_comment(part: Part) -> bool:
+    """Whether a closing record is a nested article, or is signed and on some pages only."""
+    if not part.is_record or part.tag == "article":
+        return part.is_record
+    holder = part.parent
+    if not (part.is_optional or holder.is_optional) or holder.tag == "ol":
         return False
-    first = box.children[0]
-    slots = first.children if first.label.tag in HEADINGS else [first]
-    return any(_CAPTION.fullmatch(slot.blocks[0].text) for slot in slots if slot.blocks)
-
-
-def _part(term: Term, candidates: list[_Part | None]) -> _Part | None:
-    children = [child for child in candidates if child]
-    if not children:
-        return None
-    part = _Part(term, children, 0, 0, {term.label.tag, term.label.role})
-    for child in children:
-        part.weight += child.weight
-        part.slots += child.slots
-        part.marks |= child.marks
-    if term.label.tag == "h1":
-        part.weight = 1
-    elif part.is_record:
-        part.weight *= RECORD_DISCOUNT
-        part.marks.discard(ARTICLE)
-    return part
-
-
-def _unsuspected_weight(part: _Part) -> float:
-    if SUSPECT not in part.marks:
-        return part.weight
-    return 0 if part.term.label.role == SUSPECT else sum(map(_unsuspected_weight, part.children))
-
-
-def _without_suspects(part: _Part, elsewhere: float, in_article: bool = False) -> _Part | None:
-    """Drop what calls itself furniture, unless it encloses the article or its headline."""
-    if SUSPECT not in part.marks:
-        return part
-    if part.term.label.role == SUSPECT:
-        is_titled = "h1" in part.marks and part.slots > 1 and part.term.label.tag != "header"
-        # A frame is suspect only for naming what it has, as in "layout sidebar-right".
-        is_frame = part.term.label.has_plain_name and any(
-            child.marks & {ARTICLE, SUSPECT} for child in part.children
-        )
-        weight = part.weight if is_titled else sum(map(_unsuspected_weight, part.children))
-        outweighs = weight > DOMINANT_SHARE * (weight + elsewhere)
-        if MAIN not in part.marks and not ((is_titled or is_frame) and outweighs):
-            return _part(part.term, list(_headlines(part))) if in_article else None
-    in_article |= part.term.label.role in (ARTICLE, MAIN)
-    children = [_without_suspects(child, elsewhere, in_article) for child in part.children]
-    return _part(part.term, children)
-
-
-def _find_region(part: _Part, headlines: list[Block]) -> _Part:
-    """Descend for as long as one child dominates, noting the headlines that are passed by."""
-    while part.term.label.role != ARTICLE:
-        best = max(part.children, key=lambda child: child.pull)
-        if best.pull < DOMINANT_SHARE * sum(child.pull for child in part.children):
-            break
-        if ARTICLE not in best.marks and _is_only_a_piece(best, part):
-            break
-        for passed in (child for child in part.children if child is not best):
-            headlines += (block for found in _headlines(passed) for block, _ in _content(found))
-        part = best
-    return part
-
-
-def _is_only_a_piece(part: _Part, parent: _Part) -> bool:
-    """Whether the article must go on beside a part, however heavy that is."""
-    if part.term.is_text or part.term.label.tag in PROSE_TAGS:
-        return True
-    if any(sibling.continues(part) for sibling in parent.children):
-        return True
-    has_headline = any(sibling.term.label.tag == "h1" for sibling in parent.children)
-    is_titled = has_headline and parent.term.label.tag != "html"
-    return not part.marks & MARK_BONUS.keys() and bool(part.term.repeated or is_titled)
-
-
-def _headlines(part: _Part) -> Iterator[_Part]:
-    if part.term.label.tag == "h1":
-        yield part
-    elif "h1" in part.marks:
-        for child in part.children:
-            yield from _headlines(child)
-
-
-def _content(part: _Part, in_record: bool = False) -> Iterator[tuple[Block, bool]]:
-    """A part's blocks, less lists of links, and whether each belongs to a list of records."""
-    tag = part.term.label.tag
-    is_prose = tag in HEADINGS or tag == "p" or (tag in ("li", "td") and part.slots > 1)
-    for child, following in zip_longest(part.children, part.children[1:]):
-        if child.term.is_text:
-            if child.term.label != LINK or is_prose:
-                yield from ((block, in_record) for block in child.blocks)
-        elif child.term.label.tag in HEADINGS - {"h1"}:
-            # A subheading goes with the list that it heads, even if that is empty on this page.
-            heads_list = following and (following.lists_records or following.is_link_box)
-            yield from _content(child, in_record or heads_list or len(part.children) == 1)
-        elif not child.is_link_box:
-            yield from _content(child, in_record or child.lists_records)
+    for edge in (0, -1):
+        block = part
+        while block.children:
+            block = block.children[edge]
+        is_title = block.parent.tag in ("h4", "dt", "summary") or block.text[-1] in ".!?"
+        if not (is_title or block.is_template) and len(block.text.split()) <= SIGNATURE_WORDS:
+            return True
+    return False
+
+
+def _content(region: Part, inner: list[Part], dropped: set[Part]) -> set[Part]:
+    """The region's blocks that stay, with all subheadings for now.
+
+    Links and constant texts stay as the labels of a list, table or record with varying text. Code
+    and an article's tables are never the template's. Of an article's header, the headings stay.
+    """
+    is_marked = region.label.role == MAIN
+    kept, gone, in_header, labelled = set(), set(), set(), set()
+    for part in inner:
+        parent, is_heading = part.parent, part.tag in HEADINGS
+        if part in dropped or parent in gone:
+            is_header = part.tag == "header" or "header" in part.label.words.split()
+            is_title = part.tag == "h1" or (is_heading and parent in in_header)
+            if parent in in_header or (is_header and parent not in gone):
+                in_header.add(part)
+            if not (is_title and (part.in_article or is_marked)):
+                gone.add(part)
+        elif not part.text:
+            is_data = (part.tag in _LISTS or part.is_record) and "h1" not in part.marks
+            is_verbatim = part.tag == "pre" or (part.tag == "table" and part.in_article)
+            if parent in labelled or is_verbatim or (is_data and TEXT in part.marks):
+                labelled.add(part)
+        elif parent in labelled or parent.tag in HEADINGS:
+            if not (part.is_template and parent.tag == "h1" and not part.in_article):
+                kept.add(part)
+        elif part.is_template:
+            if parent.tag == "summary" and parent.parent.blocks:
+                kept.add(part)
+        elif part.tag != LINK or parent.tag in PROSE_TAGS - {"li"}:
+            kept.add(part)
+    return kept
+
+
+def _without_idle_headings(region: Part, inner: list[Part], kept: set[Part]) -> list[Part]:
+    """The kept blocks in order, less the subheadings that have lost what they head.
+
+    A constant one needs content to stay. One that varies goes only with a list that follows it.
+    """
+    scopes, successors = {region: region.end}, {}
+    for parent in (region, *inner):
+        for part, following in zip(parent.children, [*parent.children[1:], None]):
+            is_alone = len(parent.children) == 1
+            scopes[part] = scopes[parent] if is_alone else parent.end
+            successors[part] = successors.get(parent) if is_alone else following
+
+    next_content, next_heading = region.end, dict.fromkeys(HEADINGS, region.end)
+    for part in reversed(inner):
+        if part in kept and part.parent.tag not in HEADINGS:
+            next_content = part.start
+        elif part.tag in HEADINGS and part.tag != "h1" and not kept.isdisjoint(part.children):
+            following = successors[part]
+            has_content = next_content < min(scopes[part], next_heading[part.tag])
+            is_lost = bool(following) and next_content >= following.end
+            heads_list = is_lost and (following.is_link_box or following.lists_records)
+            heads_notice = is_lost and not following.blocks and following.tag not in HEADINGS
+            if part.blocks:
+                is_idle = not has_content and (heads_list or part.is_caption)
+            else:
+                is_idle = not has_content or heads_list or heads_notice
+            if is_idle:
+                kept.difference_update(part.children)
+            else:
+                next_heading.update((tag, part.start) for tag in HEADINGS if tag >= part.tag)
+    return [part for part in inner if part in kept]

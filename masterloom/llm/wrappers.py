@@ -3,48 +3,63 @@
 This follows Crescenzi, Mecca and Merialdo (VLDB 2001). One page is a wrapper that matches only
 its like. Aligning it with another generalises it: texts that differ become a slot, tokens that
 recur become a repeated group, and tokens that only one side has become optional.
+
+Terms are found by their labels, and those that a page lacks are never visited, so aligning a page
+takes no longer as the wrapper grows. Nothing recurses; a stored wrapper is a flat list of terms,
+each with the number of its parent.
 """
 
 import json
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
-from heapq import nlargest
 from itertools import groupby
-from zlib import crc32
+from operator import attrgetter
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-from masterloom.llm.html_tokens import NOISE, PROSE_TAGS, SUSPECT, Block, Element, Label
+from masterloom.llm.html_tokens import NOISE, PROSE_TAGS, Label, Page
+
+# A slot is the template's if less than this share of its text is particular to a page.
+OWN_SHARE = 0.1
+
+# Orders the children of a term. There is always room for one more right after any place.
+Place = tuple[int, ...]
 
-# A text is template once it is unchanged on this many pages whose longest texts differ.
-WITNESSES = 3
+_place = attrgetter("place")
 
-# The longest run of sibling elements that is recognised as repeating.
-MAX_PERIOD = 8
 
-VARIES = -1
+class Spread(NamedTuple):
+    """A text stands on so many different ``pages``, ``of`` those that have a slot for it."""
 
+    pages: int
+    of: int
 
-@dataclass(eq=False)
+
+@dataclass(eq=False, slots=True, repr=False)
 class Term:
-    """An element or a text of a wrapper, with what is known about it from the pages so far.
+    """An element or a text slot of a wrapper, with what is known about it from the pages so far.
 
-    A term that is ``joined`` forms a repeated group with the term before it. ``value`` is the hash
-    of a text until pages disagree on it, and ``edges`` are those of its first and last occurrence.
-    ``blocks`` holds the texts of the page being extracted.
+    The term stands for so many ``uses``, and occurred in ``found`` uses of its parent. After it, a
+    repeated group may start again from the place ``loops_to``. Of the characters in a slot,
+    ``common_chars`` are in its ``common`` texts, which many pages share, and ``own_chars`` in
+    others. In the wrapper of a single page, ``nodes`` are those that the term was made from.
     """
 
     label: Label
     children: list["Term"] = field(default_factory=list)
-    optional: bool = False
+    place: Place = ()
     repeated: bool = False
-    joined: bool = False
+    loops_to: Place | None = None
+    uses: int = 1
+    found: int = 1
     pages: int = 1
-    chars: int = 0
-    value: int = VARIES
-    witnesses: list[int] = field(default_factory=list)
-    edges: list[int] = field(default_factory=list)
-    blocks: list[Block] = field(default_factory=list)
+    own_chars: int = 0
+    common_chars: int = 0
+    common: dict[int, Spread | None] = field(default_factory=dict)
+    nodes: list[int] = field(default_factory=list)
+    index: dict[Label, list["Term"]] | None = None
 
     @property
     def is_text(self) -> bool:
@@ -53,220 +68,256 @@ class Term:
 
     @property
     def is_constant(self) -> bool:
-        """Whether the term is a text of the template rather than a slot."""
-        return self.value != VARIES and len(self.witnesses) >= WITNESSES
-
-    def own_blocks(self) -> list[Block]:
-        """The page's texts in a slot, less those that open or close it on every page."""
-        if len(self.witnesses) < WITNESSES:
-            return self.blocks
-        return [block for block in self.blocks if crc32(block.text.encode()) not in self.edges]
-
-    def walk(self) -> Iterator["Term"]:
-        """The term and all below it, parents first."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
-def page_wrapper(page: Element) -> Term:
-    """The wrapper of a single page, with its texts in their slots."""
-    wrapper = _term(page)
-    slots = [term for term in wrapper.walk() if term.blocks]
-    witness = crc32("".join(nlargest(2, _unsuspected_texts(wrapper), key=len)).encode())
-    for slot in slots:
-        text = "\n".join(block.text for block in slot.blocks)
-        slot.chars, slot.value, slot.witnesses = len(text), crc32(text.encode()), [witness]
-        edges = {slot.blocks[0].text, slot.blocks[-1].text}
-        slot.edges = sorted(crc32(edge.encode()) for edge in edges)
-    return wrapper
-
-
-def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
+        """Whether the slot is filled from the template, with one text or with a few in turn."""
+        return self.own_chars < OWN_SHARE * (self.own_chars + self.common_chars)
+
+    def may_lack(self, child: "Term") -> bool:
+        """Whether one of the term's children is optional."""
+        return child.found < self.uses
+
+    def by_label(self) -> dict[Label, list["Term"]]:
+        """The children with each label, in order."""
+        if self.index is None:
+            self.index = {}
+            for child in self.children:
+                self.index.setdefault(child.label, []).append(child)
+        return self.index
+
+
+def flatten(wrapper: Term) -> tuple[list[Term], list[int]]:
+    """All terms, level by level, and the number of each one's parent."""
+    terms, parents = [wrapper], [-1]
+    for number, term in enumerate(terms):
+        terms += term.children
+        parents += [number] * len(term.children)
+    return terms, parents
+
+
+def paths(labels: list[Label], parents: list[int], host: str) -> list[int]:
+    """For each node or term, a hash of the host and of the labels that lead down to it."""
+    found = [hash_text(host, 0)]
+    for label, parent in zip(labels[1:], parents[1:]):
+        found.append(hash_text(" ".join(label), found[parent]))
+    return found
+
+
+def hash_text(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxh64_intdigest(text.encode(), seed) >> 1
+
+
+def page_wrapper(page: Page) -> Term:
+    """The wrapper of a single page. Its slots list the hashes of their texts, with no spread."""
+    terms = [Term(label, nodes=[node]) for node, label in enumerate(page.labels)]
+    for node in range(len(terms) - 1, -1, -1):
+        term = terms[node]
+        if page.texts[node]:
+            term.common[hash_text(page.texts[node])] = None
+        elif term.children:
+            term.children = _fold(term.children[::-1])
+        if node:
+            terms[page.parents[node]].children.append(term)
+    return terms[0]
+
+
+def generalise(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` in place to match whatever ``other`` matches, taking over its terms."""
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.joined |= other.joined
-    wrapper.blocks += other.blocks
-    if not same_page:
-        wrapper.pages += other.pages
-        wrapper.chars += other.chars
-        wrapper.value = wrapper.value if wrapper.value == other.value else VARIES
-        wrapper.edges = [edge for edge in wrapper.edges if edge in other.edges]
-        if wrapper.edges or wrapper.value != VARIES:
-            wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:WITNESSES]
-        else:
-            wrapper.witnesses = []
-
-    ours, theirs = wrapper.children, other.children
-    if [term.label for term in ours] == [term.label for term in theirs]:
-        for pair in zip(ours, theirs):
-            generalise(*pair, same_page)
-        return wrapper
-
-    # Going backwards shows whether a term falls into the middle of the other side's group.
-    wrapper.children, in_group = [], [False, False]
-    for pair in _align_backwards(ours, theirs):
-        in_group = [term.joined if term else was for term, was in zip(pair, in_group)]
-        term = generalise(*pair, same_page) if all(pair) else pair[0] or pair[1]
-        term.optional |= not all(pair)
-        term.joined = any(in_group)
-        wrapper.children.append(term)
-    wrapper.children.reverse()
+    pairs = [(wrapper, other)]
+    for ours, theirs in pairs:
+        if theirs.children:
+            pairs += _merge_children(ours, theirs.children)
+        ours.repeated |= theirs.repeated
+        ours.uses += theirs.uses
+        ours.pages += theirs.pages
+        ours.own_chars += theirs.own_chars
+        ours.common_chars += theirs.common_chars
+        ours.common.update(theirs.common)
+        ours.nodes += theirs.nodes
     return wrapper
 
 
-def paths(term: Term, path: int = 0) -> Iterator[tuple[Term, int]]:
-    """Each term below this one, with a hash of the labels that lead down to it."""
-    for child in term.children:
-        below = xxh64_intdigest(" ".join(child.label).encode(), path) >> 1
-        yield child, below
-        yield from paths(child, below)
-
-
-def prune(wrapper: Term, unwanted: Container[int]) -> Term:
-    """Drop, in place, the terms at some of the wrapper's `paths`.
-
-    A page that has them adds them again when it is aligned for extraction.
-    """
-    dropped = {term for term, path in paths(wrapper) if path in unwanted}
-    for term in wrapper.walk():
-        term.children = [child for child in term.children if child not in dropped]
+def match(wrapper: Term, other: Term) -> dict[Term, Term]:
+    """The counterparts of the terms of ``other`` that have one. The wrapper stays as it is."""
+    pairs = [(other, wrapper)]
+    for theirs, ours in pairs:
+        if theirs.children:
+            pairs += filter(all, zip(theirs.children, _align(ours, theirs.children)))
+    return dict(pairs)
+
+
+def prune(wrapper: Term, unwanted: Container[Term]) -> Term:
+    """Drop some terms in place. A page that has them is read there by its own markup."""
+    for term in flatten(wrapper)[0]:
+        kept = [[each for each in group if each not in unwanted] for group in _groups(term)]
+        term.children, term.index = [child for group in kept for child in group], None
+        for first, *others in filter(None, kept):
+            first.loops_to = None
+            for member in others:
+                member.loops_to = first.place
     return wrapper
 
 
-def expression(term: Term, constants: bool = True) -> str:
+def expression(wrapper: Term) -> str:
     """The wrapper as text, like ``<ul>(<li>#text</li>)+</ul>``. Template texts are ``#const``."""
-    if term.is_text:
-        return "#const" if constants and term.is_constant else term.label.tag
-    groups: list[list[Term]] = []
-    for child in term.children:
-        if not (child.joined and groups):
-            groups.append([])
-        groups[-1].append(child)
+    written: dict[Term, str] = {}
 
-    def written(child: Term, optional: bool) -> str:
+    def quantified(child: Term, optional: bool) -> str:
         suffix = (("", "+"), ("?", "*"))[optional][child.repeated]
-        inner = expression(child, constants)
-        return f"({inner}){suffix}" if suffix else inner
+        return f"({written.pop(child)}){suffix}" if suffix else written.pop(child)
 
-    content = "".join(
-        f"({''.join(written(child, True) for child in group)})+"
-        if len(group) > 1
-        else written(group[0], group[0].optional)
-        for group in groups
-    )
-    tag, name, role = term.label
-    return f"<{' '.join(filter(None, (tag, name, role != tag and role)))}>{content}</{tag}>"
+    for term in reversed(flatten(wrapper)[0]):
+        content = "".join(
+            f"({''.join(quantified(child, True) for child in group)})+"
+            if len(group) > 1
+            else quantified(group[0], term.may_lack(group[0]))
+            for group in _groups(term)
+        )
+        tag, name, role, _ = term.label
+        element = f"<{' '.join(filter(None, (tag, name, role != tag and role)))}>{content}</{tag}>"
+        written[term] = "#const" if term.is_constant else tag if term.is_text else element
+    return written[wrapper]
 
 
 def dumps(wrapper: Term) -> str:
-    """The wrapper as JSON, without the texts of any page."""
-
-    def plain(t: Term) -> list:
-        flags = map(int, (t.optional, t.repeated, t.joined))
-        known = t.pages, t.chars, t.value, t.witnesses, t.edges
-        return [t.label, [*map(plain, t.children)], *flags, *known]
-
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    """The wrapper as JSON, without anything of a single page's texts."""
+    terms, rows = [wrapper], [_row(wrapper, -1, False, False)]
+    for number, parent in enumerate(terms):
+        terms += parent.children
+        for group in _groups(parent):
+            rows += (_row(t, number, parent.may_lack(t), t is not group[0]) for t in group)
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def loads(stored: str) -> Term:
     """The inverse of `dumps`."""
-
-    def term(label: list, children: list, *rest) -> Term:
-        return Term(Label(*label), [term(*child) for child in children], *rest)
-
-    return term(*json.loads(stored))
-
-
-def _term(node: Element | Block) -> Term:
-    if isinstance(node, Block):
-        return Term(node.label, blocks=[node])
-    children = list(map(_term, node.children))
-    return Term(node.label, _fold(children) if len(children) > 1 else children)
-
-
-def _unsuspected_texts(term: Term) -> Iterator[str]:
-    yield from (block.text for block in term.blocks)
-    for child in term.children:
-        if child.label.role != SUSPECT or child.label.tag == "form":
-            yield from _unsuspected_texts(child)
+    terms: list[Term] = []
+    for parent, label, optional, repeated, joined, *counts, common in json.loads(stored):
+        term = Term(Label(*label), repeated=bool(repeated), found=1 - optional)
+        term.pages, term.own_chars, term.common_chars = counts
+        term.common = {text: Spread(*spread) for text, *spread in common}
+        if terms:
+            siblings = terms[parent].children
+            term.place, term.loops_to = (len(siblings),), siblings[-1].place if joined else None
+            siblings.append(term)
+        terms.append(term)
+    return terms[0]
+
+
+def _row(term: Term, parent: int, optional: bool, joined: bool) -> tuple:
+    common = sorted((text, *spread) for text, spread in term.common.items() if spread)
+    flags = int(optional), int(term.repeated), int(joined)
+    return parent, term.label, *flags, term.pages, term.own_chars, term.common_chars, common
+
+
+def _groups(parent: Term) -> list[list[Term]]:
+    """The children in order, those of one repeated group together."""
+    groups: list[list[Term]] = []
+    start = None
+    for child in reversed(parent.children):
+        if start is None or child.place < start:
+            groups.append([])
+            start = child.place
+        groups[-1].append(child)
+        start = min(start, child.loops_to or start)
+    return [group[::-1] for group in reversed(groups)]
 
 
 def _kind(term: Term) -> tuple:
     """Siblings are occurrences of one thing if their labels agree, and those of their children."""
     if term.label.tag in PROSE_TAGS:
         return (term.label,)
-    return term.label, {child.label for child in term.children}
-
-
-def _is_prose(term: Term) -> bool:
-    return term.label.tag in PROSE_TAGS or term.is_text or term.label.role == NOISE
+    return term.label, frozenset(child.label for child in term.children)
 
 
 def _fold(siblings: list[Term]) -> list[Term]:
     """Turn the repetitions among the siblings of one page into repeated terms and groups.
 
-    A term goes back to an earlier one of its kind if the stretch since then is about to repeat,
-    or if that stretch is running prose or the group that is being repeated.
+    A term goes back to the last one of its kind, however far that is, if the stretch since then is
+    about to repeat, or is running prose, or lies in the group that is being repeated.
     """
+    if len(siblings) == 1:
+        siblings[0].place = (0,)
+        return siblings
     runs, kinds = [], []
     for kind, (first, *more) in groupby(siblings, _kind):
         for again in more:
-            generalise(first, again, same_page=True).repeated = True
+            generalise(first, again).repeated = True
         runs.append(first)
         kinds.append(kind)
 
-    folded, seen = [], []
+    folded, seen, last_of_kind = [], [], {}
+    prose_from = group_from = 0
     for at, (term, kind) in enumerate(zip(runs, kinds)):
-        recent = seen[: -MAX_PERIOD - 1 : -1]
-        period = recent.index(kind) + 1 if kind in recent else 0
-        if period and (
-            kinds[at : at + period] == seen[-period:]
-            or all(map(_is_prose, folded[-period:]))
-            or all(member.joined for member in folded[-period:][1:])
+        head = last_of_kind.get(kind, -1)
+        period = len(seen) - head
+        if head >= min(prose_from, group_from) or (
+            head >= 0
+            and at + period <= len(kinds)
+            and all(kinds[at + step] == seen[head + step] for step in range(period))
         ):
-            head, *members = folded[-period:]
-            generalise(head, term, same_page=True)
-            for member in members:
-                member.joined = True
-        else:
-            folded.append(term)
-            seen.append(kind)
+            generalise(folded[head], term)
+            group_from = min(group_from, head)
+            folded[-1].loops_to = (group_from,)
+            continue
+        group_from = last_of_kind[kind] = len(folded)
+        term.place = (len(folded),)
+        folded.append(term)
+        seen.append(kind)
+        if not (term.label.tag in PROSE_TAGS or term.is_text or term.label.role == NOISE):
+            prose_from = len(folded)
     return folded
 
 
-def _likeness(one: Term, other: Term) -> float:
-    """0 for different labels; from 1 to 2 by how many children and texts two terms share."""
-    if one.label != other.label:
-        return 0
-    ours, theirs = (
-        {trait for child in term.children for trait in (child.label, (child.label, child.value))}
-        for term in (one, other)
-    )
-    return 1 + (len(ours & theirs) + 1) / (len(ours | theirs) + 1)
-
-
-def _align_backwards(
-    ours: list[Term], theirs: list[Term]
-) -> Iterator[tuple[Term | None, Term | None]]:
-    """The alignment of greatest likeness from its end, with None opposite an unmatched term."""
-    best = [[0.0] * (len(theirs) + 1)]
-    for one in ours:
-        above, row = best[-1], [0.0]
-        for j, other in enumerate(theirs):
-            row.append(max(above[j + 1], row[j], above[j] + _likeness(one, other)))
-        best.append(row)
-
-    i, j = len(ours), len(theirs)
-    while i or j:
-        if j and best[i][j] == best[i][j - 1]:
-            j -= 1
-            yield None, theirs[j]
-        elif i and best[i][j] == best[i - 1][j]:
-            i -= 1
-            yield ours[i], None
+def _merge_children(parent: Term, theirs: list[Term]) -> Iterator[tuple[Term, Term]]:
+    """Insert those of ``theirs`` that have no counterpart below the parent, and pair the others."""
+    places: dict[Place, Place] = {}
+    previous, novelty = (), -len(parent.children)
+    for number, (term, ours) in enumerate(zip(theirs, _align(parent, theirs))):
+        places[term.place] = ours.place if ours else (*previous, novelty, number)
+        loops_to = places.get(term.loops_to)
+        if ours:
+            previous = ours.place
+            ours.found += term.found
+            ours.loops_to = min(filter(None, (ours.loops_to, loops_to)), default=None)
+            yield ours, term
         else:
-            i, j = i - 1, j - 1
-            yield ours[i], theirs[j]
+            term.place, term.loops_to = places[term.place], loops_to
+            insort(parent.by_label().setdefault(term.label, []), term, key=_place)
+            insort(parent.children, term, key=_place)
+
+
+def _align(parent: Term, theirs: list[Term]) -> list[Term | None]:
+    """The counterparts among the parent's children that keep the order and are most alike.
+
+    This is the heaviest common subsequence, over the pairs with equal labels only (Jacobson and Vo,
+    1992). ``ends`` has each place at which a chain of pairs ends that beats all that end earlier.
+    """
+    ours = parent.children
+    if len(ours) == len(theirs) and all(a.label == b.label for a, b in zip(ours, theirs)):
+        return ours.copy()
+    ends, scores, chains = [()], [0.0], [None]
+    for number, term in enumerate(theirs):
+        for candidate in reversed(parent.by_label().get(term.label, ())):
+            at = bisect_left(ends, candidate.place)
+            score = scores[at - 1] + _likeness(candidate, term)
+            if at == len(ends) or ends[at] != candidate.place or scores[at] < score:
+                beaten = slice(at, bisect_right(scores, score, at))
+                ends[beaten], scores[beaten] = [candidate.place], [score]
+                chains[beaten] = [(number, candidate, chains[at - 1])]
+
+    counterparts, chain = [None] * len(theirs), chains[-1]
+    while chain:
+        number, counterparts[number], chain = chain
+    return counterparts
+
+
+def _likeness(ours: Term, theirs: Term) -> float:
+    """From 1 to 2, by how many labels the terms' children share, and how well their texts agree."""
+    known, shared = ours.by_label(), 0
+    points = 1.0
+    for label, (child, *_) in theirs.by_label().items():
+        if label in known:
+            twin, shared = known[label][0], shared + 1
+            has_same_text = any(text in twin.common for text in child.common)
+            points += 1 if has_same_text else 0.5 if twin.is_constant or child.is_constant else 0.75
+    return 1 + points / (len(known) + len(theirs.by_label()) - shared + 1)

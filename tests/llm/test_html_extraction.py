@@ -5,6 +5,7 @@ All pages and reader comments here are made up for the tests.
 
 import random
 import re
+import sys
 from collections import Counter
 from functools import reduce
 from html import escape, unescape
@@ -13,10 +14,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from masterloom.llm import queries, wrappers
+from masterloom.llm import html_extraction, queries, wrappers
 from masterloom.llm.html_extraction import extract_main_text, infer_wrappers
 from masterloom.llm.html_tokens import parse_page
 from masterloom.llm.main_text import main_text
+from masterloom.llm.page_parts import Site
 from masterloom.llm.wrappers import expression, generalise, page_wrapper
 from tests.llm.corpus import LONG_TEXT, bag, frame, stored
 from tests.support import as_dict, rows_of
@@ -78,7 +80,14 @@ def wrapper_of(*pages):
     return reduce(generalise, (page_wrapper(parse_page(html)) for html in pages))
 
 
-def test_articles_are_told_from_the_furniture_of_each_site(any_spark):
+def learned_from(spark, *pages):
+    rows = [(n, "https://a.example", html) for n, html in enumerate(pages)]
+    learned = infer_wrappers(frame(spark, "pages", rows).repartition(3))
+    return wrappers.loads(learned.first().wrapper)
+
+
+def test_articles_are_told_from_the_furniture_of_each_site(any_spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "PAGES_PER_TASK", 10)
     made = [(host, *site_page(host, seed)) for host in SITES for seed in range(25)]
     rows = [(n, f"https://{host}/{n}", html) for n, (host, html, _) in enumerate(made)]
     texts = as_dict(extract_main_text(frame(any_spark, "pages", rows)), "page_id", "text")
@@ -124,22 +133,158 @@ MISLEADING = {
         "<h3>Read on</h3><ul><li><a>{other}</a></ul></article>",
         "",
     ),
+    "notice inside the article": (
+        "<article><h1>{title}</h1>{body}<p>Subscribe to our newsletter today.</p></article>",
+        "",
+    ),
+    "notice with a heading": (
+        "<article><h1>{title}</h1><h3>Newsletter</h3><p>Subscribe today.</p>{body}</article>",
+        "",
+    ),
+    "two notices longer than the paragraphs": (
+        "<h1>{title}</h1><p>" + "No liability. " * 90 + "</p>{body}<p>" + "No advice. " * 90,
+        "",
+    ),
+    "adverts inside the article": (
+        '<article><h1>{title}</h1><div class="google-ad">{other}</div>{body}'
+        '<div class="ad-box"><p>{other}</p></div><span class="promo">{other}</span></article>',
+        "",
+    ),
+    "comment container inside the article": (
+        '<article><h1>{title}</h1>{body}<section id="comments">{comments}</section></article>',
+        "<p>{other}</p>",
+    ),
+    "signed records inside the article": (
+        "<article><h1>{title}</h1>{body}<div>{comments}</div></article>",
+        '<div class="c"><div class="n">{name}</div><p>{other}</p></div>',
+    ),
+    "records after a caption": (
+        "<article><h1>{title}</h1>{body}<h3>Comments</h3>{comments}</article>",
+        "<div><h4>{name}</h4><p>{other}</p></div>",
+    ),
+    "names that differ only at their ends": (
+        f'<div class="{"x" * 60}a"><h1>{{title}}</h1>{{body}}</div>'
+        f'<div class="{"x" * 60}b"><p>{{other}}</p></div>',
+        "",
+    ),
+    **{
+        f"{depth} unclosed elements": (
+            "<div>" * depth + '<div class="cookie-notice">{other}</div><article><h1>{title}</h1>'
+            '{body}</article><div class="sidebar"><p>{other}</div><div>{comments}</div>',
+            '<div class="comment"><p>{other}</p></div>',
+        )
+        for depth in (5, 5000)
+    },
+}
+
+# The ends of articles that look like furniture, and their blocks.
+ENDINGS = {
+    **{
+        f"section {name}": (
+            f'<section id="{name}"><h2>More</h2><p>On {name} of {{n}}.</p></section>',
+            f"More\nOn {name} of {{n}}.",
+        )
+        for name in ("side-effects", "related-work", "discussion")
+    },
+    "box named after its heading": (
+        '<div class="discussion"><h2>Discussion</h2><p>Of {n}.</p></div>',
+        "Discussion\nOf {n}.",
+    ),
+    "steps": (
+        "<h2>Steps</h2><ol><li><h4>First</h4><p>Do {n}.</p><li><h4>Then {n}</h4><p>Undo {n}.</ol>",
+        "Steps\nFirst\nDo {n}.\nThen {n}\nUndo {n}.",
+    ),
+    "questions and answers": (
+        '<div class="qa"><div class="q">Why {n}?</div><div class="a">So {n}.</div></div>'
+        '<div class="qa"><div class="q">How?</div><div class="a">Thus {n}.</div></div>',
+        "Why {n}?\nSo {n}.\nHow?\nThus {n}.",
+    ),
+    "named link": ('<p>Use <a class="search-term">X{n}</a> here.</p>', "Use X{n} here."),
+    "comment in code": (
+        '<pre>x = 1 <span class="hljs-comment"># one</span></pre>'
+        '<pre><span class="comment"># {n}</span></pre>',
+        "x = 1 # one\n# {n}",
+    ),
+    "header row": (
+        '<table><tr class="header"><th>Drug<th>Dose<tr><td>D{n}<td>5 mg</table>',
+        "Drug\nDose\nD{n}\n5 mg",
+    ),
+    "quotation": ("<blockquote>Be {n}.<footer>Poet {n}</footer></blockquote>", "Be {n}.\nPoet {n}"),
 }
 
 
-@pytest.mark.parametrize(("layout", "comment"), MISLEADING.values(), ids=list(MISLEADING))
-def test_articles_are_found_despite_misleading_markup(layout, comment):
-    pages = {}
-    for n in range(12):
-        title, other = f"Story {n}", f"Beside the point {n}."
-        blocks = [f"Paragraph {k} of story {n}{' goes on' * 20}" for k in range(1 + n % 4)]
-        body = "".join(f"<p>{block}</p>" for block in blocks)
-        comments = comment.format(other=other * 20) * (n % 3)
-        html = layout.format(title=title, body=body, other=other, comments=comments)
-        pages[html] = "\n".join([title, *blocks])
-    wrapper = wrappers.dumps(wrapper_of(*pages))
-    for html, text in pages.items():
-        assert main_text(generalise(wrappers.loads(wrapper), wrapper_of(html))) == text
+def story(n):
+    """A title, the markup of its paragraphs, and the text of both."""
+    blocks = [f"Paragraph {k} of story {n}{' goes on' * 20}" for k in range(1 + n % 4)]
+    body = "".join(f"<p>{block}</p>" for block in blocks)
+    return f"Story {n}", body, "\n".join([f"Story {n}", *blocks])
+
+
+def misleading_page(layout, comment, n):
+    (title, body, text), other = story(n), f"Beside the point {n}."
+    comments = comment.format(name=f"Reader {n}", other=other * 20) * (n % 3)
+    return layout.format(title=title, body=body, other=other, comments=comments), text
+
+
+def page_with_ending(tag, markup, blocks, n):
+    title, body, text = story(n)
+    html = f"<div>Welcome</div><{tag}><h1>{title}</h1>{body}{markup}</{tag}><div>Seen {{n}}</div>"
+    return html.format(n=n), f"{text}\n{blocks.format(n=n)}".strip()
+
+
+def recaptured_page(tag, n, capture):
+    title, body, text = story(n)
+    return f'<{tag}><h1>{title}</h1>{body}</{tag}><div class="t">Fetched at {capture}</div>', text
+
+
+# The pages of a host, each with the text of its article.
+HOSTS = {
+    **{name: [misleading_page(*case, n) for n in range(12)] for name, case in MISLEADING.items()},
+    **{
+        f"{name} closing {tag}": [page_with_ending(tag, *case, n) for n in range(12)]
+        for name, case in ENDINGS.items()
+        for tag in ("article", "div")
+    },
+    **{
+        f"{tag} captured often beside {others} more": [
+            recaptured_page(tag, n, capture) for capture, n in enumerate([7] * 9 + [*range(others)])
+        ]
+        for tag in ("article", "div")
+        for others in (0, 1)
+    },
+    "notices that take turns": [
+        page_with_ending("article", f"<div>Offer {n % 3}</div>", "", n) for n in range(12)
+    ],
+    "a notice that one page lacks": [
+        page_with_ending("article", "<p>Subscribe.</p>" * (n > 0), "", n) for n in range(12)
+    ],
+    "a line that some articles quote": [
+        page_with_ending("article", *(("<p>Be kind.", "Be kind.") if n < 4 else ("", "")), n)
+        for n in range(12)
+    ],
+    "a page without an article": [
+        *(page_with_ending("article", "<p>Subscribe.</p>", "", n) for n in range(11)),
+        ("<div>Welcome</div><article><p>Subscribe.</p></article>", ""),
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def extracted(spark):
+    """The texts of all `HOSTS` by their URLs, from a single job."""
+    rows = [
+        (n, f"https://h{host}.example/{name}/{n}", html)
+        for host, (name, pages) in enumerate(HOSTS.items())
+        for n, (html, _) in enumerate(pages)
+    ]
+    texts = as_dict(extract_main_text(frame(spark, "pages", rows)), "url", "text")
+    return {url.split("/", 3)[3]: text for url, text in texts.items()}
+
+
+@pytest.mark.parametrize("name", HOSTS)
+def test_articles_come_out_exactly_despite_misleading_markup(extracted, name):
+    expected = [text for _, text in HOSTS[name]]
+    assert [extracted[f"{name}/{n}"] for n in range(len(expected))] == expected
 
 
 def test_wrappers_do_not_depend_on_partitions(spark):
@@ -170,11 +315,13 @@ def test_odd_and_missing_pages(spark, odd_corpus, empty_corpus):
     assert queries.page_texts(spark, empty_corpus).isEmpty()
 
 
-def test_mismatches_become_slots_options_and_repeats():
-    wrapper = wrapper_of(
+def test_mismatches_become_slots_options_and_repeats(spark):
+    wrapper = learned_from(
+        spark,
         "<h2>Books</h2><ul><li>A</ul><dl><dt>a<dd>1</dl>",
         "<h2>Books</h2><p>Sale</p><ul><li>B<li>C</ul><dl><dt>b<dd>2<dt>c<dd>3</dl>",
         "<h2>Books</h2><ul><li>D</ul><dl><dt>d<dd>4</dl>",
+        "<h2>Books</h2><p>New</p><ul><li>E</ul><dl><dt>e<dd>5</dl>",
     )
     assert expression(wrappers.loads(wrappers.dumps(wrapper))) == (
         "<html><h2>#const</h2>(<p>#text</p>)?<ul>(<li>#text</li>)+</ul>"
@@ -186,7 +333,7 @@ def test_mismatches_become_slots_options_and_repeats():
 @given(st.lists(st.lists(st.sampled_from(["p", "h2", "div", "section"]), max_size=7), min_size=1))
 def test_a_wrapper_matches_every_page_it_was_made_from(pages):
     streams = ["".join(f"<{tag}>#text</{tag}>" for tag in tags) for tags in pages[:4]]
-    pattern = expression(wrapper_of(*streams), constants=False)
+    pattern = expression(wrapper_of(*streams))
     assert all(re.fullmatch(pattern, f"<html>{stream}</html>") for stream in streams)
 
 
@@ -213,16 +360,53 @@ def test_all_of_a_hosts_templates_are_learned(any_spark, layouts, n_boxes):
 
 def test_only_terms_of_a_single_page_are_left_out_of_a_wrapper(spark):
     made = [f'<p>Story {n}</p><div class="own{max(n, 1)}">Box {n}</div>' for n in range(30)]
-    pages = frame(spark, "pages", [(n, "https://a.example", html) for n, html in enumerate(made)])
-    wrapper = wrappers.loads(infer_wrappers(pages.repartition(3)).first().wrapper)
+    wrapper = learned_from(spark, *made, *made)
     assert expression(wrapper) == "<html><p>#text</p>(<div own1>#text</div>)?</html>"
 
 
 def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks():
     html, text = site_page("semantic.example", 1)
-    unwanted = [path for _, path in wrappers.paths(wrapper_of(html))][2:]
-    pruned = wrappers.loads(wrappers.dumps(wrappers.prune(wrapper_of(html), unwanted)))
-    assert len(list(pruned.walk())) == 3 and main_text(generalise(pruned, wrapper_of(html))) == text
+    terms, _ = wrappers.flatten(wrapper_of(html))
+    pruned = wrappers.loads(wrappers.dumps(wrappers.prune(terms[0], terms[3:])))
+    assert main_text(parse_page(html), Site(pruned)) == text
+    assert len(wrappers.flatten(pruned)[0]) == 3
+
+
+def test_a_repeated_group_of_any_length_is_folded():
+    group = [f'<div class="f{n}">#text</div>' for n in range(12)]
+    options = "".join(f"(<div f{n}>#text</div>)?" for n in range(12))
+    assert expression(wrapper_of("".join(group * 3))) == f"<html>({options})+</html>"
+
+
+def lines_run(work):
+    """A measure of work that, unlike time, is the same on every machine."""
+    lines = 0
+
+    def count(*_):
+        nonlocal lines
+        lines += 1
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        work()
+    finally:
+        sys.settrace(before)
+    return lines
+
+
+def test_the_work_for_a_page_does_not_grow_with_its_host():
+    def page(n, capture):
+        return f'<h1>Story {n}</h1><div class="own{n}"><p>Text {n}</p></div><div>At {capture}</div>'
+
+    def work_for_one_more_page(n_pages):
+        site = Site(wrapper_of(*(page(n // 2, n) for n in range(n_pages))))
+        assert len(site.wrapper.children) == 2 + n_pages // 2
+        extracting = lines_run(lambda: main_text(parse_page(page(7, 0)), site))
+        return extracting, lines_run(lambda: generalise(site.wrapper, wrapper_of(page(-1, 0))))
+
+    assert work_for_one_more_page(10_000) == pytest.approx(work_for_one_more_page(100), rel=0.05)
 
 
 @pytest.mark.parametrize(
@@ -239,13 +423,14 @@ def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks():
         ("<p>a<div>b</div><div>c<br><a>link</a></div><ul><li>d<li><a>e", "a\nb\nc\nd\ne"),
         ("<nav>only a menu</nav><header>and a header</header>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div><p>ever deeper</p>" * 5000, "\n".join(["ever deeper"] * 5000)),
         ("kept" + "<a " * 50_000, "kept"),
         (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_a_page_by_itself(html, text):
-    assert main_text(wrapper_of(html)) == text
+    assert main_text(parse_page(html)) == text
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -253,7 +438,7 @@ def test_a_page_by_itself(html, text):
 def test_no_markup_makes_extraction_fail(rng):
     tags = "div p a h1 li ul td article main header nav form span".split()
     pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), *"xyz" * 4]
-    pieces.append("<div class=ad>")
+    pieces += ["<div class=ad>", "<span class=ad>", "<section id=comments>", "<h2>", "<br>"]
     pages = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4)]
     wrapper = wrappers.loads(wrappers.dumps(wrapper_of(*pages)))
-    assert set(main_text(generalise(wrapper, wrapper_of(pages[0])))) <= set("xyz\n")
+    assert set(main_text(parse_page(pages[0]), Site(wrapper))) <= set("xyz\n")
