@@ -7,35 +7,39 @@ unigram counts are copied to the few shards that their first word spans.
 A token's probability is its unigram probability times a lift from its context. The lift depends on
 the word's unigram count only where its bigram was seen, and bigrams carry that count with them.
 The unigram probability is charged one token later, in the shard where the word is the context.
-Scoring a corpus is thus a single join, and no task holds the whole model.
+Scoring a corpus is thus a single join. The counts are stored in buckets by their routes, so only
+the corpus moves in that join, and no task holds the whole model.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
-from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from masterloom import storage
 from masterloom.llm import parcels
 from masterloom.llm.arrays import bounds_of, hash_rows, run_bounds, scramble, sum_by_keys
-from masterloom.llm.ngram_symbols import FIRST_WORD, NEVER_SEEN, Symbols, choose_symbols
-from masterloom.llm.parcels import PARCELS, UNSORTED, Columns
-from masterloom.llm.tasks import Batches, map_batches
+from masterloom.llm.ngram_symbols import EDGE, FIRST_WORD, Symbols, choose_symbols
+from masterloom.llm.parcels import PARCELS, Columns, Exchange
+from masterloom.llm.tasks import Batches, map_batches, record_batches, release_memory
 from masterloom.llm.words import text_slices
-from masterloom.workspace import stage
+from masterloom.workspace import new_folder
 
 # How many unseen words share, with the seen ones, the probability that the unigrams hold back.
 POSSIBLE_WORDS = 10_000_000
 
-# A parcel of counts has their order as its kind; what is to be scored arrives after those.
-OCCURRENCES, COSTS = range(UNSORTED, UNSORTED + 2)
+# A parcel of counts has their order as its kind. This is the kind of all other parcels.
+FOR_SCORING = 0
 
 # Costs are added as integers, so that their sums don't depend on the order of adding.
 UNITS_PER_BIT = 2**16
@@ -49,35 +53,46 @@ LOAD_SAMPLE = 0.02
 # The text that a task encodes at once. Each of its tokens becomes several 64-bit integers.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Routes are hashed into buckets, and spare ones keep most apart. The limit is Spark's.
+BUCKETS_PER_ROUTE, MAX_BUCKETS = 3, 100_000
+
 # Of a table of counts: the keys that occur one to four times, all keys, and the sum of the counts.
 _TALLIES = ("n1", "n2", "n3", "n4", "n_keys", "total")
-_TALLIED_PARCELS = ", ".join([PARCELS, *(f"{name} bigint" for name in _TALLIES)])
+_STORED = pa.schema([*parcels.ARROW_SCHEMA, *((name, pa.int64()) for name in ("copy", *_TALLIES))])
 
 
 @dataclass(frozen=True)
 class Estimates:
     """What every task knows of a model. Its size is bounded by the number of short symbols.
 
-    The unigram counts add up to ``unigram_total``, and leave ``unseen_probability`` to every word.
+    Their unigram counts are ``short_counts``. Those of all words add up to ``unigram_total``, and
+    leave ``unseen_probability`` to every word.
     """
 
     symbols: Symbols
     discounts: dict[int, tuple[float, ...]]
+    short_counts: np.ndarray
     unigram_total: int
     unseen_probability: float
 
-    def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
-        """The probability, without any context, of words that have these unigram counts."""
+    def unigram_probability(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of words without any context, given the counts of the rare ones."""
+        is_short = words < len(self.short_counts)
+        counts = np.where(is_short, self.short_counts.take(words, mode="clip"), counts)
         kept = counts - _held_back(counts, self.discounts[1])
         return kept / max(self.unigram_total, 1) + self.unseen_probability
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. ``counts`` holds all its n-grams, in parcels routed to their shards."""
+    """A trained model. Shard ``i`` is stored in ``counts`` once for each of its routes.
+
+    Those are the routes from ``first_route[i]`` up to ``first_route[i + 1]``.
+    """
 
     estimates: Estimates
     counts: DataFrame
+    first_route: np.ndarray
 
 
 def train_ngram_model(
@@ -85,6 +100,8 @@ def train_ngram_model(
     order: int = 3,
     n_symbols: int = 32_768,
     tokens_per_shard: int = 1_000_000,
+    corpus: DataFrame | None = None,
+    ngrams_per_task: int = 4_000_000,
 ) -> NgramModel:
     """Count every word and every n-gram in the ``text`` of every trusted row.
 
@@ -92,52 +109,48 @@ def train_ngram_model(
     The ``n_symbols`` most frequent get short symbols, which saves space and affects no result.
     Null counts as empty, and without any rows the model is uniform. The counts are kept in the
     shared folder.
+
+    Pass a ``corpus`` like those that will be scored at once. A shard that it would send more than
+    ``ngrams_per_task`` is stored several times, and documents are dealt over the copies, so that a
+    phrase which fills much of the corpus is scored by many tasks. This affects no result either.
     """
     if order < 2 or n_symbols < FIRST_WORD:
         raise ValueError(f"order must be at least 2, and n_symbols at least {FIRST_WORD}")
     texts = trusted.select("text")
     symbols = choose_symbols(texts, order, n_symbols, tokens_per_shard)
+    first_route = bounds_of(_copies_per_shard(corpus, symbols, ngrams_per_task))
+    deliver = Exchange(symbols.shards).deliver
+    finish = partial(_finish_shards, symbols, first_route)
 
-    stored = []
-    partial_counts = map_batches(texts, partial(_count_texts, symbols), PARCELS)
-    for n in range(order, 1, -1):
-        delivered = parcels.deliver(partial_counts, symbols.shards)
-        merged = map_batches(delivered, partial(_merge_counts, symbols), _TALLIED_PARCELS)
-        stored.append(stage(merged).rows)
-        ngrams = stored[-1].where(F.col("kind") == n)
-        partial_counts = map_batches(ngrams, partial(_count_continuations, symbols), PARCELS)
-
-    tables = reduce(DataFrame.union, stored)
-    copied = map_batches(stored[-1], partial(_copy_for_scoring, symbols), PARCELS)
-    at_home = tables.where("kind > 2").drop(*_TALLIES)
-    return NgramModel(_estimate(symbols, tables), copied.union(at_home))
+    sent = map_batches(texts, partial(_count_texts, symbols), PARCELS)
+    with _bucketed_by_route(texts.sparkSession, int(first_route[-1])) as add:
+        for n in range(order, 2, -1):
+            stored = add(map_batches(deliver(sent), finish, from_arrow_schema(_STORED)))
+            ngrams = stored.where(f"kind = {n} AND copy = 0")
+            sent = map_batches(ngrams, partial(_count_continuations, symbols), PARCELS)
+        sent = map_batches(deliver(sent), partial(_count_unigrams, symbols), PARCELS)
+        stored = add(map_batches(deliver(sent), finish, from_arrow_schema(_STORED)))
+    estimates = _estimate(symbols, stored.where("copy = 0"))
+    return NgramModel(estimates, stored.select(parcels.ARROW_SCHEMA.names), first_route)
 
 
-def perplexities(docs: DataFrame, model: NgramModel, ngrams_per_task: int = 6_000_000) -> DataFrame:
-    """Score each whole ``text``: one row per ``key``, with ``n_tokens`` and ``perplexity``.
+def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Score each whole ``text``: per ``key``, its ``n_tokens``, ``perplexity`` and ``repetition``.
 
     ``key`` is an integer that is never null; rows that share it are scored together. The end of a
     text is predicted too, and counts as a token. A word that was never seen gets only its part of
     what is held back for such words, so a text does not become likelier by being unintelligible.
 
-    A shard that expects more than ``ngrams_per_task`` is copied, and its documents are dealt over
-    the copies, so that a phrase which fills much of the corpus is scored by many tasks.
+    It does by saying a common word over and over. ``repetition`` tells that apart: it is the share
+    of the tokens that equal all words of their context.
     """
-    symbols = model.estimates.symbols
-    docs = docs.select("key", "text")
-    copies = _copies_per_shard(docs, symbols, ngrams_per_task)
-    first_route = bounds_of(copies)
-    routes = int(first_route[-1])
-
-    def route(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return first_route[shards] + _deal(keys, copies[shards])
-
-    counts = _copy_shards(model.counts, first_route)
-    occurrences = map_batches(docs, partial(_send_occurrences, symbols, route), PARCELS)
-    join = partial(_join_counts, model.estimates, routes)
-    costs = map_batches(parcels.deliver(occurrences.union(counts), routes), join, PARCELS)
-    schema = "key bigint, n_tokens bigint, perplexity double"
-    return map_batches(parcels.deliver(costs, routes), _add_costs, schema)
+    exchange = Exchange(int(model.first_route[-1]))
+    send = partial(_send_occurrences, model.estimates.symbols, model.first_route)
+    occurrences = exchange.carry(map_batches(docs.select("key", "text"), send, PARCELS))
+    meeting = model.counts.groupBy("route").cogroup(occurrences.groupBy("route"))
+    costs = meeting.applyInArrow(partial(_join_counts, model.estimates, exchange), PARCELS)
+    schema = "key bigint, n_tokens bigint, perplexity double, repetition double"
+    return map_batches(exchange.deliver(costs), _add_costs, schema)
 
 
 def estimate_discounts(*spectrum: int) -> tuple[float, ...]:
@@ -152,8 +165,9 @@ def estimate_discounts(*spectrum: int) -> tuple[float, ...]:
 class _Lookup:
     """A value for each of some distinct keys, and a default for all other keys."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self.index, self.values = pd.Index(keys), np.append(values, default)
+    def __init__(self, keys: np.ndarray | pd.Index, values: np.ndarray, default: float):
+        self.index = keys if isinstance(keys, pd.Index) else pd.Index(keys)
+        self.values = np.append(values, default)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values[self.index.get_indexer(keys)]
@@ -172,28 +186,20 @@ class _Level:
         self.lower_weights = _Lookup(contexts, np.bincount(numbers, held_back) / totals, 1.0)
 
     def interpolate(self, ngrams: Columns, lower: np.ndarray | float) -> np.ndarray:
-        return self.lifts[hash_rows(*ngrams)] + self.lower_weights[hash_rows(*ngrams[:-1])] * lower
+        contexts = hash_rows(*ngrams[:-1])
+        whole = scramble(contexts ^ ngrams[-1].astype(np.uint64))
+        return self.lifts[whole] + self.lower_weights[contexts] * lower
 
 
 class _Shard:
-    """One shard's counts. They turn occurrences into document keys, costs and numbers of tokens."""
+    """One shard's counts. They turn occurrences into document keys, costs, tokens and repeats."""
 
-    def __init__(self, estimates: Estimates):
+    def __init__(self, estimates: Estimates, stored: pa.Table):
         self.estimates = estimates
-        self.of_word = self.of_predicted = self._priors(*np.zeros((2, 0), np.int64))
+        self.unigram_counts = self.of_predicted = _Lookup(*np.zeros((2, 0), np.int64), 0)
         self.levels: dict[int, _Level] = {}
-
-    def hold(self, order: int, table: Columns) -> None:
-        """Take in all counts of one order. The orders must come lowest first."""
-        ngrams, counts = table[:order], table[order]
-        if order == 1:
-            self.of_word = self._priors(ngrams[0], counts)
-            return
-        bigrams = hash_rows(ngrams[0], ngrams[-1])
-        if order == 2:
-            self.of_predicted = self._priors(bigrams, table[-1])
-        discounts = self.estimates.discounts[order]
-        self.levels[order] = _Level(ngrams, counts, self.of_predicted[bigrams], discounts)
+        for order, payload in sorted(zip(stored["kind"].to_pylist(), stored["payload"])):
+            self._hold(order, parcels.unpack(payload.as_py()))
 
     def score(self, occurrences: Columns) -> Columns:
         """The start of a text pays the unigram cost of its end, as the two share a symbol."""
@@ -201,11 +207,22 @@ class _Shard:
         lift = 1.0
         for order, level in self.levels.items():
             lift = level.interpolate([*context[: order - 1], predicted], lift)
-        return keys, times * _cost(lift * self.of_word[context[0]]), times
+        prior = self.estimates.unigram_probability(context[0], self.unigram_counts[context[0]])
+        repeats = np.all([word == predicted for word in context], axis=0) & (predicted != EDGE)
+        return keys, times * _cost(lift * prior), times, times * repeats
 
-    def _priors(self, keys: np.ndarray, unigram_counts: np.ndarray) -> _Lookup:
-        probabilities = self.estimates.unigram_probability(unigram_counts)
-        return _Lookup(keys, probabilities, self.estimates.unseen_probability)
+    def _hold(self, order: int, table: Columns) -> None:
+        ngrams, counts = table[:order], table[order]
+        if order == 1:
+            self.unigram_counts = _Lookup(ngrams[0], counts, 0)
+            return
+        if order == 2:
+            priors = self.estimates.unigram_probability(ngrams[-1], table[-1])
+        else:
+            priors = self.of_predicted[hash_rows(ngrams[0], ngrams[-1])]
+        self.levels[order] = _Level(ngrams, counts, priors, self.estimates.discounts[order])
+        if order == 2:
+            self.of_predicted = _Lookup(self.levels[order].lifts.index, priors, 1.0)
 
 
 def _held_back(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
@@ -216,6 +233,25 @@ def _cost(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.log2(probabilities) * UNITS_PER_BIT).astype(np.int64)
 
 
+@contextmanager
+def _bucketed_by_route(spark: SparkSession, routes: int) -> Iterator[Callable]:
+    """Give a function that adds rows to a new table in the shared folder, and returns all its rows.
+
+    Spark writes buckets only through its catalog. The entry goes afterwards; the files stay.
+    """
+    name, folder = f"ngram_counts_{uuid.uuid4().hex}", new_folder(spark, "ngram_counts")
+
+    def add(rows: DataFrame) -> DataFrame:
+        writer = rows.write.bucketBy(min(BUCKETS_PER_ROUTE * routes, MAX_BUCKETS), "route")
+        writer.saveAsTable(name, "parquet", "append", path=storage.qualified(spark, folder))
+        return spark.table(name)
+
+    try:
+        yield add
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _estimate(symbols: Symbols, tables: DataFrame) -> Estimates:
     summaries = tables.groupBy("kind").agg(*map(F.sum, _TALLIES)).collect()
     tallies = dict.fromkeys(range(1, symbols.order + 1), [0] * len(_TALLIES))
@@ -224,85 +260,97 @@ def _estimate(symbols: Symbols, tables: DataFrame) -> Estimates:
 
     once, twice, _, _, n_words, total = tallies[1]
     held_back = np.dot(discounts[1], (once, twice, n_words - once - twice))
-    unseen_share = held_back / total if total else 1.0
-    return Estimates(symbols, discounts, total, unseen_share / (n_words + POSSIBLE_WORDS))
+    unseen = (held_back / total if total else 1.0) / (n_words + POSSIBLE_WORDS)
+    return Estimates(symbols, discounts, _short_counts(symbols.first_hash, tables), total, unseen)
+
+
+def _short_counts(n_short: int, tables: DataFrame) -> np.ndarray:
+    def pick(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for _, shard in parcels.by_route(batches):
+            for _, unigrams in shard:
+                yield pa.record_batch(list(unigrams[:, unigrams[0] < n_short]), ["word", "n"])
+
+    found = map_batches(tables.where("kind = 1"), pick, "word bigint, n bigint").toArrow()
+    counts = np.zeros(n_short, np.int64)
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def _count_texts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
-        ngrams, _ = symbols.encode(batch["text"])
-        counted = ngrams[-1] != NEVER_SEEN
-        yield _send_counts(symbols, [column[counted] for column in ngrams])
+        yield _send_counts(symbols, symbols.encode(batch["text"])[0])
 
 
 def _count_continuations(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Below the highest order, an n-gram counts once for each distinct word that precedes it."""
-    for shard in parcels.by_route(batches):
+    for _, shard in parcels.by_route(batches):
         for _, (*context, predicted, _) in shard:
             yield _send_counts(symbols, [*context[:-1], predicted])
 
 
 def _send_counts(symbols: Symbols, found: Columns) -> pa.RecordBatch:
     *ngrams, counts = sum_by_keys(found, np.ones_like(found[0]))
-    return parcels.pack(symbols.home(ngrams), len(ngrams), *ngrams, counts)
-
-
-def _merge_counts(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One parcel per shard and order. Bigrams also give the unigrams, and carry their counts."""
-    for shard in parcels.by_route(batches):
-        for order, arrivals in groupby(shard, key=itemgetter(0)):
-            *ngrams, counts = parcels.total(map(itemgetter(1), arrivals), order)
-            if order > 2:
-                yield _tallied(symbols, ngrams, counts)
-                continue
-            words, numbers, times = np.unique(ngrams[-1], return_inverse=True, return_counts=True)
-            yield _tallied(symbols, ngrams, counts, times[numbers])
-            yield _tallied(symbols, [words], times)
+    return Exchange(symbols.shards).pack(symbols.home(ngrams), len(ngrams), *ngrams, counts)
 
 
-def _tallied(
-    symbols: Symbols, ngrams: Columns, counts: np.ndarray, *carried: np.ndarray
-) -> pa.RecordBatch:
-    parcel = parcels.pack(symbols.home(ngrams), len(ngrams), *ngrams, counts, *carried)
-    spectrum = (np.count_nonzero(counts == times) for times in (1, 2, 3, 4))
-    for name, tally in zip(_TALLIES, (*spectrum, len(counts), counts.sum())):
-        parcel = parcel.append_column(name, pa.array([tally], pa.int64()))
-    return parcel
+def _count_unigrams(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Count the bigrams that predict each word, and send both to the shards that score with them.
 
-
-def _copy_for_scoring(symbols: Symbols, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for shard in parcels.by_route(batches):
-        for order, table in shard:
-            positions, shards = symbols.copies_for_scoring(table[0])
-            yield parcels.pack(shards, order, *table[:, positions])
-
-
-def _copy_shards(counts: DataFrame, first_route: np.ndarray) -> DataFrame:
-    """Address each shard's parcels to all its routes. The lookup has one row per shard."""
-    shards = np.arange(len(first_route) - 1)
-    routes = pa.table({"route": shards, "first": first_route[:-1], "last": first_route[1:] - 1})
-    ranged = counts.join(F.broadcast(counts.sparkSession.createDataFrame(routes)), "route")
-    return ranged.selectExpr("explode(sequence(int(first), int(last))) AS route", "kind", "payload")
-
-
-def _copies_per_shard(docs: DataFrame, symbols: Symbols, ngrams_per_task: int) -> np.ndarray:
+    A frequent word's count is only a part of its whole here, so its bigrams carry none.
+    """
+    exchange = Exchange(symbols.shards)
+    for _, shard in parcels.by_route(batches):
+        context, predicted, counts = parcels.total((table for _, table in shard), n_keys=2)
+        words, numbers, times = np.unique(predicted, return_inverse=True, return_counts=True)
+        yield exchange.pack(symbols.first_shard(words), 1, words, times)
+        carried = np.where(predicted < symbols.first_hash, 0, times[numbers])
+        positions, shards = symbols.copies_for_scoring(context)
+        bigrams = (column[positions] for column in (context, predicted, counts, carried))
+        yield exchange.pack(shards, 2, *bigrams)
+
+
+def _finish_shards(
+    symbols: Symbols, first_route: np.ndarray, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """One parcel per order and route, with the tallies of what no earlier shard holds as well."""
+    for shard, arrivals in parcels.by_route(batches):
+        for order, tables in groupby(arrivals, key=itemgetter(0)):
+            if order == 2:
+                table = np.concatenate([table for _, table in tables], axis=1)
+                table = table[:, np.argsort(table[0], kind="stable")]
+                counts = table[order][symbols.first_shard(table[0]) == shard]
+            else:
+                *_, counts = table = parcels.total((table for _, table in tables), order)
+            payload = parcels.pack(np.zeros_like(table[0]), order, *table)["payload"][0].as_py()
+            spectrum = [np.count_nonzero(counts == times) for times in (1, 2, 3, 4)]
+            tallies = *spectrum, len(counts), counts.sum()
+            routes = enumerate(range(first_route[shard], first_route[shard + 1]))
+            rows = ((route, order, payload, copy, *tallies) for copy, route in routes)
+            yield from record_batches(rows, _STORED, rows_at_once=1)
+
+
+def _copies_per_shard(
+    corpus: DataFrame | None, symbols: Symbols, ngrams_per_task: int
+) -> np.ndarray:
     def count_loads(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            *ngrams, _, _ = _occurrences(symbols, batch)
+            *ngrams, _, _ = _occurrences(symbols, batch["text"])
             loads = np.unique(symbols.shard(ngrams), return_counts=True)
             yield pa.record_batch(list(loads), ["shard", "load"])
 
-    sample = docs.sample(LOAD_SAMPLE, seed=0)
-    loads = map_batches(sample, count_loads, "shard bigint, load bigint")
     copies = np.ones(symbols.shards, np.int64)
-    for shard, load in loads.groupBy("shard").sum("load").collect():
-        copies[shard] = ceil(load / LOAD_SAMPLE / ngrams_per_task)
+    if corpus is not None:
+        sample = corpus.select("text").sample(LOAD_SAMPLE, seed=0)
+        loads = map_batches(sample, count_loads, "shard bigint, load bigint").groupBy("shard")
+        needed = F.ceil(F.sum("load") / LOAD_SAMPLE / ngrams_per_task).alias("copies")
+        overloaded = loads.agg(needed).where("copies > 1").toArrow()
+        copies[overloaded["shard"].to_numpy()] = overloaded["copies"].to_numpy()
     return copies
 
 
-def _occurrences(symbols: Symbols, batch: pa.RecordBatch) -> Columns:
-    """N-grams by their latest context word, each with a document's key and its times in there."""
-    ngrams, rows = symbols.encode(batch["text"])
+def _occurrences(symbols: Symbols, texts: pa.Array) -> Columns:
+    """N-grams by their latest context word, each with the row of a text and its times in there."""
+    ngrams, rows = symbols.encode(texts)
     # The bits that the word leaves free bring repeats together. Any they miss just travel apart.
     width = int(ngrams[0].max(initial=1)).bit_length()
     leading = ngrams[0].astype(np.uint64) << (64 - width)
@@ -310,35 +358,40 @@ def _occurrences(symbols: Symbols, batch: pa.RecordBatch) -> Columns:
     columns = [column[order] for column in (*ngrams, rows)]
     bounds = run_bounds(*columns)
     *ngrams, rows = (column[bounds[:-1]] for column in columns)
-    return *ngrams, batch["key"].to_numpy()[rows], np.diff(bounds)
+    return *ngrams, rows, np.diff(bounds)
 
 
 def _send_occurrences(
-    symbols: Symbols, route: Callable[[np.ndarray, np.ndarray], np.ndarray], batches: Batches
+    symbols: Symbols, first_route: np.ndarray, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
+    exchange, copies = Exchange(int(first_route[-1])), np.diff(first_route)
     for batch in text_slices(batches, SLICE_BYTES):
-        *ngrams, keys, times = _occurrences(symbols, batch)
-        yield parcels.pack(route(symbols.shard(ngrams), keys), OCCURRENCES, *ngrams, keys, times)
+        *ngrams, rows, times = _occurrences(symbols, batch["text"])
+        keys, shards = batch["key"].to_numpy()[rows], symbols.shard(ngrams)
+        routes = first_route[shards] + _deal(keys, copies[shards])
+        yield exchange.pack(routes, FOR_SCORING, *ngrams, keys, times)
+
+
+def _join_counts(
+    estimates: Estimates, exchange: Exchange, stored: pa.Table, occurrences: pa.Table
+) -> pa.Table:
+    """Hold a shard's counts, stream its occurrences past them, and send on each document's sums."""
 
+    def sums() -> Iterator[Columns]:
+        for _, arrivals in parcels.by_route(occurrences.to_batches()):
+            shard = _Shard(estimates, stored)
+            yield from parcels.partial_sums(shard.score(table) for _, table in arrivals)
 
-def _join_counts(estimates: Estimates, routes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Hold a shard's counts, stream its occurrences past them, and send on each document's cost."""
-    for route in parcels.by_route(batches):
-        shard = _Shard(estimates)
-        for kind, arrivals in groupby(route, key=itemgetter(0)):
-            tables = map(itemgetter(1), arrivals)
-            if kind != OCCURRENCES:
-                shard.hold(kind, np.concatenate(list(tables), axis=1))
-                continue
-            for keys, *sums in parcels.partial_sums(map(shard.score, tables)):
-                yield parcels.pack(_deal(keys, routes), COSTS, keys, *sums)
+    sent = [exchange.pack(_deal(each[0], exchange.routes), FOR_SCORING, *each) for each in sums()]
+    release_memory()
+    return pa.Table.from_batches(sent, parcels.ARROW_SCHEMA)
 
 
 def _add_costs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for route in parcels.by_route(batches):
-        keys, costs, tokens = parcels.total(table for _, table in route)
-        perplexity = np.exp2(costs / UNITS_PER_BIT / tokens)
-        yield pa.record_batch({"key": keys, "n_tokens": tokens, "perplexity": perplexity})
+    for _, arrivals in parcels.by_route(batches):
+        keys, costs, tokens, repeats = parcels.total(table for _, table in arrivals)
+        columns = [keys, tokens, np.exp2(costs / UNITS_PER_BIT / tokens), repeats / tokens]
+        yield pa.record_batch(columns, ["key", "n_tokens", "perplexity", "repetition"])
 
 
 def _deal(keys: np.ndarray, hands: np.ndarray | int) -> np.ndarray:

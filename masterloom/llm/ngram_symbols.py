@@ -23,12 +23,15 @@ from masterloom.llm.words import WORDS_AND_MARKS, Words, hash_words, split_words
 from masterloom.workspace import checkpoint
 
 # ``EDGE`` is the start of a text in a context, and its end where it is predicted.
-EDGE, NEVER_SEEN, FIRST_WORD = range(3)
+EDGE, FIRST_WORD = range(2)
 
 # A rare word's hash has this many more bits than it takes to number all words. So, whatever the
 # size of the vocabulary, fewer than one word in a million is mistaken for another.
 SPARE_BITS = 20
 
+# Every task holds a number per shard, so beyond this many, shards grow instead of multiplying.
+MAX_SHARDS = 2**22
+
 
 @dataclass(frozen=True)
 class Symbols:
@@ -52,22 +55,15 @@ class Symbols:
         return FIRST_WORD + len(self.words)
 
     def encode(self, texts: pa.Array) -> tuple[Columns, np.ndarray]:
-        """The n-grams that predict each token and each text's end, and the row of each.
-
-        From its third time in a row, a word counts as one that was never seen. Otherwise a text
-        could earn a low perplexity by repeating common words.
-        """
+        """The n-grams that predict each token and each text's end, and the row of each."""
         tokens, bounds, *_ = _tokens(texts)
         encoded, rows = tokens.dictionary_encode(), row_numbers(bounds)
         distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
-        again = (numbers[1:] == numbers[:-1]) & (rows[1:] == rows[:-1])
-        overused = np.zeros(len(numbers), bool)
-        overused[2:] = again[1:] & again[:-1]
 
         ranks = pc.fill_null(pc.index_in(distinct, self.words), -1).to_numpy().astype(np.int64)
         rare = np.flatnonzero(ranks < 0)
         ranks[rare] = len(self.words) + (hash_words(distinct.take(rare)) >> (64 - self.hash_bits))
-        symbols = np.where(overused, NEVER_SEEN, ranks[numbers] + FIRST_WORD)
+        symbols = ranks[numbers] + FIRST_WORD
 
         gap = self.order - 1
         padded = np.full(len(symbols) + gap * len(bounds), EDGE, np.int64)
@@ -83,10 +79,15 @@ class Symbols:
         return self._shard_at(np.minimum(low + fraction * (high - low), high))
 
     def home(self, ngrams: Columns) -> np.ndarray:
-        """The shard that counts each n-gram. A word is counted with the bigrams that predict it."""
-        if len(ngrams) > 2:
-            return self.shard(ngrams)
-        return (hash_rows(ngrams[-1]) % self.shards).astype(np.int64)
+        """The shard that counts each n-gram. Bigrams go by the word that they predict.
+
+        Those of a rare word thus meet in one shard, and those of a frequent one are spread like it.
+        """
+        return self.shard(ngrams if len(ngrams) > 2 else ngrams[::-1])
+
+    def first_shard(self, symbols: np.ndarray) -> np.ndarray:
+        """The first of the shards that each word spans."""
+        return self._shard_at(self._stretch(symbols)[0])
 
     def copies_for_scoring(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``symbols``, each paired with every shard that its word spans."""
@@ -117,13 +118,13 @@ def choose_symbols(texts: DataFrame, order: int, size: int, tokens_per_shard: in
     tokens, n_words = itemgetter("tokens", "words")(observation.get) if n_texts else (0, 0)
 
     known = [n for _, n in frequent]
-    as_context = np.array([max(n_texts, 1), 0, *known, tokens - n_texts - sum(known)])
+    as_context = np.array([max(n_texts, 1), *known, tokens - n_texts - sum(known)])
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     return Symbols(
         order=order,
         words=pa.array([word for word, _ in frequent], pa.large_string()),
         borders=bounds_of(as_context) / as_context.sum(),
-        shards=max(tasks, ceil(tokens / tokens_per_shard)),
+        shards=min(max(tasks, ceil(tokens / tokens_per_shard)), MAX_SHARDS),
         hash_bits=n_words.bit_length() + SPARE_BITS,
     )
 

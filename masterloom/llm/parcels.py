@@ -1,100 +1,123 @@
 """Shuffling integer columns in compressed parcels.
 
 A shuffled Spark row costs some twenty bytes, which is several times the text that one token
-stands for. Sorted, delta-coded and compressed together, the entries that one task sends to one
-``route`` cost a few bytes each.
+stands for. Sorted, delta-coded and compressed together, entries cost a few bytes each, but only
+if a parcel holds many. So a task never cuts its entries into more than `FAN_OUT` parcels. With more
+routes than that, a parcel goes to a task of a whole group of routes, which pools it with others and
+splits them again.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import groupby
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from masterloom.llm.arrays import run_bounds, sum_by_keys
+from masterloom.llm.tasks import Batches, map_batches
 
 PARCELS = "route int, kind int, payload binary"
-_ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
+ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
 
-# Kinds from this one on are not sorted among themselves, so what is sent together arrives together.
-UNSORTED = 100
+# The most parcels that entries are cut into at once. Two shuffles thus reach 90,000 routes.
+FAN_OUT = 300
 
-# The entries that a task lets pile up before it adds up those with equal keys.
-PILE_SIZE = 500_000
+# The entries that a task lets pile up before it adds them up or sends them on.
+PILE_SIZE = 400_000
 
 # From this many entries on, each plane of bytes is worth a code table of its own.
 OWN_TABLE_ENTRIES = 512
 
-CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The leading columns, route and key, that are stored as differences.
+_SORTED_COLUMNS = 2
 
 Columns = Sequence[np.ndarray]
 
 
-def pack(routes: np.ndarray, kind: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """One parcel per route. Entries keep their order, and compress best if ``keys`` is sorted."""
+@dataclass(frozen=True)
+class Exchange:
+    """The way from any task to the routes from 0 to ``routes - 1``."""
+
+    routes: int
+
+    @property
+    def group_sizes(self) -> list[int]:
+        """For each shuffle in turn, the number of routes that share a parcel. The last is 1."""
+        shuffles = next(n for n in count(1) if FAN_OUT**n >= self.routes)
+        return [ceil(self.routes ** (1 / shuffles)) ** n for n in reversed(range(shuffles))]
+
+    def pack(
+        self, routes: np.ndarray, kind: int, *columns: np.ndarray, hop: int = 0
+    ) -> pa.RecordBatch:
+        """One parcel per group of routes. It compresses best if the first column is sorted.
+
+        The sending task's number chooses among the group's tasks, so these get even loads, and a
+        task that is run again sends every entry to the same place.
+        """
+        size, task = self.group_sizes[hop], TaskContext.get()
+        parcels = pack(routes, kind, *columns, group_size=size)
+        firsts = parcels["route"].to_numpy()
+        lanes = (task.partitionId() if task else 0) % np.minimum(size, self.routes - firsts)
+        return parcels.set_column(0, "route", pa.array(firsts + lanes, pa.int32()))
+
+    def relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Pool the parcels that have reached a group, and split them for the next shuffle."""
+        for kind, arrivals in groupby(_rows(batches), key=itemgetter(1)):
+            for pile in _piles(_decode(payload) for *_, payload in arrivals):
+                routes, *columns = pile[:, np.argsort(pile[1], kind="stable")]
+                yield self.pack(routes, kind, *columns, hop=hop)
+
+    def carry(self, parcels: DataFrame) -> DataFrame:
+        """Take packed parcels through all shuffles but the last, so that each is for one route."""
+        for hop in range(1, len(self.group_sizes)):
+            parcels = map_batches(self._shuffle(parcels), partial(self.relay, hop), PARCELS)
+        return parcels
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Give each route its own task, which reads it in order of kind."""
+        return self._shuffle(self.carry(parcels))
+
+    def _shuffle(self, parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(self.routes, "route").sortWithinPartitions("route", "kind")
+
+
+def pack(
+    routes: np.ndarray, kind: int, *columns: np.ndarray, group_size: int = 1
+) -> pa.RecordBatch:
+    """One parcel per group of routes, under its first. A route's entries keep their order."""
     order = np.argsort(routes, kind="stable")
-    routes = routes[order]
-    table = np.stack([column[order] for column in (keys, *values)], dtype=np.int64)
-    cuts = run_bounds(routes)
-    payloads = [_encode(table[:, start:end]) for start, end in zip(cuts, cuts[1:])]
-    columns = [routes[cuts[:-1]].tolist(), [kind] * len(payloads), payloads]
-    return pa.record_batch(columns, schema=_ARROW_SCHEMA)
+    table = np.stack([column[order] for column in (routes, *columns)], dtype=np.int64)
+    firsts = table[0] - table[0] % group_size
+    cuts = run_bounds(firsts)
+    # Short repeats within a plane are chance, and cost more than the bytes that they replace.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    compressor = zstandard.ZstdCompressor(compression_params=settings)
+    payloads = [_encode(table[:, start:end], compressor) for start, end in zip(cuts, cuts[1:])]
+    fields = [firsts[cuts[:-1]].tolist(), [kind] * len(payloads), payloads]
+    return pa.record_batch(fields, schema=ARROW_SCHEMA)
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    """The columns of a parcel, keys first."""
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
-    table = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-    np.cumsum(table[0], out=table[0])
-    return table
-
-
-def deliver(parcels: DataFrame, routes: int) -> DataFrame:
-    """Give each route from 0 to ``routes - 1`` its own task, which reads it in order of kind."""
-    turn = F.least("kind", F.lit(UNSORTED))
-    return parcels.repartitionById(routes, "route").sortWithinPartitions("route", turn)
-
-
-@contextmanager
-def prompt_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files as it ends, not at a later garbage collection."""
-    before = spark.conf.get(CLEANUP_SETTING)
-    spark.conf.set(CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(CLEANUP_SETTING, before)
+    """The columns of a parcel."""
+    return _decode(payload)[1:]
 
 
-def by_route(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[int, Columns]]]:
-    """For each route in turn, its parcels as kind and columns, unpacked one at a time."""
-    rows = (
-        (route, kind, payload)
-        for batch in batches
-        for route, kind, payload in zip(
-            batch["route"].to_pylist(), batch["kind"].to_pylist(), batch["payload"]
-        )
-    )
-    for _, parcels in groupby(rows, key=itemgetter(0)):
-        yield ((kind, unpack(payload.as_py())) for _, kind, payload in parcels)
+def by_route(batches: Batches) -> Iterator[tuple[int, Iterator[tuple[int, Columns]]]]:
+    """Each route in turn with its parcels, as kind and columns, unpacked one at a time."""
+    for route, parcels in groupby(_rows(batches), key=itemgetter(0)):
+        yield route, ((kind, unpack(payload)) for _, kind, payload in parcels)
 
 
 def partial_sums(tables: Iterable[Columns], n_keys: int = 1) -> Iterator[Columns]:
     """Add up entries that agree in their first ``n_keys`` columns, in piles of bounded size."""
-    pile, size = [], 0
-    for table in tables:
-        pile.append(table)
-        size += len(table[0])
-        if size >= PILE_SIZE:
-            yield _add_up(pile, n_keys)
-            pile, size = [], 0
-    if pile:
-        yield _add_up(pile, n_keys)
+    return (sum_by_keys(pile[:n_keys], *pile[n_keys:]) for pile in _piles(tables))
 
 
 def total(tables: Iterable[Columns], n_keys: int = 1) -> Columns:
@@ -102,25 +125,55 @@ def total(tables: Iterable[Columns], n_keys: int = 1) -> Columns:
     piles = partial_sums(tables, n_keys)
     sums = next(piles)
     for pile in piles:
-        sums = _add_up([sums, pile], n_keys)
+        both = np.concatenate([sums, pile], axis=1)
+        sums = sum_by_keys(both[:n_keys], *both[n_keys:])
     return sums
 
 
-def _add_up(tables: list[Columns], n_keys: int) -> Columns:
-    table = np.concatenate(tables, axis=1)
-    return sum_by_keys(table[:n_keys], *table[n_keys:])
+def _rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
+    for batch in batches:
+        payloads = (payload.as_py() for payload in batch["payload"])
+        yield from zip(batch["route"].to_pylist(), batch["kind"].to_pylist(), payloads)
 
 
-def _encode(table: np.ndarray) -> bytes:
-    """Keys become differences, and bytes of equal significance are put next to each other."""
-    deltas = table.copy()
-    deltas[0, 1:] = np.diff(table[0])
-    planes = deltas.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
-    blocks = 8 * len(table) if table.shape[1] >= OWN_TABLE_ENTRIES else 1
-    # Short repeats within a plane are chance, and cost more than the bytes that they replace.
-    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
-    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(table.nbytes)
-    parts = [bytes([len(table)])]
-    for block in planes.copy().reshape(blocks, -1):
+def _piles(tables: Iterable[Columns]) -> Iterator[np.ndarray]:
+    pile, size = [], 0
+    for table in tables:
+        pile.append(table)
+        size += len(table[0])
+        if size >= PILE_SIZE:
+            joined, pile, size = np.concatenate(pile, axis=1), [], 0
+            yield joined
+    if pile:
+        yield np.concatenate(pile, axis=1)
+
+
+def _encode(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Bytes of equal significance are put next to each other, and left out where all are zero.
+
+    A header gives the numbers of entries and columns, and the bytes that each column needs.
+    """
+    values, steps = table.copy(), np.diff(table[:_SORTED_COLUMNS], prepend=0)
+    # With its sign in the lowest bit, a small step back is a small number too.
+    values[:_SORTED_COLUMNS] = steps << 1 ^ steps >> 63
+    widths = [(top.bit_length() + 7) // 8 for top in values.view(np.uint64).max(axis=1).tolist()]
+    n_entries, digits = values.shape[1], values.view(np.uint8).reshape(len(values), -1, 8)
+    planes = np.ascontiguousarray(np.concatenate([d[:, :n].T for d, n in zip(digits, widths)]))
+
+    parts = [n_entries.to_bytes(4), bytes([len(widths), *widths])]
+    stream = compressor.compressobj(planes.size)
+    for block in planes if n_entries >= OWN_TABLE_ENTRIES else [planes.ravel()]:
         parts += stream.compress(block.data), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
+
+
+def _decode(payload: bytes) -> np.ndarray:
+    n_entries, widths = int.from_bytes(payload[:4]), payload[5 : 5 + payload[4]]
+    data = np.frombuffer(zstandard.decompress(payload[5 + len(widths) :]), np.uint8)
+    table, planes = np.zeros((len(widths), n_entries), np.int64), iter(data.reshape(-1, n_entries))
+    for digits, width in zip(table.view(np.uint8), widths):
+        for significance in range(width):
+            digits[significance::8] = next(planes)
+    steps = table[:_SORTED_COLUMNS]
+    np.cumsum((steps.view(np.uint64) >> 1).view(np.int64) ^ -(steps & 1), axis=1, out=steps)
+    return table

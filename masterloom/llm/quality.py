@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.llm.ngram_model import NgramModel, perplexities, train_ngram_model
-from masterloom.llm.parcels import prompt_cleanup
+from masterloom.llm.tasks import frugally
 from masterloom.operators.joins import attach, fits_broadcast
 from masterloom.workspace import checkpoint, stage
 
@@ -22,7 +22,7 @@ POOLED_STEPS = 1000
 
 # The documents are scored in this many parts, one after another, so that only one part's n-grams
 # need scratch disk at a time. It affects no result.
-SCORING_PARTS = 4
+SCORING_PARTS = 3
 
 
 def classify_quality(
@@ -31,6 +31,7 @@ def classify_quality(
     order: int = 3,
     hold_out_one_in: int = 4,
     default_quantile: float | None = None,
+    max_repetition: float = 0.2,
 ) -> DataFrame:
     """Train on the documents labelled good, then judge all documents.
 
@@ -40,9 +41,12 @@ def classify_quality(
     labelled bad choose the quantile at which each language is cut. A language with too few of them
     is cut at ``default_quantile``, or else where the examples of all languages suggest.
 
-    Returns the columns of `apply_quantiles`, one row per input row. Labels with a null are
-    ignored, and a document with conflicting labels counts as bad. Without labels, every document
-    that has any text is kept.
+    Perplexity cannot fault a text that says one common word over and over. A separate rule does: a
+    document whose ``repetition`` exceeds ``max_repetition`` is rejected, and is no example.
+
+    Returns the columns of `score_documents` and `apply_quantiles`, one row per input row and none
+    for none. Labels with a null are ignored, and a document with conflicting labels counts as bad.
+    Without labels, no document is rejected for its perplexity.
     """
     known = labels.dropna(subset=["doc_id", "quality"])
     verdicts = checkpoint(known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
@@ -53,13 +57,15 @@ def classify_quality(
     if not fits_broadcast(verdicts):
         # Training reads its texts twice, but they need to be shuffled to their labels only once.
         trusted = stage(trusted.select("text")).rows
-    with prompt_cleanup(docs.sparkSession):
-        model = train_ngram_model(trusted, order)
+    with frugally(docs.sparkSession):
+        model = train_ngram_model(trusted, order, corpus=_parts(rows)[0])
         scored = score_documents(rows, model, carry=("lang", "held_out"))
 
-    unseen = F.when(F.col("held_out") | ~F.col("good"), F.col("good"))
-    examples = attach(scored, verdicts, ["doc_id"]).withColumn("good", unseen)
-    return apply_quantiles(examples.drop("held_out"), default_quantile, good_weight=hold_out_one_in)
+    is_varied = F.col("repetition") <= max_repetition
+    unseen = F.when(is_varied & (F.col("held_out") | ~F.col("good")), F.col("good"))
+    examples = attach(scored, verdicts, ["doc_id"]).withColumn("good", unseen).drop("held_out")
+    judged = apply_quantiles(examples, default_quantile, good_weight=hold_out_one_in)
+    return judged.withColumn("kept", F.col("kept") & is_varied)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -72,19 +78,17 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_documents(
     docs: DataFrame, model: NgramModel, carry: tuple[str, ...] = ("lang",)
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``key``, ``perplexity`` and the columns named in ``carry``.
+    """Each row's ``doc_id``, ``key``, ``perplexity``, ``repetition`` and the columns in ``carry``.
 
     The key is the id, or a hash of the text where the id is null. Rows that share an id share a
-    score. A text that is null or has nothing but white space has no perplexity.
+    score. A text that is null or has nothing but white space has none.
     """
-    texts = docs.where(_has_words()).select(_key(), "text")
-    part = F.pmod(F.xxhash64("key"), SCORING_PARTS)
-    parts = (stage(perplexities(texts.where(part == n), model)).rows for n in range(SCORING_PARTS))
+    parts = (stage(perplexities(part, model)).rows for part in _parts(docs))
     scores = stage(reduce(DataFrame.union, parts))
     rows = docs.select("doc_id", _key(), *carry, _has_words().alias("has_words"))
     rows = rows if fits_broadcast(scores) else stage(rows).rows
-    perplexity = F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity")
-    return attach(rows, scores, ["key"]).select("doc_id", "key", *carry, perplexity)
+    measures = (f"IF(has_words, {name}, NULL) AS {name}" for name in ("perplexity", "repetition"))
+    return attach(rows, scores, ["key"]).selectExpr("doc_id", "key", *carry, *measures)
 
 
 def apply_quantiles(
@@ -174,6 +178,12 @@ def _pooled_quantile(histogram: DataFrame, good_weight: int) -> float:
     return (int(best[len(best) // 2]) + 1) / POOLED_STEPS
 
 
+def _parts(docs: DataFrame) -> list[DataFrame]:
+    texts = docs.where(_has_words()).select(_key(), "text")
+    part = F.pmod(F.xxhash64("key"), SCORING_PARTS)
+    return [texts.where(part == number) for number in range(SCORING_PARTS)]
+
+
 def _key() -> Column:
     return F.coalesce("doc_id", F.xxhash64("text")).alias("key")
 

@@ -3,10 +3,11 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
@@ -15,25 +16,44 @@ Batches = Iterable[pa.RecordBatch]
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * 1024 * 1024
 
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with small batches, in workers that hand their memory back after each task.
-
-    The session's batch size is lowered unless somebody has set it.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    """``mapInArrow`` in workers that hand their memory back after each task."""
 
     def task(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(task, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session the batch size of `session.SETTINGS`, unless somebody has set another."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """For a block, use small batches and free each query's shuffle files as soon as it ends.
+
+    A setting that the session has been given is respected, and the others are unset afterwards.
+    """
+    wanted = {BATCH_SETTING: BATCH_BYTES, CLEANUP_SETTING: "true"}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def record_batches(
     rows: Iterable[tuple], schema: pa.Schema, rows_at_once: int = 500
 ) -> Iterator[pa.RecordBatch]:
@@ -43,7 +63,7 @@ def record_batches(
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Workers outlive their tasks, and their allocators would keep what the largest one needed."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):

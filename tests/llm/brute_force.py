@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
 from itertools import pairwise
-from math import exp, floor, log, log2
+from math import ceil, exp, floor, log, log2
 from zlib import crc32
 
 import numpy as np
@@ -211,8 +211,8 @@ class KneserNey:
         self.order = order
         self.known = {word for text in texts for word in self._tokens(text)}
 
-        counts = Counter(ngram for text in texts for ngram in self._ngrams(text) if ngram[-1])
-        self.followers, self.discounts = defaultdict(dict), {}
+        counts = Counter(ngram for text in texts for ngram in self._ngrams(text))
+        self.followers, self.discounts, self.sums = defaultdict(dict), {}, {}
         for n in range(order, 0, -1):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
@@ -226,20 +226,22 @@ class KneserNey:
         if not followers:
             return lower
         discounts, count = self.discounts[len(ngram)], followers.get(ngram[-1], 0)
-        held_back = sum(discounts[min(seen, 3)] for seen in followers.values())
-        return (count - discounts[min(count, 3)] + held_back * lower) / sum(followers.values())
-
-    def perplexity(self, text: str | None) -> float:
-        factors = list(map(self.probability, self._ngrams(text)))
+        if (context := ngram[:-1]) not in self.sums:
+            seen = followers.values()
+            self.sums[context] = sum(discounts[min(times, 3)] for times in seen), sum(seen)
+        held_back, total = self.sums[context]
+        return (count - discounts[min(count, 3)] + held_back * lower) / total
+
+    def perplexity(self, *texts: str | None) -> float:
+        factors = [self.probability(ngram) for text in texts for ngram in self._ngrams(text)]
         return 2 ** (-sum(map(log2, factors)) / len(factors))
 
-    def _words(self, text: str | None) -> list[str | None]:
-        """The tokens, with None for each that stands there for the third time in a row or more."""
-        words = self._tokens(text)
-        return [None if words[max(i - 2, 0) : i] == [w, w] else w for i, w in enumerate(words)]
+    def repetition(self, *texts: str | None) -> float:
+        repeats = [len(set(ngram)) == 1 for text in texts for ngram in self._ngrams(text)]
+        return sum(repeats) / len(repeats)
 
     def _ngrams(self, text: str | None) -> list[tuple[str, ...]]:
-        words = self._words(text)
+        words = self._tokens(text)
         padded = [*["<s>"] * (self.order - 1), *words, "</s>"]
         return [tuple(padded[i : i + self.order]) for i in range(len(words) + 1)]
 
@@ -256,3 +258,50 @@ class KneserNey:
             if min(found) > 0:
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
+
+
+def quality_verdicts(docs: list[tuple], labels: list[tuple]) -> list[tuple]:
+    """The id, perplexity and fate of each id, text and language, from training to the cut."""
+    good = {n: (n, 0) not in labels for n, quality in labels if None not in (n, quality)}
+
+    def is_held_out(text: str | None) -> bool:
+        return text is not None and xxh64_intdigest(text.encode(), 42) % 4 == 0
+
+    model = KneserNey([text for n, text, _ in docs if good.get(n) and not is_held_out(text)], 3)
+    rows, levels, examples = [], defaultdict(list), defaultdict(list)
+    for doc_id, text, lang in docs:
+        if not spaced_words(text):
+            rows.append((doc_id, None, lang, None))
+            continue
+        texts = [other for n, other, _ in docs if n == doc_id and spaced_words(other)]
+        texts = [text] if doc_id is None else texts
+        level = ceil(log2(perplexity := model.perplexity(*texts)) * 128)
+        is_varied = model.repetition(*texts) <= 0.2
+        rows.append((doc_id, perplexity, lang, level if is_varied else None))
+        levels[lang].append(level)
+        if is_varied and doc_id in good and (is_held_out(text) or not good[doc_id]):
+            examples[lang].append((level, good[doc_id]))
+    cuts = {lang: _highest_kept_level(lang, levels, examples) for lang in levels}
+    return [(n, score, at is not None and at <= cuts[lang]) for n, score, lang, at in rows]
+
+
+def _highest_kept_level(lang: str | None, levels: dict, examples: dict) -> int:
+    def best_cuts(cuts, judged: list[tuple]) -> list[int]:
+        errors = [sum(4 * (at > cut) if good else at <= cut for at, good in judged) for cut in cuts]
+        return [cut for cut, made in zip(cuts, errors) if made == min(errors)]
+
+    own, verdicts = sorted(levels[lang]), [good for _, good in examples[lang]]
+    if sum(verdicts) >= 4 and not all(verdicts):
+        best = best_cuts(own, examples[lang])
+        beyond = min((level for level in own if level > best[-1]), default=best[-1])
+        return max(level for level in own if level <= (best[0] + beyond) / 2)
+
+    ranked = [
+        (floor(sum(other < level for other in levels[each]) / len(levels[each]) * 1000), good)
+        for each in levels
+        for level, good in examples[each]
+    ]
+    best = best_cuts(range(1000), ranked) if sum(good for _, good in ranked) >= 4 else [999]
+    quantile = (best[len(best) // 2] + 1) / 1000
+    pooled = next(level for rank, level in enumerate(own, start=1) if rank / len(own) >= quantile)
+    return max([pooled, *(level for level, good in examples[lang] if good)])

@@ -8,14 +8,14 @@ from time import monotonic, sleep
 import numpy as np
 import pytest
 
-from masterloom.llm import ngram_model, parcels, queries
+from masterloom.llm import ngram_model, parcels, queries, tasks
 from masterloom.llm.ngram_model import perplexities, train_ngram_model
 from masterloom.llm.quality import apply_quantiles, keep_good_documents, score_documents
 from masterloom.llm.tables import read
 from masterloom.workspace import checkpoint, stage
-from tests.llm.brute_force import POSSIBLE_WORDS, KneserNey, spaced_words
+from tests.llm.brute_force import POSSIBLE_WORDS, KneserNey, nulls_last, quality_verdicts
 from tests.llm.corpus import documents, frame, stored
-from tests.support import as_dict, rows_of, table
+from tests.support import as_dict, physical_plan, recorded_work, rows_of, table
 
 
 def prose(count, seed):
@@ -24,14 +24,24 @@ def prose(count, seed):
     return [" ".join(rng.choices(words, weights, k=rng.randrange(60))) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("order", "size"), [(2, 150), (3, 150), (4, 150), (3, 1000)])
-def test_perplexities_match_the_textbook_even_with_copied_shards(spark, monkeypatch, order, size):
-    trusted = prose(150, seed=1)
-    texts = [*prose(40, seed=2), *trusted[:5], None, "never seen!", "the " * 50, "w199 " * 4]
+@pytest.mark.parametrize(
+    ("order", "size", "fan_out"), [(2, 150, 300), (3, 150, 3), (4, 150, 300), (3, 1000, 300)]
+)
+def test_perplexities_match_the_textbook_even_with_copied_shards_and_relays(
+    spark, monkeypatch, order, size, fan_out
+):
+    trusted = [*prose(150, seed=1), "w7 " * 9]
+    texts = [*prose(40, seed=2), *trusted[-5:], None, "never seen!", "the " * 50, "w199 " * 4]
     monkeypatch.setattr(ngram_model, "LOAD_SAMPLE", 1.0)
-    model = train_ngram_model(documents(spark, *trusted), order, n_symbols=size)
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     docs = documents(spark, *texts).selectExpr("doc_id AS key", "text")
-    found = as_dict(perplexities(docs, model, ngrams_per_task=150), "key", "perplexity")
+    options = {"n_symbols": size, "corpus": docs, "ngrams_per_task": 150}
+    model = train_ngram_model(documents(spark, *trusted), order, **options)
+    assert model.first_route[-1] > model.estimates.symbols.shards
+    scored, hops = perplexities(docs, model), parcels.Exchange(model.first_route[-1]).group_sizes
+    # The occurrences go there and their costs come back, but the model stays where it is stored.
+    assert physical_plan(scored).count("Exchange") == 2 * len(hops)
+    found = as_dict(scored, "key", "perplexity")
     textbook = KneserNey(trusted, order)
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-4)
     assert model.estimates.discounts[order] != ngram_model.FALLBACK_DISCOUNTS or order == 4
@@ -73,8 +83,36 @@ def test_the_textbook_probabilities_add_up_to_one(context):
 def test_parcels_carry_any_integers():
     keys = np.array([2**63 - 1, -(2**63), 0, 7])
     batch = parcels.pack(np.array([1, 1, 0, 1]), 5, keys, -keys[::-1])
-    delivered = [columns.tolist() for route in parcels.by_route([batch]) for _, columns in route]
+    delivered = [columns.tolist() for _, route in parcels.by_route([batch]) for _, columns in route]
     assert delivered == [[[0], [-(2**63)]], [[2**63 - 1, -(2**63), 7], [-7, 0, 1 - 2**63]]]
+    zeros = np.zeros(3, np.int64)
+    assert parcels.unpack(parcels.pack(zeros, 0, zeros)["payload"][0].as_py()).tolist() == [[0] * 3]
+
+
+def test_an_entry_costs_about_the_same_in_each_shuffle_from_40_to_80_000_routes():
+    rng, entries = np.random.default_rng(1), 350_000
+    borders = np.cumsum(1 / np.arange(1, 30_000))
+
+    def sent(exchange, routes, n_entries, first_document=0):
+        """Trigrams of words that follow Zipf's law, routed by their first word as in a model."""
+        points = np.sort(rng.uniform(routes.start, routes.stop, n_entries))
+        shares = points / exchange.routes, *rng.random((2, n_entries))
+        words = [np.searchsorted(borders, share * borders[-1]) for share in shares]
+        keys = first_document + rng.integers(600, size=n_entries)
+        return exchange.pack(points.astype(np.int64), 0, *words, keys)
+
+    def bytes_per_entry(batch):
+        assert len(batch) <= parcels.FAN_OUT
+        return batch["payload"].nbytes / entries
+
+    few, many = parcels.Exchange(40), parcels.Exchange(80_000)
+    size, _ = many.group_sizes
+    # A relay gets its group's parcel from as many slices of text as make up a pile.
+    group = range(150 * size, 151 * size)
+    (relayed,) = many.relay(1, [sent(many, group, entries // size, 600 * n) for n in range(size)])
+    assert relayed["route"].to_pylist() == list(group)
+    base = bytes_per_entry(sent(few, range(40), entries))
+    assert max(map(bytes_per_entry, (sent(many, range(80_000), entries), relayed))) < 1.4 * base
 
 
 @pytest.mark.parametrize("store", [stage, checkpoint])
@@ -85,13 +123,13 @@ def test_shuffle_files_are_freed_once_their_result_is_stored(spark, store):
         return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
 
     before, rows = shuffle_files(), spark.range(1000).repartition(3)
-    with parcels.prompt_cleanup(spark):
+    with tasks.frugally(spark):
         kept = store(rows).rows
     deadline = monotonic() + 5
     while shuffle_files() - before and monotonic() < deadline:
         sleep(0.05)
     assert shuffle_files() <= before and kept.count() == 1000
-    assert spark.conf.get(parcels.CLEANUP_SETTING) == "false"
+    assert spark.conf.get(tasks.CLEANUP_SETTING) == "false"
 
 
 def test_documents_whose_labels_are_withheld_are_judged_well(spark, sample_dir):
@@ -105,13 +143,28 @@ def test_documents_whose_labels_are_withheld_are_judged_well(spark, sample_dir):
     assert outcomes[0, False] > 2 * outcomes[0, True]
 
 
-def test_every_row_gets_a_verdict_and_blank_texts_are_rejected(corpus):
-    rows = queries.quality_verdicts(*corpus).collect()
-    docs = stored(corpus[1], "documents", "doc_id", "text")
-    scored = Counter((row.doc_id, row.perplexity is not None) for row in rows)
-    assert scored == Counter((doc_id, bool(spaced_words(text))) for doc_id, text in docs)
-    for row in rows:
-        assert row.kept == (row.perplexity is not None and row.perplexity <= row.max_perplexity)
+def test_the_query_matches_brute_force_from_the_trusted_texts_to_the_verdicts(corpus):
+    docs = stored(corpus[1], "documents", "doc_id", "text", "lang")
+    expected = quality_verdicts(docs, stored(corpus[1], "labels", "doc_id", "quality"))
+    settings = corpus[0].conf.getAll
+    rows = queries.quality_verdicts(*corpus).select("doc_id", "perplexity", "kept").collect()
+    assert corpus[0].conf.getAll == settings and not corpus[0].catalog.listTables()
+
+    for each in (rows, expected):
+        each.sort(key=lambda row: (nulls_last(row[0]), nulls_last(row[1])))
+    assert [row[::2] for row in rows] == [row[::2] for row in expected]
+    assert [row[1] for row in rows] == pytest.approx([row[1] for row in expected], rel=1e-4)
+
+
+def test_a_repeated_word_is_rejected_and_the_texts_are_scanned_eight_times(spark):
+    texts = [*(f"{text} w1" for text in prose(996, seed=5)), "the " * 50]
+    docs = stage(documents(spark, *texts).coalesce(1)).rows
+    labels = frame(spark, "labels", [(n, 1, 0) for n in range(3)])
+    with recorded_work(spark) as stages:
+        kept = rows_of(keep_good_documents(docs, labels), "doc_id")
+    assert (996,) not in kept and len(kept) > 950
+    # Beside the documents, only tables of their scores have as many rows.
+    assert sum(stage.scanned == len(texts) for stage in stages) <= 8 + 4
 
 
 def test_each_language_is_cut_at_a_quantile_of_its_own(spark):
