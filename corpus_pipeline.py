@@ -1,7 +1,9 @@
 """From raw documents to shards of training blocks.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
-works on all that the stage before it kept. All but the last return the columns they were given.
+works on all that the stage before it kept. All but the last return the columns they were given,
+whatever their names, and no rows give none. The stages that run Python on the texts lower the
+session's Arrow batch size unless it has been set.
 """
 
 import argparse
@@ -15,32 +17,52 @@ from masterloom.llm.quality import keep_good_documents
 from masterloom.llm.queries import training_mixture
 from masterloom.llm.simhash import drop_near_duplicates
 from masterloom.llm.tables import read
+from masterloom.llm.tasks import limit_batches
 from masterloom.session import build_session
-from masterloom.workspace import stage
+from masterloom.workspace import rereadable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop blank documents, and those whose perplexity is beyond their language's quantile."""
+    """Drop documents beyond their language's quantile of perplexity, and repetitive ones.
+
+    Null and blank texts go. Null is a language of its own, and rows that share an id share a fate.
+    """
+    limit_batches(spark)
     return keep_good_documents(docs, read(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id.
+
+    A null text equals an empty one, a null id comes last, and of a repeated row one copy stays.
+    """
     return build_hash_index(docs).survivors()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked fingerprints, keep one row: that with the smallest id."""
+    """Of each group of linked fingerprints, keep one row: that with the smallest id.
+
+    Null and blank texts have the fingerprint zero, and of a repeated row at most one copy stays.
+    """
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes a benchmark item, as the rest may give its answer away."""
+    """Drop every document that quotes a benchmark item, as the rest may give its answer away.
+
+    Each row is judged by its own text alone, so null texts, null ids and repeats of clean rows
+    stay.
+    """
+    limit_batches(spark)
     return decontaminate(docs, read(spark, sf_dir, "benchmark"), max_words=10, max_document_share=0)
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their weights: a row per block, with its text and its ``doc_ids``."""
+    """Mix the sources to their weights: a row per block, with its text and its ``doc_ids``.
+
+    A null text adds no words, null is the last source, and a repeated row counts each time.
+    """
     return training_mixture(docs).blocks()
 
 
@@ -56,11 +78,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
 
-    A table without rows gives no blocks. Each operator says what it does with nulls and repeats.
+    The hash index has stored its survivors there already, so they are not written a second time.
+    A table without rows gives no blocks.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir)).rows
+        docs = rereadable(apply(spark, docs, sf_dir))
     return docs
 
 
