@@ -92,12 +92,12 @@ def repair_conversations(
     """Edit rows of ``conv_id``, ``turn``, ``role`` and ``text`` until their roles alternate.
 
     The initials of a repaired conversation's roles match ``(s?(ua)+)?``. A row is kept (K), reroled
-    as user or assistant (R) or deleted (D), and empty turns may be inserted (I). The audit spells the
-    cheapest such edits in order; of equally cheap ones, those whose audit is least in ASCII.
+    as user or assistant (R) or deleted (D), and empty turns may be inserted (I). The audit spells
+    the cheapest such edits in order; of equally cheap ones, those whose audit is least in ASCII.
 
-    Only a row's first fault counts. It is ``blank`` if it has only white space, a ``duplicate`` if an
-    earlier row has its role and text, and ``truncated`` if it doesn't end in ".", "!" or "?". The
-    first two kinds must go. ``gaps`` counts the turn numbers missing between the least and the
+    Only a row's first fault counts. It is ``blank`` if it has only white space, a ``duplicate`` if
+    an earlier row has its role and text, and ``truncated`` if it doesn't end in ".", "!" or "?".
+    The first two kinds must go. ``gaps`` counts the turn numbers missing between the least and the
     greatest, and ``illegal`` the neighbours other than system-user, user-assistant, assistant-user.
 
     Rows are taken by turn, nulls first. Those that share a turn are ordered by role, then by the
@@ -146,8 +146,8 @@ def _cut(rows: DataFrame, planner: EditPlanner, piece_bytes: int) -> DataFrame:
     numbered = marked.withColumn("piece", F.expr(f"end DIV {piece_bytes}"))
     pieces = stage(_gather(numbered, _PIECE)).rows
 
-    last = F.element_at("rows", -1)
-    outlines = pieces.select(*_PIECE, "symbols", last.turn.alias("turn"), last.initial.alias("initial"))
+    closing = pieces.withColumn("last", F.element_at("rows", -1))
+    outlines = closing.select(*_PIECE, "symbols", "last.turn", "last.initial")
     symbols = F.when(F.isnull("next"), _closed(F.col("symbols"))).otherwise(F.col("symbols"))
     linked = with_neighbours(outlines, ["conv_id"], ["piece"], ["turn", "initial"]).select(
         *_PIECE, symbols.alias("symbols"), F.col("previous").dropFields("piece").alias("before")
@@ -173,7 +173,8 @@ def _states(matrices: DataFrame, last_piece: int) -> DataFrame:
         groups = join_null_safe(groups, above, _PIECE, "inner")
     ends = turn_edits.states_between(F.col("parts.matrix"), F.col("entry"), F.col("exit"))
     traced = groups.select("conv_id", F.col("parts.piece").alias("piece"), ends.alias("ends"))
-    return traced.select("conv_id", F.inline(F.arrays_zip("piece", "ends"))).select(*_PIECE, "ends.*")
+    pieces = traced.select("conv_id", F.inline(F.arrays_zip("piece", "ends")))
+    return pieces.select(*_PIECE, "ends.*")
 
 
 def _gather(marked: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ doubles until no bucket exceeds a capacity in bytes, so buckets and tasks grow w
 
 An owner sorts its range, chains the different texts under each hash by comparing their bytes, and
 stores each once. No split can divide the copies of one text, so a heavy hash goes to overflow pages
-of its bucket, each with an owner of its own, and one entry per text and page meets again afterwards.
+of its bucket, each with an owner of its own, and one entry per text and page meets again
+afterwards.
 """
 
 from collections.abc import Callable
@@ -61,7 +62,7 @@ class HashIndex:
         return self.entries.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
     def survivors(self) -> DataFrame:
-        """The rows that stay, with all their columns. This is a plain scan of the stored entries."""
+        """The rows that stay, with all their columns. This is a plain scan of the entries."""
         return self.entries.where("kept").select("row.*")
 
     def unseen(self, docs: DataFrame) -> DataFrame:
@@ -127,13 +128,13 @@ def open_hash_index(
     hash_function: Callable[[Column], Column] = F.xxhash64,
 ) -> HashIndex:
     """An index that `build_hash_index` wrote with the same two functions."""
-    directory, entries = (spark.read.parquet(f"{folder}/{name}") for name in ("directory", "entries"))
+    directory, entries = map(spark.read.parquet, (f"{folder}/directory", f"{folder}/entries"))
     (global_depth,) = directory.agg(F.max("depth")).first()
     return HashIndex(directory, global_depth, _settled(entries), normalise, hash_function)
 
 
 def _hashed(docs: DataFrame, normalise: Callable, hash_function: Callable) -> DataFrame:
-    """Hashing once more spreads the leading bits of any hash, or no doubling might part its values."""
+    """Hashing once more spreads the leading bits of any hash, so that doubling parts its values."""
     text_hash = F.xxhash64(hash_function(normalise(F.col("text"))))
     return docs.select(text_hash.alias("hash"), F.struct("*").alias("row"))
 
@@ -199,8 +200,8 @@ def _send_to_owners(
         place = {"owner": F.coalesce(owner, "bucket"), "paged": F.zeroifnull("pages") > 1}
         located = attach(located, overflow, ["hash"])
         n_owners += overflow.rows.agg(F.max("pages_so_far")).first()[0]
-    placed = located.select("hash", "row", "bucket", *(place[c].cast("int").alias(c) for c in place))
-    return placed.repartitionById(n_owners, "owner")
+    numbers = (value.cast("int").alias(name) for name, value in place.items())
+    return located.select("hash", "row", "bucket", *numbers).repartitionById(n_owners, "owner")
 
 
 def _store(chained: DataFrame, folder: str, normalise: Callable[[Column], Column]) -> DataFrame:

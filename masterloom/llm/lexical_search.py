@@ -5,9 +5,9 @@ owners in turn. Each adds its terms' contributions to the items' accumulators, w
 documents that some term has reached. The commonest terms reach nearly every document, but their
 owner comes last and passes on only the best, so no dense accumulator is ever shuffled.
 
-Every owner is split by shards of documents. A term that all documents hold is thus served by as many
-tasks as any other, and a task holds one bundle and one shard's postings. All sums are of integers,
-so neither the number of owners nor the cut into shards affects a result.
+Every owner is split by shards of documents. A term that all documents hold is thus served by as
+many tasks as any other, and a task holds one bundle and one shard's postings. All sums are of
+integers, so neither the number of owners nor the cut into shards affects a result.
 """
 
 import string
@@ -75,8 +75,8 @@ class Bm25:
 class TermIndex:
     """An inverted index, cut into shards of documents.
 
-    A row has a ``term``, the numbers of the shard's ``docs`` that hold it, and their ``counts``. One
-    row per shard has no term; it lists the ``doc_ids`` in order, and counts all terms of each.
+    A row has a ``term``, the numbers of the shard's ``docs`` that hold it, and their ``counts``.
+    One row per shard has no term; it lists the ``doc_ids`` in order, and counts all terms of each.
     """
 
     rows: DataFrame
@@ -134,8 +134,9 @@ def search(
 
     A term's weight is 1000 ln((2N + 2) / (2df + 1)), rounded down, where N documents have any term
     and df have this one. A score adds weight times `Bm25.impacts` over the terms of the item's
-    ``text``, repeats included, with A to Z in lower case. Equal scores rank by ascending ``doc_id``,
-    null last. Only scores above 0 count, so an item may get fewer rows; an empty table gives none.
+    ``text``, repeats included, with A to Z in lower case. Equal scores rank by ascending
+    ``doc_id``, null last. Only scores above 0 count, so an item may get fewer rows; an empty table
+    gives none.
 
     Rows that share an ``item_id``, null included, are one item made of their distinct texts.
     """
@@ -157,15 +158,14 @@ def search(
         "CAST(array() AS array<smallint>) AS docs",
         "CAST(array() AS array<bigint>) AS scores",
     )
-    underway = travelling.schema.toNullable()
     arrived = travelling.selectExpr("item_id", "0L AS doc_id", "0L AS score").schema.toNullable()
 
     for number in range(len(owner_shares) + 1):
         own = postings.where(F.col("owner") == number).select(visits.columns).union(visits)
         meeting = travelling.groupBy(*_VISIT).cogroup(own.groupBy(*_VISIT))
-        owner = _Owner(number, bm25, n_docs, n_terms, k)
+        owner = _Owner(number, bm25, n_docs, n_terms or 1, k)
         if number < len(owner_shares):
-            travelling = meeting.applyInArrow(partial(_Owner.pass_on, owner), underway)
+            travelling = meeting.applyInArrow(partial(_Owner.pass_on, owner), travelling.schema)
     contenders = meeting.applyInArrow(partial(_Owner.select, owner), arrived)
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]
     best = keep_leading(contenders, ["item_id"], order, k, "rank")
@@ -203,8 +203,8 @@ class _Owner:
             best = contenders[np.argsort(-scores[contenders], kind="stable")[: self.k]]
             chosen.append(np.stack([np.full(len(best), item), docs[best], scores[best]]))
         items, docs, scores = np.concatenate(chosen, axis=1)
-        doc_ids = pc.list_flatten(own["doc_ids"]).take(docs)
-        return pa.table({"item_id": bundle["item_id"].take(items), "doc_id": doc_ids, "score": scores})
+        columns = bundle["item_id"].take(items), pc.list_flatten(own["doc_ids"]).take(docs), scores
+        return pa.table(list(columns), ["item_id", "doc_id", "score"])
 
     def _accumulate(self, bundle: pa.Table, own: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         lengths = _values(own.filter(pc.is_null(own["term"]))["counts"])

@@ -7,7 +7,7 @@ precedes it. That is the prefix's last token, and its length points back to the
 """
 
 from collections.abc import Sequence
-from functools import cache, cached_property
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,7 @@ class PrefixEncoder:
         self.first_part, self.second_part = np.array(parts).T.copy()
         self.pairs = pd.Index((self.first_part << 32 | self.second_part)[N_BYTES:])
         self._build_automaton(self._reachable())
+        self.dicts = ()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn a ragged array of bytes, without empty rows, into one of token numbers."""
@@ -64,7 +65,7 @@ class PrefixEncoder:
 
     def encode_one(self, piece: bytes) -> list[int]:
         """`encode` for a single byte string."""
-        moves, pairs = self._as_dicts
+        moves, pairs = self._as_dicts()
         length_of, shorter = self.lengths.item, self.shorter.item
 
         @cache
@@ -167,10 +168,10 @@ class PrefixEncoder:
         return np.flatnonzero(reachable).tolist()
 
     def _build_automaton(self, usable: list[int]) -> None:
-        """Keep each state's ``longest`` token, and the next ``shorter`` one that a token ends with."""
+        """Keep each state's ``longest`` token, and each token's next ``shorter`` suffix."""
         automaton = SuffixAutomaton([self.tokens[n] for n in usable], self.lengths[usable].tolist())
         moves = automaton.moves
-        self.moves = pd.Index([state << 8 | byte for state, row in enumerate(moves) for byte in row])
+        self.moves = pd.Index([at << 8 | byte for at, row in enumerate(moves) for byte in row])
         self.targets = np.array([target for row in moves for target in row.values()])
         self.links, self.depths = np.array(automaton.link), np.array(automaton.length)
 
@@ -183,7 +184,9 @@ class PrefixEncoder:
         self.shorter = np.zeros(len(self.tokens), np.int64)
         self.shorter[own[holders]] = self.longest[self.links[holders]]
 
-    @cached_property
     def _as_dicts(self) -> tuple[dict[int, int], dict[int, int]]:
-        merged = range(N_BYTES, len(self.tokens))
-        return dict(zip(self.moves, self.targets.tolist())), dict(zip(self.pairs, merged))
+        """The moves and the merges for single lookups. A task builds them only if it needs them."""
+        if not self.dicts:
+            merged = range(N_BYTES, len(self.tokens))
+            self.dicts = dict(zip(self.moves, self.targets.tolist())), dict(zip(self.pairs, merged))
+        return self.dicts

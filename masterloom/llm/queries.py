@@ -1,7 +1,7 @@
 """The text operators with their production parameters, over a folder of tables.
 
-Most queries are functions of ``(spark, data_dir)``; those whose inputs have no fixed place in such a
-folder take DataFrames. Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB.
+Most queries are functions of ``(spark, data_dir)``; those whose inputs have no fixed place in such
+a folder take DataFrames. Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB.
 """
 
 from hashlib import sha256
@@ -56,7 +56,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_verdicts(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Every capture of a page, and whether the lists blocked it at the time it was fetched."""
     fetched = captures.select("page_id", "url", "fetched_at")
-    return judge_captures(fetched, validity_intervals(changes)).select(*fetched.columns, "verdict.*")
+    judged = judge_captures(fetched, validity_intervals(changes))
+    return judged.select(*fetched.columns, "verdict.*")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in passages of which items, and the text without them."""
+    """How many words of every document quote which benchmark items, and its text without them."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return find_benchmark_overlap(docs, benchmark, max_words=10, max_item_share=1.0).select(
         "doc_id",

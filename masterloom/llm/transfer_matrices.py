@@ -3,8 +3,8 @@
 A symbol's matrix holds the least cost of reading it from each state to each other. A rule's matrix
 is the min-plus product of its parts', so each rule is evaluated once, however often it is used.
 
-Each entry also has an audit: the text that its path spells, least in ASCII among the cheapest. It is
-kept as a rope, by the state in which the path crosses from the rule's first part to its second.
+Each entry also has an audit: the text that its path spells, least in ASCII among the cheapest. It
+is kept as a rope, by the state in which the path crosses from the rule's first part to its second.
 Audits are never compared letter by letter. Those of one symbol from one state all differ and none
 begins another, so their order among themselves, their rank, decides every tie above them.
 """
@@ -20,7 +20,7 @@ IMPOSSIBLE = 2**56
 
 
 class TransferMatrices:
-    """``costs`` and ``ranks`` by symbol, entry state and exit state, given those of the terminals."""
+    """``costs`` and ``ranks`` by symbol, entry and exit state, given those of the terminals."""
 
     def __init__(self, grammar: Grammar, costs: np.ndarray, ranks: np.ndarray):
         self.n_terminals, self.n_states, _ = costs.shape

@@ -1,13 +1,13 @@
 """The cheapest edits that make turns alternate, as column functions over sequences of symbols.
 
 A sound conversation is empty, or an optional system turn and then one or more exchanges of user and
-assistant. A symbol stands for a turn's kind of role and its fault, so the edits can be found without
-any text, and once for all conversations that are alike.
+assistant. A symbol stands for a turn's kind of role and its fault, so the edits can be found
+without any text, and once for all conversations that are alike.
 """
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import groupby, product
+from itertools import groupby, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -104,7 +104,7 @@ class EditPlanner:
         """The transfer matrix of a string of symbols."""
 
         def matrices(symbols: pa.Array) -> pa.Array:
-            return pa.array([_stored(*each) for each in self._evaluate(symbols.to_pylist())], _MATRIX)
+            return pa.array(starmap(_stored, self._evaluate(symbols.to_pylist())), _MATRIX)
 
         return F.arrow_udf(matrices, from_arrow_type(_MATRIX))(symbols)
 
@@ -158,7 +158,8 @@ def _ways(terminal: int, state: int, costs: EditCosts) -> Iterator[tuple[int, _W
     kind, fault = divmod(terminal, len(FAULTS))
     way, extra = _Way(0, "", ()), costs.truncated if fault == TRUNCATED else 0
     for _ in STATES:
-        role, onward = ("assistant", AFTER_ASSISTANT) if state == AFTER_USER else ("user", AFTER_USER)
+        onward = AFTER_ASSISTANT if state == AFTER_USER else AFTER_USER
+        role = "assistant" if state == AFTER_USER else "user"
         if terminal != END:
             yield state, way.then(costs.delete, "D")
         elif state in (START, AFTER_ASSISTANT):

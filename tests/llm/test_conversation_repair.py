@@ -71,19 +71,21 @@ def test_a_conversation_that_fills_the_table_is_never_held_together(spark):
 
 
 def test_the_repaired_turns_say_what_was_done_to_them(spark):
-    rows = [(0, "system", "Be kind."), (2, "assistant", "Hi!"), (3, "tool", "Why?"), (4, "user", "")]
+    rows = [(0, "system", "Be kind."), (2, "assistant", "Hi!"), (3, "tool", "Why?")]
+    rows.append((4, "user", ""))
     turns = repair_conversations(as_frame(spark, {1: rows}), EditCosts(3, 9, 1, 5)).turns()
     assert [row[3:] for row in rows_of(turns)] == [
         (0, "system", "Be kind.", "K"),
         (None, "user", "", "I"),
         (2, "assistant", "Hi!", "K"),
-        (3, "user", "Why?", "R"),
-        (None, "assistant", "", "I"),
+        (None, "user", "", "I"),
+        (3, "assistant", "Why?", "R"),
     ]
 
 
 def test_the_query_reports_on_every_expected_conversation(spark):
-    arrived = {1: [(0, "user", f"{LONG_TEXT * 2}?"), (2**62, "assistant", "No.")], None: [(None,) * 3]}
+    exchange = [(0, "user", f"{LONG_TEXT * 2}?"), (2**62, "assistant", "No.")]
+    arrived = {1: exchange, None: [(None, None, None)]}
     expected = as_frame(spark, {**arrived, 2: [(0, "user", "Lost.")] * 2})
     report = queries.conversation_repairs(as_frame(spark, arrived), expected)
     assert set(rows_of(report)) == expected_reports({**arrived, 2: []})

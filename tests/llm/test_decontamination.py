@@ -16,7 +16,7 @@ from masterloom.llm.window_screen import WindowScreen
 from masterloom.llm.words import ALPHANUMERIC, split_words
 from masterloom.workspace import stage
 from tests.llm import brute_force
-from tests.llm.corpus import QUESTION, bag, defined, documents, frame, stored
+from tests.llm.corpus import QUESTION, defined, documents, frame, stored
 from tests.support import recorded_work, rows_of
 
 FRAGMENT = "The twelve old bridges across"
@@ -68,7 +68,7 @@ def test_the_query_matches_brute_force_and_its_definition(corpus):
         findings = len(words), len(hit), len(ids), brute_force.digest(",".join(ids)), bool(hit)
         expected[doc_id, *findings, *(word for at, word in enumerate(words) if at not in hit)] += 1
     rows = queries.benchmark_overlap(*corpus).collect()
-    assert Counter((*row[:-1], *brute_force.plain_words(row.clean_text)) for row in rows) == expected
+    assert Counter((*row, *brute_force.plain_words(clean)) for *row, clean in rows) == expected
     assert Counter(row[:-1] for row in rows) == defined(corpus[1], "benchmark_overlap")
 
 

@@ -70,7 +70,9 @@ def test_characters_from_all_of_unicode(assert_encodes_like_the_library):
     assert_encodes_like_the_library([f"a{chr(point)} {chr(point)}1" for point in points])
 
 
-@pytest.mark.parametrize("texts", [[], [""], ["<|endoftext|>"], ["it'", "s <|endof", "text|> ", "a"]])
+@pytest.mark.parametrize(
+    "texts", [[], [""], ["<|endoftext|>"], ["it'", "s <|endof", "text|> ", "a"]]
+)
 def test_nothing_reaches_from_one_text_into_the_next(assert_encodes_like_the_library, texts):
     assert_encodes_like_the_library(texts)
 

@@ -87,7 +87,8 @@ def test_a_rare_insult_is_learned_beside_any_number_of_commoner_terms():
         rng.shuffle(words)
         texts += [" ".join(words[start : start + 400]) for start in range(0, len(words), 400)]
     toxic = np.arange(len(texts)) % 480 == 0
-    model = fitted(pa.array([f"{text}{' zorv' * bad}" for text, bad in zip(texts, toxic.tolist())]), toxic)
+    texts[::480] = [f"{text} zorv" for text in texts[::480]]
+    model = fitted(pa.array(texts), toxic)
     harmless = [" ".join(rng.sample(words, 400)) for _ in range(300)]
     assert model.score(pa.array(harmless)).max() < 0.1
     assert model.score(pa.array([f"{text} zorv" for text in harmless])).min() >= 0.7

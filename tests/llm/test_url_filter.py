@@ -64,10 +64,12 @@ def test_the_query_matches_a_replay_and_its_definition(spark):
         for pattern in patterns
         for number in rng.sample(range(3, 21), 6)
     ]
-    places = [(host, path) for host in ("a.example", "x.a.example", "b.org") for path in ("", "/p/q")]
+    hosts = ["a.example", "x.a.example", "b.org"]
+    places = [(host, path) for host in hosts for path in ("", "/p/q")]
     fetches = [(*rng.choice(places), day(rng.randint(1, 24))) for _ in range(300)]
     captures = [(n, f"https://{host}{path}", at) for n, (host, path, at) in enumerate(fetches)]
-    inputs = {"captures": ({"page_id": "bigint", **CAPTURES}, captures), "changes": (CHANGES, changes)}
+    numbered = {"page_id": "bigint", **CAPTURES}
+    inputs = {"captures": (numbered, captures), "changes": (CHANGES, changes)}
 
     rows = rows_of(queries.capture_verdicts(*(table(spark, *given) for given in inputs.values())))
     assert [row[3:5] for row in rows] == [replayed_verdict(changes, *fetch) for fetch in fetches]
