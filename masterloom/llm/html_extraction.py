@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from masterloom.llm import wrappers
 from masterloom.llm.html_tokens import HINTS, TEXT, Page, parse_page
 from masterloom.llm.main_text import WITNESSES, main_text
-from masterloom.llm.page_parts import Site
 from masterloom.llm.tasks import Batches, map_batches, record_batches
 from masterloom.llm.urls import url_host
 from masterloom.llm.wrappers import Spread, Term, flatten, generalise, hash_text, page_wrapper
@@ -221,8 +220,8 @@ def _extract_shuffled(rows: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _extract(pages: Iterable[tuple], stored: str | None) -> Iterator[tuple]:
-    site = Site(wrappers.loads(stored)) if stored else None
-    return ((page_id, url, main_text(parse_page(html), site)) for page_id, url, html in pages)
+    wrapper = wrappers.loads(stored) if stored else None
+    return ((page_id, url, main_text(parse_page(html), wrapper)) for page_id, url, html in pages)
 
 
 def _map_rows(

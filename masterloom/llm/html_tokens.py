@@ -12,8 +12,9 @@ from typing import NamedTuple
 # What markup says about an element: never content, nothing, or the content itself.
 NOISE, PLAIN, MAIN, ARTICLE = "noise", "", "main", "article"
 
-# What hints at furniture in its names: a whole class, a whole id, or just one word of either.
-FURNITURE, ANCHORED, SUSPECT = HINTS = "furniture", "anchored", "suspect"
+# How surely its names hint at furniture: by a whole class; by a whole id, or the last word of a
+# name, as in "google-ad"; or only by some other word, as in "side-effects".
+FURNITURE, LIKELY, SUSPECT = HINTS = "furniture", "likely", "suspect"
 
 # Tag names by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,9 +43,9 @@ SUSPECT_WORDS = frozenset(
 
 # Words that say only where or in what form something is. In "ad-slot", "ad" is thus the whole name.
 LAYOUT_WORDS = frozenset(
-    "area article articles bar block body bottom box button buttons container content entry form "
-    "inner item items left link links list main outer page panel post posts reader right section "
-    "site slot stories text top unit user wrap wrapper".split()
+    "area article articles bar block body bottom box button buttons card container content entry "
+    "form inline inner item items left link links list main middle outer page panel post posts "
+    "reader right section site slot stories text thread top unit user wrap wrapper".split()
 )
 
 # The open elements that a start tag closes, besides a paragraph.
@@ -249,8 +250,8 @@ def _label(tag: str, attributes: str) -> Label:
     elif words and role in (PLAIN, ARTICLE):
         if any(map(_is_furniture_name, [*classes, stated])):
             role = FURNITURE
-        elif any(map(_is_furniture_name, ids)):
-            role = ANCHORED
+        elif any(words.intersection(_telling_words(name)[-1:]) for name in (*classes, *ids)):
+            role = LIKELY
         elif role == PLAIN:
             role = SUSPECT
     name = _SERIAL.sub(r"\1", classes[0]) if classes else "-".join(words_of(" ".join(ids)))
@@ -261,6 +262,9 @@ def _names(listed: str) -> list[str]:
     return [kept for name in listed.split() if (kept := _CIRCUMSTANCES.sub("", name))]
 
 
+def _telling_words(name: str) -> list[str]:
+    return [word for word in words_of(name) if len(word) > 1 and word not in LAYOUT_WORDS]
+
+
 def _is_furniture_name(name: str) -> bool:
-    telling = set(words_of(name)) - LAYOUT_WORDS
-    return bool(telling) and telling <= SUSPECT_WORDS
+    return bool(telling := _telling_words(name)) and SUSPECT_WORDS.issuperset(telling)

@@ -5,12 +5,14 @@ pages share goes and what varies stays. A name never deletes varying text there
 element must also have the form of furniture, or lie where the article may well have ended.
 """
 
+import re
+
 from masterloom.llm.html_tokens import (
-    ANCHORED,
     ARTICLE,
     FURNITURE,
     HEADINGS,
     HINTS,
+    LIKELY,
     LINK,
     MAIN,
     PROSE_TAGS,
@@ -20,7 +22,8 @@ from masterloom.llm.html_tokens import (
     Page,
     words_of,
 )
-from masterloom.llm.page_parts import NAMED, RECORD_DISCOUNT, WRITTEN_TAGS, Part, Site, read_parts
+from masterloom.llm.page_parts import NAMED, RECORD_DISCOUNT, WRITTEN_TAGS, Part, read_parts
+from masterloom.llm.wrappers import Term
 
 # The different pages on which a text must stand before it can be the template's.
 WITNESSES = 3
@@ -30,7 +33,7 @@ DOMINANT_SHARE = 0.6
 
 # How much more a part attracts if it holds one of these marks, and how much less for its name.
 MARK_BONUS = {ARTICLE: 10, MAIN: 4, "h1": 3}
-NAME_DISCOUNT = {FURNITURE: 0.05, ANCHORED: 0.05, SUSPECT: 0.2}
+NAME_DISCOUNT = {FURNITURE: 0.05, LIKELY: 0.05, SUSPECT: 0.2}
 
 # The words by which a container says that readers have filled it.
 COMMENT_WORDS = frozenset(("comment", "comments", "replies", "reply"))
@@ -38,12 +41,17 @@ COMMENT_WORDS = frozenset(("comment", "comments", "replies", "reply"))
 # The most words in the line that says who wrote a comment.
 SIGNATURE_WORDS = 4
 
+# Captions by which a page says that what follows, or a box, is no part of the article.
+_APPENDIX = r"(\d+ )?((reader )?comments|related (articles|posts|stories))"
+APPENDIX_CAPTION = re.compile(rf"{_APPENDIX}[\W\d]*", re.IGNORECASE)
+CAPTION = re.compile(rf"({_APPENDIX}|advertisement|sponsored)[\W\d]*", re.IGNORECASE)
+
 _LISTS = ("dl", "ol", "table", "ul")
 
 
-def main_text(page: Page, site: Site | None = None) -> str:
-    """The article's blocks, a line each. Without a site, the page's markup alone decides."""
-    reading = _Reading(read_parts(page, site))
+def main_text(page: Page, wrapper: Term | None = None) -> str:
+    """The article's blocks, a line each. Without its host's wrapper, the markup alone decides."""
+    reading = _Reading(read_parts(page, wrapper))
     return "\n".join(block.text for block in reading.article())
 
 
@@ -68,7 +76,7 @@ class _Reading:
         dropped = self._furniture(region, inner)
         blocks = _without_idle_headings(region, inner, _content(region, inner, dropped))
         if blocks and not any(block.parent.tag == "h1" for block in blocks):
-            return [*self._headline_before(blocks[0]), *blocks]
+            return [*self._headline_before(blocks[0], region), *blocks]
         return blocks
 
     def _is_frame(self, part: Part) -> bool:
@@ -86,30 +94,35 @@ class _Reading:
     def _is_furniture(self, part: Part, is_inside: bool, is_closing: bool) -> bool:
         """``is_inside`` if markup or plain prose on both sides puts the part within the article."""
         tag, _, role, words = part.label
-        if tag in ("div", "section") and part.children[0].is_caption:
+        if tag in ("div", "section") and part.children[0].announces(CAPTION):
             return part.marks.isdisjoint((MAIN, "h1"))
         if part not in self.named:
             return False
         is_for_comments = role != SUSPECT and not COMMENT_WORDS.isdisjoint(words.split())
         if tag in TABLE_PARTS:
             return is_for_comments and tag == "tr" and part.repeats
-        if tag in HEADINGS or tag == "pre" or (part.text and part.parent.tag in WRITTEN_TAGS):
+        fills_a_line = is_inside and len(part.parent.children) == 1
+        if tag in HEADINGS or tag == "pre":
+            return False
+        if part.text and (part.parent.tag in WRITTEN_TAGS or fills_a_line):
             return False
         if tag in ("form", "header") or TEXT not in part.marks or (is_for_comments and is_closing):
             return True
         heading = next((child for child in part.children[:1] if child.tag in HEADINGS), None)
         if not part.paragraphs and not heading and tag != "section":
-            return role != SUSPECT or self.root.paragraphs > 0
+            return role != SUSPECT or (not is_inside and self.root.paragraphs > 0)
         if role == SUSPECT:
             return False
         if part.lists_records:
             return True
+        is_topic = heading and set(words.split()).issubset(words_of(heading.children[0].text))
+        is_chapter = heading and heading.tag == "h2"
         if is_inside:
-            is_lone_box = tag in ("div", "section") and part.blocks == 1 and not heading
+            is_titled = is_topic or is_chapter or (heading and heading.blocks)
+            is_lone_box = tag in ("div", "section") and part.blocks == 1 and not is_titled
             return role == FURNITURE and is_lone_box
-        topic = words_of(heading.children[0].text) if heading and heading.tag == "h2" else ()
-        is_section = tag == "section" and role == ANCHORED and part.parent.has_child("h1", "p")
-        return not (is_section or set(words.split()).issubset(topic))
+        is_section = tag == "section" and role == LIKELY and part.parent.has_child("h1", "p")
+        return not (is_section or (is_topic and is_chapter))
 
     def _attract(self) -> None:
         """Weigh each part without its furniture, and note the marks that are left in it."""
@@ -183,15 +196,19 @@ class _Reading:
         while body is not region and (body.end <= last or body.tag in PROSE_TAGS):
             body = body.parent
 
-        dropped = set()
+        dropped, buried = set(), set()
         for parent in (region, *inner):
+            if parent in dropped or parent.parent in buried:
+                buried.add(parent)
+                continue
+            dropped.update(_appendix(parent, after=first))
             for before, part in zip([None, *parent.children], parent.children):
                 is_closing = part.start > last
                 is_inside = part.in_article or first < part.start < last
                 is_beyond = not part.in_article and part.start >= body.end
                 is_list = part.lists_records and is_closing and bool(prose)
                 is_announced = is_list and before and (
-                    before.is_caption or (before in dropped and before.term is part.term)
+                    before.announces(CAPTION) or (before in dropped and before.term is part.term)
                 )
                 if (
                     part.is_link_box
@@ -201,9 +218,15 @@ class _Reading:
                     dropped.add(part)
         return dropped
 
-    def _headline_before(self, block: Part) -> list[Part]:
-        """The last headline before a block. One within furniture must be known to vary."""
-        found, in_furniture = [], set()
+    def _headline_before(self, block: Part, region: Part) -> list[Part]:
+        """The last headline before a block, or else a major heading that precedes the region.
+
+        A headline within furniture must be known to vary.
+        """
+        siblings = region.parent.children if region.parent else ()
+        above = [p for p in siblings if p.tag == "h2" and p.blocks and p.start < region.start]
+        found = above[-1].children if above and block.parent.tag not in HEADINGS else []
+        in_furniture = set()
         for part in self.parts:
             if part.start >= block.start:
                 break
@@ -215,6 +238,18 @@ class _Reading:
         return [part for part in found if part.text]
 
 
+def _appendix(parent: Part, after: int) -> list[Part]:
+    """The children from a heading on that announces comments or teasers, and that no other ends."""
+    highest = "h7"
+    for at in range(len(parent.children) - 1, -1, -1):
+        part = parent.children[at]
+        if part.tag in HEADINGS and part.tag < highest and part.start > after:
+            if part.announces(APPENDIX_CAPTION):
+                return parent.children[at:]
+            highest = part.tag
+    return []
+
+
 def _is_comment(part: Part) -> bool:
     """Whether a closing record is a nested article, or is signed and on some pages only."""
     if not part.is_record or part.tag == "article":
@@ -236,7 +271,8 @@ def _content(region: Part, inner: list[Part], dropped: set[Part]) -> set[Part]:
     """The region's blocks that stay, with all subheadings for now.
 
     Links and constant texts stay as the labels of a list, table or record with varying text. Code
-    and an article's tables are never the template's. Of an article's header, the headings stay.
+    and an article's tables are never the template's. Of an article's header, headings and sentences
+    stay.
     """
     is_marked = region.label.role == MAIN
     kept, gone, in_header, labelled = set(), set(), set(), set()
@@ -244,7 +280,9 @@ def _content(region: Part, inner: list[Part], dropped: set[Part]) -> set[Part]:
         parent, is_heading = part.parent, part.tag in HEADINGS
         if part in dropped or parent in gone:
             is_header = part.tag == "header" or "header" in part.label.words.split()
-            is_title = part.tag == "h1" or (is_heading and parent in in_header)
+            is_sentence = part.tag == "p" and part.children[-1].text.endswith((".", "!", "?"))
+            is_opening = is_heading or (is_sentence and part not in dropped)
+            is_title = part.tag == "h1" or (is_opening and parent in in_header)
             if parent in in_header or (is_header and parent not in gone):
                 in_header.add(part)
             if not (is_title and (part.in_article or is_marked)):
@@ -288,7 +326,7 @@ def _without_idle_headings(region: Part, inner: list[Part], kept: set[Part]) ->
             heads_list = is_lost and (following.is_link_box or following.lists_records)
             heads_notice = is_lost and not following.blocks and following.tag not in HEADINGS
             if part.blocks:
-                is_idle = not has_content and (heads_list or part.is_caption)
+                is_idle = not has_content and (heads_list or part.announces(CAPTION))
             else:
                 is_idle = not has_content or heads_list or heads_notice
             if is_idle:

@@ -21,7 +21,8 @@ from masterloom.llm.wrappers import Spread, Term, flatten, hash_text, match, pag
 # A text is the template's if it stands on this share of the pages that have a slot for it.
 CONSTANT_SHARE = 0.75
 
-# A host has articles of its own if its varying text is this much of its constant prose or more.
+# A headline that all pages share names the site if their varying text is this much of their
+# constant prose. Inside an article, where it more likely names that, there has to be as much.
 VARIETY = 0.25
 
 # How much less the text of a record attracts than other text.
@@ -30,27 +31,11 @@ RECORD_DISCOUNT = 0.1
 # The elements in which authors put their text, as opposed to bare boxes.
 WRITTEN_TAGS = PROSE_TAGS | TABLE_PARTS
 _BODY_TAGS = WRITTEN_TAGS - HEADINGS
+_RECORD_TAGS = ("article", "div", "li")
 
 # The mark of a part that is, or holds, an element whose name hints at furniture.
 NAMED = "named"
 
-# Captions by which a box says that it is no part of the article.
-_CAPTION = re.compile(
-    r"(\d+ )?(advertisement|sponsored|(reader )?comments|related (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
-
-
-class Site:
-    """A host's wrapper, and what needs to be worked out from it only once."""
-
-    def __init__(self, wrapper: Term):
-        self.wrapper = wrapper
-        terms, parents = flatten(wrapper)
-        in_prose = (t for t, parent in zip(terms, parents) if terms[parent].label.tag in PROSE_TAGS)
-        constant_prose = sum(term.common_chars for term in in_prose)
-        self.has_variety = sum(term.own_chars for term in terms) >= VARIETY * constant_prose
-
 
 @dataclass(eq=False, slots=True, repr=False)
 class Part:
@@ -73,6 +58,7 @@ class Part:
     repeats: bool = False
     is_optional: bool = False
     in_article: bool = False
+    in_side_box: bool = False
     is_template: bool = False
     weight: float = 0
     plain_weight: float = 0
@@ -93,22 +79,20 @@ class Part:
         is_box = self.tag in ("div", "ol", "section", "ul")
         return is_box and LINK in self.marks and self.marks.isdisjoint((TEXT, "h1", "h2"))
 
-    @property
-    def is_caption(self) -> bool:
-        """Whether the part is a heading or a text that announces adverts, comments or teasers."""
-        block = self.children[0] if self.tag in HEADINGS else self
-        return bool(_CAPTION.fullmatch(block.text))
+    def announces(self, caption: re.Pattern) -> bool:
+        """Whether the part is a heading or a text that says nothing but this."""
+        return bool(caption.fullmatch((self.children[0] if self.tag in HEADINGS else self).text))
 
     def has_child(self, *tags: str) -> bool:
         """Whether one of these tags holds text of the page's own right below the part."""
         return any(child.blocks and child.tag in tags for child in self.children)
 
 
-def read_parts(page: Page, site: Site | None) -> list[Part]:
-    """The parts of a page in order. Without a site, all its texts count as its own."""
+def read_parts(page: Page, wrapper: Term | None) -> list[Part]:
+    """The parts of a page in order. Without a wrapper, all its texts count as its own."""
     parts = [Part(label, text, at, at + 1) for at, (label, _, text) in enumerate(zip(*page))]
     own = page_wrapper(page)
-    counterparts = match(site.wrapper, own) if site else {}
+    counterparts = match(wrapper, own) if wrapper else {}
     terms, parents = flatten(own)
     for term, parent in zip(terms, parents):
         known = counterparts.get(term, term)
@@ -118,10 +102,12 @@ def read_parts(page: Page, site: Site | None) -> list[Part]:
             part.term, part.repeats = known, term.repeated or known.repeated
             part.is_optional = above.may_lack(known)
     for part, parent in zip(parts[1:], page.parents[1:]):
-        part.parent = parts[parent]
-        part.in_article = part.parent.in_article or part.parent.label.role == ARTICLE
+        part.parent = above = parts[parent]
+        part.in_article = above.in_article or above.label.role == ARTICLE
+        is_side_box = above.label.role in HINTS or (above.repeats and above.tag in _RECORD_TAGS)
+        part.in_side_box = above.in_side_box or is_side_box
 
-    _weigh_texts([part for part in parts if part.text], site)
+    _weigh_texts([part for part in parts if part.text], wrapper)
     for part in reversed(parts):
         if part.children:
             part.children.reverse()
@@ -133,10 +119,10 @@ def read_parts(page: Page, site: Site | None) -> list[Part]:
     return parts
 
 
-def _weigh_texts(blocks: list[Part], site: Site | None) -> None:
+def _weigh_texts(blocks: list[Part], wrapper: Term | None) -> None:
     """Tell the template's texts from the page's own, and give these their slot's usual length."""
     spreads = {b: b.term.common.get(hash_text(b.text)) for b in blocks if b.term.common_chars}
-    captures = _captures(blocks, spreads, site) if spreads else 0
+    captures = _captures(blocks, spreads, wrapper.pages) if spreads else 0
     for block, spread in spreads.items():
         is_shared = bool(spread) and spread.pages > captures + 1
         block.is_template = is_shared and _is_fixed(block, spread)
@@ -149,14 +135,17 @@ def _weigh_texts(blocks: list[Part], site: Site | None) -> None:
         lengths[block.term] += len(block.text)
     for block in own:
         slot, around = block.term, block.parent.tag
-        usual = slot.own_chars / slot.pages if slot.own_chars and not captures else lengths[slot]
+        usual = slot.own_chars / slot.pages
+        if not usual or slot.common_chars:
+            # Pages that show one article add nothing to the slot's own text, however long that is.
+            usual = max(usual, lengths[slot])
         block.weight = (1 if block.tag == LINK else usual) * len(block.text) / lengths[slot]
         block.plain_weight = 0 if block.label.role in HINTS else block.weight
         block.blocks, block.marks = 1, {block.tag}
         block.paragraphs = int(block.tag == TEXT and around in _BODY_TAGS)
 
 
-def _captures(blocks: list[Part], spreads: dict[Part, Spread | None], site: Site) -> int:
+def _captures(blocks: list[Part], spreads: dict[Part, Spread | None], host_pages: int) -> int:
     """How many pages show this page's article, if several do, as with new comments below it.
 
     Those have the same headline or, without one, the same prose. What only they share is no
@@ -166,9 +155,16 @@ def _captures(blocks: list[Part], spreads: dict[Part, Spread | None], site: Site
     if not any(block.parent.tag == "h1" for block in headlines):
         headlines = [block for block in blocks if block.parent.tag in PROSE_TAGS]
     alike = min((spreads[b].pages if spreads.get(b) else 0 for b in headlines), default=0)
-    is_site_name = site.has_variety and alike >= site.wrapper.pages
-    in_article = any(block.in_article for block in headlines if block.parent.tag == "h1")
-    return 0 if is_site_name and not in_article else alike
+    return 0 if alike >= host_pages and _has_variety(blocks) else alike
+
+
+def _has_variety(blocks: list[Part]) -> bool:
+    """Whether the host has different articles in these slots, and not just different comments."""
+    marked = [block for block in blocks if block.in_article]
+    slots = {block.term: block.parent.tag for block in marked or blocks if not block.in_side_box}
+    constant_prose = sum(slot.common_chars for slot, tag in slots.items() if tag in PROSE_TAGS)
+    needed = 1 if any(block.parent.tag == "h1" for block in marked) else VARIETY
+    return sum(slot.own_chars for slot in slots) >= needed * constant_prose
 
 
 def _is_fixed(block: Part, spread: Spread) -> bool:
@@ -204,7 +200,8 @@ def _sum_up(part: Part) -> None:
         part.marks |= child.marks
     part.is_record = (
         part.repeats
-        and (tag == "article" or (tag in ("div", "li") and part.fields > 1))
+        and tag in _RECORD_TAGS
+        and (tag == "article" or part.fields > 1)
         and part.marks.isdisjoint(("h1", "h2", "h3"))
     )
     body = [child for child in filled if child.tag not in HEADINGS]

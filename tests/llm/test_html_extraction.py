@@ -18,7 +18,6 @@ from masterloom.llm import html_extraction, queries, wrappers
 from masterloom.llm.html_extraction import extract_main_text, infer_wrappers
 from masterloom.llm.html_tokens import parse_page
 from masterloom.llm.main_text import main_text
-from masterloom.llm.page_parts import Site
 from masterloom.llm.wrappers import expression, generalise, page_wrapper
 from tests.llm.corpus import LONG_TEXT, bag, frame, stored
 from tests.support import as_dict, rows_of
@@ -162,6 +161,18 @@ MISLEADING = {
         "<article><h1>{title}</h1>{body}<h3>Comments</h3>{comments}</article>",
         "<div><h4>{name}</h4><p>{other}</p></div>",
     ),
+    "paragraphs after a caption": (
+        "<article><h1>{title}</h1>{body}<h2>Comments (2)</h2>{comments}</article>",
+        "<h5>{name}</h5><p>{other}</p>",
+    ),
+    "sidebar inside the article": (
+        '<article><h1>{title}</h1>{body}<div class="sidebar"><h3>Trending</h3><p>{other}</p></div>',
+        "",
+    ),
+    "minor headline beside the body": (
+        '<div class="post"><h2>{title}</h2><div class="text">{body}</div></div><div>{other}</div>',
+        "",
+    ),
     "names that differ only at their ends": (
         f'<div class="{"x" * 60}a"><h1>{{title}}</h1>{{body}}</div>'
         f'<div class="{"x" * 60}b"><p>{{other}}</p></div>',
@@ -234,7 +245,8 @@ def page_with_ending(tag, markup, blocks, n):
 
 def recaptured_page(tag, n, capture):
     title, body, text = story(n)
-    return f'<{tag}><h1>{title}</h1>{body}</{tag}><div class="t">Fetched at {capture}</div>', text
+    comments = (f"<li><h5>Reader {k}</h5><p>{f'Seen {capture}. ' * 30}</p>" for k in range(3))
+    return f"<{tag}><h1>{title}</h1>{body}</{tag}><ul>{''.join(comments)}</ul>{capture}", text
 
 
 # The pages of a host, each with the text of its article.
@@ -368,7 +380,7 @@ def test_a_page_keeps_the_text_that_a_pruned_wrapper_lacks():
     html, text = site_page("semantic.example", 1)
     terms, _ = wrappers.flatten(wrapper_of(html))
     pruned = wrappers.loads(wrappers.dumps(wrappers.prune(terms[0], terms[3:])))
-    assert main_text(parse_page(html), Site(pruned)) == text
+    assert main_text(parse_page(html), pruned) == text
     assert len(wrappers.flatten(pruned)[0]) == 3
 
 
@@ -401,10 +413,10 @@ def test_the_work_for_a_page_does_not_grow_with_its_host():
         return f'<h1>Story {n}</h1><div class="own{n}"><p>Text {n}</p></div><div>At {capture}</div>'
 
     def work_for_one_more_page(n_pages):
-        site = Site(wrapper_of(*(page(n // 2, n) for n in range(n_pages))))
-        assert len(site.wrapper.children) == 2 + n_pages // 2
-        extracting = lines_run(lambda: main_text(parse_page(page(7, 0)), site))
-        return extracting, lines_run(lambda: generalise(site.wrapper, wrapper_of(page(-1, 0))))
+        wrapper = wrapper_of(*(page(n // 2, n) for n in range(n_pages)))
+        assert len(wrapper.children) == 2 + n_pages // 2
+        extracting = lines_run(lambda: main_text(parse_page(page(7, 0)), wrapper))
+        return extracting, lines_run(lambda: generalise(wrapper, wrapper_of(page(-1, 0))))
 
     assert work_for_one_more_page(10_000) == pytest.approx(work_for_one_more_page(100), rel=0.05)
 
@@ -423,11 +435,13 @@ def test_the_work_for_a_page_does_not_grow_with_its_host():
         ("<p>a<div>b</div><div>c<br><a>link</a></div><ul><li>d<li><a>e", "a\nb\nc\nd\ne"),
         ("<nav>only a menu</nav><header>and a header</header>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article><header><h1>a</h1><p>In short.<p>By me</header><p>b", "a\nIn short.\nb"),
+        ("<article><p>a<div class=side-effects>b</div><div><i class=comment># c", "a\nb\n# c"),
         ("<div><p>ever deeper</p>" * 5000, "\n".join(["ever deeper"] * 5000)),
         ("kept" + "<a " * 50_000, "kept"),
         (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_page_by_itself(html, text):
     assert main_text(parse_page(html)) == text
@@ -441,4 +455,4 @@ def test_no_markup_makes_extraction_fail(rng):
     pieces += ["<div class=ad>", "<span class=ad>", "<section id=comments>", "<h2>", "<br>"]
     pages = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4)]
     wrapper = wrappers.loads(wrappers.dumps(wrapper_of(*pages)))
-    assert set(main_text(parse_page(pages[0]), Site(wrapper))) <= set("xyz\n")
+    assert set(main_text(parse_page(pages[0]), wrapper)) <= set("xyz\n")
