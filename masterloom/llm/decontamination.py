@@ -64,7 +64,8 @@ def find_benchmark_overlap(
     - ``clean_text``, the text with a line break in the place of each passage.
 
     Null texts have no words and stay null. An item without words matches nothing; one without an
-    id is found but not named. Repeated rows and items change nothing for the others.
+    id is found but not named. Repeated rows and items change nothing for the others. No
+    documents give no rows, and without items every document is clean.
 
     Tasks hold an automaton of at most ``block_bytes`` of benchmark text and one item more. A
     benchmark of that size takes one pass over the corpus and no shuffle. Any larger one takes two:

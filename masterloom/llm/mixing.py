@@ -138,7 +138,7 @@ def mix_sources(
 
     Words are cut at ASCII white space; null and empty texts have none. Null is a source like any
     other, and every row is a document, even if it repeats or has no ``doc_id``. The result depends
-    on the rows and the seed, but not on their order or partitions.
+    on the rows and the seed, but not on their order or partitions. No rows give an empty mix.
     """
     if min(block_words, blocks_per_shard, max_epochs) < 1 or budget < 0:
         raise ValueError("sizes and epochs must be positive, and the budget must not be negative")

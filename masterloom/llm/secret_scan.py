@@ -90,7 +90,7 @@ def scan_secrets(
 
     ``owner`` and ``repository`` name columns; a repository is known by both together. Rows with a
     null in either count as one more owner or repository. Null texts are empty. A repeated row is
-    reported each time, but adds no owner.
+    reported each time, but adds no owner. No rows give no findings.
     """
     matches = F.concat(*(_matches(number, rule) for number, rule in enumerate(rules)))
     rows = stage(

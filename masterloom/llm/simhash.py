@@ -55,7 +55,7 @@ def near_duplicate_groups(
     id, the ``fingerprint`` as a signed integer, ``component_id``, the group's smallest id, and
     ``group_size``. Null and empty texts have the fingerprint 0 and link like any other. A row with
     a null id is grouped too, but never names its group. ``group`` is unique to a group whatever
-    its ids are.
+    its ids are. No rows give none.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"

@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
     The file describes a byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library.
     A relative path starts at ``folder``, by default ``$TOKENIZER_DIR``; executors don't need the
     file. Counts equal that library's with nothing added: a special string within a text is one
-    token. Null counts as empty. Every row is counted by itself, and nothing is shuffled.
+    token. Null counts as empty. Every row is counted by itself, so nothing is shuffled and no rows
+    give none.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
     counter = TokenCounter(path.read_text(encoding="utf-8"))

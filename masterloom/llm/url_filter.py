@@ -56,7 +56,8 @@ def judge_captures(
 
     Of the entries active at that time, the one with the most path segments decides, then that with
     the longest domain, and then a block before an allowance. The struct has ``blocked`` and that
-    entry's columns, all null if there is none. A row without a host or a time is not blocked.
+    entry's columns, all null if there is none. A row without a host or a time is not blocked, and
+    neither is any if there are no intervals. No captures give no rows.
 
     Only the candidate patterns of a URL that were ever listed enter the as-of join. That runs over
     range slices of entry and time, so the captures of one large host are spread over many tasks.
