@@ -33,6 +33,9 @@ STEM_LETTERS = (4, 6, 8)
 # The value of a term that is beyond doubt found in toxic texts only.
 MAX_EMPHASIS = 5
 
+# The least share of a text's squared values that a step of fitting gets to see.
+MIN_SHOWN_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Training:
@@ -76,10 +79,10 @@ class ToxicityModel:
 
     def features(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The terms of each text: their rows in the table, their values and their bounds."""
-        positions, *further = _cells(hashes, len(self.parameters))
-        emphasis = reduce(np.minimum, (self.emphasis[cells] for cells in (positions, *further)))
+        cells = _cells(hashes, len(self.parameters))
         ordinary = (1 / np.sqrt(np.maximum(np.diff(bounds), 1))).astype(np.float32)
-        return positions, np.maximum(emphasis, np.repeat(ordinary, np.diff(bounds))), bounds
+        values = np.maximum(_least(self.emphasis, cells), np.repeat(ordinary, np.diff(bounds)))
+        return cells[0], values, bounds
 
     def forward(
         self, positions: np.ndarray, values: np.ndarray, bounds: np.ndarray
@@ -154,7 +157,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the log loss on texts given as distinct term hashes, by AdaGrad in small batches."""
+    """Minimise the log loss on texts given as distinct term hashes, by AdaGrad in small batches.
+
+    The scarcer the toxic texts are, the more an error on one counts: the root of their odds
+    against.
+    """
     random = np.random.default_rng(training.seed)
     parameters = np.zeros((2**training.table_bits, 1 + training.factors), np.float32)
     prior = np.log([(toxic.sum() + 1) / ((~toxic).sum() + 1)])
@@ -170,6 +177,7 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> T
     for positions, *_ in batches:
         is_reached[positions] = True
     parameters[is_reached, 1:] = random.normal(0, 0.01, (is_reached.sum(), training.factors))
+    toxic_weight = max(np.exp(-prior.item() / 2), 1)
     epochs = max(training.epochs, ceil(training.min_steps / max(len(batches), 1)))
 
     rates = np.float32([training.learning_rate, *[training.factor_rate] * training.factors])
@@ -177,8 +185,9 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> T
     for _ in range(epochs):
         for number in random.permutation(len(batches)):
             positions, values, bounds, truth = batches[number]
+            values = _drop_out(values, bounds, random)
             probabilities, scaled, sums = model.forward(positions, values, bounds)
-            errors = (probabilities - truth).astype(np.float32)
+            errors = ((probabilities - truth) * np.where(truth, toxic_weight, 1)).astype(np.float32)
 
             # A factor's slope is the sum of the other terms' factors; a weight's slope is 1.
             rows = row_numbers(bounds)
@@ -193,11 +202,36 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> T
     return model
 
 
+def _drop_out(values: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Hide a random half of each text's terms, and up to double the others to make up for it.
+
+    Insults that mostly come together thus learn to count alone. A text never loses its only one: if
+    the half that is left is next to nothing, the other half is shown instead.
+    """
+    squares, rows = np.square(values), row_numbers(bounds)
+    is_left = random.random(len(values), np.float32) < 0.5
+    share = row_sums(squares * is_left, bounds)[rows] / row_sums(squares, bounds)[rows]
+    swaps = share < MIN_SHOWN_SHARE
+    return values * (is_left != swaps) / np.maximum(np.where(swaps, 1 - share, share), 0.5)
+
+
 def _emphasis(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
     """A table in which each cell has the greatest emphasis of its terms.
 
-    Emphasis grows with the square of how far beyond its due a term is found in toxic texts. That is
-    weighed by the likelihood ratio against chance, allowing for the number of recurring terms.
+    The insults of a small language drown among all toxic texts. So those texts that no emphatic
+    term accounts for are compared with the clean ones once more, by themselves.
+    """
+    table = _contrast(texts, toxic, size)
+    strongest = [_least(table, _cells(text, size)).max(initial=0) for text in texts]
+    rest = np.flatnonzero(~toxic | (np.array(strongest) < MAX_EMPHASIS / 2))
+    return np.maximum(table, _contrast([texts[number] for number in rest], toxic[rest], size))
+
+
+def _contrast(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """Emphasis that grows with the square of how far beyond its due a term is found in toxic texts.
+
+    That is weighed by the likelihood ratio against chance, allowing for the number of recurring
+    terms.
     """
 
     def count(chosen: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +252,10 @@ def _emphasis(texts: Sequence[np.ndarray], toxic: np.ndarray, size: int) -> np.n
     return table
 
 
+def _least(table: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
+    return reduce(np.minimum, map(table.take, cells))
+
+
 def _cells(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     """A few independent cells for each hash, in a table whose size is a power of two."""
     return [hashes * np.uint32(factor) >> (33 - size.bit_length()) for factor in CELL_MULTIPLIERS]
