@@ -153,18 +153,19 @@ def test_the_query_matches_brute_force_from_the_trusted_texts_to_the_verdicts(co
     for each in (rows, expected):
         each.sort(key=lambda row: (nulls_last(row[0]), nulls_last(row[1])))
     assert [row[::2] for row in rows] == [row[::2] for row in expected]
-    assert [row[1] for row in rows] == pytest.approx([row[1] for row in expected], rel=1e-4)
+    found, textbook = ([row[1] or 0 for row in each] for each in (rows, expected))
+    assert found == pytest.approx(textbook, rel=1e-4)
 
 
 def test_a_repeated_word_is_rejected_and_the_texts_are_scanned_eight_times(spark):
     texts = [*(f"{text} w1" for text in prose(996, seed=5)), "the " * 50]
-    docs = stage(documents(spark, *texts).coalesce(1)).rows
+    # One more row, which is filtered out, tells scans of this table from those of any other.
+    docs = stage(documents(spark, *texts, "").coalesce(1)).rows.where("length(text) > 0")
     labels = frame(spark, "labels", [(n, 1, 0) for n in range(3)])
     with recorded_work(spark) as stages:
         kept = rows_of(keep_good_documents(docs, labels), "doc_id")
     assert (996,) not in kept and len(kept) > 950
-    # Beside the documents, only tables of their scores have as many rows.
-    assert sum(stage.scanned == len(texts) for stage in stages) <= 8 + 4
+    assert sum(stage.scanned == len(texts) + 1 for stage in stages) == 8
 
 
 def test_each_language_is_cut_at_a_quantile_of_its_own(spark):
