@@ -46,6 +46,7 @@ _APPENDIX = r"(\d+ )?((reader )?comments|related (articles|posts|stories))"
 APPENDIX_CAPTION = re.compile(rf"{_APPENDIX}[\W\d]*", re.IGNORECASE)
 CAPTION = re.compile(rf"({_APPENDIX}|advertisement|sponsored)[\W\d]*", re.IGNORECASE)
 
+_BOXES = ("div", "section")
 _LISTS = ("dl", "ol", "table", "ul")
 
 
@@ -94,35 +95,19 @@ class _Reading:
     def _is_furniture(self, part: Part, is_inside: bool, is_closing: bool) -> bool:
         """``is_inside`` if markup or plain prose on both sides puts the part within the article."""
         tag, _, role, words = part.label
-        if tag in ("div", "section") and part.children[0].announces(CAPTION):
+        if tag in _BOXES and part.children[0].announces(CAPTION):
             return part.marks.isdisjoint((MAIN, "h1"))
         if part not in self.named:
             return False
         is_for_comments = role != SUSPECT and not COMMENT_WORDS.isdisjoint(words.split())
-        if tag in TABLE_PARTS:
+        if _is_woven_in(part, is_inside):
             return is_for_comments and tag == "tr" and part.repeats
-        fills_a_line = is_inside and len(part.parent.children) == 1
-        if tag in HEADINGS or tag == "pre":
-            return False
-        if part.text and (part.parent.tag in WRITTEN_TAGS or fills_a_line):
-            return False
         if tag in ("form", "header") or TEXT not in part.marks or (is_for_comments and is_closing):
             return True
-        heading = next((child for child in part.children[:1] if child.tag in HEADINGS), None)
-        if not part.paragraphs and not heading and tag != "section":
-            return role != SUSPECT or (not is_inside and self.root.paragraphs > 0)
+        is_bare = not part.paragraphs and not _heading(part) and tag != "section"
         if role == SUSPECT:
-            return False
-        if part.lists_records:
-            return True
-        is_topic = heading and set(words.split()).issubset(words_of(heading.children[0].text))
-        is_chapter = heading and heading.tag == "h2"
-        if is_inside:
-            is_titled = is_topic or is_chapter or (heading and heading.blocks)
-            is_lone_box = tag in ("div", "section") and part.blocks == 1 and not is_titled
-            return role == FURNITURE and is_lone_box
-        is_section = tag == "section" and role == LIKELY and part.parent.has_child("h1", "p")
-        return not (is_section or (is_topic and is_chapter))
+            return is_bare and not is_inside and self.root.paragraphs > 0
+        return is_bare or part.lists_records or not _reads_as_prose(part, is_inside)
 
     def _attract(self) -> None:
         """Weigh each part without its furniture, and note the marks that are left in it."""
@@ -238,6 +223,36 @@ class _Reading:
         return [part for part in found if part.text]
 
 
+def _heading(part: Part) -> Part | None:
+    return next((child for child in part.children[:1] if child.tag in HEADINGS), None)
+
+
+def _is_woven_in(part: Part, is_inside: bool) -> bool:
+    """Whether a part belongs to a table, the outline, code or a line, where names only style."""
+    if not part.text:
+        return part.tag in TABLE_PARTS or part.tag in HEADINGS or part.tag == "pre"
+    return part.parent.tag in WRITTEN_TAGS or (is_inside and len(part.parent.children) == 1)
+
+
+def _reads_as_prose(part: Part, is_inside: bool) -> bool:
+    """Whether an element of varying paragraphs carries the article on, although its name says no.
+
+    Inside the article it does, unless a class sets it apart as a box with a lone paragraph or with
+    a caption from the template. At the fringe, it has to look like a chapter.
+    """
+    tag, _, role, words = part.label
+    heading = _heading(part)
+    is_major = bool(heading) and heading.tag == "h2"
+    varies = bool(heading and heading.blocks)
+    is_topic = bool(heading) and set(words.split()) <= set(words_of(heading.children[0].text))
+    if not is_inside:
+        is_chapter = role == LIKELY and (tag == "section" or (is_major and varies))
+        return (is_major and is_topic) or (is_chapter and part.parent.has_child("h1", "p"))
+    if role != FURNITURE or tag not in _BOXES:
+        return True
+    return is_major or varies or is_topic if heading else part.blocks > 1
+
+
 def _appendix(parent: Part, after: int) -> list[Part]:
     """The children from a heading on that announces comments or teasers, and that no other ends."""
     highest = "h7"
