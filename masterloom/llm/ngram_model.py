@@ -99,9 +99,9 @@ def train_ngram_model(
     trusted: DataFrame,
     order: int = 3,
     n_symbols: int = 32_768,
-    tokens_per_shard: int = 1_000_000,
+    tokens_per_shard: int = 400_000,
     corpus: DataFrame | None = None,
-    ngrams_per_task: int = 4_000_000,
+    ngrams_per_task: int = 2_000_000,
 ) -> NgramModel:
     """Count every word and every n-gram in the ``text`` of every trusted row.
 

@@ -29,8 +29,8 @@ ARROW_SCHEMA = pa.schema({"route": pa.int32(), "kind": pa.int32(), "payload": pa
 # The most parcels that entries are cut into at once. Two shuffles thus reach 90,000 routes.
 FAN_OUT = 300
 
-# The entries that a task lets pile up before it adds them up or sends them on.
-PILE_SIZE = 400_000
+# The entries that a task lets pile up before it adds them up, and before it splits them again.
+SUM_PILE, RELAY_PILE = 150_000, 400_000
 
 # From this many entries on, each plane of bytes is worth a code table of its own.
 OWN_TABLE_ENTRIES = 512
@@ -70,7 +70,7 @@ class Exchange:
     def relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Pool the parcels that have reached a group, and split them for the next shuffle."""
         for kind, arrivals in groupby(_rows(batches), key=itemgetter(1)):
-            for pile in _piles(_decode(payload) for *_, payload in arrivals):
+            for pile in _piles((_decode(payload) for *_, payload in arrivals), RELAY_PILE):
                 routes, *columns = pile[:, np.argsort(pile[1], kind="stable")]
                 yield self.pack(routes, kind, *columns, hop=hop)
 
@@ -117,7 +117,7 @@ def by_route(batches: Batches) -> Iterator[tuple[int, Iterator[tuple[int, Column
 
 def partial_sums(tables: Iterable[Columns], n_keys: int = 1) -> Iterator[Columns]:
     """Add up entries that agree in their first ``n_keys`` columns, in piles of bounded size."""
-    return (sum_by_keys(pile[:n_keys], *pile[n_keys:]) for pile in _piles(tables))
+    return (sum_by_keys(pile[:n_keys], *pile[n_keys:]) for pile in _piles(tables, SUM_PILE))
 
 
 def total(tables: Iterable[Columns], n_keys: int = 1) -> Columns:
@@ -136,12 +136,12 @@ def _rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
         yield from zip(batch["route"].to_pylist(), batch["kind"].to_pylist(), payloads)
 
 
-def _piles(tables: Iterable[Columns]) -> Iterator[np.ndarray]:
+def _piles(tables: Iterable[Columns], limit: int) -> Iterator[np.ndarray]:
     pile, size = [], 0
     for table in tables:
         pile.append(table)
         size += len(table[0])
-        if size >= PILE_SIZE:
+        if size >= limit:
             joined, pile, size = np.concatenate(pile, axis=1), [], 0
             yield joined
     if pile:
