@@ -14,13 +14,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterloom import storage
 from masterloom.operators.joins import join_null_safe
 from masterloom.plans.backfill import Backfill
 from masterloom.schemas import InputError
 from masterloom.sinks import ledger
 from masterloom.sinks.archive import is_archived
-from masterloom.sinks.folders import retire
+from masterloom.sinks.folders import is_occupied, retire
 from masterloom.sinks.sheet import export_sheet
 from masterloom.sinks.versions import RUN, VERSION_KEYS, Version, VersionStore, recency
 
@@ -212,5 +211,5 @@ def _renew_export(store: VersionStore, artifact: str, run: Version | None) -> No
     """Customers who fetch the version as CSV get that of the run that stands, or none."""
     if run is None:
         retire(store.spark, store.root, f"exports/{artifact}")
-    elif storage.exists(store.spark, f"{store.root}/exports/{artifact}"):
+    elif is_occupied(store.spark, store.root, f"exports/{artifact}"):
         export_sheet(store.read([run]), store.root, artifact)

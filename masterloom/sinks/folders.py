@@ -45,6 +45,11 @@ def write_folder(spark: SparkSession, writer: DataFrameWriter, root: str, locati
     return put_in_place(spark, draft, root, location)
 
 
+def is_occupied(spark: SparkSession, root: str, location: str) -> bool:
+    """Whether output stands at ``<root>/<location>``, or was moved aside just before a stop."""
+    return any(storage.exists(spark, f"{base}/{location}") for base in (root, f"{root}/{OUTGOING}"))
+
+
 def replaced_copies(spark: SparkSession, root: str, location: str) -> dict[int, str]:
     """What is still kept of all that stood at ``<root>/<location>``, numbered from the oldest."""
     folders = storage.find(spark, f"{root}/{REPLACED}/{location}", "copy=*")
