@@ -36,7 +36,7 @@ ROWS_AT_ONCE = 500
 REMEMBERED_SHAPES = 100_000
 
 _BLOCK = pa.struct(
-    {"slot": pa.int32(), "path": pa.int64(), "text": pa.int64(), "chars": pa.int32()}
+    {**dict.fromkeys(("slot", "path", "text", "chars"), pa.int64()), "is_first": pa.bool_()}
 )
 _OUTLINES = pa.schema(
     {
@@ -45,7 +45,6 @@ _OUTLINES = pa.schema(
         "shape": pa.int64(),
         "blocks": pa.list_(_BLOCK),
         "wrapper": pa.string(),
-        "paths": pa.list_(pa.int64()),
     }
 )
 _WRAPPERS = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
@@ -70,19 +69,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     captures, any_order = outlines[[*_SHAPE, "identity", "blocks"]], ["shape", F.xxhash64("blocks")]
     different = stage(keep_first(captures, ["host", "identity"], any_order)).rows
 
-    forms = outlines.select(*_SHAPE, "wrapper", "paths").dropna().dropDuplicates(_SHAPE)
-    sizes = different.groupBy(*_SHAPE).agg(F.count("*").alias("pages"))
-    shapes = stage(forms.join(sizes, _SHAPE)).rows
-    paths = (
-        shapes.select(*_SHAPE, "pages", F.explode(F.array_distinct("paths")).alias("path"))
-        .groupBy("host", "path")
-        .agg(F.sum("pages").alias("of"), F.min("shape").alias("shape"))
-    )
-    lone = paths.where("of = 1").groupBy(*_SHAPE).agg(F.collect_list("path").alias("lone"))
-    described = shapes.join(_slots(different, paths), _SHAPE, "left").join(lone, _SHAPE, "left")
-
-    parts = _align(described.withColumn("part", F.col("shape") % PARTS_PER_HOST), _learned)
-    return _align(parts.withColumn("part", F.lit(0)), wrappers.loads).drop("shape")
+    forms = outlines.select(*_SHAPE, "wrapper").dropna()
+    shapes = forms.unionByName(_slots(different), allowMissingColumns=True)
+    parts = _align(shapes, PARTS_PER_HOST, _learned)
+    return _align(parts, 1, lambda rows: wrappers.loads(next(rows)[0])).drop("shape")
 
 
 def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> DataFrame:
@@ -111,22 +101,23 @@ def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> Dat
 
 
 def _outline(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Each page's outline. Only the task's first page of a shape spells that shape out."""
+    """Each page's outline. Only the task's first page of a shape spells that shape out.
+
+    The root counts as a slot with an empty text, so that counting texts counts the pages too.
+    """
     written = set()
     for host, html in rows:
         page = parse_page(html)
         terms, parents = flatten(page_wrapper(page))
-        paths = wrappers.paths([term.label for term in terms], parents, host)
-        blocks = [
-            (slot, path, hash_text(page.texts[node]), len(page.texts[node]))
-            for slot, (term, path) in enumerate(zip(terms, paths))
-            if term.is_text
-            for node in term.nodes
-        ]
+        blocks, seen = [], set()
+        for slot, (term, path) in enumerate(zip(terms, wrappers.paths(terms, parents, host))):
+            for node in term.nodes if term.is_text or not slot else ():
+                placed = path, hash_text(page.texts[node])
+                blocks.append((slot, *placed, len(page.texts[node]), placed not in seen))
+                seen.add(placed)
         stored = wrappers.dumps(terms[0])
-        shape = hash_text(stored, paths[0])
-        form = (None, None) if shape in written else (stored, paths)
-        yield host, _identity(page), shape, blocks, *form
+        shape = hash_text(f"{host} {stored}")
+        yield host, _identity(page), shape, blocks, None if shape in written else stored
         if len(written) == REMEMBERED_SHAPES:
             written.clear()
         written.add(shape)
@@ -143,55 +134,69 @@ def _identity(page: Page) -> int:
     return hash_text("\n".join(plain or page.texts))
 
 
-def _slots(pages: DataFrame, paths: DataFrame) -> DataFrame:
-    """Each shape's ``slots``: how many characters vary, how many don't, and the common texts.
+def _slots(pages: DataFrame) -> DataFrame:
+    """Per shape and ``slot``: how many texts, which characters vary, and the common texts.
 
-    Those are at most `COMMON_ONE_IN` times as many as an average page has texts.
+    Those are at most `COMMON_ONE_IN` times as many as an average page has texts there. A slot whose
+    path no second page has is left out.
     """
-    placed = F.expr("inline(array_distinct(transform(blocks, b -> struct(b.path, b.text))))")
-    counts = pages.select(placed).toDF("path", "text").groupBy("path", "text").count()
-    recurring = counts.withColumnRenamed("count", "pages").where(F.col("pages") >= WITNESSES)
-    spread = attach(recurring, paths.where(F.col("of") >= WITNESSES)["path", "of"], ["path"])
-    common = spread.where(F.col("pages") * COMMON_ONE_IN >= F.col("of"))
+    blocks = pages.select(*_SHAPE, F.inline("blocks"))
+    any_text = pages.selectExpr("explode(array_distinct(blocks.path)) AS path", "NULL AS text")
+    placed = blocks.where("is_first")["path", "text"].union(any_text).groupBy("path", "text")
+    enough = F.col("pages") >= F.when(F.isnull("text"), 2).otherwise(WITNESSES)
+    counts = stage(placed.agg(F.count("*").alias("pages")).where(enough)).rows
+
+    shared = checkpoint(counts.where("text IS NULL").selectExpr("path", "pages AS of"))
+    recurring = attach(counts.dropna(), shared, ["path"])
+    common = recurring.where(F.col("pages") * COMMON_ONE_IN >= F.col("of"))
     return (
-        attach(pages.select(*_SHAPE, F.inline("blocks")), common, ["path", "text"])
+        attach(attach(blocks, shared, ["path"], "semi"), common, ["path", "text"])
         .groupBy(*_SHAPE, "slot")
         .agg(
+            F.count("*").alias("texts"),
             F.expr("sum(IF(pages IS NULL, chars, 0)) AS own_chars"),
             F.expr("sum(IF(pages IS NULL, 0, chars)) AS common_chars"),
             F.expr("collect_set(IF(pages IS NULL, NULL, struct(text, pages, of))) AS common"),
         )
-        .groupBy(*_SHAPE)
-        .agg(F.expr("collect_list(struct(slot, own_chars, common_chars, common)) AS slots"))
     )
 
 
-def _learned(
-    stored: str, paths: list[int], pages: int, slots: list[dict] | None, lone: list[int] | None
-) -> Term:
-    """The wrapper of all pages of one shape, without the terms that no other page has."""
-    terms, _ = flatten(wrappers.loads(stored))
-    for term in terms:
-        term.pages = pages
-    for slot in slots or ():
-        term = terms[slot["slot"]]
-        term.own_chars, term.common_chars = slot["own_chars"], slot["common_chars"]
-        term.common = {each["text"]: Spread(each["pages"], each["of"]) for each in slot["common"]}
-    unshared = set(lone or ())
-    return wrappers.prune(terms[0], {term for term, path in zip(terms, paths) if path in unshared})
-
+def _learned(rows: Iterator[tuple]) -> Term | None:
+    """The wrapper of all pages of one shape, from its rows of `_slots` and any that spell it out.
 
-def _align(shapes: DataFrame, load: Callable[..., Term]) -> DataFrame:
-    """Fold the wrappers of each host and ``part`` into one, whose shape is the part."""
+    It keeps the terms that lead to those slots, and unnamed empty elements, which help to align.
+    """
+    slots, spelt = {}, None
+    for stored, slot, *measures in rows:
+        slots[slot], spelt = measures, stored or spelt
+    if 0 not in slots:
+        return None
+    terms, parents = flatten(wrappers.loads(spelt))
+    wanted = set()
+    for number, term in reversed(list(enumerate(terms))):
+        term.pages = slots[0][0]
+        if number and number in slots:
+            _, term.own_chars, term.common_chars, common = slots[number]
+            term.common = {each["text"]: Spread(each["pages"], each["of"]) for each in common}
+        if number in slots or term in wanted:
+            wanted.update((term, terms[max(parents[number], 0)]))
+        elif not (term.children or term.is_text or term.label.name):
+            wanted.add(term)
+    return wrappers.prune(terms[0], set(terms) - wanted)
+
+
+def _align(shapes: DataFrame, parts: int, load: Callable[[Iterator], Term | None]) -> DataFrame:
+    """Deal each host's shapes into parts, and fold those of a part into one, whose shape it is."""
 
     def fold(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, own in groupby(rows, itemgetter(0, 1)):
-            yield *key, wrappers.dumps(reduce(generalise, (load(*row[3:]) for row in own)))
+            loaded = (load(row[3:] for row in shape) for _, shape in groupby(own, itemgetter(2)))
+            if first := next(found := filter(None, loaded), None):
+                yield *key, wrappers.dumps(reduce(generalise, found, first))
 
-    order = ["host", "part", "shape"]
-    keyed = shapes.select(*order, *shapes.drop(*order).columns)
-    ordered = keyed.repartition("host", "part").sortWithinPartitions(*order)
-    return _map_rows(ordered, fold, _WRAPPERS)
+    part = (F.col("shape") % parts).alias("part")
+    keyed = shapes.select("host", part, *shapes.drop("host").columns).repartition("host", "part")
+    return _map_rows(keyed.sortWithinPartitions("host", "part", "shape"), fold, _WRAPPERS)
 
 
 def _behind_their_wrappers(pages: DataFrame, learned: DataFrame) -> DataFrame:

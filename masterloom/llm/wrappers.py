@@ -93,11 +93,11 @@ def flatten(wrapper: Term) -> tuple[list[Term], list[int]]:
     return terms, parents
 
 
-def paths(labels: list[Label], parents: list[int], host: str) -> list[int]:
-    """For each node or term, a hash of the host and of the labels that lead down to it."""
-    found = [hash_text(host, 0)]
-    for label, parent in zip(labels[1:], parents[1:]):
-        found.append(hash_text(" ".join(label), found[parent]))
+def paths(terms: list[Term], parents: list[int], host: str) -> list[int]:
+    """For each term of `flatten`, a hash of the host and of the labels that lead down to it."""
+    found = [hash_text(host)]
+    for term, parent in zip(terms[1:], parents[1:]):
+        found.append(hash_text(" ".join(term.label), found[parent]))
     return found
 
 
