@@ -73,7 +73,7 @@ class Backfill:
         while True:
             versions, pending = pending[:size], pending[size:]
             if versions:
-                self.publish(history, versions)
+                versions = self.publish(history, versions)
                 yield Step(PUBLISHED, versions)
             # This also logs what an earlier run published just before it was stopped.
             is_pending = version_location().isin([version.location for version in pending])
@@ -86,10 +86,10 @@ class Backfill:
             if not pending:
                 return
 
-    def publish(self, history: DataFrame, versions: Sequence[Version]) -> None:
-        """Build these versions from their deliveries' rows, whatever stands in their place."""
+    def publish(self, history: DataFrame, versions: Sequence[Version]) -> list[Version]:
+        """Build these versions from their deliveries' rows, and return those not overtaken."""
         rows = history.where(F.col("delivery_id").isin([v.delivery_id for v in versions]))
-        self.store.publish_all(self._masters(rows, ["delivery_id"]), versions)
+        return self.store.publish_all(self._masters(rows, ["delivery_id"]), versions)
 
     def rebuild(self, versions: Sequence[Version]) -> None:
         """Build these versions from their archived catalogs, and read no others."""

@@ -1,6 +1,8 @@
 """A table that only ever grows, in numbered appends that appear whole or not at all."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +45,9 @@ class Journal:
             new = checkpoint(derive(self.read()).selectExpr(*typed))
             if not new.count:
                 return
-            draft = new_draft(self.root)
+            # Readers skip this name, should the draft land in a rival's append for a moment.
+            draft = f"{new_draft(self.root)}/_{uuid.uuid4().hex}"
             new.rows.write.parquet(draft)
-            if not storage.exists(self.spark, target):
+            with suppress(FileExistsError):
                 storage.move(self.spark, draft, target)
                 return

@@ -6,7 +6,8 @@ stopped job leaves no version half done, and the markers tell a restart what rem
 
 ``<root>/withdrawals`` records every decision to withdraw a run or to reinstate it. A run's latest
 decision is its tombstone: as long as that says withdrawn, the store refuses to publish the
-delivery.
+delivery. Nor does it let a run displace a more recent one that isn't withdrawn, so a slow job
+leaves alone what a faster one has published meanwhile.
 """
 
 import re
@@ -116,32 +117,41 @@ class VersionStore:
     def publish(self, master: DataFrame, version: Version) -> None:
         """Replace one version by ``master`` and leave all others untouched.
 
-        Nobody starts a monthly run by accident, so making one anew lifts its withdrawal.
+        Nobody starts a monthly run by accident, so making one anew lifts its withdrawal. If a more
+        recent run holds the version, it stays and `InputError` is raised.
         """
         labels = {"period": F.lit(version.period), "currency": F.lit(version.currency)}
-        self.replace(master.withColumns(labels), [version])
+        if not self.replace(master.withColumns(labels), [version]):
+            raise InputError(f"a more recent run holds {version.location}; withdraw that first")
         if self.decisions.appends():
             self.decide(self.runs([version]), withdrawn=False)
 
-    def publish_all(self, masters: DataFrame, versions: Sequence[Version]) -> None:
-        """Replace several versions in one job; ``delivery_id`` tells their rows apart."""
-        self.replace(masters.join(F.broadcast(self.register(versions)), "delivery_id"), versions)
+    def publish_all(self, masters: DataFrame, versions: Sequence[Version]) -> list[Version]:
+        """Like `replace`, where ``delivery_id`` tells the versions' rows apart."""
+        labelled = masters.join(F.broadcast(self.register(versions)), "delivery_id")
+        return self.replace(labelled, versions)
 
-    def replace(self, labelled: DataFrame, versions: Sequence[Version]) -> None:
-        """Replace several versions in one job; `VERSION_KEYS` tell their rows apart."""
+    def replace(self, labelled: DataFrame, versions: Sequence[Version]) -> list[Version]:
+        """Replace several versions in one job; `VERSION_KEYS` tell their rows apart.
+
+        Return those that were put in place: all but the ones that a more recent run has overtaken.
+        """
         draft = new_draft(self.root)
         export = export_layout(labelled, keep=VERSION_KEYS)
         export.write.partitionBy(*VERSION_KEYS).parquet(f"{draft}/{AREA}")
-        # This comes after the build, during which somebody may have withdrawn a delivery.
+        # This comes after the build, during which others may have withdrawn or published runs.
         if barred := self._barred(versions):
             raise InputError(f"delivery {barred[0].delivery_id} is withdrawn; reinstate it first")
-        for version in versions:
+        overtaken = self._overtaken(versions)
+        placed = [version for version in versions if version not in overtaken]
+        for version in placed:
             folder = f"{draft}/{version.location}"
             # A version without articles still replaces its predecessor.
             if not storage.exists(self.spark, folder):
                 empty_table(self.spark, EXPORT).write.parquet(folder)
             storage.make_marker(self.spark, f"{draft}/{version.marker}")
             put_in_place(self.spark, folder, self.root, version.location)
+        return placed
 
     def withdraw(self, location: str) -> None:
         """Take the version at this location, if there is one, out of publication."""
@@ -213,6 +223,16 @@ class VersionStore:
         found = self.runs(versions).join(self.withdrawn(), "delivery_id", "semi")
         return [Version(*row) for row in found.select(*RUN).collect()]
 
+    def _overtaken(self, versions: Sequence[Version]) -> list[Version]:
+        """Those of the versions in whose place a more recent run stands that isn't withdrawn."""
+        standing = self.standing()
+        older = [run for run in versions if standing.get(run.location, run).recency > run.recency]
+        if not older:
+            return []
+        valid = join_null_safe(self.runs(standing.values()), self.withdrawn(), list(RUN), "anti")
+        held = {Version(*row).location for row in valid.collect()}
+        return [run for run in older if run.location in held]
+
 
 def _tombstones(decisions: DataFrame) -> DataFrame:
     return keep_first(decisions, list(RUN), [F.desc(APPEND)]).where("withdrawn").select(*RUN)

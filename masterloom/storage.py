@@ -40,7 +40,23 @@ def make_marker(spark: SparkSession, location: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder within one file system, creating the target's parents."""
+    """Rename a folder within one file system, creating the target's parents.
+
+    If the target is taken, even by a job that gets there at the same moment, the folder stays
+    where it was and `FileExistsError` is raised.
+    """
+    name = source.rpartition("/")[2]
+    holds_namesake = exists(spark, f"{source}/{name}")
+    if not exists(spark, target):
+        _rename(spark, source, target)
+        # Hadoop puts a folder inside a target that has appeared meanwhile, and reports success.
+        if holds_namesake or not exists(spark, f"{target}/{name}"):
+            return
+        _rename(spark, f"{target}/{name}", source)
+    raise FileExistsError(f"could not move {source}, as {target} exists")
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, old_path = _resolve(spark, source)
     _, new_path = _resolve(spark, target)
     file_system.mkdirs(new_path.getParent())
