@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masterloom.llm import rank_files
 from masterloom.llm.arrays import bounds_of, run_bounds
 from masterloom.llm.pre_tokens import PreTokenizer
 from masterloom.llm.prefix_encoder import PrefixEncoder
@@ -28,6 +29,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, folder: str | None = None
     ``folder``, by default ``$TOKENIZER_DIR``; executors don't need the file. The ids equal that
     library's with nothing added, cut or padded; a special string within a text is its one token.
 
+    A file that ends in ``.tiktoken`` is read as a list of ranks. It has no special strings, and
+    doesn't say where texts are cut, so it must be meant for the rule of `pre_tokens`.
+
     Null counts as empty and gives no ids. Other columns pass through, except one named ``ids``.
     Each row is encoded by itself, so nothing is shuffled, repeats stay, and no rows give none.
     """
@@ -108,6 +112,8 @@ class Decoder:
 
 def _read_settings(tokenizer_file: str, folder: str | None) -> dict:
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
+    if path.suffix == rank_files.SUFFIX:
+        return rank_files.settings_from_ranks(path.read_bytes())
     settings = json.loads(path.read_bytes())
     model, cutter = settings["model"], settings["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from base64 import b64decode, b64encode
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -10,17 +11,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from masterloom.llm import queries
 from masterloom.llm.arrays import bounds_of
 from masterloom.llm.prefix_encoder import PrefixEncoder
+from masterloom.llm.rank_files import settings_from_ranks
 from masterloom.llm.token_ids import Decoder, Encoder, decode_ids, encode_texts
 from tests.llm.brute_force import digest
 from tests.llm.corpus import bag, documents, stored
 from tests.support import physical_plan
 
 FILE = queries.LOSSLESS_TOKENIZER_FILE
+MANY_LANGUAGES_FILE = "byte_bpe_multi_50k.tiktoken"
+
+# Where the public rank files expect texts to be cut.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Pieces on whose borders the rules for cutting differ.
 FRAGMENTS = [
@@ -123,6 +130,31 @@ def test_rows_survive_the_round_trip_with_their_columns_and_without_a_shuffle(sp
     assert bag(back, *(f"`{name}`" for name in docs.columns)) == bag(docs)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", MANY_LANGUAGES_FILE])
+def test_a_rank_file_gives_the_ids_of_its_own_library(spark, name):
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    own = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, tokens = random.Random(4), [token.decode(errors="ignore") for token in ranks]
+    texts = ["".join(rng.choices(pieces, k=6)) for pieces in [tokens, FRAGMENTS] * 2000]
+    texts += ["", "\n".join(tokens)]
+
+    encoded = encode_texts(documents(spark, *texts)["doc_id", "text"], name)
+    assert dict(encoded.collect()) == dict(enumerate(map(own.encode_ordinary, texts)))
+    assert dict(decode_ids(encoded, name).collect()) == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    ("n_bytes", "longer", "complaint"),
+    [(255, [], "each single byte"), (256, [b"abc", b"ab"], "two tokens of lower rank")],
+)
+def test_ranks_that_no_merges_explain_are_refused(n_bytes, longer, complaint):
+    tokens = [*(bytes([byte]) for byte in range(n_bytes)), *longer]
+    listing = b"".join(b"%b %d\n" % (b64encode(token), n) for n, token in enumerate(tokens))
+    with pytest.raises(ValueError, match=complaint):
+        settings_from_ranks(listing)
+
+
 def test_a_tokenizer_that_alters_texts_is_refused(spark):
     with pytest.raises(ValueError, match="leave a text as it is"):
         encode_texts(documents(spark), queries.TOKENIZER_FILE)
