@@ -13,7 +13,7 @@ integers, so neither the number of owners nor the cut into shards affects a resu
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -116,10 +116,20 @@ def build_term_index(
     return TermIndex(stage(parted, ["part"], folder).rows)
 
 
-def open_term_index(spark: SparkSession, folder: str) -> TermIndex:
-    """An index that `build_term_index` wrote."""
-    schema = from_arrow_schema(_INDEX).add("part", "string")
-    return TermIndex(spark.read.schema(schema).parquet(folder))
+def open_term_index(spark: SparkSession, folder: str, *further: str) -> TermIndex:
+    """What `build_term_index` wrote to one folder or several, as a single index.
+
+    Postings hold counts and no weights, so a growing corpus needs only its new documents indexed,
+    and still ranks as if all had been indexed together.
+    """
+    schema, folders = from_arrow_schema(_INDEX).add("part", "string"), (folder, *further)
+    # Every folder numbers its shards from zero.
+    spaced = F.col("shard") * len(folders)
+    parts = (
+        spark.read.schema(schema).parquet(path).withColumn("shard", spaced + number)
+        for number, path in enumerate(folders)
+    )
+    return TermIndex(reduce(lambda some, more: some.union(more), parts))
 
 
 def search(

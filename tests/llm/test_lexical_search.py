@@ -43,6 +43,16 @@ def test_owners_bundles_and_shards_affect_no_result(spark, root, monkeypatch, ow
     assert bag(found) == brute_force.best_documents(docs, items, k=7)
 
 
+def test_a_corpus_that_was_indexed_in_parts_ranks_as_a_whole(spark, root):
+    docs = [(n * 37 % 401, text) for n, text in enumerate(zipf_texts(60, 40, seed=3) * 2)]
+    items = [(str(n), text) for n, text in enumerate(zipf_texts(20, 9, seed=4))]
+    parts = {f"{root}/old": docs[:90], f"{root}/none": [], f"{root}/new": docs[90:]}
+    for folder, part in parts.items():
+        build_term_index(frame(spark, "documents", part), folder)
+    found = search(open_term_index(spark, *parts), frame(spark, "benchmark", items))
+    assert bag(found) == brute_force.best_documents(docs, items)
+
+
 def test_a_term_that_every_document_holds_weighs_nothing(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 1, 'the end', 'the') AS text")
     found = rank_documents(docs, frame(spark, "benchmark", [("a", "the"), ("b", "The END")]), k=3)
