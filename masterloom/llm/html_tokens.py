@@ -21,18 +21,20 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 BLOCK_TAGS = (PROSE_TAGS | TABLE_PARTS).union(
-    "address article aside center details dialog div fieldset footer form header hgroup main menu "
-    "nav section summary table".split()
+    "address article aside center details dialog div fieldset footer form header hgroup legend "
+    "main menu nav section summary table".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOISE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "aside audio button canvas datalist dialog footer label menu nav object select svg template "
     "video".split()
 )
 TAG_ROLES = {"article": ARTICLE, "main": MAIN, "form": FURNITURE, "header": FURNITURE}
 
 # Values of the role attribute, and words in classes and ids, that mark a page's furniture.
-NOISE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog navigation".split())
+NOISE_ROLES = frozenset(
+    "alert alertdialog complementary contentinfo dialog menu menubar navigation".split()
+)
 SUSPECT_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "comments consent cookie cookies copyright discussion foot footer gdpr header login masthead "
@@ -57,17 +59,24 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
 
+# The elements that cannot hold the content. If it starts within one, that one's end tag is missing.
+CONTROLS = ("button", "label", "select")
+NEVER_AROUND = {"article": CONTROLS, "main": (*CONTROLS, "menu", "nav")}
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}"
-    r"""(?:(?<=[\s"']/)>|.*?(?:</\1\s*>|\Z))"""
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|(script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>]){_ATTRIBUTES}"
+    r"""(?:(?<=[\s"']/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"""
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
+# The value of ``hidden`` for content that is only folded away until the reader looks for it.
+_COLLAPSED = "until-found"
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*+:\s*+none", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a number of thousands of digits; eight are beyond Unicode already.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -157,6 +166,9 @@ class _Reader:
             return
         if tag in BLOCK_TAGS:
             self.end_block()
+            if tag in NEVER_AROUND and not self.open_tags["template"]:
+                while any(map(self.open_tags.get, NEVER_AROUND[tag])):
+                    self._pop()
             while self.open[-1][0] == "p" or self.open[-1][0] in IMPLIED_ENDS.get(tag, ()):
                 self._pop()
         elif attributes.endswith("/") and tag != "a":
@@ -169,6 +181,7 @@ class _Reader:
             if tag in BLOCK_TAGS:
                 element = self._add(label, self.inline.get(len(self.open)), element, "")
             elif label.role != NOISE:
+                self.in_link |= tag == "a" and not _is_anchor(attributes)
                 self._start_inline(label)
                 return
             if label.role == NOISE:
@@ -177,7 +190,7 @@ class _Reader:
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or tag == "br":
             self.end_block()
         if tag == "a" or tag in BLOCK_TAGS:
             self.in_link = False
@@ -208,7 +221,6 @@ class _Reader:
         self.run, self.linked, self.run_hints = [], 0, set()
 
     def _start_inline(self, label: Label) -> None:
-        self.in_link |= label.tag == "a"
         if (depth := len(self.open)) in self.inline:
             self.nesting[depth] += self.inline[depth].tag == label.tag
         elif label.role in HINTS:
@@ -231,20 +243,23 @@ class _Reader:
 
 def _label(tag: str, attributes: str) -> Label:
     role = NOISE if tag in NOISE_TAGS else TAG_ROLES.get(tag, PLAIN)
-    if not attributes or not _TELLING.search(attributes):
+    # The tag of a custom element, like "cookie-banner", is a name that the site has chosen.
+    custom = tag if "-" in tag else ""
+    if not (custom or (attributes and _TELLING.search(attributes))):
         return Label(tag, "", role)
 
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     # The id of a heading is made from its text, and says nothing about its part in the page.
     ids = [] if tag in HEADINGS else _names(values.get("id", ""))
-    classes, stated = _names(values.get("class", "")), values.get("role", "")
+    classes = _names(values.get("class", "")) + _names(custom)
+    stated = values.get("role", "").strip().lower()
     words = SUSPECT_WORDS.intersection(words_of(" ".join([*classes, *ids, stated])))
     if stated in (MAIN, ARTICLE) and role != NOISE:
         role = stated
     if (
-        "hidden" in values
+        values.get("hidden", _COLLAPSED).lower() != _COLLAPSED
         or stated in NOISE_ROLES
-        or "display:none" in values.get("style", "").replace(" ", "")
+        or _NOT_DISPLAYED.search(values.get("style", ""))
     ):
         role = NOISE
     elif words and role in (PLAIN, ARTICLE):
@@ -258,6 +273,16 @@ def _label(tag: str, attributes: str) -> Label:
     return Label(tag, name, role, " ".join(sorted(words)) if role in HINTS else "")
 
 
+def _values(attributes: str) -> dict[str, str]:
+    """The first value of each attribute, by its whole name: ``:hidden`` is not ``hidden``."""
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)[::-1]}
+
+
+def _is_anchor(attributes: str) -> bool:
+    """Whether an ``a`` is a place that links lead to, and leads nowhere itself."""
+    return "href" not in attributes.lower() and bool(_values(attributes).keys() & {"id", "name"})
+
+
 def _names(listed: str) -> list[str]:
     return [kept for name in listed.split() if (kept := _CIRCUMSTANCES.sub("", name))]
 

@@ -173,6 +173,20 @@ MISLEADING = {
         '<div class="post"><h2>{title}</h2><div class="text">{body}</div></div><div>{other}</div>',
         "",
     ),
+    "custom elements": (
+        "<site-header>{other}</site-header><app-post><h1>{title}</h1><amp-ad>{other}</amp-ad>{body}"
+        "</app-post><cookie-banner><p>{other}</p></cookie-banner>",
+        "",
+    ),
+    "menu that is never closed": (
+        '<nav><a href="/">{other}</a><main><h1>{title}</h1>{body}</main><footer>{other}',
+        "",
+    ),
+    "attributes that scripts fill in": (
+        '<div v-bind:class="sidebar"><h2>{title}</h2><div :hidden="no" [hidden]="no">{body}</div>'
+        "</div><div>{other}</div>",
+        "",
+    ),
     "names that differ only at their ends": (
         f'<div class="{"x" * 60}a"><h1>{{title}}</h1>{{body}}</div>'
         f'<div class="{"x" * 60}b"><p>{{other}}</p></div>',
@@ -211,6 +225,7 @@ ENDINGS = {
         "Why {n}?\nSo {n}.\nHow?\nThus {n}.",
     ),
     "named link": ('<p>Use <a class="search-term">X{n}</a> here.</p>', "Use X{n} here."),
+    "anchor": ('<div><a name="end">The end of {n}.</a></div>', "The end of {n}."),
     "comment in code": (
         '<pre>x = 1 <span class="hljs-comment"># one</span></pre>'
         '<pre><span class="comment"># {n}</span></pre>',
@@ -447,10 +462,47 @@ def test_a_page_by_itself(html, text):
     assert main_text(parse_page(html)) == text
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- gone --!>",
+        "<script>gone</scripts>gone</script\n defer>",
+        "<span><button>Gone</span>",
+        "<label>Gone<select><option>Gone",
+        "<nav><template><main><h1>Gone</h1><p>Gone for good</main></template></nav>",
+        "<nav><article><h1>Gone</h1><p>Gone for good</article></nav>",
+    ],
+)
+def test_what_precedes_an_article_does_not_swallow_it(before):
+    assert main_text(parse_page(f"{before}<article><p>Kept</article>")) == "Kept"
+
+
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ('<p style="color: red; DISPLAY :\n\tNone">x</p>', []),
+        ('<p style="--menu-display: none">x</p>', ["x"]),
+        ('<p hidden="hidden">x</p><p hidden/>y</p>', []),
+        ('<p hidden="until-found">x</p>', ["x"]),
+        ('<div class="note" class="ad">x</div>', ["x"]),
+        ('<ul ROLE="Menubar"><li>x<li>y</ul>', []),
+        ("<noframes>x</noframes><noembed>y</noembed><datalist><option>z</datalist>", []),
+        ('<div><a id="more" HREF="/x">x</a></div>', []),
+        ("<p>x</br>y</p>", ["x", "y"]),
+        ("<fieldset><legend>x</legend>y</fieldset>", ["x", "y"]),
+    ],
+)
+def test_markup_within_an_article_is_read_as_browsers_read_it(markup, blocks):
+    text = main_text(parse_page(f"<article><p>First</p>{markup}<p>Last</p></article>"))
+    assert text.split("\n") == ["First", *blocks, "Last"]
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.randoms(use_true_random=True))
 def test_no_markup_makes_extraction_fail(rng):
-    tags = "div p a h1 li ul td article main header nav form span".split()
+    tags = "div p a h1 li ul td article main header nav form span button my-ad".split()
     pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), *"xyz" * 4]
     pieces += ["<div class=ad>", "<span class=ad>", "<section id=comments>", "<h2>", "<br>"]
     pages = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4)]
