@@ -7,14 +7,14 @@ puts no limit on vocabulary or labels, and does not depend on how the data is pa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.functions.text import strip_title_markup
 from masterloom.operators.dedupe import keep_first
 from masterloom.operators.imputation import top_value
-from masterloom.operators.joins import attach
-from masterloom.workspace import stage
+from masterloom.operators.joins import attach, attach_by_use
+from masterloom.workspace import Measured, stage
 
 WORD = r"[\p{L}\p{M}]{2,}"
 
@@ -24,6 +24,8 @@ ANY_ARTICLE = 0
 # How sharply a feature loses its say when its articles disagree with each other.
 AGREEMENT_POWER = 8
 
+RANK = "_rank"
+
 
 def with_features(articles: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Add ``features``: hashes of the category path, the title's words and nearby word pairs.
@@ -95,19 +97,33 @@ def label_probabilities(
         F.max(count).alias("agreeing"),
         F.sum(count).alias("seen"),
     )
-    votes = attach(counts, features.where(seen > 1), [*by, "feature"], "inner").select(
+    weight = F.pow((F.col("agreeing") + 1) / (seen + 2), AGREEMENT_POWER) / seen
+    weighed = features.where(seen > 1).withColumn("weight", weight).drop("agreeing")
+    ranked = _ranked(weighed, F.desc("weight"), "favourite", *by, "feature")
+    votes = attach(counts, ranked, [*by, "feature"], "inner").select(
         *by,
         "feature",
         label,
-        F.nullif("favourite", label).alias("rival"),
+        "count",
+        "weight",
         ((count - 1) / (seen - 1)).alias("share"),
-        (F.pow((F.col("agreeing") + 1) / (seen + 2), AGREEMENT_POWER) / seen).alias("weight"),
+        F.when(~F.col("favourite").eqNullSafe(F.col(label)), F.col(RANK)).alias(RANK),
     )
-    return (
-        attach(cases, votes, [*by, "feature", label], "inner")
+    judged = (
+        attach_by_use(cases, stage(votes), [*by, "feature", label], "count", "inner")
         .groupBy(key, *cases.drop(key, "feature").columns)
         .agg(
             F.expr("round(sum(weight * share) / sum(weight), 9)").alias("probability"),
-            top_value(F.col("rival"), F.col("weight")).alias("rival"),
+            F.min(RANK).alias(RANK),
         )
     )
+    return attach(judged, ranked.rows.selectExpr(RANK, "favourite AS rival"), [RANK]).drop(RANK)
+
+
+def _ranked(rules: DataFrame, *order: Column | str) -> Measured:
+    """Add a rank that rises, with gaps, along an order without ties.
+
+    Spark finds the least of some numbers as they stream by. To choose among labels instead, it
+    would first sort a row for every feature of every article.
+    """
+    return stage(rules.orderBy(*order).withColumn(RANK, F.monotonically_increasing_id()))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterloom.workspace import Measured, checkpoint, measured, rereadable
+from masterloom.workspace import Measured, checkpoint, measured, rereadable, total_size
 
 BROADCAST_LIMIT_SETTING = "spark.masterloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -38,6 +38,32 @@ def attach(
     return salted_join(rows, lookup.rows, keys, how)
 
 
+def attach_by_use(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], uses: str, how: str = "left"
+) -> DataFrame:
+    """:func:`attach` for rows that are cheap to read twice, but too many to shuffle.
+
+    The lookup's column ``uses``, at least 1, says how common each key is. The commonest keys are
+    broadcast, as many as fit, and only the rows that have none of them move.
+    ``how`` is ``left`` or ``inner``.
+    """
+    lookup = measured(lookup)
+    if fits_broadcast(lookup) or not lookup.count:
+        return attach(rows, lookup, keys, how)
+    # Four bands to each doubling make at most 253 in all.
+    band = F.floor(4 * F.log2(uses))
+    sizes = lookup.rows.groupBy(band).agg(total_size(lookup.rows)).collect()
+    room = _broadcast_limit(rows)
+    for overflowing, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            break
+    common = F.broadcast(lookup.rows.where(band > overflowing))
+    others = join_null_safe(rows, common, keys, "anti")
+    rare = attach(others, lookup.rows.where(band <= overflowing), keys, how)
+    return join_null_safe(rows, common, keys, "inner").unionByName(rare)
+
+
 def restrict(rows: DataFrame, wanted: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """The rows that have one of the wanted keys, read from as little of their files as possible."""
     wanted = measured(wanted)
@@ -59,8 +85,7 @@ def may_be_among(wanted: Measured, column: str) -> Column:
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether every executor can hold its own copy of the table."""
-    limit = table.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table.size_in_bytes <= int(limit)
+    return table.size_in_bytes <= _broadcast_limit(table.rows)
 
 
 def salted_join(
@@ -91,6 +116,10 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys that hold more than one share of the rows: fewer than there are shares.
 

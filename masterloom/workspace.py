@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -88,14 +88,17 @@ def rereadable(df: DataFrame) -> DataFrame:
     return df if plan.children().isEmpty() else stage(df).rows
 
 
+def total_size(df: DataFrame) -> Column:
+    """An aggregate of the bytes that rows of ``df`` take in memory."""
+    fields = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    return F.expr(f"coalesce(sum({ROW_BYTES}L + {fields}), 0)")
+
+
 def _observe_size(df: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows and bytes on their way to storage, which saves a second pass."""
-    fields = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
     observation = Observation()
     observed = df.observe(
-        observation,
-        F.expr("count(*) AS count"),
-        F.expr(f"coalesce(sum({ROW_BYTES}L + {fields}), 0) AS size_in_bytes"),
+        observation, F.expr("count(*) AS count"), total_size(df).alias("size_in_bytes")
     )
     return observed, observation
 

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from masterloom import schemas
+from masterloom.operators.joins import BROADCAST_LIMIT_SETTING
 from masterloom.queries.definitions import definition
 
 TABLES = {
@@ -149,6 +150,14 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after:
         yield
 
 
+def broadcasting_at_most(spark: SparkSession, limit: int) -> SparkSession:
+    """A session in which a small table is already too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
