@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterloom.functions.text import strip_title_markup
-from masterloom.operators.dedupe import keep_first
 from masterloom.operators.imputation import top_value
 from masterloom.operators.joins import attach, attach_by_use
 from masterloom.workspace import Measured, stage
@@ -49,7 +48,7 @@ def train_rules(examples: DataFrame, label: str, by: Sequence[str] = ()) -> Data
     """One rule per feature: its most frequent label as ``predicted``, with a ``confidence``.
 
     The confidence is the label's share with one doubt added on each side (Laplace's rule). A
-    feature seen once says nothing and makes no rule. ``by`` trains several models at once.
+    feature ``seen`` once says nothing and makes no rule. ``by`` trains several models at once.
     """
     votes = examples.select(*by, label, F.explode("features").alias("feature"))
     count = F.col("count")
@@ -63,7 +62,6 @@ def train_rules(examples: DataFrame, label: str, by: Sequence[str] = ()) -> Data
             F.sum(count).alias("seen"),
         )
         .where(f"seen > 1 OR feature = {ANY_ARTICLE}")
-        .drop("seen")
     )
 
 
@@ -72,11 +70,16 @@ def apply_rules(cases: DataFrame, rules: DataFrame, key: str, by: Sequence[str]
 
     ``key`` identifies a case. Both columns are null if its model had nothing to learn from.
     """
+    keys = [*by, "feature"]
+    ranked = _ranked(rules, F.desc("confidence"), "predicted", *keys).rows
     candidates = cases.withColumn("feature", F.explode("features")).drop("features")
-    fitting = attach(candidates, rules, [*by, "feature"]).where(
-        f"confidence IS NOT NULL OR feature = {ANY_ARTICLE}"
+    best = (
+        attach_by_use(candidates, ranked.select(*keys, "seen", RANK), keys, "seen")
+        .groupBy(key, *cases.drop(key, "features").columns)
+        .agg(F.min(RANK).alias(RANK))
     )
-    return keep_first(fitting.drop("feature"), [key, *by], [F.desc("confidence"), "predicted"])
+    decided = attach(best, ranked.select(RANK, "predicted", "confidence"), [RANK])
+    return decided.select(*cases.drop("features").columns, "predicted", "confidence")
 
 
 def label_probabilities(
