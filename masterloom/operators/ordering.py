@@ -54,6 +54,27 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
+def close_gaps(df: DataFrame, run: str, index: str, name: str) -> DataFrame:
+    """Number all rows from 1 by ``run`` and ``index``, without sorting them. Reads ``df`` twice.
+
+    ``index`` is a whole number that is unique within its run and leaves few gaps, like a line
+    number. One bit per index tells which are taken, and a row's number is the bits up to its own.
+    """
+    word, page = F.shiftright(index, 6), F.shiftright(index, 12)
+    bit = f"int(`{index}` & 63)"
+    placed = df.withColumns({"_page": page, "_word": word.bitwiseAND(63)})
+    words = placed.groupBy(run, "_page", "_word").agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _taken")
+    )
+    counted = running_total(words, [], [run, "_page", "_word"], F.bit_count("_taken"), "_last")
+    pages = counted.groupBy(run, "_page").agg(
+        F.expr("map_from_entries(collect_list(struct(_word, struct(_taken, _last)))) AS _words")
+    )
+    from_here = f"bit_count(shiftrightunsigned(_words[_word]._taken, {bit}))"
+    number = F.expr(f"_words[_word]._last - {from_here} + 1")
+    return attach(placed, pages, [run, "_page"]).select(*df.columns, number.alias(name))
+
+
 def with_neighbours(
     df: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from masterloom.concurrency import side_by_side
 from masterloom.config import MasterRules
-from masterloom.operators.ordering import number_rows
+from masterloom.operators.ordering import close_gaps
 from masterloom.plans.master import build_master
 from masterloom.sinks.folders import write_folder
 from masterloom.sinks.reports import write_report
@@ -55,7 +55,7 @@ def recover_export(
     ingested = ingest_sheets(read_records(spark, path, layout), layout, root)
     broken = ingested.quarantine.withColumnRenamed("line_text", "broken_line")
     everything = ingested.rows.unionByName(broken, allowMissingColumns=True)
-    return number_rows(everything, [], ["file_name", "line_no"], "position")
+    return close_gaps(everything, "file_name", "line_no", "position")
 
 
 def master_from_sheets(

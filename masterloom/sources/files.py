@@ -60,7 +60,8 @@ def read_records(spark: SparkSession, path: str, layout: sheets.SheetLayout) ->
     LF or in CR LF; files that use a bare CR are refused.
     """
     lines = read_lines(spark, path)
-    unsplit = lines.where((F.col("line_no") == 1) & F.col("line_text").rlike(r"\r[^\r]"))
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text"))
+    unsplit = lines.where(first_line.rlike(r"\r[^\r]"))
     if found := unsplit.select("file_name").first():
         raise InputError(f"{found.file_name} ends its lines without a line feed")
     return assemble_records(lines, layout)

@@ -6,7 +6,7 @@ Yet no file is read from top to bottom. Each line with a quote is classified twi
 outside a quoted field and as if met inside one, and only these few facts are put in order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterloom.functions.records import count_separators, ends_in_quotes, is_whole_record
@@ -17,6 +17,9 @@ from masterloom.workspace import stage
 
 _FILE = ["file_name"]
 
+# Neighbouring lines that are dealt with together.
+_STRETCH = "line_no DIV 1024"
+
 
 def assemble_records(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     """Put each record whole on its first line; all other lines stay as they are.
@@ -25,7 +28,7 @@ def assemble_records(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     field, and dropped at the end of a record.
     """
     bare = _without_line_end(lines)
-    marks = stage(_classify(bare.where(F.col("line_no") > layout.header_line))).rows
+    marks = stage(_decisive(_classify(bare.where(F.col("line_no") > layout.header_line)))).rows
     if marks.where("opens").isEmpty():
         return bare
 
@@ -34,7 +37,7 @@ def assemble_records(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     members = _without_overlaps(stage(candidates).rows).selectExpr(
         "file_name", "start", "explode(sequence(start, end)) AS line_no"
     )
-    tagged = attach(lines, members, ["file_name", "line_no"])
+    tagged = _with_start(lines, members)
     joined = (
         tagged.where("start IS NOT NULL")
         .groupBy("file_name", "start")
@@ -42,12 +45,23 @@ def assemble_records(lines: DataFrame, layout: SheetLayout) -> DataFrame:
         .select("file_name", "start", F.array_join("parts.line_text", "\n"))
     )
     single = tagged.where("start IS NULL").select("file_name", "line_no", "line_text")
-    return _without_line_end(single.union(joined))
+    return _without_line_end(single.union(stage(joined).rows))
+
+
+def _with_start(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``start`` to the member lines. A lookup per stretch names each file far less often."""
+    keys, stretch = [*_FILE, "stretch"], F.expr(_STRETCH)
+    by_line = F.map_from_entries(F.collect_list(F.struct("line_no", "start")))
+    starts = members.withColumn("stretch", stretch).groupBy(*keys).agg(by_line.alias("starts"))
+    tagged = attach(lines.withColumn("stretch", stretch), starts, keys)
+    return tagged.select(*lines.columns, F.try_element_at("starts", "line_no").alias("start"))
 
 
 def _without_line_end(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
-    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    # Cutting bytes saves counting the characters.
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    shortened = F.when(text.endswith("\r"), all_but_last).otherwise(text)
     return lines.withColumn("line_text", shortened)
 
 
@@ -55,17 +69,30 @@ def _classify(lines: DataFrame) -> DataFrame:
     """Whether a line ``opens`` a field; and within one, whether it ``continues`` or ``closes``."""
     text = F.col("line_text")
     from_inside = F.concat(F.lit('"'), text)
-    return lines.where(text.contains('"')).select(
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    is_odd = F.col("is_odd")
+    roles = {
+        "opens": is_odd & ends_in_quotes(text),
+        "continues": ~is_odd & ends_in_quotes(from_inside),
+        "closes": is_odd & is_whole_record(from_inside),
+    }
+    quoted = lines.where(text.contains('"')).withColumn("is_odd", quotes % 2 == 1)
+    return quoted.withColumns(roles).select(
         "file_name",
         "line_no",
-        ends_in_quotes(text).alias("opens"),
-        count_separators(text).alias("separators_outside"),
-        ends_in_quotes(from_inside).alias("continues"),
-        is_whole_record(from_inside).alias("closes"),
-        count_separators(from_inside).alias("separators"),
+        *roles,
+        F.when(F.col("opens"), count_separators(text)).alias("separators_outside"),
+        F.when(F.expr("continues OR closes"), count_separators(from_inside)).alias("separators"),
     )
 
 
+def _decisive(marks: DataFrame) -> DataFrame:
+    """Leave out the lines that open no field and are known to come where none is open."""
+    stretch = Window.partitionBy(F.expr(_STRETCH), *_FILE).orderBy("line_no")
+    may_be_inside = F.lag(F.expr("opens OR continues"), default=True).over(stretch)
+    return marks.withColumn("inside", may_be_inside).where("opens OR inside").drop("inside")
+
+
 def _closed_spans(marks: DataFrame) -> DataFrame:
     """``start``, ``end`` and ``width`` of the record that each opening line would begin.
 

@@ -78,9 +78,11 @@ def read_headers(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     if layout.header_line == 1:
         text = F.regexp_replace(text, BYTE_ORDER_MARK, "")
     required = F.lit([column.header for column in layout.columns])
+    names = F.transform(split_record(text), lambda name: F.trim(name))
     return (
         lines.where(F.col("line_no") == layout.header_line)
-        .withColumn("names", F.transform(split_record(text), lambda name: F.trim(name)))
+        # No filter passes a generator. One that reached the scan would split every line.
+        .withColumn("names", F.explode(F.array(names)))
         .dropna(subset="names")
         .select(
             "file_name",

@@ -162,3 +162,10 @@ def test_steps_report_rows_that_come_go_and_return(spark):
         (5, "added"),
         (6, "removed"),
     ]
+
+
+def test_close_gaps_numbers_rows_across_words_pages_and_runs(any_spark):
+    indexes = [*range(130), 191, 192, 4095, 4096, 4160, 2**40]
+    rows = [(run, index, 0) for run in (None, "a", "b") for index in indexes if run or index % 3]
+    numbered = ordering.close_gaps(table(any_spark, SCHEMA, rows[::-1]), "key", "position", "nth")
+    assert rows_of(numbered) == [(*row, nth) for nth, row in enumerate(rows, start=1)]

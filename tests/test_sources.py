@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from masterloom import schemas
-from masterloom.plans.uploads import ingest_sheets
+from masterloom.plans.uploads import ingest_sheets, recover_export
 from masterloom.schemas import InputError
 from masterloom.sources import files
 from masterloom.sources.sheets import CATALOG_SHEET, ITEM_SHEET
 from masterloom.sources.tables import read_table
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, recorded_work, rows_of
 
 HEADERS = [column.header for column in CATALOG_SHEET.columns]
 
@@ -136,3 +136,18 @@ def test_tables_are_checked_and_nan_becomes_null(spark, tmp_path):
     assert read_table(spark, path, {"price": "double"}).first().asDict() == {"price": None}
     with pytest.raises(InputError, match="lacks required columns: partnum"):
         read_table(spark, path, {"partnum": "string"})
+
+
+def test_sound_lines_are_not_put_in_order_to_recover_an_export(spark, tmp_path, root):
+    # The damaged line is made up for the test.
+    lines = [f'"P,{n}",1,N' for n in range(5000)]
+    lines[1020], lines[2043] = '"two\nlines",1,N', 'X,"cut'
+    sheet = tmp_path / "i.csv"
+    sheet.write_text("\n".join(["Items", "Item Number,Commodity,ECCN", *lines, ""]))
+    with recorded_work(spark) as stages:
+        recovered = recover_export(spark, str(sheet), ITEM_SHEET, root)
+        found = rows_of(recovered, "position", "item_number", "broken_line")
+    expected = [(n + 1, f"P,{n}", None) for n in range(5000)]
+    expected[1020], expected[2043] = (1021, "two\nlines", None), (2044, None, 'X,"cut')
+    assert found == expected
+    assert sum(stage.shuffled for stage in stages) < 1.5 * len(lines)
