@@ -13,6 +13,10 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Up to this many values are named in a scan's filter; of more, only their range is.
 MAX_LISTED_VALUES = 200
 
+# A Bloom filter is a table of 64-bit words. A word with four keys lets 1 in 100 other keys pass.
+KEYS_PER_WORD = 4
+WORD_ROW_BYTES = 64
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -65,9 +69,16 @@ def attach_by_use(
 
 
 def restrict(rows: DataFrame, wanted: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
-    """The rows that have one of the wanted keys, read from as little of their files as possible."""
+    """The rows that have one of the wanted keys, read from as little of their files as possible.
+
+    Of keys too many to broadcast, a Bloom filter is broadcast instead, so that few rows besides
+    the wanted ones are shuffled for the exact join.
+    """
     wanted = measured(wanted)
-    return attach(rows.where(may_be_among(wanted, keys[0])), wanted, keys, "semi")
+    rows = rows.where(may_be_among(wanted, keys[0]))
+    if not fits_broadcast(wanted):
+        rows = _bloom_filtered(rows, wanted, keys)
+    return attach(rows, wanted, keys, "semi")
 
 
 def may_be_among(wanted: Measured, column: str) -> Column:
@@ -116,6 +127,21 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _bloom_filtered(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """All rows with a wanted key, and some others. The filter stays within the broadcast limit."""
+    words = min(wanted.count // KEYS_PER_WORD + 1, _broadcast_limit(rows) // WORD_ROW_BYTES)
+    # Equal values of different types have different hashes.
+    if words < 1 or rows.select(*keys).dtypes != wanted.rows.select(*keys).dtypes:
+        return rows
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod(shiftright({hashed}, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+    marks = wanted.rows.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    bloom = marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    is_marked = F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")
+    return rows.join(F.broadcast(bloom), is_marked, "semi")
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
