@@ -10,8 +10,16 @@ from shutil import copyfile
 
 import pytest
 
+from masterloom.learning.codes import learn_commodity_codes
 from masterloom.queries import proposals
-from tests.support import defined_rows, offers, rows_of, write_tables
+from tests.support import (
+    broadcasting_at_most,
+    defined_rows,
+    offers,
+    recorded_work,
+    rows_of,
+    write_tables,
+)
 
 
 def held_out(predictions):
@@ -143,3 +151,19 @@ def test_wrong_codes_planted_in_the_sample_catalog_are_found(spark, sample_dir,
     copyfile(Path(sample_dir, "price_catalog.parquet"), Path(folder, "price_catalog.parquet"))
     flags = set(rows_of(proposals.flag_suspect_trade_codes(spark, folder), "code_kind", "partnum"))
     assert len(flags & planted) > 0.95 * len(flags) and len(flags & planted) > 0.8 * len(planted)
+
+
+def test_common_words_stay_in_place_when_the_rules_are_too_many_to_broadcast(spark):
+    session = broadcasting_at_most(spark, 20_000)
+    coded = session.range(8000).selectExpr(
+        "id AS src_row",
+        "string(id) AS partnum",
+        "if(id % 2 = 0, 'Long Round Sealed Steel Post', 'Tiny Red Pulsed Laser Diode') AS ptitle",
+        "'Parts' AS level2",
+        "if(id < 200, string(id % 50), NULL) AS level3",
+        "string(id % 2) AS commodity",
+    )
+    with recorded_work(spark) as stages:
+        found = rows_of(learn_commodity_codes(coded).predictions, "src_row", "predicted")
+    assert found == [(n, str(n % 2)) for n in range(0, 8000, 5)]
+    assert max(max(stage.shuffled, stage.written) for stage in stages) <= coded.count()
