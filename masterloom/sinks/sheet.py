@@ -19,13 +19,17 @@ DIALECT = {
 }
 
 
-def export_sheet(master: DataFrame, root: str, name: str) -> str:
-    """Write or replace an export and return its folder. Every file in it has the header line."""
+def export_sheet(master: DataFrame, root: str, name: str, compression: str = "none") -> str:
+    """Write or replace an export and return its folder. Every file in it has the header line.
+
+    Most columns repeat a constant or each other, so a ``compression`` such as ``gzip`` saves most
+    of the bytes. :func:`read_sheet` reads either form.
+    """
     price = F.col("price")
     in_cents = price.try_cast("decimal(38, 2)")
     without_exponent = F.coalesce(in_cents.cast("string"), price.cast("string"))
     sheet = export_layout(master.withColumn("price", without_exponent))
-    writer = sheet.write.format("csv").options(**DIALECT)
+    writer = sheet.write.format("csv").options(**DIALECT, compression=compression)
     return write_folder(master.sparkSession, writer, root, f"exports/{name}")
 
 

@@ -1,5 +1,6 @@
 """Reports on small tables whose results were worked out by hand: ties, nulls and exact limits."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -231,3 +232,13 @@ def test_the_feed_keeps_every_value_and_quarantines_what_xml_cannot_carry(run, s
     assert sources == {number: [number] if number else [] for number in numbers}
     quarantine = spark.read.parquet(f"{root}/reports/2025EUR-JUL/feed_quarantine")
     assert rows_of(quarantine, "supplier_aid") == [("\x01",)]
+
+
+def test_the_legacy_export_unpacks_to_the_plain_one(run, root):
+    catalog = offers(*({"partnum": f"P{n}", "ptitle": "Post"} for n in range(100)))
+    folder = Path(root, "exports", "2025EUR-JUL-legacy")
+    run("legacy_master", {"root": root}, price_catalog=catalog)
+    packed = b"".join(file.read_bytes() for file in sorted(folder.glob("*.csv.gz")))
+    run("legacy_master", {"root": root, "compression": "none"}, price_catalog=catalog)
+    plain = b"".join(file.read_bytes() for file in sorted(folder.glob("*.csv")))
+    assert gzip.decompress(packed) == plain and 5 * len(packed) < len(plain)
