@@ -35,6 +35,29 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The positions of the rows in the order of these integer columns. Ties keep their order.
+
+    NumPy sorts plain integers many times faster than it finds their order. So the positions ride
+    in the low bits, and the keys take the other bits in turns, the least significant first.
+    """
+    order = np.arange(len(columns[0]))
+    if not len(order):
+        return order
+    positions, low_bits = order.astype(np.uint64), len(order).bit_length()
+    for column in reversed(columns):
+        keys = np.subtract(column, column.min(), dtype=np.int64).view(np.uint64)
+        for shift in range(0, int(keys.max()).bit_length(), 64 - low_bits):
+            packed = keys.take(order)
+            packed >>= shift
+            packed <<= low_bits
+            packed |= positions
+            packed.sort()
+            packed &= 2**low_bits - 1
+            order = order.take(packed.view(np.int64))
+    return order
+
+
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, followed by each column's sums."""
     order = np.argsort(keys)
@@ -44,10 +67,8 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def sum_by_keys(keys: Sequence[np.ndarray], *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Like `sum_by_key`, for a key that is made of several columns."""
-    if len(keys) == 1:
-        return sum_by_key(*keys, *columns)
-    order = np.lexsort(keys[::-1])
+    """Like `sum_by_key`, for a key that is made of several integer columns."""
+    order = sort_order(*keys)
     keys = [key[order] for key in keys]
     bounds = run_bounds(*keys)
     sums = (row_sums(column[order], bounds) for column in columns)
@@ -62,6 +83,41 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.where(keys[at] == wanted, values[at], default)
 
 
+class HashIndex:
+    """Finds positions in an array of distinct, well-mixed 64-bit hashes, many at a time.
+
+    A hash's leading bits name its slot, and most slots are empty. The few hashes that lose their
+    slot to another are mixed again and go into a smaller index.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 1
+        self.hashes, self.shift = np.append(hashes, np.uint64(0)), 64 - bits
+        slots = self._slots(hashes)
+        positions = np.arange(len(hashes), dtype=np.min_scalar_type(-1 - len(hashes)))
+        self.owners = np.full(2**bits, -1, positions.dtype)
+        self.owners[slots] = positions
+        self.losers = np.flatnonzero(self.owners.take(slots) != positions)
+        self.is_shared = np.zeros(2**bits, bool)
+        self.is_shared[slots[self.losers]] = True
+        self.rest = HashIndex(scramble(hashes[self.losers])) if len(self.losers) else None
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1 if it has none."""
+        slots = self._slots(wanted)
+        positions = self.owners.take(slots).astype(np.int64)
+        missed = np.flatnonzero(self.hashes.take(positions) != wanted)
+        positions[missed] = -1
+        missed = missed[self.is_shared.take(slots.take(missed))]
+        if len(missed):
+            found = self.rest.find(scramble(wanted[missed]))
+            positions[missed] = np.where(found < 0, -1, self.losers[found])
+        return positions
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift).view(np.int64)
+
+
 def hash_rows(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of each row of these integer columns."""
     hashes = scramble(first)
@@ -72,7 +128,11 @@ def hash_rows(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash integers to unsigned 64-bit ones, with the constants of SplitMix64."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64)
+    mixed += np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed

@@ -16,11 +16,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from masterloom import storage
 from masterloom.llm import parcels
-from masterloom.llm.arrays import bounds_of, hash_rows, run_bounds, scramble, sum_by_keys
+from masterloom.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    hash_rows,
+    row_numbers,
+    run_bounds,
+    scramble,
+    sort_order,
+    sum_by_keys,
+)
 from masterloom.llm.ngram_symbols import EDGE, FIRST_WORD, Symbols, choose_symbols
 from masterloom.llm.parcels import PARCELS, Columns, Exchange
 from masterloom.llm.tasks import Batches, map_batches, record_batches, release_memory
@@ -53,6 +61,9 @@ LOAD_SAMPLE = 0.02
 # The text that a task encodes at once. Each of its tokens becomes several 64-bit integers.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# The occurrences that are scored at once: many parcels, but few enough for a processor's cache.
+SCORE_PILE = 16_000
+
 # Routes are hashed into buckets, and spare ones keep most apart. The limit is Spark's.
 BUCKETS_PER_ROUTE, MAX_BUCKETS = 3, 100_000
 
@@ -163,32 +174,36 @@ def estimate_discounts(*spectrum: int) -> tuple[float, ...]:
 
 
 class _Lookup:
-    """A value for each of some distinct keys, and a default for all other keys."""
+    """A value for each hash of an index, and a default for all other hashes."""
 
-    def __init__(self, keys: np.ndarray | pd.Index, values: np.ndarray, default: float):
-        self.index = keys if isinstance(keys, pd.Index) else pd.Index(keys)
+    def __init__(self, index: HashIndex, values: np.ndarray, default: float):
+        self.index = index
         self.values = np.append(values, default)
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[self.index.get_indexer(keys)]
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        return self.values.take(self.index.find(hashes))
 
 
 class _Level:
-    """The n-grams of one order within a shard, which holds each of their contexts in full."""
+    """The n-grams of one order within a shard, which holds each context in full, as one run."""
 
     def __init__(
         self, ngrams: Columns, counts: np.ndarray, priors: np.ndarray, discounts: tuple[float, ...]
     ):
-        numbers, contexts = pd.factorize(hash_rows(*ngrams[:-1]))
+        bounds = run_bounds(*ngrams[:-1])
+        contexts = hash_rows(*(words[bounds[:-1]] for words in ngrams[:-1]))
+        numbers = row_numbers(bounds)
         held_back, totals = _held_back(counts, discounts), np.bincount(numbers, counts)
         shares = (counts - held_back) / totals[numbers]
-        self.lifts = _Lookup(hash_rows(*ngrams), shares / priors, 0.0)
-        self.lower_weights = _Lookup(contexts, np.bincount(numbers, held_back) / totals, 1.0)
+        whole = _extend(contexts[numbers], ngrams[-1])
+        self.lifts = _Lookup(HashIndex(whole), shares / priors, 0.0)
+        weights = np.bincount(numbers, held_back) / totals
+        self.lower_weights = _Lookup(HashIndex(contexts), weights, 1.0)
 
-    def interpolate(self, ngrams: Columns, lower: np.ndarray | float) -> np.ndarray:
-        contexts = hash_rows(*ngrams[:-1])
-        whole = scramble(contexts ^ ngrams[-1].astype(np.uint64))
-        return self.lifts[whole] + self.lower_weights[contexts] * lower
+    def interpolate(
+        self, contexts: np.ndarray, predicted: np.ndarray, lower: np.ndarray | float
+    ) -> np.ndarray:
+        return self.lifts[_extend(contexts, predicted)] + self.lower_weights[contexts] * lower
 
 
 class _Shard:
@@ -196,7 +211,8 @@ class _Shard:
 
     def __init__(self, estimates: Estimates, stored: pa.Table):
         self.estimates = estimates
-        self.unigram_counts = self.of_predicted = _Lookup(*np.zeros((2, 0), np.int64), 0)
+        nothing = np.zeros(0, np.int64)
+        self.unigram_counts = self.of_predicted = _Lookup(HashIndex(hash_rows(nothing)), nothing, 0)
         self.levels: dict[int, _Level] = {}
         for order, payload in sorted(zip(stored["kind"].to_pylist(), stored["payload"])):
             self._hold(order, parcels.unpack(payload.as_py()))
@@ -204,17 +220,18 @@ class _Shard:
     def score(self, occurrences: Columns) -> Columns:
         """The start of a text pays the unigram cost of its end, as the two share a symbol."""
         *context, predicted, keys, times = occurrences
+        hashes = list(accumulate(context[1:], _extend, initial=hash_rows(context[0])))
         lift = 1.0
         for order, level in self.levels.items():
-            lift = level.interpolate([*context[: order - 1], predicted], lift)
-        prior = self.estimates.unigram_probability(context[0], self.unigram_counts[context[0]])
+            lift = level.interpolate(hashes[order - 2], predicted, lift)
+        prior = self.estimates.unigram_probability(context[0], self.unigram_counts[hashes[0]])
         repeats = np.all([word == predicted for word in context], axis=0) & (predicted != EDGE)
         return keys, times * _cost(lift * prior), times, times * repeats
 
     def _hold(self, order: int, table: Columns) -> None:
         ngrams, counts = table[:order], table[order]
         if order == 1:
-            self.unigram_counts = _Lookup(ngrams[0], counts, 0)
+            self.unigram_counts = _Lookup(HashIndex(hash_rows(*ngrams)), counts, 0)
             return
         if order == 2:
             priors = self.estimates.unigram_probability(ngrams[-1], table[-1])
@@ -225,6 +242,11 @@ class _Shard:
             self.of_predicted = _Lookup(self.levels[order].lifts.index, priors, 1.0)
 
 
+def _extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What `hash_rows` gives with one more column."""
+    return scramble(hashes ^ words.view(np.uint64))
+
+
 def _held_back(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
     return np.array([0, *discounts])[np.minimum(counts, 3)]
 
@@ -317,7 +339,7 @@ def _finish_shards(
         for order, tables in groupby(arrivals, key=itemgetter(0)):
             if order == 2:
                 table = np.concatenate([table for _, table in tables], axis=1)
-                table = table[:, np.argsort(table[0], kind="stable")]
+                table = table.take(sort_order(table[0]), axis=1)
                 counts = table[order][symbols.first_shard(table[0]) == shard]
             else:
                 *_, counts = table = parcels.total((table for _, table in tables), order)
@@ -380,7 +402,8 @@ def _join_counts(
     def sums() -> Iterator[Columns]:
         for _, arrivals in parcels.by_route(occurrences.to_batches()):
             shard = _Shard(estimates, stored)
-            yield from parcels.partial_sums(shard.score(table) for _, table in arrivals)
+            piles = parcels.piles((table for _, table in arrivals), SCORE_PILE)
+            yield from parcels.partial_sums(map(shard.score, piles))
 
     sent = [exchange.pack(_deal(each[0], exchange.routes), FOR_SCORING, *each) for each in sums()]
     release_memory()

@@ -10,7 +10,7 @@ splits them again.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -20,7 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from masterloom.llm.arrays import run_bounds, sum_by_keys
+from masterloom.llm.arrays import run_bounds, sort_order, sum_by_keys
 from masterloom.llm.tasks import Batches, map_batches
 
 PARCELS = "route int, kind int, payload binary"
@@ -70,8 +70,8 @@ class Exchange:
     def relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Pool the parcels that have reached a group, and split them for the next shuffle."""
         for kind, arrivals in groupby(_rows(batches), key=itemgetter(1)):
-            for pile in _piles((_decode(payload) for *_, payload in arrivals), RELAY_PILE):
-                routes, *columns = pile[:, np.argsort(pile[1], kind="stable")]
+            for pile in piles((_decode(payload) for *_, payload in arrivals), RELAY_PILE):
+                routes, *columns = pile.take(sort_order(pile[1]), axis=1)
                 yield self.pack(routes, kind, *columns, hop=hop)
 
     def carry(self, parcels: DataFrame) -> DataFrame:
@@ -92,14 +92,16 @@ def pack(
     routes: np.ndarray, kind: int, *columns: np.ndarray, group_size: int = 1
 ) -> pa.RecordBatch:
     """One parcel per group of routes, under its first. A route's entries keep their order."""
-    order = np.argsort(routes, kind="stable")
-    table = np.stack([column[order] for column in (routes, *columns)], dtype=np.int64)
-    firsts = table[0] - table[0] % group_size
+    order = sort_order(routes)
+    table = [column.astype(np.int64, copy=False).take(order) for column in (routes, *columns)]
+    firsts = table[0] // group_size * group_size
     cuts = run_bounds(firsts)
+    table[:_SORTED_COLUMNS] = (_steps(column, cuts) for column in table[:_SORTED_COLUMNS])
     # Short repeats within a plane are chance, and cost more than the bytes that they replace.
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
     compressor = zstandard.ZstdCompressor(compression_params=settings)
-    payloads = [_encode(table[:, start:end], compressor) for start, end in zip(cuts, cuts[1:])]
+    parcels = zip(*(_planes(column, cuts) for column in table))
+    payloads = [_encode(parcel, compressor) for parcel in parcels]
     fields = [firsts[cuts[:-1]].tolist(), [kind] * len(payloads), payloads]
     return pa.record_batch(fields, schema=ARROW_SCHEMA)
 
@@ -115,19 +117,43 @@ def by_route(batches: Batches) -> Iterator[tuple[int, Iterator[tuple[int, Column
         yield route, ((kind, unpack(payload)) for _, kind, payload in parcels)
 
 
+def piles(tables: Iterable[Columns], limit: int) -> Iterator[np.ndarray]:
+    """Join consecutive tables until they have ``limit`` entries."""
+    pile, size = [], 0
+    for table in tables:
+        pile.append(table)
+        size += len(table[0])
+        if size >= limit:
+            joined, pile, size = np.concatenate(pile, axis=1), [], 0
+            yield joined
+    if pile:
+        yield np.concatenate(pile, axis=1)
+
+
 def partial_sums(tables: Iterable[Columns], n_keys: int = 1) -> Iterator[Columns]:
     """Add up entries that agree in their first ``n_keys`` columns, in piles of bounded size."""
-    return (sum_by_keys(pile[:n_keys], *pile[n_keys:]) for pile in _piles(tables, SUM_PILE))
+    return (sum_by_keys(pile[:n_keys], *pile[n_keys:]) for pile in piles(tables, SUM_PILE))
 
 
 def total(tables: Iterable[Columns], n_keys: int = 1) -> Columns:
-    """Add up the values of equal keys in at least one table. Memory follows the distinct keys."""
-    piles = partial_sums(tables, n_keys)
-    sums = next(piles)
-    for pile in piles:
-        both = np.concatenate([sums, pile], axis=1)
-        sums = sum_by_keys(both[:n_keys], *both[n_keys:])
-    return sums
+    """Add up the values of equal keys in at least one table. Memory follows the distinct keys.
+
+    New entries wait until they are as many as the sums, so sorting grows only with the entries.
+    """
+
+    def add_up() -> Columns:
+        pile = np.concatenate(held, axis=1)
+        held.clear()
+        return sum_by_keys(pile[:n_keys], *pile[n_keys:])
+
+    held, room = [], SUM_PILE
+    for table in tables:
+        if room <= 0:
+            held.append(add_up())
+            room = max(SUM_PILE, len(held[0][0]))
+        held.append(table)
+        room -= len(table[0])
+    return add_up()
 
 
 def _rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
@@ -136,33 +162,32 @@ def _rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
         yield from zip(batch["route"].to_pylist(), batch["kind"].to_pylist(), payloads)
 
 
-def _piles(tables: Iterable[Columns], limit: int) -> Iterator[np.ndarray]:
-    pile, size = [], 0
-    for table in tables:
-        pile.append(table)
-        size += len(table[0])
-        if size >= limit:
-            joined, pile, size = np.concatenate(pile, axis=1), [], 0
-            yield joined
-    if pile:
-        yield np.concatenate(pile, axis=1)
+def _steps(column: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each value's difference from the one before it, or from zero at the start of a parcel."""
+    steps = np.diff(column, prepend=0)
+    steps[cuts[:-1]] = column[cuts[:-1]]
+    # With its sign in the lowest bit, a small step back is a small number too.
+    return steps << 1 ^ steps >> 63
+
 
+def _planes(column: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+    """Per parcel, a row for the bytes of each significance, up to the last that is not all zero."""
+    tops = np.maximum.reduceat(column.view(np.uint64), cuts[:-1])
+    widths = [(top.bit_length() + 7) // 8 for top in tops.tolist()]
+    planes = column.view(np.uint8).reshape(-1, 8)[:, : max(widths, default=0)].T.copy()
+    return [planes[:width, start:end] for width, start, end in zip(widths, cuts, cuts[1:])]
 
-def _encode(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Bytes of equal significance are put next to each other, and left out where all are zero.
+
+def _encode(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
+    """Compress the planes of one parcel's columns.
 
     A header gives the numbers of entries and columns, and the bytes that each column needs.
     """
-    values, steps = table.copy(), np.diff(table[:_SORTED_COLUMNS], prepend=0)
-    # With its sign in the lowest bit, a small step back is a small number too.
-    values[:_SORTED_COLUMNS] = steps << 1 ^ steps >> 63
-    widths = [(top.bit_length() + 7) // 8 for top in values.view(np.uint64).max(axis=1).tolist()]
-    n_entries, digits = values.shape[1], values.view(np.uint8).reshape(len(values), -1, 8)
-    planes = np.ascontiguousarray(np.concatenate([d[:, :n].T for d, n in zip(digits, widths)]))
-
+    n_entries, widths = columns[0].shape[1], [len(planes) for planes in columns]
     parts = [n_entries.to_bytes(4), bytes([len(widths), *widths])]
-    stream = compressor.compressobj(planes.size)
-    for block in planes if n_entries >= OWN_TABLE_ENTRIES else [planes.ravel()]:
+    stream = compressor.compressobj(n_entries * sum(widths))
+    is_large = n_entries >= OWN_TABLE_ENTRIES
+    for block in chain(*columns) if is_large else [np.concatenate(columns).ravel()]:
         parts += stream.compress(block.data), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 

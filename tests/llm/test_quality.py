@@ -89,6 +89,24 @@ def test_parcels_carry_any_integers():
     assert parcels.unpack(parcels.pack(zeros, 0, zeros)["payload"][0].as_py()).tolist() == [[0] * 3]
 
 
+@pytest.mark.parametrize("distinct", [30, 5000])
+def test_adding_up_counts_sorts_each_entry_only_a_few_times(monkeypatch, distinct):
+    sizes, sum_by_keys = [], parcels.sum_by_keys
+
+    def recorded(keys, *columns):
+        sizes.append(len(keys[0]))
+        return sum_by_keys(keys, *columns)
+
+    monkeypatch.setattr(parcels, "sum_by_keys", recorded)
+    monkeypatch.setattr(parcels, "SUM_PILE", 100)
+    numbers = np.random.default_rng(2).permutation(5000) % distinct
+    entries = np.stack([numbers % 7, numbers // 7, np.ones_like(numbers)])
+    *keys, counts = parcels.total(np.split(entries, 100, axis=1), n_keys=2)
+    assert list(zip(zip(*keys), counts)) == sorted(Counter(zip(*entries[:2])).items())
+    assert sum(sizes) <= 3 * len(numbers)
+    assert max(sizes) <= 2 * max(distinct, parcels.SUM_PILE)
+
+
 def test_an_entry_costs_about_the_same_in_each_shuffle_from_40_to_80_000_routes():
     rng, entries = np.random.default_rng(1), 350_000
     borders = np.cumsum(1 / np.arange(1, 30_000))
